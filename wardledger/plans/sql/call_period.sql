@@ -1,0 +1 @@
+SELECT DATE '2025-01-01' AS first_day, DATE '2025-12-31' AS last_day
