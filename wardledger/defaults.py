@@ -1,4 +1,4 @@
-"""The dates that queries use when the caller names none. Move them forward as the books close."""
+"""The dates that queries use when the caller names none. Scheduled runs pass their own."""
 
 from datetime import date
 
@@ -7,6 +7,12 @@ from wardledger.periods import Period
 LAST_CLOSED_DAY = date(2026, 1, 31)
 REPORTING_YEAR = Period(date(2025, 1, 1), date(2025, 12, 31))
 RECORDED_HISTORY = Period(REPORTING_YEAR.start, LAST_CLOSED_DAY)
+LOAD_LOG_PERIOD = Period(REPORTING_YEAR.start, date(2026, 2, 12))
+
+SCHEDULED_RUN_DAY = date(2025, 12, 20)
+PREVIEW_RUN_DAY = date(2026, 1, 15)
+DAILY_RUN_DAYS = (date(2025, 12, 1), date(2025, 12, 2), date(2025, 12, 3), date(2025, 12, 3))
+WORKLIST_DAYS = (date(2025, 11, 30), date(2025, 12, 31))
 
 # Models learn from what happened before this day and score what came later.
 TRAINING_CUTOFF = date(2025, 11, 1)

@@ -54,10 +54,13 @@ def real_day(time: ColumnOrName) -> Column:
     return null_sentinels(to_day(time), PLACEHOLDER_DAYS)
 
 
+def is_placeholder(time: ColumnOrName) -> Column:
+    return to_day(time).isin([day_literal(day) for day in PLACEHOLDER_DAYS])
+
+
 def is_real(time: ColumnOrName) -> Column:
     """Whether the time is neither null nor a placeholder. Never null itself."""
-    placeholders = [day_literal(day) for day in PLACEHOLDER_DAYS]
-    return as_column(time).isNotNull() & ~to_day(time).isin(placeholders)
+    return F.isnotnull(time) & ~is_placeholder(time)
 
 
 def on_unset_day(time: ColumnOrName) -> Column:

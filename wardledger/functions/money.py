@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from wardledger.functions.columns import ColumnOrName, as_column
 
@@ -25,7 +26,7 @@ def sale_amount() -> Column:
     return (F.col("price") * F.col("quantity")).cast(FINE_MONEY)
 
 
-def or_zero(value: ColumnOrName, data_type: str = "long") -> Column:
+def or_zero(value: ColumnOrName, data_type: DataType | str = "long") -> Column:
     return F.coalesce(as_column(value).cast(data_type), F.lit(0).cast(data_type))
 
 

@@ -63,6 +63,19 @@ def batch_row_counts(
     return counts.select(batch_no.alias("batch_no"), "*")
 
 
+def fill_gaps(series: DataFrame, key: str, step: str, steps: Column) -> DataFrame:
+    """Give each key one row per element of `steps`, such as a period's days, with zeros where it had none.
+
+    `series` has at most one row per key and step, so the calendar bounds what a key collects.
+    """
+    measures = [field for field in series.schema if field.name not in (key, step)]
+    entry = F.struct(step, F.struct(*(field.name for field in measures)))
+    known = series.groupBy(key).agg(F.map_from_entries(F.collect_list(entry)).alias("_known"))
+    found = F.try_element_at("_known", step)
+    filled = (or_zero(found[field.name], field.dataType).alias(field.name) for field in measures)
+    return known.withColumn(step, F.explode(steps)).select(key, step, *filled)
+
+
 def daily_levels(rows: DataFrame, period: Period, name: str, spans: Mapping[str, Sequence[Column]]) -> DataFrame:
     """For each day of the period, how much is open on it.
 

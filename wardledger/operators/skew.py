@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.functions.columns import ColumnOrName, as_column
+from wardledger.storage import materialize
 
 # A key with at least this many rows is spread over all shuffle partitions.
 HOT_KEY_ROWS = "spark.wardledger.skew.hotKeyRows"
@@ -45,6 +46,11 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
+def with_known_size(summary: DataFrame) -> DataFrame:
+    """Store a summary of a large table, so that a join can go by its size instead of its source's."""
+    return summary if fits_broadcast(summary) else materialize(summary)
+
+
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The most frequent values of `key` that would overload a task, null included, from a sample.
 
@@ -60,6 +66,10 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     return [row[key] for row in hottest.take(_MOST_HOT_KEYS)]
 
 
+def has_hot_key(rows: DataFrame, key: str) -> bool:
+    return any(value is not None for value in hot_keys(rows, key))
+
+
 def join_parent(
     rows: DataFrame,
     parent: DataFrame,

@@ -8,12 +8,11 @@ once per check-in on its day, and once per sales assignment that covers it.
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wardledger.functions.text import fill_default
 from wardledger.operators.joins import join_effective_dated, join_same_day
 from wardledger.operators.lookups import lookup_referral
-from wardledger.operators.skew import hot_keys, repeat_rows
+from wardledger.operators.skew import has_hot_key, repeat_rows
 from wardledger.sources.tables import Tables
 
 OWNER_KEYS = ("referrer_code", "referrer_group")
@@ -26,8 +25,8 @@ def count_checkins(rows: DataFrame, tables: Tables, time: str, keys_from: DataFr
 
 def once_per_checkin(rows: DataFrame, tables: Tables) -> DataFrame:
     """Repeat each row `checkins` times; a row without a check-in stays once."""
-    crowded = any(key is not None for key in hot_keys(tables.receptions, "encounter_id"))
-    return repeat_rows(rows, F.col("checkins"), "_checkin", spread=crowded).drop("_checkin")
+    crowded = has_hot_key(tables.receptions, "encounter_id")
+    return repeat_rows(rows, "checkins", "_checkin", spread=crowded).drop("_checkin")
 
 
 def with_referrer(rows: DataFrame, tables: Tables, walk_in_name: str, walk_in_group: str) -> DataFrame:

@@ -8,7 +8,7 @@ from wardledger.functions.text import dosage_text
 from wardledger.operators.groups import concat_distinct, max_per_key
 from wardledger.operators.joins import lookup_first
 from wardledger.operators.lookups import lookup_roles
-from wardledger.operators.skew import join_parent
+from wardledger.operators.skew import join_parent, with_known_size
 from wardledger.sources.tables import Source, Tables, open_tables
 
 SUMMARY_COLUMNS = ("treatment_assistant", "visit_reason", "first_appointment_day", "first_booker_id", "booker_name")
@@ -26,7 +26,7 @@ def prescription_lines(service_lines: DataFrame, pharmacy_lines: DataFrame) -> D
     The pharmacy's lines are reduced to its distinct names first. Joined as they are, a common
     medicine would pair each of its prescriptions with each of its sales.
     """
-    names = pharmacy_lines.select("medicine_id", "medicine_name").dropna().distinct()
+    names = with_known_size(pharmacy_lines.select("medicine_id", "medicine_name").dropna().distinct())
     complete = prescribed_drugs(service_lines).dropna(subset=["drug_usage", "drug_route"])
     text = dosage_text("medicine_name", "drug_quantity", "drug_usage", "drug_route")
     return join_parent(complete, names, "medicine_id", "inner").select("encounter_id", text.alias("prescription"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardledger import rules
 from wardledger.functions import labels
-from wardledger.functions.dates import day_literal, on_unset_day, to_day
+from wardledger.functions.dates import day_literal, is_real, on_unset_day, to_day
 from wardledger.functions.text import address_compact
 from wardledger.operators.joins import mark_exists
 from wardledger.rules import SPECIALTY_RULES, SpecialtyRules
@@ -18,6 +18,24 @@ SERVICE_PRIORITY = (rules.SURGERY, rules.SURGICAL_UNIT, rules.INPATIENT, rules.D
 PHARMACY_PRIORITY = (rules.INPATIENT, rules.SURGERY, rules.SURGICAL_UNIT, rules.DIGESTIVE)
 PAYMENT_PRIORITY = (rules.INPATIENT, rules.DIGESTIVE)
 
+_HIGHEST_AGE = 119
+
+
+def visits(encounters: DataFrame) -> DataFrame:
+    """Encounters that have a place in a patient's history: a known patient and a real admission time."""
+    return encounters.where(F.isnotnull("patient_id") & is_real("admitted_at"))
+
+
+def visit_record(*columns: str) -> Column:
+    """A struct that sorts in visit order, so `min` and `max` give the columns of the first and last visit."""
+    return F.struct("admitted_at", "encounter_id", *columns)
+
+
+def age_band() -> Column:
+    """The patient's age in the year of admission, cut down to a multiple of ten; null if it is impossible."""
+    age = F.try_subtract(F.year(to_day("admitted_at")), "birth_year")
+    return F.when(age.between(0, _HIGHEST_AGE), age - age % 10)
+
 
 def exclude_test_patients(rows: DataFrame) -> DataFrame:
     """Drop trial records, marked in upper case in the name, and rows without a name."""

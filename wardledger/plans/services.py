@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger import rules
-from wardledger.functions.dates import to_day
-from wardledger.functions.money import is_charged, line_net, or_zero, ratio
+from wardledger.functions.dates import is_real, to_day
+from wardledger.functions.money import is_charged, line_net, or_zero, ratio, sum_or_zero
 from wardledger.operators.skew import join_parent
 from wardledger.plans.encounters import exclude_test_patients
 from wardledger.sources.tables import Source, Tables, open_tables
@@ -18,6 +18,21 @@ def is_valid_invoice() -> Column:
     return (F.col("invoice_type") == rules.SERVICE_RECEIPT_TYPE) & (F.col("cancelled") == rules.NOT_CANCELLED)
 
 
+def encounter_charges(service_lines: DataFrame) -> DataFrame:
+    """One row per encounter with charged lines: their `line_count`, `net` and `insurer_pay`."""
+    charged = service_lines.where(is_charged() & F.isnotnull("encounter_id"))
+    return charged.groupBy("encounter_id").agg(
+        F.count("*").alias("line_count"),
+        sum_or_zero(line_net()).alias("net"),
+        sum_or_zero("insurer_pay").alias("insurer_pay"),
+    )
+
+
+def delivered_lines(service_lines: DataFrame) -> DataFrame:
+    """Services that took place at a known time: neither voided nor reversals."""
+    return service_lines.where((F.col("quantity") > 0) & is_real("performed_at"))
+
+
 def billable_lines(
     tables: Tables,
     encounters: DataFrame | None = None,

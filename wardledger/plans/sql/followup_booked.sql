@@ -1,18 +1,2 @@
--- uses: call_period, call_details, encounter_profile
-SELECT DISTINCT
-    d.visit_day,
-    p.discharge_day,
-    (SELECT entry_name FROM lookups WHERE kind = 'room' AND entry_id = a.room_id) AS room,
-    (SELECT entry_name FROM lookups WHERE kind = 'staff' AND entry_id = c.assistant_id) AS exam_doctor,
-    d.treatment_assistant, d.encounter_id, d.patient_code, d.referrer_name, d.referrer_group,
-    d.patient_name, d.gender, d.birth_year, d.phone,
-    concat(d.ward, '-', d.district, '-', d.province) AS address,
-    d.other_diagnosis, d.main_diagnosis,
-    NULL::VARCHAR AS segment_code, NULL::VARCHAR AS segment_name,
-    strftime(a.due_at, '%Y-%m-%d') AS appointment_day,
-    c.advice, a.booker_id, d.booker_name, c.lab_summary, d.prescription, d.visit_reason, d.result_link
-FROM appointments a
-JOIN call_period ON a.created_at::DATE BETWEEN first_day AND last_day
-JOIN call_details d USING (encounter_id)
-JOIN encounter_profile p USING (encounter_id)
-LEFT JOIN charts c USING (chart_id)
+-- uses: calls_by_period
+SELECT * EXCLUDE (period, booked) FROM calls_by_period WHERE period = 'year' AND booked

@@ -70,10 +70,10 @@ class Folder:
     def make_folder(self, name: str) -> None:
         self._files.mkdirs(self._entry(name))
 
-    def write_intermediate(self, rows: DataFrame) -> str:
+    def write_intermediate(self, rows: DataFrame, partition_by: str | None) -> str:
         """Write rows to a new subfolder that is removed when the application ends."""
         with self.new_entry("intermediate") as name:
-            rows.write.parquet(self.child(name))
+            rows.write.parquet(self.child(name), partitionBy=partition_by)
         self._files.deleteOnExit(self._entry(name))
         return self.child(name)
 
@@ -98,12 +98,12 @@ def output_path(spark: SparkSession, label: str, chosen: str | None = None) -> s
     return chosen or f"{shared_folder(spark)}/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute rows once and cut their lineage, in a way that survives the loss of executors.
 
     A Parquet table is used instead of `checkpoint()` because it has a true size, which later
-    joins need to choose their strategy, and lets readers skip columns.
+    joins need to choose their strategy, and lets readers skip columns and partitions.
     """
     spark = rows.sparkSession
-    path = Folder(spark, shared_folder(spark)).write_intermediate(rows)
+    path = Folder(spark, shared_folder(spark)).write_intermediate(rows, partition_by)
     return spark.read.schema(rows.schema).parquet(path)
