@@ -32,14 +32,7 @@ class PatientMaster:
             visit_record(*_IDENTITY).alias("last_visit"),
             F.when(is_filled("phone"), visit_record("phone")).alias("last_reachable"),
         )
-        if self._table.exists():
-            records = records.unionByName(self._table.read(among=records.select("patient_id")))
-        merged = records.groupBy("patient_id").agg(
-            F.min("first_admitted_at").alias("first_admitted_at"),
-            F.max("last_visit").alias("last_visit"),
-            F.max("last_reachable").alias("last_reachable"),
-        )
-        self._table.merge(merged)
+        self._table.absorb(records, ["patient_id"], _one_record_per_patient)
 
     def read(self) -> DataFrame:
         """Each patient as of the last visit, with the last phone that was not blank."""
@@ -53,6 +46,14 @@ class PatientMaster:
         )
 
 
+def _one_record_per_patient(records: DataFrame) -> DataFrame:
+    return records.groupBy("patient_id").agg(
+        F.min("first_admitted_at").alias("first_admitted_at"),
+        F.max("last_visit").alias("last_visit"),
+        F.max("last_reachable").alias("last_reachable"),
+    )
+
+
 def contact_versions(encounters: DataFrame) -> DataFrame:
     """One row per run of a patient's visits with the same phone, ward and payer.
 

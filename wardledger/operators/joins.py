@@ -13,13 +13,13 @@ from wardledger.functions.dates import day_literal, to_day
 from wardledger.functions.money import or_zero
 from wardledger.operators.calendar import filter_date_window
 from wardledger.operators.groups import first_per_group
-from wardledger.operators.skew import join_parent
+from wardledger.operators.skew import join_parent, with_known_size
 from wardledger.periods import Period
 
 
 def semi_join(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep the rows whose keys occur in `other`."""
-    return join_parent(rows, other.select(*keys).distinct(), keys, "left_semi")
+    return join_parent(rows, with_known_size(other.select(*keys).distinct()), keys, "left_semi")
 
 
 def anti_join_window(rows: DataFrame, events: DataFrame, key: str, time: str, period: Period) -> DataFrame:

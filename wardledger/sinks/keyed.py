@@ -1,6 +1,6 @@
 """A stored table with one row per key that takes inserts, updates and deletes."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardledger.operators.groups import first_per_group
 from wardledger.operators.joins import semi_join
 from wardledger.sinks.target import LoadId, TargetTable
+from wardledger.storage import materialize
 
 DELETED = "_deleted"
 
@@ -56,5 +57,30 @@ class KeyedTable:
         else:
             self._stored.append(stamped, load)
 
+    def absorb(
+        self,
+        rows: DataFrame,
+        group: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame],
+        load: LoadId | None = None,
+    ) -> None:
+        """Combine new rows with the stored rows of the same `group`, which is the keys or some of them.
+
+        `combine` gets both and returns what those groups should hold. Stored keys that it does not
+        return are deleted, and rows that it returns unchanged are not written again.
+        """
+        if not self.exists():
+            self.merge(combine(rows), load)
+            return
+        rows = materialize(rows)
+        stored = materialize(self.read(among=rows.select(*group)))
+        self.merge(self._changes(stored, combine(rows.unionByName(stored))), load)
+
+    def _changes(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        values = F.struct(*(name for name in old.columns if name not in self.keys))
+        both = old.select(*self.keys, values.alias("old")).join(new.select(*self.keys, values.alias("new")), self.keys, "full")
+        changed = both.where(~F.col("old").eqNullSafe(F.col("new")))
+        return changed.select(*(name if name in self.keys else f"new.{name}" for name in old.columns), F.isnull("new").alias(DELETED))
+
     def _newest(self, rows: DataFrame) -> DataFrame:
         return first_per_group(rows, self.keys, [F.desc(_VERSION)]).where(~F.col(DELETED))

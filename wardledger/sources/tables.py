@@ -43,6 +43,12 @@ class Tables:
             raise AttributeError(f"there is no source table {name!r}")
         return self[name]
 
+    def replacing(self, **frames: DataFrame) -> Tables:
+        """These tables with some swapped for given rows, such as the lines of one micro-batch."""
+        tables = Tables(self.spark, self)
+        tables._opened.update(frames)
+        return tables
+
 
 # A folder of `<table>.parquet` exports, a database, DataFrames by table name, or opened tables.
 Source = str | Database | Mapping[str, DataFrame] | Tables
