@@ -1,4 +1,4 @@
-"""Load the plain SQL (DuckDB dialect) that restates a query, so that tests can compare the two.
+"""The plain SQL (DuckDB dialect) that restates each query, so that tests can compare the two.
 
 Each package keeps these texts in its `sql` folder. A text names the ones it builds on in a
 first line of the form `-- uses: a, b`.
@@ -6,22 +6,27 @@ first line of the form `-- uses: a, b`.
 
 from pathlib import Path
 
-_PACKAGE = Path(__file__).parent
 _USES = "-- uses:"
 
 
-def expected_sql(name: str, *other_roots: Path) -> str:
-    """The text `name` as one self-contained statement over the source tables."""
-    files = {path.stem: path for root in (_PACKAGE, *other_roots) for path in root.glob("*/sql/*.sql")}
-    steps: dict[str, str] = {}
+class SqlTexts:
+    """The library's texts by name, and those of any further roots that are laid out like it."""
 
-    def add(step: str) -> None:
-        text = files[step].read_text(encoding="utf-8").strip()
+    def __init__(self, *further_roots: Path):
+        roots = (Path(__file__).parent, *further_roots)
+        self._files = {path.stem: path for root in roots for path in root.glob("*/sql/*.sql")}
+
+    def __contains__(self, name: str) -> bool:
+        return name in self._files
+
+    def statement(self, name: str) -> str:
+        """The text as one self-contained statement over the source tables."""
+        definitions = ",\n".join(f"{step} AS (\n{text}\n)" for step, text in self._steps(name).items())
+        return f"WITH {definitions}\nSELECT * FROM {name}"
+
+    def _steps(self, name: str) -> dict[str, str]:
+        text, steps = self._files[name].read_text(encoding="utf-8").strip(), {}
         if text.startswith(_USES):
             for used in text.splitlines()[0].removeprefix(_USES).split(","):
-                add(used.strip())
-        steps.setdefault(step, text)
-
-    add(name)
-    definitions = ",\n".join(f"{step} AS (\n{text}\n)" for step, text in steps.items())
-    return f"WITH {definitions}\nSELECT * FROM {name}"
+                steps |= self._steps(used.strip())
+        return steps | {name: text}
