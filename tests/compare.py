@@ -1,12 +1,15 @@
 """Comparing a Spark result with a DuckDB query: same columns, same rows, equally often."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
 from wardledger.sources.schemas import SCHEMAS
+from wardledger.sql_texts import SqlTexts
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
@@ -18,6 +21,12 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def answer(folder: str, uses: str, sql: str) -> list[tuple]:
+    """Run SQL that builds on one of the library's SQL texts."""
+    with connect(folder) as connection:
+        return connection.sql(f"WITH {uses} AS ({SqlTexts().statement(uses)}) {sql}").fetchall()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> int:
     """Returns the number of rows compared."""
     with connect(folder) as connection:
@@ -45,3 +54,10 @@ def _same(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-7)
     return got == wanted
+
+
+def plan_of(result: DataFrame, mode: str = "formatted") -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain(mode)
+    return text.getvalue()

@@ -38,12 +38,12 @@ def patient_segments(spark: SparkSession, source: Source, run_day: date = LAST_C
             sum_or_zero("net").alias("net"),
         )
     )
-    if patients.isEmpty():
-        return patients.withColumn("segment_no", F.lit(0))
-
     point = _standardized(patients, [F.col("recency_days"), F.log("visit_count"), F.log1p(F.greatest("net", F.lit(0)))])
     cell = F.array(*(F.rint(axis * _CELLS_PER_DEVIATION) / _CELLS_PER_DEVIATION for axis in point))
     grid = materialize(patients.groupBy(cell.alias("cell")).count().orderBy("cell"))
+    if grid.count() < 2:
+        return patients.withColumn("segment_no", F.lit(0))
+
     grid = grid.withColumn("features", array_to_vector("cell"))
     learner = KMeans(k=segments, weightCol="count", predictionCol="segment_no", maxIter=_ITERATIONS, tol=_TOLERANCE)
     best = min((learner.setSeed(seed).fit(grid) for seed in _SEEDS), key=lambda model: model.summary.trainingCost)

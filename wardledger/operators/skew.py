@@ -51,6 +51,13 @@ def with_known_size(summary: DataFrame) -> DataFrame:
     return summary if fits_broadcast(summary) else materialize(summary)
 
 
+def use_all_cores(rows: DataFrame, *spread_by: str) -> DataFrame:
+    """Deal out a small table, which Spark may read as a single split, ahead of heavy work per row."""
+    spark = rows.sparkSession
+    small = source_bytes(rows) <= _setting(spark, SMALL_TABLE_BYTES)
+    return rows.repartition(spark.sparkContext.defaultParallelism, *spread_by) if small else rows
+
+
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The most frequent values of `key` that would overload a task, null included, from a sample.
 

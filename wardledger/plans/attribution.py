@@ -15,6 +15,17 @@ from wardledger.operators.lookups import lookup_referral
 from wardledger.operators.skew import has_hot_key, repeat_rows
 from wardledger.sources.tables import Tables
 
+# What both the revenue and the payment report read.
+LEDGER_TABLES = (
+    "service_lines",
+    "pharmacy_lines",
+    "pharmacy_bills",
+    "encounters",
+    "charts",
+    "receptions",
+    "lookups",
+    "sales_assignments",
+)
 OWNER_KEYS = ("referrer_code", "referrer_group")
 
 

@@ -63,6 +63,7 @@ CONTACT_COLUMNS = (
     "result_link",
 )
 
+_TABLES = ("encounters", "appointments", "charts", "exams", "treatments", "service_lines", "pharmacy_lines", "lookups")
 _PLACES = {place: (place, f"{place}_id") for place in ("ward", "district", "province")}
 _CONSULTATION = {"room": ("room", "room_id"), "exam_doctor": ("staff", "assistant_id")}
 
@@ -71,12 +72,17 @@ def sha256_token(patient_id: Column) -> Column:
     return F.sha2(patient_id, 256)
 
 
+def aes_token(patient_id: Column, key: str) -> Column:
+    """An encoding that a portal with the key can reverse. Equal ids give equal tokens, as links must last."""
+    return F.hex(F.aes_encrypt(patient_id, F.lit(key), F.lit("ECB")))
+
+
 @dataclass(frozen=True)
 class ResultLinks:
     """How to address a patient's results: a prefix, and an encoder for the id as text.
 
     The defaults are only stand-ins. A plain digest of a small id can be guessed, so pass the
-    portal's own address and keyed encoding, such as `aes_encrypt`, before links reach anyone.
+    portal's own address and keyed encoding, such as `aes_token`, before links reach anyone.
     """
 
     prefix: str = "https://results.example/"
@@ -141,13 +147,13 @@ def _unbooked(tables: Tables, callable_encounters: DataFrame, period: Period) ->
         {
             "booked": F.lit(False),
             "discharge_day": null_sentinels(to_day("discharged_at"), [rules.UNSET_DAY]),
-            "chart_id": F.col("exam_chart_id"),
             "room_id": F.col("exam_room_id"),
             "appointment_day": F.lit(None).cast("string"),
             "booker_id": F.lit(None).cast("long"),
         }
     )
-    calls = join_parent(calls, _chart_notes(tables), "chart_id", keys_from=tables.encounters)
+    exam_charts = _chart_notes(tables).withColumnRenamed("chart_id", "exam_chart_id")
+    calls = join_parent(calls, exam_charts, "exam_chart_id", keys_from=tables.encounters)
     calls = calls.where(~F.col("status").eqNullSafe(rules.EXCLUDED_CHART_STATUS))
     return lookup_roles(calls, tables.lookups, _CONSULTATION)
 
@@ -172,6 +178,7 @@ def _complete(calls: DataFrame, tables: Tables) -> DataFrame:
 
 def followup_rows(tables: Tables, period: Period, links: ResultLinks = EXAMPLE_LINKS) -> DataFrame:
     """Both cohorts of the call list, in no particular order. No encounter is in both."""
+    tables.prefetch(*_TABLES)
     callable_encounters = contacts(tables, links)
     booked, unbooked = _booked(tables, callable_encounters, period), _unbooked(tables, callable_encounters, period)
     return _complete(booked.unionByName(unbooked, allowMissingColumns=True), tables)

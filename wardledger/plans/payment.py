@@ -17,7 +17,7 @@ from wardledger.functions.money import FINE_MONEY, is_charged, line_net, sale_am
 from wardledger.operators.calendar import filter_window_or_pending
 from wardledger.operators.skew import join_parent
 from wardledger.periods import Period
-from wardledger.plans.attribution import count_checkins, once_per_checkin, with_referrer, with_sales_owner
+from wardledger.plans.attribution import LEDGER_TABLES, count_checkins, once_per_checkin, with_referrer, with_sales_owner
 from wardledger.plans.encounters import PAYMENT_PRIORITY, classify_specialty, mark_digestive
 from wardledger.plans.pharmacy import bill_values, cashed_bills_with_encounters, is_retail, sale_columns
 from wardledger.plans.services import billable_lines
@@ -132,6 +132,7 @@ def payment_report(
     A sales assignment without an end lasts until `open_end`, or for good. Lines are summed before
     any join, so even a huge account brings only a few rows per day into them.
     """
+    tables.prefetch(*LEDGER_TABLES)
     charges = _charges(tables.service_lines)
     daily_charges = sum_payments(charges, [name for name in charges.columns if name not in _AMOUNTS])
     services = _service_entries(tables, daily_charges.select(*charges.columns), period, specialty_rules)

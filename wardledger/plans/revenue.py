@@ -14,12 +14,13 @@ from wardledger import rules
 from wardledger.defaults import REPORTING_YEAR
 from wardledger.functions import labels
 from wardledger.functions.dates import on_unset_day, to_day
+from wardledger.functions.money import is_charged
 from wardledger.operators.calendar import filter_date_window
 from wardledger.operators.joins import count_on_day, daily_counts
 from wardledger.operators.lookups import lookup_entry, lookup_roles
-from wardledger.operators.skew import broadcast_if_small, join_parent
+from wardledger.operators.skew import broadcast_if_small, join_parent, use_all_cores
 from wardledger.periods import Period
-from wardledger.plans.attribution import count_checkins, once_per_checkin, with_referrer, with_sales_owner
+from wardledger.plans.attribution import LEDGER_TABLES, count_checkins, once_per_checkin, with_referrer, with_sales_owner
 from wardledger.plans.encounters import (
     PHARMACY_PRIORITY,
     SERVICE_PRIORITY,
@@ -108,7 +109,8 @@ def _service_entries(tables: Tables, period: Period | None, options: RevenueOpti
         )
         performer = "treating_doctor_id" if options.credit_treating_doctor else performer
 
-    lines = billable_lines(tables, encounters.select(*per_encounter), chart_details=per_chart)
+    charges = use_all_cores(tables.service_lines.where(is_charged()), "performed_at")
+    lines = billable_lines(tables, encounters.select(*per_encounter), chart_details=per_chart, charges=charges)
     lines = lines.withColumn("checkins", count_on_day("_checkins_by_day", "performed_at"))
     lines = allocate_discount(lines, tables).withColumns(
         {
@@ -183,6 +185,7 @@ def _complete(entries: DataFrame, tables: Tables, options: RevenueOptions) -> Da
 
 def union_ledgers(tables: Tables, period: Period | None, options: RevenueOptions) -> DataFrame:
     """Service and pharmacy entries in one table, still with ids for names and not yet repeated."""
+    tables.prefetch(*LEDGER_TABLES, "invoices", "treatments")
     services = _service_entries(tables, period, options)
     return services.unionByName(_pharmacy_entries(tables, period, options), allowMissingColumns=True)
 

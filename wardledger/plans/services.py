@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardledger import rules
 from wardledger.functions.dates import is_real, to_day
 from wardledger.functions.money import is_charged, line_net, or_zero, ratio, sum_or_zero
-from wardledger.operators.skew import join_parent
+from wardledger.operators.skew import join_parent, with_known_size
 from wardledger.plans.encounters import exclude_test_patients
 from wardledger.sources.tables import Source, Tables, open_tables
 
@@ -57,7 +57,7 @@ def billable_lines(
         (F.col("status") == rules.EXCLUDED_CHART_STATUS) | (F.col("discharge_type") == rules.EXCLUDED_DISCHARGE_TYPE)
     ).select("chart_id", F.lit(True).alias("_excluded"))
     if chart_details is None:
-        return join_parent(lines, excluded, "chart_id", "left_anti", keys_from=stored)
+        return join_parent(lines, with_known_size(excluded), "chart_id", "left_anti", keys_from=stored)
     charts = chart_details.join(excluded, "chart_id", "full")
     return join_parent(lines, charts, "chart_id", keys_from=stored).where(F.isnull("_excluded")).drop("_excluded")
 
@@ -69,7 +69,7 @@ def with_discount_share(lines: DataFrame, tables: Tables) -> DataFrame:
     discount take part in the join.
     """
     discounted = tables.invoices.where(is_valid_invoice() & (F.col("invoice_discount") != 0))
-    terms = discounted.select("invoice_id", "invoice_total", "invoice_discount")
+    terms = with_known_size(discounted.select("invoice_id", "invoice_total", "invoice_discount"))
     share = ratio("patient_amount", "invoice_total") * F.col("invoice_discount").cast("double")
     joined = join_parent(lines, terms, "invoice_id", keys_from=tables.service_lines)
     return joined.withColumn("share", or_zero(share, "double")).drop("invoice_total", "invoice_discount")

@@ -13,6 +13,7 @@ from wardledger.functions.dates import format_day
 from wardledger.operators.ordered import SLICE, number_in_slices, with_range_slices
 from wardledger.operators.skew import shuffle_partitions
 from wardledger.sinks.editions import new_edition
+from wardledger.sinks.target import TargetTable
 
 BATCH_ROWS = 1000
 
@@ -45,12 +46,14 @@ def export_csv(rows: DataFrame, root: str) -> str:
     return edition.path
 
 
-def export_chunked(rows: DataFrame, root: str, order_by: Sequence[ColumnOrName], batch_rows: int = BATCH_ROWS) -> str:
+def export_chunked(
+    rows: DataFrame, root: str, order_by: Sequence[ColumnOrName], batch_rows: int = BATCH_ROWS, omit: Sequence[str] = ()
+) -> str:
     """Write ordered rows as files of exactly `batch_rows`, as a new edition under `root`.
 
     Only the last file may be shorter, and name order is row order. A `batch_rows` of 0 or less
-    asks for a single file. Each task writes a run of whole chunks. Returns the folder, which
-    holds this export's files and no others.
+    asks for a single file. Each task writes a run of whole chunks. Columns in `omit` serve only
+    the order. Returns the folder, which holds this export's files and no others.
     """
     spark = rows.sparkSession
     sliced = with_range_slices(rows, order_by)
@@ -64,13 +67,19 @@ def export_chunked(rows: DataFrame, root: str, order_by: Sequence[ColumnOrName],
                 number_in_slices(sliced, [], order_by, "_position")
                 .repartitionById(math.ceil(total / task_rows), task)
                 .sortWithinPartitions("_position")
-                .drop("_position")
+                .drop("_position", *omit)
             )
             writer = dates_to_text(ordered).write.options(**_DIALECT, maxRecordsPerFile=chunk_rows)
             writer.mode("append").csv(edition.draft)
     return edition.path
 
 
+def export_target(target: TargetTable, root: str, batch_rows: int = BATCH_ROWS) -> str:
+    """Export a stored report with `export_chunked`, its rows in the order in which they were loaded."""
+    origin = {"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
+    return export_chunked(target.read().withColumns(origin), root, list(origin), batch_rows, omit=list(origin))
+
+
 def _files_per_task(chunks: int, tasks: int) -> int:
     if chunks > _MOST_TASKS * _MOST_FILES_PER_TASK:
         raise ValueError(f"{chunks} files cannot be named in order; raise batch_rows")

@@ -15,8 +15,6 @@ from pyspark.sql.types import StructType
 
 from wardledger.storage import Folder
 
-_PART_PREFIX = "load"
-
 
 class LoadId(NamedTuple):
     """Names a load so that it counts once. A feed's loads share a name and have rising numbers."""
@@ -94,7 +92,7 @@ class TargetTable:
     def _load(self, rows: DataFrame, load: LoadId | None, before: _Manifest, kept: list[dict]) -> int:
         if before.has(load):
             return 0
-        with self._folder.new_entry(_PART_PREFIX) as name:
+        with self._folder.new_entry(f"load-{before.version + 1:012d}") as name:
             path = self._folder.child(name)
             rows.write.parquet(path)
             written = self.spark.read.schema(rows.schema).parquet(path).count()

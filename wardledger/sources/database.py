@@ -50,6 +50,15 @@ class Database:
         ]
         return self._fetch(spark, table, predicates=ranges or ["1 = 0"])
 
+    def write(self, rows: DataFrame, relation: str, batch_rows: int, append: bool = False) -> None:
+        """Insert rows, `batch_rows` per statement, after emptying the relation unless `append` is set.
+
+        Each connection commits on its own, so this is not all or nothing. Use it to copy a
+        finished target, and repeat the copy if it fails.
+        """
+        options = {"batchsize": str(batch_rows), "numPartitions": str(self.requests), "truncate": "true"}
+        rows.write.jdbc(self.url, relation, "append" if append else "overwrite", {**options, **self.properties})
+
     def _fetch(self, spark: SparkSession, table: str, **partitioning: object) -> DataFrame:
         rows = spark.read.jdbc(self.url, self._relation(table), properties=self._options(), **partitioning)
         declared = {stored: name for name, stored in self.columns.get(table, {}).items()}

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from wardledger.operators.calendar import assign_date_batch
@@ -43,6 +45,15 @@ class Tables:
             raise AttributeError(f"there is no source table {name!r}")
         return self[name]
 
+    def prefetch(self, *names: str) -> None:
+        """Open several tables side by side, as listing their files is mostly waiting.
+
+        A table that cannot be opened raises its error when it is used.
+        """
+        with ThreadPoolExecutor() as pool:
+            for name in set(names) - self._opened.keys():
+                pool.submit(inheritable_thread_target(self.spark)(self.__getitem__), name)
+
     def replacing(self, **frames: DataFrame) -> Tables:
         """These tables with some swapped for given rows, such as the lines of one micro-batch."""
         tables = Tables(self.spark, self)
