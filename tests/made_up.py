@@ -80,6 +80,10 @@ _SIZES = {"service_lines": 1500, "exams": 200, "receptions": 400, "pharmacy_line
 _DAYS = "2024-12-31 2025-01-01 2025-04-06 2025-06-30 2025-07-01 2025-09-28 2025-11-23 2025-11-30 2025-12-01".split()
 _DAYS += "2025-12-03 2025-12-16 2025-12-20 2025-12-21 2025-12-31 2026-01-01 2026-01-15 2026-01-31 2026-02-03".split()
 _CLOCK = ["00:00:00", "02:30:00", "02:50:00", "03:00:00", "03:50:00", "04:50:00.000001", "23:59:59.999999"]
+_LAPSED_PATIENT = [
+    {"encounter_id": 900 + number, "patient_id": 900, "phone": "000 555-0199", "admitted_at": day}
+    for number, day in enumerate(_DAYS[:2])
+]
 
 
 def _odd_value(column: str, data_type, rng: random.Random) -> object:
@@ -120,9 +124,8 @@ def odd_rows(name: str, seed: int = 0) -> list[dict]:
     rows = [{field.name: _odd_value(field.name, field.dataType, rng) for field in schema} for _ in range(size)]
     if name in _SIZES or key not in _KEYS:
         return rows + rng.sample(rows, size // 10)
-    if name == "encounters":
-        rows += [{"patient_id": 999, "phone": "000 555-0199", "admitted_at": day} for day in _DAYS[:2]]
-    return [row | {key: number} for number, row in enumerate(rows)]
+    keyed = [row | {key: number} for number, row in enumerate(rows)]
+    return keyed + _LAPSED_PATIENT if name == "encounters" else keyed
 
 
 def write_odd_tables(folder: Path, seed: int = 0) -> str:

@@ -4,7 +4,9 @@ import math
 
 import pytest
 
-from tests.compare import answer
+from tests.compare import answer, assert_same_rows
+from tests.sessions import session_settings
+from wardledger import open_tables
 from wardledger.analytics.estimates import approx_charge_quantiles, approx_distinct_patients, approx_rolling_active_patients
 
 
@@ -60,3 +62,11 @@ def test_charge_quantiles(spark, folder):
         for name, quantile in {"p50": 0.5, "p90": 0.9, "p99": 0.99}.items():
             first, last = math.floor((quantile - 0.001) * size), math.ceil((quantile + 0.001) * size)
             assert row[name] in totals[max(first - 1, 0) : last]
+
+
+def test_the_order_and_repeats_of_lines_change_no_estimate(spark, data_dir):
+    tables = open_tables(spark, str(data_dir / "sf0.1"))
+    estimates = approx_distinct_patients(spark, tables).drop("line_count").collect()
+    repeated = tables.replacing(service_lines=tables.service_lines.union(tables.service_lines).repartition(3))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert_same_rows(approx_distinct_patients(spark, repeated).drop("line_count").collect(), estimates)

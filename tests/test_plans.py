@@ -4,12 +4,14 @@ import re
 
 import pytest
 
-from tests.compare import plan_of
+from tests.compare import assert_same_rows, plan_of
 from tests.sessions import session_settings
 from wardledger import open_tables
 from wardledger.analytics.revenue import sales_owner_monthly_revenue
-from wardledger.defaults import REPORTING_YEAR
+from wardledger.defaults import REPORTING_YEAR, SCHEDULED_RUN_DAY
 from wardledger.jobs.runner import DEFAULT_REPORTS, built_in_reports
+from wardledger.operators.skew import SMALL_TABLE_BYTES
+from wardledger.periods import resolve_period
 from wardledger.plans.treatments import first_treatment_per_chart
 
 
@@ -42,5 +44,14 @@ def test_the_period_and_the_needed_columns_reach_the_scans(spark, odd_folder):
     assert not scans(plan, "treatments")
 
 
+@pytest.mark.parametrize("name", ["revenue_detail", "patient_followup"])
+def test_a_short_period_skips_other_encounters_at_the_scan_and_loses_no_row(spark, data_dir, name):
+    tables, period = open_tables(spark, str(data_dir / "sf0.01")), resolve_period(None, SCHEDULED_RUN_DAY)
+    with session_settings(spark, {SMALL_TABLE_BYTES: "0"}):
+        narrowed = built_in_reports()[name](tables, period)
+    assert all("GreaterThanOrEqual(encounter_id," in scan for scan in scans(plan_of(narrowed), "service_lines"))
+    assert_same_rows(narrowed.collect(), built_in_reports()[name](tables, period).collect())
+
+
 def test_first_treatments_are_thinned_before_the_shuffle(spark, odd_folder):
     assert re.search(r"row_number\(\), 1, Partial", plan_of(first_treatment_per_chart(spark, odd_folder)))

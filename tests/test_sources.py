@@ -47,12 +47,12 @@ def test_a_missing_column_is_an_error_and_not_nulls(spark, tmp_path):
 
 def test_a_snapshot_equals_its_source_and_a_failed_one_does_not_appear(spark, odd_folder, hospital, tmp_path):
     tables = open_tables(spark, odd_folder)
-    snapshot = take_snapshot(tables, str(tmp_path))
+    snapshot = take_snapshot(spark, tables, str(tmp_path))
     for name in SCHEMAS:
         assert_same_rows(scan_table(spark, snapshot, name).collect(), tables[name].collect())
 
     with pytest.raises(MissingColumnsError):
-        take_snapshot(open_tables(spark, hospital() | {"treatments": spark.range(1)}), str(tmp_path))
+        take_snapshot(spark, hospital() | {"treatments": spark.range(1)}, str(tmp_path))
     assert latest_edition(spark, str(tmp_path)) == snapshot
     assert [str(entry) for entry in tmp_path.iterdir()] == [snapshot]
 
@@ -96,6 +96,11 @@ def test_a_database_table_is_read_in_id_ranges_under_declared_names(spark, datab
     assert requests[-1]["properties"]["preferTimestampNTZ"] == "true"
 
 
+def test_a_run_reads_a_database_table_from_its_own_copy(spark, database, requests):
+    receptions = open_tables(spark, database).receptions
+    assert receptions.inputFiles() and receptions.count() == 6
+
+
 def test_a_database_is_asked_for_one_batch_per_request(spark, database, requests):
     rows = scan_date_batched(spark, database, "receptions", "received_at", Period(date(2025, 1, 1), date(2025, 1, 7)))
     assert sorted((row.encounter_id, row.batch_start.day) for row in rows.collect()) == [(0, 1), (1, 1), (2, 6), (3, 6)]

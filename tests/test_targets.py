@@ -1,5 +1,6 @@
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from wardledger.sinks.keyed import DELETED, KeyedTable
 from wardledger.sinks.loads import load_append, load_clear_columns, load_overwrite, target_extent
 from wardledger.sinks.target import LoadId, TargetTable
 from wardledger.sources.literals import literal_rows
-from wardledger.storage import Folder, materialize, shared_folder
+from wardledger.storage import Folder, intermediate_scope, materialize, shared_folder
 
 
 @pytest.fixture
@@ -65,6 +66,14 @@ def test_a_named_load_counts_once_even_after_an_overwrite(spark, target):
     assert target.loads() == [(None, 2), (LoadId("feed", 4), 5)]
 
 
+def test_compaction_joins_small_loads_and_leaves_a_large_old_one(spark, target):
+    for number, size in enumerate([50, 2, 0, 3]):
+        target.append(spark.range(size), LoadId("feed", number))
+        target.compact(most_loads=3)
+    assert [rows for _, rows in target.loads()] == [50, 5]
+    assert target.read().count() == 55 and target.has(LoadId("feed", 3))
+
+
 def test_of_two_writers_of_one_version_the_second_fails(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.publish_text("1.json", "first")
@@ -114,6 +123,14 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_its_own_intermediate_tables_only(spark):
+    before = materialize(spark.range(1))
+    with intermediate_scope():
+        inside = materialize(spark.range(1))
+    tables = before, inside, materialize(spark.range(1))
+    assert [Path(urlparse(rows.inputFiles()[0]).path).exists() for rows in tables] == [True, False, True]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardledger.defaults import RECORDED_HISTORY
 from wardledger.functions import labels
+from wardledger.functions.columns import ColumnOrName
 from wardledger.functions.dates import month_start, to_day
 from wardledger.functions.money import or_zero, sum_or_zero
 from wardledger.operators.calendar import calendar_days, filter_date_window
@@ -23,6 +24,16 @@ _QUANTILE_ACCURACY = 10_000
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
+def _distinct_count(sketches: ColumnOrName) -> Column:
+    """Estimate the distinct values in a group's sketches.
+
+    A sketch that was never merged estimates from the order in which it saw its values. Merging the
+    union with itself makes the estimate depend on the set of values alone.
+    """
+    union = F.hll_union_agg(sketches)
+    return or_zero(F.hll_sketch_estimate(F.hll_union(union, union)))
+
+
 def approx_distinct_patients(spark: SparkSession, source: Source) -> DataFrame:
     """About how many patients each service group reached per month and, with a null month, in all."""
     tables = open_tables(spark, source)
@@ -38,7 +49,7 @@ def approx_distinct_patients(spark: SparkSession, source: Source) -> DataFrame:
     both_levels = monthly.withColumn("month_start", F.explode(F.array("month", F.lit(None))))
     return both_levels.groupBy("group_id", "month_start").agg(
         F.sum("lines").alias("line_count"),
-        F.hll_sketch_estimate(F.hll_union_agg("patients")).alias("patient_estimate"),
+        _distinct_count("patients").alias("patient_estimate"),
     )
 
 
@@ -54,10 +65,9 @@ def rolling_active_patients(sketches: DataFrame, period: Period, spans: Sequence
     reaching = sketches.withColumn("days_back", F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1))))
     reaching = filter_date_window(reaching.withColumn("report_day", F.date_add("day", days_back)), "report_day", period)
     every_day = reaching.unionByName(calendar_days(sketches.sparkSession, period, "report_day"), allowMissingColumns=True)
-    unions = {span: F.hll_union_agg(F.when(days_back < span, F.col("patients"))) for span in spans}
     return every_day.groupBy("report_day").agg(
         sum_or_zero(F.when(days_back == 0, F.col("visit_count")), "long").alias("visit_count"),
-        *(or_zero(F.hll_sketch_estimate(union)).alias(f"active_{span}") for span, union in unions.items()),
+        *(_distinct_count(F.when(days_back < span, F.col("patients"))).alias(f"active_{span}") for span in spans),
     )
 
 

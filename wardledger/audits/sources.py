@@ -2,21 +2,20 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger import rules
 from wardledger.functions.dates import is_real
 from wardledger.functions.labels import first_label
 from wardledger.functions.money import sum_or_zero
-from wardledger.operators.skew import join_parent
+from wardledger.operators.skew import join_parent, with_known_size
 from wardledger.sinks.editions import new_edition
 from wardledger.sources.literals import literal_rows
 from wardledger.sources.tables import Source, Tables, open_tables
 from wardledger.storage import output_path
 
 ACCEPTED = "ok"
-VERDICTS = ("no_encounter", "no_time", "missing_amount", "unbalanced", ACCEPTED)
 
 # Each parent table, and the tables and columns that hold its id.
 LINKS = {
@@ -40,13 +39,25 @@ LINKS = {
 }
 
 
-def with_verdict(service_lines: DataFrame, encounters: DataFrame) -> DataFrame:
-    """Add `verdict`: the first of the `VERDICTS` that applies to the line."""
-    known = encounters.select("encounter_id", F.lit(True).alias("_known"))
+def _faults() -> dict[str, Column]:
     gap = F.col("total") - sum(map(F.col, ("other_funding", "insurer_pay", "co_pay", "self_pay")))
-    faults = (F.isnull("_known"), ~is_real("performed_at"), F.isnull("quantity") | gap.isNull(), gap != 0)
-    verdict = first_label(dict(zip(VERDICTS, faults)), ACCEPTED)
-    return join_parent(service_lines, known, "encounter_id").select(*service_lines.columns, verdict.alias("verdict"))
+    return {
+        "no_encounter": F.isnull("encounter_id") | F.col("_orphan"),
+        "no_time": ~is_real("performed_at"),
+        "missing_amount": F.isnull("quantity") | gap.isNull(),
+        "unbalanced": gap != 0,
+    }
+
+
+def with_verdict(service_lines: DataFrame, encounters: DataFrame) -> DataFrame:
+    """Add `verdict`: the line's first fault, or `ACCEPTED`.
+
+    The lines are joined to the ids that lack an encounter. Those are few, so the lines need no shuffle.
+    """
+    unknown = service_lines.select("encounter_id").distinct().join(encounters, "encounter_id", "left_anti")
+    orphans = with_known_size(unknown).withColumn("_orphan", F.lit(True))
+    verdict = first_label(_faults(), ACCEPTED)
+    return join_parent(service_lines, orphans, "encounter_id").select(*service_lines.columns, verdict.alias("verdict"))
 
 
 def quarantine_lines(tables: Tables, root: str) -> tuple[DataFrame, DataFrame]:
@@ -70,7 +81,7 @@ def validate_service_lines(spark: SparkSession, source: Source, root: str | None
     """Set faulty service lines aside, and count the stored lines per verdict."""
     accepted, quarantined = quarantine_lines(open_tables(spark, source), output_path(spark, "validated_lines", root))
     stored = accepted.withColumn("verdict", F.lit(ACCEPTED)).unionByName(quarantined).withColumn("stored", F.lit(True))
-    verdicts = literal_rows(spark, [(verdict,) for verdict in VERDICTS], "verdict string")
+    verdicts = literal_rows(spark, [(verdict,) for verdict in (*_faults(), ACCEPTED)], "verdict string")
     per_verdict = stored.unionByName(verdicts, allowMissingColumns=True).groupBy("verdict")
     return per_verdict.agg(F.count("stored").alias("line_count"), sum_or_zero("total").alias("total_amount"))
 

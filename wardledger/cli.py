@@ -38,7 +38,7 @@ def _close_month(args: argparse.Namespace) -> None:
 
 def _snapshot(args: argparse.Namespace) -> None:
     """Copy the source tables to Parquet, and print the folder of the copy."""
-    print(take_snapshot(open_tables(build_session(), read_config(args.config).source), args.folder))
+    print(take_snapshot(build_session(), read_config(args.config).source, args.folder))
 
 
 def _export(args: argparse.Namespace) -> None:

@@ -19,20 +19,17 @@ from wardledger.plans.services import encounter_charges
 from wardledger.sinks.editions import new_edition
 from wardledger.sinks.loads import publish
 from wardledger.sources.schemas import DAY, SCHEMAS, TEXT, TIME
-from wardledger.sources.tables import Source, Tables, open_tables, scan_date_batched
+from wardledger.sources.tables import Source, open_tables, scan_date_batched, scan_table
 from wardledger.storage import output_path
 
 _PREVIEWED_STRATEGIES = (TODAY_ONLY, MONTH_TO_DATE, PREVIOUS_MONTH, None, "weekly")
 
 
-def take_snapshot(tables: Tables, root: str) -> str:
-    """Copy all source tables into a new edition under `root`, and return it. It can serve as a source.
-
-    Reports read several tables more than once, so a database is best copied first.
-    """
-    with new_edition(tables.spark, root) as edition:
+def take_snapshot(spark: SparkSession, source: Source, root: str) -> str:
+    """Copy all source tables into a new edition under `root`, and return it. It can serve as a source."""
+    with new_edition(spark, root) as edition:
         for name in SCHEMAS:
-            tables[name].write.parquet(f"{edition.draft}/{name}.parquet")
+            scan_table(spark, source, name).write.parquet(f"{edition.draft}/{name}.parquet")
     return edition.path
 
 
@@ -61,7 +58,7 @@ def _stands_for_nothing(field: StructField) -> Column:
 
 def source_snapshot(spark: SparkSession, source: Source, root: str | None = None) -> DataFrame:
     """Take a snapshot of the sources and profile every column of the copy."""
-    snapshot = take_snapshot(open_tables(spark, source), output_path(spark, "snapshot", root))
+    snapshot = take_snapshot(spark, source, output_path(spark, "snapshot", root))
     copies = {name: spark.read.schema(schema).parquet(f"{snapshot}/{name}.parquet") for name, schema in SCHEMAS.items()}
     return reduce(DataFrame.unionByName, (profile_columns(rows, name) for name, rows in copies.items()))
 

@@ -7,7 +7,7 @@ from wardledger.functions.money import or_zero, sum_or_zero
 from wardledger.operators.skew import join_parent
 from wardledger.storage import materialize
 
-_ITERATIONS_PER_PLAN = 10
+_ITERATIONS_PER_PLAN = 5
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -31,6 +31,11 @@ def source_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(index).computeStats().sizeInBytes()) for index in range(sources.size()))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether one task could handle all that `rows` reads, so that precautions would cost more than they save."""
+    return source_bytes(rows) <= _setting(rows.sparkSession, SMALL_TABLE_BYTES)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the sources of `rows` together are within the session's broadcast limit.
 
@@ -53,9 +58,7 @@ def with_known_size(summary: DataFrame) -> DataFrame:
 
 def use_all_cores(rows: DataFrame, *spread_by: str) -> DataFrame:
     """Deal out a small table, which Spark may read as a single split, ahead of heavy work per row."""
-    spark = rows.sparkSession
-    small = source_bytes(rows) <= _setting(spark, SMALL_TABLE_BYTES)
-    return rows.repartition(spark.sparkContext.defaultParallelism, *spread_by) if small else rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *spread_by) if is_small(rows) else rows
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
@@ -63,10 +66,9 @@ def hot_keys(rows: DataFrame, key: str) -> list:
 
     The list only decides where rows are sent. A join gives the same result with any list.
     """
-    spark = rows.sparkSession
-    if source_bytes(rows) <= _setting(spark, SMALL_TABLE_BYTES):
+    if is_small(rows):
         return []
-    hot_rows = _setting(spark, HOT_KEY_ROWS)
+    hot_rows = _setting(rows.sparkSession, HOT_KEY_ROWS)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     counts = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
     hottest = counts.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count"))
@@ -105,8 +107,7 @@ def join_parent(
     key = F.col(keys[0])
     is_hot = key.isin([value for value in hot if value is not None])
     salts = shuffle_partitions(rows.sparkSession)
-    # The input partition tells identical rows apart and, unlike a random number, is the same in a retried task.
-    salted = rows.withColumn(_SALT, F.when(is_hot | key.isNull(), F.spark_partition_id() % salts).otherwise(0))
+    salted = rows.withColumn(_SALT, F.when(is_hot | key.isNull(), _draw_salt(rows, salts)).otherwise(0))
     copied = parent.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return _join(salted, copied, [*keys, _SALT], how, condition).drop(_SALT)
 
@@ -133,6 +134,15 @@ def _setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULTS[name])))
 
 
+def _draw_salt(rows: DataFrame, salts: int) -> Column:
+    """A salt that, unlike a random number, comes out the same in a retried task.
+
+    A time of the row spreads the rows of one input partition, and the partition spreads exact copies.
+    """
+    times = [name for name, data_type in rows.dtypes if data_type in ("timestamp_ntz", "date")]
+    return F.pmod(F.hash(F.spark_partition_id(), *times[:1]), F.lit(salts))
+
+
 def _join(rows: DataFrame, parent: DataFrame, keys: list[str], how: str, condition: Column | None) -> DataFrame:
     if condition is None:
         return rows.join(parent, keys, how)

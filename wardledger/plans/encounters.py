@@ -10,8 +10,9 @@ from wardledger.functions import labels
 from wardledger.functions.dates import day_literal, is_real, on_unset_day, to_day
 from wardledger.functions.text import address_compact
 from wardledger.operators.joins import mark_exists
+from wardledger.operators.skew import is_small
 from wardledger.rules import SPECIALTY_RULES, SpecialtyRules
-from wardledger.sources.tables import Source, open_tables
+from wardledger.sources.tables import Source, Tables, open_tables
 
 # The order in which each ledger tries the specialties. The differences are the hospital's.
 SERVICE_PRIORITY = (rules.SURGERY, rules.SURGICAL_UNIT, rules.INPATIENT, rules.DIGESTIVE)
@@ -21,6 +22,20 @@ PAYMENT_PRIORITY = (rules.INPATIENT, rules.DIGESTIVE)
 _HIGHEST_AGE = 119
 
 
+def narrow_to_encounters(tables: Tables, wanted: DataFrame, *names: str) -> Tables:
+    """Cut the named tables down to the range of the `wanted` encounter ids, and to id 0.
+
+    No row of a wanted encounter is lost, whatever the ids are. Since they are issued in sequence,
+    a short period has a narrow range, and the scans skip most of the history instead of shuffling it.
+    """
+    if is_small(tables.service_lines):
+        return tables
+    encounter_id = F.col("encounter_id")
+    lowest, highest = wanted.where(encounter_id != rules.NO_ID).agg(F.min(encounter_id), F.max(encounter_id)).first()
+    near = encounter_id.between(lowest, highest) | (encounter_id == rules.NO_ID)
+    return tables.replacing(**{name: tables[name].where(near) for name in names})
+
+
 def visits(encounters: DataFrame) -> DataFrame:
     """Encounters that have a place in a patient's history: a known patient and a real admission time."""
     return encounters.where(F.isnotnull("patient_id") & is_real("admitted_at"))

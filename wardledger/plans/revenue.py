@@ -26,6 +26,7 @@ from wardledger.plans.encounters import (
     SERVICE_PRIORITY,
     classify_specialty,
     mark_specialties,
+    narrow_to_encounters,
     patient_columns,
     profile_columns,
 )
@@ -186,6 +187,9 @@ def _complete(entries: DataFrame, tables: Tables, options: RevenueOptions) -> Da
 def union_ledgers(tables: Tables, period: Period | None, options: RevenueOptions) -> DataFrame:
     """Service and pharmacy entries in one table, still with ids for names and not yet repeated."""
     tables.prefetch(*LEDGER_TABLES, "invoices", "treatments")
+    if period is not None:
+        admitted = filter_date_window(tables.encounters, "admitted_at", period)
+        tables = narrow_to_encounters(tables, admitted, "service_lines", "receptions", "encounters")
     services = _service_entries(tables, period, options)
     return services.unionByName(_pharmacy_entries(tables, period, options), allowMissingColumns=True)
 

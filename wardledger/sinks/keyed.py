@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from wardledger.operators.groups import first_per_group
 from wardledger.operators.joins import semi_join
-from wardledger.sinks.target import LoadId, TargetTable
+from wardledger.sinks.target import MOST_LOADS, LoadId, TargetTable
 from wardledger.storage import materialize
 
 DELETED = "_deleted"
 
 _VERSION = "_version"
-_MOST_PENDING_LOADS = 64
 
 
 class KeyedTable:
@@ -52,7 +51,7 @@ class KeyedTable:
         sizes = [rows for _, rows in self._stored.loads()]
         if not sizes:
             self._stored.replace(stamped.where(~F.col(DELETED)), load)
-        elif sum(sizes[1:]) >= sizes[0] or len(sizes) > _MOST_PENDING_LOADS:
+        elif sum(sizes[1:]) >= sizes[0] or len(sizes) > MOST_LOADS:
             self._stored.replace(self._newest(self._stored.read().unionByName(stamped)), load)
         else:
             self._stored.append(stamped, load)

@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 
 from wardledger.storage import Folder
 
+MOST_LOADS = 64
+
 
 class LoadId(NamedTuple):
     """Names a load so that it counts once. A feed's loads share a name and have rising numbers."""
@@ -65,8 +67,7 @@ class TargetTable:
         manifest = self._manifest()
         if not manifest.version:
             raise FileNotFoundError(f"nothing has been loaded into {self.path}")
-        paths = [self._folder.child(part["folder"]) for part in manifest.parts]
-        return self.spark.read.schema(StructType.fromJson(manifest.schema)).parquet(*paths)
+        return self._read(manifest, manifest.parts)
 
     def replace(self, rows: DataFrame, load: LoadId | None = None) -> int:
         """Make `rows`, which may be read from this table, its only content. Returns their number."""
@@ -81,6 +82,18 @@ class TargetTable:
                 raise ValueError(f"cannot append {given} to {self.path}, which holds {stored}")
         return self._load(rows, load, manifest, kept=manifest.parts)
 
+    def compact(self, most_loads: int = MOST_LOADS) -> None:
+        """If the table consists of over `most_loads` loads, rewrite the recent ones as one.
+
+        An older load is taken along only if it is no larger than those after it together, so a
+        row is rewritten a logarithmic number of times.
+        """
+        manifest = self._manifest()
+        sizes = [part["rows"] for part in manifest.parts]
+        if len(sizes) > most_loads:
+            first = next((index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :])), 0)
+            self._load(self._read(manifest, manifest.parts[first:]), None, manifest, kept=manifest.parts[:first])
+
     def superseded(self) -> list[str]:
         """Subfolders that are no longer part of the table, for a retention policy to dispose of."""
         current = self._manifest()
@@ -89,6 +102,10 @@ class TargetTable:
         folders -= {part["folder"] for part in current.parts}
         return [self._folder.child(name) for name in self._folder.names() if name in folders]
 
+    def _read(self, manifest: _Manifest, parts: list[dict]) -> DataFrame:
+        paths = [self._folder.child(part["folder"]) for part in parts]
+        return self.spark.read.schema(StructType.fromJson(manifest.schema)).parquet(*paths)
+
     def _load(self, rows: DataFrame, load: LoadId | None, before: _Manifest, kept: list[dict]) -> int:
         if before.has(load):
             return 0

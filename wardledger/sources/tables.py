@@ -12,10 +12,15 @@ from wardledger.operators.calendar import assign_date_batch
 from wardledger.periods import BATCH_DAYS, Period
 from wardledger.sources.database import Database
 from wardledger.sources.schemas import SCHEMAS, MissingColumnsError, conform_columns
+from wardledger.storage import materialize
 
 
 class Tables:
-    """The source tables of one run. Each is opened on first use, so a job needs only its own."""
+    """The source tables of one run. Each is opened on first use, so a job needs only its own.
+
+    A database table is copied to the shared folder then. The database is asked only once, however
+    often a plan reads the table, and a retried task sees the same rows.
+    """
 
     encounters: DataFrame
     service_lines: DataFrame
@@ -37,7 +42,8 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = scan_table(self.spark, self._source, name)
+            rows = scan_table(self.spark, self._source, name)
+            self._opened[name] = materialize(rows) if isinstance(self._source, Database) else rows
         return self._opened[name]
 
     def __getattr__(self, name: str) -> DataFrame:

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("intermediate_scope", default=None)
+
 
 class Folder:
     """A folder addressed through Hadoop's file system API, for names and small metadata files."""
@@ -71,10 +74,13 @@ class Folder:
         self._files.mkdirs(self._entry(name))
 
     def write_intermediate(self, rows: DataFrame, partition_by: str | None) -> str:
-        """Write rows to a new subfolder that is removed when the application ends."""
+        """Write rows to a new subfolder that lasts for the `intermediate_scope`, or else the application."""
         with self.new_entry("intermediate") as name:
             rows.write.parquet(self.child(name), partitionBy=partition_by)
-        self._files.deleteOnExit(self._entry(name))
+        if scope := _scope.get():
+            scope.callback(self._files.delete, self._entry(name), True)
+        else:
+            self._files.deleteOnExit(self._entry(name))
         return self.child(name)
 
     def _entry(self, name: str):
@@ -107,3 +113,14 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     path = Folder(spark, shared_folder(spark)).write_intermediate(rows, partition_by)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def intermediate_scope() -> Iterator[None]:
+    """Remove the tables that the block materializes when it ends, so that a long job does not pile them up.
+
+    Use it around work that stores its result; a DataFrame built inside cannot be read afterwards.
+    """
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield

@@ -11,15 +11,14 @@ from wardledger.functions.money import sum_or_zero
 from wardledger.operators.sessions import merge_spans, time_spans
 from wardledger.plans.services import delivered_lines
 from wardledger.sinks.keyed import KeyedTable
-from wardledger.sinks.target import LoadId, TargetTable
-from wardledger.streaming.micro_batches import LiveTable, keep_table
+from wardledger.sinks.target import LoadId
+from wardledger.streaming.micro_batches import LiveTable, keep_appending, keep_table
 
 
 def keep_daily_checkins(receptions: DataFrame, path: str, every: str | None = None) -> LiveTable:
     """Append each encounter's day of check-in once, the form in which receptions cannot double revenue."""
     checkins = receptions.select("encounter_id", real_day("received_at").alias("checkin_day")).dropna()
-    table = TargetTable(receptions.sparkSession, path)
-    return keep_table(checkins.dropDuplicates(), table, table.append, every)
+    return keep_appending(checkins.dropDuplicates(), path, every)
 
 
 def keep_service_sessions(

@@ -11,7 +11,7 @@ from wardledger.plans.services import allocate_discount, billable_lines
 from wardledger.sinks.keyed import KeyedTable
 from wardledger.sinks.target import LoadId, TargetTable
 from wardledger.sources.tables import Source, open_tables
-from wardledger.streaming.micro_batches import LiveTable, keep_table
+from wardledger.streaming.micro_batches import LiveTable, keep_appending, keep_table
 
 _CHARGE_KEYS = ("encounter_id", "chart_id", "invoice_id", "performed_at")
 _CHARGE_AMOUNTS = ("quantity", "total", "other_funding", "patient_amount", "insurer_pay", "co_pay", "self_pay")
@@ -74,5 +74,4 @@ def keep_pharmacy_sales(
     )
     copy = F.pmod(F.hash("medicine_id", "quantity", F.spark_partition_id()), F.lit(spread))
     lines = pharmacy_lines.select("bill_id", "medicine_id", "quantity", sale_amount().alias("amount"), copy.alias("copy"))
-    table = TargetTable(pharmacy_lines.sparkSession, path)
-    return keep_table(bills.join(lines, ["bill_id", "copy"]).drop("copy"), table, table.append, every)
+    return keep_appending(bills.join(lines, ["bill_id", "copy"]).drop("copy"), path, every)

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wardledger.sinks.keyed import KeyedTable
 from wardledger.sinks.target import LoadId, TargetTable
 from wardledger.sources.schemas import SCHEMAS
+from wardledger.storage import intermediate_scope
 
 FILES_PER_BATCH = 1000
 
@@ -48,9 +49,21 @@ def keep_table(
         if table.has(load):
             # The batch still has to run, or the stream's own state would not advance.
             batch.write.format("noop").mode("append").save()
-        else:
+            return
+        with intermediate_scope():
             apply(batch, load)
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{table.path}/_progress")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return LiveTable(writer.foreachBatch(apply_once).start(), table)
+
+
+def keep_appending(stream: DataFrame, path: str, every: str | None) -> LiveTable:
+    """Append a stream's rows to the table at `path`, joining its many small loads from time to time."""
+    table = TargetTable(stream.sparkSession, path)
+
+    def add(batch: DataFrame, load: LoadId) -> None:
+        table.append(batch, load)
+        table.compact()
+
+    return keep_table(stream, table, add, every)
