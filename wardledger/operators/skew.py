@@ -137,10 +137,11 @@ def _setting(spark: SparkSession, name: str) -> int:
 def _draw_salt(rows: DataFrame, salts: int) -> Column:
     """A salt that, unlike a random number, comes out the same in a retried task.
 
-    A time of the row spreads the rows of one input partition, and the partition spreads exact copies.
+    The input partition spreads even exact copies, and one time or amount spreads the rows within a
+    partition. Hashing more columns would keep Spark from pruning them.
     """
-    times = [name for name, data_type in rows.dtypes if data_type in ("timestamp_ntz", "date")]
-    return F.pmod(F.hash(F.spark_partition_id(), *times[:1]), F.lit(salts))
+    varied = [name for kind in ("timestamp", "date", "decimal") for name, of in rows.dtypes if of.startswith(kind)]
+    return F.pmod(F.hash(F.spark_partition_id(), *varied[:1]), F.lit(salts))
 
 
 def _join(rows: DataFrame, parent: DataFrame, keys: list[str], how: str, condition: Column | None) -> DataFrame:
