@@ -38,9 +38,34 @@ def _decomposed(text: str) -> str:
     return unicodedata.normalize("NFD", text)
 
 
-_NOTES = ["", " ", "rest", "a,b", 'say "ah"', "one\ntwo", "one\r\ntwo", "\ttab ", "007", "Đỡ", _decomposed("Đỡ"), "😀", "￥"]
+_NOTES = [
+    "",
+    " ",
+    "rest",
+    "a,b",
+    'say "ah"',
+    "one\ntwo",
+    "one\r\ntwo",
+    "\ttab ",
+    "007",
+    "Đỡ",
+    _decomposed("Đỡ"),
+    "😀",
+    "￥",
+]
 _TEXTS = {
-    "patient_name": ["Lê An", "LÊ  AN ", _decomposed("Lê An"), "Lê Ân", "Lê Anh", "Lê n", "Bo", "a test", "A TEST", " "],
+    "patient_name": [
+        "Lê An",
+        "LÊ  AN ",
+        _decomposed("Lê An"),
+        "Lê Ân",
+        "Lê Anh",
+        "Lê n",
+        "Bo",
+        "a test",
+        "A TEST",
+        " ",
+    ],
     "phone": ["", "  ", "\t", "none", "12345", "000000000", *(f"000 555-01{n:02}" for n in range(25)), "0005550100"],
     "main_icd10": ["", "A01", "A01", "B02", "B02", "C03", "Z00.0", "z00.0"],
     "main_diagnosis": ["", "Ho", "Sốt", "KHÁM SỨC KHỎE TỔNG QUÁT", "Khám sức khỏe tổng quát\n"],

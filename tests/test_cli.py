@@ -13,7 +13,9 @@ EXAMPLE = Path(__file__).parents[1] / "reports.example.toml"
 @pytest.fixture
 def config(tmp_path, odd_folder, monkeypatch):
     monkeypatch.setenv("OUT", str(tmp_path))
-    (tmp_path / "days.sql").write_text("SELECT 'Đã' AS `nhãn`, :period_end AS last, :period_start AS first, :period_end AS again", "utf-8")
+    (tmp_path / "days.sql").write_text(
+        "SELECT 'Đã' AS `nhãn`, :period_end AS last, :period_start AS first, :period_end AS again", "utf-8"
+    )
     (tmp_path / "reports.toml").write_text(
         f"""
         source_folder = "{odd_folder}"
@@ -53,7 +55,8 @@ def test_a_faulty_report_shows_in_the_exit_code_and_the_others_run(spark, config
 def test_any_query_can_be_listed_and_loaded(spark, config, tmp_path, capsys):
     main(["list"])
     assert "inpatient_daily_census: Admissions" in capsys.readouterr().out
-    main([*config, "query", "inpatient_daily_census", "--period", "2025-03-01", "2025-03-07", "--target", f"{tmp_path}/beds"])
+    census = [*config, "query", "inpatient_daily_census"]
+    main([*census, "--period", "2025-03-01", "2025-03-07", "--target", f"{tmp_path}/beds"])
     assert TargetTable(spark, f"{tmp_path}/beds").row_count() == 7
     with pytest.raises(SystemExit, match="takes no run_day"):
-        main([*config, "query", "inpatient_daily_census", "--run-day", "2025-03-01"])
+        main([*census, "--run-day", "2025-03-01"])

@@ -7,7 +7,11 @@ import pytest
 from tests.compare import answer, assert_same_rows
 from tests.sessions import session_settings
 from wardledger import open_tables
-from wardledger.analytics.estimates import approx_charge_quantiles, approx_distinct_patients, approx_rolling_active_patients
+from wardledger.analytics.estimates import (
+    approx_charge_quantiles,
+    approx_distinct_patients,
+    approx_rolling_active_patients,
+)
 
 
 @pytest.fixture(params=["odd rows", "sf0.1"])

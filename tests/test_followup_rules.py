@@ -33,7 +33,9 @@ def test_who_may_be_called(spark, hospital):
         {"main_icd10": None},
         {"main_icd10": "z00.0", "main_diagnosis": "KHÁM SỨC KHỎE TỔNG QUÁT"},
     ]
-    source = hospital(lookups=LOOKUPS, encounters=[CALLABLE | change | {"encounter_id": key} for key, change in enumerate(changes)])
+    source = hospital(
+        lookups=LOOKUPS, encounters=[CALLABLE | change | {"encounter_id": key} for key, change in enumerate(changes)]
+    )
     contacts = followup_contacts(spark, source, ResultLinks("p/", lambda patient_id: patient_id))
     assert sorted(contacts.select("encounter_id", "result_link").collect()) == [(0, "p/7"), (1, None)]
 
@@ -69,12 +71,28 @@ def test_an_appointment_with_two_charts_fails_the_run_and_keeps_the_old_list(spa
 
 
 def test_a_prescription_names_each_complete_entry_once(spark, hospital):
-    drug = {"encounter_id": 1, "service_id": 1, "drug_master_id": 1, "drug_quantity": 10, "drug_usage": "daily", "drug_route": ""}
-    changes = [{}, {}, {"service_id": 2, "drug_quantity": "0.50"}, {"service_id": 3}, {"drug_usage": None}, {"drug_quantity": 0}]
+    drug = {
+        "encounter_id": 1,
+        "service_id": 1,
+        "drug_master_id": 1,
+        "drug_quantity": 10,
+        "drug_usage": "daily",
+        "drug_route": "",
+    }
+    changes = [
+        {},
+        {},
+        {"service_id": 2, "drug_quantity": "0.50"},
+        {"service_id": 3},
+        {"drug_usage": None},
+        {"drug_quantity": 0},
+    ]
     source = hospital(
         encounters=[{"encounter_id": 1}, {"encounter_id": 2}],
         service_lines=[drug | change for change in changes],
-        pharmacy_lines=[{"medicine_id": key, "medicine_name": name} for key, name in [(1, "b"), (1, "b"), (1, "Z"), (2, "a")]],
+        pharmacy_lines=[
+            {"medicine_id": key, "medicine_name": name} for key, name in [(1, "b"), (1, "b"), (1, "Z"), (2, "a")]
+        ],
     )
     assert sorted(encounter_prescriptions(spark, source).collect()) == [
         (1, "Z: 10 viên daily (); a: 0.5 viên daily (); b: 10 viên daily ()"),
@@ -87,8 +105,12 @@ def test_the_summary_picks_the_highest_assistant_and_the_first_booking(spark, ho
     source = hospital(
         lookups=LOOKUPS,
         encounters=[{"encounter_id": 1, "exam_chart_id": 1}],
-        treatments=[{"treatment_id": key, "encounter_id": 1, "assistant_id": who} for key, who in enumerate([2, 1, None])],
+        treatments=[
+            {"treatment_id": key, "encounter_id": 1, "assistant_id": who} for key, who in enumerate([2, 1, None])
+        ],
         exams=[{"chart_id": 1, "visit_reason": reason} for reason in ("a", "Z", None)],
-        appointments=[{"chart_id": 1, "created_at": made, "due_at": due, "booker_id": who} for made, due, who in bookings],
+        appointments=[
+            {"chart_id": 1, "created_at": made, "due_at": due, "booker_id": who} for made, due, who in bookings
+        ],
     )
     assert encounter_clinical_summary(spark, source).collect() == [(1, "High", "Z", "2025-05-01", 1, "Low")]

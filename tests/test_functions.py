@@ -48,7 +48,8 @@ def test_only_spaces_are_blank(evaluate):
 
 def test_case_is_ignored_but_form_and_line_ends_are_not(evaluate):
     texts = ["KHỎE", unicodedata.normalize("NFD", "khỏe"), "khỏe\n", "kh.e"]
-    assert evaluate(*(text.equals_ignoring_case(F.lit(value), "Khỏe") for value in texts)) == [True, False, False, False]
+    matches = (text.equals_ignoring_case(F.lit(value), "Khỏe") for value in texts)
+    assert evaluate(*matches) == [True, False, False, False]
     assert evaluate(text.contains_ignoring_case(F.lit("z0010"), "Z00.0")) == [False]
 
 
@@ -70,4 +71,5 @@ def test_a_link_needs_a_patient_whatever_the_encoder_does(evaluate):
 
 def test_the_portal_can_reverse_an_encrypted_token(evaluate):
     key = "made-up test key"
-    assert evaluate(F.aes_decrypt(F.unhex(aes_token(F.lit("42"), key)), F.lit(key), F.lit("ECB")).cast("string")) == ["42"]
+    decoded = F.aes_decrypt(F.unhex(aes_token(F.lit("42"), key)), F.lit(key), F.lit("ECB"))
+    assert evaluate(decoded.cast("string")) == ["42"]

@@ -78,7 +78,8 @@ def test_month_close_resumes_after_a_stop_even_with_other_batches(spark, hospita
     def without_first_days(tables, period):
         return one_row_per_day(tables, period).where("day(admission_day) > 5")
 
-    tables, target = open_tables(spark, hospital()), TargetTable(spark, str(tmp_path))
+    tables = open_tables(spark, hospital())
+    target = TargetTable(spark, str(tmp_path))
     with pytest.raises(Exception, match="stopped"):
         close_month(tables, StopsAtThirdBatch(spark, target.path), RUN_DAY, 5, without_first_days)
     assert [rows for _, rows in target.loads()] == [0, 5]
@@ -94,10 +95,15 @@ def test_month_close_resumes_after_a_stop_even_with_other_batches(spark, hospita
 def test_the_patient_master_ignores_the_order_and_repeats_of_loads(spark, tmp_path, order):
     # Made-up names and phone numbers.
     visits = [(1, "2025-01-01", "Old", "111"), (2, "2025-02-01", "Tie", "222"), (3, "2025-02-01", None, " ")]
-    rows = [{"patient_id": 7, **dict(zip(("encounter_id", "admitted_at", "patient_name", "phone"), visit))} for visit in visits]
+    rows = [
+        {"patient_id": 7, **dict(zip(("encounter_id", "admitted_at", "patient_name", "phone"), visit))}
+        for visit in visits
+    ]
     master = PatientMaster(spark, str(tmp_path))
     for number in (*order, order[0]):
-        master.upsert(frame(spark, "encounters", [rows[number], {"patient_id": 8, "encounter_id": 9, "admitted_at": UNSET}]))
+        master.upsert(
+            frame(spark, "encounters", [rows[number], {"patient_id": 8, "encounter_id": 9, "admitted_at": UNSET}])
+        )
     assert master.read().collect() == [(7, datetime(2025, 1, 1), datetime(2025, 2, 1), 3, None, None, None, "222")]
 
 
@@ -115,7 +121,8 @@ def test_an_increment_that_is_delivered_twice_counts_once(spark, tmp_path):
 
 
 def test_the_worklist_survives_a_stop_between_logging_and_applying(spark, odd_folder, tmp_path, monkeypatch):
-    tables, worklist = open_tables(spark, odd_folder), PendingWorklist(spark, str(tmp_path))
+    tables = open_tables(spark, odd_folder)
+    worklist = PendingWorklist(spark, str(tmp_path))
     november, december = date(2025, 11, 30), date(2025, 12, 31)
     worklist.advance(tables, november)
     with monkeypatch.context() as patch, pytest.raises(AttributeError):

@@ -13,7 +13,8 @@ from wardledger.models.bill_review import unusual_bill_review
 from wardledger.models.diagnoses import suggest_diagnosis_code
 from wardledger.models.forecast import forecast_daily_revenue
 from wardledger.models.predictions import predict_encounter_charges, predict_missed_appointment, predict_slow_approval
-from wardledger.models.segments import patient_segments
+from wardledger.models.segments import patient_segments, segmented_call_list
+from wardledger.storage import materialize
 
 # For each model, the cases that it must return: all columns but the last, which it learns.
 CASES = {
@@ -73,7 +74,15 @@ def test_every_case_gets_an_answer_despite_odd_rows(spark, odd_folder, model):
 
 def test_with_nothing_to_learn_from(spark, hospital):
     source = hospital(
-        encounters=[{"encounter_id": 1, "patient_id": 1, "exam_chart_id": 1, "admitted_at": "2025-12-01", "discharged_at": "2025-12-01"}],
+        encounters=[
+            {
+                "encounter_id": 1,
+                "patient_id": 1,
+                "exam_chart_id": 1,
+                "admitted_at": "2025-12-01",
+                "discharged_at": "2025-12-01",
+            }
+        ],
         service_lines=[{"encounter_id": 1, "quantity": 1, "total": 5, "other_funding": 0}],
         exams=[{"chart_id": 1, "visit_reason": "cough"}],
     )
@@ -105,7 +114,9 @@ def test_expected_charges_beat_any_constant(spark, history):
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_segments_are_compact(spark, data_dir, scale):
     patients = table(patient_segments(spark, str(data_dir / scale)))
-    points = np.column_stack([patients.recency_days, np.log(patients.visit_count), np.log1p(patients.net.astype(float).clip(0))])
+    points = np.column_stack(
+        [patients.recency_days, np.log(patients.visit_count), np.log1p(patients.net.astype(float).clip(0))]
+    )
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(patients.segment_no) == set(range(5))
     centres = np.array([points[patients.segment_no == number].mean(axis=0) for number in range(5)])
@@ -114,9 +125,23 @@ def test_segments_are_compact(spark, data_dir, scale):
     assert (nearest == patients.segment_no).mean() >= 0.95
 
 
+def test_segments_fill_the_call_list_and_change_nothing_else(spark, odd_folder):
+    result = materialize(segmented_call_list(spark, odd_folder))
+    plain = "SELECT * EXCLUDE (segment_code, segment_name) FROM patient_followup"
+    others = result.drop("segment_code", "segment_name")
+    assert_same_rows(others.collect(), answer(odd_folder, "patient_followup", plain))
+
+    calls = table(result)
+    known = "SELECT encounter_id FROM encounters SEMI JOIN visits USING (patient_id)"
+    has_history = calls.encounter_id.isin([key for (key,) in answer(odd_folder, "visits", known)])
+    assert calls.segment_code.notna().equals(has_history)
+    assert calls.groupby("segment_code").segment_name.nunique().eq(1).all()
+
+
 def test_the_forecast_beats_the_recent_mean_and_does_not_see_the_future(spark, history):
     days = table(forecast_daily_revenue(spark, history).orderBy("service_day"))
-    recent = "SELECT sum(net)::DOUBLE / 28 FROM charged_lines WHERE performed_at::DATE BETWEEN '2025-12-04' AND '2025-12-31'"
+    recent = """SELECT sum(net)::DOUBLE / 28 FROM charged_lines
+        WHERE performed_at::DATE BETWEEN '2025-12-04' AND '2025-12-31'"""
     [(recent_mean,)] = answer(history, "charged_lines", recent)
     actual = days.actual_net.astype(float)
     assert (days.forecast_net - actual).abs().mean() < (recent_mean - actual).abs().mean()

@@ -41,7 +41,8 @@ def test_asof_matches(spark, rng):
         return [(rng.randrange(4), NOON + timedelta(minutes=20 * rng.randrange(60))) for _ in range(count)]
 
     probes, events = set(moments(150)), [(*moment, rng.randrange(9)) for moment in moments(70)]
-    sides = literal_rows(spark, probes, "key int, at timestamp_ntz"), literal_rows(spark, events, "key int, at timestamp_ntz, id int")
+    columns = "key int, at timestamp_ntz"
+    sides = literal_rows(spark, probes, columns), literal_rows(spark, events, f"{columns}, id int")
     before = {(key, at): max((e[1:] for e in events if e[0] == key and e[1] <= at), default=None) for key, at in probes}
     after = {(key, at): min((e[1:] for e in events if e[0] == key and e[1] > at), default=None) for key, at in probes}
     for match, expected in ((latest_at_or_before, before), (earliest_after, after)):
@@ -57,7 +58,9 @@ def test_quantiles_are_exact_within_and_across_bands(spark, rng):
         "wide": [rng.randint(-(10**6), 10**6) for _ in range(300)],
     }
     wanted = {"low": Fraction(1, 100), "median": Fraction(1, 2), "high": Fraction(9, 10), "top": Fraction(1)}
-    rows = literal_rows(spark, ((key, value) for key, values in groups.items() for value in values), "key string, value long")
+    rows = literal_rows(
+        spark, ((key, value) for key, values in groups.items() for value in values), "key string, value long"
+    )
     expected = {key: [sorted(v)[math.ceil(q * len(v)) - 1] for q in wanted.values()] for key, v in groups.items()}
     assert {key: found for key, *found in exact_quantiles(rows, ["key"], "value", wanted).collect()} == expected
 
@@ -65,7 +68,9 @@ def test_quantiles_are_exact_within_and_across_bands(spark, rng):
 def test_a_pause_of_exactly_the_gap_continues_a_session(spark):
     gap = timedelta(minutes=10)
     times = [NOON, NOON, NOON + gap, NOON + 2 * gap, NOON + 3 * gap + timedelta(microseconds=1)]
-    spans = time_spans(literal_rows(spark, product([1], times), "key int, at timestamp_ntz"), ["key"], "at", gap, {"n": F.count("*")})
+    spans = time_spans(
+        literal_rows(spark, product([1], times), "key int, at timestamp_ntz"), ["key"], "at", gap, {"n": F.count("*")}
+    )
     assert sorted(merge_spans(spans, ["key"], gap).collect()) == [(1, NOON, times[3], 4), (1, times[4], times[4], 1)]
 
 
@@ -88,7 +93,9 @@ def test_roots_of_a_deep_forest(spark, rng):
     assert sorted(traced.collect()) == [(node, *climb(node)) for node in parents]
 
 
-@pytest.mark.parametrize("edges", [[(1, 2, 3), (1, 3, 1), (2, 3, 1), (4, 1, 2), (0, 5, 1)], [(1, 2, 1), (2, 1, 5), (3, 1, 1)]])
+@pytest.mark.parametrize(
+    "edges", [[(1, 2, 3), (1, 3, 1), (2, 3, 1), (4, 1, 2), (0, 5, 1)], [(1, 2, 1), (2, 1, 5), (3, 1, 1)]]
+)
 def test_page_rank_with_and_without_silent_nodes(spark, edges):
     nodes = {node for edge in edges for node in edge[:2]}
     sent = {node: sum(weight for sender, _, weight in edges if sender == node) for node in nodes}
@@ -109,7 +116,9 @@ def test_no_rule_is_lost_whatever_counts_as_a_large_basket(spark, rng, small_bas
     shared = Counter(pair for basket in baskets for pair in permutations(basket, 2))
     expected = {pair: count for pair, count in shared.items() if count >= 3 and 5 * count >= holding[pair[0]]}
 
-    rows = literal_rows(spark, ((key, item) for key, basket in enumerate(baskets) for item in basket), "key int, item int")
+    rows = literal_rows(
+        spark, ((key, item) for key, basket in enumerate(baskets) for item in basket), "key int, item int"
+    )
     found = companion_rules(rows.union(rows), ["key"], "item", 3, Fraction(1, 5), small_basket).collect()
     assert {(row.item, row.companion): row.pair_baskets for row in found} == expected
 

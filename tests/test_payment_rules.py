@@ -13,8 +13,13 @@ LINE = {"quantity": 1, "total": 100, "other_funding": 0}
 def test_the_period_and_everything_pending_count_once(spark, hospital):
     approvals = ["2025-03-31 23:59:59", UNSET, f"{OLD_PLACEHOLDER} 10:00:00", None, "2025-04-01", "2025-02-28"]
     source = hospital(
-        encounters=[{"encounter_id": key, "patient_name": "An", "approved_at": time} for key, time in enumerate(approvals)],
-        service_lines=[LINE | {"encounter_id": key} for key in range(6)] + [LINE | {"encounter_id": 0, "total": 50, "insurer_pay": 20}],
+        encounters=[
+            {"encounter_id": key, "patient_name": "An", "approved_at": time} for key, time in enumerate(approvals)
+        ],
+        service_lines=[
+            *(LINE | {"encounter_id": key} for key in range(6)),
+            LINE | {"encounter_id": 0, "total": 50, "insurer_pay": 20},
+        ],
     )
     report = payment_report(open_tables(spark, source), MARCH)
     totals = sorted(report.select("encounter_id", "revenue", "insurer_pay", "non_insured_revenue").collect())
@@ -26,9 +31,13 @@ def test_an_open_assignment_ends_only_if_the_caller_says_so(spark, hospital):
         encounters=[{"encounter_id": 1, "patient_name": "An", "admitted_at": "2026-01-01"}],
         service_lines=[LINE | {"encounter_id": 1, "referrer_id": 5}],
         lookups=[{"kind": "referrer", "entry_id": 5, "entry_code": "R"}],
-        sales_assignments=[{"referrer_code": "R", "referrer_group": "TỰ ĐẾN", "sales_owner": "Mai", "valid_from": "2025-01-01"}],
+        sales_assignments=[
+            {"referrer_code": "R", "referrer_group": "TỰ ĐẾN", "sales_owner": "Mai", "valid_from": "2025-01-01"}
+        ],
     )
-    owners = [payment_report(open_tables(spark, source), MARCH, end).first().sales_owner for end in (None, date(2025, 12, 31))]
+    owners = [
+        payment_report(open_tables(spark, source), MARCH, end).first().sales_owner for end in (None, date(2025, 12, 31))
+    ]
     assert owners == ["Mai", None]
 
 
@@ -37,13 +46,20 @@ def test_pharmacy_days_and_the_shared_retail_specialty(spark, hospital):
     source = hospital(
         encounters=[{"encounter_id": 1, "discharged_at": "2025-03-02", "approved_at": "2025-03-03"}],
         pharmacy_bills=[
-            {"bill_id": key, "encounter_id": encounter, "cancelled": 0, "cashed_at": "2025-03-01", "finished_at": finished}
+            {
+                "bill_id": key,
+                "encounter_id": encounter,
+                "cancelled": 0,
+                "cashed_at": "2025-03-01",
+                "finished_at": finished,
+            }
             for key, (encounter, finished) in enumerate(bills)
         ]
         + [{"bill_id": 9, "encounter_id": 0, "cancelled": 1, "room_id": 65}],
         pharmacy_lines=[{"bill_id": key, "price": key, "quantity": 1} for key in range(5)],
     )
-    assert payment_pharmacy_ledger(spark, source).orderBy("revenue").select("discharge_day", "approval_day", "specialty").collect() == [
+    ledger = payment_pharmacy_ledger(spark, source).orderBy("revenue")
+    assert ledger.select("discharge_day", "approval_day", "specialty").collect() == [
         (date(2025, 3, 4), date(2025, 3, 4), "Tiêu hóa"),
         (None, date(2001, 1, 1), "Tiêu hóa"),
         (None, None, "Tiêu hóa"),

@@ -45,7 +45,13 @@ def test_a_start_after_the_end_gives_no_rows(spark, odd_folder):
 
 
 def test_the_instants_around_midnight_belong_to_their_own_batch(spark, hospital):
-    times = ["2024-12-31 23:59:59.999999", "2025-01-05 23:59:59.999999", "2025-01-06", "2025-01-12 23:59:59", "2025-01-13"]
+    times = [
+        "2024-12-31 23:59:59.999999",
+        "2025-01-05 23:59:59.999999",
+        "2025-01-06",
+        "2025-01-12 23:59:59",
+        "2025-01-13",
+    ]
     source = hospital(service_lines=[{"performed_at": time} for time in times])
     rows = extract_by_date_batch(spark, source, period=Period(date(2025, 1, 1), date(2025, 1, 12))).collect()
     assert sorted((row.batch_start.day, row.batch_end.day) for row in rows) == [(1, 5), (6, 10), (11, 12)]

@@ -16,7 +16,11 @@ from wardledger.plans.treatments import first_treatment_per_chart
 
 
 def scans(plan: str, table: str) -> list[str]:
-    return [step for step in plan.split("\n\n") if re.match(r"\s*\(\d+\) Scan parquet", step) and f"/{table}.parquet" in step]
+    return [
+        step
+        for step in plan.split("\n\n")
+        if re.match(r"\s*\(\d+\) Scan parquet", step) and f"/{table}.parquet" in step
+    ]
 
 
 @pytest.mark.parametrize("name", DEFAULT_REPORTS)
@@ -46,7 +50,8 @@ def test_the_period_and_the_needed_columns_reach_the_scans(spark, odd_folder):
 
 @pytest.mark.parametrize("name", ["revenue_detail", "patient_followup"])
 def test_a_short_period_skips_other_encounters_at_the_scan_and_loses_no_row(spark, data_dir, name):
-    tables, period = open_tables(spark, str(data_dir / "sf0.01")), resolve_period(None, SCHEDULED_RUN_DAY)
+    tables = open_tables(spark, str(data_dir / "sf0.01"))
+    period = resolve_period(None, SCHEDULED_RUN_DAY)
     with session_settings(spark, {SMALL_TABLE_BYTES: "0"}):
         narrowed = built_in_reports()[name](tables, period)
     assert all("GreaterThanOrEqual(encounter_id," in scan for scan in scans(plan_of(narrowed), "service_lines"))

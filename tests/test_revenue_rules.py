@@ -45,7 +45,9 @@ def test_which_lines_are_billable(spark, hospital):
         "blank chart": {"chart_id": 3},
     }
     source = hospital(
-        encounters=[{"encounter_id": key, "patient_name": name} for key, name in enumerate(["An", "a test", "A TEST", None], 1)],
+        encounters=[
+            {"encounter_id": key, "patient_name": name} for key, name in enumerate(["An", "a test", "A TEST", None], 1)
+        ],
         charts=[{"chart_id": 1, "status": 0}, {"chart_id": 2, "discharge_type": 7}, {"chart_id": 3}],
         service_lines=[LINE | change | {"service_code": code} for code, change in changes.items()],
     )
@@ -55,7 +57,13 @@ def test_which_lines_are_billable(spark, hospital):
 
 def test_settlement_date(spark, hospital):
     unsettled = {"approved_at": UNSET, "discharged_at": UNSET, "cost_updated_at": "2025-03-05", "paid_flag": 1}
-    changes = [{}, {"discharged_at": "2025-03-06"}, {"approved_at": "2025-03-07"}, {"paid_flag": 0}, {"paid_flag": None}]
+    changes = [
+        {},
+        {"discharged_at": "2025-03-06"},
+        {"approved_at": "2025-03-07"},
+        {"paid_flag": 0},
+        {"paid_flag": None},
+    ]
     source = hospital(encounters=[unsettled | change | {"encounter_id": key} for key, change in enumerate(changes)])
     days = [row.discharge_day for row in encounter_profile(spark, source).orderBy("encounter_id").collect()]
     assert days == [date(2025, 3, 5), date(2025, 3, 6), date(2025, 3, 7), None, date(1, 1, 1)]
@@ -96,7 +104,8 @@ def test_ties_for_the_first_treatment(spark, hospital):
         for chart, entries in charts.items()
         for number, (time, request) in enumerate(entries)
     ]
-    assert {row.treatment_id for row in first_treatment_per_chart(spark, hospital(treatments=treatments)).collect()} == {11, 22, 31}
+    firsts = first_treatment_per_chart(spark, hospital(treatments=treatments))
+    assert {row.treatment_id for row in firsts.collect()} == {11, 22, 31}
 
 
 def test_only_the_first_instant_of_year_one_means_not_cashed(spark, hospital):
@@ -111,7 +120,10 @@ def test_only_the_first_instant_of_year_one_means_not_cashed(spark, hospital):
 def test_retail_and_prescribed_sales(spark, hospital):
     source = hospital(
         encounters=[ENCOUNTER | {"approved_flag": 1}],
-        pharmacy_bills=[BILL | {"bill_id": 1, "encounter_id": 0}, BILL | {"bill_id": 2, "encounter_id": 1, "treatment_id": 2}],
+        pharmacy_bills=[
+            BILL | {"bill_id": 1, "encounter_id": 0},
+            BILL | {"bill_id": 2, "encounter_id": 1, "treatment_id": 2},
+        ],
         pharmacy_lines=[{"bill_id": key, "price": "2.50", "quantity": key} for key in (1, 2)],
         treatments=[{"treatment_id": key, "chart_id": 1, "assistant_id": 70 + key} for key in (1, 2)],
         receptions=[{"encounter_id": 1, "received_at": "2025-04-02 23:00:00"}],
@@ -136,7 +148,13 @@ def test_checkins_and_overlapping_assignments_repeat_a_line(spark, hospital):
         receptions=[{"encounter_id": 1, "received_at": f"2025-03-{day}"} for day in (10, 11, 11)],
         lookups=[{"kind": "referrer", "entry_id": 5, "entry_code": "R"}],
         sales_assignments=[
-            {"referrer_code": "R", "referrer_group": "TỰ ĐẾN", "sales_owner": owner, "valid_from": start, "valid_to": end}
+            {
+                "referrer_code": "R",
+                "referrer_group": "TỰ ĐẾN",
+                "sales_owner": owner,
+                "valid_from": start,
+                "valid_to": end,
+            }
             for owner, start, end in owners
         ],
     )
@@ -155,15 +173,20 @@ def test_the_treating_doctor_never_falls_back_to_the_performer(spark, hospital):
 
 
 def test_adjoining_periods_add_up(spark, odd_folder):
-    tables, options = open_tables(spark, odd_folder), RevenueOptions(["encounter_id", "specialty", "revenue", "sales_owner"])
+    tables = open_tables(spark, odd_folder)
+    options = RevenueOptions(["encounter_id", "specialty", "revenue", "sales_owner"])
     periods = [("2025-01-01", "2025-06-30"), ("2025-07-01", "2025-12-31"), ("2025-01-01", "2025-12-31")]
-    first, second, whole = (revenue_rows(tables, Period(*map(date.fromisoformat, days)), options).collect() for days in periods)
+    first, second, whole = (
+        revenue_rows(tables, Period(*map(date.fromisoformat, days)), options).collect() for days in periods
+    )
     assert first and second
     assert_same_rows(first + second, whole)
 
 
 def test_the_target_is_written_in_order(spark, odd_folder, tmp_path):
     stored = revenue_detail(spark, odd_folder, target=str(tmp_path))
-    written = sorted(stored.select("_metadata.file_name", "_metadata.row_index", "encounter_id", "service_day").collect())
+    written = sorted(
+        stored.select("_metadata.file_name", "_metadata.row_index", "encounter_id", "service_day").collect()
+    )
     keys = [(row.encounter_id is None, row.encounter_id or 0, row.service_day or date.max) for row in written]
     assert keys == sorted(keys)

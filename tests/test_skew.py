@@ -50,7 +50,8 @@ def test_no_partition_of_a_join_gets_the_hot_key(spark, lines):
 @pytest.mark.parametrize("first_key", [0, 8])
 def test_salting_changes_no_result(spark, lines, how, first_key):
     parent = spark.range(2 * first_key, 200).selectExpr("id div 2 AS key", "id AS version")
-    assert Counter(join_parent(lines, parent, "key", how).collect()) == Counter(lines.join(parent, "key", how).collect())
+    salted, plain = join_parent(lines, parent, "key", how), lines.join(parent, "key", how)
+    assert Counter(salted.collect()) == Counter(plain.collect())
 
 
 def test_only_a_parent_of_known_small_size_is_broadcast(spark, lines):
@@ -75,6 +76,8 @@ def test_a_huge_number_of_copies_is_made_in_many_partitions(spark):
 
 @pytest.mark.usefixtures("many_partitions")
 def test_sorting_splits_copies_of_one_line(lines):
-    ledger = lines.select(F.col("key").alias("encounter_id"), F.current_date().alias("service_day"), F.lit("x").alias("item_code"))
+    ledger = lines.select(
+        F.col("key").alias("encounter_id"), F.current_date().alias("service_day"), F.lit("x").alias("item_code")
+    )
     stored = materialize(sort_ledger(ledger))
     assert stored.groupBy("_metadata.file_name").count().agg(F.max("count")).first()[0] < ROWS / 10

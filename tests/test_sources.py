@@ -30,7 +30,8 @@ def test_columns_are_ordered_and_cast_and_extra_ones_dropped(spark):
 
 
 @pytest.mark.parametrize(
-    ("column", "value"), [("cancelled", "'no'"), ("invoice_type", "3000000000"), ("invoice_id", "1.5D"), ("invoice_total", "1.005")]
+    ("column", "value"),
+    [("cancelled", "'no'"), ("invoice_type", "3000000000"), ("invoice_id", "1.5D"), ("invoice_total", "1.005")],
 )
 def test_a_value_that_does_not_fit_is_an_error(spark, column, value):
     with pytest.raises(PySparkException, match=f"{column} does not fit"):
@@ -82,7 +83,9 @@ def requests(spark, monkeypatch):
             return stored.agg(F.min("visit_no"), F.max("visit_no"))
         result = stored.limit(0)
         for predicate in predicates:
-            result = result.union(stored.where(re.sub(r"\{ts (.*?)\}", r"TIMESTAMP_NTZ \1", predicate).replace('"', "`")))
+            result = result.union(
+                stored.where(re.sub(r"\{ts (.*?)\}", r"TIMESTAMP_NTZ \1", predicate).replace('"', "`"))
+            )
         return result
 
     monkeypatch.setattr(DataFrameReader, "jdbc", answer)
@@ -91,7 +94,13 @@ def requests(spark, monkeypatch):
 
 def test_a_database_table_is_read_in_id_ranges_under_declared_names(spark, database, requests):
     assert scan_table(spark, database, "receptions").columns == ["encounter_id", "received_at"]
-    expected = {"relation": "desk.checkin", "column": '"visit_no"', "lowerBound": 0, "upperBound": 5, "numPartitions": 4}
+    expected = {
+        "relation": "desk.checkin",
+        "column": '"visit_no"',
+        "lowerBound": 0,
+        "upperBound": 5,
+        "numPartitions": 4,
+    }
     assert expected.items() <= requests[-1].items()
     assert requests[-1]["properties"]["preferTimestampNTZ"] == "true"
 
@@ -112,7 +121,8 @@ def test_a_copy_to_a_database_keeps_the_relation_and_is_batched(spark, database,
     monkeypatch.setattr(DataFrameWriter, "jdbc", lambda writer, *given: calls.append(given))
     database.write(spark.range(1), "reports.revenue", batch_rows=500)
     [(_, relation, mode, options)] = calls
-    assert (relation, mode, options["truncate"], options["batchsize"]) == ("reports.revenue", "overwrite", "true", "500")
+    assert (relation, mode) == ("reports.revenue", "overwrite")
+    assert (options["truncate"], options["batchsize"]) == ("true", "500")
 
 
 def test_credentials_stay_out_of_logs(database):

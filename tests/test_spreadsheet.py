@@ -10,7 +10,7 @@ from wardledger.sinks.target import TargetTable
 from wardledger.sources.literals import literal_rows
 
 # Deliberately awkward texts, made up for the test.
-PIECES = ["", " ", "\t", ",", '"', "\r", "\n", "\\", "#", "0", "é", "é", "﻿", "null"]
+PIECES = ["", " ", "\t", ",", '"', "\r", "\n", "\\", "#", "0", "é", "e\N{COMBINING ACUTE ACCENT}", "\N{BOM}", "null"]
 AWKWARD = sorted({"".join(parts) for parts in product(PIECES, repeat=3)} | {"x" * 100_000})
 
 
@@ -34,7 +34,9 @@ def test_every_text_comes_back_as_it_went_out(spark, tmp_path):
 
 
 # Deliberately corrupted files, made up for the test.
-@pytest.mark.parametrize("content", ["id,note\nx,a\n", "id,note\n1,a,b\n", "id,note\n1\n", 'id,note\n1,"a"b"\n', "note,id\n1,2\n"])
+@pytest.mark.parametrize(
+    "content", ["id,note\nx,a\n", "id,note\n1,a,b\n", "id,note\n1\n", 'id,note\n1,"a"b"\n', "note,id\n1,2\n"]
+)
 def test_a_malformed_file_is_an_error(spark, tmp_path, content):
     (tmp_path / "broken.csv").write_text(content)
     with pytest.raises(Exception, match="broken.csv"):

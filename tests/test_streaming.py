@@ -60,7 +60,9 @@ def test_a_batch_that_was_stored_just_before_a_crash_is_not_doubled(deliver, mon
         patch.setattr(TargetTable, "append", append_and_crash)
         deliver(activity.keep_daily_checkins, receptions=first)
     later = [{"encounter_id": key, "received_at": at("07:00")} for key in (1, 2, None)]
-    assert_same_rows(deliver(activity.keep_daily_checkins, receptions=later), [(1, date(2025, 9, 28)), (2, date(2025, 9, 28))])
+    assert_same_rows(
+        deliver(activity.keep_daily_checkins, receptions=later), [(1, date(2025, 9, 28)), (2, date(2025, 9, 28))]
+    )
 
 
 def test_running_bills_follow_reversals(deliver):
@@ -94,7 +96,9 @@ def test_a_late_older_booking_does_not_displace_a_newer(deliver, hospital):
     patient = {"patient_id": 7, "phone": "000", "referrer_id": 1, "main_icd10": "A01", "main_diagnosis": "Ho"}
     source = hospital(
         encounters=[patient | {"encounter_id": key} for key in (1, 2)],
-        lookups=[{"kind": kind, "entry_id": 1, "parent_id": 1, "entry_name": "x"} for kind in ("referrer", "referrer_group")],
+        lookups=[
+            {"kind": kind, "entry_id": 1, "parent_id": 1, "entry_name": "x"} for kind in ("referrer", "referrer_group")
+        ],
     )
     job, queued = partial(customer_care.keep_followup_queue, source=source), []
     for encounter, clock in [(1, "10:00"), (2, "09:00"), (2, "11:00")]:
@@ -109,5 +113,9 @@ def test_a_late_booking_that_was_made_in_time_withdraws_the_alert(deliver):
     rows = deliver(job, encounters=discharged[:2], appointments=[{"encounter_id": 3, "created_at": "2025-09-01"}])
     assert {row.encounter_id for row in rows} == {1, 2}
     bookings = [(1, "2025-09-29 12:00:00"), (2, "2025-09-29 12:00:01"), (2, UNSET)]
-    rows = deliver(job, encounters=discharged[2:], appointments=[{"encounter_id": key, "created_at": made} for key, made in bookings])
+    rows = deliver(
+        job,
+        encounters=discharged[2:],
+        appointments=[{"encounter_id": key, "created_at": made} for key, made in bookings],
+    )
     assert rows == [(2, None, "000", datetime(2025, 9, 26, 12), datetime(2025, 9, 29, 12))]

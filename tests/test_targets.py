@@ -42,7 +42,9 @@ def test_overwriting_with_no_rows_keeps_the_columns(spark, target):
 @pytest.mark.parametrize("load", [load_append, load_overwrite, load_clear_columns])
 def test_a_load_that_fails_midway_leaves_no_trace(spark, target, load):
     load(spark.range(2), target)
-    failing = spark.range(0, 40, 1, 1).select(F.when(F.col("id") < 39, F.col("id")).otherwise(F.raise_error("boom")).alias("id"))
+    failing = spark.range(0, 40, 1, 1).select(
+        F.when(F.col("id") < 39, F.col("id")).otherwise(F.raise_error("boom")).alias("id")
+    )
     with pytest.raises(Exception, match="boom"):
         load(failing, target)
     assert stored(target) == [(0,), (1,)]
@@ -83,7 +85,11 @@ def test_of_two_writers_of_one_version_the_second_fails(spark, tmp_path):
 
 
 def test_clearing_columns_keeps_the_notes_beside_them(spark, target):
-    target.replace(literal_rows(spark, [(1, "a", "called"), (2, "b", None), (3, "c", "called")], "id int, name string, note string"))
+    target.replace(
+        literal_rows(
+            spark, [(1, "a", "called"), (2, "b", None), (3, "c", "called")], "id int, name string, note string"
+        )
+    )
     assert load_clear_columns(literal_rows(spark, [(4, "d")], "id int, name string"), target) == 1
     assert stored(target) == [(4, "d", None), (None, None, "called"), (None, None, "called")]
 

@@ -3,14 +3,14 @@
 from datetime import date
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.defaults import LAST_CLOSED_DAY, RECORDED_HISTORY, REPORTING_YEAR
 from wardledger.functions import labels
 from wardledger.functions.dates import day_literal, is_real, month_start, real_day, seconds_between
 from wardledger.functions.money import FINE_MONEY, MONEY, sum_or_zero
-from wardledger.operators.calendar import daily_levels
+from wardledger.operators.calendar import Span, daily_levels
 from wardledger.operators.groups import top_per_group
 from wardledger.operators.quantiles import MEDIAN, exact_quantiles
 from wardledger.periods import Period
@@ -26,6 +26,10 @@ _AGE_BANDS = {"0-30": 30, "31-90": 90, "91-180": 180}
 _OLDEST_BAND = "181+"
 
 
+def _stratum(time: str) -> list[Column]:
+    return [month_start(time).alias("month_start"), labels.patient_payer().alias("patient_payer")]
+
+
 def pending_approval_aging(
     spark: SparkSession, source: Source, run_day: date = LAST_CLOSED_DAY, open_end: date | None = REPORTING_YEAR.end
 ) -> DataFrame:
@@ -45,12 +49,12 @@ def daily_approval_backlog(
     """For the end of each day, the discharged encounters and insurer claims that awaited approval."""
     tables = open_tables(spark, source)
     claims = tables.encounters.join(encounter_charges(tables.service_lines), "encounter_id", "left")
-    waits = claims.select(real_day("discharged_at"), real_day("approved_at"), "insurer_pay").toDF("opens", "closes", "claim")
+    waits = claims.withColumns({"opens": real_day("discharged_at"), "closes": real_day("approved_at")})
     discharged, approved, one = F.col("opens"), F.col("closes"), F.lit(1)
     spans = {
-        "waiting_count": (discharged, approved, one),
-        "waiting_claims": (discharged, approved, F.col("claim")),
-        "overdue_count": (F.date_add(discharged, overdue_days + 1), approved, one),
+        "waiting_count": Span(discharged, approved, one),
+        "waiting_claims": Span(discharged, approved, F.col("insurer_pay")),
+        "overdue_count": Span(F.date_add(discharged, overdue_days + 1), approved, one),
     }
     backlog = daily_levels(waits, period, "backlog_day", spans)
     return backlog.withColumn("waiting_claims", F.col("waiting_claims").cast(MONEY))
@@ -60,8 +64,7 @@ def approval_lag_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """Seconds from discharge to approval per discharge month and payer, with exact percentiles."""
     in_order = is_real("discharged_at") & is_real("approved_at") & (F.col("approved_at") >= F.col("discharged_at"))
     approved = open_tables(spark, source).encounters.where(in_order)
-    lags = approved.select(month_start("discharged_at"), labels.patient_payer(), seconds_between("discharged_at", "approved_at"))
-    lags = lags.toDF(*_STRATUM, "lag")
+    lags = approved.select(*_stratum("discharged_at"), seconds_between("discharged_at", "approved_at").alias("lag"))
     summary = lags.groupBy(*_STRATUM).agg(
         F.count("*").alias("encounter_count"), F.avg("lag").alias("mean_seconds"), F.max("lag").alias("max_seconds")
     )
@@ -77,8 +80,7 @@ def approval_audit_sample(spark: SparkSession, source: Source, size: int = 25, s
     """
     ticket = F.sha2(F.concat(F.lit(salt), F.col("encounter_id").cast("string")), 256)
     approved = open_tables(spark, source).encounters.where(is_real("approved_at"))
-    population = approved.select("encounter_id", month_start("approved_at"), labels.patient_payer(), ticket)
-    population = population.toDF("encounter_id", *_STRATUM, "ticket")
+    population = approved.select("encounter_id", *_stratum("approved_at"), ticket.alias("ticket"))
     sizes = population.groupBy(*_STRATUM).agg(F.count("*").alias("stratum_size"))
     drawn = top_per_group(population, _STRATUM, ["ticket"], size, "draw_no").join(sizes, list(_STRATUM))
     weight = F.col("stratum_size") / F.least("stratum_size", F.lit(size))

@@ -69,10 +69,13 @@ def top_items_per_month(spark: SparkSession, source: Source, limit: int = 10) ->
     """The services, and the medicines, that earn most in each month."""
     tables = open_tables(spark, source)
     services = tables.service_lines.where(is_charged() & is_real("performed_at")).select(
-        month_start("performed_at").alias("month_start"), F.col("service_code").alias("item_code"), line_net().alias("amount")
+        month_start("performed_at").alias("month_start"),
+        F.col("service_code").alias("item_code"),
+        line_net().alias("amount"),
     )
     bills = cashed_bills(tables.pharmacy_bills).where(is_real("billed_at"))
-    medicines = lines_of_bills(tables.pharmacy_lines, bills.select("bill_id", month_start("billed_at").alias("month_start")))
+    bill_months = bills.select("bill_id", month_start("billed_at").alias("month_start"))
+    medicines = lines_of_bills(tables.pharmacy_lines, bill_months)
 
     def per_item(lines: DataFrame, ledger: str) -> DataFrame:
         items = lines.dropna(subset="item_code").groupBy(F.lit(ledger).alias("ledger"), "month_start", "item_code")
@@ -111,4 +114,5 @@ def co_ordered_services(
     lines = delivered_lines(open_tables(spark, source).service_lines).dropna(subset=["encounter_id", "service_id"])
     dated = lines.withColumn("day", to_day("performed_at"))
     found = companion_rules(dated, ["encounter_id", "day"], "service_id", min_baskets, min_confidence)
-    return found.withColumnsRenamed({"item": "service_id", "companion": "companion_id", "item_baskets": "service_baskets"})
+    names = {"item": "service_id", "companion": "companion_id", "item_baskets": "service_baskets"}
+    return found.withColumnsRenamed(names)

@@ -10,7 +10,7 @@ from wardledger.functions import labels
 from wardledger.functions.columns import ColumnOrName
 from wardledger.functions.dates import month_start, to_day
 from wardledger.functions.money import or_zero, sum_or_zero
-from wardledger.operators.calendar import calendar_days, filter_date_window
+from wardledger.operators.calendar import filter_date_window, with_every_day
 from wardledger.periods import Period
 from wardledger.plans.encounters import visits
 from wardledger.plans.services import delivered_lines
@@ -56,7 +56,8 @@ def approx_distinct_patients(spark: SparkSession, source: Source) -> DataFrame:
 def daily_patient_sketches(encounters: DataFrame) -> DataFrame:
     """One small summary per admission `day`: its `visit_count` and a sketch of its `patients`."""
     per_day = visits(encounters).groupBy(to_day("admitted_at").alias("day"))
-    return per_day.agg(F.count("*").alias("visit_count"), F.hll_sketch_agg("patient_id", _SKETCH_BITS).alias("patients"))
+    sketch = F.hll_sketch_agg("patient_id", _SKETCH_BITS)
+    return per_day.agg(F.count("*").alias("visit_count"), sketch.alias("patients"))
 
 
 def rolling_active_patients(sketches: DataFrame, period: Period, spans: Sequence[int]) -> DataFrame:
@@ -64,7 +65,7 @@ def rolling_active_patients(sketches: DataFrame, period: Period, spans: Sequence
     days_back = F.col("days_back")
     reaching = sketches.withColumn("days_back", F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1))))
     reaching = filter_date_window(reaching.withColumn("report_day", F.date_add("day", days_back)), "report_day", period)
-    every_day = reaching.unionByName(calendar_days(sketches.sparkSession, period, "report_day"), allowMissingColumns=True)
+    every_day = with_every_day(reaching, period, "report_day")
     return every_day.groupBy("report_day").agg(
         sum_or_zero(F.when(days_back == 0, F.col("visit_count")), "long").alias("visit_count"),
         *(_distinct_count(F.when(days_back < span, F.col("patients"))).alias(f"active_{span}") for span in spans),
@@ -113,7 +114,9 @@ def approx_heavy_accounts(
         F.struct(F.lit(name).alias("id_column"), F.when(F.col(name).isin(ids), F.col(name)).alias("id_value"))
         for name, ids in zip(id_columns, proposed)
     )
-    counts = lines.select(F.inline(F.array(*watched))).groupBy("id_column", "id_value").agg(F.count("*").alias("line_estimate"))
+    uses = lines.select(F.inline(F.array(*watched)))
+    counts = uses.groupBy("id_column", "id_value").agg(F.count("*").alias("line_estimate"))
     # All other lines are counted under null, so each column's few counts add up to the table's size.
     sized = counts.withColumn("all_lines", F.sum("line_estimate").over(Window.partitionBy("id_column")))
-    return sized.where(F.isnotnull("id_value") & (F.col("line_estimate") * one_in >= F.col("all_lines"))).drop("all_lines")
+    heavy = F.col("line_estimate") * one_in >= F.col("all_lines")
+    return sized.where(F.isnotnull("id_value") & heavy).drop("all_lines")

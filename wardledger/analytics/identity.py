@@ -23,7 +23,8 @@ def duplicate_registrations(spark: SparkSession, source: Source) -> DataFrame:
     """
     encounters = open_tables(spark, source).encounters.dropna(subset="patient_id")
     newest = first_per_group(encounters, ["patient_id"], [F.desc("encounter_id")]).dropna(subset=_SAME_PERSON)
-    described = newest.select("patient_id", *_SAME_PERSON, canonical("patient_name").alias("name"), digits("phone").alias("number"))
+    name, number = canonical("patient_name"), digits("phone")
+    described = newest.select("patient_id", *_SAME_PERSON, name.alias("name"), number.alias("number"))
     patients = materialize(described).where(F.col("name") != "")
 
     spellings = patients.groupBy(*_SAME_PERSON, "name").count()
@@ -49,7 +50,8 @@ def household_call_groups(spark: SparkSession, source: Source) -> DataFrame:
     Short numbers and runs of one digit are fillers and link nobody. Each patient is linked to one
     holder of the number instead of to all of them, which gives the same groups.
     """
-    encounters, number = open_tables(spark, source).encounters.dropna(subset="patient_id"), F.col("number")
+    encounters = open_tables(spark, source).encounters.dropna(subset="patient_id")
+    number = F.col("number")
     usable = (F.length(number) >= _SHORTEST_NUMBER) & (F.replace(number, F.left(number, F.lit(1))) != "")
     holders = encounters.select(F.col("patient_id").alias("node"), digits("phone").alias("number")).where(usable)
     anchors = holders.groupBy("number").agg(F.min("node").alias("other"))

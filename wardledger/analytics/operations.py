@@ -7,7 +7,7 @@ from wardledger import rules
 from wardledger.defaults import RECORDED_HISTORY
 from wardledger.functions.dates import is_real, real_day, seconds_between, to_day
 from wardledger.functions.money import ratio
-from wardledger.operators.calendar import daily_levels
+from wardledger.operators.calendar import Span, daily_levels
 from wardledger.operators.graphs import page_rank
 from wardledger.operators.ordered import latest_at_or_before
 from wardledger.periods import Period
@@ -27,10 +27,10 @@ def inpatient_daily_census(spark: SparkSession, source: Source, period: Period =
     days = stays.select(to_day("admitted_at").alias("came"), real_day("discharged_at").alias("left"))
     came, left, one = F.col("came"), F.col("left"), F.lit(1)
     spans = {
-        "admitted_count": (came, F.date_add(came, 1), one),
-        "discharged_count": (left, F.date_add(left, 1), one),
-        "occupied_count": (came, left, one),
-        "unclosed_count": (came, left, left.isNull().cast("int")),
+        "admitted_count": Span(came, F.date_add(came, 1), one),
+        "discharged_count": Span(left, F.date_add(left, 1), one),
+        "occupied_count": Span(came, left, one),
+        "unclosed_count": Span(came, left, left.isNull().cast("int")),
     }
     return daily_levels(days, period, "census_day", spans)
 

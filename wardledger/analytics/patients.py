@@ -40,8 +40,10 @@ def lapsed_patient_recall(
     spark: SparkSession, source: Source, run_day: date = LAST_CLOSED_DAY, lapse_days: int = 90
 ) -> DataFrame:
     """Returning patients who can be phoned, have stayed away for over `lapse_days` and have nothing booked."""
-    tables, today = open_tables(spark, source), day_literal(run_day)
-    upcoming = tables.appointments.where(to_day("due_at") >= today).groupBy("encounter_id").agg(F.count("*").alias("booked"))
+    tables = open_tables(spark, source)
+    today = day_literal(run_day)
+    still_due = tables.appointments.where(to_day("due_at") >= today)
+    upcoming = still_due.groupBy("encounter_id").agg(F.count("*").alias("booked"))
     patients = (
         visits(tables.encounters)
         .join(encounter_charges(tables.service_lines), "encounter_id", "left")
@@ -89,7 +91,8 @@ def first_referrer_lifetime_value(spark: SparkSession, source: Source) -> DataFr
         sum_or_zero("net").alias("service_net"),
         sum_or_zero("amount", FINE_MONEY).alias("pharmacy_amount"),
     )
-    return brought.withColumn("value_per_patient", ratio(F.col("service_net") + F.col("pharmacy_amount"), "patient_count"))
+    spent = F.col("service_net") + F.col("pharmacy_amount")
+    return brought.withColumn("value_per_patient", ratio(spent, "patient_count"))
 
 
 def top_diagnoses_by_age(spark: SparkSession, source: Source, limit: int = 5) -> DataFrame:

@@ -20,7 +20,9 @@ from wardledger.storage import materialize
 
 def pharmacy_channel_sales(spark: SparkSession, source: Source) -> DataFrame:
     """Bills, takings, returns and the exact median bill per month, for retail and prescribed sales."""
-    tables, keys, amount = open_tables(spark, source), ["month_start", "channel"], sale_amount()
+    tables = open_tables(spark, source)
+    keys = ["month_start", "channel"]
+    amount = sale_amount()
     per_bill = tables.pharmacy_lines.groupBy("bill_id").agg(
         F.count("*").alias("line_count"),
         sum_or_zero(F.when(amount > 0, amount), FINE_MONEY).alias("sold"),
@@ -39,7 +41,8 @@ def pharmacy_channel_sales(spark: SparkSession, source: Source) -> DataFrame:
 
 def prescription_fill_rate(spark: SparkSession, source: Source) -> DataFrame:
     """For each medicine, how many of the encounters it was prescribed to bought it at this pharmacy."""
-    tables, keys = open_tables(spark, source), ["encounter_id", "medicine_id"]
+    tables = open_tables(spark, source)
+    keys = ["encounter_id", "medicine_id"]
     prescribed = prescribed_drugs(tables.service_lines).select(*keys).distinct()
     bills = cashed_bills(tables.pharmacy_bills).where(F.col("encounter_id") != rules.NO_ID)
     sold = join_parent(tables.pharmacy_lines.where(F.col("quantity") > 0), bills, "bill_id", "inner")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wardledger import rules
 from wardledger.defaults import LAST_CLOSED_DAY
-from wardledger.functions.dates import day_literal, is_real, to_day
+from wardledger.functions.dates import day_literal, is_real, real_day, to_day
 from wardledger.functions.labels import first_label
 from wardledger.functions.money import or_zero, sum_or_zero
 from wardledger.operators.graphs import trace_roots
@@ -31,7 +31,8 @@ def _with_next_visit(rows: DataFrame, time: str, candidates: DataFrame, keys_fro
     """Add `next_visit`: the patient's first candidate admitted strictly after `time`, then the smallest id."""
     moments = rows.select("patient_id", F.col(time).alias("admitted_at")).distinct()
     following = earliest_after(moments, candidates, ["patient_id"], "admitted_at", "next_visit")
-    return join_parent(rows, following.withColumnRenamed("admitted_at", time), ["patient_id", time], keys_from=keys_from)
+    following = following.withColumnRenamed("admitted_at", time)
+    return join_parent(rows, following, ["patient_id", time], keys_from=keys_from)
 
 
 def attendance(tables: Tables, run_day: date = LAST_CLOSED_DAY, tolerance_days: int = TOLERANCE_DAYS) -> DataFrame:
@@ -56,7 +57,7 @@ def attendance(tables: Tables, run_day: date = LAST_CLOSED_DAY, tolerance_days:
         .groupBy("patient_id", "block")
         .agg(F.collect_list("visit").alias("nearby"))
     )
-    due = tables.appointments.where(is_real("due_at")).select("encounter_id", to_day("due_at").alias("due_day")).distinct()
+    due = tables.appointments.select("encounter_id", real_day("due_at").alias("due_day")).dropna().distinct()
     cases = due.join(_with_next_visit(history, "admitted_at", history, tables.encounters), "encounter_id")
     cases = cases.withColumn("block", block("due_day"))
     cases = join_parent(cases, nearby, ["patient_id", "block"], keys_from=tables.encounters)
@@ -65,7 +66,7 @@ def attendance(tables: Tables, run_day: date = LAST_CLOSED_DAY, tolerance_days:
         F.array_append("nearby", F.col("next_visit")),
         lambda visit: (visit["admitted_at"] > F.col("admitted_at")) & (F.abs(days_late(visit)) <= tolerance_days),
     )
-    by_distance = F.transform(returns, lambda visit: F.struct(F.abs(days_late(visit)).alias("days"), visit.alias("visit")))
+    by_distance = F.transform(returns, lambda visit: F.struct(F.abs(days_late(visit)), visit.alias("visit")))
     came = F.col("came")
     outcomes = {KEPT: came.isNotNull(), OPEN: F.date_add("due_day", tolerance_days) > day_literal(run_day)}
     return cases.withColumn("came", F.array_min(by_distance)["visit"]).select(
@@ -142,7 +143,8 @@ def care_episodes(spark: SparkSession, source: Source, episode_days: int = 30) -
     diaries = per_day.groupBy("patient_id").agg(F.collect_list(F.struct("day", "visit_count", "net")).alias("diary"))
 
     def open_if_due(starts: Column, day: Column) -> Column:
-        return F.when(F.datediff(day, F.array_max(starts)) <= episode_days, starts).otherwise(F.array_append(starts, day))
+        still_running = F.datediff(day, F.array_max(starts)) <= episode_days
+        return F.when(still_running, starts).otherwise(F.array_append(starts, day))
 
     all_starts = F.aggregate(F.sort_array("diary.day"), F.array().cast("array<date>"), open_if_due)
     days = diaries.withColumn("starts", all_starts).select("patient_id", "starts", F.inline("diary"))

@@ -21,15 +21,20 @@ def _total(amount: str) -> Column:
     return sum_or_zero(amount, "double").alias(amount)
 
 
+def _encounter_count() -> Column:
+    return F.count_distinct("encounter_id").alias("encounter_count")
+
+
 def daily_revenue_by_specialty(spark: SparkSession, source: Source, period: Period = REPORTING_YEAR) -> DataFrame:
     """Revenue for every admission day and specialty, quiet days too, with the month-to-date total."""
     options = RevenueOptions(["admission_day", "specialty", "encounter_id", "revenue"])
     daily = (
         revenue_rows(open_tables(spark, source), period, options)
         .groupBy("admission_day", "specialty")
-        .agg(F.count("*").alias("line_count"), F.count_distinct("encounter_id").alias("encounter_count"), _total("revenue"))
+        .agg(F.count("*").alias("line_count"), _encounter_count(), _total("revenue"))
     )
-    every_day = fill_gaps(daily, "specialty", "admission_day", F.sequence(day_literal(period.start), day_literal(period.end)))
+    days = F.sequence(day_literal(period.start), day_literal(period.end))
+    every_day = fill_gaps(daily, "specialty", "admission_day", days)
     month_so_far = Window.partitionBy("specialty", month_start("admission_day")).orderBy("admission_day")
     return every_day.select(*daily.columns, F.sum("revenue").over(month_so_far).alias("month_to_date_revenue"))
 
@@ -43,7 +48,7 @@ def department_revenue_rollup(spark: SparkSession, source: Source, period: Perio
     levels = per_encounter.rollup(*places).agg(
         level.alias("level"),
         F.sum("line_count").alias("line_count"),
-        F.count_distinct("encounter_id").alias("encounter_count"),
+        _encounter_count(),
         *map(_total, amounts),
     )
     # Spark's rollup of no rows has no grand total, so an empty one is folded in.
@@ -83,13 +88,14 @@ def doctor_credit_shift(spark: SparkSession, source: Source) -> DataFrame:
     A null `doctor_id` stands for lines that are credited to nobody.
     """
     tables = open_tables(spark, source)
-    treating = first_treatments(tables.treatments).select("chart_id", F.col("performing_doctor_id").alias("treating_id"))
+    firsts = first_treatments(tables.treatments)
+    treating = firsts.select("chart_id", F.col("performing_doctor_id").alias("treating_id"))
     moves = (
         allocate_discount(billable_lines(tables, chart_details=treating), tables)
         .groupBy("performer_id", "treating_id")
         .agg(_total("revenue"), F.count_if(~F.col("performer_id").eqNullSafe(F.col("treating_id"))).alias("moved"))
     )
-    ends = moves.select(F.posexplode(F.array("performer_id", "treating_id")).alias("end", "doctor_id"), "revenue", "moved")
+    ends = moves.select("*", F.posexplode(F.array("performer_id", "treating_id")).alias("end", "doctor_id"))
     as_performer = F.col("end") == 0
     return ends.groupBy("doctor_id").agg(
         sum_or_zero(F.when(as_performer, F.col("revenue")), "double").alias("line_revenue"),
@@ -107,7 +113,7 @@ def sales_owner_monthly_revenue(spark: SparkSession, source: Source, period: Per
         revenue_rows(open_tables(spark, source), period, options)
         .groupBy("sales_owner", month_start("admission_day").alias("month_start"))
         .agg(
-            F.count_distinct("encounter_id").alias("encounter_count"),
+            _encounter_count(),
             _total("revenue"),
             sum_or_zero(paid, "double").alias("paid_revenue"),
         )

@@ -97,6 +97,7 @@ def repeated_charges(spark: SparkSession, source: Source, gap: timedelta = timed
     """Runs of two or more charges of one service to one encounter, each within `gap` of the one before."""
     keys = ["encounter_id", "service_id"]
     lines = delivered_lines(open_tables(spark, source).service_lines).dropna(subset=keys)
-    spans = time_spans(lines, keys, "performed_at", gap, {"line_count": F.count("*"), "total_amount": sum_or_zero("total")})
+    totals = {"line_count": F.count("*"), "total_amount": sum_or_zero("total")}
+    spans = time_spans(lines, keys, "performed_at", gap, totals)
     runs = merge_spans(spans, keys, gap).where(F.col("line_count") > 1)
     return runs.withColumnsRenamed({"started_at": "first_at", "ended_at": "last_at"})

@@ -54,7 +54,8 @@ def sales_ownership_gaps(spark: SparkSession, source: Source) -> DataFrame:
     admitted = tables.encounters.where(is_real("admitted_at")).withColumn("admission_day", to_day("admitted_at"))
     referred = with_referrer(admitted, tables, rules.WALK_IN, rules.WALK_IN_CAPITALS).dropna(subset="referrer_code")
     keys = ["encounter_id", "admission_day", *OWNER_KEYS]
-    owned = with_sales_owner(referred, tables).groupBy(*keys).agg(F.sort_array(F.collect_set("sales_owner")).alias("owners"))
+    owners = F.sort_array(F.collect_set("sales_owner"))
+    owned = with_sales_owner(referred, tables).groupBy(*keys).agg(owners.alias("owners"))
     owner_count = F.size("owners").cast("long")
     return owned.where(owner_count != 1).select(
         *keys,
@@ -72,7 +73,8 @@ def revenue_payment_tie_out(
     They hold the same lines, so both are computed in one pass, and repeats count as a weight.
     `payment_revenue` less `invoice_discounts` is `report_revenue`.
     """
-    tables, keys = open_tables(spark, source), ["month_start", "revenue_specialty", "payment_specialty"]
+    tables = open_tables(spark, source)
+    keys = ["month_start", "revenue_specialty", "payment_specialty"]
     encounters = mark_specialties(tables.encounters, tables.service_lines, specialty_rules).select(
         "encounter_id",
         "patient_name",

@@ -51,7 +51,8 @@ def plain_number(number: ColumnOrName) -> Column:
 
 def dosage_text(name: ColumnOrName, quantity: ColumnOrName, usage: ColumnOrName, route: ColumnOrName) -> Column:
     """One prescription entry, `<name>: <quantity> viên <usage> (<route>)`, leaving out null parts."""
-    return F.concat_ws("", name, F.lit(": "), plain_number(quantity), F.lit(" viên "), usage, F.lit(" ("), route, F.lit(")"))
+    dose = F.concat_ws("", plain_number(quantity), F.lit(" viên "), usage)
+    return F.concat_ws("", name, F.lit(": "), dose, F.lit(" ("), route, F.lit(")"))
 
 
 def result_link(patient_id: ColumnOrName, prefix: str, encoder: Callable[[Column], Column]) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.defaults import WORKLIST_DAYS
-from wardledger.functions.dates import day_literal, is_real, real_day, to_day
+from wardledger.functions.dates import day_literal, real_day
 from wardledger.functions.labels import first_label
 from wardledger.functions.money import MONEY, is_charged, line_net, or_zero, sum_or_zero
 from wardledger.plans.services import encounter_charges
@@ -49,7 +49,7 @@ class AdmissionTotals:
     def _totals(self, service_lines: DataFrame, encounters: DataFrame) -> DataFrame:
         charges = service_lines.where(is_charged()).groupBy("encounter_id", "group_id")
         charges = charges.agg(F.count("*").alias("line_count"), F.sum(line_net()).alias("net"))
-        days = encounters.where(is_real("admitted_at")).select("encounter_id", to_day("admitted_at").alias("admission_day"))
+        days = encounters.select("encounter_id", real_day("admitted_at").alias("admission_day")).dropna()
         per_day = charges.join(days, "encounter_id").groupBy(*self._KEYS)
         return per_day.agg(F.sum("line_count").alias("line_count"), sum_or_zero("net").alias("net"))
 
@@ -98,7 +98,8 @@ class PendingWorklist:
 
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
     both = old.toDF("encounter_id", "old_net").join(new.toDF("encounter_id", "new_net"), "encounter_id", "full")
-    tests = {"insert": F.isnull("old_net"), "delete": F.isnull("new_net"), "update": F.col("old_net") != F.col("new_net")}
+    before, after = F.col("old_net"), F.col("new_net")
+    tests = {"insert": before.isNull(), "delete": after.isNull(), "update": before != after}
     return both.select("encounter_id", first_label(tests, "keep").alias("merge_action"), "old_net", "new_net")
 
 
@@ -106,7 +107,8 @@ def pending_worklist_merge(
     spark: SparkSession, source: Source, days: Sequence[date] = WORKLIST_DAYS, path: str | None = None
 ) -> DataFrame:
     """Carry the worklist under `path` through the given days, and return the last day's change log."""
-    tables, worklist = open_tables(spark, source), PendingWorklist(spark, output_path(spark, "pending_worklist", path))
+    tables = open_tables(spark, source)
+    worklist = PendingWorklist(spark, output_path(spark, "pending_worklist", path))
     for day in days:
         worklist.advance(tables, day)
     return worklist.changes(days[-1])

@@ -6,7 +6,14 @@ from wardledger.defaults import REPORTING_YEAR
 from wardledger.operators.skew import join_parent
 from wardledger.periods import Period
 from wardledger.plans.followup import EXAMPLE_LINKS, ResultLinks, call_order, followup_rows
-from wardledger.sinks.spreadsheet import BATCH_ROWS, dates_to_text, describe_chunks, export_chunked, export_csv, read_csv
+from wardledger.sinks.spreadsheet import (
+    BATCH_ROWS,
+    dates_to_text,
+    describe_chunks,
+    export_chunked,
+    export_csv,
+    read_csv,
+)
 from wardledger.sources.tables import Source, open_tables
 from wardledger.storage import output_path
 

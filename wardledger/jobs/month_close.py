@@ -20,7 +20,11 @@ _log = logging.getLogger(__name__)
 
 
 def close_month(
-    tables: Tables, target: TargetTable, run_day: date, batch_days: int = BATCH_DAYS, build: ReportBuilder = revenue_rows
+    tables: Tables,
+    target: TargetTable,
+    run_day: date,
+    batch_days: int = BATCH_DAYS,
+    build: ReportBuilder = revenue_rows,
 ) -> list[Period]:
     """Append the batches of the month before `run_day` that the target lacks, and return them.
 

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +28,12 @@ DEFAULT_REPORTS = ("revenue_detail", "payment_approval", "patient_followup")
 
 ReportBuilder = Callable[[Tables, Period], DataFrame]
 
+_LOG_COLUMNS = (
+    "position int, report string, period_start date, period_end date, "
+    "status string, rows_loaded long, target_rows long, error string"
+)
+_CONTROL_COLUMNS = "position int, row_count long, column_count int, encounter_count long, revenue double"
+
 _log = logging.getLogger(__name__)
 
 
@@ -122,29 +128,33 @@ def _attempt(tables: Tables, job: ReportJob, run_day: date) -> RunOutcome:
 def run_log(spark: SparkSession, outcomes: Sequence[RunOutcome]) -> DataFrame:
     """The outcomes of a run as a table, numbered from 1."""
     rows = (
-        (position, o.job.name, o.period.start, o.period.end, o.status, o.rows_loaded, o.target_rows, o.error and str(o.error))
-        for position, o in enumerate(outcomes, start=1)
-    )
-    columns = (
-        "position int, report string, period_start date, period_end date, "
-        "status string, rows_loaded long, target_rows long, error string"
+        (
+            position,
+            outcome.job.name,
+            outcome.period.start,
+            outcome.period.end,
+            outcome.status,
+            outcome.rows_loaded,
+            outcome.target_rows,
+            outcome.error and str(outcome.error),
+        )
+        for position, outcome in enumerate(outcomes, start=1)
     )
-    return literal_rows(spark, rows, columns)
+    return literal_rows(spark, rows, _LOG_COLUMNS)
 
 
 def describe_targets(spark: SparkSession, outcomes: Sequence[RunOutcome]) -> DataFrame:
     """One row per outcome with control totals of its target as it is stored now."""
-    columns = "position int, row_count long, column_count int, encounter_count long, revenue double"
-    targets = (TargetTable(spark, outcome.job.target) for outcome in outcomes)
-    totals = (
-        _control_totals(target.read(), position) if target.exists() else literal_rows(spark, [(position, 0, 0, 0, None)], columns)
-        for position, target in enumerate(targets, start=1)
-    )
-    log = run_log(spark, outcomes).drop("rows_loaded", "target_rows", "error")
-    return log.join(reduce(DataFrame.unionByName, totals, literal_rows(spark, [], columns)), "position")
+    totals = literal_rows(spark, [], _CONTROL_COLUMNS)
+    for position, outcome in enumerate(outcomes, start=1):
+        totals = totals.unionByName(_control_totals(TargetTable(spark, outcome.job.target), position))
+    return run_log(spark, outcomes).drop("rows_loaded", "target_rows", "error").join(totals, "position")
 
 
-def _control_totals(rows: DataFrame, position: int) -> DataFrame:
+def _control_totals(target: TargetTable, position: int) -> DataFrame:
+    if not target.exists():
+        return literal_rows(target.spark, [(position, 0, 0, 0, None)], _CONTROL_COLUMNS)
+    rows = target.read()
     encounter, revenue = (name if name in rows.columns else F.lit(None) for name in ("encounter_id", "revenue"))
     return rows.agg(
         F.lit(position).alias("position"),
@@ -164,7 +174,8 @@ def run_default_reports(
     are new tables in the shared folder.
     """
     if jobs is None:
-        folder, reports = output_path(spark, "reports"), built_in_reports(open_end=REPORTING_YEAR.end)
+        folder = output_path(spark, "reports")
+        reports = built_in_reports(open_end=REPORTING_YEAR.end)
         jobs = [ReportJob(name, reports[name], f"{folder}/{name}") for name in DEFAULT_REPORTS]
     return describe_targets(spark, run_reports(spark, source, jobs, run_day))
 

@@ -37,7 +37,8 @@ def suggest_diagnosis_code(spark: SparkSession, source: Source, cutoff: date = T
     recorded = F.nullif("main_icd10", F.lit(""))
     teaches = recorded.isNotNull() & (to_day("admitted_at") < day_literal(cutoff))
     described = join_parent(tables.encounters.where(is_real("admitted_at")), words, "exam_chart_id", "inner")
-    cases = materialize(described.select("encounter_id", recorded.alias("recorded_icd10"), "words", teaches.alias("teaches")))
+    cases = described.select("encounter_id", recorded.alias("recorded_icd10"), "words", teaches.alias("teaches"))
+    cases = materialize(cases)
     suggested = _suggest(cases.where("teaches"), cases.where(~F.col("teaches")))
     return suggested.select("encounter_id", "recorded_icd10", "suggested_icd10")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardledger.defaults import REPORTING_YEAR
 from wardledger.functions.dates import day_literal, to_day
 from wardledger.functions.money import is_charged, line_net, ratio, sum_or_zero
-from wardledger.operators.calendar import calendar_days, filter_date_window
+from wardledger.operators.calendar import filter_date_window, with_every_day
 from wardledger.periods import Period
 from wardledger.sources.tables import Source, open_tables
 
@@ -23,20 +23,17 @@ def forecast_daily_revenue(
     """
     span = Period(history.start, history.end + timedelta(days=horizon_days))
     lines = filter_date_window(open_tables(spark, source).service_lines.where(is_charged()), "performed_at", span)
-    daily = (
-        lines.select(to_day("performed_at").alias("service_day"), line_net().alias("net"))
-        .unionByName(calendar_days(spark, span, "service_day"), allowMissingColumns=True)
-        .groupBy("service_day")
-        .agg(sum_or_zero("net").alias("actual_net"))
-    )
+    dated = with_every_day(lines.withColumn("service_day", to_day("performed_at")), span, "service_day")
+    daily = dated.groupBy("service_day").agg(sum_or_zero(line_net()).alias("actual_net"))
     days_ahead = F.datediff("service_day", day_literal(history.end))
     known = F.when(days_ahead <= 0, F.col("actual_net").cast("double"))
     whole = (Window.unboundedPreceding, Window.unboundedFollowing)
     all_days = Window.orderBy("service_day").rowsBetween(*whole)
     same_weekday = all_days.partitionBy(F.dayofweek("service_day"))
 
-    trend = F.regr_intercept(known, days_ahead).over(all_days) + F.regr_slope(known, days_ahead).over(all_days) * days_ahead
+    level, growth = (fit(known, days_ahead).over(all_days) for fit in (F.regr_intercept, F.regr_slope))
     known_trend = F.when(days_ahead <= 0, F.col("trend"))
     factor = ratio(F.sum(known).over(same_weekday), F.sum(known_trend).over(same_weekday))
-    forecast = daily.withColumn("trend", trend).withColumn("forecast_net", F.greatest(F.col("trend") * factor, F.lit(0.0)))
+    with_trend = daily.withColumn("trend", level + growth * days_ahead)
+    forecast = with_trend.withColumn("forecast_net", F.greatest(F.col("trend") * factor, F.lit(0.0)))
     return forecast.where(days_ahead > 0).drop("trend")

@@ -33,7 +33,9 @@ def categories(*columns: str) -> dict[str, Column]:
     return {name: F.col(name).cast("string") for name in columns}
 
 
-def predict_probability(training: DataFrame, scored: DataFrame, features: Features, outcome: Column, name: str) -> DataFrame:
+def predict_probability(
+    training: DataFrame, scored: DataFrame, features: Features, outcome: Column, name: str
+) -> DataFrame:
     """Learn how likely the boolean `outcome` is, and add that probability to `scored` as `name`."""
     cells = training.groupBy(*_named(features), outcome.cast("double").alias("label")).agg(F.count("*").alias("weight"))
     # One featureless case of each outcome keeps the model defined when training has one outcome or none.
@@ -63,7 +65,8 @@ def _prior(training: DataFrame, cases: list[tuple[float, float]]) -> DataFrame:
 def _fit_and_apply(
     learner: LogisticRegression | LinearRegression, cells: DataFrame, scored: DataFrame, features: Features
 ) -> DataFrame:
-    hasher = FeatureHasher(inputCols=[f"_{name}" for name in features], outputCol="features", numFeatures=_HASHED_FEATURES)
+    inputs = [f"_{name}" for name in features]
+    hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=_HASHED_FEATURES)
     cells = materialize(cells.orderBy(*cells.columns))
     cases = cells.agg(F.sum("weight")).first()[0]
     learner.setParams(weightCol="weight", regParam=_PENALTY / cases, standardization=False, maxIter=_ITERATIONS)

@@ -59,7 +59,8 @@ def predict_missed_appointment(
         "history": _doublings(F.col("earlier_visits")),
         "notice": _doublings(F.datediff("due_day", to_day("admitted_at"))).cast("string"),
     }
-    scored = predict_probability(*_split(cases, "due_day", cutoff), features, F.col("outcome") == MISSED, "miss_probability")
+    training, later = _split(cases, "due_day", cutoff)
+    scored = predict_probability(training, later, features, F.col("outcome") == MISSED, "miss_probability")
     return scored.select("encounter_id", "due_day", "outcome", "miss_probability")
 
 
@@ -75,7 +76,8 @@ def predict_slow_approval(
         "age": _age(),
         "stay": _doublings(F.datediff(to_day("discharged_at"), real_day("admitted_at"))),
     }
-    scored = predict_probability(*_split(cases, "discharged_at", cutoff), features, F.col("is_slow"), "slow_probability")
+    training, later = _split(cases, "discharged_at", cutoff)
+    scored = predict_probability(training, later, features, F.col("is_slow"), "slow_probability")
     return scored.select("encounter_id", "is_slow", "slow_probability")
 
 

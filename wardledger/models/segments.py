@@ -7,10 +7,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardledger.defaults import LAST_CLOSED_DAY
+from wardledger.defaults import LAST_CLOSED_DAY, REPORTING_YEAR
 from wardledger.functions.dates import day_literal, to_day
 from wardledger.functions.money import sum_or_zero
+from wardledger.operators.skew import join_parent, with_known_size
+from wardledger.periods import Period
 from wardledger.plans.encounters import visits
+from wardledger.plans.followup import EXAMPLE_LINKS, FOLLOWUP_COLUMNS, ResultLinks, followup_rows
 from wardledger.plans.services import encounter_charges
 from wardledger.sources.tables import Source, open_tables
 from wardledger.storage import materialize
@@ -21,7 +24,9 @@ _ITERATIONS = 30
 _TOLERANCE = 0.005
 
 
-def patient_segments(spark: SparkSession, source: Source, run_day: date = LAST_CLOSED_DAY, segments: int = 5) -> DataFrame:
+def patient_segments(
+    spark: SparkSession, source: Source, run_day: date = LAST_CLOSED_DAY, segments: int = 5
+) -> DataFrame:
     """Each patient's days since the last visit, visits and spending, with a `segment_no` learned by k-means.
 
     The centres are fitted on counts of patients in a fine grid, so iterating costs the same for
@@ -50,6 +55,30 @@ def patient_segments(spark: SparkSession, source: Source, run_day: date = LAST_C
     return best.transform(patients.withColumn("features", array_to_vector(F.array(*point)))).drop("features")
 
 
+def segment_names(segmented: DataFrame) -> DataFrame:
+    """Describe each segment by its average patient, as in "1.2 visits, last 45 days ago, 850,000 spent"."""
+    averages = (F.avg(name).cast("double") for name in ("visit_count", "recency_days", "net"))
+    name = F.format_string("%.1f visits, last %.0f days ago, %,.0f spent", *averages)
+    return segmented.groupBy("segment_no").agg(name.alias("segment_name"))
+
+
+def segmented_call_list(
+    spark: SparkSession,
+    source: Source,
+    period: Period = REPORTING_YEAR,
+    run_day: date = LAST_CLOSED_DAY,
+    links: ResultLinks = EXAMPLE_LINKS,
+) -> DataFrame:
+    """The call list with its two segment columns filled in, so that callers know what kind of patient it is."""
+    tables = open_tables(spark, source)
+    segmented = patient_segments(spark, tables, run_day)
+    named = join_parent(segmented, with_known_size(segment_names(segmented)), "segment_no")
+    labelled = named.select("patient_id", F.format_string("S%d", "segment_no").alias("segment_code"), "segment_name")
+    per_encounter = join_parent(tables.encounters.select("encounter_id", "patient_id"), labelled, "patient_id")
+    calls = followup_rows(tables, period, links).drop("segment_code", "segment_name")
+    return join_parent(calls, per_encounter, "encounter_id", keys_from=tables.appointments).select(*FOLLOWUP_COLUMNS)
+
+
 def _standardized(rows: DataFrame, axes: list[Column]) -> list[Column]:
     """Each axis scaled to mean 0 and variance 1. One that does not vary becomes 0."""
     moments = rows.agg(*(F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in axes)).first()

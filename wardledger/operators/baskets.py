@@ -55,7 +55,8 @@ def companion_rules(
     confirmed = _shared_baskets(to_confirm, F.array_intersect("items", "wanted"), "confirmed")
 
     counted = candidates.join(confirmed, ["item", "companion"], "left")
-    found = counted.withColumn("pair_baskets", F.col("seen") + or_zero("confirmed")).where(enough(F.col("pair_baskets")))
+    shared = F.col("seen") + or_zero("confirmed")
+    found = counted.where(enough(shared)).withColumn("pair_baskets", shared)
     confidence = ratio("pair_baskets", "item_baskets")
     companions = reach.select("item", "item_baskets").toDF("companion", "companion_baskets")
     return found.join(companions, "companion").select(

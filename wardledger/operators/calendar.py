@@ -1,8 +1,9 @@
 """Cutting rows to periods and date batches, and daily series without gaps."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import date
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,6 +34,11 @@ def calendar_days(spark: SparkSession, period: Period, name: str) -> DataFrame:
     return offsets.select(F.date_add(day_literal(period.start), F.col("id").cast("int")).alias(name))
 
 
+def with_every_day(rows: DataFrame, period: Period, day: str) -> DataFrame:
+    """Add an otherwise null row for each day of the period, so that grouping by day leaves no gap."""
+    return rows.unionByName(calendar_days(rows.sparkSession, period, day), allowMissingColumns=True)
+
+
 def assign_date_batch(rows: DataFrame, time: str, period: Period, batch_days: int = BATCH_DAYS) -> DataFrame:
     """Keep the rows of the period and add `batch_start` and `batch_end`, both inclusive."""
     check_batch_days(batch_days)
@@ -53,9 +59,8 @@ def batch_row_counts(
             for name, (rows, time) in counted.items()
         ),
     )
-    every_day = days.unionByName(calendar_days(days.sparkSession, period, "day"), allowMissingColumns=True)
     counts = (
-        assign_date_batch(every_day, "day", period, batch_days)
+        assign_date_batch(with_every_day(days, period, "day"), "day", period, batch_days)
         .groupBy("batch_start", "batch_end")
         .agg(*(F.count_if(F.col("counted") == name).alias(name) for name in counted))
     )
@@ -76,15 +81,21 @@ def fill_gaps(series: DataFrame, key: str, step: str, steps: Column) -> DataFram
     return known.withColumn(step, F.explode(steps)).select(key, step, *filled)
 
 
-def daily_levels(rows: DataFrame, period: Period, name: str, spans: Mapping[str, Sequence[Column]]) -> DataFrame:
-    """For each day of the period, how much is open on it.
+class Span(NamedTuple):
+    """A row adds `weight` from the day `opens` up to, but not on, the day `closes`; for good if that is null."""
+
+    opens: Column
+    closes: Column
+    weight: Column
+
 
-    `spans` maps an output column to (first day, closing day, weight). A row adds its weight from
-    the first day up to, but not on, the closing day; for good if that is null. Rows are reduced to
-    changes per day instead of being joined to every day they cover, so the running sum at the end
-    sees one row per day, whatever the size of the input.
+def daily_levels(rows: DataFrame, period: Period, name: str, spans: Mapping[str, Span]) -> DataFrame:
+    """For each day of the period, in the column `name`, how much of each span is open on it.
+
+    Rows are reduced to changes per day instead of being joined to every day they cover, so the
+    running sum at the end sees one row per day, whatever the size of the input.
     """
-    zeros = {level: weight * 0 for level, (_, _, weight) in spans.items()}
+    zeros = {level: span.weight * 0 for level, span in spans.items()}
 
     def change(day: Column, level: str, amount: Column) -> Column:
         amounts = {**zeros, level: amount}
@@ -94,14 +105,11 @@ def daily_levels(rows: DataFrame, period: Period, name: str, spans: Mapping[str,
     for level, (opens, closes, weight) in spans.items():
         lasts = opens.isNotNull() & (closes.isNull() | (closes > opens))
         changes += [change(F.when(lasts, opens), level, weight), change(F.when(lasts, closes), level, -weight)]
-    per_day = (
-        rows.select(F.inline(F.array(*changes)))
-        .where(F.col(name) <= day_literal(period.end))
-        .withColumn(name, F.greatest(name, day_literal(period.start)))
-        .unionByName(calendar_days(rows.sparkSession, period, name), allowMissingColumns=True)
-        .groupBy(name)
-        .agg(*(F.sum(level).alias(level) for level in spans))
-    )
+
+    # Changes from before the period make up the level of its first day.
+    dated = rows.select(F.inline(F.array(*changes))).dropna(subset=name)
+    dated = filter_date_window(dated.withColumn(name, F.greatest(name, day_literal(period.start))), name, period)
+    per_day = with_every_day(dated, period, name).groupBy(name).agg(*(F.sum(level).alias(level) for level in spans))
     so_far = Window.orderBy(name)
     levels = (or_zero(F.sum(level).over(so_far), per_day.schema[level].dataType).alias(level) for level in spans)
-    return filter_date_window(per_day, name, period).select(name, *levels)
+    return per_day.select(name, *levels)

@@ -66,7 +66,8 @@ def fold_preceding(
     in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order_by).rowsBetween(*preceding)
     across_slices = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(*preceding)
 
-    summaries = sliced.groupBy(*keys, SLICE).agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
+    per_slice = (fold.aggregate(fold.value).alias(name) for name, fold in folds.items())
+    summaries = sliced.groupBy(*keys, SLICE).agg(*per_slice)
     carried = {name: f"_carried_{name}" for name in folds}
     carries = summaries.select(
         *keys, SLICE, *(fold.aggregate(name).over(across_slices).alias(carried[name]) for name, fold in folds.items())

@@ -52,8 +52,9 @@ def with_clinical_summary(rows: DataFrame, tables: Tables, keys_from: DataFrame)
     rows = join_parent(rows, reasons, "exam_chart_id", keys_from=tables.encounters)
 
     booking = ("_booked_at", "_due_at", "first_booker_id")
-    bookings = tables.appointments.select("chart_id", "created_at", "due_at", "booker_id").toDF("exam_chart_id", *booking)
-    rows = lookup_first(rows, bookings, "exam_chart_id", [F.asc_nulls_last(name) for name in booking], tables.encounters)
+    bookings = tables.appointments.select("chart_id", "created_at", "due_at", "booker_id")
+    earliest = [F.asc_nulls_last(name) for name in booking]
+    rows = lookup_first(rows, bookings.toDF("exam_chart_id", *booking), "exam_chart_id", earliest, tables.encounters)
 
     roles = {"treatment_assistant": ("staff", "_assistant_id"), "booker_name": ("staff", "first_booker_id")}
     named = lookup_roles(rows, tables.lookups, roles).withColumn("first_appointment_day", format_day("_due_at"))

@@ -52,9 +52,14 @@ def age_band() -> Column:
     return F.when(age.between(0, _HIGHEST_AGE), age - age % 10)
 
 
+def is_test_patient() -> Column:
+    """Whether the name marks a trial record. Only the upper-case mark counts."""
+    return F.col("patient_name").contains(rules.TEST_PATIENT_MARK)
+
+
 def exclude_test_patients(rows: DataFrame) -> DataFrame:
-    """Drop trial records, marked in upper case in the name, and rows without a name."""
-    return rows.where(~F.col("patient_name").contains(rules.TEST_PATIENT_MARK))
+    """Drop trial records, and rows without a name."""
+    return rows.where(~is_test_patient())
 
 
 def settlement_date() -> Column:
@@ -97,7 +102,8 @@ def mark_digestive(
     rows: DataFrame, evidence: DataFrame, specialty_rules: SpecialtyRules, keys_from: DataFrame | None = None
 ) -> DataFrame:
     """Flag the encounters for which some service line or bill names a room of the digestive unit."""
-    return mark_exists(rows, evidence, "encounter_id", {"has_digestive": _in_digestive_room(specialty_rules)}, keys_from)
+    flags = {"has_digestive": _in_digestive_room(specialty_rules)}
+    return mark_exists(rows, evidence, "encounter_id", flags, keys_from)
 
 
 def mark_specialties(

@@ -103,11 +103,16 @@ def with_diagnosis_labels(encounters: DataFrame) -> DataFrame:
     )
 
 
-def exclude_health_checks(rows: DataFrame) -> DataFrame:
-    """Drop routine check-ups, and rows whose referrer group or diagnosis is unknown and so could be one."""
+def is_health_check() -> Column:
+    """Whether the referrer group or the labelled diagnosis marks a routine check-up; null if that is open."""
     by_group = text.contains_ignoring_case("referrer_group", rules.HEALTH_CHECK_GROUP)
     by_diagnosis = text.equals_ignoring_case("main_diagnosis", rules.HEALTH_CHECK_DIAGNOSIS)
-    return rows.where(~by_group & ~by_diagnosis)
+    return by_group | by_diagnosis
+
+
+def exclude_health_checks(rows: DataFrame) -> DataFrame:
+    """Drop routine check-ups, and rows whose referrer group or diagnosis is unknown and so could be one."""
+    return rows.where(~is_health_check())
 
 
 def contacts(tables: Tables, links: ResultLinks = EXAMPLE_LINKS) -> DataFrame:
@@ -142,7 +147,12 @@ def _booked(tables: Tables, callable_encounters: DataFrame, period: Period) -> D
     bookings = filter_date_window(tables.appointments, "created_at", period)
     bookings = lookup_roles(lookup_strict(bookings, _chart_notes(tables), "chart_id"), tables.lookups, _CONSULTATION)
     bookings = bookings.select(
-        "encounter_id", *_CONSULTATION, "advice", "lab_summary", "booker_id", format_day("due_at").alias("appointment_day")
+        "encounter_id",
+        *_CONSULTATION,
+        "advice",
+        "lab_summary",
+        "booker_id",
+        format_day("due_at").alias("appointment_day"),
     ).distinct()
     calls = join_parent(bookings, callable_encounters, "encounter_id", "inner", keys_from=tables.appointments)
     return calls.withColumns({"booked": F.lit(True), "discharge_day": settlement_date()})

@@ -17,7 +17,13 @@ from wardledger.functions.money import FINE_MONEY, is_charged, line_net, sale_am
 from wardledger.operators.calendar import filter_window_or_pending
 from wardledger.operators.skew import join_parent
 from wardledger.periods import Period
-from wardledger.plans.attribution import LEDGER_TABLES, count_checkins, once_per_checkin, with_referrer, with_sales_owner
+from wardledger.plans.attribution import (
+    LEDGER_TABLES,
+    count_checkins,
+    once_per_checkin,
+    with_referrer,
+    with_sales_owner,
+)
 from wardledger.plans.encounters import PAYMENT_PRIORITY, classify_specialty, mark_digestive
 from wardledger.plans.pharmacy import bill_values, cashed_bills_with_encounters, is_retail, sale_columns
 from wardledger.plans.services import billable_lines

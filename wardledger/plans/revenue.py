@@ -20,7 +20,13 @@ from wardledger.operators.joins import count_on_day, daily_counts
 from wardledger.operators.lookups import lookup_entry, lookup_roles
 from wardledger.operators.skew import broadcast_if_small, join_parent, use_all_cores
 from wardledger.periods import Period
-from wardledger.plans.attribution import LEDGER_TABLES, count_checkins, once_per_checkin, with_referrer, with_sales_owner
+from wardledger.plans.attribution import (
+    LEDGER_TABLES,
+    count_checkins,
+    once_per_checkin,
+    with_referrer,
+    with_sales_owner,
+)
 from wardledger.plans.encounters import (
     PHARMACY_PRIORITY,
     SERVICE_PRIORITY,
@@ -216,13 +222,15 @@ def revenue_report(tables: Tables, period: Period, options: RevenueOptions = FUL
 
 def service_ledger(spark: SparkSession, source: Source, period: Period | None = None) -> DataFrame:
     """The service half of the revenue report, before sales owners; all history by default."""
-    tables, options = open_tables(spark, source), RevenueOptions(LEDGER_COLUMNS)
+    tables = open_tables(spark, source)
+    options = RevenueOptions(LEDGER_COLUMNS)
     return _complete(_service_entries(tables, period, options), tables, options)
 
 
 def pharmacy_ledger(spark: SparkSession, source: Source, period: Period | None = None) -> DataFrame:
     """The pharmacy half of the revenue report, before sales owners; all history by default."""
-    tables, options = open_tables(spark, source), RevenueOptions(LEDGER_COLUMNS)
+    tables = open_tables(spark, source)
+    options = RevenueOptions(LEDGER_COLUMNS)
     return _complete(_pharmacy_entries(tables, period, options), tables, options)
 
 

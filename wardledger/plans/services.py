@@ -33,6 +33,13 @@ def delivered_lines(service_lines: DataFrame) -> DataFrame:
     return service_lines.where((F.col("quantity") > 0) & is_real("performed_at"))
 
 
+def excluded_charts(charts: DataFrame) -> DataFrame:
+    """The ids of charts whose lines are not billed, with `chart_excluded` set."""
+    by_status = F.col("status") == rules.EXCLUDED_CHART_STATUS
+    by_discharge = F.col("discharge_type") == rules.EXCLUDED_DISCHARGE_TYPE
+    return charts.where(by_status | by_discharge).select("chart_id", F.lit(True).alias("chart_excluded"))
+
+
 def billable_lines(
     tables: Tables,
     encounters: DataFrame | None = None,
@@ -53,13 +60,11 @@ def billable_lines(
         charges = stored.where(is_charged())
     lines = join_parent(charges, exclude_test_patients(encounters), "encounter_id", "inner", keys_from=stored)
 
-    excluded = tables.charts.where(
-        (F.col("status") == rules.EXCLUDED_CHART_STATUS) | (F.col("discharge_type") == rules.EXCLUDED_DISCHARGE_TYPE)
-    ).select("chart_id", F.lit(True).alias("_excluded"))
+    excluded = excluded_charts(tables.charts)
     if chart_details is None:
         return join_parent(lines, with_known_size(excluded), "chart_id", "left_anti", keys_from=stored)
-    charts = chart_details.join(excluded, "chart_id", "full")
-    return join_parent(lines, charts, "chart_id", keys_from=stored).where(F.isnull("_excluded")).drop("_excluded")
+    lines = join_parent(lines, chart_details.join(excluded, "chart_id", "full"), "chart_id", keys_from=stored)
+    return lines.where(F.isnull("chart_excluded")).drop("chart_excluded")
 
 
 def with_discount_share(lines: DataFrame, tables: Tables) -> DataFrame:

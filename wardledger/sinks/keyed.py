@@ -77,9 +77,11 @@ class KeyedTable:
 
     def _changes(self, old: DataFrame, new: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in old.columns if name not in self.keys))
-        both = old.select(*self.keys, values.alias("old")).join(new.select(*self.keys, values.alias("new")), self.keys, "full")
+        before, after = old.select(*self.keys, values.alias("old")), new.select(*self.keys, values.alias("new"))
+        both = before.join(after, self.keys, "full")
         changed = both.where(~F.col("old").eqNullSafe(F.col("new")))
-        return changed.select(*(name if name in self.keys else f"new.{name}" for name in old.columns), F.isnull("new").alias(DELETED))
+        columns = (name if name in self.keys else f"new.{name}" for name in old.columns)
+        return changed.select(*columns, F.isnull("new").alias(DELETED))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return first_per_group(rows, self.keys, [F.desc(_VERSION)]).where(~F.col(DELETED))

@@ -25,7 +25,8 @@ class SqlTexts:
         return f"WITH {definitions}\nSELECT * FROM {name}"
 
     def _steps(self, name: str) -> dict[str, str]:
-        text, steps = self._files[name].read_text(encoding="utf-8").strip(), {}
+        text = self._files[name].read_text(encoding="utf-8").strip()
+        steps = {}
         if text.startswith(_USES):
             for used in text.splitlines()[0].removeprefix(_USES).split(","):
                 steps |= self._steps(used.strip())

@@ -1,7 +1,6 @@
 """The dates and labels that the reports derive from codes, flags and placeholders."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardledger import rules
 from wardledger.functions import labels

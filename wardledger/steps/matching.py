@@ -45,7 +45,11 @@ def encounter_owners(spark: SparkSession, source: Source) -> DataFrame:
 def treatment_staff(spark: SparkSession, source: Source) -> DataFrame:
     """Each treatment's performer, assistant and room by name."""
     tables = open_tables(spark, source)
-    roles = {"performer": ("staff", "performer_id"), "assistant": ("staff", "assistant_id"), "room": ("room", "room_id")}
+    roles = {
+        "performer": ("staff", "performer_id"),
+        "assistant": ("staff", "assistant_id"),
+        "room": ("room", "room_id"),
+    }
     return lookup_roles(tables.treatments, tables.lookups, roles).select("treatment_id", *roles)
 
 
@@ -80,7 +84,8 @@ def chart_reasons(spark: SparkSession, source: Source) -> DataFrame:
 def exam_doctors(spark: SparkSession, source: Source) -> DataFrame:
     """Each encounter's examining doctor, found through its exam chart and that chart's assistant."""
     tables = open_tables(spark, source)
-    examined = join_parent(tables.encounters, tables.charts.withColumnRenamed("chart_id", "exam_chart_id"), "exam_chart_id")
+    exam_charts = tables.charts.withColumnRenamed("chart_id", "exam_chart_id")
+    examined = join_parent(tables.encounters, exam_charts, "exam_chart_id")
     named = lookup_roles(examined, tables.lookups, {"exam_doctor": ("staff", "assistant_id")})
     return named.select("encounter_id", "exam_doctor")
 

@@ -32,7 +32,8 @@ def bookings_of_period(spark: SparkSession, source: Source, period: Period = REP
 
 def approved_or_pending(spark: SparkSession, source: Source, period: Period = REPORTING_YEAR) -> DataFrame:
     """The encounters of the payment report: approved in the period, or not yet."""
-    approvals = open_tables(spark, source).encounters.select("encounter_id", real_day("approved_at").alias("approval_day"))
+    encounters = open_tables(spark, source).encounters
+    approvals = encounters.select("encounter_id", real_day("approved_at").alias("approval_day"))
     return filter_window_or_pending(approvals, "approval_day", period)
 
 
@@ -43,7 +44,8 @@ def valid_invoices(spark: SparkSession, source: Source) -> DataFrame:
 
 def billable_charges(spark: SparkSession, source: Source) -> DataFrame:
     """The service lines that the revenue and payment reports count."""
-    return billable_lines(open_tables(spark, source)).select("encounter_id", "chart_id", "service_id", "quantity", "total")
+    lines = billable_lines(open_tables(spark, source))
+    return lines.select("encounter_id", "chart_id", "service_id", "quantity", "total")
 
 
 def real_patients(spark: SparkSession, source: Source) -> DataFrame:
@@ -77,7 +79,8 @@ def treatment_encounters(spark: SparkSession, source: Source) -> DataFrame:
 def encounters_without_booking(spark: SparkSession, source: Source, period: Period = REPORTING_YEAR) -> DataFrame:
     """The encounters for which no appointment was created in the period."""
     tables = open_tables(spark, source)
-    return anti_join_window(tables.encounters.select("encounter_id"), tables.appointments, "encounter_id", "created_at", period)
+    encounters = tables.encounters.select("encounter_id")
+    return anti_join_window(encounters, tables.appointments, "encounter_id", "created_at", period)
 
 
 def distinct_bookings(spark: SparkSession, source: Source) -> DataFrame:

@@ -58,7 +58,8 @@ def stored_invoices(spark: SparkSession, source: Source, target: str | None = No
 
 def appended_bills(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Append the retail bills and then the prescribed ones to `target`, and return it."""
-    bills, table = open_tables(spark, source).pharmacy_bills, TargetTable(spark, output_path(spark, "bills", target))
+    bills = open_tables(spark, source).pharmacy_bills
+    table = TargetTable(spark, output_path(spark, "bills", target))
     for channel in (is_retail(), ~is_retail()):
         load_append(bills.where(channel), table)
     return table.read()

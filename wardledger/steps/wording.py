@@ -29,12 +29,14 @@ def trimmed_phones(spark: SparkSession, source: Source) -> DataFrame:
 
 def compact_addresses(spark: SparkSession, source: Source) -> DataFrame:
     """Each encounter's address with its unknown parts left out."""
-    return open_tables(spark, source).encounters.select("encounter_id", text.address_compact(*_ADDRESS).alias("address"))
+    address = text.address_compact(*_ADDRESS)
+    return open_tables(spark, source).encounters.select("encounter_id", address.alias("address"))
 
 
 def positional_addresses(spark: SparkSession, source: Source) -> DataFrame:
     """Each encounter's address with a place for every part, known or not."""
-    return open_tables(spark, source).encounters.select("encounter_id", text.address_positional(*_ADDRESS).alias("address"))
+    address = text.address_positional(*_ADDRESS)
+    return open_tables(spark, source).encounters.select("encounter_id", address.alias("address"))
 
 
 def diagnosis_labels(spark: SparkSession, source: Source) -> DataFrame:

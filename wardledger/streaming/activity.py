@@ -30,7 +30,8 @@ def keep_service_sessions(
     state, so open ones are visible, and a line of any age can extend a session or join two.
     """
     table = KeyedTable(service_lines.sparkSession, path, ["encounter_id", "started_at"])
-    keys, totals = ["encounter_id"], {"line_count": F.count("*"), "total_amount": sum_or_zero("total")}
+    keys = ["encounter_id"]
+    totals = {"line_count": F.count("*"), "total_amount": sum_or_zero("total")}
 
     def add(batch: DataFrame, load: LoadId) -> None:
         spans = time_spans(batch, keys, "performed_at", gap, totals)

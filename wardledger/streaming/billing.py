@@ -29,7 +29,11 @@ def keep_daily_revenue(service_lines: DataFrame, source: Source, path: str, ever
         tables = open_tables(batch.sparkSession, source).replacing(service_lines=batch)
         encounters = tables.encounters.select("encounter_id", "patient_name", labels.care_type().alias("care_type"))
         rows = allocate_discount(billable_lines(tables, encounters), tables).select(
-            to_day("performed_at").alias("service_day"), "care_type", F.lit(1).alias("line_count"), "revenue", "insurer_pay"
+            to_day("performed_at").alias("service_day"),
+            "care_type",
+            F.lit(1).alias("line_count"),
+            "revenue",
+            "insurer_pay",
         )
         if table.exists():
             rows = rows.unionByName(table.read())
@@ -73,5 +77,6 @@ def keep_pharmacy_sales(
         F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("copy"),
     )
     copy = F.pmod(F.hash("medicine_id", "quantity", F.spark_partition_id()), F.lit(spread))
-    lines = pharmacy_lines.select("bill_id", "medicine_id", "quantity", sale_amount().alias("amount"), copy.alias("copy"))
+    amount = sale_amount().alias("amount")
+    lines = pharmacy_lines.select("bill_id", "medicine_id", "quantity", amount, copy.alias("copy"))
     return keep_appending(bills.join(lines, ["bill_id", "copy"]).drop("copy"), path, every)
