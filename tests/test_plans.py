@@ -1,6 +1,7 @@
 """What the reports' physical plans must and must not contain."""
 
 import re
+from datetime import date
 
 import pytest
 
@@ -11,7 +12,7 @@ from wardledger.analytics.revenue import sales_owner_monthly_revenue
 from wardledger.defaults import REPORTING_YEAR, SCHEDULED_RUN_DAY
 from wardledger.jobs.runner import DEFAULT_REPORTS, built_in_reports
 from wardledger.operators.skew import SMALL_TABLE_BYTES
-from wardledger.periods import resolve_period
+from wardledger.periods import Period, resolve_period
 from wardledger.plans.treatments import first_treatment_per_chart
 
 
@@ -48,6 +49,15 @@ def test_the_period_and_the_needed_columns_reach_the_scans(spark, odd_folder):
     assert not scans(plan, "treatments")
 
 
+@pytest.mark.parametrize("name", ["revenue_detail", "patient_followup"])
+@pytest.mark.parametrize("day", [date(2025, 12, 3), date(2025, 12, 4)])
+def test_narrowing_loses_no_row_when_ids_are_in_no_order(spark, odd_folder, name, day):
+    tables = open_tables(spark, odd_folder)
+    with session_settings(spark, {SMALL_TABLE_BYTES: "0"}):
+        narrowed = built_in_reports()[name](tables, Period(day, day))
+    assert_same_rows(narrowed.collect(), built_in_reports()[name](tables, Period(day, day)).collect())
+
+
 @pytest.mark.parametrize("name", ["revenue_detail", "patient_followup"])
 def test_a_short_period_skips_other_encounters_at_the_scan_and_loses_no_row(spark, data_dir, name):
     tables = open_tables(spark, str(data_dir / "sf0.01"))

@@ -15,6 +15,7 @@ from wardledger.sinks.editions import latest_edition
 from wardledger.sources.database import Database
 from wardledger.sources.schemas import SCHEMAS, MissingColumnsError
 from wardledger.sources.tables import scan_date_batched, scan_table
+from wardledger.storage import intermediate_scope
 
 
 def invoices(spark, **changes: str):
@@ -106,7 +107,9 @@ def test_a_database_table_is_read_in_id_ranges_under_declared_names(spark, datab
 
 
 def test_a_run_reads_a_database_table_from_its_own_copy(spark, database, requests):
-    receptions = open_tables(spark, database).receptions
+    tables = open_tables(spark, database)
+    with intermediate_scope():
+        receptions = tables.receptions
     assert receptions.inputFiles() and receptions.count() == 6
 
 

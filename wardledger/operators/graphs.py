@@ -7,6 +7,7 @@ from wardledger.functions.money import or_zero, sum_or_zero
 from wardledger.operators.skew import join_parent
 from wardledger.storage import materialize
 
+_STEPS_BY_ID = 3
 _ITERATIONS_PER_PLAN = 5
 
 
@@ -16,12 +17,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each step merges every node into the neighbour with the lowest hash, or leaves it where its own
     is lower (randomised contraction; Bögeholz, Brand and Todor, 2020). The graph shrinks by a
     constant factor on average, so the steps are logarithmic in number and get cheaper, even for a
-    long chain. A label is the id of some member.
+    long chain. The first steps go by the id itself, which folds a star around its smallest member
+    at once. A label is the id of some member.
     """
     edges = materialize(_undirected(links))
     steps: list[DataFrame] = []
     while not edges.isEmpty():
-        leaders = materialize(_choose_leaders(edges, seed=len(steps)))
+        leaders = materialize(_choose_leaders(edges, len(steps)))
         steps.append(leaders)
         moved = join_parent(edges, leaders, "node", "inner")
         moved = join_parent(moved, leaders.toDF("other", "other_leader"), "other", "inner", keys_from=edges)
@@ -39,9 +41,9 @@ def _undirected(links: DataFrame) -> DataFrame:
     return links.where(F.col("node") != F.col("other")).select(*ends).distinct()
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
     def draw(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
+        return F.col(node) if step < _STEPS_BY_ID else F.xxhash64(F.lit(step), node)
 
     winner = F.when(draw("node") <= draw("other"), F.col("node")).otherwise(F.col("other"))
     offers = edges.select(F.explode(F.array("node", "other")).alias("node"), winner.alias("leader"))

@@ -9,18 +9,16 @@ from pyspark.sql import functions as F
 def one_edit_apart(texts: DataFrame, block: Sequence[str], text: str, other: str) -> DataFrame:
     """From distinct texts per block, the pairs (`text`, `other`) exactly one edit apart, each once.
 
-    Deleting one code point from a text leaves a remainder. Two texts differ by a replacement if
-    they leave the same remainder at the same position, and by an insertion if one is a remainder
-    of the other. Both are equi-joins in which every match is a result, so the work follows the
-    size of the answer and not that of the blocks. Remainders travel as hashes.
+    Two such texts become equal when at most one code point is deleted from each, so only texts that
+    share such a remainder are compared. A remainder belongs to no more texts than there are ways
+    to insert one letter into it, however large the block is.
     """
     position = F.col("_position")
     remainder = F.concat(F.left(text, position - 1), F.substr(text, position + 1))
     # Position 0 deletes nothing and stands for the whole text.
-    variants = texts.withColumn("_position", F.explode(F.sequence(F.lit(0), F.length(text))))
-    variants = variants.select(*block, text, "_position", F.xxhash64(remainder).alias("_remainder"))
+    deletions = texts.withColumn("_position", F.explode(F.sequence(F.lit(0), F.length(text))))
+    keyed = deletions.select(*block, text, F.xxhash64(remainder).alias("_remainder"))
 
-    probes = variants.where(position > 0).withColumn("_position", F.explode(F.array(position, F.lit(0))))
-    matches = probes.join(variants.withColumnRenamed(text, other), [*block, "_position", "_remainder"])
-    once = (position == 0) | (F.col(text) < F.col(other))
-    return matches.where(once & (F.levenshtein(text, other, 1) == 1)).select(*block, text, other).distinct()
+    candidates = keyed.join(keyed.withColumnRenamed(text, other), [*block, "_remainder"])
+    confirmed = candidates.where((F.col(text) < F.col(other)) & (F.levenshtein(text, other, 1) == 1))
+    return confirmed.select(*block, text, other).distinct()

@@ -16,7 +16,8 @@ from wardledger.operators.lookups import lookup_referral, lookup_roles
 from wardledger.operators.skew import join_parent
 from wardledger.periods import Period
 from wardledger.plans.clinical import with_clinical_summary, with_prescription
-from wardledger.plans.encounters import narrow_to_encounters, settlement_date
+from wardledger.plans.encounters import settlement_date
+from wardledger.plans.narrowing import narrow_for_followup
 from wardledger.sinks.loads import publish
 from wardledger.sources.tables import Source, Tables, open_tables
 
@@ -63,7 +64,8 @@ CONTACT_COLUMNS = (
     "result_link",
 )
 
-_ENCOUNTER_TABLES = ("encounters", "treatments", "service_lines")
+_PATIENT_TABLES = ("encounters", "appointments", "lookups")
+_CLINICAL_TABLES = ("charts", "exams", "treatments", "service_lines", "pharmacy_lines")
 _PLACES = {place: (place, f"{place}_id") for place in ("ward", "district", "province")}
 _CONSULTATION = {"room": ("room", "room_id"), "exam_doctor": ("staff", "assistant_id")}
 
@@ -127,14 +129,6 @@ def contacts(tables: Tables, links: ResultLinks = EXAMPLE_LINKS) -> DataFrame:
     )
 
 
-def _tables_for(tables: Tables, period: Period) -> Tables:
-    """The sources, narrowed to the encounters that were admitted, or had something booked, in the period."""
-    tables.prefetch(*_ENCOUNTER_TABLES, "appointments", "charts", "exams", "pharmacy_lines", "lookups")
-    admitted = filter_date_window(tables.encounters, "admitted_at", period).select("encounter_id")
-    booked = filter_date_window(tables.appointments, "created_at", period).select("encounter_id")
-    return narrow_to_encounters(tables, admitted.union(booked), *_ENCOUNTER_TABLES)
-
-
 def _chart_notes(tables: Tables) -> DataFrame:
     return tables.charts.select("chart_id", "status", "assistant_id", "advice", "lab_summary")
 
@@ -196,7 +190,8 @@ def _complete(calls: DataFrame, tables: Tables) -> DataFrame:
 
 def followup_rows(tables: Tables, period: Period, links: ResultLinks = EXAMPLE_LINKS) -> DataFrame:
     """Both cohorts of the call list, in no particular order. No encounter is in both."""
-    tables = _tables_for(tables, period)
+    tables.prefetch(*_PATIENT_TABLES, *_CLINICAL_TABLES)
+    tables = narrow_for_followup(tables, period)
     callable_encounters = contacts(tables, links)
     booked, unbooked = _booked(tables, callable_encounters, period), _unbooked(tables, callable_encounters, period)
     return _complete(booked.unionByName(unbooked, allowMissingColumns=True), tables)
@@ -223,7 +218,7 @@ def followup_booked(
 
     `booker_id` is this appointment's, but `booker_name` is that of the exam chart's first.
     """
-    tables = _tables_for(open_tables(spark, source), period)
+    tables = narrow_for_followup(open_tables(spark, source), period)
     return _complete(_booked(tables, contacts(tables, links), period), tables)
 
 
@@ -231,7 +226,7 @@ def followup_unbooked(
     spark: SparkSession, source: Source, period: Period = REPORTING_YEAR, links: ResultLinks = EXAMPLE_LINKS
 ) -> DataFrame:
     """The outreach part of the call list: patients admitted in the period who booked nothing in it."""
-    tables = _tables_for(open_tables(spark, source), period)
+    tables = narrow_for_followup(open_tables(spark, source), period)
     return _complete(_unbooked(tables, contacts(tables, links), period), tables)
 
 

@@ -32,10 +32,10 @@ from wardledger.plans.encounters import (
     SERVICE_PRIORITY,
     classify_specialty,
     mark_specialties,
-    narrow_to_encounters,
     patient_columns,
     profile_columns,
 )
+from wardledger.plans.narrowing import narrow_for_revenue
 from wardledger.plans.pharmacy import cashed_bills_with_encounters, is_retail, lines_of_bills, sale_columns
 from wardledger.plans.services import AMOUNT_COLUMNS, allocate_discount, billable_lines
 from wardledger.plans.treatments import CREDIT_COLUMNS, CREDIT_IDS, CREDIT_NAMES, first_treatments, propagate_first
@@ -193,9 +193,7 @@ def _complete(entries: DataFrame, tables: Tables, options: RevenueOptions) -> Da
 def union_ledgers(tables: Tables, period: Period | None, options: RevenueOptions) -> DataFrame:
     """Service and pharmacy entries in one table, still with ids for names and not yet repeated."""
     tables.prefetch(*LEDGER_TABLES, "invoices", "treatments")
-    if period is not None:
-        admitted = filter_date_window(tables.encounters, "admitted_at", period)
-        tables = narrow_to_encounters(tables, admitted, "service_lines", "receptions", "encounters")
+    tables = narrow_for_revenue(tables, period)
     services = _service_entries(tables, period, options)
     return services.unionByName(_pharmacy_entries(tables, period, options), allowMissingColumns=True)
 
@@ -222,14 +220,14 @@ def revenue_report(tables: Tables, period: Period, options: RevenueOptions = FUL
 
 def service_ledger(spark: SparkSession, source: Source, period: Period | None = None) -> DataFrame:
     """The service half of the revenue report, before sales owners; all history by default."""
-    tables = open_tables(spark, source)
+    tables = narrow_for_revenue(open_tables(spark, source), period)
     options = RevenueOptions(LEDGER_COLUMNS)
     return _complete(_service_entries(tables, period, options), tables, options)
 
 
 def pharmacy_ledger(spark: SparkSession, source: Source, period: Period | None = None) -> DataFrame:
     """The pharmacy half of the revenue report, before sales owners; all history by default."""
-    tables = open_tables(spark, source)
+    tables = narrow_for_revenue(open_tables(spark, source), period)
     options = RevenueOptions(LEDGER_COLUMNS)
     return _complete(_pharmacy_entries(tables, period, options), tables, options)
 

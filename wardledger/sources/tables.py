@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from wardledger.operators.calendar import assign_date_batch
 from wardledger.periods import BATCH_DAYS, Period
@@ -39,11 +40,15 @@ class Tables:
         self.spark = spark
         self._source = source
         self._opened: dict[str, DataFrame] = {}
+        # Copies must last as long as these tables, not just for the scope in which they are first used.
+        self._origin = copy_context()
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             rows = scan_table(self.spark, self._source, name)
-            self._opened[name] = materialize(rows) if isinstance(self._source, Database) else rows
+            if isinstance(self._source, Database):
+                rows = self._origin.copy().run(materialize, rows)
+            self._opened[name] = rows
         return self._opened[name]
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -66,6 +71,10 @@ class Tables:
         tables._opened.update(frames)
         return tables
 
+    def filtered(self, condition: Column, *names: str) -> Tables:
+        """These tables with the named ones cut down to the rows that meet the condition."""
+        return self.replacing(**{name: self[name].where(condition) for name in names})
+
 
 # A folder of `<table>.parquet` exports, a database, DataFrames by table name, or opened tables.
 Source = str | Database | Mapping[str, DataFrame] | Tables

@@ -16,9 +16,15 @@ from wardledger.streaming.micro_batches import LiveTable, keep_appending, keep_t
 
 
 def keep_daily_checkins(receptions: DataFrame, path: str, every: str | None = None) -> LiveTable:
-    """Append each encounter's day of check-in once, the form in which receptions cannot double revenue."""
+    """Append each encounter's day of check-in once, the form in which receptions cannot double revenue.
+
+    `dropDuplicates` would send all copies of a pair to one task, while an aggregate thins them out
+    first. A pair is new if it was only ever seen at one time, that of the current micro-batch.
+    """
     checkins = receptions.select("encounter_id", real_day("received_at").alias("checkin_day")).dropna()
-    return keep_appending(checkins.dropDuplicates(), path, every)
+    pairs = checkins.withColumn("seen_at", F.current_timestamp()).groupBy(*checkins.columns)
+    judged = pairs.agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
+    return keep_appending(judged.where("is_new").drop("is_new"), path, every, "update")
 
 
 def keep_service_sessions(

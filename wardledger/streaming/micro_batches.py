@@ -58,7 +58,7 @@ def keep_table(
     return LiveTable(writer.foreachBatch(apply_once).start(), table)
 
 
-def keep_appending(stream: DataFrame, path: str, every: str | None) -> LiveTable:
+def keep_appending(stream: DataFrame, path: str, every: str | None, output_mode: str = "append") -> LiveTable:
     """Append a stream's rows to the table at `path`, joining its many small loads from time to time."""
     table = TargetTable(stream.sparkSession, path)
 
@@ -66,4 +66,4 @@ def keep_appending(stream: DataFrame, path: str, every: str | None) -> LiveTable
         table.append(batch, load)
         table.compact()
 
-    return keep_table(stream, table, add, every)
+    return keep_table(stream, table, add, every, output_mode)
