@@ -4,27 +4,32 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # One report generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site per expression takes seconds for a 40-column report.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These apply only where the cluster or the caller has chosen nothing else.
+PREFERRED_SETTINGS = {
     # Join by hashing, without sorting the lines, where every partition of the other side is small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Adaptive execution describes the plan anew after every stage.
+    "spark.sql.ui.explainMode": "simple",
     # The streams drop no late row, so their state must be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # One report generates more classes than the default cache of 100 holds.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # Adaptive execution describes the plan anew after every stage.
-    "spark.sql.ui.explainMode": "simple",
-    # Recording a Python call site per expression takes seconds for a 40-column report.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave `master` unset under `spark-submit`."""
-    builder = SparkSession.builder.appName("wardledger").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("wardledger").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name in PREFERRED_SETTINGS.keys() - spark.conf.getAll.keys():
+        spark.conf.set(name, PREFERRED_SETTINGS[name])
+    return spark
