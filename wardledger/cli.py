@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from wardledger.catalog import find_queries
-from wardledger.config import read_config
+from wardledger.config import ConfigError, read_config
 from wardledger.jobs.extracts import take_snapshot
 from wardledger.jobs.month_close import close_month
 from wardledger.jobs.runner import run_reports
@@ -109,4 +109,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    return args.action(args) or 0
+    try:
+        return args.action(args) or 0
+    except ConfigError as error:
+        raise SystemExit(str(error)) from None

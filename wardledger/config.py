@@ -16,6 +16,10 @@ from wardledger.sources.database import Database
 _log = logging.getLogger(__name__)
 
 
+class ConfigError(ValueError):
+    """The settings cannot be used."""
+
+
 @dataclass(frozen=True)
 class Config:
     source: str | Database
@@ -27,9 +31,12 @@ class Config:
 def read_config(path: str | Path) -> Config:
     """Read the file, filling in `${NAME}` from the environment. A faulty report does not block the others."""
     path = Path(path)
-    settings = _with_environment(tomllib.loads(path.read_text(encoding="utf-8")))
+    try:
+        settings = _with_environment(tomllib.loads(path.read_text(encoding="utf-8")))
+    except (OSError, tomllib.TOMLDecodeError) as error:
+        raise ConfigError(f"cannot read {path}: {error}") from error
     if ("source_folder" in settings) == ("database" in settings):
-        raise ValueError(f"{path} must name either source_folder or [database]")
+        raise ConfigError(f"{path} must name either source_folder or [database]")
     source = Database(**settings["database"]) if "database" in settings else settings["source_folder"]
 
     portal = settings.get("result_links")
@@ -40,7 +47,7 @@ def read_config(path: str | Path) -> Config:
     for name, section in settings.get("reports", {}).items():
         try:
             jobs.append(_job(name, reports, path.parent, **section))
-        except (TypeError, ValueError) as error:
+        except (TypeError, ConfigError) as error:
             _log.error("skipping report %s: %s", name, error)
             skipped.append(name)
     return Config(source, jobs, skipped)
@@ -58,7 +65,7 @@ def _job(
     if sql_file:
         return ReportJob(name, partial(sql_file_report, sql_file=folder / sql_file), **options)
     if (report or name) not in reports:
-        raise ValueError(f"it needs a sql_file, or a report out of {', '.join(reports)}")
+        raise ConfigError(f"it needs a sql_file, or a report out of {', '.join(reports)}")
     return ReportJob(name, reports[report or name], **options)
 
 
@@ -68,4 +75,4 @@ def _with_environment(value):
     try:
         return Template(value).substitute(os.environ) if isinstance(value, str) else value
     except KeyError as missing:
-        raise ValueError(f"the environment variable {missing} is not set") from None
+        raise ConfigError(f"the environment variable {missing} is not set") from None

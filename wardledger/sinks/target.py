@@ -95,12 +95,14 @@ class TargetTable:
             self._load(self._read(manifest, manifest.parts[first:]), None, manifest, kept=manifest.parts[:first])
 
     def superseded(self) -> list[str]:
-        """Subfolders that are no longer part of the table, for a retention policy to dispose of."""
-        current = self._manifest()
-        earlier = (self._read_manifest(version) for version in range(1, current.version))
-        folders = {part["folder"] for manifest in earlier for part in manifest.parts}
-        folders -= {part["folder"] for part in current.parts}
-        return [self._folder.child(name) for name in self._folder.names() if name in folders]
+        """Subfolders that were replaced or never committed, for a retention policy to dispose of.
+
+        A load that may still be under way is not among them.
+        """
+        manifest = self._manifest()
+        current = {part["folder"] for part in manifest.parts}
+        earlier = (name for name in self._folder.names() if _load_prefix(0) < name < _load_prefix(manifest.version + 1))
+        return [self._folder.child(name) for name in earlier if name not in current]
 
     def _read(self, manifest: _Manifest, parts: list[dict]) -> DataFrame:
         paths = [self._folder.child(part["folder"]) for part in parts]
@@ -109,7 +111,7 @@ class TargetTable:
     def _load(self, rows: DataFrame, load: LoadId | None, before: _Manifest, kept: list[dict]) -> int:
         if before.has(load):
             return 0
-        with self._folder.new_entry(f"load-{before.version + 1:012d}") as name:
+        with self._folder.new_entry(_load_prefix(before.version + 1)) as name:
             path = self._folder.child(name)
             rows.write.parquet(path)
             written = self.spark.read.schema(rows.schema).parquet(path).count()
@@ -124,14 +126,17 @@ class TargetTable:
         return written
 
     def _manifest(self) -> _Manifest:
-        """The newest manifest. The folder is listed only if another has appeared since the last look."""
-        if self._manifests.holds(_manifest_name(self._known.version + 1)):
-            self._known = self._read_manifest(int(self._manifests.names()[-1].removesuffix(".json")))
+        """The newest manifest. After the first look, the folder is listed only if another has appeared."""
+        if self._known.version and not self._manifests.holds(_manifest_name(self._known.version + 1)):
+            return self._known
+        if names := self._manifests.names():
+            self._known = _Manifest(**json.loads(self._manifests.read_text(names[-1])))
         return self._known
 
-    def _read_manifest(self, version: int) -> _Manifest:
-        return _Manifest(**json.loads(self._manifests.read_text(_manifest_name(version))))
-
 
 def _manifest_name(version: int) -> str:
     return f"{version:012d}.json"
+
+
+def _load_prefix(version: int) -> str:
+    return f"load-{version:012d}"
