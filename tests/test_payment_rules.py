@@ -2,6 +2,7 @@
 
 from datetime import date
 
+from tests.compare import plan_of
 from tests.made_up import OLD_PLACEHOLDER, UNSET
 from wardledger import Period, open_tables
 from wardledger.plans.payment import payment_pharmacy_ledger, payment_report
@@ -26,6 +27,17 @@ def test_the_period_and_everything_pending_count_once(spark, hospital):
     assert totals == [(0, 150, 20, 130), (1, 100, None, None), (2, 100, None, None), (3, 100, None, None)]
 
 
+def test_checkins_multiply_the_sums_without_any_copies_being_made(spark, hospital):
+    source = hospital(
+        encounters=[{"encounter_id": 1, "patient_name": "An"}],
+        service_lines=[LINE | {"encounter_id": 1, "total": "0.01", "performed_at": "2025-03-01"}] * 1000,
+        receptions=[{"encounter_id": 1, "received_at": "2025-03-01"}] * 1000,
+    )
+    report = payment_report(open_tables(spark, source), MARCH)
+    assert "Generate" not in plan_of(report)
+    assert [row.revenue for row in report.collect()] == [10_000]
+
+
 def test_an_open_assignment_ends_only_if_the_caller_says_so(spark, hospital):
     source = hospital(
         encounters=[{"encounter_id": 1, "patient_name": "An", "admitted_at": "2026-01-01"}],

@@ -10,7 +10,7 @@ from wardledger.functions.money import sum_or_zero
 from wardledger.operators.calendar import fill_gaps
 from wardledger.operators.lookups import lookup_roles
 from wardledger.periods import Period
-from wardledger.plans.revenue import RevenueOptions, revenue_rows
+from wardledger.plans.revenue import revenue_for_totals
 from wardledger.plans.services import allocate_discount, billable_lines
 from wardledger.plans.treatments import first_treatments
 from wardledger.sources.literals import literal_rows
@@ -21,18 +21,19 @@ def _total(amount: str) -> Column:
     return sum_or_zero(amount, "double").alias(amount)
 
 
+def _line_count() -> Column:
+    return F.sum("line_count").alias("line_count")
+
+
 def _encounter_count() -> Column:
     return F.count_distinct("encounter_id").alias("encounter_count")
 
 
 def daily_revenue_by_specialty(spark: SparkSession, source: Source, period: Period = REPORTING_YEAR) -> DataFrame:
     """Revenue for every admission day and specialty, quiet days too, with the month-to-date total."""
-    options = RevenueOptions(["admission_day", "specialty", "encounter_id", "revenue"])
-    daily = (
-        revenue_rows(open_tables(spark, source), period, options)
-        .groupBy("admission_day", "specialty")
-        .agg(F.count("*").alias("line_count"), _encounter_count(), _total("revenue"))
-    )
+    keys = ["admission_day", "specialty"]
+    rows = revenue_for_totals(open_tables(spark, source), period, [*keys, "encounter_id", "revenue"])
+    daily = rows.groupBy(*keys).agg(_line_count(), _encounter_count(), _total("revenue"))
     days = F.sequence(day_literal(period.start), day_literal(period.end))
     every_day = fill_gaps(daily, "specialty", "admission_day", days)
     month_so_far = Window.partitionBy("specialty", month_start("admission_day")).orderBy("admission_day")
@@ -42,12 +43,12 @@ def daily_revenue_by_specialty(spark: SparkSession, source: Source, period: Peri
 def department_revenue_rollup(spark: SparkSession, source: Source, period: Period = REPORTING_YEAR) -> DataFrame:
     """Revenue per performing room, per department and in all. `level` tells a subtotal from an unknown name."""
     places, amounts = ["performing_department", "performing_room"], ["revenue", "discount", "insurer_pay"]
-    rows = revenue_rows(open_tables(spark, source), period, RevenueOptions([*places, "encounter_id", *amounts]))
-    per_encounter = rows.groupBy(*places, "encounter_id").agg(F.count("*").alias("line_count"), *map(_total, amounts))
+    rows = revenue_for_totals(open_tables(spark, source), period, [*places, "encounter_id", *amounts])
+    per_encounter = rows.groupBy(*places, "encounter_id").agg(_line_count(), *map(_total, amounts))
     level = F.when(F.grouping(places[0]) == 1, "all").when(F.grouping(places[1]) == 1, "department").otherwise("room")
     levels = per_encounter.rollup(*places).agg(
         level.alias("level"),
-        F.sum("line_count").alias("line_count"),
+        _line_count(),
         _encounter_count(),
         *map(_total, amounts),
     )
@@ -63,11 +64,11 @@ def doctor_revenue_ranking(spark: SparkSession, source: Source, period: Period =
     roles = {"ordering": "ordering_doctor_id", "performing": "performing_doctor_id"}
     credits = (F.struct(F.lit(role).alias("doctor_role"), F.col(ids).alias("doctor_id")) for role, ids in roles.items())
     per_doctor = (
-        revenue_rows(tables, period, RevenueOptions(["admission_day", *roles.values(), "revenue"]))
-        .select(month_start("admission_day").alias("month_start"), F.inline(F.array(*credits)), "revenue")
+        revenue_for_totals(tables, period, ["admission_day", *roles.values(), "revenue"])
+        .select("*", month_start("admission_day").alias("month_start"), F.inline(F.array(*credits)))
         .where(F.col("doctor_id") != rules.NO_ID)
         .groupBy("month_start", "doctor_role", "doctor_id")
-        .agg(F.count("*").alias("line_count"), _total("revenue"))
+        .agg(_line_count(), _total("revenue"))
     )
     # The window sees one row per member of staff.
     best_first = Window.partitionBy("month_start", "doctor_role").orderBy(F.round("revenue", 2).desc(), "doctor_id")
@@ -107,10 +108,10 @@ def doctor_credit_shift(spark: SparkSession, source: Source) -> DataFrame:
 
 def sales_owner_monthly_revenue(spark: SparkSession, source: Source, period: Period = REPORTING_YEAR) -> DataFrame:
     """Each sales owner's monthly revenue, its paid part and how it compares with the month just before."""
-    options = RevenueOptions(["sales_owner", "admission_day", "encounter_id", "revenue", "paid_status"])
+    columns = ["sales_owner", "admission_day", "encounter_id", "revenue", "paid_status"]
     paid = F.when(F.col("paid_status") == rules.PAID, F.col("revenue"))
     monthly = (
-        revenue_rows(open_tables(spark, source), period, options)
+        revenue_for_totals(open_tables(spark, source), period, columns)
         .groupBy("sales_owner", month_start("admission_day").alias("month_start"))
         .agg(
             _encounter_count(),

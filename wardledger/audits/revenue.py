@@ -9,7 +9,7 @@ from wardledger.functions.dates import is_real, month_start, to_day
 from wardledger.functions.money import line_net, sum_or_zero
 from wardledger.operators.calendar import filter_date_window
 from wardledger.periods import Period
-from wardledger.plans.attribution import OWNER_KEYS, count_checkins, with_referrer, with_sales_owner
+from wardledger.plans.attribution import OWNER_KEYS, count_checkins, weigh_by_checkins, with_referrer, with_sales_owner
 from wardledger.plans.encounters import PAYMENT_PRIORITY, SERVICE_PRIORITY, classify_specialty, mark_specialties
 from wardledger.plans.services import allocate_discount, billable_lines
 from wardledger.rules import SPECIALTY_RULES, SpecialtyRules
@@ -92,11 +92,11 @@ def revenue_payment_tie_out(
             F.sum(F.when(F.isnotnull("revenue"), F.col("share"))).alias("share"),
         )
     )
-    copies = F.greatest("checkins", F.lit(1))
-    return count_checkins(daily, tables, "service_day", keys_from=tables.service_lines).groupBy(*keys).agg(
-        F.sum(copies * F.col("lines")).alias("line_count"),
+    daily = count_checkins(daily, tables, "service_day", keys_from=tables.service_lines)
+    return weigh_by_checkins(daily, ["lines", "revenue", "net", "share"]).groupBy(*keys).agg(
+        F.sum("lines").alias("line_count"),
         F.count_distinct("encounter_id").alias("encounter_count"),
-        sum_or_zero(copies * F.col("revenue"), "double").alias("report_revenue"),
-        sum_or_zero(copies * F.col("net")).alias("payment_revenue"),
-        sum_or_zero(copies * F.col("share"), "double").alias("invoice_discounts"),
+        sum_or_zero("revenue", "double").alias("report_revenue"),
+        sum_or_zero("net").alias("payment_revenue"),
+        sum_or_zero("share", "double").alias("invoice_discounts"),
     )

@@ -5,9 +5,11 @@ once per check-in on its day, and once per sales assignment that covers it.
 `audits.revenue.revenue_double_count_audit` measures the effect.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardledger.functions.text import fill_default
 from wardledger.operators.joins import join_effective_dated, join_same_day
@@ -40,6 +42,12 @@ def once_per_checkin(rows: DataFrame, tables: Tables) -> DataFrame:
     return repeat_rows(rows, "checkins", "_checkin", spread=crowded).drop("_checkin")
 
 
+def weigh_by_checkins(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Scale measures so that their sums come out as after `once_per_checkin`, without making the copies."""
+    copies = F.greatest("checkins", F.lit(1))
+    return rows.withColumns({name: F.col(name) * copies for name in measures})
+
+
 def with_referrer(rows: DataFrame, tables: Tables, walk_in_name: str, walk_in_group: str) -> DataFrame:
     """Describe the rows' `referrer_id`, using the ledger's labels for patients who came on their own."""
     return lookup_referral(rows, tables.lookups).withColumns(

@@ -21,6 +21,7 @@ from wardledger.plans.attribution import (
     LEDGER_TABLES,
     count_checkins,
     once_per_checkin,
+    weigh_by_checkins,
     with_referrer,
     with_sales_owner,
 )
@@ -119,9 +120,12 @@ def _pharmacy_entries(
     return lines.withColumnRenamed("amount", "revenue").drop("bill_id", "retail")
 
 
-def _complete(entries: DataFrame, tables: Tables) -> DataFrame:
-    referred = with_referrer(entries, tables, rules.WALK_IN_CAPITALS, rules.WALK_IN_CAPITALS)
-    return once_per_checkin(referred, tables).select(*PAYMENT_LEDGER_COLUMNS)
+def _with_referrer(entries: DataFrame, tables: Tables) -> DataFrame:
+    return with_referrer(entries, tables, rules.WALK_IN_CAPITALS, rules.WALK_IN_CAPITALS)
+
+
+def _ledger(entries: DataFrame, tables: Tables) -> DataFrame:
+    return once_per_checkin(_with_referrer(entries, tables), tables).select(*PAYMENT_LEDGER_COLUMNS)
 
 
 def sum_payments(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -143,21 +147,22 @@ def payment_report(
     daily_charges = sum_payments(charges, [name for name in charges.columns if name not in _AMOUNTS])
     services = _service_entries(tables, daily_charges.select(*charges.columns), period, specialty_rules)
     pharmacy = _pharmacy_entries(tables, bill_values(tables.pharmacy_lines), period, specialty_rules)
-    owned = with_sales_owner(_complete(services.unionByName(pharmacy), tables), tables, open_end)
+    entries = weigh_by_checkins(services.unionByName(pharmacy), _AMOUNTS)
+    owned = with_sales_owner(_with_referrer(entries, tables), tables, open_end)
     return sum_payments(owned, [*_DESCRIPTION, "sales_owner"]).select(*PAYMENT_COLUMNS)
 
 
 def payment_service_ledger(spark: SparkSession, source: Source) -> DataFrame:
     """Every billable service line with its approval day and its revenue before invoice discounts."""
     tables = open_tables(spark, source)
-    return _complete(_service_entries(tables, _charges(tables.service_lines), None, SPECIALTY_RULES), tables)
+    return _ledger(_service_entries(tables, _charges(tables.service_lines), None, SPECIALTY_RULES), tables)
 
 
 def payment_pharmacy_ledger(spark: SparkSession, source: Source) -> DataFrame:
     """Every cashed pharmacy line with the discharge and approval days that accounting goes by."""
     tables = open_tables(spark, source)
     sales = tables.pharmacy_lines.select("bill_id", sale_amount().alias("amount"))
-    return _complete(_pharmacy_entries(tables, sales, None, SPECIALTY_RULES), tables)
+    return _ledger(_pharmacy_entries(tables, sales, None, SPECIALTY_RULES), tables)
 
 
 def payment_approval(

@@ -24,6 +24,7 @@ from wardledger.plans.attribution import (
     LEDGER_TABLES,
     count_checkins,
     once_per_checkin,
+    weigh_by_checkins,
     with_referrer,
     with_sales_owner,
 )
@@ -184,10 +185,14 @@ def pharmacy_amounts(lines: DataFrame) -> DataFrame:
     )
 
 
-def _complete(entries: DataFrame, tables: Tables, options: RevenueOptions) -> DataFrame:
-    """The steps that both ledgers share. Names come last, so shuffles carry ids instead."""
+def _named(entries: DataFrame, tables: Tables, options: RevenueOptions) -> DataFrame:
+    """The wanted columns. Names are looked up last, so that shuffles carry ids instead."""
     roles = {name: role for name, role in CREDIT_NAMES.items() if name in options.columns}
-    return lookup_roles(once_per_checkin(entries, tables), tables.lookups, roles).select(*options.columns)
+    return lookup_roles(entries, tables.lookups, roles).select(*options.columns)
+
+
+def _listed(entries: DataFrame, tables: Tables, options: RevenueOptions) -> DataFrame:
+    return _named(once_per_checkin(entries, tables), tables, options)
 
 
 def union_ledgers(tables: Tables, period: Period | None, options: RevenueOptions) -> DataFrame:
@@ -199,8 +204,19 @@ def union_ledgers(tables: Tables, period: Period | None, options: RevenueOptions
 
 
 def revenue_rows(tables: Tables, period: Period | None, options: RevenueOptions = FULL_REPORT) -> DataFrame:
-    """The rows of the revenue report in no particular order, for further analysis."""
-    return _complete(with_sales_owner(union_ledgers(tables, period, options), tables), tables, options)
+    """The rows of the revenue report in no particular order."""
+    return _listed(with_sales_owner(union_ledgers(tables, period, options), tables), tables, options)
+
+
+def revenue_for_totals(tables: Tables, period: Period | None, columns: Sequence[str]) -> DataFrame:
+    """Some columns of the revenue report, in a form that sums to the same totals at less cost.
+
+    A line that check-ins would repeat comes once, with its amounts scaled and the number of report
+    rows that it stands for in `line_count`.
+    """
+    options = RevenueOptions([*columns, "line_count"])
+    entries = with_sales_owner(union_ledgers(tables, period, options), tables).withColumn("line_count", F.lit(1))
+    return _named(weigh_by_checkins(entries, [*AMOUNT_COLUMNS, "line_count"]), tables, options)
 
 
 def sort_ledger(rows: DataFrame) -> DataFrame:
@@ -222,14 +238,14 @@ def service_ledger(spark: SparkSession, source: Source, period: Period | None =
     """The service half of the revenue report, before sales owners; all history by default."""
     tables = narrow_for_revenue(open_tables(spark, source), period)
     options = RevenueOptions(LEDGER_COLUMNS)
-    return _complete(_service_entries(tables, period, options), tables, options)
+    return _listed(_service_entries(tables, period, options), tables, options)
 
 
 def pharmacy_ledger(spark: SparkSession, source: Source, period: Period | None = None) -> DataFrame:
     """The pharmacy half of the revenue report, before sales owners; all history by default."""
     tables = narrow_for_revenue(open_tables(spark, source), period)
     options = RevenueOptions(LEDGER_COLUMNS)
-    return _complete(_pharmacy_entries(tables, period, options), tables, options)
+    return _listed(_pharmacy_entries(tables, period, options), tables, options)
 
 
 def revenue_detail(

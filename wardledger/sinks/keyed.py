@@ -16,7 +16,7 @@ _VERSION = "_version"
 
 
 class KeyedTable:
-    """Merges write only the changed rows, and reading picks each key's newest.
+    """Merges write only the changed rows, and reading picks each key's newest. Keys must not be null.
 
     Once the pending changes are as large as the table, or many, the next merge folds them in. So
     a small load costs little, and reading never costs much more than the table's size.
