@@ -16,6 +16,7 @@ from wardledger.functions.labels import first_label
 from wardledger.functions.money import or_zero, sum_or_zero
 from wardledger.operators.graphs import trace_roots
 from wardledger.operators.groups import first_per_group
+from wardledger.operators.joins import semi_join
 from wardledger.operators.ordered import earliest_after
 from wardledger.operators.skew import join_parent
 from wardledger.plans.encounters import visit_record, visits
@@ -27,55 +28,74 @@ KEPT, OPEN, MISSED = "kept", "open", "missed"
 TOLERANCE_DAYS = 7
 
 
-def _with_next_visit(rows: DataFrame, time: str, candidates: DataFrame, keys_from: DataFrame) -> DataFrame:
+def _with_next_visit(rows: DataFrame, time: str, candidates: DataFrame) -> DataFrame:
     """Add `next_visit`: the patient's first candidate admitted strictly after `time`, then the smallest id."""
     moments = rows.select("patient_id", F.col(time).alias("admitted_at")).distinct()
     following = earliest_after(moments, candidates, ["patient_id"], "admitted_at", "next_visit")
     following = following.withColumnRenamed("admitted_at", time)
-    return join_parent(rows, following, ["patient_id", time], keys_from=keys_from)
+    return join_parent(rows, following, ["patient_id", time])
 
 
-def attendance(tables: Tables, run_day: date = LAST_CLOSED_DAY, tolerance_days: int = TOLERANCE_DAYS) -> DataFrame:
-    """One row per visit and due day, with the visit's `admitted_at`, the nearest return and the outcome.
-
-    Only a day's first visit can be the return, except on the booking visit's own day, where it is
-    the next one. First visits are filed under the blocks of days whose appointments they could
-    serve, so an appointment looks at one short list.
-    """
-
-    def block(day: Column | str, shift: int = 0) -> Column:
-        return F.floor((F.unix_date(day) + shift) / (2 * tolerance_days + 1))
+def _day_block(day: Column | str, tolerance_days: int) -> Column:
+    return F.floor(F.unix_date(day) / (2 * tolerance_days + 1))
 
-    def days_late(visit: Column) -> Column:
-        return F.datediff(to_day(visit["admitted_at"]), "due_day")
 
-    history = visits(tables.encounters).select("patient_id", "admitted_at", "encounter_id")
-    nearby = (
-        history.groupBy("patient_id", to_day("admitted_at").alias("day"))
+def _first_visits_by_block(history: DataFrame, tolerance_days: int) -> DataFrame:
+    """Per patient and `block` of due days, the first visit of each day that is `nearby`: a short list."""
+    blocks = (_day_block(F.date_add("day", shift), tolerance_days) for shift in (-tolerance_days, tolerance_days))
+    return (
+        history.groupBy("patient_id", "day")
         .agg(F.min(visit_record()).alias("visit"))
-        .withColumn("block", F.explode(F.sequence(block("day", -tolerance_days), block("day", tolerance_days))))
+        .withColumn("block", F.explode(F.sequence(*blocks)))
         .groupBy("patient_id", "block")
         .agg(F.collect_list("visit").alias("nearby"))
     )
-    due = tables.appointments.select("encounter_id", real_day("due_at").alias("due_day")).dropna().distinct()
-    cases = due.join(_with_next_visit(history, "admitted_at", history, tables.encounters), "encounter_id")
-    cases = cases.withColumn("block", block("due_day"))
-    cases = join_parent(cases, nearby, ["patient_id", "block"], keys_from=tables.encounters)
 
-    returns = F.filter(
-        F.array_append("nearby", F.col("next_visit")),
-        lambda visit: (visit["admitted_at"] > F.col("admitted_at")) & (F.abs(days_late(visit)) <= tolerance_days),
+
+def _later_the_same_day(history: DataFrame) -> DataFrame:
+    """`next_visit` for the few visits on days on which their patient came more than once."""
+    busy_days = history.groupBy("patient_id", "day").count().where(F.col("count") > 1)
+    repeats = materialize(semi_join(history, busy_days, ["patient_id", "day"]).drop("day"))
+    return _with_next_visit(repeats, "admitted_at", repeats).select("encounter_id", "next_visit")
+
+
+def _days_late(visit: Column) -> Column:
+    return F.datediff(to_day(visit["admitted_at"]), "due_day")
+
+
+def _nearest_return(candidates: Column, tolerance_days: int) -> Column:
+    later = F.filter(candidates, lambda visit: visit["admitted_at"] > F.col("admitted_at"))
+    ranked = F.transform(later, lambda visit: F.struct(F.abs(_days_late(visit)).alias("days"), visit.alias("visit")))
+    return F.array_min(F.filter(ranked, lambda entry: entry["days"] <= tolerance_days))["visit"]
+
+
+def attendance(tables: Tables, run_day: date = LAST_CLOSED_DAY, tolerance_days: int = TOLERANCE_DAYS) -> DataFrame:
+    """One row per visit and due day, with the visit's `admitted_at`, the nearest return and the outcome.
+
+    Only a day's first visit can be the return, except on the booking visit's own day, where it is
+    the next one. So an appointment has few candidates, however many visits its patient has.
+    """
+    history = visits(tables.encounters).select("patient_id", "admitted_at", "encounter_id")
+    history = history.withColumn("day", to_day("admitted_at"))
+    due = tables.appointments.select("encounter_id", real_day("due_at").alias("due_day")).dropna().distinct()
+    cases = (
+        due.join(history, "encounter_id")
+        .join(_later_the_same_day(history), "encounter_id", "left")
+        .withColumn("block", _day_block("due_day", tolerance_days))
     )
-    by_distance = F.transform(returns, lambda visit: F.struct(F.abs(days_late(visit)), visit.alias("visit")))
+    nearby = _first_visits_by_block(history, tolerance_days)
+    cases = join_parent(cases, nearby, ["patient_id", "block"], keys_from=history)
+
     came = F.col("came")
     outcomes = {KEPT: came.isNotNull(), OPEN: F.date_add("due_day", tolerance_days) > day_literal(run_day)}
-    return cases.withColumn("came", F.array_min(by_distance)["visit"]).select(
+    candidates = F.array_append("nearby", F.col("next_visit"))
+    return cases.withColumn("came", _nearest_return(candidates, tolerance_days)).select(
         "encounter_id",
         "due_day",
         "patient_id",
         "admitted_at",
         came["encounter_id"].alias("return_encounter_id"),
-        days_late(came).alias("days_late"),
+        _days_late(came).alias("days_late"),
         first_label(outcomes, MISSED).alias("outcome"),
     )
 
@@ -107,8 +127,7 @@ def followup_chains(spark: SparkSession, source: Source) -> DataFrame:
 
 def readmissions_30_days(spark: SparkSession, source: Source, within_days: int = 30) -> DataFrame:
     """For each finished inpatient stay, the patient's next one if it began soon after the discharge."""
-    encounters = open_tables(spark, source).encounters
-    stays = visits(encounters).where(F.col("encounter_type") == rules.INPATIENT_TYPE)
+    stays = visits(open_tables(spark, source).encounters).where(F.col("encounter_type") == rules.INPATIENT_TYPE)
     finished = stays.where(is_real("discharged_at") & (F.col("discharged_at") >= F.col("admitted_at")))
     candidates = stays.select("patient_id", "admitted_at", "encounter_id", "main_icd10")
 
@@ -119,7 +138,7 @@ def readmissions_30_days(spark: SparkSession, source: Source, within_days: int =
         "days_between": gap,
         "same_diagnosis": same_code.eqNullSafe(True),
     }
-    return _with_next_visit(finished, "discharged_at", candidates, encounters).select(
+    return _with_next_visit(finished, "discharged_at", candidates).select(
         "encounter_id",
         "patient_id",
         to_day("discharged_at").alias("discharge_day"),

@@ -1,6 +1,6 @@
 """Association rules between two items, without pairing up everything in a large basket."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -37,29 +37,16 @@ def companion_rules(
     baskets = materialize(contents.groupBy("items").agg(F.count("*").alias("weight")))
     all_baskets = baskets.agg(sum_or_zero("weight", "long")).first()[0]
 
-    large = F.size("items") > small_basket
-    members = baskets.withColumn("item", F.explode("items"))
+    members = baskets.withColumn("large", F.size("items") > small_basket).withColumn("item", F.explode("items"))
     reach = materialize(
         members.groupBy("item").agg(
             F.sum("weight").alias("item_baskets"),
-            sum_or_zero(F.when(large, F.col("weight")), "long").alias("in_large"),
+            sum_or_zero(F.when(F.col("large"), F.col("weight")), "long").alias("in_large"),
         )
     )
-    members = join_parent(members, reach, "item", "inner")
-    deferred = large & ~enough(F.col("in_large"))
-
-    seen = _shared_baskets(members.where(~deferred), F.col("items"), "seen")
-    candidates = materialize(seen.join(reach, "item").where(enough(F.col("seen") + F.col("in_large"))))
-    wanted = candidates.groupBy("item").agg(F.collect_list("companion").alias("wanted"))
-    to_confirm = join_parent(members.where(deferred), wanted, "item", "inner")
-    confirmed = _shared_baskets(to_confirm, F.array_intersect("items", "wanted"), "confirmed")
-
-    counted = candidates.join(confirmed, ["item", "companion"], "left")
-    shared = F.col("seen") + or_zero("confirmed")
-    found = counted.where(enough(shared)).withColumn("pair_baskets", shared)
     confidence = ratio("pair_baskets", "item_baskets")
     companions = reach.select("item", "item_baskets").toDF("companion", "companion_baskets")
-    return found.join(companions, "companion").select(
+    return _frequent_pairs(members, reach, enough).join(companions, "companion").select(
         "item",
         "companion",
         "pair_baskets",
@@ -69,6 +56,22 @@ def companion_rules(
     )
 
 
+def _frequent_pairs(members: DataFrame, reach: DataFrame, enough: Callable[[Column], Column]) -> DataFrame:
+    """Propose the pairs that could share enough baskets, then count them in the baskets that were passed over."""
+    members = join_parent(members, reach, "item", "inner")
+    deferred = F.col("large") & ~enough(F.col("in_large"))
+    seen = _shared_baskets(members.where(~deferred), F.col("items"), "seen")
+    candidates = materialize(seen.join(reach, "item").where(enough(F.col("seen") + F.col("in_large"))))
+
+    wanted = candidates.groupBy("item").agg(F.collect_list("companion").alias("wanted"))
+    to_confirm = join_parent(members.where(deferred), wanted, "item", "inner")
+    confirmed = _shared_baskets(to_confirm, F.array_intersect("items", "wanted"), "confirmed")
+
+    counted = candidates.join(confirmed, ["item", "companion"], "left")
+    shared = F.col("seen") + or_zero("confirmed")
+    return counted.where(enough(shared)).withColumn("pair_baskets", shared)
+
+
 def _shared_baskets(members: DataFrame, partners: Column, name: str) -> DataFrame:
     met = members.select("item", F.explode(partners).alias("companion"), "weight")
     return met.where(F.col("item") != F.col("companion")).groupBy("item", "companion").agg(F.sum("weight").alias(name))
