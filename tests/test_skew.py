@@ -81,3 +81,16 @@ def test_sorting_splits_copies_of_one_line(lines):
     )
     stored = materialize(sort_ledger(ledger))
     assert stored.groupBy("_metadata.file_name").count().agg(F.max("count")).first()[0] < ROWS / 10
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_losing_shuffle_output_halfway_loses_and_doubles_no_row(spark):
+    rows = spark.range(0, 3000, 1, 8).selectExpr("id", "if(id % 3 = 0, 7, id) AS key", "CAST(id AS decimal) AS amount")
+    joined = join_parent(rows.repartition("id"), spark.range(3000).toDF("key"), "key").select("id").rdd
+    context = spark.sparkContext
+    before_loss = context.runJob(joined, list, range(PARTITIONS // 2))
+
+    environment = context._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    after_loss = context.runJob(joined, list, range(PARTITIONS // 2, PARTITIONS))
+    assert sorted(row.id for row in before_loss + after_loss) == list(range(3000))

@@ -50,6 +50,8 @@ def read_config(path: str | Path) -> Config:
         except (TypeError, ConfigError) as error:
             _log.error("skipping report %s: %s", name, error)
             skipped.append(name)
+    if not portal and any(job.build is reports["patient_followup"] for job in jobs):
+        _log.warning("%s has no [result_links], so the call list's links are only stand-ins", path)
     return Config(source, jobs, skipped)
 
 

@@ -48,13 +48,15 @@ def with_clinical_summary(rows: DataFrame, tables: Tables, keys_from: DataFrame)
     assistants = max_per_key(tables.treatments, "encounter_id", "assistant_id").toDF("encounter_id", "_assistant_id")
     rows = join_parent(rows, assistants, "encounter_id", keys_from=keys_from)
 
+    # A chart is hot if many encounters share it, or if its encounter is listed for many appointments.
+    charts_used = tables.encounters.select("exam_chart_id").union(tables.appointments.select("chart_id"))
     reasons = tables.exams.groupBy("chart_id").agg(F.min("visit_reason")).toDF("exam_chart_id", "visit_reason")
-    rows = join_parent(rows, reasons, "exam_chart_id", keys_from=tables.encounters)
+    rows = join_parent(rows, reasons, "exam_chart_id", keys_from=charts_used)
 
     booking = ("_booked_at", "_due_at", "first_booker_id")
     bookings = tables.appointments.select("chart_id", "created_at", "due_at", "booker_id")
     earliest = [F.asc_nulls_last(name) for name in booking]
-    rows = lookup_first(rows, bookings.toDF("exam_chart_id", *booking), "exam_chart_id", earliest, tables.encounters)
+    rows = lookup_first(rows, bookings.toDF("exam_chart_id", *booking), "exam_chart_id", earliest, charts_used)
 
     roles = {"treatment_assistant": ("staff", "_assistant_id"), "booker_name": ("staff", "first_booker_id")}
     named = lookup_roles(rows, tables.lookups, roles).withColumn("first_appointment_day", format_day("_due_at"))

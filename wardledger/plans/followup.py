@@ -198,7 +198,8 @@ def followup_rows(tables: Tables, period: Period, links: ResultLinks = EXAMPLE_L
 
 
 def call_order() -> list[Column]:
-    return [F.asc_nulls_last("visit_day"), F.asc_nulls_last("encounter_id")]
+    """By visit day and encounter. The other keys let one encounter's many bookings span several tasks."""
+    return [F.asc_nulls_last(name) for name in ("visit_day", "encounter_id", "appointment_day", "booker_id", "room")]
 
 
 def followup_report(tables: Tables, period: Period, links: ResultLinks = EXAMPLE_LINKS) -> DataFrame:
