@@ -1,6 +1,7 @@
 -- uses: revenue_detail
 WITH grid AS (
-    SELECT unnest(generate_series(DATE '2025-01-01', DATE '2025-12-31', INTERVAL 1 DAY))::DATE AS admission_day, specialty
+    SELECT unnest(generate_series(DATE '2025-01-01', DATE '2025-12-31', INTERVAL 1 DAY))::DATE AS admission_day,
+        specialty
     FROM (SELECT DISTINCT specialty FROM revenue_detail)
 ),
 daily AS (
@@ -10,5 +11,6 @@ daily AS (
     FROM grid LEFT JOIN revenue_detail USING (admission_day, specialty)
     GROUP BY ALL
 )
-SELECT *, sum(revenue) OVER (PARTITION BY specialty, month(admission_day) ORDER BY admission_day) AS month_to_date_revenue
+SELECT *, sum(revenue) OVER (PARTITION BY specialty, month(admission_day) ORDER BY admission_day)
+    AS month_to_date_revenue
 FROM daily

@@ -1,6 +1,7 @@
 -- uses: revenue_detail
 SELECT
-    CASE grouping(performing_department, performing_room) WHEN 0 THEN 'room' WHEN 1 THEN 'department' ELSE 'all' END AS level,
+    CASE grouping(performing_department, performing_room) WHEN 0 THEN 'room' WHEN 1 THEN 'department' ELSE 'all' END
+        AS level,
     performing_department,
     performing_room,
     count(*) AS line_count,

@@ -4,7 +4,8 @@ WITH patients AS (
         nullif(first(referrer_id ORDER BY admitted_at, encounter_id), 0) AS referrer_id,
         count(*) AS visit_total, sum(net) AS net, sum(bought) AS bought
     FROM priced_visits
-    LEFT JOIN (SELECT encounter_id, sum(amount) AS bought FROM pharmacy_sales GROUP BY encounter_id) USING (encounter_id)
+    LEFT JOIN (SELECT encounter_id, sum(amount) AS bought FROM pharmacy_sales GROUP BY encounter_id)
+        USING (encounter_id)
     GROUP BY patient_id
 )
 SELECT

@@ -11,7 +11,8 @@ WITH counted AS (
 )
 SELECT
     age_band, gender,
-    row_number() OVER (PARTITION BY age_band, gender ORDER BY encounter_count DESC, main_icd10)::INTEGER AS diagnosis_rank,
+    row_number() OVER (PARTITION BY age_band, gender ORDER BY encounter_count DESC, main_icd10)::INTEGER
+        AS diagnosis_rank,
     main_icd10, encounter_count,
     encounter_count / sum(encounter_count) OVER (PARTITION BY age_band, gender) AS group_share
 FROM counted

@@ -6,7 +6,8 @@ WITH sold AS (
     SELECT 'pharmacy', service_day, item_code, coalesce(amount, 0) FROM pharmacy_sales
 ),
 items AS (
-    SELECT ledger, date_trunc('month', day)::DATE AS month_start, item_code, count(*) AS line_count, sum(amount) AS amount
+    SELECT ledger, date_trunc('month', day)::DATE AS month_start, item_code, count(*) AS line_count,
+        sum(amount) AS amount
     FROM sold WHERE item_code IS NOT NULL AND day NOT IN ('0001-01-01', '2001-01-01')
     GROUP BY ALL
 )

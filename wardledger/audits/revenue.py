@@ -11,6 +11,7 @@ from wardledger.operators.calendar import filter_date_window
 from wardledger.periods import Period
 from wardledger.plans.attribution import OWNER_KEYS, count_checkins, weigh_by_checkins, with_referrer, with_sales_owner
 from wardledger.plans.encounters import PAYMENT_PRIORITY, SERVICE_PRIORITY, classify_specialty, mark_specialties
+from wardledger.plans.narrowing import narrow_to_admissions
 from wardledger.plans.services import allocate_discount, billable_lines
 from wardledger.rules import SPECIALTY_RULES, SpecialtyRules
 from wardledger.sources.tables import Source, open_tables
@@ -21,7 +22,7 @@ def revenue_double_count_audit(spark: SparkSession, source: Source, period: Peri
 
     The report repeats a line for every check-in on its day and every sales assignment that covers it.
     """
-    tables = open_tables(spark, source)
+    tables = narrow_to_admissions(open_tables(spark, source), period, "service_lines", "receptions")
     admitted = filter_date_window(tables.encounters, "admitted_at", period)
     admitted = admitted.select("encounter_id", "patient_name", to_day("admitted_at").alias("admission_day"))
     daily = (

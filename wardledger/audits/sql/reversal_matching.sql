@@ -1,7 +1,8 @@
 WITH numbered AS (
     SELECT
         encounter_id, service_id, quantity, total, performed_at,
-        row_number() OVER (PARTITION BY encounter_id, service_id, quantity, total ORDER BY performed_at)::INTEGER AS number
+        row_number() OVER (PARTITION BY encounter_id, service_id, quantity, total ORDER BY performed_at)::INTEGER
+            AS number
     FROM service_lines
     WHERE performed_at::DATE NOT IN ('0001-01-01', '2001-01-01')
         AND encounter_id IS NOT NULL AND service_id IS NOT NULL AND total IS NOT NULL

@@ -1,6 +1,7 @@
 -- uses: real_encounters, referrers
 WITH referred AS (
-    SELECT encounter_id, admitted_at::DATE AS admission_day, referrer_code, coalesce(referrer_group, 'TỰ ĐẾN') AS referrer_group
+    SELECT encounter_id, admitted_at::DATE AS admission_day, referrer_code,
+        coalesce(referrer_group, 'TỰ ĐẾN') AS referrer_group
     FROM real_encounters JOIN referrers USING (referrer_id)
     WHERE admitted_at IS NOT NULL AND referrer_code IS NOT NULL
 )

@@ -15,6 +15,7 @@ from wardledger.functions.money import sum_or_zero
 from wardledger.functions.text import is_filled
 from wardledger.operators.calendar import batch_row_counts, filter_date_window
 from wardledger.periods import BATCH_DAYS, MONTH_TO_DATE, PREVIOUS_MONTH, TODAY_ONLY, Period, resolve_period
+from wardledger.plans.narrowing import narrow_to_admissions
 from wardledger.plans.services import encounter_charges
 from wardledger.sinks.editions import new_edition
 from wardledger.sinks.loads import publish
@@ -99,9 +100,9 @@ def report_period_totals(
 
     By default this also shows what a job gets that has no strategy (`unset`) or an unknown one.
     """
-    tables = open_tables(spark, source)
     periods = {strategy or "unset": resolve_period(strategy, run_day) for strategy in strategies}
     covered = Period(min(period.start for period in periods.values()), max(period.end for period in periods.values()))
+    tables = narrow_to_admissions(open_tables(spark, source), covered, "service_lines")
     admissions = filter_date_window(tables.encounters, "admitted_at", covered)
     charged = admissions.join(encounter_charges(tables.service_lines), "encounter_id", "left")
 

@@ -5,7 +5,8 @@ WITH compared AS (
     WINDOW in_order AS (PARTITION BY patient_id ORDER BY admitted_at, encounter_id)
 ),
 numbered AS (
-    SELECT *, sum(opens::INTEGER) OVER (PARTITION BY patient_id ORDER BY admitted_at, encounter_id)::INTEGER AS version_no
+    SELECT *, sum(opens::INTEGER) OVER (PARTITION BY patient_id ORDER BY admitted_at, encounter_id)::INTEGER
+        AS version_no
     FROM compared
 )
 SELECT

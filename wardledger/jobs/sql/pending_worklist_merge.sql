@@ -7,7 +7,8 @@ WITH lists AS (
     GROUP BY ALL
 ),
 compared AS (
-    SELECT encounter_id, max(net) FILTER (month(month_end) = 11) AS old_net, max(net) FILTER (month(month_end) = 12) AS new_net
+    SELECT encounter_id, max(net) FILTER (month(month_end) = 11) AS old_net,
+        max(net) FILTER (month(month_end) = 12) AS new_net
     FROM lists GROUP BY encounter_id
 )
 SELECT

@@ -16,11 +16,16 @@ from wardledger.periods import Period
 from wardledger.sources.tables import Tables
 
 
+def narrow_to_admissions(tables: Tables, period: Period, *names: str) -> Tables:
+    """Keep, of the named tables, what belongs to the encounters admitted in the period."""
+    return tables if is_small(tables.service_lines) else tables.filtered(_admitted_in(tables, period), *names)
+
+
 def narrow_for_revenue(tables: Tables, period: Period | None) -> Tables:
     """Keep what the encounters admitted in the period, and the retail sales of the period, refer to."""
     if period is None or is_small(tables.service_lines):
         return tables
-    admitted = _in_range("encounter_id", tables.encounters.where(in_period("admitted_at", period)))
+    admitted = _admitted_in(tables, period)
     tables = tables.filtered(admitted, "encounters", "service_lines", "receptions")
 
     prescribed = admitted & (F.col("encounter_id") != rules.NO_ID)
@@ -44,6 +49,10 @@ def narrow_for_followup(tables: Tables, period: Period) -> Tables:
     return tables.filtered(consulted | in_period("created_at", period), "appointments")
 
 
+def _admitted_in(tables: Tables, period: Period) -> Column:
+    return _in_range("encounter_id", tables.encounters.where(in_period("admitted_at", period)))
+
+
 def _in_range(key: str, wanted: DataFrame, also_wanted: DataFrame | None = None) -> Column:
     """A test that every wanted id passes. Id 0 always does, so that it need not stretch the range."""
     ids = wanted.select(key) if also_wanted is None else wanted.select(key).union(also_wanted.select(key))

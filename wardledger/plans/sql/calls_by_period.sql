@@ -32,7 +32,8 @@ SELECT
     d.other_diagnosis, d.main_diagnosis,
     NULL::VARCHAR AS segment_code, NULL::VARCHAR AS segment_name,
     d.first_appointment_day AS appointment_day,
-    c.advice, d.first_booker_id AS booker_id, d.booker_name, c.lab_summary, d.prescription, d.visit_reason, d.result_link
+    c.advice, d.first_booker_id AS booker_id, d.booker_name, c.lab_summary, d.prescription, d.visit_reason,
+        d.result_link
 FROM call_details d
 JOIN call_periods ON d.admitted_at::DATE BETWEEN first_day AND last_day
 LEFT JOIN charts c ON c.chart_id = d.exam_chart_id

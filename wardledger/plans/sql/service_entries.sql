@@ -12,7 +12,8 @@ SELECT
     coalesce(r.referrer_name, 'Tự đến') AS referrer_name,
     t.ordering_department,
     t.ordering_room,
-    (SELECT entry_name FROM lookups WHERE kind = 'department' AND entry_id = l.performing_department_id) AS performing_department,
+    (SELECT entry_name FROM lookups WHERE kind = 'department' AND entry_id = l.performing_department_id)
+        AS performing_department,
     (SELECT entry_name FROM lookups WHERE kind = 'room' AND entry_id = l.performing_room_id) AS performing_room,
     t.ordering_doctor_id,
     t.ordering_doctor,

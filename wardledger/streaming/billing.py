@@ -6,17 +6,26 @@ from pyspark.sql import functions as F
 from wardledger.functions import labels
 from wardledger.functions.dates import is_real, to_day
 from wardledger.functions.money import is_charged, line_net, sale_amount, sum_or_zero
+from wardledger.operators.joins import semi_join
+from wardledger.operators.skew import is_small
 from wardledger.plans.pharmacy import bill_encounter, cashed_bills, is_retail
 from wardledger.plans.services import allocate_discount, billable_lines
 from wardledger.sinks.keyed import KeyedTable
 from wardledger.sinks.target import LoadId, TargetTable
-from wardledger.sources.tables import Source, open_tables
+from wardledger.sources.tables import Source, Tables, open_tables
 from wardledger.streaming.micro_batches import LiveTable, keep_appending, keep_table
 
-_CHARGE_KEYS = ("encounter_id", "chart_id", "invoice_id", "performed_at")
+_PARENTS = {"encounters": "encounter_id", "charts": "chart_id", "invoices": "invoice_id"}
 _CHARGE_AMOUNTS = ("quantity", "total", "other_funding", "patient_amount", "insurer_pay", "co_pay", "self_pay")
 
 
+def _tables_for_batch(tables: Tables, batch: DataFrame) -> Tables:
+    """The batch as the service lines. Large parents are cut to the rows it names, to spare shuffling them whole."""
+    large = {name: key for name, key in _PARENTS.items() if not is_small(tables[name])}
+    named = {name: semi_join(tables[name], batch, [key]) for name, key in large.items()}
+    return tables.replacing(service_lines=batch, **named)
+
+
 def keep_daily_revenue(service_lines: DataFrame, source: Source, path: str, every: str | None = None) -> LiveTable:
     """Keep revenue after invoice discounts per service day and care type.
 
@@ -26,7 +35,7 @@ def keep_daily_revenue(service_lines: DataFrame, source: Source, path: str, ever
     table = TargetTable(service_lines.sparkSession, path)
 
     def add(batch: DataFrame, load: LoadId) -> None:
-        tables = open_tables(batch.sparkSession, source).replacing(service_lines=batch)
+        tables = _tables_for_batch(open_tables(batch.sparkSession, source), batch)
         encounters = tables.encounters.select("encounter_id", "patient_name", labels.care_type().alias("care_type"))
         rows = allocate_discount(billable_lines(tables, encounters), tables).select(
             to_day("performed_at").alias("service_day"),
@@ -44,7 +53,7 @@ def keep_daily_revenue(service_lines: DataFrame, source: Source, path: str, ever
         )
         table.replace(totals, load)
 
-    return keep_table(service_lines.select(*_CHARGE_KEYS, *_CHARGE_AMOUNTS), table, add, every)
+    return keep_table(service_lines.select(*_PARENTS.values(), "performed_at", *_CHARGE_AMOUNTS), table, add, every)
 
 
 def keep_running_bills(service_lines: DataFrame, path: str, every: str | None = None) -> LiveTable:
