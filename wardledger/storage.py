@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import partial
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[ExitStack | None] = ContextVar("intermediate_scope", default=None)
+_removers: WeakKeyDictionary[DataFrame, Callable[[], object]] = WeakKeyDictionary()
 
 
 class Folder:
@@ -73,15 +77,17 @@ class Folder:
     def make_folder(self, name: str) -> None:
         self._files.mkdirs(self._entry(name))
 
-    def write_intermediate(self, rows: DataFrame, partition_by: str | None) -> str:
+    def write_intermediate(self, rows: DataFrame, partition_by: str | None) -> DataFrame:
         """Write rows to a new subfolder that lasts for the `intermediate_scope`, or else the application."""
         with self.new_entry("intermediate") as name:
             rows.write.parquet(self.child(name), partitionBy=partition_by)
+        table = self.spark.read.schema(rows.schema).parquet(self.child(name))
+        _removers[table] = partial(self._files.delete, self._entry(name), True)
         if scope := _scope.get():
-            scope.callback(self._files.delete, self._entry(name), True)
+            scope.callback(_removers[table])
         else:
             self._files.deleteOnExit(self._entry(name))
-        return self.child(name)
+        return table
 
     def _entry(self, name: str):
         return self._hadoop_path(self.child(name))
@@ -111,8 +117,25 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     joins need to choose their strategy, and lets readers skip columns and partitions.
     """
     spark = rows.sparkSession
-    path = Folder(spark, shared_folder(spark)).write_intermediate(rows, partition_by)
-    return spark.read.schema(rows.schema).parquet(path)
+    return Folder(spark, shared_folder(spark)).write_intermediate(rows, partition_by)
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove results of `materialize` that nothing will read again. Any other DataFrame is left alone."""
+    for table in tables:
+        if remove := _removers.pop(table, None):
+            remove()
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free the shuffle files of each action in the block as it ends, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
 @contextmanager
