@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wardledger.llm.batches import map_texts, offsets_of, ranges, run_starts
 from wardledger.llm.frames import bounded_sample, document_key, whole_text
 from wardledger.llm.pii_examples import Example, labelled_examples
-from wardledger.llm.pii_patterns import KINDS, Span, pattern_spans
+from wardledger.llm.pii_patterns import KINDS, Span, is_plausible, pattern_spans
 from wardledger.llm.tagger import Tagger, fit_tagger, new_tagger
 
 _SPANS = "spans array<struct<kind: string, start: int, end: int, learned: boolean>>"
@@ -65,8 +65,8 @@ def find_pii(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """Add `spans`: the `kind`, `start` and `end` (code points, end exclusive) of the personal data in `text`.
 
     They are all matches of the patterns and, marked as `learned`, the tagger's spans that overlap none of them,
-    ordered by kind as in `KINDS` and then by start. The tagger reads every character. Each row is handled alone,
-    and a null text has no spans.
+    ordered by kind as in `KINDS` and then by start. The tagger reads every character, but cannot do arithmetic, so
+    its spans must also pass `is_plausible`. Each row is handled alone, and a null text has no spans.
     """
     return map_texts(docs, _SPANS, lambda texts: [_all_spans(_decoded(texts), tagger)])
 
@@ -115,8 +115,8 @@ def _combine(text: str, learned: Sequence[Span]) -> list[tuple]:
     matched, covered = pattern_spans(text), np.zeros(len(text), bool)
     for _, start, end in matched:
         covered[start:end] = True
-    spans = [(*span, False) for span in matched]
-    spans += [(*span, True) for span in learned if not covered[span.start : span.end].any()]
+    added = [span for span in learned if not covered[span.start : span.end].any() and is_plausible(text, span)]
+    spans = [(*span, False) for span in matched] + [(*span, True) for span in added]
     return sorted(spans, key=lambda span: (KINDS.index(span[0]), span[1]))
 
 

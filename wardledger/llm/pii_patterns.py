@@ -9,6 +9,7 @@ KINDS = ("email", "ip", "card", "phone")
 
 _MAILBOX_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
 _MAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)++")
+_AT_SIGN = re.compile(r"\w ?(?:@|[\[({]at[\])}]) ?\w", re.IGNORECASE)
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
@@ -34,6 +35,21 @@ def pattern_spans(text: str) -> list[Span]:
     return spans
 
 
+def is_plausible(text: str, span: Span) -> bool:
+    """Whether a span found by other means stands apart from its neighbours and has fitting digits for its kind."""
+    value = text[span.start : span.end]
+    if text[span.start - 1 : span.start].isalnum() or text[span.end : span.end + 1].isalnum():
+        return False
+    match span.kind:
+        case "email":
+            return bool(_AT_SIGN.search(value))
+        case "ip":
+            return _is_ip(value)
+        case "card":
+            return _is_card(value, fewest_digits=13)
+    return _is_phone(value)
+
+
 def _emails(text: str) -> Iterator[Span]:
     """Find domains first and extend them leftwards, since searching for the mailbox is quadratic in long words."""
     free_from = 0
@@ -44,20 +60,21 @@ def _emails(text: str) -> Iterator[Span]:
         free_from = domain.end() if start < domain.start() else domain.start()
 
 
-def _is_ip(match: str) -> bool:
-    parts = [part.lstrip("0") for part in match.split(".")]
-    return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
+def _is_ip(value: str) -> bool:
+    parts = [part.lstrip("0") for part in re.findall("[0-9]+", value)]
+    return len(parts) == 4 and all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
 
 
-def _is_card(match: str) -> bool:
-    """Whether there are 16 to 19 digits that pass the Luhn check."""
-    digits = _digits(match)[::-1]
-    return 16 <= len(digits) <= 19 and (sum(digits[::2]) + sum(2 * d - 9 * (d > 4) for d in digits[1::2])) % 10 == 0
+def _is_card(value: str, fewest_digits: int = 16) -> bool:
+    """Whether there are up to 19 digits, and they pass the Luhn check."""
+    digits = _digits(value)[::-1]
+    checksum = sum(digits[::2]) + sum(2 * digit - 9 * (digit > 4) for digit in digits[1::2])
+    return fewest_digits <= len(digits) <= 19 and checksum % 10 == 0
 
 
-def _is_phone(match: str) -> bool:
-    return 8 <= len(_digits(match)) <= 15
+def _is_phone(value: str) -> bool:
+    return 8 <= len(_digits(value)) <= 15
 
 
-def _digits(match: str) -> list[int]:
-    return [int(character) for character in match if character.isdigit()]
+def _digits(value: str) -> list[int]:
+    return [int(character) for character in value if character in string.digits]
