@@ -10,62 +10,80 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wardledger.llm.batches import run_starts, sliced
+from wardledger.llm.batches import flat_bytes, ranges, run_starts, sliced
 
 # A long text is handled in sections of this many windows, which no stretch crosses.
 SECTION = 1 << 16
 
 _BASE = 0x9E3779B97F4A7C15
+_SCANNED_AT_ONCE = 1 << 14
 
 
 def anchor_stretches(texts: DataFrame, window: int, anchor_length: int) -> DataFrame:
     """Cut the windows of each text (`key`, `bytes`, `copies`) into stretches with one `anchor`.
 
     A stretch holds the windows that start at `first` to `last`. Its `copies` is that of the text, or 2 if the
-    anchor recurs within the stretch.
+    anchor may recur within the stretch.
     """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = _Scanner(window, anchor_length)
         for batch in sliced(batches, "bytes"):
-            sections = [
-                (row, scanner.stretches(text, start))
-                for row, text in enumerate(batch["bytes"].to_pylist())
-                for start in range(0, len(text) - window + 1, SECTION)
-            ]
-            if not sections:
+            data, offsets = flat_bytes(batch["bytes"].cast(pa.binary()))
+            if len(data) < window:
                 continue
-            rows, found = zip(*sections)
-            rows = np.repeat(rows, [len(columns[0]) for columns in found])
-            first, last, anchor, recurs = map(np.concatenate, zip(*found))
-            copies = np.where(recurs, 2, batch["copies"].to_numpy()[rows])
-            yield pa.record_batch(
-                {"key": batch["key"].take(rows), "first": first, "last": last, "anchor": anchor, "copies": copies}
-            )
+            starts, anchors, recurs = scanner.stretches(data)
+            row, stretch, first, last = _within_texts(starts, offsets, window)
+            copies = np.where(recurs[stretch], 2, batch["copies"].to_numpy()[row])
+            columns = [batch["key"].take(row), first, last, anchors[stretch], copies]
+            yield pa.record_batch(columns, ["key", "first", "last", "anchor", "copies"])
 
     key_type = texts.schema["key"].dataType.simpleString()
     return texts.mapInArrow(cut, f"key {key_type}, first int, last int, anchor long, copies int")
 
 
+def _within_texts(starts: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+    """Clip the stretches of concatenated texts to each text's sections: the row, stretch, first and last window."""
+    windows = np.maximum(np.diff(offsets) - window + 1, 0)
+    sections = -(-windows // SECTION)
+    rows = np.repeat(np.arange(len(windows)), sections)
+    begin = offsets[rows] + SECTION * ranges(np.zeros_like(sections), sections)
+    end = np.minimum(begin + SECTION, offsets[rows] + windows[rows])
+
+    earliest = np.searchsorted(starts, begin, "right") - 1
+    counts = np.searchsorted(starts, end) - earliest
+    stretch, section = ranges(earliest, counts), np.repeat(np.arange(len(rows)), counts)
+    first = np.maximum(starts[stretch], begin[section])
+    last = np.minimum(np.append(starts, offsets[-1])[stretch + 1], end[section]) - 1
+    row = rows[section]
+    return row, stretch, (first - offsets[row]).astype(np.int32), (last - offsets[row]).astype(np.int32)
+
+
 class _Scanner:
     def __init__(self, window: int, anchor_length: int):
         self.window, self.anchor_length = window, anchor_length
-        size = SECTION + window - 1
+        size = _SCANNED_AT_ONCE + window - 1
         self.positions = np.arange(size, dtype=np.uint64)
         self.position_mask = np.uint64((1 << size.bit_length()) - 1)
         self.powers = np.cumprod(np.full(size, _BASE, np.uint64))
         self.inverse_powers = np.cumprod(np.full(size + 1, pow(_BASE, -1, 2**64), np.uint64))[1:]
 
-    def stretches(self, text: bytes, start: int) -> tuple[np.ndarray, ...]:
-        """First and last window, anchor and whether it recurs, for each stretch of the section at `start`."""
-        hashes = self._hashes(np.frombuffer(text, np.uint8)[start : start + len(self.positions)])
+    def stretches(self, data: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For each stretch of windows, where it starts, its anchor, and whether that is found at several places."""
+        moves = (self._moves(data, start) for start in range(0, len(data) - self.window + 1, _SCANNED_AT_ONCE))
+        windows, places, anchors = map(np.concatenate, zip(*moves))
+        first = run_starts(anchors)
+        last = np.append(first[1:], len(anchors)) - 1
+        return windows[first], anchors[first], places[first] != places[last]
+
+    def _moves(self, data: np.ndarray, start: int) -> tuple[np.ndarray, ...]:
+        """The windows from `start` on at which another substring becomes the lowest, its place and its hash."""
+        hashes = self._hashes(data[start : start + len(self.positions)])
         placed = hashes & ~self.position_mask | self.positions[: len(hashes)]
         lowest = _sliding_minimum(placed, self.window - self.anchor_length + 1)
-        moves = run_starts(lowest)
-        anchors = hashes[lowest[moves] & self.position_mask].view(np.int64)
-        changes = np.append(run_starts(anchors), len(moves))
-        bounds = np.append(moves, len(lowest))[changes].astype(np.int32) + start
-        return bounds[:-1], bounds[1:] - 1, anchors[changes[:-1]], changes[1:] - changes[:-1] > 1
+        windows = run_starts(lowest)
+        places = (lowest[windows] & self.position_mask).view(np.int64)
+        return windows + start, places + start, hashes[places].view(np.int64)
 
     def _hashes(self, data: np.ndarray) -> np.ndarray:
         """A polynomial hash of every substring of the anchor's length, from differences of prefix sums."""

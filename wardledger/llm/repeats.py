@@ -26,8 +26,8 @@ from wardledger.llm.bwt import LARGEST_BLOCK, repeated_windows
 from wardledger.llm.frames import attach, document_key, let, stored, whole_text
 from wardledger.storage import release
 
-# Small homes are indexed together, in blocks that still fit the processor's cache.
-_BLOCK_BYTES = 1 << 17
+# Small homes are indexed together. Blocks under 64 KiB fit the processor's cache and sort in fewer steps.
+_BLOCK_BYTES = 56 << 10
 
 
 def remove_repeats(docs: DataFrame, min_length: int = 200, home_bytes: int = 1 << 20) -> DataFrame:
