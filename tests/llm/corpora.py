@@ -39,7 +39,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
 
 
 def documents(spark: SparkSession, rows: Iterable[Sequence], *clashing: str, more: str = "") -> DataFrame:
-    """Rows of `doc_id`, `text` and the DDL columns in `more`, with the `BYSTANDERS` and other columns to get in the way."""
+    """Rows of `doc_id`, `text` and the DDL columns in `more`, with the `BYSTANDERS` and `clashing` columns added."""
     docs = literal_rows(spark, rows, f"doc_id long, text string{more and ', '}{more}").repartition(3)
     return docs.select("*", *(F.lit("mine").alias(name) for name in (*BYSTANDERS, *clashing)))
 

@@ -21,7 +21,8 @@ def test_a_shortage_goes_to_siblings_before_cousins(spark):
     recipe = Recipe({"a": "web", "b": "web"}, Weights({"web": 3}), Weights({"xx": 0}), tokens=800, max_epochs=2)
 
     def budgets(tokens: int) -> dict:
-        return {(row.lang, row.source): row.budget for row in allocate_budgets(docs, replace(recipe, tokens=tokens)).collect()}
+        leaves = allocate_budgets(docs, replace(recipe, tokens=tokens)).collect()
+        return {(leaf.lang, leaf.source): leaf.budget for leaf in leaves}
 
     assert budgets(800) == {("en", "a"): 20, ("en", "b"): 530, ("de", "a"): 40, ("de", "b"): 10, ("en", "c"): 200}
     assert budgets(4000) == {("en", "a"): 20, ("en", "b"): 2000, ("de", "a"): 40, ("de", "b"): 10, ("en", "c"): 1930}

@@ -27,7 +27,8 @@ def test_each_stage_takes_effect(spark, sf_dir):
     lines = [line for row in trimmed for line in row.text.split("\n") if line.strip()]
     assert len(lines) == len(set(lines)) and all(row.n_chars == len(row.text) > 0 for row in trimmed)
     assert {row.doc_id for row in trimmed} < {row.doc_id for row in good}
-    assert set(distinct) < set(trimmed) and len({fingerprint(row.text.encode(), 3) for row in distinct}) == len(distinct)
+    assert set(distinct) < set(trimmed)
+    assert len({fingerprint(row.text.encode(), 3) for row in distinct}) == len(distinct)
     assert set(mixed) < set(distinct) and len(mixed) > len(set(mixed))
     digests = sorted((row.doc_id, sha256(row.text.encode()).hexdigest()) for row in mixed)
     assert sorted((row.doc_id, row.decoded_sha256) for row in tokenized) == digests

@@ -55,8 +55,8 @@ def rows():
 def test_links_connect_what_all_close_pairs_connect(spark, distance):
     random, values = Random(distance), [0, -1, -(2**63)]
     for _ in range(150):
-        flips = sum(1 << bit for bit in random.sample([0, 1, 2, 7, 19, 31, 32, 33, 40, 50, 61, 62], random.randint(1, 5)))
-        values.append(random.choice(values) ^ flips)
+        bits = random.sample([0, 1, 2, 7, 19, 31, 32, 33, 40, 50, 61, 62], random.randint(1, 5))
+        values.append(random.choice(values) ^ sum(1 << bit for bit in bits))
     links = link_fingerprints(literal_rows(spark, zip(set(values)), "fingerprint long"), distance).collect()
     assert components(values, links) == components(values, close_pairs(values, distance))
 
