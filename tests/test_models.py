@@ -1,6 +1,7 @@
 """Models are judged on cases that they did not learn from, and must cope with odd rows and with none."""
 
 from datetime import date
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -167,6 +168,20 @@ def test_suggestions_ignore_case_and_repeated_exams(spark, hospital):
     assert sorted(suggest_diagnosis_code(spark, source).collect()) == [(3, None, "B"), (4, None, "A")]
 
 
+def test_the_rarest_of_very_many_words_decides_a_code(spark, hospital):
+    # The reasons are made up: 21,952 words under A, and one that sorts after them all under B.
+    common = " ".join(map("".join, product("abcdefghijklmnopqrstuvwxyzàá", repeat=3)))
+    cases = [("A", common), ("A", common), ("B", "ỹỹỹỹ"), (None, "ỹỹỹỹ"), (None, "abc")]
+    source = hospital(
+        encounters=[
+            {"encounter_id": key, "exam_chart_id": key, "main_icd10": code, "admitted_at": "2025-01-01"}
+            for key, (code, _) in enumerate(cases)
+        ],
+        exams=[{"chart_id": key, "visit_reason": reason} for key, (_, reason) in enumerate(cases)],
+    )
+    assert sorted(suggest_diagnosis_code(spark, source).collect()) == [(3, None, "B"), (4, None, "A")]
+
+
 def test_bills_under_a_wrong_diagnosis_rank_high(spark, history):
     tables = open_tables(spark, history)
     [(commonest,)] = answer(history, "visits", "SELECT mode(main_icd10) FROM visits")

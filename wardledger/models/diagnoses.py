@@ -2,54 +2,80 @@
 
 from datetime import date
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.defaults import TRAINING_CUTOFF
 from wardledger.functions.dates import day_literal, is_real, to_day
 from wardledger.functions.text import is_filled
-from wardledger.operators.skew import join_parent
+from wardledger.operators.groups import first_per_group
+from wardledger.operators.joins import semi_join
+from wardledger.operators.skew import join_parent, with_known_size
 from wardledger.sources.tables import Source, open_tables
 from wardledger.storage import materialize
 
 _WORD = r"[\p{L}\p{M}]+"
-# The model holds a weight per code and word, so it knows only this many of the commonest words.
-_VOCABULARY_SIZE = 1 << 14
 _SMOOTHING = 0.1
+# Decimals add up alike in any order, so that ties do not depend on the partitioning.
+_EXACT_SUM = "decimal(18, 12)"
 
 
 def chart_words(exams: DataFrame) -> DataFrame:
-    """The distinct lower-case `words` of all visit reasons, for each chart that has a reason."""
+    """Each chart's distinct lower-case `word`s, one per row. A reason without any word gives a null."""
     word = F.explode_outer(F.regexp_extract_all(F.lower("visit_reason"), F.lit(_WORD), 0))
-    words = exams.where(is_filled("visit_reason")).select("chart_id", word.alias("word"))
-    return words.groupBy("chart_id").agg(F.collect_set("word").alias("words"))
+    return exams.where(is_filled("visit_reason")).select("chart_id", word.alias("word")).distinct()
 
 
 def suggest_diagnosis_code(spark: SparkSession, source: Source, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """Suggest a code for uncoded encounters and those admitted from `cutoff` on, by naive Bayes.
 
-    The model learns from the coded encounters before `cutoff` which words go with which code.
+    The model is a table of how often each word went with each code before `cutoff`, so it knows every
+    word. A case that has none of them gets the commonest code.
     """
     tables = open_tables(spark, source)
-    words = chart_words(tables.exams).withColumnRenamed("chart_id", "exam_chart_id")
+    words = materialize(chart_words(tables.exams))
     recorded = F.nullif("main_icd10", F.lit(""))
     teaches = recorded.isNotNull() & (to_day("admitted_at") < day_literal(cutoff))
-    described = join_parent(tables.encounters.where(is_real("admitted_at")), words, "exam_chart_id", "inner")
-    cases = described.select("encounter_id", recorded.alias("recorded_icd10"), "words", teaches.alias("teaches"))
-    cases = materialize(cases)
-    suggested = _suggest(cases.where("teaches"), cases.where(~F.col("teaches")))
-    return suggested.select("encounter_id", "recorded_icd10", "suggested_icd10")
-
-
-def _suggest(training: DataFrame, scored: DataFrame) -> DataFrame:
-    if training.isEmpty():
-        return scored.withColumn("suggested_icd10", F.lit(None).cast("string"))
-    usage = training.select(F.explode("words").alias("word")).groupBy("word").count()
-    vocabulary = [row.word for row in usage.orderBy(F.desc("count"), "word").take(_VOCABULARY_SIZE)]
-    counter = CountVectorizerModel.from_vocabulary(vocabulary or [""], inputCol="words", outputCol="features")
-    codes = StringIndexer(inputCol="recorded_icd10", outputCol="label", stringOrderType="alphabetAsc").fit(training)
-    model = NaiveBayes(smoothing=_SMOOTHING).fit(codes.transform(counter.transform(training)))
-    decoder = IndexToString(inputCol="prediction", outputCol="suggested_icd10", labels=codes.labelsArray[0])
-    return decoder.transform(model.transform(counter.transform(scored)))
+    admitted = tables.encounters.where(is_real("admitted_at")).select(
+        "encounter_id", F.col("exam_chart_id").alias("chart_id"), recorded.alias("code"), teaches.alias("teaches")
+    )
+    cases = materialize(semi_join(admitted, words, ["chart_id"]))
+
+    training, scored = cases.where("teaches"), cases.where(~F.col("teaches"))
+    priors = training.groupBy("code").agg(F.count("*").alias("cases"))
+    commonest = priors.orderBy(F.desc("cases"), "code").first()
+    likeliest = _likeliest_codes(semi_join(words, scored, ["chart_id"]), _word_evidence(training, words, priors))
+    suggested = F.coalesce("likeliest", F.lit(commonest and commonest.code)).alias("suggested_icd10")
+    answered = join_parent(scored, likeliest, "chart_id")
+    return answered.select("encounter_id", F.col("code").alias("recorded_icd10"), suggested)
+
+
+def _word_evidence(training: DataFrame, words: DataFrame, priors: DataFrame) -> DataFrame:
+    """Logarithms for each `word` and `code` that went together.
+
+    `prior` is the code's frequency, `unseen` the likelihood of a word that never went with it, and `gain`
+    how much likelier this word is than that.
+    """
+    per_chart = training.groupBy("chart_id", "code").count()
+    uses = join_parent(words, per_chart, "chart_id", "inner").dropna(subset="word")
+    counts = materialize(uses.groupBy("word", "code").agg(F.sum("count").alias("count")))
+    vocabulary = counts.select("word").distinct().count()
+    codes = counts.groupBy("code").agg(F.sum("count").alias("words")).join(priors, "code")
+    evidence = join_parent(counts, with_known_size(codes), "code").select(
+        "word",
+        "code",
+        F.log("cases").alias("prior"),
+        F.log(_SMOOTHING / (F.col("words") + _SMOOTHING * vocabulary)).alias("unseen"),
+        F.log1p(F.col("count") / _SMOOTHING).cast(_EXACT_SUM).alias("gain"),
+    )
+    return materialize(evidence)
+
+
+def _likeliest_codes(words: DataFrame, evidence: DataFrame) -> DataFrame:
+    """Each chart's `likeliest` code among those that went with any of its words; the smallest of equals."""
+    known = semi_join(words, evidence, ["word"]).groupBy("chart_id").agg(F.count("*").alias("known"))
+    matched = join_parent(words, evidence, "word", "inner")
+    gains = matched.groupBy("chart_id", "code", "prior", "unseen").agg(F.sum("gain").alias("gain"))
+    score = F.col("prior") + F.col("known") * F.col("unseen") + F.col("gain")
+    best = first_per_group(gains.join(known, "chart_id"), ["chart_id"], [score.desc(), "code"])
+    return best.select("chart_id", F.col("code").alias("likeliest"))
