@@ -1,15 +1,36 @@
 """Boundary cases of the audits, and the totals in which they must agree with the reports."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from wardledger import open_tables
-from wardledger.audits.charges import reversal_matching, unit_price_outliers
-from wardledger.audits.revenue import revenue_payment_tie_out
-from wardledger.audits.sources import quarantine_lines
+from tests.compare import assert_same_rows
+from wardledger import Period, open_tables
+from wardledger.audits.charges import invoice_reconciliation, reversal_matching, unit_price_outliers
+from wardledger.audits.coverage import call_list_exclusions, unreported_charges
+from wardledger.audits.revenue import revenue_double_count_audit, revenue_payment_tie_out, sales_ownership_gaps
+from wardledger.audits.sources import broken_reference_audit, quarantine_lines
+from wardledger.plans.followup import followup_rows
 from wardledger.plans.payment import payment_service_ledger
+from wardledger.plans.revenue import service_ledger
+
+SECOND_HALF = Period(date(2025, 7, 1), date(2025, 12, 31))
+# A made-up referrer whom nobody owns in January, Mai from February, and Tú as well from March.
+OWNERSHIP = {
+    "lookups": [
+        {"kind": "referrer", "entry_id": 1, "entry_code": "C1", "parent_id": 1},
+        {"kind": "referrer_group", "entry_id": 1, "entry_name": "Clinics"},
+    ],
+    "sales_assignments": [
+        {"referrer_code": "C1", "referrer_group": "Clinics", "sales_owner": owner, "valid_from": start}
+        for owner, start in (("Mai", "2025-02-01"), ("Tú", "2025-03-01"))
+    ],
+    "encounters": [
+        {"encounter_id": month, "admitted_at": date(2025, month, 1), "referrer_id": 1, "patient_name": "An"}
+        for month in (1, 2, 3)
+    ],
+}
 
 
 def test_no_charge_is_taken_back_twice(spark, hospital):
@@ -41,3 +62,52 @@ def test_invoice_discounts_explain_the_whole_gap_between_the_reports(spark, odd_
     assert explained == pytest.approx([row.report_revenue for row in rows])
     ledger = payment_service_ledger(spark, odd_folder).agg(F.count("*"), F.sum("revenue")).first()
     assert ledger == (sum(row.line_count for row in rows), sum(row.payment_revenue for row in rows))
+
+
+def test_reported_charges_are_the_lines_of_the_report_counted_once(spark, odd_folder):
+    tables = open_tables(spark, odd_folder)
+    fates = dict(unreported_charges(spark, tables, SECOND_HALF).groupBy("fate").sum("line_count").collect())
+    once = service_ledger(spark, tables.replacing(receptions=tables.receptions.limit(0)), SECOND_HALF)
+    assert fates["reported"] == once.count() and fates["outside_period"] > 0
+    assert sum(fates.values()) == tables.service_lines.count()
+
+
+def test_callable_encounters_are_those_of_the_list_that_were_admitted_in_the_period(spark, data_dir):
+    tables = open_tables(spark, str(data_dir / "sf0.01"))
+    fates = dict(call_list_exclusions(spark, tables, SECOND_HALF).groupBy("fate").sum("encounter_count").collect())
+    listed = followup_rows(tables, SECOND_HALF).where(F.col("visit_day").between("2025-07-01", "2025-12-31"))
+    assert fates["callable"] == listed.select("encounter_id").distinct().count() and fates["excluded_chart"] > 0
+    assert sum(fates.values()) == tables.encounters.count()
+
+
+def test_check_ins_and_owners_multiply(spark, hospital):
+    line = {"quantity": 1, "total": 10, "other_funding": 0, "referrer_id": 1, "performed_at": "2025-03-02"}
+    source = hospital(
+        **OWNERSHIP,
+        service_lines=[line | {"encounter_id": key} for key in (1, 3)],
+        receptions=[{"encounter_id": 3, "received_at": "2025-03-02"}] * 3,
+    )
+    months = sorted(revenue_double_count_audit(spark, source).collect())
+    assert [row[1:] for row in months] == [(1, 1, 0, 0, 10, 10), (1, 6, 1, 1, 10, 60)]
+
+
+def test_an_encounter_needs_exactly_one_owner(spark, hospital):
+    gaps = sales_ownership_gaps(spark, hospital(**OWNERSHIP)).select("encounter_id", "finding", "owners")
+    assert sorted(gaps.collect()) == [(1, "unowned", None), (3, "contested", "Mai; Tú")]
+
+
+def test_unset_references_are_not_orphans(spark, hospital):
+    source = hospital(charts=[{"chart_id": 1}], exams=[{"chart_id": key} for key in (1, 0, None, 8, 8, 9)])
+    links = {row[:2]: row[2:] for row in broken_reference_audit(spark, source).collect()}
+    assert links.pop(("exams", "chart_id")) == (6, 2, 3, 2)
+    assert list(links.values()) == [(0, 0, 0, 0)] * 12
+
+
+def test_each_way_in_which_an_invoice_can_fail_to_add_up(spark, hospital):
+    receipt = {"invoice_type": 1, "invoice_total": 20}
+    source = hospital(
+        invoices=[receipt | {"invoice_id": key, "cancelled": int(key > 3)} for key in (1, 2, 3, 4, 5)],
+        service_lines=[{"invoice_id": key, "patient_amount": 10} for key in (0, 1, 1, 2, 4, 6)],
+    )
+    expected = [(2, "total_differs"), (3, "no_lines"), (4, "invalid_invoice"), (6, "missing_invoice")]
+    assert_same_rows(invoice_reconciliation(spark, source).select("invoice_id", "finding").collect(), expected)

@@ -3,22 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardledger.functions.dates import is_real, month_start
+from wardledger import rules
+from wardledger.defaults import REPORTING_YEAR
+from wardledger.functions.dates import in_period, is_real, month_start
 from wardledger.functions.labels import first_label
 from wardledger.functions.money import is_charged, line_net, sum_or_zero
 from wardledger.functions.text import is_filled
+from wardledger.operators.joins import mark_exists
 from wardledger.operators.lookups import lookup_referral
 from wardledger.operators.skew import join_parent, with_known_size
+from wardledger.periods import Period
 from wardledger.plans.encounters import is_test_patient
 from wardledger.plans.followup import is_health_check, with_diagnosis_labels
 from wardledger.plans.services import excluded_charts
 from wardledger.sources.tables import Source, open_tables
 
 
-def unreported_charges(spark: SparkSession, source: Source) -> DataFrame:
+def unreported_charges(spark: SparkSession, source: Source, period: Period = REPORTING_YEAR) -> DataFrame:
     """Each service month's lines and their net, by the first reason that keeps them out of the revenue report.
 
-    Lines without one have the fate `reported`, so the rows add up to the whole table.
+    Lines without one have the fate `reported`: they are the period's service lines, counted once.
+    So the rows add up to the whole table.
     """
     tables = open_tables(spark, source)
     stored = tables.service_lines
@@ -38,24 +43,33 @@ def unreported_charges(spark: SparkSession, source: Source) -> DataFrame:
         "test_patient": is_test_patient(),
         "excluded_chart": F.col("chart_excluded"),
         "no_admission_day": ~is_real("admitted_at"),
+        "outside_period": ~in_period("admitted_at", period),
     }
     per_fate = monthly.groupBy("month_start", first_label(reasons, "reported").alias("fate"))
     return per_fate.agg(F.sum("lines").alias("line_count"), sum_or_zero("net").alias("net"))
 
 
-def call_list_exclusions(spark: SparkSession, source: Source) -> DataFrame:
+def call_list_exclusions(spark: SparkSession, source: Source, period: Period = REPORTING_YEAR) -> DataFrame:
     """Each admission month's encounters and patients, by the first reason that they may not be called.
 
     It shows how many patients customer care never hears of only because a referrer or a diagnosis
-    was not entered. Encounters without a reason have the fate `callable`.
+    was not entered. Encounters without a reason have the fate `callable`: they are those on the
+    period's call list that were admitted in it.
     """
     tables = open_tables(spark, source)
     described = lookup_referral(with_diagnosis_labels(tables.encounters), tables.lookups)
+    booked = {"booked": in_period("created_at", period)}
+    described = mark_exists(described, tables.appointments, "encounter_id", booked, tables.encounters)
+    exam_charts = tables.charts.withColumnRenamed("chart_id", "exam_chart_id")
+    excluded = {"chart_excluded": F.col("status") == rules.EXCLUDED_CHART_STATUS}
+    described = mark_exists(described, exam_charts, "exam_chart_id", excluded, tables.encounters)
     reasons = {
+        "outside_period": ~in_period("admitted_at", period).eqNullSafe(True),
         "no_phone": ~is_filled("phone").eqNullSafe(True),
         "health_check": is_health_check(),
         "no_referrer_group": F.isnull("referrer_group"),
         "no_diagnosis": F.isnull("main_diagnosis"),
+        "excluded_chart": F.col("chart_excluded") & ~F.col("booked"),
     }
     fate = first_label(reasons, "callable")
     per_fate = described.groupBy(month_start("admitted_at").alias("month_start"), fate.alias("fate"))

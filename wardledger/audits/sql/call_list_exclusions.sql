@@ -1,8 +1,10 @@
--- uses: followup_contacts, referrers
+-- uses: patient_followup, followup_contacts, referrers
 SELECT
     date_trunc('month', admitted_at)::DATE AS month_start,
     CASE
-        WHEN encounter_id IN (SELECT encounter_id FROM followup_contacts) THEN 'callable'
+        WHEN year(admitted_at) IS DISTINCT FROM 2025 THEN 'outside_period'
+        WHEN encounter_id IN (SELECT encounter_id FROM patient_followup) THEN 'callable'
+        WHEN encounter_id IN (SELECT encounter_id FROM followup_contacts) THEN 'excluded_chart'
         WHEN coalesce(trim(phone, ' '), '') = '' THEN 'no_phone'
         WHEN contains(lower(referrer_group), 'khám sức khỏe') THEN 'health_check'
         WHEN lower(main_icd10 || '-' || main_diagnosis) = 'z00.0-khám sức khỏe tổng quát' THEN 'health_check'

@@ -8,6 +8,7 @@ SELECT
         WHEN contains(patient_name, 'TEST') THEN 'test_patient'
         WHEN status = 0 OR discharge_type = 7 THEN 'excluded_chart'
         WHEN admitted_at IS NULL THEN 'no_admission_day'
+        WHEN year(admitted_at) <> 2025 THEN 'outside_period'
         ELSE 'reported'
     END AS fate,
     count(*) AS line_count,
