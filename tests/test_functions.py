@@ -73,3 +73,8 @@ def test_the_portal_can_reverse_an_encrypted_token(evaluate):
     key = "made-up test key"
     decoded = F.aes_decrypt(F.unhex(aes_token(F.lit("42"), key)), F.lit(key), F.lit("ECB"))
     assert evaluate(decoded.cast("string")) == ["42"]
+
+
+def test_a_bill_is_unpaid_only_without_a_cashier_time_or_at_the_first_instant(evaluate):
+    times = [None, "0001-01-01 00:00:00", "0001-01-01 00:00:01", "2001-01-01", "2025-03-05"]
+    assert evaluate(*(labels.cashed_status(time(value)) for value in times)) == ["Chưa nộp"] * 2 + ["Đã nộp"] * 3

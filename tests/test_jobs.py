@@ -17,6 +17,7 @@ from wardledger.operators.calendar import calendar_days
 from wardledger.plans.custom import sql_report
 from wardledger.sinks.keyed import KeyedTable
 from wardledger.sinks.target import TargetTable
+from wardledger.sources.database import Database
 from wardledger.sql_texts import SqlTexts
 
 RUN_DAY = date(2026, 1, 5)
@@ -141,3 +142,24 @@ def test_contact_versions_continue_across_slices_of_one_patient(spark, odd_folde
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         history = patient_contact_history(spark, odd_folder)
     assert_matches_sql(history, SqlTexts().statement("patient_contact_history"), odd_folder)
+
+
+def test_a_job_hands_its_target_over_and_reports_the_load_even_if_that_fails(spark, hospital, tmp_path, monkeypatch):
+    copied = []
+
+    def copy(database, rows, relation, batch_rows):
+        if relation == "missing":
+            raise OSError("no such relation")
+        copied.append((relation, rows.count(), batch_rows))
+
+    monkeypatch.setattr(Database, "write", copy)
+    hand_over = {"export_to": f"{tmp_path}/sheets", "batch_rows": 3}
+    jobs = [
+        ReportJob(name, one_row_per_day, f"{tmp_path}/{name}", copy_to=(Database("jdbc:made-up"), name), **hand_over)
+        for name in ("days", "missing")
+    ]
+    outcomes = run_reports(spark, hospital(), jobs, RUN_DAY)
+    assert [(outcome.status, outcome.rows_loaded) for outcome in outcomes] == [("ok", 5), ("failed", 5)]
+    assert copied == [("days", 5, 3)]
+    sheets = [file.read_text().split()[1:] for file in sorted(tmp_path.glob("sheets/edition-000001/*.csv"))]
+    assert sheets == [["2026-01-01", "2026-01-02", "2026-01-03"], ["2026-01-04", "2026-01-05"]]

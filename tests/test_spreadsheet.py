@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from wardledger.sinks.editions import latest_edition, superseded_editions
 from wardledger.sinks.spreadsheet import describe_chunks, export_chunked, export_csv, export_target, read_csv
 from wardledger.sinks.target import TargetTable
 from wardledger.sources.literals import literal_rows
@@ -61,6 +62,13 @@ def test_an_export_holds_no_file_of_an_earlier_one(spark, tmp_path):
     assert records(export_chunked(spark.range(1), str(tmp_path), ["id"], 2)) == [[["id"], ["0"]]]
 
 
+def test_an_earlier_export_is_listed_as_superseded_and_other_files_are_left_alone(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("not the library's")
+    first, second = (export_chunked(spark.range(rows), str(tmp_path), ["id"], 2) for rows in (9, 1))
+    assert sorted(map(str, tmp_path.iterdir())) == [first, second, str(tmp_path / "notes.txt")]
+    assert (superseded_editions(spark, str(tmp_path)), latest_edition(spark, str(tmp_path))) == ([first], second)
+
+
 def test_a_target_is_exported_in_the_order_of_its_loads(spark, tmp_path):
     target = TargetTable(spark, str(tmp_path / "target"))
     day = F.expr("TIMESTAMP_NTZ '0001-01-01 10:00:00'").alias("day")

@@ -62,8 +62,11 @@ def _job(
     /,
     report: str | None = None,
     sql_file: str | None = None,
-    **options: str,
+    copy_to: dict | None = None,
+    **options: object,
 ) -> ReportJob:
+    if copy_to:
+        options["copy_to"] = _destination(**copy_to)
     if sql_file:
         return ReportJob(name, partial(sql_file_report, sql_file=folder / sql_file), **options)
     if (report or name) not in reports:
@@ -71,6 +74,10 @@ def _job(
     return ReportJob(name, reports[report or name], **options)
 
 
+def _destination(relation: str, **connection: object) -> tuple[Database, str]:
+    return Database(**connection), relation
+
+
 def _with_environment(value):
     if isinstance(value, dict):
         return {key: _with_environment(item) for key, item in value.items()}

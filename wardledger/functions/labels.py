@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardledger import rules
 from wardledger.functions.columns import ColumnOrName, as_column
+from wardledger.functions.dates import midnight
 
 
 def first_label(tests: Mapping[str, Column], default: str | None = None) -> Column:
@@ -55,6 +56,11 @@ def paid_status(flag: ColumnOrName) -> Column:
     return decode_labels(flag, {rules.PAID: (rules.YES,)}, rules.UNPAID)
 
 
+def cashed_status(cashed_at: ColumnOrName = "cashed_at") -> Column:
+    """Whether accounting sees a pharmacy bill as paid: unless its time is null or the very first instant of year 1."""
+    return first_label({rules.PAID: as_column(cashed_at) != midnight(rules.UNSET_DAY)}, rules.UNPAID)
+
+
 def classify_visit(checkins: ColumnOrName, retail: ColumnOrName) -> Column:
     """Tell a retail sale from a line with, or without, a check-in on its day."""
     tests = {rules.RETAIL_VISIT: as_column(retail), rules.CHECKED_IN_VISIT: as_column(checkins) > 0}

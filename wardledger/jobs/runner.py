@@ -15,7 +15,9 @@ from wardledger.plans.followup import EXAMPLE_LINKS, ResultLinks, followup_repor
 from wardledger.plans.payment import payment_report
 from wardledger.plans.revenue import BY_TREATING_DOCTOR, revenue_report
 from wardledger.sinks.loads import load_append, load_clear_columns, load_overwrite
+from wardledger.sinks.spreadsheet import BATCH_ROWS, export_target
 from wardledger.sinks.target import TargetTable
+from wardledger.sources.database import Database
 from wardledger.sources.literals import literal_rows
 from wardledger.sources.tables import Source, Tables, open_tables
 from wardledger.storage import output_path
@@ -39,10 +41,11 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class ReportJob:
-    """A report, the period it covers and how it is loaded.
+    """A report, the period it covers, how it is loaded and to whom it is handed over.
 
     `clear_from` and `clear_to` narrow the columns that `CLEAR_COLUMNS` blanks. An unknown load
-    strategy counts as `OVERWRITE`.
+    strategy counts as `OVERWRITE`. After the load, the whole target is written under the folder
+    `export_to` as CSV files, and copied to the database and relation `copy_to`, `batch_rows` at a time.
     """
 
     name: str
@@ -52,6 +55,9 @@ class ReportJob:
     load_strategy: str = OVERWRITE
     clear_from: str | None = None
     clear_to: str | None = None
+    export_to: str | None = None
+    copy_to: tuple[Database, str] | None = None
+    batch_rows: int = BATCH_ROWS
 
 
 @dataclass(frozen=True)
@@ -77,13 +83,27 @@ def built_in_reports(links: ResultLinks = EXAMPLE_LINKS, open_end: date | None =
 
 
 def run_report(tables: Tables, job: ReportJob, run_day: date) -> int:
-    """Compute and load one report, and return its number of rows. An error leaves the target as it was."""
-    period = resolve_period(job.period_strategy, run_day)
-    loaded = _loader(job)(job.build(tables, period), TargetTable(tables.spark, job.target))
+    """Compute, load and hand over one report, and return its number of rows. A load is all or nothing."""
+    target = TargetTable(tables.spark, job.target)
+    loaded = _load(tables, job, resolve_period(job.period_strategy, run_day), target)
+    _hand_over(job, target)
+    return loaded
+
+
+def _load(tables: Tables, job: ReportJob, period: Period, target: TargetTable) -> int:
+    loaded = _loader(job)(job.build(tables, period), target)
     _log.info("%s: loaded %d rows for %s", job.name, loaded, period)
     return loaded
 
 
+def _hand_over(job: ReportJob, target: TargetTable) -> None:
+    if job.export_to:
+        _log.info("%s: exported to %s", job.name, export_target(target, job.export_to, job.batch_rows))
+    if job.copy_to:
+        database, relation = job.copy_to
+        database.write(target.read(), relation, job.batch_rows if job.batch_rows > 0 else BATCH_ROWS)
+
+
 def _loader(job: ReportJob) -> Callable[[DataFrame, TargetTable], int]:
     loaders = {
         OVERWRITE: load_overwrite,
@@ -114,15 +134,17 @@ def run_reports(
 
 def _attempt(tables: Tables, job: ReportJob, run_day: date) -> RunOutcome:
     period = resolve_period(job.period_strategy, run_day)
-    held = 0
+    loaded = held = 0
     try:
         target = TargetTable(tables.spark, job.target)
         held = target.row_count()
-        loaded = run_report(tables, job, run_day)
-        return RunOutcome(job, period, loaded, target.row_count(), None)
+        loaded = _load(tables, job, period, target)
+        held = target.row_count()
+        _hand_over(job, target)
+        return RunOutcome(job, period, loaded, held, None)
     except Exception as error:
-        _log.exception("%s: failed for %s; its target is unchanged", job.name, period)
-        return RunOutcome(job, period, 0, held, error)
+        _log.exception("%s: failed for %s with %d rows loaded", job.name, period, loaded)
+        return RunOutcome(job, period, loaded, held, error)
 
 
 def run_log(spark: SparkSession, outcomes: Sequence[RunOutcome]) -> DataFrame:

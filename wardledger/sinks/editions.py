@@ -38,9 +38,19 @@ def latest_edition(spark: SparkSession, root: str) -> str | None:
     return folder.child(_name(number)) if number else None
 
 
+def superseded_editions(spark: SparkSession, root: str) -> list[str]:
+    """All editions but the latest, for a retention policy to dispose of. Other entries of `root` are not listed."""
+    folder = Folder(spark, root)
+    return [folder.child(_name(number)) for number in _numbers(folder)[:-1]]
+
+
 def _latest_number(folder: Folder) -> int:
+    return max(_numbers(folder), default=0)
+
+
+def _numbers(folder: Folder) -> list[int]:
     numbers = (name.removeprefix(_PREFIX) for name in folder.names() if name.startswith(_PREFIX))
-    return max((int(number) for number in numbers if number.isdigit()), default=0)
+    return sorted(int(number) for number in numbers if number.isdigit())
 
 
 def _name(number: int) -> str:

@@ -64,12 +64,19 @@ def age_bands(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def paid_statuses(spark: SparkSession, source: Source) -> DataFrame:
-    """Whether the revenue report shows each encounter's services, and its medicines, as paid."""
-    return open_tables(spark, source).encounters.select(
+    """What counts as paid, by the three rules.
+
+    The revenue report judges an encounter's services and its medicines by two flags of the encounter.
+    Accounting judges each pharmacy bill by its cashier time; those rows have a `bill_id`.
+    """
+    tables = open_tables(spark, source)
+    encounters = tables.encounters.select(
         "encounter_id",
         labels.paid_status("paid_flag").alias("service_status"),
         labels.paid_status("approved_flag").alias("pharmacy_status"),
     )
+    bills = tables.pharmacy_bills.select("encounter_id", "bill_id", labels.cashed_status().alias("bill_status"))
+    return encounters.unionByName(bills, allowMissingColumns=True)
 
 
 def bill_visit_kinds(spark: SparkSession, source: Source) -> DataFrame:
