@@ -6,9 +6,9 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 from wardledger import build_session
-from wardledger.operators.skew import HOT_KEY_ROWS, SMALL_TABLE_BYTES
+from wardledger.operators.skew import HOT_KEY_ROWS
 
-LARGE_TABLE_SETTINGS = {"spark.sql.autoBroadcastJoinThreshold": "-1", SMALL_TABLE_BYTES: "0", HOT_KEY_ROWS: "20"}
+LARGE_TABLE_SETTINGS = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS: "20"}
 
 
 def start_test_session() -> SparkSession:

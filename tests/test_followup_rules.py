@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from wardledger import Period, open_tables
@@ -56,6 +57,18 @@ def test_each_encounter_is_in_one_cohort(spark, hospital):
     assert calls.collect() == [(1, "2025-05-01", "Ward--"), (2, "2025-06-01", "Ward")]
 
 
+def test_the_stored_list_is_in_order_of_visit_day_and_encounter_with_unknown_days_last(spark, hospital, tmp_path):
+    days = {1: None, 2: "2025-03-20", 3: "2025-03-02", 4: "2025-03-09", 5: "2025-03-02", 6: "2024-12-01"}
+    source = hospital(
+        lookups=LOOKUPS,
+        encounters=[CALLABLE | {"encounter_id": key, "admitted_at": day} for key, day in days.items()],
+        appointments=[{"encounter_id": key, "created_at": "2025-03-25"} for key in (1, 2, 5, 6)],
+    )
+    patient_followup(spark, source, MARCH, target=str(tmp_path))
+    files = [pq.read_table(file)["encounter_id"].to_pylist() for file in sorted(tmp_path.rglob("*.parquet"))]
+    assert sum(files, []) == [6, 3, 5, 4, 2, 1]
+
+
 def test_an_appointment_with_two_charts_fails_the_run_and_keeps_the_old_list(spark, hospital, tmp_path):
     target = TargetTable(spark, str(tmp_path))
     target.replace(spark.range(3))

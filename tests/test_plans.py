@@ -11,9 +11,13 @@ from wardledger import open_tables
 from wardledger.analytics.revenue import sales_owner_monthly_revenue
 from wardledger.defaults import REPORTING_YEAR, SCHEDULED_RUN_DAY
 from wardledger.jobs.runner import DEFAULT_REPORTS, built_in_reports
-from wardledger.operators.skew import SMALL_TABLE_BYTES
 from wardledger.periods import Period, resolve_period
+from wardledger.plans import followup, revenue
+from wardledger.plans.narrowing import narrow_for_revenue
+from wardledger.plans.payment import payment_report, selected_activity
 from wardledger.plans.treatments import first_treatment_per_chart
+from wardledger.sources.literals import literal_rows
+from wardledger.sources.ranges import covering_ranges, in_ranges
 
 
 def scans(plan: str, table: str) -> list[str]:
@@ -24,6 +28,13 @@ def scans(plan: str, table: str) -> list[str]:
     ]
 
 
+def without_narrowing(name: str, tables, period: Period) -> list:
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(revenue, "narrow_for_revenue", lambda whole, *_, **__: whole)
+        patch.setattr(followup, "narrow_for_followup", lambda whole, _: whole)
+        return built_in_reports()[name](tables, period).collect()
+
+
 @pytest.mark.parametrize("name", DEFAULT_REPORTS)
 def test_reports_use_only_equi_joins_and_no_python_or_single_partition(spark, odd_folder, name):
     plan = plan_of(built_in_reports()[name](open_tables(spark, odd_folder), REPORTING_YEAR))
@@ -53,19 +64,75 @@ def test_the_period_and_the_needed_columns_reach_the_scans(spark, odd_folder):
 @pytest.mark.parametrize("day", [date(2025, 12, 3), date(2025, 12, 4)])
 def test_narrowing_loses_no_row_when_ids_are_in_no_order(spark, odd_folder, name, day):
     tables = open_tables(spark, odd_folder)
-    with session_settings(spark, {SMALL_TABLE_BYTES: "0"}):
-        narrowed = built_in_reports()[name](tables, Period(day, day))
-    assert_same_rows(narrowed.collect(), built_in_reports()[name](tables, Period(day, day)).collect())
+    narrowed = built_in_reports()[name](tables, Period(day, day))
+    assert_same_rows(narrowed.collect(), without_narrowing(name, tables, Period(day, day)))
 
 
 @pytest.mark.parametrize("name", ["revenue_detail", "patient_followup"])
 def test_a_short_period_skips_other_encounters_at_the_scan_and_loses_no_row(spark, data_dir, name):
     tables = open_tables(spark, str(data_dir / "sf0.01"))
     period = resolve_period(None, SCHEDULED_RUN_DAY)
-    with session_settings(spark, {SMALL_TABLE_BYTES: "0"}):
-        narrowed = built_in_reports()[name](tables, period)
+    narrowed = built_in_reports()[name](tables, period)
     assert all("GreaterThanOrEqual(encounter_id," in scan for scan in scans(plan_of(narrowed), "service_lines"))
-    assert_same_rows(narrowed.collect(), built_in_reports()[name](tables, period).collect())
+    assert_same_rows(narrowed.collect(), without_narrowing(name, tables, period))
+
+
+def test_ranges_cover_every_id_however_they_are_scattered(spark):
+    extremes = literal_rows(spark, [(None,), (0,), (-(2**63),), (2**63 - 1,)], "id long")
+    ids = spark.range(30_000).selectExpr("id * id * id - 1000000 AS id").union(extremes)
+    ranges = covering_ranges(ids, ids.limit(0).toDF("none"))
+    assert len(ranges["id"]) <= 16 and ids.where(in_ranges(ranges["id"])).count() == 30_003
+    assert ids.where(in_ranges(ranges["none"])).isEmpty()
+
+
+def test_a_stray_id_does_not_bring_other_parents_into_a_one_day_run(spark, hospital):
+    day, keys = date(2025, 3, 5), range(10**8, 10**8 + 1000)
+    needed = {keys[3], *keys[900:910]}
+    source = hospital(
+        encounters=[{"encounter_id": key, "admitted_at": day if key in needed else "2025-01-01"} for key in keys],
+        service_lines=[{"encounter_id": key, "chart_id": key, "invoice_id": key} for key in keys],
+        charts=[{"chart_id": key} for key in keys],
+        invoices=[{"invoice_id": key} for key in keys],
+        treatments=[{"treatment_id": key, "chart_id": key, "treated_at": "2020-01-01"} for key in keys],
+    )
+    narrowed = narrow_for_revenue(open_tables(spark, source), Period(day, day))
+    for name in ("service_lines", "charts", "invoices", "treatments"):
+        assert {row[0] for row in narrowed[name].collect()} == needed
+
+
+def steps(plan: str, kind: str) -> list[str]:
+    return [step for step in plan.split("\n\n") if re.match(rf"\s*\(\d+\) \w*{kind}", step)]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_patient_texts_cross_no_chart_treatment_or_invoice_shuffle(spark, odd_folder):
+    shuffles = steps(plan_of(revenue.revenue_report(open_tables(spark, odd_folder), REPORTING_YEAR)), "Exchange")
+    by_parent = [step for step in shuffles if re.search(r"hashpartitioning\((chart|treatment|invoice)_id", step)]
+    assert by_parent and not any(re.search("patient_name|phone|address|_checkins", step) for step in by_parent)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_no_aggregate_over_the_charts_carries_their_texts(spark, odd_folder):
+    plan = plan_of(followup.followup_report(open_tables(spark, odd_folder), REPORTING_YEAR))
+    with_texts = [step for step in steps(plan, "Aggregate") if "lab_summary" in step]
+    assert with_texts and all("appointment_day" in step for step in with_texts)
+
+
+def test_the_payment_report_sums_only_the_lines_of_approved_and_pending_encounters(spark, hospital, odd_folder):
+    approvals = {1: "2025-03-05", 2: "2025-02-05", 3: None, 4: "2001-01-01"}
+    source = hospital(
+        encounters=[{"encounter_id": key, "approved_at": day} for key, day in approvals.items()],
+        service_lines=[{"encounter_id": key, "performed_at": "2019-01-01"} for key in approvals],
+        receptions=[{"encounter_id": key} for key in approvals],
+    )
+    march = Period(date(2025, 3, 1), date(2025, 3, 31))
+    for rows in selected_activity(open_tables(spark, source), march):
+        assert sorted(row.encounter_id for row in rows.collect()) == [1, 3, 4]
+
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(payment_report(open_tables(spark, odd_folder), march), "simple")
+    above_lines = plan[: plan.index("/service_lines.parquet")]
+    assert "LeftSemi" in above_lines[above_lines.rindex("partial_sum") :]
 
 
 def test_first_treatments_are_thinned_before_the_shuffle(spark, odd_folder):

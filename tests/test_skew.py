@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tests.compare import plan_of
 from tests.sessions import session_settings
+from wardledger import open_tables
+from wardledger.defaults import REPORTING_YEAR
+from wardledger.jobs.runner import DEFAULT_REPORTS, built_in_reports
 from wardledger.operators.skew import fits_broadcast, hot_keys, join_parent, repeat_rows, with_known_size
 from wardledger.plans.revenue import sort_ledger
 from wardledger.storage import materialize
@@ -32,10 +35,29 @@ def largest_partition(rows) -> int:
     return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
 
-def test_hot_keys_are_found_in_large_tables_only(spark, lines, request):
-    assert hot_keys(lines, "key") == []
-    request.getfixturevalue("as_if_large")
-    assert set(hot_keys(lines, "key")) == {7, None}
+def test_a_key_with_few_rows_is_not_hot_whatever_its_share(lines):
+    assert hot_keys(lines, "key") == {}
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_hot_keys_get_salts_in_proportion_to_their_rows(spark):
+    rows = spark.range(3200).selectExpr("if(id < 1600, -1, if(id < 2000, NULL, id div 50)) AS key")
+    assert hot_keys(rows, "key") == {-1: 64, None: 16}
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("name", DEFAULT_REPORTS)
+def test_a_report_samples_each_table_once_per_key(spark, odd_folder, monkeypatch, name):
+    kind, sampled = type(spark.range(0)), []
+    sample = kind.sample
+
+    def noting(rows, *arguments, **options):
+        sampled.append(rows.semanticHash())
+        return sample(rows, *arguments, **options)
+
+    monkeypatch.setattr(kind, "sample", noting)
+    built_in_reports()[name](open_tables(spark, odd_folder), REPORTING_YEAR)
+    assert len(set(sampled)) == len(sampled) > 0
 
 
 @pytest.mark.usefixtures("many_partitions")
@@ -74,6 +96,14 @@ def test_a_huge_number_of_copies_is_made_in_many_partitions(spark):
     assert largest_partition(copies) < 20_000
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_only_rows_with_many_copies_are_moved(spark):
+    rows = spark.range(0, 1000, 1, 4).withColumn("origin", F.floor(F.col("id") / 250))
+    copies = repeat_rows(rows, F.when(F.col("id") == 0, 50_000).otherwise(2), "copy", spread=True)
+    moved = copies.withColumn("now", F.spark_partition_id()).where("now != origin")
+    assert moved.select("id").distinct().collect() == [(0,)]
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_sorting_splits_copies_of_one_line(lines):
     ledger = lines.select(

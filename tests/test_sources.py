@@ -1,16 +1,17 @@
 import re
 from datetime import date
 from decimal import Decimal
+from functools import reduce
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrameReader, DataFrameWriter
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
 
 from tests.compare import assert_same_rows
-from tests.made_up import frame
+from tests.made_up import UNSET, frame
 from wardledger import Period, open_tables
 from wardledger.jobs.extracts import take_snapshot
+from wardledger.plans.revenue import revenue_report
 from wardledger.sinks.editions import latest_edition
 from wardledger.sources.database import Database
 from wardledger.sources.schemas import SCHEMAS, MissingColumnsError
@@ -71,39 +72,61 @@ def database():
     )
 
 
+def pretend_database(spark, monkeypatch, relations: dict) -> list[dict]:
+    """Answer JDBC reads from DataFrames, applying their predicates, and record what was asked for and sent."""
+    asked = []
+
+    def in_spark(sql: str) -> str:
+        return re.sub(r"\{ts (.*?)\}", r"TIMESTAMP_NTZ \1", sql).replace('"', "`")
+
+    def answer(reader, url, relation, predicates=(), **options):
+        if query := re.fullmatch(r"\(SELECT (.*) FROM (\S+) WHERE (.*)\) extremes", in_spark(relation)):
+            return relations[query[2]].where(query[3]).selectExpr(*query[1].split(", "))
+        answers = [relations[relation].where(in_spark(predicate)) for predicate in predicates]
+        asked.append({"relation": relation, "predicates": predicates, "answers": answers, **options})
+        return reduce(DataFrame.union, answers)
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", answer)
+    return asked
+
+
 @pytest.fixture
 def requests(spark, monkeypatch):
-    """Answer JDBC reads from a DataFrame, applying their predicates, and record what was asked for."""
     times = ["2025-01-01", "2025-01-05 23:59:59.999999", "2025-01-06", "2025-01-07 23:59:59", "2025-01-08", None]
     rows = [{"encounter_id": number, "received_at": time} for number, time in enumerate(times)]
-    stored, asked = frame(spark, "receptions", rows).toDF("visit_no", "came"), []
-
-    def answer(reader, url, relation, predicates=("true",), **options):
-        asked.append({"relation": relation, "predicates": predicates, **options})
-        if "MIN(" in relation:
-            return stored.agg(F.min("visit_no"), F.max("visit_no"))
-        result = stored.limit(0)
-        for predicate in predicates:
-            result = result.union(
-                stored.where(re.sub(r"\{ts (.*?)\}", r"TIMESTAMP_NTZ \1", predicate).replace('"', "`"))
-            )
-        return result
+    stored = frame(spark, "receptions", rows).toDF("visit_no", "came")
+    return pretend_database(spark, monkeypatch, {"desk.checkin": stored})
 
-    monkeypatch.setattr(DataFrameReader, "jdbc", answer)
-    return asked
+
+def test_a_database_table_is_read_in_slices_under_declared_names(spark, database, requests):
+    rows = scan_table(spark, database, "receptions")
+    assert rows.columns == ["encounter_id", "received_at"]
+    assert sorted(row.encounter_id for row in rows.collect()) == list(range(6))
+    assert (requests[-1]["relation"], len(requests[-1]["predicates"])) == ("desk.checkin", 4)
+    assert requests[-1]["properties"]["preferTimestampNTZ"] == "true"
 
 
-def test_a_database_table_is_read_in_id_ranges_under_declared_names(spark, database, requests):
-    assert scan_table(spark, database, "receptions").columns == ["encounter_id", "received_at"]
-    expected = {
-        "relation": "desk.checkin",
-        "column": '"visit_no"',
-        "lowerBound": 0,
-        "upperBound": 5,
-        "numPartitions": 4,
+def test_a_standing_account_comes_in_even_slices_over_few_connections(spark, monkeypatch):
+    days = [*(date(2025, 1, day) for day in range(1, 25)), UNSET, None]
+    relations = {
+        "service_lines": frame(spark, "service_lines", [{"encounter_id": 7, "performed_at": day} for day in days]),
+        "invoices": frame(spark, "invoices", [{"invoice_id": key} for key in (0, *range(101, 109))]),
     }
-    assert expected.items() <= requests[-1].items()
-    assert requests[-1]["properties"]["preferTimestampNTZ"] == "true"
+    asked = pretend_database(spark, monkeypatch, relations)
+    for name, sizes in {"service_lines": [8, 6, 6, 6], "invoices": [3, 2, 2, 2]}.items():
+        rows = scan_table(spark, Database("jdbc:made-up", requests=4, connections=2), name)
+        assert [answer.count() for answer in asked[-1]["answers"]] == sizes and rows.rdd.getNumPartitions() == 2
+
+
+def test_a_one_day_revenue_run_copies_little_of_any_growing_table(spark, data_dir, monkeypatch):
+    exports, day = open_tables(spark, str(data_dir / "sf0.01")), Period(date(2025, 12, 3), date(2025, 12, 3))
+    asked = pretend_database(spark, monkeypatch, exports)
+    report = revenue_report(open_tables(spark, Database("jdbc:made-up", requests=1)), day).collect()
+    assert report
+    assert_same_rows(report, revenue_report(exports, day).collect())
+    for request in asked:
+        if request["relation"] not in ("lookups", "sales_assignments"):
+            assert request["answers"][0].count() < exports[request["relation"]].count() / 20
 
 
 def test_a_run_reads_a_database_table_from_its_own_copy(spark, database, requests):

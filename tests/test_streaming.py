@@ -2,14 +2,19 @@
 
 from datetime import date, datetime
 from functools import partial
+from itertools import groupby
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_of
 from tests.made_up import UNSET, frame
 from tests.sessions import session_settings
+from wardledger import open_tables
+from wardledger.plans.narrowing import narrow_to_named
+from wardledger.sinks.keyed import KeyedTable
 from wardledger.sinks.target import TargetTable
+from wardledger.storage import materialize
 from wardledger.streaming import activity, billing, customer_care
 from wardledger.streaming.micro_batches import read_arrivals
 
@@ -72,12 +77,46 @@ def test_running_bills_follow_reversals(deliver):
     assert deliver(billing.keep_running_bills, service_lines=[reversal]) == [(1, 2, 1, 0, 30, at("10:00"))]
 
 
-def test_a_pharmacy_line_may_come_before_or_after_its_bill(deliver):
+def test_a_pharmacy_line_may_come_before_or_after_its_bill(spark, deliver, tmp_path):
     bill = {"encounter_id": 0, "cancelled": 0, "cashed_at": at("10:00")}
     sold = [{"bill_id": key, "medicine_id": 5, "price": 2, "quantity": 3} for key in (1, 2, 2, 3)]
     assert deliver(billing.keep_pharmacy_sales, pharmacy_bills=[bill | {"bill_id": 1}], pharmacy_lines=sold[1:]) == []
     rows = deliver(billing.keep_pharmacy_sales, pharmacy_bills=[bill | {"bill_id": 2}], pharmacy_lines=sold[:1])
     assert_same_rows(rows, [(key, None, True, date(2025, 9, 28), 5, 3, 6) for key in (1, 2, 2)])
+    state = [TargetTable(spark, f"{tmp_path}/result/{name}") for name in ("_bills", "_early_lines")]
+    assert [table.row_count() for table in state] == [2, 3]
+
+
+@pytest.mark.parametrize("unwritten", ["_early_lines", "_bills"])
+def test_sales_survive_a_crash_between_their_tables(deliver, monkeypatch, unwritten):
+    append = TargetTable.append
+
+    def append_or_crash(table, rows, load):
+        if table.path.endswith(unwritten):
+            raise OSError("crashed")
+        append(table, rows, load)
+
+    bills = [{"bill_id": key, "cancelled": 0, "cashed_at": at("10:00")} for key in (1, 2)]
+    sold = [{"bill_id": 1}, {"bill_id": 2}]
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crashed"):
+        patch.setattr(TargetTable, "append", append_or_crash)
+        deliver(billing.keep_pharmacy_sales, pharmacy_bills=bills[:1], pharmacy_lines=sold)
+    rows = deliver(billing.keep_pharmacy_sales, pharmacy_bills=bills[1:], pharmacy_lines=sold[:1])
+    assert sorted(row.bill_id for row in rows) == [1, 1, 2]
+
+
+def test_a_one_row_batch_lets_the_scans_skip_all_other_files(spark, odd_folder, tmp_path):
+    batch = materialize(spark.range(70, 71).toDF("encounter_id"))
+    table = KeyedTable(spark, str(tmp_path), ["encounter_id"])
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        table.merge(spark.range(800).selectExpr("id AS encounter_id", "-id AS value").repartition(5))
+    files = TargetTable(spark, str(tmp_path)).read().select("encounter_id", "_metadata.file_name").collect()
+    assert len(list(groupby(name for _, name in sorted(files)))) == 8
+
+    parent = narrow_to_named(open_tables(spark, odd_folder), batch, {"encounters": "encounter_id"}).encounters
+    for rows in (table.read(among=batch), parent):
+        assert "GreaterThanOrEqual(encounter_id,70), LessThanOrEqual(encounter_id,70)" in plan_of(rows)
+        assert rows.count() == 1
 
 
 def test_a_late_line_joins_two_sessions(deliver):

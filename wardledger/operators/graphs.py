@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardledger.functions.money import or_zero, sum_or_zero
 from wardledger.operators.skew import join_parent
-from wardledger.storage import materialize
+from wardledger.storage import materialize, release
 
 _STEPS_BY_ID = 3
 _ITERATIONS_PER_PLAN = 5
@@ -27,7 +27,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         steps.append(leaders)
         moved = join_parent(edges, leaders, "node", "inner")
         moved = join_parent(moved, leaders.toDF("other", "other_leader"), "other", "inner", keys_from=edges)
-        edges = materialize(_undirected(moved.select("leader", "other_leader").toDF("node", "other")))
+        before, edges = edges, materialize(_undirected(moved.select("leader", "other_leader").toDF("node", "other")))
+        release(before)
 
     labels = edges.toDF("node", "component")
     for leaders in reversed(steps):
@@ -95,10 +96,13 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     restart = or_zero(F.when(F.isnull("sender"), 1 - damping), "double")
     new_score = F.sum(F.col("share") * (F.col("_score") * damping + restart)).alias("score")
     sends = F.col("sender").eqNullSafe(F.col("_holder"))
+    saved = scores
     for done in range(1, iterations + 1):
         scores = flows.join(scores.toDF("_holder", "_score"), sends).groupBy("node").agg(new_score)
         if done % _ITERATIONS_PER_PLAN == 0:
             scores = materialize(scores)
+            release(saved)
+            saved = scores
     return nodes.join(scores, "node")
 
 

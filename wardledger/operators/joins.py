@@ -15,6 +15,7 @@ from wardledger.operators.calendar import filter_date_window
 from wardledger.operators.groups import first_per_group
 from wardledger.operators.skew import join_parent, with_known_size
 from wardledger.periods import Period
+from wardledger.sources.ranges import covering_ranges, in_ranges
 
 
 def semi_join(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -22,6 +23,13 @@ def semi_join(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFra
     return join_parent(rows, with_known_size(other.select(*keys).distinct()), keys, "left_semi")
 
 
+def rows_with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a stored table that match a row of `keys`. A leading id is pushed to the scan, to skip files."""
+    leading, kind = keys.dtypes[0]
+    near = stored.where(in_ranges(covering_ranges(keys.select(leading))[leading])) if kind == "bigint" else stored
+    return semi_join(near, keys, keys.columns).select(*stored.columns)
+
+
 def anti_join_window(rows: DataFrame, events: DataFrame, key: str, time: str, period: Period) -> DataFrame:
     """Keep the rows, one per key, that have no event on a day of the period."""
     return rows.join(filter_date_window(events, time, period).select(key).distinct(), key, "left_anti")
@@ -53,12 +61,16 @@ def lookup_first(
 
 
 def lookup_strict(rows: DataFrame, parent: DataFrame, key: str, keys_from: DataFrame | None = None) -> DataFrame:
-    """Attach the only match of each row's key, or nulls. A row with a second match fails the job."""
-    details = [F.first(name).alias(name) for name in parent.columns if name != key]
-    counted = parent.groupBy(key).agg(F.count("*").alias("_matches"), *details)
+    """Attach the only match of each row's key, or nulls. A row with a second match fails the job.
+
+    Matches are counted on the key alone, so the parent's other columns pass through no aggregate.
+    """
+    keys_from = rows if keys_from is None else keys_from
+    repeated = parent.groupBy(key).agg(F.count("*").alias("_matches")).where(F.col("_matches") > 1)
     error = F.raise_error(F.format_string(f"more than one row matches {key} %s", key))
-    joined = join_parent(rows, counted, key, keys_from=keys_from)
-    return joined.where(F.when(F.col("_matches") > 1, error).otherwise(True)).drop("_matches")
+    counted = join_parent(rows, with_known_size(repeated), key, keys_from=keys_from)
+    checked = counted.where(F.when(F.col("_matches") > 1, error).otherwise(True)).drop("_matches")
+    return join_parent(checked, parent, key, keys_from=keys_from)
 
 
 def daily_counts(events: DataFrame, key: str, time: str, name: str) -> DataFrame:

@@ -5,7 +5,9 @@ Adaptive execution splits a skewed join only if both inputs come straight from a
 aggregated or already joined side does not. So the hot keys are measured and salted here.
 """
 
+import math
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,17 +15,18 @@ from pyspark.sql import functions as F
 from wardledger.functions.columns import ColumnOrName, as_column
 from wardledger.storage import materialize
 
-# A key with at least this many rows is spread over all shuffle partitions.
+# A key with fewer rows than this cannot overload a task.
 HOT_KEY_ROWS = "spark.wardledger.skew.hotKeyRows"
-# Tables up to this size cannot overload a task and are not searched for hot keys.
-SMALL_TABLE_BYTES = "spark.wardledger.skew.smallTableBytes"
-_DEFAULTS = {HOT_KEY_ROWS: 100_000, SMALL_TABLE_BYTES: 16 << 20}
 
-_MOST_HOT_KEYS = 1000
+_DEFAULT_HOT_KEY_ROWS = 100_000
+# Salts land on partitions at random, so each gets a fraction of a partition's due.
+_SALTS_PER_SHARE = 4
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _COPIES_PER_BLOCK = 4096
 _SALT = "_salt"
 
+_probed: WeakKeyDictionary[DataFrame, dict[str, tuple[float, dict]]] = WeakKeyDictionary()
+
 
 def source_bytes(rows: DataFrame) -> int:
     """The stored size of everything that `rows` reads. A source of unknown size counts as huge."""
@@ -31,11 +34,6 @@ def source_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(index).computeStats().sizeInBytes()) for index in range(sources.size()))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether one task could handle all that `rows` reads, so that precautions would cost more than they save."""
-    return source_bytes(rows) <= _setting(rows.sparkSession, SMALL_TABLE_BYTES)
-
-
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the sources of `rows` together are within the session's broadcast limit.
 
@@ -56,27 +54,37 @@ def with_known_size(summary: DataFrame) -> DataFrame:
     return summary if fits_broadcast(summary) else materialize(summary)
 
 
-def use_all_cores(rows: DataFrame, *spread_by: str) -> DataFrame:
-    """Deal out a small table, which Spark may read as a single split, ahead of heavy work per row."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *spread_by) if is_small(rows) else rows
+def hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
+    """The values of `key`, null included, that would overload a task, each with a number of salts to match.
 
-
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The most frequent values of `key` that would overload a task, null included, from a sample.
-
-    The list only decides where rows are sent. A join gives the same result with any list.
+    Such a value has more than an even share of the rows, so there are fewer of them than shuffle
+    partitions. They only decide where rows are sent; a join gives the same result with any.
     """
-    if is_small(rows):
-        return []
-    hot_rows = _setting(rows.sparkSession, HOT_KEY_ROWS)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-    counts = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
-    hottest = counts.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count"))
-    return [row[key] for row in hottest.take(_MOST_HOT_KEYS)]
+    total, counts = _heaviest_keys(rows, key)
+    share = max(total / shuffle_partitions(rows.sparkSession), _hot_key_rows(rows.sparkSession))
+    return {value: math.ceil(_SALTS_PER_SHARE * count / share) for value, count in counts.items() if count >= share}
 
 
 def has_hot_key(rows: DataFrame, key: str) -> bool:
-    return any(value is not None for value in hot_keys(rows, key))
+    """Whether some value has `HOT_KEY_ROWS` rows, however large the table is."""
+    _, counts = _heaviest_keys(rows, key)
+    return any(value is not None and count >= _hot_key_rows(rows.sparkSession) for value, count in counts.items())
+
+
+def _heaviest_keys(rows: DataFrame, key: str) -> tuple[float, dict]:
+    """Estimates of the number of rows, and of those of each key that could fill a partition.
+
+    A table is sampled once per key, however many joins ask.
+    """
+    known = _probed.setdefault(rows, {})
+    if key not in known:
+        fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / _hot_key_rows(rows.sparkSession))
+        estimates = (F.count("*") / fraction).alias("_rows"), F.grouping(key).alias("_is_total")
+        counts = rows.select(key).sample(fraction, seed=0).rollup(key).agg(*estimates)
+        heaviest = counts.orderBy(F.desc("_rows")).take(shuffle_partitions(rows.sparkSession) + 2)
+        total = max((count for _, count, _ in heaviest), default=0)
+        known[key] = total, {value: count for value, count, is_total in heaviest if not is_total}
+    return known[key]
 
 
 def join_parent(
@@ -91,7 +99,7 @@ def join_parent(
     """Join many rows per key to a side with one or a few rows per key, without a hot partition.
 
     `how` is `left`, `inner`, `left_semi` or `left_anti`, and `condition` may narrow the match. A
-    small parent is broadcast. Otherwise rows whose first key is hot are dealt out to all partitions
+    small parent is broadcast. Otherwise rows whose first key is hot are dealt over that key's salts,
     and only those keys' parent rows are copied. Hot keys are looked for in `keys_from`: name the
     stored table behind `rows` there, so that earlier joins do not run twice.
     """
@@ -105,43 +113,54 @@ def join_parent(
         return _join(rows, parent, keys, how, condition)
 
     key = F.col(keys[0])
-    is_hot = key.isin([value for value in hot if value is not None])
-    salts = shuffle_partitions(rows.sparkSession)
-    salted = rows.withColumn(_SALT, F.when(is_hot | key.isNull(), _draw_salt(rows, salts)).otherwise(0))
-    copied = parent.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    salts = _salts(key, hot)
+    salted = rows.withColumn(_SALT, _draw_salt(rows, F.when(key.isNull(), hot.get(None, 1)).otherwise(salts)))
+    copied = parent.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return _join(salted, copied, [*keys, _SALT], how, condition).drop(_SALT)
 
 
 def repeat_rows(rows: DataFrame, times: ColumnOrName, name: str, *, spread: bool) -> DataFrame:
     """Emit each row `times` times (at least once), numbering the copies from 1 in `name`.
 
-    Set `spread` if a count can be huge: copies are then made in blocks, on all executors.
+    Set `spread` if a count can be huge: the copies of such rows are then made in blocks, on all
+    executors, while the other rows stay where they are.
     """
     times = F.greatest(as_column(times).cast("long"), F.lit(1))
+    in_place = F.explode(F.sequence(F.lit(1), times))
     if not spread:
-        return rows.withColumn(name, F.explode(F.sequence(F.lit(1), times)))
-    blocks = rows.withColumn(name, F.explode(F.sequence(F.lit(1), times, F.lit(_COPIES_PER_BLOCK))))
+        return rows.withColumn(name, in_place)
+    many = times > _COPIES_PER_BLOCK
+    blocks = rows.where(many).withColumn(name, F.explode(F.sequence(F.lit(1), times, F.lit(_COPIES_PER_BLOCK))))
     block_end = F.least(F.col(name) + (_COPIES_PER_BLOCK - 1), times)
     dealt = blocks.repartition(shuffle_partitions(rows.sparkSession))
-    return dealt.withColumn(name, F.explode(F.sequence(name, block_end)))
+    few = rows.where(~many).withColumn(name, in_place)
+    return few.union(dealt.withColumn(name, F.explode(F.sequence(name, block_end))))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _setting(spark: SparkSession, name: str) -> int:
-    return int(spark.conf.get(name, str(_DEFAULTS[name])))
+def _hot_key_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+
+
+def _salts(key: Column, hot: dict[object, int]) -> Column:
+    entries = [F.lit(item) for value, salts in hot.items() if value is not None for item in (value, salts)]
+    if not entries:
+        return F.lit(1)
+    # A map is searched entry by entry, so ordinary keys are told apart by a set first.
+    return F.when(key.isin(entries[::2]), F.element_at(F.create_map(*entries), key)).otherwise(1)
 
 
-def _draw_salt(rows: DataFrame, salts: int) -> Column:
+def _draw_salt(rows: DataFrame, salts: Column) -> Column:
     """A salt that, unlike a random number, comes out the same in a retried task.
 
     The input partition spreads even exact copies, and one time or amount spreads the rows within a
     partition. Hashing more columns would keep Spark from pruning them.
     """
     varied = [name for kind in ("timestamp", "date", "decimal") for name, of in rows.dtypes if of.startswith(kind)]
-    return F.pmod(F.hash(F.spark_partition_id(), *varied[:1]), F.lit(salts))
+    return F.pmod(F.hash(F.spark_partition_id(), *varied[:1]), salts)
 
 
 def _join(rows: DataFrame, parent: DataFrame, keys: list[str], how: str, condition: Column | None) -> DataFrame:

@@ -136,18 +136,15 @@ def _chart_notes(tables: Tables) -> DataFrame:
 def _booked(tables: Tables, callable_encounters: DataFrame, period: Period) -> DataFrame:
     """One row per appointment created in the period, those that would print alike counting once.
 
-    Everything else in a row follows from its encounter, so repeats go before the row is widened.
+    Everything else in a row follows from its encounter, so repeats go before the row is widened: first
+    those with equal ids, and after the chart's texts are fetched those that only read the same.
     """
-    bookings = filter_date_window(tables.appointments, "created_at", period)
-    bookings = lookup_roles(lookup_strict(bookings, _chart_notes(tables), "chart_id"), tables.lookups, _CONSULTATION)
-    bookings = bookings.select(
-        "encounter_id",
-        *_CONSULTATION,
-        "advice",
-        "lab_summary",
-        "booker_id",
-        format_day("due_at").alias("appointment_day"),
-    ).distinct()
+    kept, day = ("encounter_id", "booker_id", "appointment_day"), format_day("due_at")
+    created = filter_date_window(tables.appointments, "created_at", period).withColumn("appointment_day", day)
+    bookings = created.select(*kept, "chart_id", "room_id").distinct()
+    bookings = lookup_strict(bookings, _chart_notes(tables), "chart_id", keys_from=tables.appointments)
+    bookings = lookup_roles(bookings, tables.lookups, _CONSULTATION)
+    bookings = bookings.select(*kept, *_CONSULTATION, "advice", "lab_summary").distinct()
     calls = join_parent(bookings, callable_encounters, "encounter_id", "inner", keys_from=tables.appointments)
     return calls.withColumns({"booked": F.lit(True), "discharge_day": settlement_date()})
 

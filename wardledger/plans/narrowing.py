@@ -1,60 +1,75 @@
-"""Cutting large sources down to the ids that a period can need.
+"""Cutting the sources down to the ids that a period can need.
 
 A report selects encounters by date but finds their lines, charts and bills by id, so on its own it
-would shuffle all history for a single day. Here each table is filtered by the range of the ids that
-are wanted from it. That loses no wanted row, whatever the ids are. And since ids are issued in
-sequence, a short period has narrow ranges, by which the scans skip most files.
+would shuffle all history for a single day. Here each table is asked for a few ranges that cover the
+ids wanted from it. That loses no wanted row, whatever the ids are. And since ids are issued in
+sequence, a short period has narrow ranges: scans skip most files, and a database sends little else.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
 
 from wardledger import rules
-from wardledger.functions.dates import in_period
-from wardledger.operators.skew import is_small
+from wardledger.operators.joins import semi_join
 from wardledger.periods import Period
+from wardledger.sources.ranges import Between, covering_ranges
 from wardledger.sources.tables import Tables
 
+_NO_ENCOUNTER = Between("encounter_id", rules.NO_ID, rules.NO_ID)
+
 
 def narrow_to_admissions(tables: Tables, period: Period, *names: str) -> Tables:
     """Keep, of the named tables, what belongs to the encounters admitted in the period."""
-    return tables if is_small(tables.service_lines) else tables.filtered(_admitted_in(tables, period), *names)
+    return tables.narrowed([*_admitted_in(tables, period), _NO_ENCOUNTER], *names)
 
 
-def narrow_for_revenue(tables: Tables, period: Period | None) -> Tables:
-    """Keep what the encounters admitted in the period, and the retail sales of the period, refer to."""
-    if period is None or is_small(tables.service_lines):
+def narrow_for_revenue(tables: Tables, period: Period | None, with_treatments: bool = True) -> Tables:
+    """Keep what the encounters admitted in the period, and the retail sales of the period, refer to.
+
+    An encounter keeps all its lines and a chart all its treatments, of whatever date.
+    """
+    if period is None:
         return tables
     admitted = _admitted_in(tables, period)
-    tables = tables.filtered(admitted, "encounters", "service_lines", "receptions")
-
-    prescribed = admitted & (F.col("encounter_id") != rules.NO_ID)
-    tables = tables.filtered(prescribed | in_period("billed_at", period), "pharmacy_bills")
-    tables = tables.filtered(_in_range("bill_id", tables.pharmacy_bills), "pharmacy_lines")
+    tables = tables.narrowed([*admitted, _NO_ENCOUNTER], "encounters", "service_lines", "receptions")
+    tables = tables.narrowed([*admitted, _days("billed_at", period)], "pharmacy_bills")
 
-    prescribing = tables.treatments.where(_in_range("treatment_id", tables.pharmacy_bills))
-    return tables.filtered(_in_range("chart_id", tables.service_lines, prescribing), "treatments", "charts")
+    lines, bills = tables.service_lines, tables.pharmacy_bills
+    named = covering_ranges(lines.select("chart_id", "invoice_id"), bills.select("bill_id", "treatment_id"))
+    parents = {"charts": "chart_id", "invoices": "invoice_id", "pharmacy_lines": "bill_id"}
+    parts = {name: tables.part(name, named[key]) for name, key in parents.items()}
+    if with_treatments:
+        prescribing = covering_ranges(tables.part("treatments", named["treatment_id"]).select("chart_id"))
+        parts["treatments"] = tables.part("treatments", named["chart_id"] + prescribing["chart_id"])
+    return tables.replacing(**parts)
 
 
 def narrow_for_followup(tables: Tables, period: Period) -> Tables:
     """Keep what the encounters that were admitted, or had something booked, in the period refer to."""
-    if is_small(tables.service_lines):
-        return tables
-    admitted = tables.encounters.where(in_period("admitted_at", period))
-    booked = tables.appointments.where(in_period("created_at", period))
-    tables = tables.filtered(_in_range("encounter_id", admitted, booked), "encounters", "treatments", "service_lines")
+    admitted = tables.part("encounters", [_days("admitted_at", period)])
+    booked = tables.part("appointments", [_days("created_at", period)])
+    listed = covering_ranges(admitted.select("encounter_id"), booked.select("encounter_id"))["encounter_id"]
+    tables = tables.narrowed(listed, "encounters", "treatments", "service_lines")
+
+    examined = tables.encounters.select("exam_chart_id").toDF("chart_id")
+    consulted = covering_ranges(examined, booked.select("chart_id"))["chart_id"]
+    tables = tables.narrowed(consulted, "charts", "exams")
+    return tables.narrowed([*consulted, _days("created_at", period)], "appointments")
+
 
-    consulted = _in_range("chart_id", tables.encounters.withColumnRenamed("exam_chart_id", "chart_id"), booked)
-    tables = tables.filtered(consulted, "charts", "exams")
-    return tables.filtered(consulted | in_period("created_at", period), "appointments")
+def narrow_to_named(tables: Tables, rows: DataFrame, parents: Mapping[str, str]) -> Tables:
+    """Keep exactly what some stored rows, such as a micro-batch, name. `parents` maps tables to their id columns."""
+    named = covering_ranges(rows.select(*parents.values()))
+    parts = {name: semi_join(tables.part(name, named[key]), rows, [key]) for name, key in parents.items()}
+    return tables.replacing(**parts)
 
 
-def _admitted_in(tables: Tables, period: Period) -> Column:
-    return _in_range("encounter_id", tables.encounters.where(in_period("admitted_at", period)))
+def _admitted_in(tables: Tables, period: Period) -> list[Between]:
+    """Without id 0, which would bring along the retail sales of all history."""
+    ids = tables.part("encounters", [_days("admitted_at", period)]).select("encounter_id")
+    return covering_ranges(ids.where(ids.encounter_id != rules.NO_ID))["encounter_id"]
 
 
-def _in_range(key: str, wanted: DataFrame, also_wanted: DataFrame | None = None) -> Column:
-    """A test that every wanted id passes. Id 0 always does, so that it need not stretch the range."""
-    ids = wanted.select(key) if also_wanted is None else wanted.select(key).union(also_wanted.select(key))
-    lowest, highest = ids.where(F.col(key) != rules.NO_ID).agg(F.min(key), F.max(key)).first()
-    return F.col(key).between(lowest, highest) | (F.col(key) == rules.NO_ID)
+def _days(time: str, period: Period) -> Between:
+    return Between(time, period.start, period.end)

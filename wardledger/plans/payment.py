@@ -15,7 +15,7 @@ from wardledger.functions import labels
 from wardledger.functions.dates import null_sentinels, on_unset_day, real_day, to_day
 from wardledger.functions.money import FINE_MONEY, is_charged, line_net, sale_amount
 from wardledger.operators.calendar import filter_window_or_pending
-from wardledger.operators.skew import join_parent
+from wardledger.operators.skew import join_parent, with_known_size
 from wardledger.periods import Period
 from wardledger.plans.attribution import (
     LEDGER_TABLES,
@@ -26,7 +26,7 @@ from wardledger.plans.attribution import (
     with_sales_owner,
 )
 from wardledger.plans.encounters import PAYMENT_PRIORITY, classify_specialty, mark_digestive
-from wardledger.plans.pharmacy import bill_values, cashed_bills_with_encounters, is_retail, sale_columns
+from wardledger.plans.pharmacy import cashed_bills_with_encounters, is_retail, sale_columns
 from wardledger.plans.services import billable_lines
 from wardledger.rules import SPECIALTY_RULES, SpecialtyRules
 from wardledger.sinks.loads import publish
@@ -63,12 +63,38 @@ def _charges(service_lines: DataFrame) -> DataFrame:
     )
 
 
+def _sales(pharmacy_lines: DataFrame) -> DataFrame:
+    return pharmacy_lines.select("bill_id", sale_amount().alias("amount"))
+
+
+def _selected_encounters(tables: Tables, period: Period | None) -> DataFrame:
+    encounters = tables.encounters.withColumn("approval_day", real_day("approved_at"))
+    return filter_window_or_pending(encounters, "approval_day", period)
+
+
+def _selected_bills(tables: Tables, period: Period | None) -> DataFrame:
+    bills = cashed_bills_with_encounters(tables).withColumns(pharmacy_dates())
+    return filter_window_or_pending(bills, "approval_day", period)
+
+
+def selected_activity(tables: Tables, period: Period) -> tuple[DataFrame, DataFrame]:
+    """The service lines and the receptions of what was approved in the period or is pending.
+
+    Pending encounters are of any age, so no ranges of ids would single them out.
+    """
+    selected = (rows(tables, period).select("encounter_id") for rows in (_selected_encounters, _selected_bills))
+    ids = with_known_size(DataFrame.union(*selected).distinct())
+    lines, receptions = (
+        join_parent(rows, ids, "encounter_id", "left_semi") for rows in (tables.service_lines, tables.receptions)
+    )
+    return lines, receptions
+
+
 def _service_entries(
-    tables: Tables, charges: DataFrame, period: Period | None, specialty_rules: SpecialtyRules
+    tables: Tables, charges: DataFrame, evidence: DataFrame, period: Period | None, specialty_rules: SpecialtyRules
 ) -> DataFrame:
-    encounters = tables.encounters.withColumn("approval_day", real_day("approved_at"))
-    encounters = filter_window_or_pending(encounters, "approval_day", period)
-    encounters = mark_digestive(encounters, tables.service_lines, specialty_rules).select(
+    encounters = _selected_encounters(tables, period)
+    encounters = mark_digestive(encounters, evidence, specialty_rules, keys_from=tables.encounters).select(
         "encounter_id",
         to_day("admitted_at").alias("admission_day"),
         real_day("discharged_at").alias("discharge_day"),
@@ -102,9 +128,7 @@ def _pharmacy_entries(
 ) -> DataFrame:
     """Here the bills are the evidence of specialty. Retail bills share id 0, so one marks them all."""
     stored = tables.pharmacy_bills
-    bills = cashed_bills_with_encounters(tables).withColumns(pharmacy_dates())
-    bills = filter_window_or_pending(bills, "approval_day", period)
-    bills = mark_digestive(bills, stored, specialty_rules, keys_from=stored)
+    bills = mark_digestive(_selected_bills(tables, period), stored, specialty_rules, keys_from=stored)
     bills = count_checkins(bills, tables, "cashed_at", keys_from=stored).select(
         *sale_columns(),
         "discharge_day",
@@ -139,14 +163,16 @@ def payment_report(
 ) -> DataFrame:
     """Revenue per encounter, day and kind of item that was approved in the period or is pending.
 
-    A sales assignment without an end lasts until `open_end`, or for good. Lines are summed before
-    any join, so even a huge account brings only a few rows per day into them.
+    A sales assignment without an end lasts until `open_end`, or for good. Service lines are cut
+    down to the selected encounters and then summed, so even a huge account brings only a few rows
+    per day into the other joins.
     """
     tables.prefetch(*LEDGER_TABLES)
-    charges = _charges(tables.service_lines)
+    lines, receptions = selected_activity(tables, period)
+    tables, charges = tables.replacing(receptions=receptions), _charges(lines)
     daily_charges = sum_payments(charges, [name for name in charges.columns if name not in _AMOUNTS])
-    services = _service_entries(tables, daily_charges.select(*charges.columns), period, specialty_rules)
-    pharmacy = _pharmacy_entries(tables, bill_values(tables.pharmacy_lines), period, specialty_rules)
+    services = _service_entries(tables, daily_charges.select(*charges.columns), lines, period, specialty_rules)
+    pharmacy = _pharmacy_entries(tables, _sales(tables.pharmacy_lines), period, specialty_rules)
     entries = weigh_by_checkins(services.unionByName(pharmacy), _AMOUNTS)
     owned = with_sales_owner(_with_referrer(entries, tables), tables, open_end)
     return sum_payments(owned, [*_DESCRIPTION, "sales_owner"]).select(*PAYMENT_COLUMNS)
@@ -155,14 +181,14 @@ def payment_report(
 def payment_service_ledger(spark: SparkSession, source: Source) -> DataFrame:
     """Every billable service line with its approval day and its revenue before invoice discounts."""
     tables = open_tables(spark, source)
-    return _ledger(_service_entries(tables, _charges(tables.service_lines), None, SPECIALTY_RULES), tables)
+    lines = tables.service_lines
+    return _ledger(_service_entries(tables, _charges(lines), lines, None, SPECIALTY_RULES), tables)
 
 
 def payment_pharmacy_ledger(spark: SparkSession, source: Source) -> DataFrame:
     """Every cashed pharmacy line with the discharge and approval days that accounting goes by."""
     tables = open_tables(spark, source)
-    sales = tables.pharmacy_lines.select("bill_id", sale_amount().alias("amount"))
-    return _ledger(_pharmacy_entries(tables, sales, None, SPECIALTY_RULES), tables)
+    return _ledger(_pharmacy_entries(tables, _sales(tables.pharmacy_lines), None, SPECIALTY_RULES), tables)
 
 
 def payment_approval(

@@ -11,9 +11,13 @@ from wardledger.operators.skew import join_parent
 from wardledger.sources.tables import Source, Tables, open_tables
 
 
+def is_cashed() -> Column:
+    """Whether a bill was paid and not cancelled. Only the very first instant of year 1 means unpaid."""
+    return (F.col("cancelled") == rules.NOT_CANCELLED) & (F.col("cashed_at") != midnight(rules.UNSET_DAY))
+
+
 def cashed_bills(bills: DataFrame) -> DataFrame:
-    """Bills that were paid and not cancelled. Only the very first instant of year 1 means unpaid."""
-    return bills.where((F.col("cancelled") == rules.NOT_CANCELLED) & (F.col("cashed_at") != midnight(rules.UNSET_DAY)))
+    return bills.where(is_cashed())
 
 
 def is_retail() -> Column:
@@ -26,13 +30,17 @@ def bill_encounter() -> Column:
     return null_sentinels("encounter_id", [rules.NO_ID])
 
 
-def cashed_bills_with_encounters(tables: Tables) -> DataFrame:
+def cashed_bills_with_encounters(tables: Tables, treatment_details: DataFrame | None = None) -> DataFrame:
     """Cashed bills with their encounter's columns and the `admission_day` they are reported under.
 
     That is the encounter's admission day, or the bill's own day if it names no encounter.
+    `treatment_details`, one row per treatment, is attached before the bills are widened.
     """
-    bills = cashed_bills(tables.pharmacy_bills).drop("room_id", "performing_room_id")
-    bills = join_parent(bills, tables.encounters, "encounter_id")
+    stored = tables.pharmacy_bills
+    bills = cashed_bills(stored).drop("room_id", "performing_room_id")
+    if treatment_details is not None:
+        bills = join_parent(bills, treatment_details, "treatment_id", keys_from=stored)
+    bills = join_parent(bills, tables.encounters, "encounter_id", keys_from=stored)
     admitted_at = F.when(F.col("encounter_id") != rules.NO_ID, F.col("admitted_at")).otherwise(F.col("billed_at"))
     return bills.withColumn("admission_day", to_day(admitted_at))
 

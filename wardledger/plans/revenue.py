@@ -18,7 +18,7 @@ from wardledger.functions.money import is_charged
 from wardledger.operators.calendar import filter_date_window
 from wardledger.operators.joins import count_on_day, daily_counts
 from wardledger.operators.lookups import lookup_entry, lookup_roles
-from wardledger.operators.skew import broadcast_if_small, join_parent, use_all_cores
+from wardledger.operators.skew import broadcast_if_small
 from wardledger.periods import Period
 from wardledger.plans.attribution import (
     LEDGER_TABLES,
@@ -38,7 +38,7 @@ from wardledger.plans.encounters import (
 )
 from wardledger.plans.narrowing import narrow_for_revenue
 from wardledger.plans.pharmacy import cashed_bills_with_encounters, is_retail, lines_of_bills, sale_columns
-from wardledger.plans.services import AMOUNT_COLUMNS, allocate_discount, billable_lines
+from wardledger.plans.services import AMOUNT_COLUMNS, allocate_discount, of_real_patients, on_billed_charts
 from wardledger.plans.treatments import CREDIT_COLUMNS, CREDIT_IDS, CREDIT_NAMES, first_treatments, propagate_first
 from wardledger.rules import SPECIALTY_RULES, SpecialtyRules
 from wardledger.sinks.loads import publish
@@ -97,7 +97,10 @@ BY_TREATING_DOCTOR = RevenueOptions(credit_treating_doctor=True)
 
 
 def _service_entries(tables: Tables, period: Period | None, options: RevenueOptions) -> DataFrame:
-    """Everything known per encounter, and per chart, is gathered first; the lines meet each once."""
+    """Everything known per encounter, and per chart, is gathered first; the lines meet each once.
+
+    They meet their encounter last, so that the patient's texts pass through no other join.
+    """
     encounters = filter_date_window(tables.encounters, "admitted_at", period)
     checkins = daily_counts(tables.receptions, "encounter_id", "received_at", "_checkins_by_day")
     encounters = encounters.join(broadcast_if_small(checkins), "encounter_id", "left")
@@ -117,10 +120,9 @@ def _service_entries(tables: Tables, period: Period | None, options: RevenueOpti
         )
         performer = "treating_doctor_id" if options.credit_treating_doctor else performer
 
-    charges = use_all_cores(tables.service_lines.where(is_charged()), "performed_at")
-    lines = billable_lines(tables, encounters.select(*per_encounter), chart_details=per_chart, charges=charges)
-    lines = lines.withColumn("checkins", count_on_day("_checkins_by_day", "performed_at"))
-    lines = allocate_discount(lines, tables).withColumns(
+    lines = allocate_discount(on_billed_charts(tables.service_lines.where(is_charged()), tables, per_chart), tables)
+    lines = of_real_patients(lines, tables, encounters.select(*per_encounter))
+    lines = lines.withColumn("checkins", count_on_day("_checkins_by_day", "performed_at")).withColumns(
         {
             "service_day": to_day("performed_at"),
             "item_class": labels.item_class(),
@@ -147,7 +149,8 @@ def _with_service_groups(lines: DataFrame, lookups: DataFrame) -> DataFrame:
 
 def _pharmacy_entries(tables: Tables, period: Period | None, options: RevenueOptions) -> DataFrame:
     stored = tables.pharmacy_bills
-    bills = filter_date_window(cashed_bills_with_encounters(tables), "admission_day", period)
+    credits = propagate_first(tables.treatments) if options.wants(CREDIT_COLUMNS) else None
+    bills = filter_date_window(cashed_bills_with_encounters(tables, credits), "admission_day", period)
     bills = count_checkins(bills, tables, "cashed_at", keys_from=stored)
     closed_at = F.when(on_unset_day("cashed_at"), F.col("finished_at")).otherwise(F.col("cashed_at"))
     per_bill = [
@@ -162,8 +165,7 @@ def _pharmacy_entries(tables: Tables, period: Period | None, options: RevenueOpt
     if options.wants(["specialty"]):
         bills = mark_specialties(bills, tables.service_lines, options.specialty_rules, keys_from=stored)
         per_bill.append(classify_specialty(PHARMACY_PRIORITY, options.specialty_rules).alias("specialty"))
-    if options.wants(CREDIT_COLUMNS):
-        bills = join_parent(bills, propagate_first(tables.treatments), "treatment_id", keys_from=stored)
+    if credits is not None:
         per_bill.extend(CREDIT_IDS)
 
     lines = lines_of_bills(tables.pharmacy_lines, bills.select(*per_bill))
@@ -195,17 +197,25 @@ def _listed(entries: DataFrame, tables: Tables, options: RevenueOptions) -> Data
     return _named(once_per_checkin(entries, tables), tables, options)
 
 
-def union_ledgers(tables: Tables, period: Period | None, options: RevenueOptions) -> DataFrame:
-    """Service and pharmacy entries in one table, still with ids for names and not yet repeated."""
+def _needed(tables: Tables, period: Period | None, options: RevenueOptions) -> Tables:
     tables.prefetch(*LEDGER_TABLES, "invoices", "treatments")
-    tables = narrow_for_revenue(tables, period)
+    return narrow_for_revenue(tables, period, with_treatments=options.wants(CREDIT_COLUMNS))
+
+
+def _entries(tables: Tables, period: Period | None, options: RevenueOptions) -> DataFrame:
     services = _service_entries(tables, period, options)
     return services.unionByName(_pharmacy_entries(tables, period, options), allowMissingColumns=True)
 
 
+def union_ledgers(tables: Tables, period: Period | None, options: RevenueOptions) -> DataFrame:
+    """Service and pharmacy entries in one table, still with ids for names and not yet repeated."""
+    return _entries(_needed(tables, period, options), period, options)
+
+
 def revenue_rows(tables: Tables, period: Period | None, options: RevenueOptions = FULL_REPORT) -> DataFrame:
     """The rows of the revenue report in no particular order."""
-    return _listed(with_sales_owner(union_ledgers(tables, period, options), tables), tables, options)
+    tables = _needed(tables, period, options)
+    return _listed(with_sales_owner(_entries(tables, period, options), tables), tables, options)
 
 
 def revenue_for_totals(tables: Tables, period: Period | None, columns: Sequence[str]) -> DataFrame:

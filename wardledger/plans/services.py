@@ -53,14 +53,21 @@ def billable_lines(
     `encounter_id` and `patient_name`. `chart_details`, one row per chart, is attached in the same
     join that excludes charts. `charges` stands in for the charged lines if they are already summed.
     """
-    stored = tables.service_lines
     if encounters is None:
         encounters = tables.encounters.select("encounter_id", "patient_name")
     if charges is None:
-        charges = stored.where(is_charged())
-    lines = join_parent(charges, exclude_test_patients(encounters), "encounter_id", "inner", keys_from=stored)
+        charges = tables.service_lines.where(is_charged())
+    return of_real_patients(on_billed_charts(charges, tables, chart_details), tables, encounters)
 
-    excluded = excluded_charts(tables.charts)
+
+def of_real_patients(lines: DataFrame, tables: Tables, encounters: DataFrame) -> DataFrame:
+    """The lines of the given encounters, with their columns. Join these last, or other shuffles carry their texts."""
+    real = exclude_test_patients(encounters)
+    return join_parent(lines, real, "encounter_id", "inner", keys_from=tables.service_lines)
+
+
+def on_billed_charts(lines: DataFrame, tables: Tables, chart_details: DataFrame | None) -> DataFrame:
+    stored, excluded = tables.service_lines, excluded_charts(tables.charts)
     if chart_details is None:
         return join_parent(lines, with_known_size(excluded), "chart_id", "left_anti", keys_from=stored)
     lines = join_parent(lines, chart_details.join(excluded, "chart_id", "full"), "chart_id", keys_from=stored)

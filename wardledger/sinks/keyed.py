@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.operators.groups import first_per_group
-from wardledger.operators.joins import semi_join
+from wardledger.operators.joins import rows_with_keys
 from wardledger.sinks.target import MOST_LOADS, LoadId, TargetTable
-from wardledger.storage import materialize
+from wardledger.storage import materialize, release
 
 DELETED = "_deleted"
 
@@ -19,7 +19,8 @@ class KeyedTable:
     """Merges write only the changed rows, and reading picks each key's newest. Keys must not be null.
 
     Once the pending changes are as large as the table, or many, the next merge folds them in. So
-    a small load costs little, and reading never costs much more than the table's size.
+    a small load costs little, and reading never costs much more than the table's size. Files are
+    in key order, so looking up a few keys skips most of them.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
@@ -37,7 +38,7 @@ class KeyedTable:
         """The current rows; with `among`, which holds key columns, only those that match a row of it."""
         rows = self._stored.read()
         if among is not None:
-            rows = semi_join(rows, among, among.columns).select(*rows.columns)
+            rows = rows_with_keys(rows, among)
         return (self._newest(rows) if len(self._stored.loads()) > 1 else rows).drop(_VERSION, DELETED)
 
     def merge(self, changes: DataFrame, load: LoadId | None = None) -> None:
@@ -50,11 +51,11 @@ class KeyedTable:
         )
         sizes = [rows for _, rows in self._stored.loads()]
         if not sizes:
-            self._stored.replace(stamped.where(~F.col(DELETED)), load)
+            self._rewrite(stamped.where(~F.col(DELETED)), load)
         elif sum(sizes[1:]) >= sizes[0] or len(sizes) > MOST_LOADS:
-            self._stored.replace(self._newest(self._stored.read().unionByName(stamped)), load)
+            self._rewrite(self._newest(self._stored.read().unionByName(stamped)), load)
         else:
-            self._stored.append(stamped, load)
+            self._stored.append(stamped.sortWithinPartitions(*self.keys), load)
 
     def absorb(
         self,
@@ -75,6 +76,12 @@ class KeyedTable:
         stored = materialize(self.read(among=rows.select(*group)))
         self.merge(self._changes(stored, combine(rows.unionByName(stored))), load)
 
+    def _rewrite(self, rows: DataFrame, load: LoadId | None) -> None:
+        # A sort reads its input twice, which a stream's stateful micro-batch should not be.
+        unsorted = materialize(rows)
+        self._stored.replace(unsorted.orderBy(*self.keys), load)
+        release(unsorted)
+
     def _changes(self, old: DataFrame, new: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in old.columns if name not in self.keys))
         before, after = old.select(*self.keys, values.alias("old")), new.select(*self.keys, values.alias("new"))

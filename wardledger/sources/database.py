@@ -1,15 +1,20 @@
 """The hospital's database as a source, read through JDBC in many small requests."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardledger.periods import Period
+from wardledger.rules import NO_ID, PLACEHOLDER_DAYS
+from wardledger.sources.ranges import Between
 from wardledger.sources.schemas import ID, SCHEMAS
 
 _READ_OPTIONS = {"preferTimestampNTZ": "true", "fetchsize": "10000"}
+_INSTANT = "{{ts '{}'}}"
+# One standing account can hold much of these tables, so they are divided by a time instead of their leading id.
+_DIVIDED_BY_TIME = {"service_lines": "performed_at", "receptions": "received_at", "appointments": "created_at"}
 
 
 @dataclass(frozen=True)
@@ -18,8 +23,8 @@ class Database:
 
     `properties` are JDBC options such as the user and password. `relations` maps a table to the
     relation that holds it, optionally schema-qualified, and `columns` maps a table's declared
-    column names to that relation's. Names that agree need no entry. A whole table is fetched in
-    `requests` ranges of its leading id.
+    column names to that relation's. Names that agree need no entry. A table is fetched in up to
+    `requests` slices, over at most `connections` connections at a time.
     """
 
     url: str = field(repr=False)
@@ -27,19 +32,14 @@ class Database:
     relations: Mapping[str, str] = field(default_factory=dict)
     columns: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
     requests: int = 64
+    connections: int = 8
 
-    def read(self, spark: SparkSession, table: str) -> DataFrame:
-        leading = SCHEMAS[table][0]
-        if leading.dataType != ID:
-            return self._fetch(spark, table)
-        key = self._quoted(table, leading.name)
-        extremes = f"(SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {self._relation(table)}) extremes"
-        lowest, highest = spark.read.jdbc(self.url, extremes, properties=self._options()).first()
-        if lowest is None:
-            return self._fetch(spark, table)
-        return self._fetch(
-            spark, table, column=key, lowerBound=int(lowest), upperBound=int(highest), numPartitions=self.requests
-        )
+    def read(self, spark: SparkSession, table: str, ranges: Sequence[Between] | None = None) -> DataFrame:
+        """A whole table, or its rows in any of the ranges. Spark asks only for the columns that are then selected."""
+        tests = [part.sql(self._quoted(table, part.column), _INSTANT) for part in ranges or ()]
+        wanted = "1 = 1" if ranges is None else " OR ".join(tests) or "1 = 0"
+        slices = self._slices(spark, table, wanted)
+        return self._fetch(spark, table, [f"({wanted}) AND ({one_slice})" for one_slice in slices])
 
     def read_batches(self, spark: SparkSession, table: str, date_column: str, batches: list[Period]) -> DataFrame:
         """One request per batch. Half-open ranges keep a day's last instant and can use an index."""
@@ -48,7 +48,7 @@ class Database:
             f"{time} >= {{ts '{batch.start} 00:00:00'}} AND {time} < {{ts '{batch.end + timedelta(days=1)} 00:00:00'}}"
             for batch in batches
         ]
-        return self._fetch(spark, table, predicates=ranges or ["1 = 0"])
+        return self._fetch(spark, table, ranges or ["1 = 0"])
 
     def write(self, rows: DataFrame, relation: str, batch_rows: int, append: bool = False) -> None:
         """Insert rows, `batch_rows` per statement, after emptying the relation unless `append` is set.
@@ -56,13 +56,32 @@ class Database:
         Each connection commits on its own, so this is not all or nothing. Use it to copy a
         finished target, and repeat the copy if it fails.
         """
-        options = {"batchsize": str(batch_rows), "numPartitions": str(self.requests), "truncate": "true"}
+        options = {"batchsize": str(batch_rows), "numPartitions": str(self.connections), "truncate": "true"}
         rows.write.jdbc(self.url, relation, "append" if append else "overwrite", {**options, **self.properties})
 
-    def _fetch(self, spark: SparkSession, table: str, **partitioning: object) -> DataFrame:
-        rows = spark.read.jdbc(self.url, self._relation(table), properties=self._options(), **partitioning)
+    def _slices(self, spark: SparkSession, table: str, wanted: str) -> list[str]:
+        """Tests that divide the wanted rows into even stretches. The first also takes nulls and placeholders."""
+        if table in _DIVIDED_BY_TIME:
+            column, unset = _DIVIDED_BY_TIME[table], datetime.combine(max(PLACEHOLDER_DAYS), datetime.max.time())
+        elif SCHEMAS[table][0].dataType == ID:
+            column, unset = SCHEMAS[table][0].name, NO_ID
+        else:
+            return ["1 = 1"]
+        key = self._quoted(table, column)
+        real_rows = f"{self._relation(table)} WHERE ({wanted}) AND {key} > {_literal(unset)}"
+        extremes = f"(SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {real_rows}) extremes"
+        lowest, highest = spark.read.jdbc(self.url, extremes, properties=self._options()).first()
+        if lowest == highest or self.requests < 2:
+            return ["1 = 1"]
+        steps = {lowest + (highest - lowest) * step // self.requests for step in range(1, self.requests)}
+        bounds = list(map(_literal, sorted(steps)))
+        inner = (f"{key} > {below} AND {key} <= {top}" for below, top in zip(bounds, bounds[1:]))
+        return [f"{key} IS NULL OR {key} <= {bounds[0]}", *inner, f"{key} > {bounds[-1]}"]
+
+    def _fetch(self, spark: SparkSession, table: str, predicates: list[str]) -> DataFrame:
+        rows = spark.read.jdbc(self.url, self._relation(table), predicates=predicates, properties=self._options())
         declared = {stored: name for name, stored in self.columns.get(table, {}).items()}
-        return rows.toDF(*(declared.get(name, name) for name in rows.columns))
+        return rows.toDF(*(declared.get(name, name) for name in rows.columns)).coalesce(self.connections)
 
     def _relation(self, table: str) -> str:
         return self.relations.get(table, table)
@@ -72,3 +91,7 @@ class Database:
 
     def _options(self) -> dict[str, str]:
         return {**_READ_OPTIONS, **self.properties}
+
+
+def _literal(value: int | datetime) -> str:
+    return _INSTANT.format(value) if isinstance(value, datetime) else str(value)

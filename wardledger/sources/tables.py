@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wardledger.operators.calendar import assign_date_batch
 from wardledger.periods import BATCH_DAYS, Period
 from wardledger.sources.database import Database
+from wardledger.sources.ranges import Between, in_ranges
 from wardledger.sources.schemas import SCHEMAS, MissingColumnsError, conform_columns
 from wardledger.storage import materialize
 
@@ -19,8 +20,8 @@ from wardledger.storage import materialize
 class Tables:
     """The source tables of one run. Each is opened on first use, so a job needs only its own.
 
-    A database table is copied to the shared folder then. The database is asked only once, however
-    often a plan reads the table, and a retried task sees the same rows.
+    A database table, or the `part` of it that a job asks for, is copied to the shared folder then. The
+    database is asked only once, however often a plan reads the copy, and a retried task sees the same rows.
     """
 
     encounters: DataFrame
@@ -39,6 +40,7 @@ class Tables:
     def __init__(self, spark: SparkSession, source: Source):
         self.spark = spark
         self._source = source
+        self._in_database = source._in_database if isinstance(source, Tables) else isinstance(source, Database)
         self._opened: dict[str, DataFrame] = {}
         # Copies must last as long as these tables, not just for the scope in which they are first used.
         self._origin = copy_context()
@@ -59,8 +61,11 @@ class Tables:
     def prefetch(self, *names: str) -> None:
         """Open several tables side by side, as listing their files is mostly waiting.
 
-        A table that cannot be opened raises its error when it is used.
+        A table that cannot be opened raises its error when it is used. A database is left alone, since
+        the job may want only parts of its tables.
         """
+        if self._in_database:
+            return
         with ThreadPoolExecutor() as pool:
             for name in set(names) - self._opened.keys():
                 pool.submit(inheritable_thread_target(self.spark)(self.__getitem__), name)
@@ -71,9 +76,17 @@ class Tables:
         tables._opened.update(frames)
         return tables
 
-    def filtered(self, condition: Column, *names: str) -> Tables:
-        """These tables with the named ones cut down to the rows that meet the condition."""
-        return self.replacing(**{name: self[name].where(condition) for name in names})
+    def part(self, name: str, ranges: Sequence[Between]) -> DataFrame:
+        """The rows of a table that lie in any of the ranges. A database is asked for no others."""
+        if name in self._opened or not self._in_database:
+            return self[name].where(in_ranges(ranges))
+        if isinstance(self._source, Tables):
+            return self._source.part(name, ranges)
+        return materialize(_declared(self._source.read(self.spark, name, ranges), name))
+
+    def narrowed(self, ranges: Sequence[Between], *names: str) -> Tables:
+        """These tables with each named one swapped for its `part` in the ranges."""
+        return self.replacing(**{name: self.part(name, ranges) for name in names})
 
 
 # A folder of `<table>.parquet` exports, a database, DataFrames by table name, or opened tables.

@@ -11,20 +11,24 @@ from wardledger.functions.money import sum_or_zero
 from wardledger.operators.sessions import merge_spans, time_spans
 from wardledger.plans.services import delivered_lines
 from wardledger.sinks.keyed import KeyedTable
-from wardledger.sinks.target import LoadId
-from wardledger.streaming.micro_batches import LiveTable, keep_appending, keep_table
+from wardledger.sinks.target import LoadId, TargetTable
+from wardledger.storage import materialize
+from wardledger.streaming.micro_batches import LiveTable, extend, keep_table, stored_with_keys
 
 
 def keep_daily_checkins(receptions: DataFrame, path: str, every: str | None = None) -> LiveTable:
     """Append each encounter's day of check-in once, the form in which receptions cannot double revenue.
 
-    `dropDuplicates` would send all copies of a pair to one task, while an aggregate thins them out
-    first. A pair is new if it was only ever seen at one time, that of the current micro-batch.
+    The table is its own state: a micro-batch adds those of its distinct pairs that are not stored yet.
     """
+    table = TargetTable(receptions.sparkSession, path)
+
+    def add(batch: DataFrame, load: LoadId) -> None:
+        pairs = materialize(batch.distinct())
+        extend(table, pairs.join(stored_with_keys(table, pairs, like=pairs), pairs.columns, "left_anti"), load)
+
     checkins = receptions.select("encounter_id", real_day("received_at").alias("checkin_day")).dropna()
-    pairs = checkins.withColumn("seen_at", F.current_timestamp()).groupBy(*checkins.columns)
-    judged = pairs.agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
-    return keep_appending(judged.where("is_new").drop("is_new"), path, every, "update")
+    return keep_table(checkins, table, add, every)
 
 
 def keep_service_sessions(

@@ -6,26 +6,20 @@ from pyspark.sql import functions as F
 from wardledger.functions import labels
 from wardledger.functions.dates import is_real, to_day
 from wardledger.functions.money import is_charged, line_net, sale_amount, sum_or_zero
-from wardledger.operators.joins import semi_join
-from wardledger.operators.skew import is_small
-from wardledger.plans.pharmacy import bill_encounter, cashed_bills, is_retail
+from wardledger.operators.skew import join_parent, with_known_size
+from wardledger.plans.narrowing import narrow_to_named
+from wardledger.plans.pharmacy import bill_encounter, is_cashed, is_retail
 from wardledger.plans.services import allocate_discount, billable_lines
 from wardledger.sinks.keyed import KeyedTable
 from wardledger.sinks.target import LoadId, TargetTable
-from wardledger.sources.tables import Source, Tables, open_tables
-from wardledger.streaming.micro_batches import LiveTable, keep_appending, keep_table
+from wardledger.sources.tables import Source, open_tables
+from wardledger.storage import materialize
+from wardledger.streaming.micro_batches import LiveTable, extend, keep_table, stored_with_keys
 
 _PARENTS = {"encounters": "encounter_id", "charts": "chart_id", "invoices": "invoice_id"}
 _CHARGE_AMOUNTS = ("quantity", "total", "other_funding", "patient_amount", "insurer_pay", "co_pay", "self_pay")
 
 
-def _tables_for_batch(tables: Tables, batch: DataFrame) -> Tables:
-    """The batch as the service lines. Large parents are cut to the rows it names, to spare shuffling them whole."""
-    large = {name: key for name, key in _PARENTS.items() if not is_small(tables[name])}
-    named = {name: semi_join(tables[name], batch, [key]) for name, key in large.items()}
-    return tables.replacing(service_lines=batch, **named)
-
-
 def keep_daily_revenue(service_lines: DataFrame, source: Source, path: str, every: str | None = None) -> LiveTable:
     """Keep revenue after invoice discounts per service day and care type.
 
@@ -35,7 +29,9 @@ def keep_daily_revenue(service_lines: DataFrame, source: Source, path: str, ever
     table = TargetTable(service_lines.sparkSession, path)
 
     def add(batch: DataFrame, load: LoadId) -> None:
-        tables = _tables_for_batch(open_tables(batch.sparkSession, source), batch)
+        lines = materialize(batch)
+        tables = open_tables(batch.sparkSession, source).replacing(service_lines=lines)
+        tables = narrow_to_named(tables, lines, _PARENTS)
         encounters = tables.encounters.select("encounter_id", "patient_name", labels.care_type().alias("care_type"))
         rows = allocate_discount(billable_lines(tables, encounters), tables).select(
             to_day("performed_at").alias("service_day"),
@@ -71,21 +67,39 @@ def keep_running_bills(service_lines: DataFrame, path: str, every: str | None =
 
 
 def keep_pharmacy_sales(
-    pharmacy_bills: DataFrame, pharmacy_lines: DataFrame, path: str, every: str | None = None, spread: int = 8
+    pharmacy_bills: DataFrame, pharmacy_lines: DataFrame, path: str, every: str | None = None
 ) -> LiveTable:
     """Append each line of a cashed bill as soon as both have arrived, in whichever order.
 
-    A bill's lines are dealt over `spread` copies of the bill, so that a collective bill does not
-    load a single state partition. `spread` must stay the same for the life of the table.
+    The state is two tables inside the result's folder: every bill, once, and the lines that came before
+    theirs. A micro-batch looks up only its own bills in them, and spreads a collective one like any hot key.
     """
-    bills = cashed_bills(pharmacy_bills).select(
+    spark = pharmacy_bills.sparkSession
+    sales, early_lines, all_bills = (TargetTable(spark, f"{path}{part}") for part in ("", "/_early_lines", "/_bills"))
+    is_bill = F.isnotnull("cashed")
+    of_bill, of_line = ["bill_id", "encounter_id", "retail", "cashed_day"], ["medicine_id", "quantity", "amount"]
+
+    def matched(lines: DataFrame, bills: DataFrame) -> DataFrame:
+        return join_parent(lines, bills.where("cashed"), "bill_id", "inner").select(*of_bill, *of_line)
+
+    def add(batch: DataFrame, load: LoadId) -> None:
+        batch = materialize(batch)
+        bills = batch.where(is_bill).select(*of_bill, "cashed")
+        lines = batch.where(~is_bill).select("bill_id", *of_line)
+        known = with_known_size(stored_with_keys(all_bills, lines.select("bill_id"), like=bills).union(bills))
+        waiting = stored_with_keys(early_lines, bills.select("bill_id"), like=lines)
+        # In this order no table changes before those that are computed from it, so a stopped batch can be resumed.
+        extend(sales, matched(lines, known).union(matched(waiting, bills)), load)
+        extend(early_lines, join_parent(lines, known, "bill_id", "left_anti"), load)
+        extend(all_bills, bills, load)
+
+    arriving_bills = pharmacy_bills.select(
         "bill_id",
         bill_encounter().alias("encounter_id"),
         is_retail().alias("retail"),
         to_day("cashed_at").alias("cashed_day"),
-        F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("copy"),
+        is_cashed().eqNullSafe(True).alias("cashed"),
     )
-    copy = F.pmod(F.hash("medicine_id", "quantity", F.spark_partition_id()), F.lit(spread))
-    amount = sale_amount().alias("amount")
-    lines = pharmacy_lines.select("bill_id", "medicine_id", "quantity", amount, copy.alias("copy"))
-    return keep_appending(bills.join(lines, ["bill_id", "copy"]).drop("copy"), path, every)
+    arriving_lines = pharmacy_lines.select("bill_id", "medicine_id", "quantity", sale_amount().alias("amount"))
+    arrivals = arriving_bills.unionByName(arriving_lines, allowMissingColumns=True).dropna(subset="bill_id")
+    return keep_table(arrivals, all_bills, add, every)._replace(table=sales)

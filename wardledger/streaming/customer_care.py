@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from wardledger.functions.dates import duration, is_real
 from wardledger.operators.groups import first_per_group
 from wardledger.plans.followup import contacts, filter_contactable
+from wardledger.plans.narrowing import narrow_to_named
 from wardledger.sinks.keyed import DELETED, KeyedTable
 from wardledger.sinks.target import LoadId
 from wardledger.sources.tables import Source, open_tables
+from wardledger.storage import materialize
 from wardledger.streaming.micro_batches import LiveTable, keep_table
 
 
@@ -24,8 +26,9 @@ def keep_followup_queue(appointments: DataFrame, source: Source, path: str, ever
     newest_first = [F.desc("created_at"), F.desc("due_at"), F.desc("encounter_id")]
 
     def add(batch: DataFrame, load: LoadId) -> None:
-        reachable = contacts(open_tables(batch.sparkSession, source)).dropna(subset="patient_id")
-        calls = first_per_group(batch, ["encounter_id"], newest_first).join(reachable, "encounter_id")
+        newest = materialize(first_per_group(batch, ["encounter_id"], newest_first))
+        tables = narrow_to_named(open_tables(batch.sparkSession, source), newest, {"encounters": "encounter_id"})
+        calls = newest.join(contacts(tables).dropna(subset="patient_id"), "encounter_id")
         calls = calls.select("patient_id", *booking, "patient_name", "phone")
         table.absorb(calls, table.keys, lambda known: first_per_group(known, table.keys, newest_first), load)
 

@@ -1,7 +1,7 @@
 """Reading arriving files as streams, and applying each micro-batch to a stored table exactly once.
 
 Hospital rows can be entered weeks late and must still count. So no job here sets a watermark: all
-accept rows in any order, and their state is kept for good. `build_session` puts it in RocksDB.
+accept rows in any order, and their state is kept for good, in stored tables or in RocksDB.
 """
 
 from collections.abc import Callable
@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from wardledger.operators.joins import rows_with_keys
 from wardledger.sinks.keyed import KeyedTable
 from wardledger.sinks.target import LoadId, TargetTable
 from wardledger.sources.schemas import SCHEMAS
@@ -60,12 +61,12 @@ def keep_table(
     return LiveTable(writer.foreachBatch(apply_once).start(), table)
 
 
-def keep_appending(stream: DataFrame, path: str, every: str | None, output_mode: str = "append") -> LiveTable:
-    """Append a stream's rows to the table at `path`, joining its many small loads from time to time."""
-    table = TargetTable(stream.sparkSession, path)
+def extend(table: TargetTable, rows: DataFrame, load: LoadId) -> None:
+    """Append a micro-batch's rows in the order of their leading id, and join the many small loads from time to time."""
+    table.append(rows.sortWithinPartitions(rows.columns[0]), load)
+    table.compact()
 
-    def add(batch: DataFrame, load: LoadId) -> None:
-        table.append(batch, load)
-        table.compact()
 
-    return keep_table(stream, table, add, every, output_mode)
+def stored_with_keys(table: TargetTable, keys: DataFrame, like: DataFrame) -> DataFrame:
+    """The table's rows that match a row of `keys`. Before its first load, none with the columns of `like`."""
+    return rows_with_keys(table.read(), keys) if table.exists() else like.limit(0)
