@@ -30,8 +30,8 @@ def keep_daily_revenue(service_lines: DataFrame, source: Source, path: str, ever
 
     def add(batch: DataFrame, load: LoadId) -> None:
         lines = materialize(batch)
-        tables = open_tables(batch.sparkSession, source).replacing(service_lines=lines)
-        tables = narrow_to_named(tables, lines, _PARENTS)
+        parents = narrow_to_named(open_tables(batch.sparkSession, source), lines, _PARENTS)
+        tables = parents.replacing(service_lines=lines)
         encounters = tables.encounters.select("encounter_id", "patient_name", labels.care_type().alias("care_type"))
         rows = allocate_discount(billable_lines(tables, encounters), tables).select(
             to_day("performed_at").alias("service_day"),
