@@ -59,9 +59,9 @@ def families(longest: int) -> list[tuple[int, str]]:
 
 
 def test_one_edit_in_lines_of_any_length_and_odd_rows(spark):
-    long_line = prose(15_000, 1005)
+    long_line = prose(40_000, 1)
     near, far = long_line[:40_000] + long_line[40_001:], f"!{long_line}!"
-    check(spark, [*families(140), *odd_rows(), (2000, f"{near}\n\n{far}\n")], 1)
+    check(spark, [*families(140), *odd_rows(), (2000, f"{long_line}\n{near}\n\n{far}\n")], 1)
 
 
 @pytest.mark.parametrize("edits", [0, 2])

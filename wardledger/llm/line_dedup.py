@@ -15,7 +15,10 @@ from wardledger.storage import release
 
 # Lines are cut into blocks by a length rounded to this step, so that both lines of a pair are cut alike.
 _LENGTH_STEP = 8
-_BLOCKS_PER_PASS = (8, 8)
+_BLOCKS_PER_PASS = 8
+_LEAST_PASSES = 2
+# Hashing the variants of a core takes time quadratic in its length.
+_LONGEST_CORE = 2048
 
 
 def deduplicate_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
@@ -80,12 +83,13 @@ def _suspects_and_cores(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     shared = _shared_contexts(halves)
     suspects = stored(lines.join(halves.join(shared, "context", "left_semi"), "place", "left_semi"))
     release(shared)
-    cores = _whole(suspects)
-    for count in _BLOCKS_PER_PASS:
-        blocks = _blocks(cores, count)
+    cores, passes = _whole(suspects), 0
+    while passes < _LEAST_PASSES or not cores.where(F.length("core") > _LONGEST_CORE).isEmpty():
+        blocks = _blocks(cores, _BLOCKS_PER_PASS)
         shared = _shared_contexts(blocks)
         wider, cores = cores, stored(blocks.join(shared, "context", "left_semi"))
         release(shared, wider)
+        passes += 1
     return suspects, cores
 
 
