@@ -12,7 +12,7 @@ from wardledger.storage import release
 _LEVELS = ("domain", "lang", "source")
 _DRAW_BITS = 63
 # The end of a token prefix is located by this many leading bits of the draw, in turn.
-_SEARCHED_BITS = (12, 24, _DRAW_BITS)
+_SEARCHED_BITS = (8, 16, 24, _DRAW_BITS)
 
 
 @dataclass(frozen=True)
