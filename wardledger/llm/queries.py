@@ -22,10 +22,10 @@ from wardledger.llm.simhash import near_duplicate_groups
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 # The numbered sources of each domain.
-_DOMAIN_SOURCES = {"web": range(10), "reference": range(10, 16), "books": range(16, 20)}
+_DOMAIN_SOURCES = {"web": range(10), "encyclopedic": range(10, 16), "books": range(16, 20)}
 TRAINING_MIX = Recipe(
     domain_of={f"src{number}": domain for domain, numbers in _DOMAIN_SOURCES.items() for number in numbers},
-    domains=Weights({"web": 0.5, "reference": 0.3, "books": 0.2}, others=0.1),
+    domains=Weights({"web": 0.5, "encyclopedic": 0.3, "books": 0.2}, others=0.1),
     languages=Weights({"en": 0.5, "de": 0.2, "fr": 0.15, "es": 0.15}, others=0.05),
     sources=Weights({"src0": 3}),
     max_epochs=2,
