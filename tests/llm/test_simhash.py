@@ -6,8 +6,9 @@ from random import Random
 import pytest
 from xxhash import xxh64_intdigest
 
+from tests.compare import plan_of
 from tests.llm.corpora import documents, odd_rows, prose, results
-from wardledger.llm.frames import read_table
+from wardledger.llm.frames import read_table, stored
 from wardledger.llm.queries import simhash_components
 from wardledger.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
 from wardledger.sources.literals import literal_rows
@@ -72,6 +73,12 @@ def test_one_row_of_each_group_stays(spark, rows):
     assert Counter(kept) == Counter([*{(name,) for _, _, name in by_brute_force(rows)}, (1007,)])
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_dropping_shuffles_the_texts_once(spark, rows):
+    plan = plan_of(drop_near_duplicates(stored(documents(spark, rows[-5:]))))
+    assert sum("Exchange\nInput" in step and "text#" in step for step in plan.split("\n\n")) == 1
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from wardledger.llm.batches import map_texts
-from wardledger.llm.frames import document_key, stored, unused_name
+from wardledger.llm.frames import attach, document_key, stored, unused_name
 from wardledger.operators.graphs import connected_components
 from wardledger.storage import release, short_lived_shuffles
 
@@ -35,10 +35,12 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     """
     keepers = stored(_groups(docs, shingle_words, max_distance).groupBy("component").agg(F.min("key").alias("key")))
     key, copy = unused_name(docs, "key"), unused_name(docs, "copy")
-    # Spark thins out repeated rows ahead of the shuffle, which the join then shares.
+    # Spark thins out repeated rows ahead of the shuffle, which the join shares if the keys have the very same type.
+    keyed = docs.withColumn(key, document_key().cast(keepers.schema["key"].dataType))
     position = F.row_number().over(Window.partitionBy(key).orderBy(F.xxhash64(F.struct("*").cast("string"))))
-    distinct = docs.withColumn(key, document_key()).withColumn(copy, position).where(F.col(copy) == 1)
-    return distinct.join(keepers, distinct[key] == keepers["key"], "left_semi").drop(key, copy)
+    distinct = keyed.withColumn(copy, position).where(F.col(copy) == 1)
+    kept, facts = attach(distinct, keepers, "key", F.col(key), "inner")
+    return kept.drop(key, copy, facts)
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
