@@ -1,6 +1,9 @@
 """Byte-pair encoding, against the `tokenizers` library."""
 
+import json
 import os
+import random
+import string
 import sys
 from hashlib import sha256
 from pathlib import Path
@@ -73,6 +76,23 @@ def test_odd_rows_and_very_long_words(spark, ours, theirs):
         assert (token_ids, count, decoded) == (packed(ids), len(ids), text or "")
 
 
+@pytest.mark.parametrize("alphabet", [string.ascii_letters, "aeo", "0123", "-=*._", "ÃÂ"])
+@pytest.mark.parametrize("longest_run", [1, 5, 700])
+def test_the_stretches_of_long_words_merge_side_by_side_to_the_same_tokens(ours, theirs, alphabet, longest_run):
+    draw = random.Random(longest_run)
+    runs = [draw.choice(alphabet) * draw.randint(1, longest_run) for _ in range(60_000 // longest_run)]
+    texts = ["".join(runs), "short words between", "".join(runs[::7])]
+    expected = [packed(theirs.encode(text, add_special_tokens=False).ids) for text in texts]
+    assert ours.encode(pa.array(texts, pa.binary()))[0].to_pylist() == expected
+
+
+def test_merges_that_are_out_of_order_have_unbounded_reach(ours, folder, tmp_path):
+    spec = json.loads((folder / TOKENIZER_FILE).read_text(encoding="utf-8"))
+    spec["model"]["merges"] = [["th", "e"], ["t", "h"]]
+    (tmp_path / TOKENIZER_FILE).write_text(json.dumps(spec))
+    assert (ours.reach, load_tokenizer(tmp_path / TOKENIZER_FILE).reach) == (128, sys.maxsize)
+
+
 def test_an_empty_table_stays_empty(spark, ours):
     assert round_trip_documents(documents(spark, []), ours).collect() == []
 

@@ -5,6 +5,7 @@ Token ids are kept as binary, four little-endian bytes each, which is how traini
 
 import json
 import re
+import sys
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -25,13 +26,17 @@ _UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suf
 
 @dataclass(frozen=True)
 class Tokenizer:
-    """A vocabulary as arrays. `pair_keys` is sorted, `pair_ranks` runs beside it, and `merged` goes by rank."""
+    """A vocabulary as arrays. `pair_keys` is sorted, `pair_ranks` runs beside it, and `merged` goes by rank.
+
+    Whether a pair merges can depend on a lower-ranked pair only if that is at most `reach` symbols away.
+    """
 
     tokens: pa.BinaryArray
     byte_ids: np.ndarray
     pair_keys: np.ndarray
     pair_ranks: np.ndarray
     merged: np.ndarray
+    reach: int
     special: dict[bytes, int]
     classes: np.ndarray
 
@@ -73,7 +78,8 @@ class Tokenizer:
         """The ids of all words in a row, and how many each has.
 
         In a round every word merges all occurrences of its lowest-ranked pair. Only the pairs beside a merge
-        are looked up anew, and words with nothing left to merge leave the arrays.
+        are looked up anew, and words with nothing left to merge leave the arrays. A very long word would need
+        thousands of such rounds, so its stretches advance side by side.
         """
         symbols = self.byte_ids[data]
         owners = np.repeat(np.arange(len(offsets) - 1, dtype=np.int32), np.diff(offsets))
@@ -81,10 +87,13 @@ class Tokenizer:
         finished = [(symbols[:0], owners[:0])]
         while len(symbols):
             starts = run_starts(owners)
-            lowest = np.repeat(np.minimum.reduceat(ranks, starts), np.diff(starts, append=len(symbols)))
+            sizes = np.diff(starts, append=len(symbols))
+            lowest = np.repeat(np.minimum.reduceat(ranks, starts), sizes)
             staying = lowest != _NO_MERGE
             finished.append((symbols[~staying], owners[~staying]))
-            at = _without_overlaps((staying & (ranks == lowest)).nonzero()[0])
+            if sizes.max() > 3 * self.reach:
+                lowest = np.maximum(lowest, _lowest_nearby(ranks, self.reach))
+            at = _without_overlaps(((ranks == lowest) & (ranks != _NO_MERGE)).nonzero()[0], ranks)
             symbols[at], ranks[at], staying[at + 1] = self.merged[ranks[at]], -1, False
             symbols, owners, ranks = symbols[staying], owners[staying], ranks[staying]
             merged_at = (ranks < 0).nonzero()[0]
@@ -129,6 +138,7 @@ def load_tokenizer(path: str | Path) -> Tokenizer:
         pair_keys=np.sort(keys),
         pair_ranks=np.argsort(keys).astype(np.int32),
         merged=np.array([vocabulary[left + right] for left, right in pairs], np.int32),
+        reach=_reach(pairs),
         special=special,
         classes=character_classes(),
     )
@@ -166,10 +176,27 @@ def _byte_alphabet() -> list[str]:
     return [chr(byte) if chr(byte).isprintable() and byte != ord(" ") else next(stand_ins) for byte in range(256)]
 
 
-def _without_overlaps(at: np.ndarray) -> np.ndarray:
-    """Of pairs at consecutive positions, as in "aaaa", keep every other one from the left."""
+def _reach(pairs: list[list[str]]) -> int:
+    """The bytes of the longest token, provided that each merge ranks after all those that make its parts."""
+    made_at = {left + right: rank for rank, (left, right) in enumerate(pairs)}
+    in_order = all(made_at.get(part, -1) < rank for rank, pair in enumerate(pairs) for part in pair)
+    return max(map(len, made_at), default=1) if in_order else sys.maxsize
+
+
+def _lowest_nearby(ranks: np.ndarray, reach: int) -> np.ndarray:
+    """For each position, the lowest rank in its block of `reach` positions and in the two blocks beside it."""
+    blocks = np.pad(np.minimum.reduceat(ranks, np.arange(0, len(ranks), reach)), 1, "edge")
+    return np.repeat(np.minimum.reduce([blocks[:-2], blocks[1:-1], blocks[2:]]), reach)[: len(ranks)]
+
+
+def _without_overlaps(at: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Of pairs at consecutive positions, as in "aaaa", keep every other one from the left.
+
+    Such a chain has to wait as a whole if its true beginning is not among the positions.
+    """
     chains = run_starts(at - np.arange(len(at)))
-    return at[(at - np.repeat(at[chains], np.diff(chains, append=len(at)))) % 2 == 0]
+    first = np.repeat(at[chains], np.diff(chains, append=len(at)))
+    return at[((at - first) % 2 == 0) & (ranks[first - 1] != ranks[first])]
 
 
 def _valid_utf8(values: pa.BinaryArray) -> pa.StringArray:
