@@ -111,6 +111,12 @@ def test_patient_texts_cross_no_chart_treatment_or_invoice_shuffle(spark, odd_fo
     assert by_parent and not any(re.search("patient_name|phone|address|_checkins", step) for step in by_parent)
 
 
+def test_the_revenue_report_is_ordered_by_one_shuffle_that_carries_no_looked_up_names(spark, odd_folder):
+    shuffles = steps(plan_of(revenue.revenue_report(open_tables(spark, odd_folder), REPORTING_YEAR)), "Exchange")
+    [by_range] = [step for step in shuffles if "rangepartitioning" in step]
+    assert not re.search("(referrer_name|subgroup_name|ordering_room|performing_doctor|sales_owner)#", by_range)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_no_aggregate_over_the_charts_carries_their_texts(spark, odd_folder):
     plan = plan_of(followup.followup_report(open_tables(spark, odd_folder), REPORTING_YEAR))

@@ -13,7 +13,7 @@ def is_filled(text: ColumnOrName) -> Column:
     return F.trim(text) != ""
 
 
-def fill_default(*choices: ColumnOrName, default: str) -> Column:
+def fill_default(*choices: ColumnOrName, default: str | Column) -> Column:
     return F.coalesce(*choices, F.lit(default))
 
 

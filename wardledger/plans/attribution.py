@@ -8,7 +8,7 @@ once per check-in on its day, and once per sales assignment that covers it.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.functions.text import fill_default
@@ -48,7 +48,7 @@ def weigh_by_checkins(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: F.col(name) * copies for name in measures})
 
 
-def with_referrer(rows: DataFrame, tables: Tables, walk_in_name: str, walk_in_group: str) -> DataFrame:
+def with_referrer(rows: DataFrame, tables: Tables, walk_in_name: str, walk_in_group: str | Column) -> DataFrame:
     """Describe the rows' `referrer_id`, using the ledger's labels for patients who came on their own."""
     return lookup_referral(rows, tables.lookups).withColumns(
         {

@@ -4,7 +4,7 @@ A period selects lines by admission day. Specialties and first treatments are ju
 history, so the reports of adjoining periods add up to the report of both together.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -122,8 +122,9 @@ def _service_entries(tables: Tables, period: Period | None, options: RevenueOpti
 
     lines = allocate_discount(on_billed_charts(tables.service_lines.where(is_charged()), tables, per_chart), tables)
     lines = of_real_patients(lines, tables, encounters.select(*per_encounter))
-    lines = lines.withColumn("checkins", count_on_day("_checkins_by_day", "performed_at")).withColumns(
+    return lines.withColumn("checkins", count_on_day("_checkins_by_day", "performed_at")).withColumns(
         {
+            "from_pharmacy": F.lit(False),
             "service_day": to_day("performed_at"),
             "item_class": labels.item_class(),
             "visit_kind": labels.classify_visit("checkins", retail=F.lit(False)),
@@ -133,18 +134,17 @@ def _service_entries(tables: Tables, period: Period | None, options: RevenueOpti
             "line_payer": labels.line_payer(),
         }
     )
-    if options.wants(_GROUP_COLUMNS):
-        lines = _with_service_groups(lines, tables.lookups)
-    return with_referrer(lines, tables, rules.WALK_IN, rules.WALK_IN_CAPITALS)
 
 
 def _with_service_groups(lines: DataFrame, lookups: DataFrame) -> DataFrame:
-    """Where a subgroup's code or name is unknown, its group's stands in."""
+    """Where a subgroup's code or name is unknown, its group's stands in. All pharmacy lines count as drugs."""
     lines = lookup_entry(lines, lookups, "service_group", "group_id", group_code="entry_code", group_name="entry_name")
     lines = lookup_entry(
         lines, lookups, "service_subgroup", "subgroup_id", subgroup_code="entry_code", subgroup_name="entry_name"
     )
-    return lines.withColumns({f"sub{name}": F.coalesce(f"sub{name}", name) for name in ("group_code", "group_name")})
+    drug = F.when(F.col("from_pharmacy"), rules.DRUG)
+    subgroups = {f"sub{name}": F.coalesce(drug, f"sub{name}", name) for name in ("group_code", "group_name")}
+    return lines.withColumns(subgroups | {"group_code": F.coalesce(drug, "group_code")})
 
 
 def _pharmacy_entries(tables: Tables, period: Period | None, options: RevenueOptions) -> DataFrame:
@@ -169,14 +169,15 @@ def _pharmacy_entries(tables: Tables, period: Period | None, options: RevenueOpt
         per_bill.extend(CREDIT_IDS)
 
     lines = lines_of_bills(tables.pharmacy_lines, bills.select(*per_bill))
-    lines = pharmacy_amounts(lines).withColumns(
+    return pharmacy_amounts(lines).withColumns(
         {
-            **dict.fromkeys(("item_class", *_GROUP_COLUMNS), F.lit(rules.DRUG)),
+            "from_pharmacy": F.lit(True),
+            "item_class": F.lit(rules.DRUG),
             "line_payer": F.lit(rules.SELF_PAYING),
             "discount_reason": F.lit(None).cast("string"),
+            **dict.fromkeys(("group_id", "subgroup_id"), F.lit(None).cast("long")),
         }
     )
-    return with_referrer(lines, tables, rules.WALK_IN, rules.WALK_IN)
 
 
 def pharmacy_amounts(lines: DataFrame) -> DataFrame:
@@ -188,13 +189,16 @@ def pharmacy_amounts(lines: DataFrame) -> DataFrame:
 
 
 def _named(entries: DataFrame, tables: Tables, options: RevenueOptions) -> DataFrame:
-    """The wanted columns. Names are looked up last, so that shuffles carry ids instead."""
+    """Add the referrer and the wanted names. They are looked up last, so that shuffles carry ids instead."""
+    if options.wants(_GROUP_COLUMNS):
+        entries = _with_service_groups(entries, tables.lookups)
+    walk_in_group = F.when(F.col("from_pharmacy"), rules.WALK_IN).otherwise(rules.WALK_IN_CAPITALS)
     roles = {name: role for name, role in CREDIT_NAMES.items() if name in options.columns}
-    return lookup_roles(entries, tables.lookups, roles).select(*options.columns)
+    return lookup_roles(with_referrer(entries, tables, rules.WALK_IN, walk_in_group), tables.lookups, roles)
 
 
 def _listed(entries: DataFrame, tables: Tables, options: RevenueOptions) -> DataFrame:
-    return _named(once_per_checkin(entries, tables), tables, options)
+    return _named(once_per_checkin(entries, tables), tables, options).select(*options.columns)
 
 
 def _needed(tables: Tables, period: Period | None, options: RevenueOptions) -> Tables:
@@ -208,14 +212,15 @@ def _entries(tables: Tables, period: Period | None, options: RevenueOptions) ->
 
 
 def union_ledgers(tables: Tables, period: Period | None, options: RevenueOptions) -> DataFrame:
-    """Service and pharmacy entries in one table, still with ids for names and not yet repeated."""
-    return _entries(_needed(tables, period, options), period, options)
+    """Service and pharmacy entries in one table, not yet repeated for check-ins or sales owners."""
+    return _named(_entries(_needed(tables, period, options), period, options), tables, options)
 
 
 def revenue_rows(tables: Tables, period: Period | None, options: RevenueOptions = FULL_REPORT) -> DataFrame:
     """The rows of the revenue report in no particular order."""
     tables = _needed(tables, period, options)
-    return _listed(with_sales_owner(_entries(tables, period, options), tables), tables, options)
+    entries = once_per_checkin(_entries(tables, period, options), tables)
+    return with_sales_owner(_named(entries, tables, options), tables).select(*options.columns)
 
 
 def revenue_for_totals(tables: Tables, period: Period | None, columns: Sequence[str]) -> DataFrame:
@@ -226,22 +231,29 @@ def revenue_for_totals(tables: Tables, period: Period | None, columns: Sequence[
     """
     options = RevenueOptions([*columns, "line_count"])
     entries = with_sales_owner(union_ledgers(tables, period, options), tables).withColumn("line_count", F.lit(1))
-    return _named(weigh_by_checkins(entries, [*AMOUNT_COLUMNS, "line_count"]), tables, options)
+    return weigh_by_checkins(entries, [*AMOUNT_COLUMNS, "line_count"]).select(*options.columns)
 
 
-def sort_ledger(rows: DataFrame) -> DataFrame:
+def sort_ledger(rows: DataFrame, widen: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
     """Order by encounter and service day, retail sales last.
 
     The item and the input partition only break ties. They let the range partitioner split the
     rows of one huge account and day over several tasks.
+
+    `widen` adds columns once the rows are in their ranges, so neither the sampling of the ranges nor
+    their shuffle pays for those. Should it move rows, as a join to a large table does, Spark shuffles again.
     """
     order = [F.asc_nulls_last("encounter_id"), F.asc_nulls_last("service_day"), "item_code", "_origin"]
-    return rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order).drop("_origin")
+    in_ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order)
+    return widen(in_ranges).orderBy(*order).drop("_origin")
 
 
 def revenue_report(tables: Tables, period: Period, options: RevenueOptions = FULL_REPORT) -> DataFrame:
     """The revenue report of a period, ordered and ready to load."""
-    return sort_ledger(revenue_rows(tables, period, options))
+    tables = _needed(tables, period, options)
+    entries = once_per_checkin(_entries(tables, period, options), tables)
+    report = sort_ledger(entries, lambda rows: with_sales_owner(_named(rows, tables, options), tables))
+    return report.select(*options.columns)
 
 
 def service_ledger(spark: SparkSession, source: Source, period: Period | None = None) -> DataFrame:
