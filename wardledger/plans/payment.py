@@ -15,7 +15,7 @@ from wardledger.functions import labels
 from wardledger.functions.dates import null_sentinels, on_unset_day, real_day, to_day
 from wardledger.functions.money import FINE_MONEY, is_charged, line_net, sale_amount
 from wardledger.operators.calendar import filter_window_or_pending
-from wardledger.operators.skew import join_parent, with_known_size
+from wardledger.operators.skew import join_parent
 from wardledger.periods import Period
 from wardledger.plans.attribution import (
     LEDGER_TABLES,
@@ -31,6 +31,7 @@ from wardledger.plans.services import billable_lines
 from wardledger.rules import SPECIALTY_RULES, SpecialtyRules
 from wardledger.sinks.loads import publish
 from wardledger.sources.tables import Source, Tables, open_tables
+from wardledger.storage import materialize
 
 _PATIENT = ("patient_code", "patient_name", "birth_year")
 _DESCRIPTION = (
@@ -80,10 +81,11 @@ def _selected_bills(tables: Tables, period: Period | None) -> DataFrame:
 def selected_activity(tables: Tables, period: Period) -> tuple[DataFrame, DataFrame]:
     """The service lines and the receptions of what was approved in the period or is pending.
 
-    Pending encounters are of any age, so no ranges of ids would single them out.
+    Pending encounters are of any age, so no ranges of ids would single them out. The ids are stored,
+    since the report joins them four times.
     """
     selected = (rows(tables, period).select("encounter_id") for rows in (_selected_encounters, _selected_bills))
-    ids = with_known_size(DataFrame.union(*selected).distinct())
+    ids = materialize(DataFrame.union(*selected).distinct())
     lines, receptions = (
         join_parent(rows, ids, "encounter_id", "left_semi") for rows in (tables.service_lines, tables.receptions)
     )
