@@ -11,6 +11,7 @@ from tests.compare import assert_same_rows
 from tests.made_up import UNSET, frame
 from wardledger import Period, open_tables
 from wardledger.jobs.extracts import take_snapshot
+from wardledger.plans.followup import followup_report
 from wardledger.plans.revenue import revenue_report
 from wardledger.sinks.editions import latest_edition
 from wardledger.sources.database import Database
@@ -129,6 +130,23 @@ def test_a_one_day_revenue_run_copies_little_of_any_growing_table(spark, data_di
             assert request["answers"][0].count() < exports[request["relation"]].count() / 20
 
 
+def test_a_call_list_copies_only_the_names_of_medicines_from_the_pharmacy(spark, data_dir, monkeypatch):
+    exports, day = open_tables(spark, str(data_dir / "sf0.01")), Period(date(2025, 12, 3), date(2025, 12, 3))
+    pretend_database(spark, monkeypatch, exports)
+    copies = []
+
+    def copy(rows: DataFrame) -> DataFrame:
+        copies.append(rows)
+        return rows
+
+    monkeypatch.setattr("wardledger.sources.tables.materialize", copy)
+    calls = followup_report(open_tables(spark, Database("jdbc:made-up", requests=1)), day).collect()
+    assert any(call.prescription for call in calls)
+    assert_same_rows(calls, followup_report(exports, day).collect())
+    [names] = [rows for rows in copies if "medicine_name" in rows.columns]
+    assert names.columns == ["medicine_id", "medicine_name"] and names.count() == names.distinct().count()
+
+
 def test_a_run_reads_a_database_table_from_its_own_copy(spark, database, requests):
     tables = open_tables(spark, database)
     with intermediate_scope():

@@ -20,21 +20,21 @@ def prescribed_drugs(service_lines: DataFrame) -> DataFrame:
     return drugs.where(F.col("drug_quantity") > 0).withColumnRenamed("service_id", "medicine_id")
 
 
-def prescription_lines(service_lines: DataFrame, pharmacy_lines: DataFrame) -> DataFrame:
+def prescription_lines(tables: Tables) -> DataFrame:
     """Complete prescriptions as text, once for every name under which the pharmacy sold the medicine.
 
     The pharmacy's lines are reduced to its distinct names first. Joined as they are, a common
     medicine would pair each of its prescriptions with each of its sales.
     """
-    names = with_known_size(pharmacy_lines.select("medicine_id", "medicine_name").dropna().distinct())
-    complete = prescribed_drugs(service_lines).dropna(subset=["drug_usage", "drug_route"])
+    names = with_known_size(tables.distinct("pharmacy_lines", "medicine_id", "medicine_name").dropna())
+    complete = prescribed_drugs(tables.service_lines).dropna(subset=["drug_usage", "drug_route"])
     text = dosage_text("medicine_name", "drug_quantity", "drug_usage", "drug_route")
     return join_parent(complete, names, "medicine_id", "inner").select("encounter_id", text.alias("prescription"))
 
 
 def with_prescription(rows: DataFrame, tables: Tables, keys_from: DataFrame) -> DataFrame:
     """Add the encounter's `prescription` as one text, null without any."""
-    entries = prescription_lines(tables.service_lines, tables.pharmacy_lines)
+    entries = prescription_lines(tables)
     texts = concat_distinct(entries, ["encounter_id"], "prescription", "; ")
     return join_parent(rows, texts, "encounter_id", keys_from=keys_from)
 

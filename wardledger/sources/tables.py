@@ -84,6 +84,14 @@ class Tables:
             return self._source.part(name, ranges)
         return materialize(_declared(self._source.read(self.spark, name, ranges), name))
 
+    def distinct(self, name: str, *columns: str) -> DataFrame:
+        """The different values of some columns of a table. A database is asked for no other column."""
+        if name in self._opened or not self._in_database:
+            return self[name].select(*columns).distinct()
+        if isinstance(self._source, Tables):
+            return self._source.distinct(name, *columns)
+        return materialize(scan_table(self.spark, self._source, name).select(*columns).distinct())
+
     def narrowed(self, ranges: Sequence[Between], *names: str) -> Tables:
         """These tables with each named one swapped for its `part` in the ranges."""
         return self.replacing(**{name: self.part(name, ranges) for name in names})

@@ -65,8 +65,7 @@ def dosages(spark: SparkSession, source: Source) -> DataFrame:
 
 def prescription_entries(spark: SparkSession, source: Source) -> DataFrame:
     """The entries from which the call list's prescriptions are made."""
-    tables = open_tables(spark, source)
-    return prescription_lines(tables.service_lines, tables.pharmacy_lines)
+    return prescription_lines(open_tables(spark, source))
 
 
 def medicine_names(spark: SparkSession, source: Source) -> DataFrame:
