@@ -13,6 +13,7 @@ SCHEDULED_RUN_DAY = date(2025, 12, 20)
 PREVIEW_RUN_DAY = date(2026, 1, 15)
 # One entry per run, so a day that was run again stands here twice.
 DAILY_RUN_DAYS = (date(2025, 12, 1), date(2025, 12, 2), date(2025, 12, 3), date(2025, 12, 3))
+HANDOVER_RUN_DAYS = (date(2025, 11, 30), SCHEDULED_RUN_DAY)
 WORKLIST_DAYS = (date(2025, 11, 30), date(2025, 12, 31))
 
 # Models learn from what happened before this day and score what came later.

@@ -1,11 +1,19 @@
 """Handing reports to people who work in spreadsheets."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wardledger.defaults import REPORTING_YEAR
+from wardledger.defaults import HANDOVER_RUN_DAYS, REPORTING_YEAR
+from wardledger.jobs.runner import APPEND, ReportJob, default_jobs, run_reports
 from wardledger.operators.skew import join_parent
-from wardledger.periods import Period
+from wardledger.periods import PREVIOUS_MONTH, Period
 from wardledger.plans.followup import EXAMPLE_LINKS, ResultLinks, call_order, followup_rows
+from wardledger.sinks.editions import latest_edition
+from wardledger.sinks.handover import read_handover
 from wardledger.sinks.spreadsheet import (
     BATCH_ROWS,
     dates_to_text,
@@ -14,6 +22,8 @@ from wardledger.sinks.spreadsheet import (
     export_csv,
     read_csv,
 )
+from wardledger.sinks.target import TargetTable
+from wardledger.sources.literals import literal_rows
 from wardledger.sources.tables import Source, open_tables
 from wardledger.storage import output_path
 
@@ -30,6 +40,15 @@ _SHEET_COLUMNS = (
     "advice",
     "lab_summary",
 )
+_EXPORT_ORDERS = {
+    "revenue_detail": ("encounter_id", "service_day"),
+    "payment_approval": ("encounter_id", "service_day"),
+    "patient_followup": ("visit_day", "encounter_id"),
+}
+_CHUNK_COLUMNS = (
+    "report string, chunk_no long, run_day date, row_count long, column_count int, "
+    "first_encounter_id long, first_day string, last_encounter_id long, last_day string"
+)
 
 
 def followup_chunked_export(
@@ -52,3 +71,44 @@ def sheet_text_round_trip(spark: SparkSession, source: Source, root: str | None
     notes = tables.charts.withColumnRenamed("chart_id", "exam_chart_id")
     sheet = join_parent(tables.encounters, notes, "exam_chart_id").select(*_SHEET_COLUMNS)
     return read_csv(spark, export_csv(sheet, output_path(spark, "encounter_sheet", root)), dates_to_text(sheet).schema)
+
+
+def report_sheet_handover(
+    spark: SparkSession,
+    source: Source,
+    run_days: Sequence[date] = HANDOVER_RUN_DAYS,
+    batch_rows: int = BATCH_ROWS,
+    root: str | None = None,
+) -> DataFrame:
+    """Load the three reports and hand them over as CSV chunks on each run day, then describe every chunk.
+
+    Each run appends the previous month's revenue, and replaces payments and the call list by the month to date.
+    The targets are `<root>/<report>` and the hand-overs `<root>/<report>_sheets`. A report that fails is logged
+    and keeps its old chunks.
+    """
+    revenue, *others = (
+        replace(job, export_to=f"{job.target}_sheets", export_order=_EXPORT_ORDERS[job.name], batch_rows=batch_rows)
+        for job in default_jobs(output_path(spark, "handed_over_reports", root))
+    )
+    jobs = [replace(revenue, period_strategy=PREVIOUS_MONTH, load_strategy=APPEND), *others]
+    tables = open_tables(spark, source)
+    for run_day in run_days:
+        run_reports(spark, tables, jobs, run_day)
+
+    chunks = literal_rows(spark, [], _CHUNK_COLUMNS)
+    for job in jobs:
+        if latest_edition(spark, job.export_to):
+            chunks = chunks.union(_handed_over_chunks(spark, job).select(*chunks.columns))
+    return chunks
+
+
+def _handed_over_chunks(spark: SparkSession, job: ReportJob) -> DataFrame:
+    records = read_handover(TargetTable(spark, job.target), job.export_to)
+    [day] = set(job.export_order) - {"encounter_id"}
+    return describe_chunks(records.withColumn("day", F.col(day)), ["run_day", "encounter_id", "day"]).withColumns(
+        {
+            "report": F.lit(job.name),
+            "run_day": F.col("first_run_day"),
+            "column_count": F.lit(len(records.drop("run_day").columns)),
+        }
+    )

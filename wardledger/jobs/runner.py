@@ -14,8 +14,9 @@ from wardledger.periods import TODAY_ONLY, Period, resolve_period
 from wardledger.plans.followup import EXAMPLE_LINKS, ResultLinks, followup_report
 from wardledger.plans.payment import payment_report
 from wardledger.plans.revenue import BY_TREATING_DOCTOR, revenue_report
+from wardledger.sinks.handover import hand_over
 from wardledger.sinks.loads import load_append, load_clear_columns, load_overwrite
-from wardledger.sinks.spreadsheet import BATCH_ROWS, export_target
+from wardledger.sinks.spreadsheet import BATCH_ROWS
 from wardledger.sinks.target import TargetTable
 from wardledger.sources.database import Database
 from wardledger.sources.literals import literal_rows
@@ -44,8 +45,12 @@ class ReportJob:
     """A report, the period it covers, how it is loaded and to whom it is handed over.
 
     `clear_from` and `clear_to` narrow the columns that `CLEAR_COLUMNS` blanks. An unknown load
-    strategy counts as `OVERWRITE`. After the load, the whole target is written under the folder
-    `export_to` as CSV files, and copied to the database and relation `copy_to`, `batch_rows` at a time.
+    strategy counts as `OVERWRITE`. With a `stage`, the report is built from the tables that it returns
+    for the period, instead of from the source.
+
+    After the load, the CSV files under the folder `export_to` are appended to or replaced like the target, each
+    run's rows ordered by the columns `export_order`. The whole target is copied to the database and relation
+    `copy_to`. Both get `batch_rows` at a time.
     """
 
     name: str
@@ -58,6 +63,8 @@ class ReportJob:
     export_to: str | None = None
     copy_to: tuple[Database, str] | None = None
     batch_rows: int = BATCH_ROWS
+    export_order: Sequence[str] = ()
+    stage: Callable[[Tables, Period], Tables] | None = None
 
 
 @dataclass(frozen=True)
@@ -82,23 +89,31 @@ def built_in_reports(links: ResultLinks = EXAMPLE_LINKS, open_end: date | None =
     }
 
 
+def default_jobs(folder: str) -> list[ReportJob]:
+    """Revenue, payments and the call list for the month to date, each overwriting a target of its name in `folder`."""
+    reports = built_in_reports(open_end=REPORTING_YEAR.end)
+    return [ReportJob(name, reports[name], f"{folder}/{name}") for name in DEFAULT_REPORTS]
+
+
 def run_report(tables: Tables, job: ReportJob, run_day: date) -> int:
     """Compute, load and hand over one report, and return its number of rows. A load is all or nothing."""
     target = TargetTable(tables.spark, job.target)
     loaded = _load(tables, job, resolve_period(job.period_strategy, run_day), target)
-    _hand_over(job, target)
+    _hand_over(job, target, run_day)
     return loaded
 
 
 def _load(tables: Tables, job: ReportJob, period: Period, target: TargetTable) -> int:
-    loaded = _loader(job)(job.build(tables, period), target)
+    needed = job.stage(tables, period) if job.stage else tables
+    loaded = _loader(job)(job.build(needed, period), target)
     _log.info("%s: loaded %d rows for %s", job.name, loaded, period)
     return loaded
 
 
-def _hand_over(job: ReportJob, target: TargetTable) -> None:
+def _hand_over(job: ReportJob, target: TargetTable, run_day: date) -> None:
     if job.export_to:
-        _log.info("%s: exported to %s", job.name, export_target(target, job.export_to, job.batch_rows))
+        folder = hand_over(target, job.export_to, run_day, job.export_order, job.batch_rows)
+        _log.info("%s: exported to %s", job.name, folder)
     if job.copy_to:
         database, relation = job.copy_to
         database.write(target.read(), relation, job.batch_rows if job.batch_rows > 0 else BATCH_ROWS)
@@ -140,7 +155,7 @@ def _attempt(tables: Tables, job: ReportJob, run_day: date) -> RunOutcome:
         held = target.row_count()
         loaded = _load(tables, job, period, target)
         held = target.row_count()
-        _hand_over(job, target)
+        _hand_over(job, target, run_day)
         return RunOutcome(job, period, loaded, held, None)
     except Exception as error:
         _log.exception("%s: failed for %s with %d rows loaded", job.name, period, loaded)
@@ -196,9 +211,7 @@ def run_default_reports(
     are new tables in the shared folder.
     """
     if jobs is None:
-        folder = output_path(spark, "reports")
-        reports = built_in_reports(open_end=REPORTING_YEAR.end)
-        jobs = [ReportJob(name, reports[name], f"{folder}/{name}") for name in DEFAULT_REPORTS]
+        jobs = default_jobs(output_path(spark, "reports"))
     return describe_targets(spark, run_reports(spark, source, jobs, run_day))
 
 

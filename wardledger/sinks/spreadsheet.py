@@ -14,6 +14,7 @@ from wardledger.operators.ordered import SLICE, number_in_slices, with_range_sli
 from wardledger.operators.skew import shuffle_partitions
 from wardledger.sinks.editions import new_edition
 from wardledger.sinks.target import TargetTable
+from wardledger.storage import intermediate_scope
 
 BATCH_ROWS = 1000
 
@@ -30,7 +31,7 @@ _DIALECT = {
 # Spark names files part-<task, 5 digits>-<job>-c<file, 3 digits>; more would break the name order.
 _MOST_TASKS = 100_000
 _MOST_FILES_PER_TASK = 1000
-_TASK_PREFIX_LENGTH = len("part-00000")
+_PATH_UP_TO_TASK = r"^.*/part-\d{5}"
 
 
 def dates_to_text(rows: DataFrame) -> DataFrame:
@@ -46,38 +47,51 @@ def export_csv(rows: DataFrame, root: str) -> str:
     return edition.path
 
 
-def export_chunked(
-    rows: DataFrame, root: str, order_by: Sequence[ColumnOrName], batch_rows: int = BATCH_ROWS, omit: Sequence[str] = ()
-) -> str:
-    """Write ordered rows as files of exactly `batch_rows`, as a new edition under `root`.
-
-    Only the last file may be shorter, and name order is row order. A `batch_rows` of 0 or less
-    asks for a single file. Each task writes a run of whole chunks. Columns in `omit` serve only
-    the order. Returns the folder, which holds this export's files and no others.
-    """
-    spark = rows.sparkSession
-    sliced = with_range_slices(rows, order_by)
-    total = sliced.count()
-    with new_edition(spark, root) as edition:
-        if total:
-            chunk_rows = batch_rows if batch_rows > 0 else total
-            task_rows = chunk_rows * _files_per_task(math.ceil(total / chunk_rows), shuffle_partitions(spark))
-            task = F.floor((F.col("_position") - 1) / task_rows).cast("int")
-            ordered = (
-                number_in_slices(sliced, [], order_by, "_position")
-                .repartitionById(math.ceil(total / task_rows), task)
-                .sortWithinPartitions("_position")
-                .drop("_position", *omit)
-            )
-            writer = dates_to_text(ordered).write.options(**_DIALECT, maxRecordsPerFile=chunk_rows)
-            writer.mode("append").csv(edition.draft)
+def export_chunked(rows: DataFrame, root: str, order_by: Sequence[ColumnOrName], batch_rows: int = BATCH_ROWS) -> str:
+    """Write rows with `write_chunks` as a new edition under `root`. Returns its folder, which holds no other files."""
+    with new_edition(rows.sparkSession, root) as edition:
+        write_chunks(rows, edition.draft, order_by, batch_rows)
     return edition.path
 
 
 def export_target(target: TargetTable, root: str, batch_rows: int = BATCH_ROWS) -> str:
-    """Export a stored report with `export_chunked`, its rows in the order in which they were loaded."""
+    """Like `export_chunked` for a stored report, its rows in the order in which they were loaded."""
+    with new_edition(target.spark, root) as edition:
+        write_stored_chunks(target.read(), edition.draft, (), batch_rows)
+    return edition.path
+
+
+def write_chunks(
+    rows: DataFrame, folder: str, order_by: Sequence[ColumnOrName], batch_rows: int, omit: Sequence[str] = ()
+) -> None:
+    """Write ordered rows into an empty folder, as files of exactly `batch_rows` with dates as text.
+
+    Only the last file may be shorter, and name order is row order. A `batch_rows` of 0 or less
+    asks for a single file. Each task writes a run of whole chunks. Columns in `omit` serve only
+    the order.
+    """
+    with intermediate_scope():
+        sliced = with_range_slices(rows, order_by)
+        total = sliced.count()
+        if not total:
+            return
+        chunk_rows = batch_rows if batch_rows > 0 else total
+        task_rows = chunk_rows * _files_per_task(math.ceil(total / chunk_rows), shuffle_partitions(rows.sparkSession))
+        task = F.floor((F.col("_position") - 1) / task_rows).cast("int")
+        ordered = (
+            number_in_slices(sliced, [], order_by, "_position")
+            .repartitionById(math.ceil(total / task_rows), task)
+            .sortWithinPartitions("_position")
+            .drop("_position", *omit)
+        )
+        dates_to_text(ordered).write.options(**_DIALECT, maxRecordsPerFile=chunk_rows).mode("append").csv(folder)
+
+
+def write_stored_chunks(stored: DataFrame, folder: str, order_by: Sequence[str], batch_rows: int) -> None:
+    """Apply `write_chunks` to a Parquet table. Nulls come last, and ties stay in the order of its files."""
     origin = {"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
-    return export_chunked(target.read().withColumns(origin), root, list(origin), batch_rows, omit=list(origin))
+    order = [*map(F.asc_nulls_last, order_by), *origin]
+    write_chunks(stored.withColumns(origin), folder, order, batch_rows, omit=list(origin))
 
 
 def _files_per_task(chunks: int, tasks: int) -> int:
@@ -87,21 +101,22 @@ def _files_per_task(chunks: int, tasks: int) -> int:
 
 
 def read_csv(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """Read exported files back. A wrong header or a malformed record fails the job."""
+    """Read exported files back, from subfolders too. A wrong header or a malformed record fails the job."""
     # Spark reads "" as null too, unless the null marker is a text that no cell holds.
     strict = {"multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false", "nullValue": uuid4().hex}
-    return spark.read.schema(schema).options(**_DIALECT, **strict, unescapedQuoteHandling="RAISE_ERROR").csv(folder)
+    reader = spark.read.schema(schema).options(**_DIALECT, **strict, unescapedQuoteHandling="RAISE_ERROR")
+    return reader.csv(folder, recursiveFileLookup=True)
 
 
 def describe_chunks(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For rows from `read_csv`, one row per file: its number, size, and first and last `columns`."""
     # Multi-line CSV files are never split, so ids rise in the order of a file's records.
-    records = files.select("_metadata.file_name", F.monotonically_increasing_id().alias("_record"), *columns)
+    records = files.select("_metadata.file_path", F.monotonically_increasing_id().alias("_record"), *columns)
     ends = [
         pick(column, "_record").alias(f"{end}_{column}")
         for end, pick in (("first", F.min_by), ("last", F.max_by))
         for column in columns
     ]
-    chunks = records.groupBy("file_name").agg(F.count("*").alias("row_count"), *ends)
-    by_task = chunks.withColumn(SLICE, F.substring("file_name", 1, _TASK_PREFIX_LENGTH))
-    return number_in_slices(by_task, [], ["file_name"], "chunk_no").select("chunk_no", *chunks.columns[1:])
+    chunks = records.groupBy("file_path").agg(F.count("*").alias("row_count"), *ends)
+    by_task = chunks.withColumn(SLICE, F.regexp_extract("file_path", _PATH_UP_TO_TASK, 0))
+    return number_in_slices(by_task, [], ["file_path"], "chunk_no").select("chunk_no", *chunks.columns[1:])

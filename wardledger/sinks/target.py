@@ -60,6 +60,10 @@ class TargetTable:
         """The loads that make up the table, oldest first, each with its number of rows."""
         return [(part["load"] and LoadId(*part["load"]), part["rows"]) for part in self._manifest().parts]
 
+    def load_names(self) -> list[str]:
+        """A name for each of the `loads`. The names sort in that order, and none is ever used again."""
+        return [part["folder"] for part in self._manifest().parts]
+
     def row_count(self) -> int:
         return sum(rows for _, rows in self.loads())
 
@@ -69,6 +73,10 @@ class TargetTable:
             raise FileNotFoundError(f"nothing has been loaded into {self.path}")
         return self._read(manifest, manifest.parts)
 
+    def read_load(self, name: str) -> DataFrame:
+        """The rows of one of the `load_names`."""
+        return self._read(self._manifest(), [{"folder": name}])
+
     def replace(self, rows: DataFrame, load: LoadId | None = None) -> int:
         """Make `rows`, which may be read from this table, its only content. Returns their number."""
         return self._load(rows, load, self._manifest(), kept=[])
