@@ -1,14 +1,13 @@
-import re
 from datetime import date
 from decimal import Decimal
-from functools import reduce
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests.compare import assert_same_rows
 from tests.made_up import UNSET, frame
+from tests.pretend_database import pretend_database
 from wardledger import Period, open_tables
 from wardledger.jobs.extracts import take_snapshot
 from wardledger.plans.followup import followup_report
@@ -73,24 +72,6 @@ def database():
     )
 
 
-def pretend_database(spark, monkeypatch, relations: dict) -> list[dict]:
-    """Answer JDBC reads from DataFrames, applying their predicates, and record what was asked for and sent."""
-    asked = []
-
-    def in_spark(sql: str) -> str:
-        return re.sub(r"\{ts (.*?)\}", r"TIMESTAMP_NTZ \1", sql).replace('"', "`")
-
-    def answer(reader, url, relation, predicates=(), **options):
-        if query := re.fullmatch(r"\(SELECT (.*) FROM (\S+) WHERE (.*)\) extremes", in_spark(relation)):
-            return relations[query[2]].where(query[3]).selectExpr(*query[1].split(", "))
-        answers = [relations[relation].where(in_spark(predicate)) for predicate in predicates]
-        asked.append({"relation": relation, "predicates": predicates, "answers": answers, **options})
-        return reduce(DataFrame.union, answers)
-
-    monkeypatch.setattr(DataFrameReader, "jdbc", answer)
-    return asked
-
-
 @pytest.fixture
 def requests(spark, monkeypatch):
     times = ["2025-01-01", "2025-01-05 23:59:59.999999", "2025-01-06", "2025-01-07 23:59:59", "2025-01-08", None]

@@ -9,8 +9,11 @@ from pathlib import Path
 from string import Template
 
 from wardledger.jobs.runner import ReportBuilder, ReportJob, built_in_reports
+from wardledger.jobs.staging import Staging
+from wardledger.periods import BATCH_DAYS
 from wardledger.plans.custom import sql_file_report
 from wardledger.plans.followup import EXAMPLE_LINKS, ResultLinks, aes_token
+from wardledger.plans.needs import REPORT_NEEDS
 from wardledger.sources.database import Database
 
 _log = logging.getLogger(__name__)
@@ -63,14 +66,20 @@ def _job(
     report: str | None = None,
     sql_file: str | None = None,
     copy_to: dict | None = None,
+    stage_to: str | None = None,
+    batch_days: int = BATCH_DAYS,
     **options: object,
 ) -> ReportJob:
     if copy_to:
         options["copy_to"] = _destination(**copy_to)
+    if sql_file and stage_to:
+        raise ConfigError("only the built-in reports can be staged")
     if sql_file:
         return ReportJob(name, partial(sql_file_report, sql_file=folder / sql_file), **options)
     if (report or name) not in reports:
         raise ConfigError(f"it needs a sql_file, or a report out of {', '.join(reports)}")
+    if stage_to:
+        options["stage"] = Staging(REPORT_NEEDS[report or name], stage_to, batch_days)
     return ReportJob(name, reports[report or name], **options)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardledger.periods import Period
 from wardledger.rules import NO_ID, PLACEHOLDER_DAYS
+from wardledger.sources.conditions import Both, Condition, FoundIn, IsNull, MissingFrom
 from wardledger.sources.ranges import Between
 from wardledger.sources.schemas import ID, SCHEMAS
 
@@ -34,10 +35,9 @@ class Database:
     requests: int = 64
     connections: int = 8
 
-    def read(self, spark: SparkSession, table: str, ranges: Sequence[Between] | None = None) -> DataFrame:
-        """A whole table, or its rows in any of the ranges. Spark asks only for the columns that are then selected."""
-        tests = [part.sql(self._quoted(table, part.column), _INSTANT) for part in ranges or ()]
-        wanted = "1 = 1" if ranges is None else " OR ".join(tests) or "1 = 0"
+    def read(self, spark: SparkSession, table: str, conditions: Sequence[Condition] | None = None) -> DataFrame:
+        """A whole table, or its rows that meet any condition. Spark asks only for the columns that are selected."""
+        wanted = "1 = 1" if conditions is None else self._any_of(table, conditions)
         slices = self._slices(spark, table, wanted)
         return self._fetch(spark, table, [f"({wanted}) AND ({one_slice})" for one_slice in slices])
 
@@ -50,6 +50,12 @@ class Database:
         ]
         return self._fetch(spark, table, ranges or ["1 = 0"])
 
+    def read_distinct(self, spark: SparkSession, table: str, columns: Sequence[str]) -> DataFrame:
+        """The different values of some columns, found by the database. They come in one request, so must be few."""
+        names = ", ".join(self._quoted(table, column) for column in columns)
+        query = f"(SELECT DISTINCT {names} FROM {self._relation(table)}) different"
+        return spark.read.jdbc(self.url, query, properties=self._options()).toDF(*columns)
+
     def write(self, rows: DataFrame, relation: str, batch_rows: int, append: bool = False) -> None:
         """Insert rows, `batch_rows` per statement, after emptying the relation unless `append` is set.
 
@@ -59,6 +65,26 @@ class Database:
         options = {"batchsize": str(batch_rows), "numPartitions": str(self.connections), "truncate": "true"}
         rows.write.jdbc(self.url, relation, "append" if append else "overwrite", {**options, **self.properties})
 
+    def _any_of(self, table: str, conditions: Sequence[Condition]) -> str:
+        return " OR ".join(self._test(table, condition) for condition in conditions) or "1 = 0"
+
+    def _test(self, table: str, condition: Condition) -> str:
+        match condition:
+            case Between(column):
+                return condition.sql(self._quoted(table, column), _INSTANT)
+            case IsNull(column):
+                return f"{self._quoted(table, column)} IS NULL"
+            case Both(first, second):
+                return f"(({self._any_of(table, first)}) AND ({self._any_of(table, second)}))"
+            case FoundIn(column, other, wanted):
+                rows = f"{self._relation(other)} WHERE {self._any_of(other, wanted)}"
+                return f"{self._quoted(table, column)} IN (SELECT {self._quoted(other, column)} FROM {rows})"
+            case MissingFrom(column, other):
+                own, theirs = (f"{self._relation(name)}.{self._quoted(name, column)}" for name in (table, other))
+                unmatched = f"NOT EXISTS (SELECT 1 FROM {self._relation(other)} WHERE {theirs} = {own})"
+                return f"({own} IS NULL OR ({own} <> {NO_ID} AND {unmatched}))"
+        raise TypeError(f"{condition!r} is not a condition")
+
     def _slices(self, spark: SparkSession, table: str, wanted: str) -> list[str]:
         """Tests that divide the wanted rows into even stretches. The first also takes nulls and placeholders."""
         if table in _DIVIDED_BY_TIME:

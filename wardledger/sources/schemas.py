@@ -1,6 +1,6 @@
 """The declared schemas of the twelve source tables, and how stored rows are held to them."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,6 +69,11 @@ SCHEMAS = {
 }
 
 
+def schema_of(table: str, columns: Sequence[str]) -> T.StructType:
+    """Some columns of a table as they are declared."""
+    return T.StructType([SCHEMAS[table][column] for column in columns])
+
+
 class MissingColumnsError(ValueError):
     """A source lacks columns that its schema declares."""
 

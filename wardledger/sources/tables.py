@@ -13,7 +13,7 @@ from wardledger.operators.calendar import assign_date_batch
 from wardledger.periods import BATCH_DAYS, Period
 from wardledger.sources.database import Database
 from wardledger.sources.ranges import Between, in_ranges
-from wardledger.sources.schemas import SCHEMAS, MissingColumnsError, conform_columns
+from wardledger.sources.schemas import SCHEMAS, MissingColumnsError, conform_columns, schema_of
 from wardledger.storage import materialize
 
 
@@ -58,6 +58,11 @@ class Tables:
             raise AttributeError(f"there is no source table {name!r}")
         return self[name]
 
+    @property
+    def database(self) -> Database | None:
+        """The database that these tables come straight from, if they do."""
+        return self._source if isinstance(self._source, Database) else None
+
     def prefetch(self, *names: str) -> None:
         """Open several tables side by side, as listing their files is mostly waiting.
 
@@ -85,12 +90,13 @@ class Tables:
         return materialize(_declared(self._source.read(self.spark, name, ranges), name))
 
     def distinct(self, name: str, *columns: str) -> DataFrame:
-        """The different values of some columns of a table. A database is asked for no other column."""
+        """The different values of some columns of a table, such as a catalogue's names. A database sends no more."""
         if name in self._opened or not self._in_database:
             return self[name].select(*columns).distinct()
         if isinstance(self._source, Tables):
             return self._source.distinct(name, *columns)
-        return materialize(scan_table(self.spark, self._source, name).select(*columns).distinct())
+        values = self._source.read_distinct(self.spark, name, columns)
+        return materialize(conform_columns(values, schema_of(name, columns)))
 
     def narrowed(self, ranges: Sequence[Between], *names: str) -> Tables:
         """These tables with each named one swapped for its `part` in the ranges."""
