@@ -21,6 +21,7 @@ def config(tmp_path, odd_folder, monkeypatch):
         source_folder = "{odd_folder}"
         reports.days = {{ sql_file = "days.sql", target = "${{OUT}}/days" }}
         reports.lost = {{ sql_file = "lost.sql", target = "${{OUT}}/lost" }}
+        reports.revenue_detail = {{ target = "${{OUT}}/revenue", stage_to = "${{OUT}}/extract", batch_days = 2 }}
         reports.untargeted = {{ report = "revenue_detail" }}
         """
     )
@@ -60,3 +61,11 @@ def test_any_query_can_be_listed_and_loaded(spark, config, tmp_path, capsys):
     assert TargetTable(spark, f"{tmp_path}/beds").row_count() == 7
     with pytest.raises(SystemExit, match="takes no run_day"):
         main([*census, "--run-day", "2025-03-01"])
+
+
+def test_a_staged_report_is_loaded_and_restated_for_a_longer_period(spark, config, tmp_path):
+    assert main([*config, "run", "--report", "revenue_detail", "--run-day", "2025-12-03"]) == 0
+    assert (tmp_path / "extract/edition-000001/service_lines.parquet").is_dir()
+    main([*config, "restate", f"{tmp_path}/revenue", f"{tmp_path}/changes", "--period", "2025-12-01", "2025-12-16"])
+    changes = TargetTable(spark, f"{tmp_path}/changes").read()
+    assert changes.select("change", "admission_day").distinct().collect() == [("added", date(2025, 12, 16))]

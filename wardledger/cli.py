@@ -10,6 +10,7 @@ from wardledger.catalog import find_queries
 from wardledger.config import ConfigError, read_config
 from wardledger.jobs.extracts import take_snapshot
 from wardledger.jobs.month_close import close_month
+from wardledger.jobs.restatement import restate_revenue
 from wardledger.jobs.runner import run_reports
 from wardledger.periods import BATCH_DAYS, Period
 from wardledger.session import build_session
@@ -36,6 +37,13 @@ def _close_month(args: argparse.Namespace) -> None:
     print(f"loaded {len(batches)} batches")
 
 
+def _restate(args: argparse.Namespace) -> None:
+    """Log the rows in which a published revenue report differs from today's sources, and show where they are."""
+    spark = build_session()
+    tables = open_tables(spark, read_config(args.config).source)
+    restate_revenue(tables, TargetTable(spark, args.target).read(), Period(*args.period), args.change_log).show()
+
+
 def _snapshot(args: argparse.Namespace) -> None:
     """Copy the source tables to Parquet, and print the folder of the copy."""
     print(take_snapshot(build_session(), read_config(args.config).source, args.folder))
@@ -88,6 +96,11 @@ def _parser() -> argparse.ArgumentParser:
     month.add_argument("--run-day", type=date.fromisoformat, default=date.today())
     month.add_argument("--batch-days", type=int, default=BATCH_DAYS)
 
+    restate = command("restate", _restate)
+    restate.add_argument("target")
+    restate.add_argument("change_log")
+    restate.add_argument("--period", nargs=2, type=date.fromisoformat, metavar=("START", "END"), required=True)
+
     command("snapshot", _snapshot).add_argument("folder")
 
     export = command("export", _export)
