@@ -8,11 +8,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardledger.llm.batches import map_texts, offsets_of, ranges, run_starts
+from wardledger.llm.batches import map_texts, offsets_of, run_starts
 from wardledger.llm.frames import bounded_sample, document_key, whole_text
 from wardledger.llm.pii_examples import Example, labelled_examples
 from wardledger.llm.pii_patterns import KINDS, Span, is_plausible, pattern_spans
 from wardledger.llm.tagger import Tagger, fit_tagger, new_tagger
+from wardledger.llm.windows import tag_texts
 
 _SPANS = "spans array<struct<kind: string, start: int, end: int, learned: boolean>>"
 
@@ -26,9 +27,6 @@ _SYMBOL_TABLE = np.array([_SYMBOL_OF.get(point, 1) for point in range(0x81)], np
 
 _TRAINING_WINDOW = 80
 _PASSAGE = 240
-# A window decides its core, and reads a margin on each side of it.
-_CORE, _MARGIN = 320, 32
-_WINDOWS_AT_ONCE = 1024
 
 
 def train_pii_tagger(
@@ -83,23 +81,8 @@ def mask_pii(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
 
 def tagged_spans(texts: Sequence[str], tagger: Tagger) -> list[list[Span]]:
-    """The tagger's spans in each text, whatever other texts come with it.
-
-    Overlapping windows are decoded one by one and then reconciled over the whole text: each character takes its
-    tag from the window that saw most around it, and a span is a run of one tag, across any number of windows.
-    """
-    counts = np.array([-(-len(text) // _CORE) for text in texts], np.int64)
-    starts = offsets_of(counts * _CORE + _MARGIN) + _MARGIN
-    symbols, tags = np.zeros((2, starts[-1]), np.uint8)
-    for start, text in zip(starts, texts):
-        symbols[start : start + len(text)] = _symbols(text)
-
-    cores = np.repeat(starts[:-1], counts) + _CORE * ranges(np.zeros_like(counts), counts)
-    for first in range(0, len(cores), _WINDOWS_AT_ONCE):
-        positions = np.arange(-_MARGIN, _CORE + _MARGIN)[:, None] + cores[first : first + _WINDOWS_AT_ONCE]
-        tags[positions[_MARGIN:-_MARGIN]] = tagger.decode(symbols[positions])[_MARGIN:-_MARGIN]
-    tags[symbols == 0] = 0
-
+    """The tagger's spans in each text. A span is a run of one tag, across any number of reconciled windows."""
+    tags, starts = tag_texts(list(map(_symbols, texts)), tagger.decode)
     spans, runs = [[] for _ in texts], run_starts(tags)
     for run in tags[runs].nonzero()[0]:
         row = np.searchsorted(starts, runs[run], "right") - 1
