@@ -4,6 +4,8 @@ import re
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -11,6 +13,7 @@ from tests.compare import assert_matches_sql, assert_same_rows, connect
 from tests.made_up import UNSET
 from tests.pretend_database import pretend_database
 from wardledger import Period, open_tables
+from wardledger.config import read_config
 from wardledger.jobs.runner import DEFAULT_REPORTS, built_in_reports
 from wardledger.jobs.staging import Staging, period_source_extract
 from wardledger.plans.needs import REPORT_NEEDS
@@ -18,6 +21,7 @@ from wardledger.rules import DIGESTIVE, GENERAL
 from wardledger.sinks.target import TargetTable
 from wardledger.sources.database import Database
 from wardledger.sql_texts import SqlTexts
+from wardledger.storage import intermediate_scope
 
 DECEMBER = Period(date(2025, 12, 1), date(2025, 12, 20))
 IN_DECEMBER = "BETWEEN '2025-12-01' AND '2025-12-20'"
@@ -121,3 +125,14 @@ def test_a_failed_extract_leaves_the_old_target_and_the_other_reports_run(spark,
         period_source_extract(spark, hospital() | {"receptions": spark.range(1)}, root=str(tmp_path))
     assert revenue.read().count() == 3 and not list(tmp_path.glob("revenue_detail_staged/*"))
     assert TargetTable(spark, f"{tmp_path}/patient_followup").read().count() == 0
+
+
+def test_a_configured_database_is_staged_in_a_folder_that_does_not_last(spark, hospital, tmp_path, monkeypatch):
+    (tmp_path / "reports.toml").write_text('database.url = "jdbc:made-up"\nreports.payment_approval.target = "unused"')
+    config = read_config(tmp_path / "reports.toml")
+    approvals = [{"encounter_id": 1}, {"encounter_id": 2, "approved_at": "2025-02-02"}]
+    pretend_database(spark, monkeypatch, hospital(encounters=approvals))
+    with intermediate_scope():
+        staged = config.jobs[0].stage(open_tables(spark, config.source), DECEMBER).encounters
+        assert [row.encounter_id for row in staged.collect()] == [1]
+    assert not any(Path(urlparse(file).path).exists() for file in staged.inputFiles())

@@ -49,7 +49,7 @@ def read_config(path: str | Path) -> Config:
     jobs, skipped = [], []
     for name, section in settings.get("reports", {}).items():
         try:
-            jobs.append(_job(name, reports, path.parent, **section))
+            jobs.append(_job(name, reports, path.parent, source, **section))
         except (TypeError, ConfigError) as error:
             _log.error("skipping report %s: %s", name, error)
             skipped.append(name)
@@ -62,6 +62,7 @@ def _job(
     name: str,
     reports: dict[str, ReportBuilder],
     folder: Path,
+    source: str | Database,
     /,
     report: str | None = None,
     sql_file: str | None = None,
@@ -78,7 +79,7 @@ def _job(
         return ReportJob(name, partial(sql_file_report, sql_file=folder / sql_file), **options)
     if (report or name) not in reports:
         raise ConfigError(f"it needs a sql_file, or a report out of {', '.join(reports)}")
-    if stage_to:
+    if stage_to or isinstance(source, Database):
         options["stage"] = Staging(REPORT_NEEDS[report or name], stage_to, batch_days)
     return ReportJob(name, reports[report or name], **options)
 

@@ -15,24 +15,27 @@ from wardledger.sinks.editions import latest_edition, new_edition
 from wardledger.sinks.target import TargetTable
 from wardledger.sources.extract import Extract, open_extract
 from wardledger.sources.tables import Source, Tables
-from wardledger.storage import intermediate_scope, output_path
+from wardledger.storage import intermediate_scope, output_path, scratch_folder
 
 
 @dataclass(frozen=True)
 class Staging:
-    """The `stage` of a `ReportJob`: each run writes what the report needs as a new edition under `root`."""
+    """The `stage` of a `ReportJob`: each run writes what the report needs as a new edition under `root`.
+
+    Without a `root` the extract is not kept beyond the application.
+    """
 
     needs: Needs
-    root: str
+    root: str | None = None
     batch_days: int = BATCH_DAYS
 
     def __call__(self, source: Tables, period: Period) -> Tables:
-        with new_edition(source.spark, self.root) as edition, intermediate_scope():
+        with new_edition(source.spark, self.root or scratch_folder(source.spark)) as edition, intermediate_scope():
             self.needs.stage(Extract(source, self.needs.columns, period, self.batch_days, edition.draft))
         return open_extract(source.spark, edition.path, self.needs.columns)
 
     def row_counts(self, spark: SparkSession) -> DataFrame:
-        """Each `table_name` of the latest edition with its `staged_rows`."""
+        """Each `table_name` of the latest edition under `root`, with its `staged_rows`."""
         staged = open_extract(spark, latest_edition(spark, self.root), self.needs.columns)
         count = F.count("*").alias("staged_rows")
         counts = (staged[name].agg(F.lit(name).alias("table_name"), count) for name in self.needs.columns)

@@ -82,12 +82,24 @@ class Folder:
         with self.new_entry("intermediate") as name:
             rows.write.parquet(self.child(name), partitionBy=partition_by)
         table = self.spark.read.schema(rows.schema).parquet(self.child(name))
-        _removers[table] = partial(self._files.delete, self._entry(name), True)
+        _removers[table] = self._remove_later(name)
+        return table
+
+    def new_scratch(self) -> str:
+        """Make an empty subfolder that lasts as long as an intermediate table, and return its path."""
+        with self.new_entry("scratch") as name:
+            self.make_folder(name)
+        self._remove_later(name)
+        return self.child(name)
+
+    def _remove_later(self, name: str) -> Callable[[], object]:
+        """Returns a function that removes the entry sooner."""
+        remove = partial(self._files.delete, self._entry(name), True)
         if scope := _scope.get():
-            scope.callback(_removers[table])
+            scope.callback(remove)
         else:
             self._files.deleteOnExit(self._entry(name))
-        return table
+        return remove
 
     def _entry(self, name: str):
         return self._hadoop_path(self.child(name))
@@ -120,6 +132,11 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return Folder(spark, shared_folder(spark)).write_intermediate(rows, partition_by)
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder in the shared one, which is removed with the intermediate tables."""
+    return Folder(spark, shared_folder(spark)).new_scratch()
+
+
 def release(*tables: DataFrame) -> None:
     """Remove results of `materialize` that nothing will read again. Any other DataFrame is left alone."""
     for table in tables:
