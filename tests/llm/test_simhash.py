@@ -79,6 +79,14 @@ def test_dropping_shuffles_the_texts_once(spark, rows):
     assert sum("Exchange\nInput" in step and "text#" in step for step in plan.split("\n\n")) == 1
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_large_group_of_copies_is_salted_and_stays_whole(spark):
+    rows = [(number, prose(20, number if number % 3 else 0)) for number in range(90)]
+    groups = near_duplicate_groups(documents(spark, rows))
+    assert "_salt" in plan_of(groups)
+    assert sorted(groups.select("doc_id", "component_id").collect()) == [(n, n if n % 3 else 0) for n in range(90)]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 

@@ -4,13 +4,14 @@ from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from wardledger.llm.batches import map_texts
 from wardledger.llm.frames import attach, document_key, stored, unused_name
 from wardledger.operators.graphs import connected_components
+from wardledger.operators.skew import join_parent
 from wardledger.storage import release, short_lived_shuffles
 
 _BITS = 64
@@ -25,7 +26,13 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     that links connect and is named by its smallest id, or null if it has only null ids. Texts that are null or
     have no word get fingerprint 0 and so belong together. Repeated rows stay repeated.
     """
-    return _groups(docs, shingle_words, max_distance).select("doc_id", "fingerprint", "component_id")
+    signed = _signed(docs, F.col("doc_id"), shingle_words)
+    nodes = _components(signed, max_distance)
+    names = stored(nodes.groupBy("component").agg(F.min("member").alias("component_id")))
+    named = stored(join_parent(nodes, names, "component", "inner").select("fingerprint", "component_id"))
+    release(nodes, names)
+    grouped = join_parent(signed, named, "fingerprint", "inner")
+    return grouped.select(F.col("member").alias("doc_id"), "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
@@ -33,7 +40,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
 
     A hash of the text breaks ties, and then one of the whole row.
     """
-    keepers = stored(_groups(docs, shingle_words, max_distance).groupBy("component").agg(F.min("key").alias("key")))
+    signed = _signed(docs, document_key(), shingle_words)
+    nodes = _components(signed, max_distance)
+    keepers = stored(nodes.groupBy("component").agg(F.min("member").alias("key")).drop("component"))
+    release(signed, nodes)
+
     key, copy = unused_name(docs, "key"), unused_name(docs, "copy")
     # Spark thins out repeated rows ahead of the shuffle, which the join shares if the keys have the very same type.
     keyed = docs.withColumn(key, document_key().cast(keepers.schema["key"].dataType))
@@ -80,22 +91,24 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     return pairs.where(F.bit_count(F.col("node").bitwiseXOR(F.col("other"))) <= max_distance)
 
 
-def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Copies share a fingerprint, so the graph has one node for a group of copies of any size."""
+def _signed(docs: DataFrame, member: Column, shingle_words: int) -> DataFrame:
+    """The `fingerprint` of each row, stored with the `member` value that stands for the row."""
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
 
     def fingerprint_all(texts: pa.BinaryArray) -> list[list[int]]:
         return [[fingerprint(text, shingle_words) for text in texts.to_pylist()]]
 
-    keyed = docs.select("doc_id", document_key().alias("key"), "text")
-    signed = stored(map_texts(keyed, "fingerprint long", fingerprint_all).drop("text"))
-    nodes = stored(signed.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")))
-    with short_lived_shuffles(docs.sparkSession):
+    texts = docs.select(member.alias("member"), "text")
+    return stored(map_texts(texts, "fingerprint long", fingerprint_all).drop("text"))
+
+
+def _components(signed: DataFrame, max_distance: int) -> DataFrame:
+    """Each distinct `fingerprint` with its least `member` and its `component`. Any number of copies are one node."""
+    nodes = stored(signed.groupBy("fingerprint").agg(F.min("member").alias("member")))
+    with short_lived_shuffles(signed.sparkSession):
         labels = connected_components(link_fingerprints(nodes, max_distance)).toDF("fingerprint", "component")
-    labelled = nodes.join(labels, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    labelled = stored(labelled)
-    names = stored(labelled.groupBy("component").agg(F.min("doc_id").alias("component_id")))
-    named = stored(labelled.drop("doc_id").join(names, "component"))
-    release(nodes, labelled, names)
-    return signed.join(named, "fingerprint")
+    labelled = nodes.join(labels, "fingerprint", "left")
+    components = stored(labelled.withColumn("component", F.coalesce("component", "fingerprint")))
+    release(nodes)
+    return components
