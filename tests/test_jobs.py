@@ -161,5 +161,5 @@ def test_a_job_hands_its_target_over_and_reports_the_load_even_if_that_fails(spa
     outcomes = run_reports(spark, hospital(), jobs, RUN_DAY)
     assert [(outcome.status, outcome.rows_loaded) for outcome in outcomes] == [("ok", 5), ("failed", 5)]
     assert copied == [("days", 5, 3)]
-    sheets = [file.read_text().split()[1:] for file in sorted(tmp_path.glob("sheets/edition-000001/*.csv"))]
+    sheets = [file.read_text().split()[1:] for file in sorted(tmp_path.glob("sheets/edition-000001/*/*.csv"))]
     assert sheets == [["2026-01-01", "2026-01-02", "2026-01-03"], ["2026-01-04", "2026-01-05"]]
