@@ -8,7 +8,8 @@ WITH days AS (
 ), earning_bills AS (
     FROM cashed_bills WHERE if(encounter_id <> 0, encounter_id IN (FROM admitted), billed_at::DATE IN (FROM days))
 ), credited_charts AS (
-    SELECT chart_id FROM earning_lines UNION SELECT chart_id FROM treatments SEMI JOIN earning_bills USING (treatment_id)
+    SELECT chart_id FROM earning_lines
+    UNION SELECT chart_id FROM treatments SEMI JOIN earning_bills USING (treatment_id)
 ), approvable AS (
     SELECT encounter_id FROM encounters
     WHERE encounter_id = 0 OR approved_at IS NULL OR approved_at::DATE IN ('0001-01-01', '2001-01-01')
