@@ -77,3 +77,9 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """`arange(start, start + size)` for each start and size, concatenated."""
     offsets = offsets_of(sizes)
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)
+
+
+def ranks_in_runs(values: np.ndarray) -> np.ndarray:
+    """Each value's position, from 0, within its run of equal values."""
+    starts = run_starts(values)
+    return np.arange(len(values)) - starts.repeat(np.diff(starts, append=len(values)))

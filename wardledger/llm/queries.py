@@ -1,13 +1,17 @@
 """Each corpus operator with its production settings, applied to a folder of tables and reduced to a report."""
 
 import os
+from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardledger.llm import credentials
 from wardledger.llm.bpe import load_tokenizer, round_trip_documents
+from wardledger.llm.clustering import cluster_vectors
 from wardledger.llm.frames import read_table, whole_text
+from wardledger.llm.hard_negatives import mine_hard_negatives
 from wardledger.llm.line_dedup import deduplicate_lines
 from wardledger.llm.mixing import Recipe, Weights, mix_sources
 from wardledger.llm.neighbours import nearest_neighbours
@@ -49,19 +53,7 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The personal data in each document: counts and a digest of the pattern matches, and all spans as text."""
     docs = _texts(spark, sf_dir)
     matched = F.filter("spans", lambda span: ~span.learned)
-
-    def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
-
-    def count(kind: str) -> Column:
-        return F.size(F.filter(matched, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
-
-    return find_pii(docs, train_pii_tagger(docs)).select(
-        "doc_id",
-        *map(count, KINDS),
-        F.sha2(listed(matched), 256).alias("base_sha256"),
-        listed(F.col("spans")).alias("spans"),
-    )
+    return find_pii(docs, train_pii_tagger(docs)).select("doc_id", *_span_summary(F.col("spans"), matched, KINDS))
 
 
 def document_shards(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
@@ -112,6 +104,35 @@ def simhash_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def vector_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding's cluster out of 40 and its squared distance, with the inertias and a digest of the centroid."""
+    members, centroids = cluster_vectors(read_table(spark, sf_dir, "embeddings"))
+    [inertia] = centroids.agg(F.sum("inertia")).first()
+    one_per_cluster = centroids.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.lit(inertia).cast("long").alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    return members.join(F.broadcast(one_per_cluster), "cluster").select(*members.columns, *one_per_cluster.columns[1:])
+
+
+def leaked_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The secrets in each document, and how many are live or examples. A document is a repository of its source."""
+    certain = [kind.name for kind in credentials.KINDS if kind.certain]
+    matched = F.filter("secrets", lambda secret: secret.kind.isin(certain))
+    return credentials.find_secrets(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        *_span_summary(F.col("secrets"), matched, certain),
+        *(_count(F.col("secrets"), "verdict", verdict) for verdict in (credentials.LIVE, credentials.EXAMPLE)),
+    )
+
+
+def training_triples(vectors: DataFrame) -> DataFrame:
+    """Five hard negatives for each of the five positives of every embedding whose id is divisible by 100."""
+    return mine_hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
 def scored_by_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Classify documents with a forest that has learned from their labels, except the held-out ones."""
     return classify_quality(docs, train_classifier(docs, labels.where(~held_out())), threshold=0.3)
@@ -129,5 +150,19 @@ def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     )
 
 
+def _span_summary(spans: Column, matched: Column, kinds: Sequence[str]) -> list[Column]:
+    """How many of the `matched` spans are of each kind, their digest, and all `spans` as text."""
+
+    def listed(some: Column) -> Column:
+        return F.array_join(F.transform(some, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    counts = (_count(matched, "kind", kind) for kind in kinds)
+    return [*counts, F.sha2(listed(matched), 256).alias("base_sha256"), listed(spans).alias("spans")]
+
+
+def _count(spans: Column, field: str, value: str) -> Column:
+    return F.size(F.filter(spans, lambda span: span[field] == value)).cast("long").alias(f"n_{value}")
+
+
 def _texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "documents").select("doc_id", "text")
