@@ -127,7 +127,7 @@ def _judged(counted: DataFrame, ownership: Ownership) -> DataFrame:
 
 
 def _candidates(text: Column, number: int, kind: Kind) -> Column:
-    """Spark does not tell where its matches are, so they are placed by adding up their lengths and those of the gaps."""
+    """Spark does not tell where its matches are, so they are placed by adding up their lengths and the gaps'."""
 
     def describe(match: Column, end: Column) -> Column:
         def with_value(value: Column) -> Column:

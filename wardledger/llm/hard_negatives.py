@@ -76,9 +76,9 @@ def mine_hard_negatives(vectors: DataFrame, is_anchor: Column, mining: Mining =
     )
     negatives = search.fill(bands.where("low <= high"), mining.negatives, same_label=False)
     release(points)
-    return negatives.join(bands, ["anchor_id", "window"]).selectExpr(
-        "anchor_id", "window AS positive_id", "rank", "vec_id AS negative_id", "positive_score", "score AS negative_score"
-    )
+    triples = negatives.join(bands, ["anchor_id", "window"])
+    triples = triples.select("anchor_id", "window", "rank", "vec_id", "positive_score", "score")
+    return triples.withColumnsRenamed({"window": "positive_id", "vec_id": "negative_id", "score": "negative_score"})
 
 
 def _points(vectors: DataFrame, is_anchor: Column, scale: int) -> DataFrame:
@@ -142,7 +142,7 @@ class _Search:
 
 
 def _dealt(rows: DataFrame, own: tuple[str, int], other: tuple[str, int]) -> DataFrame:
-    """Put each row in one of its `own` side's blocks, and copy it for each of the `other`'s. Both are name and count."""
+    """Put each row in one block of its `own` side and copy it for each of the `other`. A side is a name and count."""
     placed = rows.withColumn(own[0], F.pmod(F.xxhash64("vec_id"), F.lit(own[1])))
     return placed.withColumn(other[0], F.explode(F.sequence(F.lit(0), F.lit(other[1] - 1).cast("long"))))
 

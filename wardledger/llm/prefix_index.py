@@ -18,7 +18,7 @@ _SLACK = 1 + 1e-9
 
 
 class Segment(NamedTuple):
-    """The `rows` that are indexed in equally many dimensions. Row j of `postings` is their part of dimension j's list."""
+    """The `rows` indexed in equally many dimensions. Row j of `postings` is their part of dimension j's list."""
 
     rows: np.ndarray
     postings: np.ndarray
