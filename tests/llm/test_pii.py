@@ -3,6 +3,7 @@
 import re
 from hashlib import sha256
 from itertools import product
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -12,12 +13,14 @@ from hypothesis import strategies as st
 from tests.llm.corpora import documents, odd_rows, prose, results
 from wardledger.llm import queries
 from wardledger.llm.frames import read_table
-from wardledger.llm.pii import find_pii, mask_pii, tagged_spans, train_pii_tagger
-from wardledger.llm.pii_examples import labelled_examples
+from wardledger.llm.pii import find_pii, mask_pii, sample_windows, tagged_spans, train_pii_tagger
+from wardledger.llm.pii_examples import Example, labelled_examples, labelled_passages
 from wardledger.llm.pii_patterns import pattern_spans
+from wardledger.llm.pii_spellings import SPELLINGS
 from wardledger.llm.tagger import new_tagger, viterbi
 
 PIECES = ["a", "b.c", "@", ".", "-", "_", "+", " ", "(", ")", "1", "25", "256", "0", "1.2.", "4111", "1111", "é", "٣"]
+TEXTS = st.lists(st.sampled_from([*PIECES, "4111 1111-1111 1111", "x@y.z"]), max_size=25).map("".join)
 
 
 def by_plain_patterns(text: str) -> list[tuple]:
@@ -47,7 +50,7 @@ def tagger(spark, sf_dir):
 
 
 @settings(deadline=None, max_examples=1000)
-@given(st.lists(st.sampled_from([*PIECES, "4111 1111-1111 1111", "x@y.z"]), max_size=25).map("".join))
+@given(TEXTS)
 def test_the_linear_patterns_match_like_the_plain_ones(text):
     assert pattern_spans(text) == by_plain_patterns(text)
 
@@ -58,7 +61,7 @@ def test_long_runs_of_one_kind_of_character_do_not_stall_the_patterns():
 
 def test_the_gradient_agrees_with_finite_differences():
     random = np.random.default_rng(0)
-    model = new_tagger(6, 3, random)
+    model = new_tagger(np.arange(6), 3, random)
     model = model._make(weights.astype(float) for weights in model)
     symbols, tags = random.integers(6, size=(9, 4)), random.integers(3, size=(9, 4))
     loss, gradient = model.loss_and_gradient(symbols, tags)
@@ -81,11 +84,51 @@ def test_decoding_finds_the_best_of_all_paths():
     assert viterbi(scores, transitions).T.tolist() == list(map(list, best))
 
 
-def test_the_tagger_finds_held_out_spans(tagger):
-    examples = labelled_examples([prose(40, seed) for seed in range(50)], 500, 300, seed=99)
+def recall_and_precision(tagger, spellings) -> tuple[float, float]:
+    """On new values in new texts. A span counts only with the right kind and both its ends."""
+    examples = labelled_examples([Example(prose(40, seed), []) for seed in range(50)], 1000, 300, 99, spellings)
     found = tagged_spans([example.text for example in examples], tagger)
     right = sum(len(set(example.spans) & set(spans)) for example, spans in zip(examples, found))
-    assert right >= 0.95 * max(sum(map(len, found)), sum(len(example.spans) for example in examples))
+    return right / sum(len(example.spans) for example in examples), right / sum(map(len, found))
+
+
+def test_the_tagger_finds_held_out_spans(tagger):
+    assert min(recall_and_precision(tagger, SPELLINGS)) >= 0.95
+
+
+def test_the_tagger_finds_families_of_spellings_that_it_has_never_seen(spark, sf_dir):
+    unseen = [spelling for spelling in SPELLINGS if spelling.kind and crc32(spelling.template.encode()) % 5 == 0]
+    seen = [spelling for spelling in SPELLINGS if spelling not in unseen]
+    model = train_pii_tagger(read_table(spark, sf_dir, "documents"), spellings=seen)
+    assert len({spelling.kind for spelling in unseen}) == 4
+    assert min(recall_and_precision(model, unseen + [spelling for spelling in seen if not spelling.kind])) >= 0.9
+
+
+def test_the_tagger_reads_letters_and_the_words_before_a_number(tagger):
+    pairs = [("jane at example dot com", "jane an example lot com"), ("phone: 2025550143", "order: 2025550143")]
+    found = tagged_spans([f"some plain words {text} and then more" for pair in pairs for text in pair], tagger)
+    assert found == [[("email", 17, 40)], [], [("phone", 24, 34)], []]
+
+
+@settings(deadline=None, max_examples=300)
+@given(TEXTS, st.integers(1, 30))
+def test_passages_hold_every_character_and_every_label_of_their_text(text, length):
+    def labels(example: Example) -> list[set]:
+        return [{kind for kind, start, end in example.spans if start <= at < end} for at in range(len(example.text))]
+
+    passages = labelled_passages(text, length)
+    assert "".join(passage.text for passage in passages) == text and all(len(part) <= length for part, _ in passages)
+    assert [label for passage in passages for label in labels(passage)] == labels(Example(text, pattern_spans(text)))
+
+
+def test_a_span_late_in_a_long_text_is_learned_from(spark):
+    numbers = [f"+44 20 7946 0{number}" for number in range(100, 140)]
+    rows = [(at, f"1. {prose(2000, at)} {number} {prose(20, at)}") for at, number in enumerate(numbers)]
+    docs = documents(spark, rows + odd_rows())
+    windows = sample_windows(docs, sample_rows=100, max_windows=60, seed=0)
+    assert len(windows) == 60 and sorted(text[a:b] for text, spans in windows for _, a, b in spans) == numbers
+    model = train_pii_tagger(docs, max_windows=60, steps=100, spellings=[])
+    assert tagged_spans([f"hafi la +44 20 7946 0999 {prose(9, 0)}"], model) == [[("phone", 8, 24)]]
 
 
 def test_a_span_is_whole_wherever_the_windows_cut_it(tagger):
@@ -124,3 +167,21 @@ def test_the_report_on_sample_documents(spark, sf_dir, tagger, monkeypatch):
         assert row.base_sha256 == sha256(",".join(listed).encode()).hexdigest()
         assert row[1:5] == tuple(sum(span[0] == kind for span in spans) for kind in ("email", "ip", "card", "phone"))
         assert set(listed) <= set(row.spans.split(",")) and bool(listed) == bool(row.spans)
+
+
+def test_the_report_adds_what_only_the_tagger_can_find(spark, tagger, monkeypatch, tmp_path):
+    values = {
+        "202.555.0143": "phone",
+        "202 555 0143": "phone",
+        "0171 2345678": "phone",
+        "jane at example dot com": "email",
+        "JANE(AT)EXAMPLE.COM": "email",
+        "4111.1111.1111.1111": "card",
+        "192[.]0[.]2[.]44": "ip",
+    }
+    rows = [(at, f"plain words {value} {prose(12, at)}") for at, value in enumerate(values)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(queries, "train_pii_tagger", lambda docs: tagger)
+    report = sorted(queries.personal_data(spark, str(tmp_path)).collect())
+    assert [row.spans for row in report] == [f"{kind}:12:{12 + len(value)}" for value, kind in values.items()]
+    assert {row[1:6] for row in report} == {(0, 0, 0, 0, sha256().hexdigest())}

@@ -9,38 +9,63 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.llm.batches import map_texts, offsets_of, run_starts
-from wardledger.llm.frames import bounded_sample, document_key, whole_text
-from wardledger.llm.pii_examples import Example, labelled_examples
-from wardledger.llm.pii_patterns import KINDS, Span, is_plausible, pattern_spans
+from wardledger.llm.frames import bounded_sample, document_key
+from wardledger.llm.pii_examples import Example, labelled_examples, labelled_passages
+from wardledger.llm.pii_patterns import KINDS, Span, is_plausible, kind_of_number, pattern_spans
+from wardledger.llm.pii_spellings import SPELLINGS, Spelling
 from wardledger.llm.tagger import Tagger, fit_tagger, new_tagger
 from wardledger.llm.windows import tag_texts
 
 _SPANS = "spans array<struct<kind: string, start: int, end: int, learned: boolean>>"
+_WINDOWS = "windows array<struct<text: string, spans: array<struct<kind: string, start: int, end: int>>>>"
 
-# The characters of each symbol that the tagger reads, from 2 on. 0 lies beyond the text, and 1 is anything else.
-_SYMBOLS = (
-    string.ascii_lowercase + "\x80", string.ascii_uppercase, string.digits, " ", "\t\n\v\f\r", "([{", ")]}", "\"'",
-    *"@.,-_+:/=",
+# Every printable ASCII character is a symbol of its own, from 2 on, and a capital reads as its small letter. 0 lies
+# beyond the text, 1 is a control character, and U+0080 stands for all beyond ASCII. Those of a group start out alike.
+_ALIKE = (
+    string.ascii_lowercase + "\x80", string.digits, " ", "\t\n\v\f\r", "([{<", ")]}>", "\"'`", "-_/", ",;",
+    "#$%&*^|~\\", "!?", *"@.+:=",
 )
-_SYMBOL_OF = {ord(character): symbol for symbol, characters in enumerate(_SYMBOLS, 2) for character in characters}
-_SYMBOL_TABLE = np.array([_SYMBOL_OF.get(point, 1) for point in range(0x81)], np.uint8)
+_ALPHABET = "".join(_ALIKE)
+_GROUPS = np.repeat(np.arange(len(_ALIKE) + 2), [1, 1, *map(len, _ALIKE)])
+_SYMBOL_TABLE = np.array([_ALPHABET.find(chr(point).lower()) + 2 for point in range(0x81)], np.uint8)
 
+# The tags beside 0. What kind of number a span is follows from its digits, which a small network cannot count.
+_ADDRESS, _NUMBER = 1, 2
 _TRAINING_WINDOW = 80
-_PASSAGE = 240
 
 
 def train_pii_tagger(
-    docs: DataFrame, labelled: Sequence[Example] = (), sample_rows: int = 2000, steps: int = 700, seed: int = 0
+    docs: DataFrame,
+    labelled: Sequence[Example] = (),
+    sample_rows: int = 2000,
+    max_windows: int = 6000,
+    steps: int = 1500,
+    seed: int = 0,
+    spellings: Sequence[Spelling] = SPELLINGS,
 ) -> Tagger:
-    """Train a tagger on `labelled_examples` and on any texts that were `labelled` by hand.
+    """Train on `sample_windows`, on values in `spellings` that are set in them, and on texts `labelled` by hand.
 
-    The examples are set in one passage of 240 characters from each of at most `sample_rows` documents, taken
-    around its first digit or @ if it has one. The same documents and seed give the same tagger.
+    `sample_rows` bounds the documents that are labelled, and `max_windows` what is collected of them. The same
+    documents and seed give the same tagger. Without documents, it learns from the spellings alone.
     """
-    sample = bounded_sample(docs, sample_rows, document_key(), seed)
-    start = F.greatest(F.regexp_instr(whole_text(), F.lit("[0-9@]")) - _PASSAGE // 2, F.lit(1))
-    passages = sorted(passage for (passage,) in sample.select(F.substring(whole_text(), start, _PASSAGE)).collect())
-    return learn_spans([*labelled_examples(passages, 16 * steps, _TRAINING_WINDOW - 4, seed), *labelled], steps, seed)
+    windows = sample_windows(docs, sample_rows, max_windows, seed)
+    planted = labelled_examples(windows, 16 * steps, _TRAINING_WINDOW - 4, seed, spellings)
+    return learn_spans([*windows, *planted, *labelled], steps, seed)
+
+
+def sample_windows(docs: DataFrame, sample_rows: int, max_windows: int, seed: int) -> list[Example]:
+    """At most `max_windows` labelled training windows from anywhere in at most `sample_rows` documents.
+
+    The executors label these texts whole, by the patterns, before they cut them. Windows with a span come first.
+    """
+
+    def label(texts: pa.BinaryArray) -> list[list]:
+        return [[labelled_passages(text, _TRAINING_WINDOW - 1) for text in _decoded(texts)]]
+
+    sample = bounded_sample(docs, sample_rows, document_key(), seed).select("text")
+    windows = map_texts(sample, _WINDOWS, label).select(F.inline("windows")).distinct()
+    chosen = windows.orderBy(F.size("spans") == 0, F.xxhash64(F.lit(seed), "text", "spans")).take(max_windows)
+    return [Example(text, list(map(Span._make, spans))) for text, spans in chosen]
 
 
 def learn_spans(examples: Sequence[Example], steps: int, seed: int) -> Tagger:
@@ -53,8 +78,8 @@ def learn_spans(examples: Sequence[Example], steps: int, seed: int) -> Tagger:
     for offset, example in zip(starts, examples):
         symbols[offset : offset + len(example.text)] = _symbols(example.text)
         for kind, first, end in example.spans:
-            tags[offset + first : offset + end] = KINDS.index(kind) + 1
-    tagger = new_tagger(len(_SYMBOLS) + 2, len(KINDS) + 1, random)
+            tags[offset + first : offset + end] = _ADDRESS if kind == "email" else _NUMBER
+    tagger = new_tagger(_GROUPS, _NUMBER + 1, random)
     fit_tagger(tagger, symbols.reshape(-1, _TRAINING_WINDOW).T, tags.reshape(-1, _TRAINING_WINDOW).T, steps, random)
     return tagger
 
@@ -64,7 +89,8 @@ def find_pii(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
     They are all matches of the patterns and, marked as `learned`, the tagger's spans that overlap none of them,
     ordered by kind as in `KINDS` and then by start. The tagger reads every character, but cannot do arithmetic, so
-    its spans must also pass `is_plausible`. Each row is handled alone, and a null text has no spans.
+    its spans must also pass `is_plausible`. Each row is handled alone, whatever its id and however long its text, and
+    a null or empty text has no spans. Other columns stay, except for one named `spans`. An empty table stays empty.
     """
     return map_texts(docs, _SPANS, lambda texts: [_all_spans(_decoded(texts), tagger)])
 
@@ -86,7 +112,9 @@ def tagged_spans(texts: Sequence[str], tagger: Tagger) -> list[list[Span]]:
     spans, runs = [[] for _ in texts], run_starts(tags)
     for run in tags[runs].nonzero()[0]:
         row = np.searchsorted(starts, runs[run], "right") - 1
-        spans[row].append(Span(KINDS[tags[runs[run]] - 1], *(runs[run : run + 2] - starts[row]).tolist()))
+        start, end = (runs[run : run + 2] - starts[row]).tolist()
+        kind = "email" if tags[runs[run]] == _ADDRESS else kind_of_number(texts[row][start:end])
+        spans[row].append(Span(kind, start, end))
     return spans
 
 

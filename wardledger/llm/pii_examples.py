@@ -4,33 +4,17 @@ Passages of the corpus are labelled by the patterns. Random values are then put
 data, also in spellings that the patterns miss, and harmless numbers and codes that look similar.
 """
 
-import string
+from collections import deque
 from collections.abc import Sequence
+from itertools import takewhile
 from random import Random
 from typing import NamedTuple
 
 from wardledger.llm.pii_patterns import Span, pattern_spans
+from wardledger.llm.pii_spellings import CUES, SPELLINGS, Spelling, spell
 
-# Spellings of each kind, and under None of what is no personal data. In them, 9 is a digit, N a number up to
-# 255, W a word, T a top-level domain, H a hexadecimal code and U one of capitals and digits.
-_SPELLINGS = {
-    "email": (
-        "W@W.T", "W.W@W.T", "W.99@W9.W.T", "W_W9@W-W.T", "WN@W.W.T", "W[at]W.T", "W.W(at)W.T", "W [at] W [dot] T",
-        "W (at) W.T",
-    ),
-    "ip": ("N.N.N.N", "N.N.N.N", "N[.]N[.]N[.]N"),
-    "card": ("9999999999999999", "9999 9999 9999 9999", "9999-9999-9999-9999", "9999 999999 99999"),
-    "phone": (
-        "+9 (999) 999-9999", "+99 99 9999 9999", "+99999999999", "(999) 999-9999", "999-999-9999", "(999) 999 9999",
-    ),
-    None: (
-        "N", "9999", "99999", "9.9", "9.9.", "9.", "9.9.9", "v9.99", "N.99", "$N.99", "9,999", "N%", "9999-99-99",
-        "99/99/9999", "99:99", "(9999)", "[N]", "9999-9999", "N-N", "(W)", "[W]", "W.T", "W-W", "W_W", "@W", "H",
-        "W=H", 'W = "H"', "U", "U", "W!!", "W###", "W%%%", "W***", "W&&&", "W$$$", "W | W",
-    ),
-}
-_DOMAINS = ("com", "org", "net", "de", "fr", "io", "info")
-_PLANTED_KINDS = ("email", "email", "ip", "card", "phone", None, None, None, None)
+_PLANTED_KINDS = ("email", "email", "email", "ip", "card", "phone", "phone", None, None, None, None)
+_SHARE_WITH_CUE = 0.3
 
 
 class Example(NamedTuple):
@@ -38,21 +22,55 @@ class Example(NamedTuple):
     spans: Sequence[Span]
 
 
-def labelled_examples(passages: Sequence[str], count: int, length: int, seed: int) -> list[Example]:
-    """`count` labelled texts of up to about `length` characters, set in the given passages."""
-    random = Random(seed)
-    labelled = [Example(passage, pattern_spans(passage)) for passage in passages or [""]]
+def labelled_passages(text: str, length: int) -> list[Example]:
+    """Label a whole text by the patterns, and then cut all of it into passages of at most `length` characters.
+
+    They end at a space outside the spans where there is one. A span too long for a passage goes on in the next.
+    """
+    waiting, passages, start = deque(sorted(pattern_spans(text), key=lambda span: span.start)), [], 0
+    while start < len(text):
+        end = min(start + length, len(text))
+        near = list(takewhile(lambda span: span.start < end, waiting))
+        if end < len(text):
+            end = text.rfind(" ", start, end) + 1 or end
+        for span in reversed(near):
+            end = span.start if start < span.start < end < span.end else end
+        parts = (Span(kind, max(first, start), min(last, end)).shifted(-start) for kind, first, last in near)
+        passages.append(Example(text[start:end], [span for span in parts if span.start < span.end]))
+        while waiting and waiting[0].end <= end:
+            waiting.popleft()
+        start = end
+    return passages
+
+
+def labelled_examples(
+    passages: Sequence[Example], count: int, length: int, seed: int, spellings: Sequence[Spelling] = SPELLINGS
+) -> list[Example]:
+    """`count` labelled texts of up to about `length` characters: values in those `spellings`, set in the passages."""
+    random, passages = Random(seed), passages or [Example("", [])]
+    words = sorted({word for text, _ in passages for word in text.split() if word.isalpha() and 2 < len(word) < 12})
+    of_kind = {kind: [spelling for spelling in spellings if spelling.kind == kind] for kind in _PLANTED_KINDS}
+    kinds = [kind for kind in _PLANTED_KINDS if of_kind[kind]]
     examples = []
     for _ in range(count):
-        values = [(kind, _spell(kind, random)) for kind in random.choices(_PLANTED_KINDS, k=random.randrange(3))]
-        room = max(length - sum(len(value) + 1 for _, value in values), 0)
-        example = _excerpt(random.choice(labelled), room if random.random() < 0.8 else random.randint(0, room), random)
-        for kind, value in values:
-            example = _plant(example, kind, value, random)
+        planted = random.choices(kinds, k=random.randint(1, 2)) if kinds else []
+        values = [_value(random.choice(of_kind[kind]), random, words) for kind in planted]
+        if sum(len(value.text) + 1 for value in values) > 0.75 * length:
+            del values[1:]
+        room = max(length - sum(len(value.text) + 2 for value in values), 0)
+        example = _excerpt(random.choice(passages), room if random.random() < 0.8 else random.randint(0, room), random)
+        for value in values:
+            example = _plant(example, value, random)
         examples.append(example)
     return examples
 
 
+def _value(spelling: Spelling, random: Random, words: list[str]) -> Example:
+    cue = random.choice(CUES[spelling.kind]) if spelling.needs_cue or random.random() < _SHARE_WITH_CUE else ""
+    text = cue + spell(spelling.template, random, words)
+    return Example(text, [Span(spelling.kind, len(cue), len(text))] if spelling.kind else [])
+
+
 def _excerpt(example: Example, length: int, random: Random) -> Example:
     """A random part, shortened where it would cut through a word or a span."""
     text, spans = example
@@ -62,30 +80,15 @@ def _excerpt(example: Example, length: int, random: Random) -> Example:
     return Example(text[start:end].rstrip(), [span.shifted(-start) for span in spans if start < span.end <= end])
 
 
-def _plant(example: Example, kind: str | None, value: str, random: Random) -> Example:
+def _plant(example: Example, value: Example, random: Random) -> Example:
     text = f"{example.text} "
     at = random.choice(_gaps(Example(text, example.spans)))
-    inserted = value + random.choice([" "] * 5 + [". ", ", ", "\n"])
+    inserted = value.text + random.choice([" "] * 5 + [". ", ", ", "\n"])
     spans = [span.shifted(len(inserted)) if span.start >= at else span for span in example.spans]
-    return Example((text[:at] + inserted + text[at:])[:-1], spans + ([Span(kind, at, at + len(value))] if kind else []))
+    return Example((text[:at] + inserted + text[at:])[:-1], spans + [span.shifted(at) for span in value.spans])
 
 
 def _gaps(example: Example) -> list[int]:
     """The start of the text and the offsets after white space, outside all spans."""
     inside = {at for _, start, end in example.spans for at in range(start + 1, end)}
     return [0, *(at for at, character in enumerate(example.text, 1) if character.isspace() and at not in inside)]
-
-
-def _spell(kind: str | None, random: Random) -> str:
-    def draw(alphabet: str, shortest: int, longest: int) -> str:
-        return "".join(random.choices(alphabet, k=random.randint(shortest, longest)))
-
-    fillers = {
-        "9": lambda: random.choice(string.digits),
-        "N": lambda: str(random.randrange(256)),
-        "W": lambda: draw(string.ascii_lowercase, 3, 9),
-        "T": lambda: random.choice(_DOMAINS),
-        "H": lambda: draw("0123456789abcdef", 12, 40),
-        "U": lambda: draw(string.ascii_uppercase + string.digits, 6, 20),
-    }
-    return "".join(fillers[mark]() if mark in fillers else mark for mark in random.choice(_SPELLINGS[kind]))

@@ -9,7 +9,8 @@ KINDS = ("email", "ip", "card", "phone")
 
 _MAILBOX_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
 _MAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)++")
-_AT_SIGN = re.compile(r"\w ?(?:@|[\[({]at[\])}]) ?\w", re.IGNORECASE)
+_AT_SIGN = re.compile(r"\w\W{0,2}(?:@|[\W_]at[\W_])", re.IGNORECASE)
+_LAST_DOT = re.compile(r"(?:\.|\W(?:\.|dot)\W ?)[^\W\d]{2,24}\Z", re.IGNORECASE)
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
@@ -35,14 +36,21 @@ def pattern_spans(text: str) -> list[Span]:
     return spans
 
 
+def kind_of_number(value: str) -> str:
+    """The kind that a number most likely is, given that it is personal data."""
+    if _is_ip(value):
+        return "ip"
+    return "card" if len(_digits(value)) >= 13 and value[0] not in "+0(" else "phone"
+
+
 def is_plausible(text: str, span: Span) -> bool:
-    """Whether a span found by other means stands apart from its neighbours and has fitting digits for its kind."""
+    """Whether a span found by other means stands apart from its neighbours and has the parts that its kind needs."""
     value = text[span.start : span.end]
     if text[span.start - 1 : span.start].isalnum() or text[span.end : span.end + 1].isalnum():
         return False
     match span.kind:
         case "email":
-            return bool(_AT_SIGN.search(value))
+            return bool(_AT_SIGN.search(value) and _LAST_DOT.search(value))
         case "ip":
             return _is_ip(value)
         case "card":

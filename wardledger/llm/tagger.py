@@ -8,8 +8,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-_EMBEDDING = 5
-_HIDDEN = 8
+_EMBEDDING = 7
+_HIDDEN = 16
 _BATCH = 64
 _LEARNING_RATE = 0.02
 _LARGEST_GRADIENT = 5.0
@@ -81,12 +81,15 @@ class Tagger(NamedTuple):
         return scores
 
 
-def new_tagger(symbol_count: int, tag_count: int, random: np.random.Generator) -> Tagger:
-    """Random weights, with gates that start half open and mostly keep the cell."""
+def new_tagger(groups: np.ndarray, tag_count: int, random: np.random.Generator) -> Tagger:
+    """Random weights, with gates that start half open and mostly keep the cell.
+
+    `groups` has a number for each symbol. Those with the same number get similar embeddings to start from.
+    """
     gates = random.normal(0, 0.08, (2, 4 * _HIDDEN, _EMBEDDING + _HIDDEN + 1))
     gates[:, :, -1] = np.repeat([0.5, 0.8, 0.5, 0.5], _HIDDEN)
     weights = (
-        random.normal(0, 1, (_EMBEDDING, symbol_count)),
+        random.normal(0, 1, (_EMBEDDING, len(groups)))[:, groups] + random.normal(0, 0.2, (_EMBEDDING, len(groups))),
         gates,
         random.normal(0, 0.5, (2, tag_count, _HIDDEN)),
         np.zeros(tag_count),
