@@ -3,11 +3,14 @@
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from wardledger.llm.bucket_search import candidate_pairs, look_up
 from wardledger.llm.cross_polytope import draw_hash, hadamard
 from wardledger.llm.frames import read_table
+from wardledger.llm.lattice import as_lists
 from wardledger.llm.neighbours import Search, exact_neighbours, measure_recall, nearest_neighbours
 from wardledger.llm.queries import similar_vectors
 from wardledger.sources.literals import literal_rows
@@ -47,6 +50,30 @@ def test_probing_starts_at_the_own_bucket_and_can_reach_all():
     assert (np.sort(hashing.probes(vectors, 128)) == np.arange(3 * 128)).all()
 
 
+@pytest.mark.parametrize(("bits", "probes", "cell_bits"), [(9, 6, 7), (3, 2, 4), (2, 4, 1)])
+def test_over_all_cells_each_candidate_is_reranked_exactly_once(bits, probes, cell_bits):
+    vectors = np.random.default_rng(2).normal(size=(600, 6))
+    asked, hashing = vectors[:40], draw_hash(vectors, tables=5, bits=bits, seed=0)
+    homes, probed = hashing.buckets(vectors), hashing.probes(asked, probes)
+    queries = pa.table({"embedding": as_lists(asked), "limits": as_lists(hashing.limits(asked, probes))})
+
+    def in_cell(rows: pa.Table, buckets: np.ndarray, cell: int) -> pa.Table:
+        return rows.append_column("buckets", pa.array([own[own >> cell_bits == cell] for own in buckets]))
+
+    reranked = []
+    for cell in np.unique(probed >> cell_bits):
+        block = in_cell(queries, probed, cell), in_cell(pa.table({"homes": as_lists(homes)}), homes, cell)
+        reranked += [pair for batch in candidate_pairs(*block, 6, hashing) for pair in zip(*batch)]
+    meetings = np.array([np.isin(homes, own).sum(axis=1) for own in probed])
+    assert sorted(reranked) == list(zip(*meetings.nonzero())) and meetings.max() == 5
+
+
+def test_a_probe_touches_only_the_items_of_its_bucket_however_many_the_cell_holds():
+    buckets = pa.chunked_array([as_lists(np.array([5] * 300_000 + [7, 9, 7])[:, None])])
+    [(query, item, bucket)] = look_up(pa.chunked_array([pa.array([[7, 8], [], [9]])]), buckets)
+    assert list(zip(query, item - 300_000, bucket)) == [(0, 0, 7), (0, 2, 7), (2, 1, 9)]
+
+
 def test_clustered_vectors_of_any_length_with_a_third_of_them_equal(spark):
     random = np.random.default_rng(1)
     vectors = random.normal(size=(30, 12))[random.integers(30, size=3000)] + random.normal(0, 0.2, (3000, 12))

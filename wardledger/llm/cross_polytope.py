@@ -33,22 +33,37 @@ class CrossPolytopeHash:
         return np.column_stack(found)
 
     def probes(self, vectors: np.ndarray, count: int) -> np.ndarray:
-        """The `count` buckets of every table that are likeliest to hold each vector's neighbours.
-
-        Taking an axis other than the nearest costs the square of how much less close it is.
-        """
-        points, found = self._on_sphere(vectors), []
+        """The `count` buckets of every table that are likeliest to hold each vector's neighbours."""
+        return np.hstack([buckets for buckets, _ in self._cheapest(vectors, count)])
+
+    def limits(self, vectors: np.ndarray, count: int) -> np.ndarray:
+        """For each vector and table, the cost of the first bucket that `probes` leaves out, or infinity."""
+        beyond = [costs[:, count:].min(axis=1, initial=np.inf) for _, costs in self._cheapest(vectors, count + 1)]
+        return np.column_stack(beyond)
+
+    def detours(self, vectors: np.ndarray, table: int) -> list[np.ndarray]:
+        """For each hash of a table, what each axis costs each vector: the square of how much less close it is."""
+        hashes = self._closeness(self._on_sphere(vectors), table)
+        return [(closeness.max(axis=1, keepdims=True) - closeness) ** 2 for closeness in hashes]
+
+    def costs(self, detours: list[np.ndarray], vectors: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+        """What some buckets of a table cost, each for the vector with that number among those of the `detours`."""
+        total, later_bits = np.zeros(len(buckets), np.float32), self.bits
+        for by_axis in detours:
+            later_bits -= by_axis.shape[1].bit_length() - 1
+            total += by_axis[vectors, (buckets >> later_bits) & (by_axis.shape[1] - 1)]
+        return total
+
+    def _cheapest(self, vectors: np.ndarray, count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for table in range(len(self.signs)):
             buckets, costs = np.full((len(vectors), 1), table), np.zeros((len(vectors), 1), np.float32)
-            for closeness in self._closeness(points, table):
-                detours = (closeness.max(axis=1, keepdims=True) - closeness) ** 2
-                combined = (costs[:, :, None] + detours[:, None, :]).reshape(len(vectors), -1)
+            for by_axis in self.detours(vectors, table):
+                combined = (costs[:, :, None] + by_axis[:, None, :]).reshape(len(vectors), -1)
                 cheapest = np.argsort(combined, axis=1, kind="stable")[:, :count]
-                earlier, axis = np.divmod(cheapest, closeness.shape[1])
-                buckets = np.take_along_axis(buckets, earlier, axis=1) * closeness.shape[1] + axis
+                earlier, axis = np.divmod(cheapest, by_axis.shape[1])
+                buckets = np.take_along_axis(buckets, earlier, axis=1) * by_axis.shape[1] + axis
                 costs = np.take_along_axis(combined, cheapest, axis=1)
-            found.append(buckets)
-        return np.hstack(found)
+            yield buckets, costs
 
     def _closeness(self, points: np.ndarray, table: int) -> Iterator[np.ndarray]:
         """For each hash of a table, the product of each rotated point with each signed axis."""

@@ -7,9 +7,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from wardledger.llm.bucket_search import nearest_in_block
 from wardledger.llm.cross_polytope import CrossPolytopeHash, draw_hash
 from wardledger.llm.frames import bounded_sample, stored
+from wardledger.llm.lattice import as_lists, as_matrix, is_finite
 from wardledger.storage import release
 
 _FOUND = "query_id long, vec_id long, score double"
@@ -42,7 +45,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: Search =
     Both inputs have `vec_id` and `embedding`. A query never finds its own id, and ties go to the smaller id. A
     query for which the tables hold too few candidates is compared with all vectors instead. Rows with a null id
     take no part, nor do vectors that are null, zero or have a null or non-finite component. Of rows with the same
-    id, the least vector counts. Shorter vectors are padded with zeros.
+    id, the least vector counts. Shorter vectors are padded with zeros. Other columns are ignored, whatever their
+    names, and there are no rows if either table is empty.
     """
     items, asked = _items(vectors, search), stored(_usable(queries))
     count, width = items.count(), _width(items, asked)
@@ -51,12 +55,15 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: Search =
 
     sample = bounded_sample(items, search.sample_rows, F.col("vec_id"), search.seed).toArrow()
     bits = ((count - 1) // search.bucket_rows).bit_length()
-    hashing = draw_hash(_matrix(sample["embedding"], width), search.tables, bits, search.seed)
+    hashing = draw_hash(as_matrix(sample["embedding"], width, float), search.tables, bits, search.seed)
     probes = _probes_needed(hashing, items, asked, width, search)
 
-    indexed = _with_buckets(items, width, hashing.buckets, _HASHED_AT_ONCE)
-    probing = _with_buckets(asked, width, lambda rows: hashing.probes(rows, probes), _HASHED_AT_ONCE // probes + 1)
-    found = stored(_compare(indexed, probing, width, search))
+    def probe(rows: np.ndarray) -> list[np.ndarray]:
+        return [hashing.probes(rows, probes), hashing.limits(rows, probes)]
+
+    indexed = _hashed(items, width, "homes array<long>", lambda rows: [hashing.buckets(rows)], _HASHED_AT_ONCE)
+    probing = _hashed(asked, width, "buckets array<long>, limits array<float>", probe, _HASHED_AT_ONCE // probes + 1)
+    found = stored(_compare(indexed.withColumn("buckets", F.col("homes")), probing, width, search, hashing))
     answered = found.where(F.col("rank") == search.neighbours).select("query_id")
     short = asked.join(answered.toDF("vec_id"), "vec_id", "left_anti")
     release(indexed, probing)
@@ -79,8 +86,8 @@ def measure_recall(found: DataFrame, exact: DataFrame) -> float:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    finite = F.forall("embedding", lambda value: F.coalesce(F.abs(value) < float("inf"), F.lit(False)))
-    valid = vectors.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0))
+    is_not_zero = F.exists("embedding", lambda value: value != 0)
+    valid = vectors.where(F.col("vec_id").isNotNull() & is_finite("embedding") & is_not_zero)
     return valid.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min("embedding").alias("embedding"))
 
 
@@ -105,9 +112,9 @@ def _probes_needed(hashing: CrossPolytopeHash, items: DataFrame, asked: DataFram
     release(sample)
     if not len(neighbours):
         return 1
-    homes = hashing.buckets(_matrix(neighbours["embedding"], width))
+    homes = hashing.buckets(as_matrix(neighbours["embedding"], width, float))
     wanted = [homes[neighbours["query_id"].to_numpy() == query_id] for query_id in queries["vec_id"].to_pylist()]
-    points = _matrix(queries["embedding"], width)
+    points = as_matrix(queries["embedding"], width, float)
 
     def recall(probes: int) -> float:
         hits = (np.isin(buckets, hashing.probes(point[None], probes)) for point, buckets in zip(points, wanted))
@@ -119,14 +126,18 @@ def _probes_needed(hashing: CrossPolytopeHash, items: DataFrame, asked: DataFram
     return probes
 
 
-def _with_buckets(rows: DataFrame, width: int, locate: Callable[[np.ndarray], np.ndarray], at_once: int) -> DataFrame:
+def _hashed(rows: DataFrame, width: int, added: str, locate: Callable[[np.ndarray], list], at_once: int) -> DataFrame:
+    """Store rows with the array columns of the DDL string `added`, for each of which `locate` gives a matrix."""
+    schema = StructType([*rows.schema, *StructType.fromDDL(added)])
+
     def extend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), at_once):
                 part = batch.slice(start, at_once)
-                yield part.append_column("buckets", pa.array(list(locate(_matrix(part["embedding"], width)))))
+                located = locate(as_matrix(part["embedding"], width, float))
+                yield pa.record_batch([*part.columns, *map(as_lists, located)], schema.names)
 
-    return stored(rows.mapInArrow(extend, f"{rows.schema.toDDL()}, buckets array<long>"))
+    return stored(rows.mapInArrow(extend, schema))
 
 
 def _compare_all(items: DataFrame, asked: DataFrame, width: int, search: Search) -> DataFrame:
@@ -134,7 +145,9 @@ def _compare_all(items: DataFrame, asked: DataFrame, width: int, search: Search)
     return _compare(items.withColumn("buckets", one_bucket), asked.withColumn("buckets", one_bucket), width, search)
 
 
-def _compare(items: DataFrame, asked: DataFrame, width: int, search: Search) -> DataFrame:
+def _compare(
+    items: DataFrame, asked: DataFrame, width: int, search: Search, hashing: CrossPolytopeHash | None = None
+) -> DataFrame:
     """Rank the items that share one of its `buckets` with each query.
 
     A crowded cell is cut into a grid: each block of its items meets each block of its queries.
@@ -149,7 +162,8 @@ def _compare(items: DataFrame, asked: DataFrame, width: int, search: Search) ->
         return F.explode(F.when(is_own_side, own).otherwise(F.sequence(F.lit(0), count - 1)))
 
     is_query = F.col("is_query")
-    both = items.withColumn("is_query", F.lit(False)).unionByName(asked.withColumn("is_query", F.lit(True)))
+    items, asked = items.withColumn("is_query", F.lit(False)), asked.withColumn("is_query", F.lit(True))
+    both = items.unionByName(asked, allowMissingColumns=True)
     both = both.withColumn("cell", F.explode(F.array_distinct(F.transform("buckets", cell_of))))
     both = both.withColumn("buckets", F.filter("buckets", lambda bucket: cell_of(bucket) == F.col("cell")))
     sizes = both.groupBy("cell").agg(
@@ -160,33 +174,11 @@ def _compare(items: DataFrame, asked: DataFrame, width: int, search: Search) ->
     grid = grid.withColumn("item_block", block("item_blocks", ~is_query))
     grid = grid.withColumn("query_block", block("query_blocks", is_query)).drop("item_blocks", "query_blocks")
     blocks = grid.groupBy("cell", "item_block", "query_block")
-    return _rank(blocks.applyInArrow(lambda rows: _nearest_in_block(rows, width, search.neighbours), _FOUND), search)
-
-
-def _nearest_in_block(rows: pa.Table, width: int, neighbours: int) -> pa.Table:
-    ids, vectors = rows["vec_id"].to_numpy(), _matrix(rows["embedding"], width)
-    is_query, buckets = rows["is_query"].to_numpy(), rows["buckets"].combine_chunks()
-    owners = buckets.value_parent_indices().to_numpy()
-    items, homes = owners[~is_query[owners]], buckets.flatten().to_numpy()[~is_query[owners]]
-    found = [(ids[:0], ids[:0], np.empty(0))]
-    for query in is_query.nonzero()[0]:
-        candidates = np.unique(items[np.isin(homes, buckets[query].values.to_numpy())])
-        candidates = candidates[ids[candidates] != ids[query]]
-        distances = np.sqrt(np.square(vectors[candidates] - vectors[query]).sum(axis=1))
-        nearest = np.lexsort((ids[candidates], distances))[:neighbours]
-        found.append((np.full(len(nearest), ids[query]), ids[candidates[nearest]], distances[nearest]))
-    return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
+    found = blocks.applyInArrow(lambda block: nearest_in_block(block, width, search.neighbours, hashing), _FOUND)
+    return _rank(found, search)
 
 
 def _rank(found: DataFrame, search: Search) -> DataFrame:
-    """A pair that several tables found has the same dense rank each time, so it can be limited before it is merged."""
+    """A pair comes twice only if a probe cost just as much as one that was left out. It then has one dense rank."""
     rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy("score", "vec_id")).alias("rank")
     return found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= search.neighbours).distinct()
-
-
-def _matrix(embeddings: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """One row of doubles per vector, padded with zeros."""
-    embeddings = embeddings.combine_chunks() if isinstance(embeddings, pa.ChunkedArray) else embeddings
-    matrix = np.zeros((len(embeddings), width))
-    matrix[np.arange(width) < embeddings.value_lengths().to_numpy()[:, None]] = embeddings.flatten().to_numpy()
-    return matrix
