@@ -4,9 +4,11 @@ import re
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tests.compare import plan_of
 from tests.llm.corpora import documents, odd_rows, results
+from wardledger.llm.frames import read_table
 from wardledger.llm.queries import document_shards
 from wardledger.llm.sharding import assign_shards, write_shards
 
@@ -43,5 +45,12 @@ def test_an_empty_table_has_no_shards(spark):
     assert write_shards(documents(spark, [])).collect() == []
 
 
-def test_the_report_lists_every_document(spark, sf_dir):
-    assert sorted(row.doc_id for row in document_shards(spark, sf_dir).collect()) == list(range(1000))
+def test_the_report_on_sample_documents_whose_many_shards_each_get_a_task(spark, sf_dir, tmp_path):
+    texts = dict(read_table(spark, sf_dir, "documents").select("doc_id", "text").collect())
+    bits = {doc_id: f"{xxh64_intdigest(doc_id.to_bytes(8, 'little'), 42):064b}" for doc_id in texts}
+    shards = split_one_by_one([(bits[doc_id], len(text.encode())) for doc_id, text in texts.items()], 150_000)
+    report = document_shards(spark, sf_dir, str(tmp_path / "shards"), max_bytes=150_000)
+    assert sorted(report.collect()) == sorted((key, shards[bits[key]], len(texts[key].encode())) for key in texts)
+
+    tasks = [file.name.split("-")[1] for file in tmp_path.rglob("*.parquet")]
+    assert len(set(tasks)) == len(set(shards.values())) > int(spark.conf.get("spark.sql.shuffle.partitions"))

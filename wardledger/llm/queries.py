@@ -20,7 +20,7 @@ from wardledger.llm.pii_patterns import KINDS
 from wardledger.llm.quality_classifier import classify_quality, held_out, train_classifier
 from wardledger.llm.quality_rules import BASE_RULES, apply_rules
 from wardledger.llm.repeats import remove_repeats
-from wardledger.llm.sharding import write_shards
+from wardledger.llm.sharding import SHARD_BYTES, write_shards
 from wardledger.llm.simhash import near_duplicate_groups
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -56,9 +56,11 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     return find_pii(docs, train_pii_tagger(docs)).select("doc_id", *_span_summary(F.col("spans"), matched, KINDS))
 
 
-def document_shards(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
-    """Write the documents in shards of at most 64 MiB of text, and list which shard holds each."""
-    written = write_shards(read_table(spark, sf_dir, "documents"), target)
+def document_shards(
+    spark: SparkSession, sf_dir: str, target: str | None = None, max_bytes: int = SHARD_BYTES
+) -> DataFrame:
+    """Write the documents in shards of at most 64 MiB of text, or `max_bytes`, and list which shard holds each."""
+    written = write_shards(read_table(spark, sf_dir, "documents"), target, max_bytes)
     return written.select("doc_id", "shard", F.octet_length(whole_text()).cast("long").alias("n_bytes"))
 
 

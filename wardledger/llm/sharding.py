@@ -23,8 +23,10 @@ def write_shards(docs: DataFrame, path: str | None = None, max_bytes: int = SHAR
     """Write one Parquet file per shard of `assign_shards`, in folders `shard=<name>`, and read them back.
 
     `path` must not exist yet. Without one, the files go to the shared folder and last as long as the application.
+    Each shard is sorted and written by a task of its own, however many there are.
     """
-    ordered = assign_shards(docs, max_bytes).repartition("shard").sortWithinPartitions("shard", _address())
+    routed, writer, writers = _route(docs, max_bytes)
+    ordered = routed.repartitionById(writers, writer).drop(writer).sortWithinPartitions("shard", _address())
     if path is None:
         return materialize(ordered, partition_by="shard")
     ordered.write.parquet(path, partitionBy="shard")
@@ -36,28 +38,42 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
 
     No bit can separate rows with the same id, or with null ids. If they alone exceed the limit, they are dealt
     into overflow shards, whose names have a suffix. Only a single text above the limit makes a larger shard,
-    which then holds nothing else. Null texts have no bytes.
+    which then holds nothing else. Null texts have no bytes. Other columns stay, except for one named `shard`,
+    and an empty table has no shards.
+    """
+    routed, writer, _ = _route(docs, max_bytes)
+    return routed.drop(writer)
+
+
+def _route(docs: DataFrame, max_bytes: int) -> tuple[DataFrame, str, int]:
+    """The rows with their `shard` and the number of its writer, that column's name, and how many writers there are.
+
+    A bucket has one writer. Only one that overflows has more, by its size, and deals its shards among them.
     """
     buckets = find_buckets(docs, max_bytes)
-    count, overflows = buckets.agg(F.count("*"), F.bool_or(F.col("bytes") > max_bytes)).first()
+    needed = F.greatest(F.ceil(F.col("bytes") / max_bytes), F.lit(1))
+    count, writers = buckets.agg(F.count("*"), F.coalesce(F.sum(needed), F.lit(0))).first()
+    first_writer = F.sum(needed).over(Window.orderBy("depth", "prefix")) - needed
     depth = F.lit(count.bit_length())
-    directory = stored(_directory(buckets, depth))
+    directory = stored(_directory(buckets.withColumns({"writers": needed, "first_writer": first_writer}), depth))
     release(buckets)
 
     joined, name = attach(docs, directory, "slot", _prefix(_address(), depth), "inner")
     own = F.filter(F.col(name)["buckets"], lambda entry: entry["prefix"] == _prefix(_address(), entry["depth"]))
     routed, bucket = joined.withColumn(name, own[0]), F.col(name)
     label = F.concat(F.lit("s"), F.lpad(F.bin(bucket["prefix"]), bucket["depth"], "0"))
-    if not overflows:
-        return routed.withColumn("shard", label).drop(name)
+    whole = {"shard": label, name: bucket["first_writer"].cast("int")}
+    if writers == count:
+        return routed.withColumns(whole), name, max(writers, 1)
 
     # Each input partition fills pages of its own, so that no task has to number all rows of a hot id.
     part = unused_name(routed, "part")
     crowded = routed.where(bucket["bytes"] > max_bytes).withColumn(part, F.spark_partition_id())
     position = F.row_number().over(Window.partitionBy(_address(), part).orderBy(F.xxhash64("text"))) - 1
     page = F.floor(position / F.greatest(F.floor(max_bytes / bucket["largest"]), F.lit(1)))
-    paged = crowded.withColumn("shard", F.concat_ws("-", label, part, page)).drop(part)
-    return routed.where(bucket["bytes"] <= max_bytes).withColumn("shard", label).union(paged).drop(name)
+    dealt = (bucket["first_writer"] + F.pmod(F.xxhash64("shard"), bucket["writers"])).cast("int")
+    paged = crowded.withColumn("shard", F.concat_ws("-", label, part, page)).withColumn(name, dealt).drop(part)
+    return routed.where(bucket["bytes"] <= max_bytes).withColumns(whole).union(paged), name, writers
 
 
 def find_buckets(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
