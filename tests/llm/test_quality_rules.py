@@ -1,6 +1,7 @@
 """The rule cascade: its counts against plain Python, its order, and that it stops at the first rejection."""
 
 import re
+import unicodedata
 from collections import Counter
 from random import Random
 
@@ -26,6 +27,20 @@ def counted(text: str | None) -> tuple[int, ...]:
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
+def passes_every_rule(text: str) -> bool:
+    words, characters, symbols, repeated_lines, repeated_words = counted(text)
+    kinds = Counter(unicodedata.category(character) for character in b"".join(text.encode().split()).decode())
+    return (
+        words >= 10
+        and 5 * repeated_words <= words
+        and 10 * symbols <= words
+        and 2 * repeated_lines <= sum(bool(line.strip()) for line in text.encode().split(b"\n"))
+        and 2 * words <= characters <= 20 * words
+        and 2 * kinds["Lu"] <= characters
+        and 2 * sum(count for kind, count in kinds.items() if kind[0] not in "LM") <= characters
+    )
+
+
 def test_counts_on_repetitive_and_odd_rows(spark):
     random = Random(0)
     pieces = ["a ", "a ", "b ", "b\n", "\n", "#| ", "\r", "é\t"]
@@ -56,6 +71,15 @@ def test_rules_are_ordered_by_new_rejections_per_cost():
     assert cheapest_first([1, 2, 1], outcomes) == [0, 2, 1]
     assert cheapest_first([9, 2, 0.1], outcomes) == [2, 1, 0]
     assert cheapest_first([3, 1, 2], []) == [1, 2, 0]
+    assert cheapest_first([0.001, 0, 0], outcomes) == [1, 2, 0]
+
+
+def test_a_cheap_rule_precedes_a_costly_one_that_rejects_as_much_unless_its_signal_is_reported(spark):
+    docs = documents(spark, [(number, prose(1500, number) * (1 + number % 2)) for number in range(60)])
+    costly = Rule("costly", lambda signal: signal["n_repeat_words"] > 1000)
+    cheap = Rule("cheap", lambda signal: signal["n_words"] > 2000)
+    assert [order_rules(docs, [costly, cheap]) for _ in range(3)] == [[cheap, costly]] * 3
+    assert order_rules(docs, [cheap, costly], report=["n_repeat_words"]) == [costly, cheap]
 
 
 def test_the_sample_puts_a_rule_that_never_rejects_last(spark):
@@ -82,6 +106,6 @@ def test_the_report_keeps_good_documents_without_python_or_a_shuffle(spark, sf_d
     for row in report.collect():
         assert row[1:6] == counted(texts[row.doc_id])
         assert row.base_failed == (row.n_words < 10 or 100 * row.n_repeat_words > 20 * row.n_words)
-        assert not (row.base_failed and row.kept)
+        assert not (row.base_failed and row.kept) and row.kept == passes_every_rule(texts[row.doc_id])
         outcomes[quality.get(row.doc_id), row.base_failed, row.kept] += 1
     assert outcomes[1, False, False] < 0.02 * outcomes[1, False, True] and outcomes[0, False, False] > 0

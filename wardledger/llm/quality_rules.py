@@ -4,6 +4,8 @@ The rules follow the kinds described by Rae et al. (2021). Everything here is ma
 functions, and a document is judged within its own row, without a shuffle.
 """
 
+import math
+from bisect import insort
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from time import perf_counter
@@ -17,6 +19,8 @@ from wardledger.storage import release
 _WINDOW_WORDS = 5
 # Times below this are noise, and would make a rule look arbitrarily cheap.
 _LEAST_SECONDS = 0.005
+# A rule is timed until its two best times are within this share of each other, but no more than so often.
+_AGREEMENT, _MOST_TIMINGS = 0.1, 6
 
 
 @dataclass(frozen=True)
@@ -48,9 +52,10 @@ def apply_rules(
 
     The rules run in the order of `order_rules`, and a signal that is not reported is computed only for the
     documents that reach a rule using it. That order can differ between runs and with it `rejected_by`, but never
-    `kept`. A null text counts as empty, and each row is judged alone, whatever its id.
+    `kept`. A null text counts as empty, and each row is judged alone and whole, whatever its id and length. Other
+    columns stay unless they are named like a result, and an empty table stays empty.
     """
-    ordered = order_rules(docs, rules, sample_rows, seed)
+    ordered = order_rules(docs, rules, report, sample_rows, seed)
     words = unused_name(docs, "words")
     lazy = signals(whole_text(), F.col(words))
     measured = docs.withColumn(words, _words()).withColumns({name: lazy[name] for name in report})
@@ -59,34 +64,62 @@ def apply_rules(
     return measured.withColumn("rejected_by", verdict).withColumn("kept", F.isnull("rejected_by")).drop(words)
 
 
-def order_rules(docs: DataFrame, rules: Sequence[Rule], sample_rows: int = 1000, seed: int = 0) -> list[Rule]:
-    """Time each rule and see what it rejects on at most `sample_rows` documents, then apply `cheapest_first`."""
-    sample = stored(bounded_sample(docs, sample_rows, F.struct("doc_id", F.octet_length("text")), seed).select("text"))
-    prepared = sample.withColumn("words", _words())
+def order_rules(
+    docs: DataFrame, rules: Sequence[Rule], report: Sequence[str] = (), sample_rows: int = 1000, seed: int = 0
+) -> list[Rule]:
+    """Time each rule and see what it rejects on at most `sample_rows` documents, then apply `cheapest_first`.
+
+    The signals in `report` are computed anyway, so a rule that reads no other costs nothing. Times are rounded to
+    powers of two, so that rules of about the same cost do not trade places from run to run.
+    """
+    texts = bounded_sample(docs, sample_rows, F.struct("doc_id", F.octet_length("text")), seed).select("text")
     lazy = signals(whole_text(), F.col("words"))
-    conditions = [F.coalesce(rule.rejects(lazy), F.lit(False)) for rule in rules]
-    outcomes = prepared.groupBy(F.array(*conditions)).count().collect()
+    sample = stored(texts.withColumn("words", _words()).withColumns({name: lazy[name] for name in report}))
+    known = [_Noting(lazy | {name: F.col(name) for name in report}) for _ in rules]
+    conditions = [F.coalesce(rule.rejects(signal), F.lit(False)) for rule, signal in zip(rules, known)]
+    outcomes = sample.groupBy(F.array(*conditions)).count().collect()
+    overhead = _seconds(sample, F.lit(False))
 
-    def seconds(condition: Column) -> float:
-        start = perf_counter()
-        prepared.select(F.size("words"), condition).write.format("noop").mode("append").save()
-        return perf_counter() - start
+    def cost(condition: Column) -> float:
+        return 2.0 ** round(math.log2(max(_seconds(sample, condition) - overhead, _LEAST_SECONDS)))
 
-    overhead = min(seconds(F.lit(False)) for _ in range(2))
-    costs = [max(seconds(condition) - overhead, _LEAST_SECONDS) for condition in conditions]
+    costs = [0 if signal.read <= set(report) else cost(condition) for signal, condition in zip(known, conditions)]
     release(sample)
     return [rules[index] for index in cheapest_first(costs, outcomes)]
 
 
+class _Noting(dict):
+    """Signals by name, with a record of those that were `read`."""
+
+    def __init__(self, columns: Mapping[str, Column]):
+        super().__init__(columns)
+        self.read = set()
+
+    def __getitem__(self, name: str) -> Column:
+        self.read.add(name)
+        return super().__getitem__(name)
+
+
+def _seconds(sample: DataFrame, condition: Column) -> float:
+    """The best time in which one task reads the sample and tests it. Compiling and other jobs only ever add to it."""
+    writer, times = sample.coalesce(1).select("*", condition).write.format("noop").mode("append"), []
+    while len(times) < 2 or (len(times) < _MOST_TIMINGS and times[1] > (1 + _AGREEMENT) * times[0]):
+        start = perf_counter()
+        writer.save()
+        insort(times, perf_counter() - start)
+    return times[0]
+
+
 def cheapest_first(costs: Sequence[float], outcomes: Sequence[tuple[Sequence[bool], int]]) -> list[int]:
     """Order rule numbers by rejections per cost, counting only documents that the rules before let through.
 
     `outcomes` says how many documents got each combination of verdicts. Among equals the cheaper rule is first.
+    Rules that cost nothing precede all others, in their own order.
     """
     order, waiting = [], list(range(len(costs)))
     while waiting:
         rejected = {rule: sum(count for verdicts, count in outcomes if verdicts[rule]) for rule in waiting}
-        best = max(waiting, key=lambda rule: (rejected[rule] / costs[rule], -costs[rule]))
+        best = max(waiting, key=lambda rule: (rejected[rule] / costs[rule] if costs[rule] else math.inf, -costs[rule]))
         order.append(best)
         waiting.remove(best)
         outcomes = [(verdicts, count) for verdicts, count in outcomes if not verdicts[best]]
