@@ -89,6 +89,7 @@ def test_a_large_group_of_copies_is_salted_and_stays_whole(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
+    assert near_duplicate_groups(documents(spark, [])).collect() == []
 
 
 def test_the_report_on_sample_documents(spark, sf_dir):

@@ -40,12 +40,18 @@ def map_texts(
 def sliced(batches: Iterable[pa.RecordBatch], column: int | str) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that a slice holds about 2 MB of `column` plus at most one long value."""
     for batch in batches:
-        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        starts = run_starts(offsets_of(sizes)[:-1] // _BATCH_BYTES)
+        starts = run_starts(offsets_of(_byte_sizes(batch[column]))[:-1] // _BATCH_BYTES)
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)
 
 
+def _byte_sizes(values: pa.Array) -> np.ndarray:
+    """The size of each text, or of each list of numbers."""
+    if pa.types.is_list(values.type):
+        return values.value_lengths().fill_null(0).to_numpy() * np.int64(values.type.value_type.byte_width)
+    return pc.binary_length(values).fill_null(0).to_numpy()
+
+
 def flat_bytes(values: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all values in one array, and where each value starts, followed by the end."""
     _, offsets, data = values.buffers()

@@ -1,22 +1,23 @@
 """Near-duplicate documents by SimHash fingerprints (Charikar, 2002), linked by meet-in-the-middle ball hashing."""
 
-from itertools import combinations, islice, repeat
+import string
+from collections.abc import Iterable, Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
+from pyspark.sql.types import StructType
 
-from wardledger.llm.batches import map_texts
-from wardledger.llm.frames import attach, document_key, stored, unused_name
+from wardledger.llm.batches import offsets_of, sliced
+from wardledger.llm.frames import WORD, attach, document_key, let, stored, unused_name, whole_text
 from wardledger.operators.graphs import connected_components
 from wardledger.operators.skew import join_parent
 from wardledger.storage import release, short_lived_shuffles
 
 _BITS = 64
-_HASH_SEED = 42
-_SHINGLES_PER_STEP = 1 << 15
+_ONE_IN_EACH_HALF = 1 << _BITS // 2 | 1
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
@@ -24,7 +25,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 
     Documents are linked if their fingerprints differ in at most `max_distance` bits. A component holds all
     that links connect and is named by its smallest id, or null if it has only null ids. Texts that are null or
-    have no word get fingerprint 0 and so belong together. Repeated rows stay repeated.
+    have no word get fingerprint 0 and so belong together. Texts of any length are read whole, and repeated rows stay
+    repeated. Other columns are ignored, whatever their names, and an empty table has no groups.
     """
     signed = _signed(docs, F.col("doc_id"), shingle_words)
     nodes = _components(signed, max_distance)
@@ -38,7 +40,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Keep exactly one row of each group of `near_duplicate_groups`: the smallest id, nulls last.
 
-    A hash of the text breaks ties, and then one of the whole row.
+    A hash of the text breaks ties, and then one of the whole row. All columns stay, and an empty table stays empty.
     """
     signed = _signed(docs, document_key(), shingle_words)
     nodes = _components(signed, max_distance)
@@ -54,20 +56,29 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     return kept.drop(key, copy, facts)
 
 
-def fingerprint(text: bytes, shingle_words: int) -> int:
-    """The bits that are set in over half the hashes of a text's shingles, with A to Z in lower case.
+def shingle_hashes(shingle_words: int) -> Column:
+    """The XXH64 of each shingle of `text`, with A to Z in lower case. Too few words for one are a shingle too."""
 
-    A text with fewer words than a shingle is a single shingle.
-    """
-    words = text.lower().split()
-    width = min(shingle_words, len(words))
-    shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(width))))
-    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_HASH_SEED)), np.uint64).astype(">u8")
-    votes = np.zeros(_BITS, np.int64)
-    for start in range(0, len(hashes), _SHINGLES_PER_STEP):
-        bits = np.unpackbits(hashes[start : start + _SHINGLES_PER_STEP].view(np.uint8))
-        votes += bits.reshape(-1, _BITS).sum(axis=0, dtype=np.uint16)
-    return int.from_bytes(np.packbits(2 * votes > len(hashes)).tobytes(), "big", signed=True)
+    def hash_all(words: Column) -> Column:
+        def hash_one(start: Column) -> Column:
+            return F.xxhash64(F.concat_ws(" ", *(F.get(words, start + step) for step in range(shingle_words))))
+
+        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - shingle_words, F.lit(0)))
+        return F.when(F.size(words) > 0, F.transform(starts, hash_one)).otherwise(F.array())
+
+    lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
+    return let(F.regexp_extract_all(lowered, F.lit(WORD), 0), hash_all)
+
+
+def majority_bits(hashes: pa.ListArray) -> np.ndarray:
+    """For each list, the bits that are set in over half its hashes. One sum counts a bit of each half of the word."""
+    values, counts = hashes.flatten().to_numpy(), hashes.value_lengths().to_numpy()
+    filled, fingerprints = counts > 0, np.zeros(len(counts), np.int64)
+    starts, half = offsets_of(counts)[:-1][filled], counts[filled] // 2
+    for bit in range(_BITS // 2):
+        high, low = np.divmod(np.add.reduceat((values >> bit) & _ONE_IN_EACH_HALF, starts), 1 << _BITS // 2)
+        fingerprints[filled] |= ((high > half).astype(np.int64) << _BITS // 2 | (low > half)) << bit
+    return fingerprints
 
 
 def link_fingerprints(fingerprints: DataFrame, max_distance: int) -> DataFrame:
@@ -96,11 +107,12 @@ def _signed(docs: DataFrame, member: Column, shingle_words: int) -> DataFrame:
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
 
-    def fingerprint_all(texts: pa.BinaryArray) -> list[list[int]]:
-        return [[fingerprint(text, shingle_words) for text in texts.to_pylist()]]
+    def vote(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, "hashes"):
+            yield pa.record_batch([batch["member"], majority_bits(batch["hashes"])], ["member", "fingerprint"])
 
-    texts = docs.select(member.alias("member"), "text")
-    return stored(map_texts(texts, "fingerprint long", fingerprint_all).drop("text"))
+    hashed = docs.select(member.alias("member"), shingle_hashes(shingle_words).alias("hashes"))
+    return stored(hashed.mapInArrow(vote, StructType([hashed.schema["member"]]).add("fingerprint", "long")))
 
 
 def _components(signed: DataFrame, max_distance: int) -> DataFrame:
