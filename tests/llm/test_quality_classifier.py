@@ -1,34 +1,93 @@
 """Boosted trees and the quality score, on held-out rows."""
 
+from collections import Counter
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, odd_rows, prose, results
-from wardledger.llm.boosting import fit_forest
+from wardledger.llm.boosting import Boosting, fit_forest
 from wardledger.llm.frames import read_table
 from wardledger.llm.quality_classifier import classify_quality, held_out, train_classifier
 from wardledger.llm.queries import quality_scores, scored_by_labels
+from wardledger.llm.text_statistics import BYTE_KINDS, text_statistics
 from wardledger.sources.literals import literal_rows
 
 LABELS = "doc_id long, quality int"
 
 
-def test_the_forest_learns_an_interaction_and_its_arrays_are_its_trees():
-    rows = np.random.default_rng(0).normal(size=(4000, 4))
-    labels = (rows[:, 0] > 0.3) != (rows[:, 2] > -0.4)
-    forest = fit_forest(rows[:3000], labels[:3000])
-    assert np.mean((forest.predict(rows[3000:]) > 0.5) == labels[3000:]) > 0.95
+def plain_statistics(text: bytes) -> list[float]:
+    def repeated(items: list) -> float:
+        return 1 - len(set(items)) / len(items) if items else 0.0
+
+    shares = {byte: count / len(text) for byte, count in Counter(text).items()}
+    words, lines = text.split(), [line for line in text.split(b"\n") if line.strip()]
+    return [
+        *(sum(shares.get(byte, 0) for byte in kind) for kind in BYTE_KINDS),
+        -sum(share * np.log2(share) for share in shares.values()),
+        *np.log1p([len(words), len(text) / max(len(words), 1), len(words) / max(len(lines), 1)]),
+        len(set(words)) / max(len(words), 1),
+        max(Counter(words).values(), default=0) / max(len(words), 1),
+        repeated(list(zip(words, words[1:], words[2:]))),
+        repeated(lines),
+    ]
 
+
+def by_walking(forest, row) -> float:
     margin = forest.prior
     for features, thresholds, leaves in zip(forest.features, forest.thresholds, forest.leaves):
         node = 0
         while node < len(features):
-            node = 2 * node + (2 if rows[-1, features[node]] > thresholds[node] else 1)
+            node = 2 * node + (2 if row[features[node]] > thresholds[node] else 1)
         margin += leaves[node - len(features)]
-    assert forest.predict(rows[-1:])[0] == pytest.approx(1 / (1 + np.exp(-margin)))
+    return 1 / (1 + np.exp(-margin))
+
+
+def by_every_split(rows, gradient, curvature, depth: int, how: Boosting) -> np.ndarray:
+    """What one tree adds to each row's margin, trying every value of every feature at each node."""
+
+    def merit(side) -> float:
+        return gradient[side].sum() ** 2 / (curvature[side].sum() + how.shrinkage)
+
+    steps = np.full(len(rows), -how.learning_rate * gradient.sum() / (curvature.sum() + how.shrinkage))
+    splits = [values <= limit for values in rows.T for limit in np.unique(values)] if depth else []
+    allowed = [left for left in splits if min(left.sum(), (~left).sum()) >= how.min_leaf_rows]
+    best = max(allowed, key=lambda left: merit(left) + merit(~left), default=None)
+    if best is not None and merit(best) + merit(~best) - merit(best | ~best) > how.min_gain:
+        for side in (best, ~best):
+            steps[side] = by_every_split(rows[side], gradient[side], curvature[side], depth - 1, how)
+    return steps
+
+
+def test_the_forest_learns_an_interaction_and_its_arrays_are_its_trees():
+    rows = np.random.default_rng(0).normal(size=(4000, 4))
+    labels = (rows[:, 0] > 0.3) != (rows[:, 2] > -0.4)
+    forest = fit_forest(rows[:3000], labels[:3000])
+    assert np.mean((forest.predict(rows[3000:]) > 0.5) == labels[3000:]) > 0.95
+    assert forest.predict(rows[3000:]) == pytest.approx([by_walking(forest, row) for row in rows[3000:]])
+
+
+def test_every_tree_has_the_splits_and_leaves_of_an_exhaustive_search():
+    random, how = np.random.default_rng(1), Boosting(trees=5, depth=3)
+    rows = random.integers(20, size=(500, 3)).astype(float)
+    labels = (rows[:, 0] * rows[:, 1] + random.normal(0, 40, 500) > 80).astype(float)
+    margins = np.full(500, np.log((labels.sum() + 1) / (501 - labels.sum())))
+    for _ in range(how.trees):
+        likelihood = 1 / (1 + np.exp(-margins))
+        margins += by_every_split(rows, likelihood - labels, likelihood * (1 - likelihood), how.depth, how)
+    assert fit_forest(rows, labels, how).predict(rows) == pytest.approx(1 / (1 + np.exp(-margins)))
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.text("aab  \n\n\t\rÉ7#.", max_size=30).map(str.encode), min_size=2, max_size=8))
+def test_the_statistics_of_a_batch_are_those_of_each_text_alone(texts):
+    found = text_statistics(pa.array(texts, pa.binary())[1:])
+    assert found == pytest.approx(np.array([plain_statistics(text) for text in texts[1:]]))
 
 
 def test_odd_rows_and_odd_labels(spark):
@@ -61,3 +120,13 @@ def test_held_out_labels_are_predicted_but_never_learned(spark, sf_dir):
     flipped = labels.withColumn("quality", F.when(held_out(), 1 - F.col("quality")).otherwise(F.col("quality")))
     again = scored_by_labels(read_table(spark, sf_dir, "documents").repartition(5), flipped)
     assert dict(again.select("doc_id", "score").collect()) == {row.doc_id: row.score for row in report}
+
+
+def test_the_report_equals_fitting_and_walking_one_document_at_a_time(spark, sf_dir):
+    texts = read_table(spark, sf_dir, "documents").select("doc_id", "text").collect()
+    rows = {doc_id: plain_statistics(text.encode()) for doc_id, text in texts}
+    labels = read_table(spark, sf_dir, "labels").select("doc_id", "quality").collect()
+    learned = {doc_id: quality for doc_id, quality in labels if crc32(str(doc_id).encode()) % 5}
+    forest = fit_forest(np.array([rows[doc_id] for doc_id in learned]), np.array(list(learned.values())))
+    scores = dict(quality_scores(spark, sf_dir).select("doc_id", "score").collect())
+    assert scores == pytest.approx({doc_id: by_walking(forest, row) for doc_id, row in rows.items()})

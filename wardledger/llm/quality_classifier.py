@@ -1,32 +1,12 @@
 """A learned quality score: boosted trees over statistics of a document's text, and of nothing else."""
 
-import string
-from collections import Counter
-from collections.abc import Sequence
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.llm.batches import map_texts
 from wardledger.llm.boosting import Boosting, Forest, fit_forest
 from wardledger.llm.frames import bounded_sample
-
-# Kinds of bytes whose share of a text is a statistic.
-_BYTE_KINDS = (
-    string.ascii_lowercase.encode(),
-    string.ascii_uppercase.encode(),
-    string.digits.encode(),
-    b" \t",
-    b"\n",
-    b".,;:",
-    b"!?",
-    b"#*$%&",
-    b"|<>{}[]=/\\_",
-    bytes(range(128, 256)),
-)
-_KIND_MEMBERS = np.array([[byte in kind for byte in range(256)] for kind in _BYTE_KINDS], float)
+from wardledger.llm.text_statistics import STATISTICS, text_statistics
 
 
 def held_out() -> Column:
@@ -47,43 +27,17 @@ def train_classifier(
     agreed = usable.groupBy("doc_id").agg(F.avg("quality").alias("quality")).where(F.col("quality").isin(0, 1))
     chosen = F.broadcast(bounded_sample(agreed, max_rows, F.col("doc_id"), seed))
     labelled = docs.select("doc_id", "text").join(chosen, "doc_id")
-    measured = map_texts(labelled, "statistics array<double>", lambda texts: [list(_statistics_of_all(texts))])
+    measured = map_texts(labelled, "statistics array<double>", lambda texts: [list(text_statistics(texts))])
     examples = measured.drop("text").distinct().orderBy(F.xxhash64("doc_id", "statistics")).limit(max_rows).toArrow()
-    rows = examples["statistics"].combine_chunks().flatten().to_numpy().reshape(-1, len(text_statistics(b"")))
+    rows = examples["statistics"].combine_chunks().flatten().to_numpy().reshape(-1, STATISTICS)
     return fit_forest(rows, examples["quality"].to_numpy(), settings)
 
 
 def classify_quality(docs: DataFrame, forest: Forest, threshold: float = 0.3) -> DataFrame:
     """Add `score`, the likelihood of good quality, and `predicted`: 1 from `threshold` up, else 0.
 
-    A null text scores as an empty one, and equal texts score the same.
+    A null text scores as an empty one, and equal texts score the same, whatever their ids. Texts of any length are
+    read whole. Other columns stay unless they are named like a result, and an empty table stays empty.
     """
-    scored = map_texts(docs, "score double", lambda texts: [forest.predict(_statistics_of_all(texts))])
+    scored = map_texts(docs, "score double", lambda texts: [forest.predict(text_statistics(texts))])
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
-
-
-def text_statistics(text: bytes) -> list[float]:
-    """A text's mix of bytes, its sizes, and how much its words, phrases and lines repeat."""
-    shares = np.bincount(np.frombuffer(text, np.uint8), minlength=256) / max(len(text), 1)
-    present = shares[shares > 0]
-    words, lines = text.split(), [line for line in text.split(b"\n") if line.strip()]
-    counts, word_count = Counter(words), max(len(words), 1)
-    return [
-        *_KIND_MEMBERS @ shares,
-        -present @ np.log2(present),
-        np.log1p(len(words)),
-        np.log1p(len(text) / word_count),
-        np.log1p(len(words) / max(len(lines), 1)),
-        len(counts) / word_count,
-        max(counts.values(), default=0) / word_count,
-        _repeated_share(list(zip(words, words[1:], words[2:]))),
-        _repeated_share(lines),
-    ]
-
-
-def _repeated_share(items: Sequence) -> float:
-    return 1 - len(set(items)) / len(items) if items else 0.0
-
-
-def _statistics_of_all(texts: pa.BinaryArray) -> np.ndarray:
-    return np.array([text_statistics(text) for text in texts.to_pylist()])
