@@ -1,4 +1,8 @@
-"""From raw documents to a tokenized training mix, in five stages that each store their result."""
+"""From raw documents to a tokenized training mix, in five stages that each store their result.
+
+Every stage reads texts of any length whole, takes nulls in any column, ignores all but the `DOCUMENT_COLUMNS` and
+leaves an empty table empty.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,19 +18,26 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects. A null text is scored as empty, and without labels everything stays."""
+    """Drop what the classifier rejects.
+
+    A null text is scored as empty, repeated rows share their fate, and without labels everything stays.
+    """
     scored = scored_by_labels(docs.select(DOCUMENT_COLUMNS), read_table(spark, sf_dir, "labels"))
     return scored.where(F.col("predicted") == 1).select(DOCUMENT_COLUMNS)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines within one edit of an earlier line, and the documents that lose all of theirs.
+    """Remove lines within one edit of an earlier line, and the documents that so lose over half their characters.
 
-    Null and empty texts have none to lose and stay. `n_chars` is counted anew.
+    Such a document is a near copy. Only its changed lines would be left, in which the next stage could no longer
+    recognize the original. Null and empty texts have nothing to lose and stay, and rows with the same id and text
+    count as one and share their fate. `n_chars` is counted anew.
     """
-    cleaned = deduplicate_lines(docs.select(DOCUMENT_COLUMNS), max_edits=1)
-    remaining = cleaned.where((F.col("n_kept_lines") > 0) | (F.col("n_removed_lines") == 0))
-    return remaining.withColumn("n_chars", F.length("text").cast("long")).select(DOCUMENT_COLUMNS)
+    length = F.length("text").cast("long")
+    cleaned = deduplicate_lines(docs.select(DOCUMENT_COLUMNS).withColumn("n_chars", length), max_edits=1)
+    mostly_new = (F.col("n_kept_lines") > 0) & (2 * length >= F.col("n_chars"))
+    remaining = cleaned.where(mostly_new | (F.col("n_removed_lines") == 0))
+    return remaining.withColumn("n_chars", length).select(DOCUMENT_COLUMNS)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,12 +46,15 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Emit each document as often as the training mix reads it, which is never for one without a word."""
+    """Emit each document as often as the training mix reads it, which is never for one without a word.
+
+    A null language or source is one more, and repeated rows are emitted equally often.
+    """
     return mix_sources(docs.select(DOCUMENT_COLUMNS), TRAINING_MIX).select(DOCUMENT_COLUMNS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row of token ids per row, with digests of the ids and of their decoding. A null text has no tokens."""
+    """Token ids for each row, repeated or not, with digests of them and of their decoding. A null text has none."""
     return tokenized(docs)
 
 
