@@ -2,7 +2,7 @@
 
 import os
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from random import Random
 
 import pytest
@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from tests.compare import plan_of
 from tests.llm.corpora import documents, odd_rows, prose, results
+from wardledger.llm.frames import read_table
 from wardledger.llm.line_dedup import deduplicate_lines
+from wardledger.llm.queries import distinct_lines
 
 
 def within(left: str, right: str, edits: int) -> bool:
@@ -75,3 +77,16 @@ def test_many_lines_that_all_share_one_variant(spark):
 
 def test_an_empty_table_stays_empty(spark):
     check(spark, [], 1)
+
+
+def test_the_report_on_sample_documents(spark, data_dir):
+    folder, by_length, expected = str(data_dir / "sf0.001"), defaultdict(set), []
+    for doc_id, text in sorted(read_table(spark, folder, "documents").select("doc_id", "text").collect()):
+        lines, kept = text.split("\n"), []
+        for line in lines:
+            earlier = (other for change in (-1, 0, 1) for other in by_length[len(line) + change])
+            if not line.strip() or not any(within(line, other, 1) for other in earlier):
+                kept.append(line)
+            by_length[len(line)] |= {line} if line.strip() else set()
+        expected.append((doc_id, "\n".join(kept), sum(bool(line.strip()) for line in kept), len(lines) - len(kept)))
+    assert sorted(distinct_lines(spark, folder).collect()) == expected and any(row[3] for row in expected)

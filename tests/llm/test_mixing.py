@@ -2,17 +2,46 @@
 
 from collections import Counter, defaultdict
 from dataclasses import replace
+from itertools import accumulate, count, pairwise
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from tests.llm.corpora import documents, odd_rows, results
+from wardledger.llm.frames import read_table
 from wardledger.llm.mixing import Recipe, Weights, allocate_budgets, mix_sources
+from wardledger.llm.queries import TRAINING_MIX, training_mix
 
 ORIGIN = "lang string, source string"
 
 
-def words(count: int) -> str:
-    return "word " * count
+def words(size: int) -> str:
+    return "word " * size
+
+
+def by_handing_down(budget: int, tokens: dict[tuple, int], recipe: Recipe, depth: int = 0) -> dict[tuple, int]:
+    """Each leaf's budget: give children their shares, fill those that run short, and share out the rest again."""
+    if depth == 3:
+        return dict.fromkeys(tokens, budget)
+    children, level = defaultdict(dict), (recipe.domains, recipe.languages, recipe.sources)[depth]
+    for leaf, size in tokens.items():
+        children[leaf[depth]][leaf] = size
+    weight = {name: level.named.get(name, level.others) for name in children}
+    capacity = {name: sum(leaves.values()) * recipe.max_epochs for name, leaves in children.items()}
+    order, parts = sorted(children, key=lambda name: (capacity[name] / weight[name], name)), []
+    for at, name in enumerate(order):
+        parts.append(min(capacity[name], (budget - sum(parts)) * weight[name] / sum(map(weight.get, order[at:]))))
+    budgets = {}
+    for name, (start, end) in zip(order, pairwise(int(total + 0.5) for total in accumulate([0, *parts]))):
+        budgets |= by_handing_down(end - start, children[name], recipe, depth + 1)
+    return budgets
+
+
+def plain_draw(seed: int, epoch: int, doc_id: int, text: str) -> int:
+    state = 42
+    for value, size in ((seed, 4), (epoch, 8), (doc_id, 8), (xxh64_intdigest(text.encode(), 42), 8)):
+        state = xxh64_intdigest(value.to_bytes(size, "little"), state)
+    return state >> 1
 
 
 def test_a_shortage_goes_to_siblings_before_cousins(spark):
@@ -68,3 +97,18 @@ def test_impossible_recipes_are_refused():
     for make in (lambda: Weights({"a": -1}), lambda: Weights(others=float("nan")), lambda: Recipe(max_epochs=0)):
         with pytest.raises(ValueError):
             make()
+
+
+def test_the_mix_of_sample_documents(spark, sf_dir):
+    leaves, expected = defaultdict(list), []
+    for row in read_table(spark, sf_dir, "documents").collect():
+        leaves[TRAINING_MIX.domain_of[row.source], row.lang, row.source].append((row.doc_id, row.text))
+    tokens = {leaf: sum(len(text.encode().split()) for _, text in docs) for leaf, docs in leaves.items()}
+    for leaf, budget in by_handing_down(sum(tokens.values()), tokens, TRAINING_MIX).items():
+        epochs = (sorted((epoch, plain_draw(0, epoch, *doc), *doc) for doc in leaves[leaf]) for epoch in count())
+        reading = (doc for epoch in epochs for doc in epoch)
+        while budget > 0:
+            epoch, draw, doc_id, text = next(reading)
+            expected.append((doc_id, *leaf, epoch, len(text.encode().split()), draw))
+            budget -= expected[-1][-2]
+    assert sorted(training_mix(spark, sf_dir).collect()) == sorted(expected)

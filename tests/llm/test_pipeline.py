@@ -1,15 +1,24 @@
 """The corpus pipeline: every stage's decisions reach the next."""
 
+from collections import Counter
 from hashlib import sha256
 
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpora import documents, odd_rows
+from tests.llm.corpora import documents, odd_rows, prose
+from tests.llm.test_simhash import plain_fingerprint
 from wardledger.llm.frames import read_table, stored
-from wardledger.llm.simhash import fingerprint
 from wardledger.sources.literals import literal_rows
 
+STAGES = dict(corpus_pipeline.STAGES)
+
+
+def corpus(spark, rows):
+    """Documents of which nothing but the id and the text is known, with columns that clash with the operators'."""
+    described = [(*row, None, None, None) for row in rows]
+    return documents(spark, described, "score", "epoch", "n_tokens", more="lang string, source string, n_chars long")
+
 
 def test_each_stage_takes_effect(spark, sf_dir):
     docs = read_table(spark, sf_dir, "documents")
@@ -28,17 +37,42 @@ def test_each_stage_takes_effect(spark, sf_dir):
     assert len(lines) == len(set(lines)) and all(row.n_chars == len(row.text) > 0 for row in trimmed)
     assert {row.doc_id for row in trimmed} < {row.doc_id for row in good}
     assert set(distinct) < set(trimmed)
-    assert len({fingerprint(row.text.encode(), 3) for row in distinct}) == len(distinct)
+    assert len({plain_fingerprint(row.text) for row in distinct}) == len(distinct)
     assert set(mixed) < set(distinct) and len(mixed) > len(set(mixed))
     digests = sorted((row.doc_id, sha256(row.text.encode()).hexdigest()) for row in mixed)
     assert sorted((row.doc_id, row.decoded_sha256) for row in tokenized) == digests
 
 
+def test_a_near_copy_with_its_line_breaks_leaves_no_stub(spark, sf_dir):
+    lines = [prose(40, seed) for seed in range(12)]
+    edited = [f"{line} with three more" if number % 5 == 0 else line for number, line in enumerate(lines)]
+    texts = ["\n".join(lines), "\n".join(edited), f"{prose(60, 20)}\n{lines[1]}", prose(12, 21)]
+    trimmed = stored(STAGES["line_dedup"](spark, corpus(spark, enumerate(texts)), sf_dir))
+    kept = STAGES["simhash_near_dedup"](spark, trimmed, sf_dir)
+    assert sorted(kept.select("doc_id", "text").collect()) == [(0, texts[0]), (2, prose(60, 20)), (3, texts[3])]
+
+
+@pytest.mark.parametrize("name", STAGES)
+def test_each_stage_alone_on_odd_rows(spark, tmp_path, name):
+    rows = odd_rows() + [(number, prose(60 if number % 2 else 1 + number % 9, number)) for number in range(40)]
+    labels = literal_rows(spark, [(number, number % 2) for number in range(40)], "doc_id long, quality int")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    sizes = [len((text or "").split()) for _, text in rows]
+    expected = {
+        "quality_classifier": [row for row, size in zip(rows, sizes) if size >= 40],
+        "line_dedup": rows,
+        "simhash_near_dedup": [(1001, None), *{row for row, size in zip(rows, sizes) if size}],
+        "source_mixing": [row for row, size in zip(rows, sizes) if size],
+        "bpe_encoding": [(doc_id, sha256((text or "").encode()).hexdigest()) for doc_id, text in rows],
+    }
+    result = STAGES[name](spark, corpus(spark, rows), str(tmp_path))
+    found = result.select("doc_id", "text" if result.columns == corpus_pipeline.DOCUMENT_COLUMNS else "decoded_sha256")
+    assert Counter(map(tuple, found.collect())) == Counter(expected[name])
+
+
 @pytest.mark.parametrize("rows", [[], odd_rows()], ids=["empty", "odd"])
 def test_a_whole_run_on_awkward_tables(spark, tmp_path, rows):
-    described = [(*row, None, None, None) for row in rows]
-    docs = documents(spark, described, "score", "epoch", more="lang string, source string, n_chars long")
-    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    corpus(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     literal_rows(spark, [], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
     found = corpus_pipeline.run(spark, str(tmp_path)).collect()
     worded = {text for _, text in rows if (text or "").strip()}

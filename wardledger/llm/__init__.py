@@ -1,7 +1,8 @@
 """Preparing a text corpus for language-model training: filtering, deduplication, mixing, tokenizing and sharding.
 
-An operator takes a DataFrame with `doc_id` and `text`. It carries any other columns along, except that its
-own results replace columns of the same name.
+An operator takes a DataFrame with `doc_id` and `text`, or with `vec_id` and `embedding`. One that adds to its rows
+or filters them carries any other columns along, except that its own results replace columns of the same name. One
+that returns groups, clusters or pairs ignores them.
 """
 
 import sys

@@ -147,7 +147,8 @@ def load_tokenizer(path: str | Path) -> Tokenizer:
 def encode_documents(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add the `token_ids` of `text` and `n_tokens`. Each row is encoded alone and whole, a null text as empty.
 
-    No special token is added, but one that is spelled out in a text gets its id.
+    No special token is added, but one that is spelled out in a text gets its id. Ids, repeated rows and the
+    length of a text make no difference. Other columns stay unless named like a result, and an empty table stays empty.
     """
     return map_texts(docs, _ENCODED, tokenizer.encode)
 
@@ -155,7 +156,8 @@ def encode_documents(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 def decode_documents(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add `decoded`, the text of `token_ids`, special tokens included.
 
-    Null decodes as empty, unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD.
+    Null decodes as empty, unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD. Rows, other
+    columns and empty tables fare as in `encode_documents`.
     """
     return map_texts(docs, _DECODED, lambda token_ids: [tokenizer.decode(token_ids)], "token_ids")
 

@@ -27,7 +27,8 @@ def deduplicate_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     Adds `n_kept_lines` and `n_removed_lines`. Lines end at a line feed and are ordered by `doc_id`, nulls last,
     then by a hash of the text, then by position. They are judged on the input, so a removed line still counts as
     earlier. Lines without a word stay and are not counted. A null text stays null. Rows with the same id and
-    text are one document and all get its result.
+    text are one document and all get its result. Texts and lines of any length are compared whole. Other columns
+    stay unless they are named like a result, and an empty table stays empty.
 
     With up to one edit the cost is about linear in the text. With k > 1, a line of n characters has some n**k
     variants, which suits short lines only.

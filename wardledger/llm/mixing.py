@@ -60,7 +60,8 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     A leaf, one `source` in one `lang`, is read in epochs numbered from 0, each in the order of a seeded `draw`,
     until its share of `allocate_budgets` is reached. Documents stay whole, so the last one can overshoot. Sorting
     by `draw` shuffles the result. A null language or source is the one named "". Texts without a word add
-    nothing and are never selected. Rows with the same id and text draw alike and are selected together.
+    nothing and are never selected. Rows with the same id and text draw alike and are selected together. Texts of
+    any length are counted whole. Other columns stay unless named like a result, and an empty table stays empty.
     """
     counted = _count_tokens(docs, recipe)
     budgets = _allocate(counted, recipe)

@@ -37,6 +37,8 @@ def remove_repeats(docs: DataFrame, min_length: int = 200, home_bytes: int = 1 <
     remains; a cut can fall inside a character. All occurrences go, whether they overlap, lie in one document
     or in repeated rows. Matches never cross documents. A null text counts as empty, and ids may be null or
     repeat. `home_bytes` bounds a task's memory, to about 100 times as much, and does not affect the result.
+    Texts of any length are read whole. Other columns stay unless they are named like a result, and an empty table
+    stays empty.
     """
     if min_length < 2 or not min_length <= home_bytes <= LARGEST_BLOCK - _BLOCK_BYTES:
         raise ValueError(f"expected 2 <= min_length <= home_bytes <= {LARGEST_BLOCK - _BLOCK_BYTES}")
