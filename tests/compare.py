@@ -2,6 +2,7 @@
 
 import io
 import math
+import re
 from contextlib import redirect_stdout
 from pathlib import Path
 
@@ -61,3 +62,21 @@ def plan_of(result: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(io.StringIO()) as text:
         result.explain(mode)
     return text.getvalue()
+
+
+def shuffles_of(result: DataFrame) -> list[tuple[set[str], int]]:
+    """Run a query, and return the columns of each of its shuffles with the number of rows that went through it."""
+    result.collect()
+    found, waiting = [], [result._jdf.queryExecution().executedPlan()]
+    while waiting:
+        step = waiting.pop()
+        kind = step.getClass().getSimpleName()
+        if kind == "ShuffleExchangeExec":
+            columns = set(re.findall(r"(\w+)#", step.output().mkString(" ")))
+            found.append((columns, step.metrics().apply("shuffleRecordsWritten").value()))
+        if kind == "AdaptiveSparkPlanExec":
+            waiting.append(step.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            waiting.append(step.plan())
+        waiting += [step.children().apply(index) for index in range(step.children().size())]
+    return found

@@ -61,14 +61,14 @@ def hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
     partitions. They only decide where rows are sent; a join gives the same result with any.
     """
     total, counts = _heaviest_keys(rows, key)
-    share = max(total / shuffle_partitions(rows.sparkSession), _hot_key_rows(rows.sparkSession))
+    share = max(total / shuffle_partitions(rows.sparkSession), hot_key_rows(rows.sparkSession))
     return {value: math.ceil(_SALTS_PER_SHARE * count / share) for value, count in counts.items() if count >= share}
 
 
 def has_hot_key(rows: DataFrame, key: str) -> bool:
     """Whether some value has `HOT_KEY_ROWS` rows, however large the table is."""
     _, counts = _heaviest_keys(rows, key)
-    return any(value is not None and count >= _hot_key_rows(rows.sparkSession) for value, count in counts.items())
+    return any(value is not None and count >= hot_key_rows(rows.sparkSession) for value, count in counts.items())
 
 
 def _heaviest_keys(rows: DataFrame, key: str) -> tuple[float, dict]:
@@ -78,7 +78,7 @@ def _heaviest_keys(rows: DataFrame, key: str) -> tuple[float, dict]:
     """
     known = _probed.setdefault(rows, {})
     if key not in known:
-        fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / _hot_key_rows(rows.sparkSession))
+        fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_key_rows(rows.sparkSession))
         estimates = (F.count("*") / fraction).alias("_rows"), F.grouping(key).alias("_is_total")
         counts = rows.select(key).sample(fraction, seed=0).rollup(key).agg(*estimates)
         heaviest = counts.orderBy(F.desc("_rows")).take(shuffle_partitions(rows.sparkSession) + 2)
@@ -141,7 +141,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _hot_key_rows(spark: SparkSession) -> int:
+def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
 
 
