@@ -1,28 +1,164 @@
-"""A stand-in for Spark's JDBC reader, so that requests can be tested without a connection."""
+"""A stand-in for Spark's JDBC reader and writer and for a connection, so that requests can be tested without one."""
 
 import re
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
+from pyspark.sql import functions as F
+
+from wardledger.sources.literals import literal_rows
+from wardledger.sources.schemas import SCHEMAS
+from wardledger.storage import materialize, release
 
 
 def pretend_database(spark, monkeypatch, relations) -> list[dict]:
     """Answer JDBC reads by running their SQL on DataFrames. Records what each read of a table asked for and got."""
-    asked = []
+    return PretendDatabase(spark, monkeypatch, relations).asked
+
+
+class PretendDatabase:
+    """Keeps its `relations` as DataFrames. A transaction works on a copy of them, which a commit puts in their place.
+
+    It records the reads that were `asked`, the tables that were `written` with their rows and options, and the
+    `statements` of transactions. `before` is called with each of these first, and may change relations or fail.
+    """
 
-    def run(sql: str) -> DataFrame:
+    def __init__(self, spark, monkeypatch, relations=None):
+        self.spark = spark
+        given = relations or {}
+        self.relations = {name: given[name] for name in (given if isinstance(given, dict) else SCHEMAS)}
+        self.asked, self.written, self.statements, self.keys = [], [], [], {}
+        self.connections: list[_Connection] = []
+        self.before: Callable[[str], None] = lambda request: None
+        monkeypatch.setattr(DataFrameReader, "jdbc", lambda reader, url, *given, **named: self._read(*given, **named))
+        monkeypatch.setattr(DataFrameWriter, "jdbc", lambda writer, url, *given: self._write(writer._df, *given))
+        monkeypatch.setattr("wardledger.sources.transactions.connect", lambda *given: _Connection(self))
+
+    def select(self, sql: str, relation: Callable[[str], DataFrame]) -> DataFrame:
         sql = re.sub(r"\{ts (.*?)\}", r"TIMESTAMP_NTZ \1", sql).replace('"', "`")
         aliases = {name: name.replace(".", "_") for name in re.findall(r"FROM ([\w.]+)", sql)}
         for name, alias in aliases.items():
             sql = sql.replace(f"{name}.", f"{alias}.").replace(f"FROM {name}", f"FROM {{{alias}}} {alias}")
-        return spark.sql(sql, **{alias: relations[name] for name, alias in aliases.items()})
+        return self.spark.sql(sql, **{alias: relation(name) for name, alias in aliases.items()})
+
+    def kept(self, rows: DataFrame) -> DataFrame:
+        return self.spark.createDataFrame(rows.toArrow(), rows.schema.toNullable())
+
+    def _read(self, relation: str, predicates=(), properties=None) -> DataFrame:
+        snapshot = re.search(r"SNAPSHOT '(\d+)'", properties.get("sessionInitStatement", ""))
+        seen = self.connections[int(snapshot[1])].shared if snapshot else self.relations.__getitem__
+
+        def answer(predicate: str) -> DataFrame:
+            self.before(sql := f"SELECT * FROM {relation} WHERE {predicate}")
+            return self.select(sql, seen)
 
-    def answer(reader, url, relation, predicates=(), **options):
         if not predicates:
-            return run(f"SELECT * FROM {relation}")
-        answers = [run(f"SELECT * FROM {relation} WHERE {predicate}") for predicate in predicates]
-        asked.append({"relation": relation, "predicates": predicates, "answers": answers, **options})
+            return answer("1 = 1")
+        answers = list(map(answer, predicates))
+        self.asked.append(dict(relation=relation, predicates=predicates, answers=answers, properties=properties))
         return reduce(DataFrame.union, answers)
 
-    monkeypatch.setattr(DataFrameReader, "jdbc", answer)
-    return asked
+    def _write(self, rows: DataFrame, relation: str, mode: str, options: dict) -> None:
+        assert mode == "ignore"
+        if relation not in self.relations:
+            self.relations[relation] = self.kept(rows)
+            self.written.append((relation, self.relations[relation].count(), options))
+            self.before(f"finish writing {relation}")
+
+
+class _Connection:
+    """The methods of `java.sql.Connection` that the library calls."""
+
+    def __init__(self, database: PretendDatabase):
+        self.database, self.relations, self.copies = database, dict(database.relations), {}
+        self.is_open, self.changed, self.commits_each = True, set(), True
+        database.connections.append(self)
+
+    def shared(self, name: str) -> DataFrame:
+        """A relation of this connection's snapshot, which can be read only until the connection is closed."""
+        assert self.is_open, "the snapshot has expired"
+        if name not in self.copies:
+            self.copies[name] = materialize(self.relations[name])
+        return self.copies[name]
+
+    def setAutoCommit(self, enabled: bool) -> None:
+        self.commits_each = enabled
+
+    def prepareStatement(self, sql: str) -> "_Statement":
+        assert self.is_open and not self.commits_each
+        self.database.before(sql)
+        self.database.statements.append(sql)
+        return _Statement(self, sql.replace('"', "`"))
+
+    def commit(self) -> None:
+        for name in self.changed:
+            self.database.relations.pop(name, None)
+        self.database.relations |= {name: self.relations[name] for name in self.changed & self.relations.keys()}
+
+    def rollback(self) -> None:
+        self.changed.clear()
+
+    def close(self) -> None:
+        self.is_open = False
+        release(*self.copies.values())
+
+
+class _Statement:
+    """A `java.sql.PreparedStatement`, which is also its own `ResultSet`."""
+
+    def __init__(self, connection: _Connection, sql: str):
+        self.connection, self.sql = connection, sql
+
+    def setObject(self, position: int, value: str | int) -> None:
+        self.sql = self.sql.replace("?", repr(value), 1)
+
+    def executeQuery(self) -> "_Statement":
+        if "pg_export_snapshot" in self.sql:
+            self.rows = iter([(self.connection.database.connections.index(self.connection),)])
+        else:
+            self.rows = iter(self._select(self.sql).collect())
+        return self
+
+    def next(self) -> bool:
+        self.row = next(self.rows, None)
+        return self.row is not None
+
+    def getString(self, position: int) -> str:
+        return str(self.row[position - 1])
+
+    def executeLargeUpdate(self) -> int:
+        if self.sql.startswith("SET TRANSACTION"):
+            return 0
+        verb, name, rest = re.fullmatch(r"([A-Z ]+) ([\w.]+) ?(.*)", self.sql).groups()
+        database, relations = self.connection.database, self.connection.relations
+        before, added = relations.get(name), 0
+        match verb:
+            case "CREATE TABLE IF NOT EXISTS":
+                columns, database.keys[name] = re.fullmatch(r"\((.*), PRIMARY KEY \((.*)\)\)", rest).groups()
+                relations.setdefault(name, literal_rows(database.spark, [], re.sub(r"VARCHAR\S+", "STRING", columns)))
+            case "DROP TABLE IF EXISTS":
+                relations.pop(name, None)
+            case "DELETE FROM":
+                relations[name] = before.where(f"({rest.removeprefix('WHERE')}) IS NOT TRUE")
+            case "UPDATE":
+                blanks = {column: F.when(F.lit(False), F.col(column)) for column in re.findall("`(.*?)` = NULL", rest)}
+                relations[name] = before.withColumns(blanks)
+            case "INSERT INTO":
+                columns, source = re.fullmatch(r"\((.*?)\) (.*)", rest).groups()
+                rows = self._select(source).toDF(*columns.replace("`", "").split(", "))
+                relations[name], added = database.kept(before.unionByName(rows, allowMissingColumns=True)), rows.count()
+                if name in database.keys:
+                    keys = relations[name].select(*database.keys[name].split(", ")).collect()
+                    if len(set(keys)) < len(keys):
+                        raise OSError(f"duplicate key in {name}")
+            case _:
+                raise NotImplementedError(self.sql)
+        self.connection.changed.add(name)
+        return added
+
+    def close(self) -> None:
+        pass
+
+    def _select(self, sql: str) -> DataFrame:
+        return self.connection.database.select(sql, self.connection.relations.__getitem__)

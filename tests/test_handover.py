@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from wardledger.jobs.exports import report_sheet_handover
 from wardledger.jobs.runner import APPEND, ReportJob, run_reports
 from wardledger.sinks.editions import latest_edition
 from wardledger.sinks.handover import hand_over, read_handover
@@ -63,3 +64,9 @@ def test_a_load_whose_hand_over_failed_is_delivered_by_the_next_run(spark, hospi
     assert failed.error and chunks(edition) == before
     run_reports(spark, hospital(), [job], TUESDAY)
     assert list(chunks(edition).values()) == [["id", "10", "11", "12"], ["id", "0"], ["id", "0", "1"]]
+
+
+def test_a_report_that_fails_is_raised_once_the_others_are_handed_over(spark, hospital, tmp_path):
+    with pytest.raises(ExceptionGroup, match="not refreshed"):
+        report_sheet_handover(spark, hospital() | {"receptions": spark.range(1)}, [MONDAY], root=str(tmp_path))
+    assert [folder.name for folder in tmp_path.glob("*_sheets")] == ["patient_followup_sheets"]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.made_up import UNSET, frame
+from tests.pretend_database import PretendDatabase
 from tests.sessions import session_settings
 from wardledger import open_tables
 from wardledger.jobs.accounting import AdmissionTotals, PendingWorklist, pending_on
@@ -16,6 +17,7 @@ from wardledger.jobs.runner import ReportJob, describe_targets, run_log, run_rep
 from wardledger.operators.calendar import calendar_days
 from wardledger.plans.custom import sql_report
 from wardledger.sinks.keyed import KeyedTable
+from wardledger.sinks.published import PublishedRelation
 from wardledger.sinks.target import TargetTable
 from wardledger.sources.database import Database
 from wardledger.sql_texts import SqlTexts
@@ -145,21 +147,19 @@ def test_contact_versions_continue_across_slices_of_one_patient(spark, odd_folde
 
 
 def test_a_job_hands_its_target_over_and_reports_the_load_even_if_that_fails(spark, hospital, tmp_path, monkeypatch):
-    copied = []
-
-    def copy(database, rows, relation, batch_rows):
-        if relation == "missing":
-            raise OSError("no such relation")
-        copied.append((relation, rows.count(), batch_rows))
-
-    monkeypatch.setattr(Database, "write", copy)
-    hand_over = {"export_to": f"{tmp_path}/sheets", "batch_rows": 3}
-    jobs = [
-        ReportJob(name, one_row_per_day, f"{tmp_path}/{name}", copy_to=(Database("jdbc:made-up"), name), **hand_over)
-        for name in ("days", "missing")
-    ]
+    def refuse(request: str) -> None:
+        if "missing" in request:
+            raise OSError("no such schema")
+
+    def job(name: str) -> ReportJob:
+        published = PublishedRelation(Database("jdbc:made-up"), f"{name}.report")
+        hand_over = {"export_to": f"{tmp_path}/sheets", "batch_rows": 3, "copy_to": published}
+        return ReportJob(name, one_row_per_day, f"{tmp_path}/{name}", **hand_over)
+
+    database = PretendDatabase(spark, monkeypatch)
+    database.before, jobs = refuse, [job("days"), job("missing")]
     outcomes = run_reports(spark, hospital(), jobs, RUN_DAY)
     assert [(outcome.status, outcome.rows_loaded) for outcome in outcomes] == [("ok", 5), ("failed", 5)]
-    assert copied == [("days", 5, 3)]
+    assert database.relations["days.report"].count() == 5
     sheets = [file.read_text().split()[1:] for file in sorted(tmp_path.glob("sheets/edition-000001/*/*.csv"))]
     assert sheets == [["2026-01-01", "2026-01-02", "2026-01-03"], ["2026-01-04", "2026-01-05"]]

@@ -1,23 +1,27 @@
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
 
 from tests.compare import assert_same_rows
 from tests.made_up import UNSET, frame
-from tests.pretend_database import pretend_database
+from tests.pretend_database import PretendDatabase, pretend_database
 from wardledger import Period, open_tables
 from wardledger.jobs.extracts import take_snapshot
 from wardledger.plans.followup import followup_report
 from wardledger.plans.revenue import revenue_report
 from wardledger.sinks.editions import latest_edition
 from wardledger.sources.database import Database
+from wardledger.sources.ranges import Between
 from wardledger.sources.schemas import SCHEMAS, MissingColumnsError
 from wardledger.sources.tables import scan_date_batched, scan_table
 from wardledger.storage import intermediate_scope
 
+# The addresses and credentials here are made up; no connection is opened.
+POSTGRES = "jdbc:postgresql://db.example/hospital"
+
 
 def invoices(spark, **changes: str):
     values = {"invoice_discount": "0.1D + 0.2D", "invoice_total": "5", "cancelled": "'0'", "invoice_type": "1L"}
@@ -62,13 +66,12 @@ def test_a_snapshot_equals_its_source_and_a_failed_one_does_not_appear(spark, od
 
 @pytest.fixture
 def database():
-    # The address and the credentials are made up; no connection is opened.
     return Database(
-        "jdbc:postgresql://db.example/hospital",
+        POSTGRES,
         {"user": "reader", "password": "made-up"},
         relations={"receptions": "desk.checkin"},
         columns={"receptions": {"encounter_id": "visit_no", "received_at": "came"}},
-        requests=4,
+        rows_per_request=2,
     )
 
 
@@ -84,26 +87,74 @@ def test_a_database_table_is_read_in_slices_under_declared_names(spark, database
     rows = scan_table(spark, database, "receptions")
     assert rows.columns == ["encounter_id", "received_at"]
     assert sorted(row.encounter_id for row in rows.collect()) == list(range(6))
-    assert (requests[-1]["relation"], len(requests[-1]["predicates"])) == ("desk.checkin", 4)
+    assert (requests[-1]["relation"], len(requests[-1]["predicates"])) == ("desk.checkin", 3)
     assert requests[-1]["properties"]["preferTimestampNTZ"] == "true"
 
 
-def test_a_standing_account_comes_in_even_slices_over_few_connections(spark, monkeypatch):
-    days = [*(date(2025, 1, day) for day in range(1, 25)), UNSET, None]
+def test_slices_have_even_numbers_of_rows_even_within_a_standing_account(spark, monkeypatch):
+    days = [*(date(2025, 1, 1) + timedelta(day**3) for day in range(23)), UNSET, None]
     relations = {
         "service_lines": frame(spark, "service_lines", [{"encounter_id": 7, "performed_at": day} for day in days]),
-        "invoices": frame(spark, "invoices", [{"invoice_id": key} for key in (0, *range(101, 109))]),
+        "invoices": frame(spark, "invoices", [{"invoice_id": key} for key in (0, *range(101, 112), 10**9)]),
     }
     asked = pretend_database(spark, monkeypatch, relations)
-    for name, sizes in {"service_lines": [8, 6, 6, 6], "invoices": [3, 2, 2, 2]}.items():
-        rows = scan_table(spark, Database("jdbc:made-up", requests=4, connections=2), name)
-        assert [answer.count() for answer in asked[-1]["answers"]] == sizes and rows.rdd.getNumPartitions() == 2
+    with Database(POSTGRES, rows_per_request=6, connections=2).frozen(spark) as database:
+        for name, sizes in {"service_lines": [7, 6, 6, 6], "invoices": [6, 6, 1]}.items():
+            rows = database.read(spark, name)
+            assert [answer.count() for answer in asked[-1]["answers"]] == sizes and rows.rdd.getNumPartitions() == 2
+        few = database.read(spark, "invoices", [Between("invoice_id", 108, 10**9)])
+        assert few.count() == 5 and len(asked[-1]["predicates"]) == 1
+
+
+@pytest.mark.parametrize("url", [POSTGRES, "jdbc:made-up"])
+@pytest.mark.parametrize(("moved", "to"), [(1, "2025-01-09"), (6, "2024-12-31")])
+def test_a_row_whose_time_is_corrected_during_the_read_comes_once(spark, monkeypatch, url, moved, to):
+    def checkins(times: dict) -> DataFrame:
+        return frame(spark, "receptions", [{"encounter_id": key, "received_at": time} for key, time in times.items()])
+
+    def correct(request: str) -> None:
+        if ">=" in request:
+            database.relations["receptions"] = checkins(times | {moved: to})
+
+    times = {key: date(2025, 1, key) for key in range(1, 7)}
+    database = PretendDatabase(spark, monkeypatch, {"receptions": checkins(times)})
+    database.before = correct
+    rows = scan_table(spark, Database(url, rows_per_request=2), "receptions").collect()
+    assert sorted(row.encounter_id for row in rows) == list(times) and len(database.asked[0]["predicates"]) == 3
+
+
+def test_the_tables_of_a_snapshot_are_all_of_the_same_moment(spark, hospital, monkeypatch, tmp_path):
+    def admit(request: str) -> None:
+        database.relations |= later
+
+    later = hospital(encounters=[{"encounter_id": 1}], receptions=[{"encounter_id": 1}])
+    database = PretendDatabase(spark, monkeypatch, hospital())
+    database.before = admit
+    snapshot = open_tables(spark, take_snapshot(spark, Database(POSTGRES), str(tmp_path)))
+    assert snapshot.encounters.isEmpty() and snapshot.receptions.isEmpty()
+    assert [connection.is_open for connection in database.connections] == [False]
+
+
+def test_a_snapshot_is_taken_up_before_the_users_own_first_statement(spark, hospital, monkeypatch):
+    asked = pretend_database(spark, monkeypatch, hospital())
+    scan_table(spark, Database(POSTGRES, {"sessionInitStatement": "SET search_path = clinic"}), "exams")
+    assert asked[0]["properties"]["sessionInitStatement"].split("; ") == [
+        "BEGIN",
+        "SET TRANSACTION ISOLATION LEVEL REPEATABLE READ, READ ONLY",
+        "SET TRANSACTION SNAPSHOT '0'",
+        "SET search_path = clinic",
+    ]
+
+
+def test_a_transaction_looks_for_its_driver_as_spark_does(spark):
+    with pytest.raises(Exception, match="No suitable driver"), Database("jdbc:made-up").transaction(spark):
+        pass
 
 
 def test_a_one_day_revenue_run_copies_little_of_any_growing_table(spark, data_dir, monkeypatch):
     exports, day = open_tables(spark, str(data_dir / "sf0.01")), Period(date(2025, 12, 3), date(2025, 12, 3))
     asked = pretend_database(spark, monkeypatch, exports)
-    report = revenue_report(open_tables(spark, Database("jdbc:made-up", requests=1)), day).collect()
+    report = revenue_report(open_tables(spark, Database("jdbc:made-up")), day).collect()
     assert report
     assert_same_rows(report, revenue_report(exports, day).collect())
     for request in asked:
@@ -121,7 +172,7 @@ def test_a_call_list_copies_only_the_names_of_medicines_from_the_pharmacy(spark,
         return rows
 
     monkeypatch.setattr("wardledger.sources.tables.materialize", copy)
-    calls = followup_report(open_tables(spark, Database("jdbc:made-up", requests=1)), day).collect()
+    calls = followup_report(open_tables(spark, Database("jdbc:made-up")), day).collect()
     assert any(call.prescription for call in calls)
     assert_same_rows(calls, followup_report(exports, day).collect())
     [names] = [rows for rows in copies if "medicine_name" in rows.columns]
@@ -141,14 +192,5 @@ def test_a_database_is_asked_for_one_batch_per_request(spark, database, requests
     assert len(requests[-1]["predicates"]) == 2
 
 
-def test_a_copy_to_a_database_keeps_the_relation_and_is_batched(spark, database, monkeypatch):
-    calls = []
-    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda writer, *given: calls.append(given))
-    database.write(spark.range(1), "reports.revenue", batch_rows=500)
-    [(_, relation, mode, options)] = calls
-    assert (relation, mode) == ("reports.revenue", "overwrite")
-    assert (options["truncate"], options["batchsize"]) == ("true", "500")
-
-
 def test_credentials_stay_out_of_logs(database):
     assert "made-up" not in repr(database)

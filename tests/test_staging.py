@@ -11,12 +11,13 @@ import pytest
 
 from tests.compare import assert_matches_sql, assert_same_rows, connect
 from tests.made_up import UNSET
-from tests.pretend_database import pretend_database
+from tests.pretend_database import PretendDatabase, pretend_database
 from wardledger import Period, open_tables
 from wardledger.config import read_config
-from wardledger.jobs.runner import DEFAULT_REPORTS, built_in_reports
-from wardledger.jobs.staging import Staging, period_source_extract
+from wardledger.jobs.runner import DEFAULT_REPORTS, built_in_reports, run_default_reports
+from wardledger.jobs.staging import period_source_extract
 from wardledger.plans.needs import REPORT_NEEDS
+from wardledger.plans.staging import Staging
 from wardledger.rules import DIGESTIVE, GENERAL
 from wardledger.sinks.target import TargetTable
 from wardledger.sources.database import Database
@@ -27,7 +28,7 @@ DECEMBER = Period(date(2025, 12, 1), date(2025, 12, 20))
 IN_DECEMBER = "BETWEEN '2025-12-01' AND '2025-12-20'"
 REPORTS = built_in_reports(open_end=date(2025, 12, 31))
 # The address is made up; no connection is opened.
-DATABASE = Database("jdbc:made-up", requests=1)
+DATABASE = Database("jdbc:made-up")
 
 TEXTS = SqlTexts()
 DECEMBER_REPORTS = {
@@ -136,3 +137,14 @@ def test_a_configured_database_is_staged_in_a_folder_that_does_not_last(spark, h
         staged = config.jobs[0].stage(open_tables(spark, config.source), DECEMBER).encounters
         assert [row.encounter_id for row in staged.collect()] == [1]
     assert not any(Path(urlparse(file).path).exists() for file in staged.inputFiles())
+
+
+def test_the_default_run_copies_no_growing_table_whole_and_reads_one_snapshot_per_report(spark, data_dir, monkeypatch):
+    folder = str(data_dir / "sf0.001")
+    database = PretendDatabase(spark, monkeypatch, open_tables(spark, folder))
+    summary = run_default_reports(spark, Database("jdbc:postgresql://db.example/hospital"))
+    assert_matches_sql(summary, TEXTS.statement("run_default_reports"), folder)
+    whole = {request["relation"] for request in database.asked if request["predicates"][0].startswith("(1 = 1)")}
+    assert whole == {"lookups", "sales_assignments"}
+    assert len({request["properties"]["sessionInitStatement"] for request in database.asked}) == 3
+    assert [connection.is_open for connection in database.connections] == [False] * 3

@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from datetime import date
 
 from wardledger.catalog import find_queries
-from wardledger.config import ConfigError, read_config
+from wardledger.config import Config, ConfigError, read_config
 from wardledger.jobs.extracts import take_snapshot
 from wardledger.jobs.month_close import close_month
 from wardledger.jobs.restatement import restate_revenue
-from wardledger.jobs.runner import run_reports
+from wardledger.jobs.runner import RunOutcome, deliver_reports, run_reports
 from wardledger.periods import BATCH_DAYS, Period
 from wardledger.session import build_session
 from wardledger.sinks.spreadsheet import BATCH_ROWS, export_target
@@ -25,7 +25,20 @@ def _run(args: argparse.Namespace) -> int:
     outcomes = run_reports(build_session(), config.source, config.jobs, args.run_day, args.report)
     for outcome in outcomes:
         print(f"{outcome.job.name}: {outcome.status}, {outcome.rows_loaded} rows for {outcome.period}")
-    skipped = [name for name in config.skipped if args.report is None or name in args.report]
+    return _exit_code(outcomes, config, args.report)
+
+
+def _deliver(args: argparse.Namespace) -> int:
+    """Hand over and publish what the targets already hold, such as after a failed delivery. Exits like `run`."""
+    config = read_config(args.config)
+    outcomes = deliver_reports(build_session(), config.jobs, args.run_day, args.report, args.resend)
+    for outcome in outcomes:
+        print(f"{outcome.job.name}: {outcome.status}, {outcome.rows_delivered} rows delivered")
+    return _exit_code(outcomes, config, args.report)
+
+
+def _exit_code(outcomes: Sequence[RunOutcome], config: Config, names: Sequence[str] | None) -> int:
+    skipped = [name for name in config.skipped if names is None or name in names]
     return int(bool(skipped) or any(outcome.error for outcome in outcomes))
 
 
@@ -46,7 +59,7 @@ def _restate(args: argparse.Namespace) -> None:
 
 def _snapshot(args: argparse.Namespace) -> None:
     """Copy the source tables to Parquet, and print the folder of the copy."""
-    print(take_snapshot(build_session(), read_config(args.config).source, args.folder))
+    print(take_snapshot(build_session(), read_config(args.config).source, args.folder, args.buckets))
 
 
 def _export(args: argparse.Namespace) -> None:
@@ -87,9 +100,11 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(action=action)
         return options
 
-    run = command("run", _run)
-    run.add_argument("--report", action="append", help="run only this report; may be repeated")
-    run.add_argument("--run-day", type=date.fromisoformat, default=date.today())
+    run, deliver = command("run", _run), command("deliver", _deliver)
+    for options in (run, deliver):
+        options.add_argument("--report", action="append", help="take only this report; may be repeated")
+        options.add_argument("--run-day", type=date.fromisoformat, default=date.today())
+    deliver.add_argument("--resend", action="store_true", help="replace the published rows whatever they hold")
 
     month = command("close-month", _close_month)
     month.add_argument("target")
@@ -101,7 +116,9 @@ def _parser() -> argparse.ArgumentParser:
     restate.add_argument("change_log")
     restate.add_argument("--period", nargs=2, type=date.fromisoformat, metavar=("START", "END"), required=True)
 
-    command("snapshot", _snapshot).add_argument("folder")
+    snapshot = command("snapshot", _snapshot)
+    snapshot.add_argument("folder")
+    snapshot.add_argument("--buckets", type=int, help="bucket encounters, service lines and receptions alike")
 
     export = command("export", _export)
     export.add_argument("target")

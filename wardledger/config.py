@@ -9,11 +9,13 @@ from pathlib import Path
 from string import Template
 
 from wardledger.jobs.runner import ReportBuilder, ReportJob, built_in_reports
-from wardledger.jobs.staging import Staging
 from wardledger.periods import BATCH_DAYS
 from wardledger.plans.custom import sql_file_report
 from wardledger.plans.followup import EXAMPLE_LINKS, ResultLinks, aes_token
 from wardledger.plans.needs import REPORT_NEEDS
+from wardledger.plans.staging import Staging
+from wardledger.sinks.published import PublishedFolder, PublishedRelation, PublishedTable
+from wardledger.sinks.spreadsheet import BATCH_ROWS
 from wardledger.sources.database import Database
 
 _log = logging.getLogger(__name__)
@@ -40,7 +42,7 @@ def read_config(path: str | Path) -> Config:
         raise ConfigError(f"cannot read {path}: {error}") from error
     if ("source_folder" in settings) == ("database" in settings):
         raise ConfigError(f"{path} must name either source_folder or [database]")
-    source = Database(**settings["database"]) if "database" in settings else settings["source_folder"]
+    source = _database(settings["database"]) if "database" in settings else settings["source_folder"]
 
     portal = settings.get("result_links")
     links = ResultLinks(portal["prefix"], partial(aes_token, key=portal["key"])) if portal else EXAMPLE_LINKS
@@ -49,7 +51,7 @@ def read_config(path: str | Path) -> Config:
     jobs, skipped = [], []
     for name, section in settings.get("reports", {}).items():
         try:
-            jobs.append(_job(name, reports, path.parent, source, **section))
+            jobs.append(_job(name, reports, path.parent, **section))
         except (TypeError, ConfigError) as error:
             _log.error("skipping report %s: %s", name, error)
             skipped.append(name)
@@ -62,30 +64,39 @@ def _job(
     name: str,
     reports: dict[str, ReportBuilder],
     folder: Path,
-    source: str | Database,
     /,
     report: str | None = None,
     sql_file: str | None = None,
-    copy_to: dict | None = None,
+    copy_to: str | dict | None = None,
     stage_to: str | None = None,
     batch_days: int = BATCH_DAYS,
     **options: object,
 ) -> ReportJob:
     if copy_to:
-        options["copy_to"] = _destination(**copy_to)
+        options["copy_to"] = _published_table(copy_to, options.get("batch_rows", BATCH_ROWS))
     if sql_file and stage_to:
         raise ConfigError("only the built-in reports can be staged")
     if sql_file:
         return ReportJob(name, partial(sql_file_report, sql_file=folder / sql_file), **options)
     if (report or name) not in reports:
         raise ConfigError(f"it needs a sql_file, or a report out of {', '.join(reports)}")
-    if stage_to or isinstance(source, Database):
-        options["stage"] = Staging(REPORT_NEEDS[report or name], stage_to, batch_days)
-    return ReportJob(name, reports[report or name], **options)
+    staging = Staging(REPORT_NEEDS[report or name], stage_to, batch_days)
+    return ReportJob(name, reports[report or name], stage=staging, **options)
 
 
-def _destination(relation: str, **connection: object) -> tuple[Database, str]:
-    return Database(**connection), relation
+def _published_table(setting: str | dict, batch_rows: int) -> PublishedTable:
+    if isinstance(setting, str):
+        return PublishedFolder(setting)
+    names = {key: setting[key] for key in ("relation", "ledger") if key in setting}
+    database = _database({key: value for key, value in setting.items() if key not in names})
+    return PublishedRelation(database, batch_rows=batch_rows if batch_rows > 0 else BATCH_ROWS, **names)
+
+
+def _database(settings: dict) -> Database:
+    try:
+        return Database(**settings)
+    except (TypeError, ValueError) as error:
+        raise ConfigError(f"cannot use the database settings: {error}") from error
 
 
 def _with_environment(value):

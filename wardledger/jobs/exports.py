@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.defaults import HANDOVER_RUN_DAYS, REPORTING_YEAR
-from wardledger.jobs.runner import APPEND, ReportJob, default_jobs, run_reports
+from wardledger.jobs.runner import APPEND, ReportJob, default_jobs, raise_failures, run_reports
 from wardledger.operators.skew import join_parent
 from wardledger.periods import PREVIOUS_MONTH, Period
 from wardledger.plans.followup import EXAMPLE_LINKS, ResultLinks, call_order, followup_rows
@@ -83,8 +83,8 @@ def report_sheet_handover(
     """Load the three reports and hand them over as CSV chunks on each run day, then describe every chunk.
 
     Each run appends the previous month's revenue, and replaces payments and the call list by the month to date.
-    The targets are `<root>/<report>` and the hand-overs `<root>/<report>_sheets`. A report that fails is logged
-    and keeps its old chunks.
+    The targets are `<root>/<report>` and the hand-overs `<root>/<report>_sheets`. A report that fails keeps its old
+    chunks; its error is raised once all runs are over.
     """
     revenue, *others = (
         replace(job, export_to=f"{job.target}_sheets", export_order=_EXPORT_ORDERS[job.name], batch_rows=batch_rows)
@@ -92,8 +92,7 @@ def report_sheet_handover(
     )
     jobs = [replace(revenue, period_strategy=PREVIOUS_MONTH, load_strategy=APPEND), *others]
     tables = open_tables(spark, source)
-    for run_day in run_days:
-        run_reports(spark, tables, jobs, run_day)
+    raise_failures([outcome for run_day in run_days for outcome in run_reports(spark, tables, jobs, run_day)])
 
     chunks = literal_rows(spark, [], _CHUNK_COLUMNS)
     for job in jobs:

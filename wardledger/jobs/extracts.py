@@ -19,18 +19,27 @@ from wardledger.plans.narrowing import narrow_to_admissions
 from wardledger.plans.services import encounter_charges
 from wardledger.sinks.editions import new_edition
 from wardledger.sinks.loads import publish
+from wardledger.sources.buckets import BUCKETED_TABLES, write_buckets
 from wardledger.sources.schemas import DAY, SCHEMAS, TEXT, TIME
 from wardledger.sources.tables import Source, open_tables, scan_date_batched, scan_table
-from wardledger.storage import output_path
+from wardledger.storage import Folder, intermediate_scope, output_path
 
 _PREVIEWED_STRATEGIES = (TODAY_ONLY, MONTH_TO_DATE, PREVIOUS_MONTH, None, "weekly")
 
 
-def take_snapshot(spark: SparkSession, source: Source, root: str) -> str:
-    """Copy all source tables into a new edition under `root`, and return it. It can serve as a source."""
-    with new_edition(spark, root) as edition:
+def take_snapshot(spark: SparkSession, source: Source, root: str, buckets: int | None = None) -> str:
+    """Copy all source tables, as of one moment, into a new edition under `root`, and return it.
+
+    It can serve as a source. With a number of `buckets` it is laid out for `Tables.by_encounter`: the service lines
+    are shuffled once now, instead of by every query that brings them to their encounters.
+    """
+    with new_edition(spark, root) as edition, intermediate_scope(), open_tables(spark, source).frozen() as tables:
         for name in SCHEMAS:
-            scan_table(spark, source, name).write.parquet(f"{edition.draft}/{name}.parquet")
+            if not buckets or name not in BUCKETED_TABLES:
+                tables.read(name).write.parquet(f"{edition.draft}/{name}.parquet")
+        if buckets:
+            whole = {name: scan_table(spark, tables.database or tables, name) for name in BUCKETED_TABLES}
+            write_buckets(whole, Folder(spark, edition.draft), buckets)
     return edition.path
 
 

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 
@@ -12,16 +12,18 @@ from pyspark.sql import functions as F
 from wardledger.defaults import DAILY_RUN_DAYS, REPORTING_YEAR, SCHEDULED_RUN_DAY
 from wardledger.periods import TODAY_ONLY, Period, resolve_period
 from wardledger.plans.followup import EXAMPLE_LINKS, ResultLinks, followup_report
+from wardledger.plans.needs import REPORT_NEEDS
 from wardledger.plans.payment import payment_report
 from wardledger.plans.revenue import BY_TREATING_DOCTOR, revenue_report
+from wardledger.plans.staging import Staging
 from wardledger.sinks.handover import hand_over
 from wardledger.sinks.loads import load_append, load_clear_columns, load_overwrite
+from wardledger.sinks.published import PublishedTable, deliver
 from wardledger.sinks.spreadsheet import BATCH_ROWS
 from wardledger.sinks.target import TargetTable
-from wardledger.sources.database import Database
 from wardledger.sources.literals import literal_rows
 from wardledger.sources.tables import Source, Tables, open_tables
-from wardledger.storage import output_path
+from wardledger.storage import intermediate_scope, output_path
 
 OVERWRITE = "overwrite"
 APPEND = "append"
@@ -49,8 +51,8 @@ class ReportJob:
     for the period, instead of from the source.
 
     After the load, the CSV files under the folder `export_to` are appended to or replaced like the target, each
-    run's rows ordered by the columns `export_order`. The whole target is copied to the database and relation
-    `copy_to`. Both get `batch_rows` at a time.
+    run's rows ordered by the columns `export_order`, `batch_rows` to a file. The published table `copy_to` is
+    given the loads that it lacks.
     """
 
     name: str
@@ -61,7 +63,7 @@ class ReportJob:
     clear_from: str | None = None
     clear_to: str | None = None
     export_to: str | None = None
-    copy_to: tuple[Database, str] | None = None
+    copy_to: PublishedTable | None = None
     batch_rows: int = BATCH_ROWS
     export_order: Sequence[str] = ()
     stage: Callable[[Tables, Period], Tables] | None = None
@@ -71,9 +73,10 @@ class ReportJob:
 class RunOutcome:
     job: ReportJob
     period: Period
-    rows_loaded: int
-    target_rows: int
-    error: Exception | None
+    rows_loaded: int = 0
+    target_rows: int = 0
+    error: Exception | None = None
+    rows_delivered: int = 0
 
     @property
     def status(self) -> str:
@@ -90,9 +93,13 @@ def built_in_reports(links: ResultLinks = EXAMPLE_LINKS, open_end: date | None =
 
 
 def default_jobs(folder: str) -> list[ReportJob]:
-    """Revenue, payments and the call list for the month to date, each overwriting a target of its name in `folder`."""
+    """Revenue, payments and the call list for the month to date, each overwriting a target of its name in `folder`.
+
+    A database is asked only for the rows and columns that the period needs.
+    """
     reports = built_in_reports(open_end=REPORTING_YEAR.end)
-    return [ReportJob(name, reports[name], f"{folder}/{name}") for name in DEFAULT_REPORTS]
+    stages = {name: Staging(REPORT_NEEDS[name]) for name in DEFAULT_REPORTS}
+    return [ReportJob(name, reports[name], f"{folder}/{name}", stage=stage) for name, stage in stages.items()]
 
 
 def run_report(tables: Tables, job: ReportJob, run_day: date) -> int:
@@ -104,19 +111,22 @@ def run_report(tables: Tables, job: ReportJob, run_day: date) -> int:
 
 
 def _load(tables: Tables, job: ReportJob, period: Period, target: TargetTable) -> int:
-    needed = job.stage(tables, period) if job.stage else tables
-    loaded = _loader(job)(job.build(needed, period), target)
+    with intermediate_scope(), (job.stage(tables, period) if job.stage else tables).frozen() as needed:
+        loaded = _loader(job)(job.build(needed, period), target)
     _log.info("%s: loaded %d rows for %s", job.name, loaded, period)
     return loaded
 
 
-def _hand_over(job: ReportJob, target: TargetTable, run_day: date) -> None:
+def _hand_over(job: ReportJob, target: TargetTable, run_day: date, resend: bool = False) -> int:
+    """Returns the number of rows that the published table was sent."""
     if job.export_to:
         folder = hand_over(target, job.export_to, run_day, job.export_order, job.batch_rows)
         _log.info("%s: exported to %s", job.name, folder)
-    if job.copy_to:
-        database, relation = job.copy_to
-        database.write(target.read(), relation, job.batch_rows if job.batch_rows > 0 else BATCH_ROWS)
+    if not job.copy_to:
+        return 0
+    delivered = deliver(target, job.copy_to, resend)
+    _log.info("%s: delivered %d rows", job.name, delivered)
+    return delivered
 
 
 def _loader(job: ReportJob) -> Callable[[DataFrame, TargetTable], int]:
@@ -138,28 +148,54 @@ def run_reports(
 
     A name that is given twice runs twice, and unknown names are skipped.
     """
-    if names is not None:
-        by_name = {job.name: job for job in jobs}
-        for unknown in sorted(set(names) - set(by_name)):
-            _log.warning("there is no report %r", unknown)
-        jobs = [by_name[name] for name in names if name in by_name]
-    tables = open_tables(spark, source)
-    return [_attempt(tables, job, run_day) for job in jobs]
+    load = partial(_load, open_tables(spark, source))
+    return [_attempt(spark, job, run_day, load) for job in _named(jobs, names)]
+
+
+def deliver_reports(
+    spark: SparkSession,
+    jobs: Sequence[ReportJob],
+    run_day: date,
+    names: Sequence[str] | None = None,
+    resend: bool = False,
+) -> list[RunOutcome]:
+    """Like `run_reports`, but only hand over what the targets hold. Unlike an append, this is safe to repeat.
+
+    With `resend`, a published table is replaced by its target even if its ledger says that it lacks nothing.
+    """
+    return [_attempt(spark, job, run_day, lambda *_: 0, resend) for job in _named(jobs, names)]
+
+
+def raise_failures(outcomes: Sequence[RunOutcome]) -> None:
+    if errors := [outcome.error for outcome in outcomes if outcome.error]:
+        raise ExceptionGroup("some reports were not refreshed", errors)
+
+
+def _named(jobs: Sequence[ReportJob], names: Sequence[str] | None) -> Sequence[ReportJob]:
+    if names is None:
+        return jobs
+    by_name = {job.name: job for job in jobs}
+    for unknown in sorted(set(names) - set(by_name)):
+        _log.warning("there is no report %r", unknown)
+    return [by_name[name] for name in names if name in by_name]
 
 
-def _attempt(tables: Tables, job: ReportJob, run_day: date) -> RunOutcome:
-    period = resolve_period(job.period_strategy, run_day)
-    loaded = held = 0
+def _attempt(
+    spark: SparkSession,
+    job: ReportJob,
+    run_day: date,
+    load: Callable[[ReportJob, Period, TargetTable], int],
+    resend: bool = False,
+) -> RunOutcome:
+    outcome = RunOutcome(job, resolve_period(job.period_strategy, run_day))
     try:
-        target = TargetTable(tables.spark, job.target)
-        held = target.row_count()
-        loaded = _load(tables, job, period, target)
-        held = target.row_count()
-        _hand_over(job, target, run_day)
-        return RunOutcome(job, period, loaded, held, None)
+        target = TargetTable(spark, job.target)
+        outcome = replace(outcome, target_rows=target.row_count())
+        outcome = replace(outcome, rows_loaded=load(job, outcome.period, target), target_rows=target.row_count())
+        return replace(outcome, rows_delivered=_hand_over(job, target, run_day, resend) if target.exists() else 0)
     except Exception as error:
-        _log.exception("%s: failed for %s with %d rows loaded", job.name, period, loaded)
-        return RunOutcome(job, period, loaded, held, error)
+        _log.exception("%s: failed for %s with %d rows loaded", job.name, outcome.period, outcome.rows_loaded)
+        return replace(outcome, error=error)
 
 
 def run_log(spark: SparkSession, outcomes: Sequence[RunOutcome]) -> DataFrame:

@@ -1,6 +1,6 @@
 """Scheduled runs that fetch only what their period needs, and compute the reports from that."""
 
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from datetime import date
 from functools import reduce
 
@@ -8,38 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.defaults import SCHEDULED_RUN_DAY
-from wardledger.jobs.runner import ReportJob, default_jobs, run_reports
-from wardledger.periods import BATCH_DAYS, Period
-from wardledger.plans.needs import REPORT_NEEDS, Needs
-from wardledger.sinks.editions import latest_edition, new_edition
+from wardledger.jobs.runner import ReportJob, default_jobs, raise_failures, run_reports
+from wardledger.periods import BATCH_DAYS
+from wardledger.plans.needs import REPORT_NEEDS
+from wardledger.plans.staging import Staging
 from wardledger.sinks.target import TargetTable
-from wardledger.sources.extract import Extract, open_extract
-from wardledger.sources.tables import Source, Tables
-from wardledger.storage import intermediate_scope, output_path, scratch_folder
-
-
-@dataclass(frozen=True)
-class Staging:
-    """The `stage` of a `ReportJob`: each run writes what the report needs as a new edition under `root`.
-
-    Without a `root` the extract is not kept beyond the application.
-    """
-
-    needs: Needs
-    root: str | None = None
-    batch_days: int = BATCH_DAYS
-
-    def __call__(self, source: Tables, period: Period) -> Tables:
-        with new_edition(source.spark, self.root or scratch_folder(source.spark)) as edition, intermediate_scope():
-            self.needs.stage(Extract(source, self.needs.columns, period, self.batch_days, edition.draft))
-        return open_extract(source.spark, edition.path, self.needs.columns)
-
-    def row_counts(self, spark: SparkSession) -> DataFrame:
-        """Each `table_name` of the latest edition under `root`, with its `staged_rows`."""
-        staged = open_extract(spark, latest_edition(spark, self.root), self.needs.columns)
-        count = F.count("*").alias("staged_rows")
-        counts = (staged[name].agg(F.lit(name).alias("table_name"), count) for name in self.needs.columns)
-        return reduce(DataFrame.union, counts)
+from wardledger.sources.tables import Source
+from wardledger.storage import output_path
 
 
 def period_source_extract(
@@ -59,8 +34,7 @@ def period_source_extract(
     for job in default_jobs(output_path(spark, "staged_reports", root)):
         staging = Staging(REPORT_NEEDS[job.name], f"{job.target}_staged", batch_days)
         jobs.append(replace(job, period_strategy=period_strategy, stage=staging))
-    if errors := [outcome.error for outcome in run_reports(spark, source, jobs, run_day) if outcome.error]:
-        raise ExceptionGroup("some reports were not refreshed", errors)
+    raise_failures(run_reports(spark, source, jobs, run_day))
     return reduce(DataFrame.union, (_counts(spark, job) for job in jobs))
 
 

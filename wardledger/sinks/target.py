@@ -56,6 +56,10 @@ class TargetTable:
     def has(self, load: LoadId | None) -> bool:
         return self._manifest().has(load)
 
+    def applied(self) -> list[LoadId]:
+        """The latest load of each name that the table has ever had, replaced or not, in the order of their numbers."""
+        return sorted(map(LoadId._make, self._manifest().applied.items()), key=lambda load: load.number)
+
     def loads(self) -> list[tuple[LoadId | None, int]]:
         """The loads that make up the table, oldest first, each with its number of rows."""
         return [(part["load"] and LoadId(*part["load"]), part["rows"]) for part in self._manifest().parts]
@@ -73,9 +77,9 @@ class TargetTable:
             raise FileNotFoundError(f"nothing has been loaded into {self.path}")
         return self._read(manifest, manifest.parts)
 
-    def read_load(self, name: str) -> DataFrame:
-        """The rows of one of the `load_names`."""
-        return self._read(self._manifest(), [{"folder": name}])
+    def read_load(self, *names: str) -> DataFrame:
+        """The rows of some of the `load_names`."""
+        return self._read(self._manifest(), [{"folder": name} for name in names])
 
     def replace(self, rows: DataFrame, load: LoadId | None = None) -> int:
         """Make `rows`, which may be read from this table, its only content. Returns their number."""

@@ -1,7 +1,10 @@
-"""The hospital's database as a source, read through JDBC in many small requests."""
+"""The hospital's database as a source, read through JDBC in requests of bounded size that see the same moment."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from __future__ import annotations
+
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +14,20 @@ from wardledger.rules import NO_ID, PLACEHOLDER_DAYS
 from wardledger.sources.conditions import Both, Condition, FoundIn, IsNull, MissingFrom
 from wardledger.sources.ranges import Between
 from wardledger.sources.schemas import ID, SCHEMAS
+from wardledger.sources.transactions import Transaction, transaction
 
 _READ_OPTIONS = {"preferTimestampNTZ": "true", "fetchsize": "10000"}
 _INSTANT = "{{ts '{}'}}"
+_LAST_PLACEHOLDER = datetime.combine(max(PLACEHOLDER_DAYS), datetime.max.time())
 # One standing account can hold much of these tables, so they are divided by a time instead of their leading id.
 _DIVIDED_BY_TIME = {"service_lines": "performed_at", "receptions": "received_at", "appointments": "created_at"}
 
+# How PostgreSQL lets several connections share what one of them sees.
+_SHARES_SNAPSHOTS = "jdbc:postgresql:"
+_STABLE_READS = "SET TRANSACTION ISOLATION LEVEL REPEATABLE READ, READ ONLY"
+_EXPORT_SNAPSHOT = "SELECT pg_export_snapshot()"
+_IMPORT_SNAPSHOT = "SET TRANSACTION SNAPSHOT '{}'"
+
 
 @dataclass(frozen=True)
 class Database:
@@ -24,23 +35,58 @@ class Database:
 
     `properties` are JDBC options such as the user and password. `relations` maps a table to the
     relation that holds it, optionally schema-qualified, and `columns` maps a table's declared
-    column names to that relation's. Names that agree need no entry. A table is fetched in up to
-    `requests` slices, over at most `connections` connections at a time.
+    column names to that relation's. Names that agree need no entry. A table is fetched in slices of
+    about `rows_per_request` rows, over at most `connections` connections at a time.
     """
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     relations: Mapping[str, str] = field(default_factory=dict)
     columns: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
-    requests: int = 64
+    rows_per_request: int = 1_000_000
     connections: int = 8
+    share_snapshot: bool = True
+    # The name of the snapshot that all requests read; see `frozen`.
+    snapshot: str | None = None
+
+    def __post_init__(self):
+        if min(self.rows_per_request, self.connections) < 1:
+            raise ValueError("rows_per_request and connections must be positive")
+
+    @contextmanager
+    def frozen(self, spark: SparkSession) -> Iterator[Database]:
+        """This database as it is now, for all requests and retries in the block. Its rows must be stored there.
+
+        Only PostgreSQL can share a snapshot. Elsewhere each request sees its own moment, so a read is divided by ids
+        alone: correcting a time then cannot move a row into a slice that was fetched already, or will be again.
+        """
+        if self.snapshot or not (self.share_snapshot and self.url.startswith(_SHARES_SNAPSHOTS)):
+            yield self
+            return
+        with self.transaction(spark) as session:
+            session.execute(_STABLE_READS)
+            [snapshot] = session.texts(_EXPORT_SNAPSHOT)
+            yield replace(self, snapshot=snapshot)
+
+    def transaction(self, spark: SparkSession) -> AbstractContextManager[Transaction]:
+        return transaction(spark, self.url, self.properties)
 
     def read(self, spark: SparkSession, table: str, conditions: Sequence[Condition] | None = None) -> DataFrame:
-        """A whole table, or its rows that meet any condition. Spark asks only for the columns that are selected."""
+        """A whole table, or its rows that meet any condition. Spark asks only for the columns that are selected.
+
+        The database first numbers these rows, to say where each slice ends. So a small read is one more request.
+        """
         wanted = "1 = 1" if conditions is None else self._any_of(table, conditions)
-        slices = self._slices(spark, table, wanted)
+        slices = self._slices(table, self._counted_bounds(spark, table, wanted))
         return self._fetch(spark, table, [f"({wanted}) AND ({one_slice})" for one_slice in slices])
 
+    def view(self, spark: SparkSession, table: str) -> DataFrame:
+        """A table for a query to narrow down: Spark adds the query's filters to one request per connection.
+
+        Counting the rows would go through all of them, so here the slices are even stretches between the extremes.
+        """
+        return self._fetch(spark, table, self._slices(table, self._even_bounds(spark, table)))
+
     def read_batches(self, spark: SparkSession, table: str, date_column: str, batches: list[Period]) -> DataFrame:
         """One request per batch. Half-open ranges keep a day's last instant and can use an index."""
         time = self._quoted(table, date_column)
@@ -53,17 +99,20 @@ class Database:
     def read_distinct(self, spark: SparkSession, table: str, columns: Sequence[str]) -> DataFrame:
         """The different values of some columns, found by the database. They come in one request, so must be few."""
         names = ", ".join(self._quoted(table, column) for column in columns)
-        query = f"(SELECT DISTINCT {names} FROM {self._relation(table)}) different"
-        return spark.read.jdbc(self.url, query, properties=self._options()).toDF(*columns)
+        different = f"(SELECT DISTINCT {names} FROM {self._relation(table)}) different"
+        return self.read_relation(spark, different).toDF(*columns)
 
-    def write(self, rows: DataFrame, relation: str, batch_rows: int, append: bool = False) -> None:
-        """Insert rows, `batch_rows` per statement, after emptying the relation unless `append` is set.
+    def read_relation(self, spark: SparkSession, relation: str) -> DataFrame:
+        """Any relation or named subquery, in one request."""
+        return spark.read.jdbc(self.url, relation, properties=self._options())
 
-        Each connection commits on its own, so this is not all or nothing. Use it to copy a
-        finished target, and repeat the copy if it fails.
+    def create(self, relation: str, rows: DataFrame, batch_rows: int) -> None:
+        """Make a relation of the rows, inserting `batch_rows` per statement. One that exists is left as it is.
+
+        Each connection commits on its own, so this is not all or nothing; `sinks.published` is.
         """
-        options = {"batchsize": str(batch_rows), "numPartitions": str(self.connections), "truncate": "true"}
-        rows.write.jdbc(self.url, relation, "append" if append else "overwrite", {**options, **self.properties})
+        options = {"batchsize": str(batch_rows), "numPartitions": str(self.connections)}
+        rows.write.jdbc(self.url, relation, "ignore", {**options, **self.properties})
 
     def _any_of(self, table: str, conditions: Sequence[Condition]) -> str:
         return " OR ".join(self._test(table, condition) for condition in conditions) or "1 = 0"
@@ -85,24 +134,39 @@ class Database:
                 return f"({own} IS NULL OR ({own} <> {NO_ID} AND {unmatched}))"
         raise TypeError(f"{condition!r} is not a condition")
 
-    def _slices(self, spark: SparkSession, table: str, wanted: str) -> list[str]:
-        """Tests that divide the wanted rows into even stretches. The first also takes nulls and placeholders."""
-        if table in _DIVIDED_BY_TIME:
-            column, unset = _DIVIDED_BY_TIME[table], datetime.combine(max(PLACEHOLDER_DAYS), datetime.max.time())
-        elif SCHEMAS[table][0].dataType == ID:
-            column, unset = SCHEMAS[table][0].name, NO_ID
-        else:
+    def _divider(self, table: str) -> str | None:
+        """The column by which a table is sliced, if it has a suitable one."""
+        if self.snapshot and table in _DIVIDED_BY_TIME:
+            return _DIVIDED_BY_TIME[table]
+        return SCHEMAS[table][0].name if SCHEMAS[table][0].dataType == ID else None
+
+    def _slices(self, table: str, starts: set[int | datetime]) -> list[str]:
+        """Tests that divide a table at the given values of its divider. The first also takes the nulls."""
+        if not starts:
             return ["1 = 1"]
+        key, bounds = self._quoted(table, self._divider(table)), list(map(_literal, sorted(starts)))
+        inner = (f"{key} >= {start} AND {key} < {end}" for start, end in zip(bounds, bounds[1:]))
+        return [f"{key} IS NULL OR {key} < {bounds[0]}", *inner, f"{key} >= {bounds[-1]}"]
+
+    def _counted_bounds(self, spark: SparkSession, table: str, wanted: str) -> set[int | datetime]:
+        if not (column := self._divider(table)):
+            return set()
         key = self._quoted(table, column)
-        real_rows = f"{self._relation(table)} WHERE ({wanted}) AND {key} > {_literal(unset)}"
+        rows = f"{self._relation(table)} WHERE ({wanted}) AND {key} IS NOT NULL"
+        numbered = f"(SELECT {key} AS bound, ROW_NUMBER() OVER (ORDER BY {key}) - 1 AS earlier FROM {rows}) numbered"
+        starts = f"SELECT bound FROM {numbered} WHERE earlier > 0 AND MOD(earlier, {self.rows_per_request}) = 0"
+        return {bound for (bound,) in self.read_relation(spark, f"({starts}) bounds").collect()}
+
+    def _even_bounds(self, spark: SparkSession, table: str) -> set[int | datetime]:
+        if not (column := self._divider(table)) or self.connections == 1:
+            return set()
+        key, unset = self._quoted(table, column), NO_ID if SCHEMAS[table][column].dataType == ID else _LAST_PLACEHOLDER
+        real_rows = f"{self._relation(table)} WHERE {key} > {_literal(unset)}"
         extremes = f"(SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {real_rows}) extremes"
-        lowest, highest = spark.read.jdbc(self.url, extremes, properties=self._options()).first()
-        if lowest == highest or self.requests < 2:
-            return ["1 = 1"]
-        steps = {lowest + (highest - lowest) * step // self.requests for step in range(1, self.requests)}
-        bounds = list(map(_literal, sorted(steps)))
-        inner = (f"{key} > {below} AND {key} <= {top}" for below, top in zip(bounds, bounds[1:]))
-        return [f"{key} IS NULL OR {key} <= {bounds[0]}", *inner, f"{key} > {bounds[-1]}"]
+        [(lowest, highest)] = self.read_relation(spark, extremes).collect()
+        if lowest == highest:
+            return set()
+        return {highest - (highest - lowest) * step // self.connections for step in range(1, self.connections)}
 
     def _fetch(self, spark: SparkSession, table: str, predicates: list[str]) -> DataFrame:
         rows = spark.read.jdbc(self.url, self._relation(table), predicates=predicates, properties=self._options())
@@ -113,10 +177,19 @@ class Database:
         return self.relations.get(table, table)
 
     def _quoted(self, table: str, column: str) -> str:
-        return f'"{self.columns.get(table, {}).get(column, column)}"'
+        return quoted(self.columns.get(table, {}).get(column, column))
 
     def _options(self) -> dict[str, str]:
-        return {**_READ_OPTIONS, **self.properties}
+        options = {**_READ_OPTIONS, **self.properties}
+        if self.snapshot:
+            steps = "BEGIN", _STABLE_READS, _IMPORT_SNAPSHOT.format(self.snapshot), options.get("sessionInitStatement")
+            options["sessionInitStatement"] = "; ".join(filter(None, steps))
+        return options
+
+
+def quoted(column: str) -> str:
+    """A column's name as standard SQL writes it, whatever its case and characters."""
+    return '"{}"'.format(column.replace('"', '""'))
 
 
 def _literal(value: int | datetime) -> str:

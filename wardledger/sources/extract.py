@@ -6,11 +6,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardledger.operators.joins import semi_join
-from wardledger.operators.skew import join_parent
+from wardledger.operators.prefilter import prefilter
+from wardledger.operators.skew import fits_broadcast, join_parent, with_known_size
 from wardledger.periods import Period
 from wardledger.rules import NO_ID
-from wardledger.sources.conditions import Condition, MissingFrom, may_meet
+from wardledger.sources.conditions import Condition, MissingFrom
 from wardledger.sources.ranges import covering_ranges
 from wardledger.sources.schemas import SCHEMAS, conform_columns, schema_of
 from wardledger.sources.tables import Tables, scan_date_batched
@@ -34,14 +34,12 @@ class Extract:
         """A whole table, or its rows that may meet any of the conditions."""
         if database := self.source.database:
             return conform_columns(database.read(self.source.spark, name, wanted), schema_of(name, self.columns[name]))
-        table = self.source[name]
-        return (table if wanted is None else table.where(may_meet(wanted))).select(*self.columns[name])
+        return self.source.read(name, wanted).select(*self.columns[name])
 
     def of_period(self, name: str, time: str) -> DataFrame:
         """The rows whose `time` is in the period. A database is asked for one batch of days per request."""
-        source = self.source.database or self.source
-        dated = scan_date_batched(self.source.spark, source, name, time, self.period, self.batch_days)
-        return dated.select(*self.columns[name])
+        spark = self.source.spark
+        return scan_date_batched(spark, self.source, name, time, self.period, self.batch_days, self.columns[name])
 
     def named_by(self, name: str, ids: DataFrame, among: Sequence[Condition] | None = None) -> DataFrame:
         """Exactly the rows with one of the `ids`, a single column named as in the table.
@@ -49,9 +47,10 @@ class Extract:
         The source is asked for ranges that cover the ids. Where these are scattered over all history, pass
         conditions that single out the rows in a database as `among`.
         """
-        [key] = ids.columns
+        [key], ids = ids.columns, with_known_size(ids.distinct())
         near = self.rows(name, covering_ranges(ids)[key] if among is None else among)
-        return semi_join(materialize(near) if self.source.database else near, ids, [key])
+        near = materialize(near) if self.source.database else near
+        return join_parent(near if fits_broadcast(ids) else prefilter(ids)(near, key), ids, key, "left_semi")
 
     def orphans(self, name: str, missing: MissingFrom) -> DataFrame:
         """Exactly the rows whose id is missing from the other table."""

@@ -13,6 +13,8 @@ AMOUNT = T.DecimalType(18, 2)
 TIME = T.TimestampNTZType()
 DAY = T.DateType()
 
+_NARROWER = {ID: (T.ByteType(), T.ShortType(), CODE), CODE: (T.ByteType(), T.ShortType()), TIME: (DAY,)}
+
 
 def _table(*runs: tuple[T.DataType, str]) -> T.StructType:
     """A schema from runs of columns that share a type."""
@@ -105,6 +107,8 @@ def conform_columns(rows: DataFrame, schema: T.StructType, constants: Mapping[st
 def _checked_cast(name: str, stored: T.DataType, declared: T.DataType) -> Column:
     """A cast that may round floating-point money to cents, but otherwise loses no digit."""
     value = F.col(name)
+    if _holds_all(declared, stored):
+        return value.cast(declared)
     converted = value.try_cast(declared)
     fits = converted.isNotNull()
     float_money = isinstance(stored, (T.FloatType, T.DoubleType)) and isinstance(declared, T.DecimalType)
@@ -112,3 +116,10 @@ def _checked_cast(name: str, stored: T.DataType, declared: T.DataType) -> Column
         fits = converted.try_cast(stored) == value
     error = F.raise_error(f"a value of {name} does not fit {declared.simpleString()}")
     return F.when(value.isNull() | fits, converted).otherwise(error)
+
+
+def _holds_all(declared: T.DataType, stored: T.DataType) -> bool:
+    """Such a cast needs no check, which would keep Spark from passing filters on the column to the source."""
+    if isinstance(stored, T.DecimalType) and isinstance(declared, T.DecimalType):
+        return stored.scale <= declared.scale and stored.precision - stored.scale <= declared.precision - declared.scale
+    return stored in _NARROWER.get(declared, ())

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
+from functools import reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from wardledger.operators.calendar import assign_date_batch
 from wardledger.periods import BATCH_DAYS, Period
+from wardledger.sources.buckets import read_buckets
+from wardledger.sources.conditions import Condition, may_meet
 from wardledger.sources.database import Database
 from wardledger.sources.ranges import Between, in_ranges
 from wardledger.sources.schemas import SCHEMAS, MissingColumnsError, conform_columns, schema_of
-from wardledger.storage import materialize
+from wardledger.storage import Folder, materialize
 
 
 class Tables:
@@ -47,10 +51,7 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            rows = scan_table(self.spark, self._source, name)
-            if isinstance(self._source, Database):
-                rows = self._origin.copy().run(materialize, rows)
-            self._opened[name] = rows
+            self._opened[name] = self._origin.copy().run(scan_table, self.spark, self._source, name)
         return self._opened[name]
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -63,6 +64,38 @@ class Tables:
         """The database that these tables come straight from, if they do."""
         return self._source if isinstance(self._source, Database) else None
 
+    @contextmanager
+    def frozen(self) -> Iterator[Tables]:
+        """These tables as they are now, however a database changes during the block. See `Database.frozen`."""
+        if not self.database:
+            yield self
+            return
+        with self.database.frozen(self.spark) as database:
+            yield self if database is self.database else Tables(self.spark, database)
+
+    def view(self, name: str) -> DataFrame:
+        """A table of which nothing is copied ahead, so that a query's own filters and columns reach a database."""
+        if name in self._opened or not self._in_database:
+            return self[name]
+        if isinstance(self._source, Tables):
+            return self._source.view(name)
+        return _declared(self._source.view(self.spark, name), name)
+
+    def read(self, name: str, wanted: Sequence[Condition] | None = None) -> DataFrame:
+        """A whole table, or its rows that may meet any of the conditions, for a plan that reads them only once."""
+        if self.database:
+            return _declared(self.database.read(self.spark, name, wanted), name)
+        return self[name] if wanted is None else self[name].where(may_meet(wanted))
+
+    def by_encounter(self, compute: Callable[[Tables], DataFrame]) -> DataFrame:
+        """Apply a computation in which each encounter, with its service lines and receptions, stands alone.
+
+        In a bucketed snapshot it runs once on the ordinary encounters, whose rows then meet without a shuffle, and
+        once on the few crowded ones.
+        """
+        parts = read_buckets(Folder(self.spark, self._source)) if isinstance(self._source, str) else []
+        return reduce(DataFrame.unionByName, map(compute, [self.replacing(**part) for part in parts] or [self]))
+
     def prefetch(self, *names: str) -> None:
         """Open several tables side by side, as listing their files is mostly waiting.
 
@@ -87,7 +120,8 @@ class Tables:
             return self[name].where(in_ranges(ranges))
         if isinstance(self._source, Tables):
             return self._source.part(name, ranges)
-        return materialize(_declared(self._source.read(self.spark, name, ranges), name))
+        with self.frozen() as source:
+            return materialize(source.read(name, ranges))
 
     def distinct(self, name: str, *columns: str) -> DataFrame:
         """The different values of some columns of a table, such as a catalogue's names. A database sends no more."""
@@ -115,24 +149,37 @@ def scan_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """Read a table under its declared schema.
 
     The stored columns are looked at first. Handed a schema directly, Spark would read a missing
-    column as nulls, and the reports would go wrong without an error.
+    column as nulls, and the reports would go wrong without an error. A database table is copied to
+    the shared folder, from one snapshot.
     """
     if isinstance(source, Database):
-        return _declared(source.read(spark, name), name)
-    if isinstance(source, (Mapping, Tables)):
+        with source.frozen(spark) as database:
+            return materialize(_declared(database.read(spark, name), name))
+    if isinstance(source, Tables):
+        return source[name]
+    if isinstance(source, Mapping):
         return _declared(source[name], name)
     return _declared(spark.read.parquet(f"{source}/{name}.parquet"), name)
 
 
 def scan_date_batched(
-    spark: SparkSession, source: Source, name: str, date_column: str, period: Period, batch_days: int = BATCH_DAYS
+    spark: SparkSession,
+    source: Source,
+    name: str,
+    date_column: str,
+    period: Period,
+    batch_days: int = BATCH_DAYS,
+    columns: Sequence[str] = ("*",),
 ) -> DataFrame:
-    """Read a period of a table, with each row's batch. A database is asked for one batch at a time."""
-    if isinstance(source, Database):
-        rows = _declared(source.read_batches(spark, name, date_column, period.batches(batch_days)), name)
-    else:
-        rows = scan_table(spark, source, name)
-    return assign_date_batch(rows, date_column, period, batch_days)
+    """Read a period of a table, with each row's batch, or just some `columns` of that.
+
+    A database is asked for one batch at a time, all from one snapshot, and the rows are copied to the shared folder.
+    """
+    with open_tables(spark, source).frozen() as tables:
+        if not tables.database:
+            return assign_date_batch(tables[name], date_column, period, batch_days).select(*columns)
+        rows = _declared(tables.database.read_batches(spark, name, date_column, period.batches(batch_days)), name)
+        return materialize(assign_date_batch(rows, date_column, period, batch_days).select(*columns))
 
 
 def _declared(stored: DataFrame, name: str) -> DataFrame:

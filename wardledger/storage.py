@@ -32,6 +32,10 @@ class Folder:
     def child(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def full_path(self) -> str:
+        """The path with its file system, for readers that would resolve a relative one in their own way."""
+        return self._files.makeQualified(self._location).toString()
+
     def names(self) -> list[str]:
         """The folder's entries in name order, without hidden ones. A missing folder has none."""
         if not self._files.exists(self._location):
