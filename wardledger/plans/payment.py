@@ -10,12 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger import rules
+from wardledger.background import side_by_side
 from wardledger.defaults import REPORTING_YEAR
 from wardledger.functions import labels
-from wardledger.functions.dates import null_sentinels, on_unset_day, real_day, to_day
+from wardledger.functions.dates import in_period, null_sentinels, on_unset_day, real_day, to_day
 from wardledger.functions.money import FINE_MONEY, is_charged, line_net, sale_amount
 from wardledger.operators.calendar import filter_window_or_pending
-from wardledger.operators.skew import join_parent
+from wardledger.operators.prefilter import Prefilter, prefilter
+from wardledger.operators.skew import fits_broadcast, join_parent, with_known_size
 from wardledger.periods import Period
 from wardledger.plans.attribution import (
     LEDGER_TABLES,
@@ -26,8 +28,9 @@ from wardledger.plans.attribution import (
     with_sales_owner,
 )
 from wardledger.plans.encounters import PAYMENT_PRIORITY, classify_specialty, mark_digestive
-from wardledger.plans.pharmacy import cashed_bills_with_encounters, is_retail, sale_columns
+from wardledger.plans.pharmacy import bill_values, cashed_bills, cashed_bills_with_encounters, is_retail, sale_columns
 from wardledger.plans.services import billable_lines
+from wardledger.plans.staging import open_for_report
 from wardledger.rules import SPECIALTY_RULES, SpecialtyRules
 from wardledger.sinks.loads import publish
 from wardledger.sources.tables import Source, Tables, open_tables
@@ -64,39 +67,52 @@ def _charges(service_lines: DataFrame) -> DataFrame:
     )
 
 
-def _sales(pharmacy_lines: DataFrame) -> DataFrame:
-    return pharmacy_lines.select("bill_id", sale_amount().alias("amount"))
-
-
 def _selected_encounters(tables: Tables, period: Period | None) -> DataFrame:
     encounters = tables.encounters.withColumn("approval_day", real_day("approved_at"))
     return filter_window_or_pending(encounters, "approval_day", period)
 
 
 def _selected_bills(tables: Tables, period: Period | None) -> DataFrame:
-    bills = cashed_bills_with_encounters(tables).withColumns(pharmacy_dates())
+    """Whether a retail sale is selected shows on its own bill, so the others are dropped ahead of the join."""
+    dated = tables.pharmacy_bills.withColumn("handed_out", F.when(is_retail(), _handed_out()))
+    candidates = filter_window_or_pending(dated, "handed_out", period).drop("handed_out")
+    bills = cashed_bills_with_encounters(tables.replacing(pharmacy_bills=candidates)).withColumns(pharmacy_dates())
     return filter_window_or_pending(bills, "approval_day", period)
 
 
-def selected_activity(tables: Tables, period: Period) -> tuple[DataFrame, DataFrame]:
-    """The service lines and the receptions of what was approved in the period or is pending.
+def selected_ids(tables: Tables, period: Period) -> DataFrame:
+    """The encounters approved in the period or pending, the unregistered ones that bills name, and the retail id.
 
-    Pending encounters are of any age, so no ranges of ids would single them out. The ids are stored,
-    since the report joins them four times.
+    Telling an unregistered id takes the ids of all history. They are all that the report shuffles of it.
     """
-    selected = (rows(tables, period).select("encounter_id") for rows in (_selected_encounters, _selected_bills))
-    ids = materialize(DataFrame.union(*selected).distinct())
-    lines, receptions = (
-        join_parent(rows, ids, "encounter_id", "left_semi") for rows in (tables.service_lines, tables.receptions)
-    )
-    return lines, receptions
+    approval_day = real_day("approved_at")
+    known = tables.encounters.select("encounter_id", (~in_period(approval_day, period)).alias("other_period"))
+    billed = cashed_bills(tables.pharmacy_bills).select(_account().alias("encounter_id"))
+    by_id = known.unionByName(billed, allowMissingColumns=True).groupBy("encounter_id")
+    judged = by_id.agg(F.bool_or("other_period").alias("other_period"))
+    return materialize(judged.where(is_retail() | ~F.col("other_period").eqNullSafe(True)).select("encounter_id"))
+
+
+def selected_activity(tables: Tables, keep: Prefilter) -> Tables:
+    """Cut the tables at their scans, with a `prefilter` of the `selected_ids`.
+
+    Pending encounters are of any age, so no ranges of ids would single them out. Another encounter that slips
+    through does so in all four tables, and is then dropped by its approval day.
+    """
+    kept = {name: keep(tables[name], "encounter_id") for name in ("encounters", "service_lines", "receptions")}
+    return tables.replacing(**kept, pharmacy_bills=keep(tables.pharmacy_bills, _account()))
+
+
+def _account() -> Column:
+    """A bill that names no encounter is pending for good, and is kept along with the retail sales."""
+    return F.coalesce("encounter_id", F.lit(rules.NO_ID))
 
 
 def _service_entries(
-    tables: Tables, charges: DataFrame, evidence: DataFrame, period: Period | None, specialty_rules: SpecialtyRules
+    tables: Tables, charges: DataFrame, period: Period | None, specialty_rules: SpecialtyRules
 ) -> DataFrame:
     encounters = _selected_encounters(tables, period)
-    encounters = mark_digestive(encounters, evidence, specialty_rules, keys_from=tables.encounters).select(
+    encounters = mark_digestive(encounters, tables.service_lines, specialty_rules, keys_from=tables.encounters).select(
         "encounter_id",
         to_day("admitted_at").alias("admission_day"),
         real_day("discharged_at").alias("discharge_day"),
@@ -110,6 +126,17 @@ def _service_entries(
     return lines.withColumns({name: F.col(name).cast(FINE_MONEY) for name in _AMOUNTS}).drop("chart_id")
 
 
+def _service_totals(tables: Tables, period: Period, specialty_rules: SpecialtyRules) -> DataFrame:
+    """Service entries from lines that are summed first, so that even a huge account is a few rows per day."""
+    charges = _charges(tables.service_lines)
+    daily = sum_payments(charges, [name for name in charges.columns if name not in _AMOUNTS])
+    return _service_entries(tables, daily.select(*charges.columns), period, specialty_rules)
+
+
+def _handed_out() -> Column:
+    return null_sentinels(to_day("finished_at"), [rules.UNSET_DAY])
+
+
 def pharmacy_dates() -> dict[str, Column]:
     """A bill's discharge and approval days: its encounter's, or for a retail sale the day it was handed out.
 
@@ -120,18 +147,15 @@ def pharmacy_dates() -> dict[str, Column]:
         .when(on_unset_day("finished_at"), None)
         .otherwise(real_day("discharged_at"))
     )
-    handed_out = null_sentinels(to_day("finished_at"), [rules.UNSET_DAY])
-    approval_day = F.when(is_retail(), handed_out).otherwise(real_day("approved_at"))
+    approval_day = F.when(is_retail(), _handed_out()).otherwise(real_day("approved_at"))
     return {"discharge_day": discharge_day, "approval_day": approval_day}
 
 
-def _pharmacy_entries(
-    tables: Tables, sales: DataFrame, period: Period | None, specialty_rules: SpecialtyRules
-) -> DataFrame:
+def _described_bills(tables: Tables, period: Period | None, specialty_rules: SpecialtyRules) -> DataFrame:
     """Here the bills are the evidence of specialty. Retail bills share id 0, so one marks them all."""
     stored = tables.pharmacy_bills
     bills = mark_digestive(_selected_bills(tables, period), stored, specialty_rules, keys_from=stored)
-    bills = count_checkins(bills, tables, "cashed_at", keys_from=stored).select(
+    return count_checkins(bills, tables, "cashed_at", keys_from=stored).select(
         *sale_columns(),
         "discharge_day",
         "approval_day",
@@ -142,8 +166,20 @@ def _pharmacy_entries(
         classify_specialty(PAYMENT_PRIORITY, specialty_rules).alias("specialty"),
         F.lit(0).cast(FINE_MONEY).alias("insurer_pay"),
     )
-    lines = join_parent(sales, bills, "bill_id", "inner", keys_from=tables.pharmacy_lines)
-    return lines.withColumnRenamed("amount", "revenue").drop("bill_id", "retail")
+
+
+def _pharmacy_entries(tables: Tables, bills: DataFrame) -> DataFrame:
+    sales = tables.pharmacy_lines.select("bill_id", sale_amount().alias("revenue"))
+    return join_parent(sales, bills, "bill_id", "inner", keys_from=tables.pharmacy_lines).drop("bill_id", "retail")
+
+
+def _pharmacy_totals(tables: Tables, bills: DataFrame) -> DataFrame:
+    """Pharmacy entries for a sum. Lines that have to be shuffled are first cut at the scan and summed per bill."""
+    bills = with_known_size(bills)
+    if fits_broadcast(bills):
+        return _pharmacy_entries(tables, bills)
+    sold = prefilter(bills.select("bill_id"))(tables.pharmacy_lines, "bill_id")
+    return bill_values(sold).toDF("bill_id", "revenue").join(bills, "bill_id").drop("bill_id", "retail")
 
 
 def _with_referrer(entries: DataFrame, tables: Tables) -> DataFrame:
@@ -165,16 +201,19 @@ def payment_report(
 ) -> DataFrame:
     """Revenue per encounter, day and kind of item that was approved in the period or is pending.
 
-    A sales assignment without an end lasts until `open_end`, or for good. Service lines are cut
-    down to the selected encounters and then summed, so even a huge account brings only a few rows
-    per day into the other joins.
+    A sales assignment without an end lasts until `open_end`, or for good. The lines of other encounters and
+    bills are dropped where they are scanned, so a short period shuffles little more than its own.
     """
     tables.prefetch(*LEDGER_TABLES)
-    lines, receptions = selected_activity(tables, period)
-    tables, charges = tables.replacing(receptions=receptions), _charges(lines)
-    daily_charges = sum_payments(charges, [name for name in charges.columns if name not in _AMOUNTS])
-    services = _service_entries(tables, daily_charges.select(*charges.columns), lines, period, specialty_rules)
-    pharmacy = _pharmacy_entries(tables, _sales(tables.pharmacy_lines), period, specialty_rules)
+    keep = prefilter(selected_ids(tables, period))
+
+    def services_of(part: Tables) -> DataFrame:
+        return _service_totals(selected_activity(part, keep), period, specialty_rules)
+
+    def sales() -> DataFrame:
+        return _pharmacy_totals(tables, _described_bills(selected_activity(tables, keep), period, specialty_rules))
+
+    services, pharmacy = side_by_side(tables.spark, lambda: tables.by_encounter(services_of), sales)
     entries = weigh_by_checkins(services.unionByName(pharmacy), _AMOUNTS)
     owned = with_sales_owner(_with_referrer(entries, tables), tables, open_end)
     return sum_payments(owned, [*_DESCRIPTION, "sales_owner"]).select(*PAYMENT_COLUMNS)
@@ -183,14 +222,13 @@ def payment_report(
 def payment_service_ledger(spark: SparkSession, source: Source) -> DataFrame:
     """Every billable service line with its approval day and its revenue before invoice discounts."""
     tables = open_tables(spark, source)
-    lines = tables.service_lines
-    return _ledger(_service_entries(tables, _charges(lines), lines, None, SPECIALTY_RULES), tables)
+    return _ledger(_service_entries(tables, _charges(tables.service_lines), None, SPECIALTY_RULES), tables)
 
 
 def payment_pharmacy_ledger(spark: SparkSession, source: Source) -> DataFrame:
     """Every cashed pharmacy line with the discharge and approval days that accounting goes by."""
     tables = open_tables(spark, source)
-    return _ledger(_pharmacy_entries(tables, _sales(tables.pharmacy_lines), None, SPECIALTY_RULES), tables)
+    return _ledger(_pharmacy_entries(tables, _described_bills(tables, None, SPECIALTY_RULES)), tables)
 
 
 def payment_approval(
@@ -201,4 +239,5 @@ def payment_approval(
     target: str | None = None,
 ) -> DataFrame:
     """Load the payment approval report into `target`, replacing its rows, and return it as stored."""
-    return publish(payment_report(open_tables(spark, source), period, open_end), "payment_approval", target)
+    tables = open_for_report(spark, source, "payment_approval", period)
+    return publish(payment_report(tables, period, open_end), "payment_approval", target)

@@ -11,14 +11,17 @@ from wardledger.operators.lookups import lookup_referral, lookup_roles
 from wardledger.operators.skew import join_parent
 from wardledger.plans.attribution import count_checkins, once_per_checkin, with_referrer, with_sales_owner
 from wardledger.plans.treatments import first_treatments, propagate_first
-from wardledger.sources.tables import Source, open_tables
+from wardledger.sources.tables import Source, Tables, open_tables
 
 
 def line_patients(spark: SparkSession, source: Source) -> DataFrame:
     """Each service line with its encounter's patient and admission; nulls if the encounter is missing."""
-    tables = open_tables(spark, source)
-    joined = join_parent(tables.service_lines, tables.encounters, "encounter_id")
-    return joined.select("encounter_id", "service_id", "patient_id", "admitted_at")
+
+    def with_patients(tables: Tables) -> DataFrame:
+        joined = join_parent(tables.service_lines, tables.encounters, "encounter_id")
+        return joined.select("encounter_id", "service_id", "patient_id", "admitted_at")
+
+    return open_tables(spark, source).by_encounter(with_patients)
 
 
 def line_referrers(spark: SparkSession, source: Source) -> DataFrame:
