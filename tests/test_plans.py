@@ -11,10 +11,11 @@ from wardledger import open_tables
 from wardledger.analytics.revenue import sales_owner_monthly_revenue
 from wardledger.defaults import REPORTING_YEAR, SCHEDULED_RUN_DAY
 from wardledger.jobs.runner import DEFAULT_REPORTS, built_in_reports
+from wardledger.operators.prefilter import prefilter
 from wardledger.periods import Period, resolve_period
 from wardledger.plans import followup, revenue
 from wardledger.plans.narrowing import narrow_for_revenue
-from wardledger.plans.payment import payment_report, selected_activity
+from wardledger.plans.payment import payment_report, selected_activity, selected_ids
 from wardledger.plans.treatments import first_treatment_per_chart
 from wardledger.sources.literals import literal_rows
 from wardledger.sources.ranges import covering_ranges, in_ranges
@@ -47,7 +48,7 @@ def test_large_tables_are_not_broadcast_and_the_lines_are_scanned_at_most_twice(
     report = built_in_reports()[name](open_tables(spark, odd_folder), REPORTING_YEAR)
     report.collect()
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        executed = plan_of(report, "simple").split("== Initial Plan ==")[0]
+        executed = plan_of(report, "simple").split("\n+- == Initial Plan ==")[0]
     assert "Broadcast" not in executed
     assert 1 <= executed.count("/service_lines.parquet") <= 2
 
@@ -112,8 +113,9 @@ def test_patient_texts_cross_no_chart_treatment_or_invoice_shuffle(spark, odd_fo
 
 
 def test_the_revenue_report_is_ordered_by_one_shuffle_that_carries_no_looked_up_names(spark, odd_folder):
-    shuffles = steps(plan_of(revenue.revenue_report(open_tables(spark, odd_folder), REPORTING_YEAR)), "Exchange")
-    [by_range] = [step for step in shuffles if "rangepartitioning" in step]
+    plan = plan_of(revenue.revenue_report(open_tables(spark, odd_folder), REPORTING_YEAR))
+    [by_range] = [step for step in steps(plan, "Exchange") if "shufflepartitionidpassthrough" in step]
+    assert "rangepartitioning" not in plan
     assert not re.search("(referrer_name|subgroup_name|ordering_room|performing_doctor|sales_owner)#", by_range)
 
 
@@ -132,7 +134,9 @@ def test_the_payment_report_sums_only_the_lines_of_approved_and_pending_encounte
         receptions=[{"encounter_id": key} for key in approvals],
     )
     march = Period(date(2025, 3, 1), date(2025, 3, 31))
-    for rows in selected_activity(open_tables(spark, source), march):
+    tables = open_tables(spark, source)
+    selected = selected_activity(tables, prefilter(selected_ids(tables, march)))
+    for rows in (selected.service_lines, selected.receptions):
         assert sorted(row.encounter_id for row in rows.collect()) == [1, 3, 4]
 
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):

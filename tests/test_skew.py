@@ -1,5 +1,6 @@
 """Hot keys are spread over partitions, and spreading them changes no result."""
 
+from bisect import bisect_right
 from collections import Counter
 
 import pytest
@@ -10,8 +11,9 @@ from tests.sessions import session_settings
 from wardledger import open_tables
 from wardledger.defaults import REPORTING_YEAR
 from wardledger.jobs.runner import DEFAULT_REPORTS, built_in_reports
+from wardledger.operators.range_bounds import repartition_by_bounds
 from wardledger.operators.skew import fits_broadcast, hot_keys, join_parent, repeat_rows, with_known_size
-from wardledger.plans.revenue import sort_ledger
+from wardledger.plans.revenue import ledger_bounds, sort_ledger
 from wardledger.storage import materialize
 
 ROWS, PARTITIONS = 30_000, 32
@@ -113,6 +115,31 @@ def test_sorting_splits_copies_of_one_line(lines):
     assert stored.groupBy("_metadata.file_name").count().agg(F.max("count")).first()[0] < ROWS / 10
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_bounds_from_the_stored_keys_order_the_ledger_and_split_a_hot_day_and_a_hot_bill(spark, hospital):
+    numbers = spark.range(0, ROWS, 1, PARTITIONS).withColumn("item_code", (F.col("id") % 101).cast("string"))
+    services = numbers.where("id % 3 < 2").selectExpr(
+        "if(id % 3 = 0, 7, nullif(id % 1000 - 500, 0)) AS encounter_id",
+        "if(id % 3 = 0, DATE '2025-03-05', date_add(DATE '0001-01-01', nullif(int(id % 7), 0))) AS performed_at",
+        "item_code",
+    )
+    sales = numbers.where("id % 3 = 2").selectExpr("1L AS bill_id", "item_code")
+    retail = hospital(pharmacy_bills=[{"bill_id": 1, "encounter_id": 0, "billed_at": "2025-03-05"}])
+    bounds = ledger_bounds(open_tables(spark, retail).replacing(service_lines=services, pharmacy_lines=sales))
+
+    ledger = services.union(sales.selectExpr("NULL", "DATE '2025-03-05'", "item_code"))
+    ordered = sort_ledger(ledger.withColumnRenamed("performed_at", "service_day"), bounds)
+    keys = [[(value is None, value) for value in row[:2]] for row in ordered.collect()]
+    assert len(keys) == ROWS and keys == sorted(keys) and largest_partition(ordered) < 2 * ROWS / PARTITIONS
+
+
+@pytest.mark.parametrize("bounds", [[], [[3, 0]], [[-1, 0], [2, 1], [2, 1], [2, 2], [7, 0]]])
+def test_each_row_goes_to_the_range_of_its_key(spark, bounds):
+    ranged = repartition_by_bounds(spark.range(20), F.array(F.expr("id div 3"), F.col("id") % 3), bounds)
+    found = ranged.select("id", F.spark_partition_id()).collect()
+    assert sorted(found) == [(number, bisect_right(bounds, list(divmod(number, 3)))) for number in range(20)]
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_losing_shuffle_output_halfway_loses_and_doubles_no_row(spark):
     rows = spark.range(0, 3000, 1, 8).selectExpr("id", "if(id % 3 = 0, 7, id) AS key", "CAST(id AS decimal) AS amount")

@@ -18,6 +18,7 @@ from wardledger.periods import Period
 from wardledger.plans.clinical import with_clinical_summary, with_prescription
 from wardledger.plans.encounters import settlement_date
 from wardledger.plans.narrowing import narrow_for_followup
+from wardledger.plans.staging import open_for_report
 from wardledger.sinks.loads import publish
 from wardledger.sources.tables import Source, Tables, open_tables
 
@@ -239,4 +240,5 @@ def patient_followup(
 
     The run fails, and the old list stays, if an appointment matches two charts.
     """
-    return publish(followup_report(open_tables(spark, source), period, links), "patient_followup", target)
+    tables = open_for_report(spark, source, "patient_followup", period)
+    return publish(followup_report(tables, period, links), "patient_followup", target)

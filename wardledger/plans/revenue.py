@@ -6,19 +6,22 @@ history, so the reports of adjoining periods add up to the report of both togeth
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger import rules
+from wardledger.background import side_by_side
 from wardledger.defaults import REPORTING_YEAR
 from wardledger.functions import labels
 from wardledger.functions.dates import on_unset_day, to_day
 from wardledger.functions.money import is_charged
 from wardledger.operators.calendar import filter_date_window
 from wardledger.operators.joins import count_on_day, daily_counts
-from wardledger.operators.lookups import lookup_entry, lookup_roles
-from wardledger.operators.skew import broadcast_if_small
+from wardledger.operators.lookups import lookup_entry, lookup_roles, referrers
+from wardledger.operators.range_bounds import Bounds, range_bounds, repartition_by_bounds
+from wardledger.operators.skew import broadcast_if_small, fits_broadcast, has_hot_key
 from wardledger.periods import Period
 from wardledger.plans.attribution import (
     LEDGER_TABLES,
@@ -37,8 +40,15 @@ from wardledger.plans.encounters import (
     profile_columns,
 )
 from wardledger.plans.narrowing import narrow_for_revenue
-from wardledger.plans.pharmacy import cashed_bills_with_encounters, is_retail, lines_of_bills, sale_columns
+from wardledger.plans.pharmacy import (
+    bill_encounter,
+    cashed_bills_with_encounters,
+    is_retail,
+    lines_of_bills,
+    sale_columns,
+)
 from wardledger.plans.services import AMOUNT_COLUMNS, allocate_discount, of_real_patients, on_billed_charts
+from wardledger.plans.staging import open_for_report
 from wardledger.plans.treatments import CREDIT_COLUMNS, CREDIT_IDS, CREDIT_NAMES, first_treatments, propagate_first
 from wardledger.rules import SPECIALTY_RULES, SpecialtyRules
 from wardledger.sinks.loads import publish
@@ -207,8 +217,9 @@ def _needed(tables: Tables, period: Period | None, options: RevenueOptions) -> T
 
 
 def _entries(tables: Tables, period: Period | None, options: RevenueOptions) -> DataFrame:
-    services = _service_entries(tables, period, options)
-    return services.unionByName(_pharmacy_entries(tables, period, options), allowMissingColumns=True)
+    halves = (partial(half, tables, period, options) for half in (_service_entries, _pharmacy_entries))
+    services, pharmacy = side_by_side(tables.spark, *halves)
+    return services.unionByName(pharmacy, allowMissingColumns=True)
 
 
 def union_ledgers(tables: Tables, period: Period | None, options: RevenueOptions) -> DataFrame:
@@ -234,26 +245,63 @@ def revenue_for_totals(tables: Tables, period: Period | None, columns: Sequence[
     return weigh_by_checkins(entries, [*AMOUNT_COLUMNS, "line_count"]).select(*options.columns)
 
 
-def sort_ledger(rows: DataFrame, widen: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+def sort_ledger(
+    rows: DataFrame, bounds: Bounds | None = None, widen: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
     """Order by encounter and service day, retail sales last.
 
-    The item and the input partition only break ties. They let the range partitioner split the
-    rows of one huge account and day over several tasks.
-
-    `widen` adds columns once the rows are in their ranges, so neither the sampling of the ranges nor
-    their shuffle pays for those. Should it move rows, as a join to a large table does, Spark shuffles again.
+    With `ledger_bounds` the rows are computed once; without, Spark computes them a second time to sample them.
+    The item and the input partition only break ties. They split the rows of one huge account and day over several
+    tasks. `widen` adds columns after the shuffle, which then does not carry them. It must not move the rows.
     """
     order = [F.asc_nulls_last("encounter_id"), F.asc_nulls_last("service_day"), "item_code", "_origin"]
-    in_ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order)
-    return widen(in_ranges).orderBy(*order).drop("_origin")
+    rows = rows.withColumn("_origin", F.spark_partition_id())
+    if bounds is None:
+        in_ranges = rows.repartitionByRange(*order)
+    else:
+        in_ranges = repartition_by_bounds(rows, _ledger_key(F.hash("item_code", "_origin")), bounds)
+    return widen(in_ranges).sortWithinPartitions(*order).drop("_origin")
+
+
+def ledger_bounds(tables: Tables) -> Bounds | None:
+    """Ranges for `sort_ledger`, from a sample of the stored lines' encounters and days.
+
+    There are none if an encounter has a huge number of check-ins, since the copies that these make do not show there.
+    """
+    if has_hot_key(tables.receptions, "encounter_id"):
+        return None
+    services, sales = tables.service_lines, tables.pharmacy_lines
+
+    def sampled_keys(fraction: float) -> DataFrame:
+        performed = services.sample(fraction, seed=0).select("encounter_id", to_day("performed_at"))
+        sold = tables.pharmacy_bills.join(F.broadcast(sales.sample(fraction, seed=0).select("bill_id")), "bill_id")
+        sample = performed.union(sold.select(bill_encounter(), to_day("billed_at"))).toDF("encounter_id", "service_day")
+        return sample.select(_ledger_key(F.hash(F.monotonically_increasing_id())))
+
+    return range_bounds(tables.spark, services.select().union(sales.select()).count(), sampled_keys)
+
+
+def _ledger_key(tie_break: Column) -> Column:
+    """The ledger's order as an array of integers."""
+    parts = []
+    for value in (F.col("encounter_id"), F.unix_date("service_day")):
+        parts += [value.isNull(), F.coalesce(value, F.lit(0))]
+    return F.array(*(part.cast("long") for part in (*parts, tie_break)))
 
 
 def revenue_report(tables: Tables, period: Period, options: RevenueOptions = FULL_REPORT) -> DataFrame:
     """The revenue report of a period, ordered and ready to load."""
     tables = _needed(tables, period, options)
-    entries = once_per_checkin(_entries(tables, period, options), tables)
-    report = sort_ledger(entries, lambda rows: with_sales_owner(_named(rows, tables, options), tables))
-    return report.select(*options.columns)
+    steps = partial(_entries, tables, period, options), partial(ledger_bounds, tables)
+    entries, bounds = side_by_side(tables.spark, *steps)
+    entries = once_per_checkin(entries, tables)
+
+    def with_names(rows: DataFrame) -> DataFrame:
+        return with_sales_owner(_named(rows, tables, options), tables)
+
+    if fits_broadcast(referrers(tables.lookups)) and fits_broadcast(tables.sales_assignments):
+        return sort_ledger(entries, bounds, with_names).select(*options.columns)
+    return sort_ledger(with_names(entries), bounds).select(*options.columns)
 
 
 def service_ledger(spark: SparkSession, source: Source, period: Period | None = None) -> DataFrame:
@@ -274,12 +322,13 @@ def revenue_detail(
     spark: SparkSession, source: Source, period: Period = REPORTING_YEAR, target: str | None = None
 ) -> DataFrame:
     """Load the revenue report into `target`, replacing its rows, and return it as stored."""
-    return publish(revenue_report(open_tables(spark, source), period), "revenue_detail", target)
+    tables = open_for_report(spark, source, "revenue_detail", period)
+    return publish(revenue_report(tables, period), "revenue_detail", target)
 
 
 def revenue_by_treating_doctor(
     spark: SparkSession, source: Source, period: Period = REPORTING_YEAR, target: str | None = None
 ) -> DataFrame:
     """Like `revenue_detail`, but a service counts as performed by the doctor of its chart's first treatment."""
-    report = revenue_report(open_tables(spark, source), period, BY_TREATING_DOCTOR)
-    return publish(report, "revenue_by_treating_doctor", target)
+    tables = open_for_report(spark, source, "revenue_by_treating_doctor", period)
+    return publish(revenue_report(tables, period, BY_TREATING_DOCTOR), "revenue_by_treating_doctor", target)
