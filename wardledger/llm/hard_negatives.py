@@ -19,6 +19,7 @@ from wardledger.llm.frames import stored
 from wardledger.llm.lattice import as_matrix, is_finite, measure, norm, quantized
 from wardledger.llm.prefix_index import Pairs, PrefixIndex, least_ratio
 from wardledger.operators.skew import shuffle_partitions
+from wardledger.sources.literals import literal_rows
 from wardledger.storage import release
 
 _FOUND = "anchor_id long, window long, vec_id long, score long"
@@ -57,10 +58,12 @@ def mine_hard_negatives(vectors: DataFrame, is_anchor: Column, mining: Mining =
     if not 0 <= mining.least_percent <= mining.most_percent:
         raise ValueError("least_percent must be from 0 to most_percent")
     points = _points(vectors, is_anchor, mining.scale)
-    count, width, longest = measure(points)
-    search = _Search(points, math.ceil(count / mining.block_rows), width, mining)
+    anchors, rows = stored(points.where("is_anchor").drop("is_anchor")), _contenders(points.drop("is_anchor"), mining)
+    release(points)
+    count, width, longest = measure(rows)
+    search = _Search(anchors, rows, math.ceil(count / mining.block_rows), width, mining)
 
-    unbounded = points.where("is_anchor").select(
+    unbounded = anchors.select(
         F.col("vec_id").alias("anchor_id"),
         F.col("vec_id").alias("window"),
         F.lit(0).cast("long").alias("low"),
@@ -75,7 +78,7 @@ def mine_hard_negatives(vectors: DataFrame, is_anchor: Column, mining: Mining =
         "score AS positive_score",
     )
     negatives = search.fill(bands.where("low <= high"), mining.negatives, same_label=False)
-    release(points)
+    release(anchors, rows)
     triples = negatives.join(bands, ["anchor_id", "window"])
     triples = triples.select("anchor_id", "window", "rank", "vec_id", "positive_score", "score")
     return triples.withColumnsRenamed({"window": "positive_id", "vec_id": "negative_id", "score": "negative_score"})
@@ -92,14 +95,25 @@ def _points(vectors: DataFrame, is_anchor: Column, scale: int) -> DataFrame:
     return stored(by_id.agg(F.min(row).alias("row")).select("vec_id", "row.*"))
 
 
+def _contenders(points: DataFrame, mining: Mining) -> DataFrame:
+    """Of rows with the same label and point, only the smallest ids can be in any answer. One may be the anchor.
+
+    Spark applies that limit before the shuffle as well, so a large group of copies never meets in one task.
+    """
+    copy = F.row_number().over(Window.partitionBy("label", "point").orderBy("vec_id"))
+    needed = max(mining.positives + 1, mining.negatives)
+    return stored(points.withColumn("copy", copy).where(F.col("copy") <= needed).drop("copy"))
+
+
 @dataclass(frozen=True)
 class _Search:
-    """Threshold joins of anchors with all `points`, which are dealt into `row_blocks` by their ids.
+    """Threshold joins of `anchors` with all `rows`, which are dealt into `row_blocks` by their ids.
 
-    Labels and vectors play no part in the dealing, so neither a common label nor a group of copies crowds a task.
+    Labels and vectors play no part in the dealing, so neither a common label nor a dense cluster crowds a task.
     """
 
-    points: DataFrame
+    anchors: DataFrame
+    rows: DataFrame
     row_blocks: int
     width: int
     mining: Mining
@@ -109,7 +123,7 @@ class _Search:
 
         What a join finds for a window is the beginning of its final answer, so the joins' results only need merging.
         """
-        found = [self.points.sparkSession.createDataFrame([], f"{_FOUND}, rank int").limit(0)]
+        found = [literal_rows(self.rows.sparkSession, [], f"{_FOUND}, rank int")]
         for remaining in reversed(range(self.mining.steps)):
             anchors = windows.select("anchor_id").distinct().count()
             if not anchors:
@@ -126,8 +140,8 @@ class _Search:
         width, row_blocks, anchor_blocks = self.width, self.row_blocks, math.ceil(anchors / self.mining.block_rows)
         per_anchor = windows.groupBy(F.col("anchor_id").alias("vec_id"))
         asked = per_anchor.agg(F.collect_list(F.struct("window", "low", "high")).alias("windows"))
-        asked = self.points.where("is_anchor").join(asked, "vec_id")
-        grid = _dealt(self.points, ("row_block", row_blocks), ("anchor_block", anchor_blocks)).unionByName(
+        asked = self.anchors.join(asked, "vec_id")
+        grid = _dealt(self.rows, ("row_block", row_blocks), ("anchor_block", anchor_blocks)).unionByName(
             _dealt(asked, ("anchor_block", anchor_blocks), ("row_block", row_blocks)), allowMissingColumns=True
         )
         # The work is in the comparing, so the tasks must not be merged for being small in bytes.
