@@ -9,7 +9,7 @@ from tests.compare import assert_same_rows
 from tests.pretend_database import PretendDatabase
 from wardledger.cli import main
 from wardledger.config import read_config
-from wardledger.jobs.publishing import describe_deliveries
+from wardledger.jobs.publishing import describe_deliveries, publishing_jobs
 from wardledger.jobs.runner import APPEND, ReportJob, deliver_reports, run_reports
 from wardledger.sinks.published import Delivery, PublishedFolder, PublishedRelation, deliver
 from wardledger.sinks.target import TargetTable
@@ -77,6 +77,7 @@ def test_notes_stay_in_place_on_append_and_outlive_overwrites(spark, target, pub
         assert deliver(target, published) == len(latest)
         assert_same_rows(published.read(spark).collect(), leftovers + [(8, 12.0, None, None)] * len(latest))
     assert target.read().columns == ["id", "revenue"]
+    assert published.totals(spark, ["id", "revenue"]) == (3, 3, None)
 
 
 @pytest.mark.parametrize("replaces", [False, True])
@@ -185,6 +186,17 @@ def test_a_run_reports_a_failed_delivery_and_a_later_one_catches_up(spark, hospi
     assert described(deliver_reports(spark, jobs, date(2025, 12, 4))) == ("ok", 1, 2, 1, 9.0)
 
 
+@pytest.mark.parametrize("destination", [None, RELATION.database], ids=["folder", "relation"])
+def test_the_daily_schedule_appends_each_days_visits(spark, hospital, database, tmp_path, destination):
+    days = [date(2025, 12, 1), date(2025, 12, 2)]
+    source = hospital(encounters=[{"encounter_id": day.day, "admitted_at": day} for day in days])
+    jobs = publishing_jobs(str(tmp_path), destination)
+    assert [job.load_strategy for job in jobs] == ["append", "append", "overwrite", "overwrite"]
+    for day in days:
+        outcomes = run_reports(spark, source, jobs, day, ["custom_sql_report"])
+        assert describe_deliveries(spark, outcomes).collect() == [("custom_sql_report", "ok", 1, day.day, 0, None)]
+
+
 def test_settings_name_a_folder_or_a_relation_and_the_command_line_delivers(spark, database, tmp_path, capsys):
     (tmp_path / "day.sql").write_text("SELECT :period_end AS day")
     (tmp_path / "reports.toml").write_text(

@@ -5,12 +5,11 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardledger.jobs.runner import APPEND, ReportJob, RunOutcome, default_jobs
 from wardledger.periods import TODAY_ONLY
 from wardledger.plans.custom import VISITS_BY_ROOM, sql_file_report
-from wardledger.sinks.published import PublishedFolder, PublishedRelation, PublishedTable, has_note
+from wardledger.sinks.published import PublishedFolder, PublishedRelation, PublishedTable, Totals
 from wardledger.sinks.target import TargetTable
 from wardledger.sources.database import Database
 from wardledger.sources.literals import literal_rows
@@ -48,10 +47,8 @@ def describe_deliveries(spark: SparkSession, outcomes: Sequence[RunOutcome]) ->
     return literal_rows(spark, rows, _DELIVERY_COLUMNS)
 
 
-def _published_totals(spark: SparkSession, job: ReportJob) -> tuple[int, int, float | None]:
+def _published_totals(spark: SparkSession, job: ReportJob) -> Totals:
     if not job.copy_to.received(spark):
-        return 0, 0, None
-    rows = job.copy_to.read(spark)
-    revenue = "revenue" if "revenue" in rows.columns else F.lit(None)
-    noted = has_note(rows, TargetTable(spark, job.target).read().columns)
-    return rows.agg(F.count("*"), F.count_if(noted), F.sum(revenue).cast("double")).first()
+        return Totals()
+    totals = job.copy_to.totals(spark, TargetTable(spark, job.target).read().columns)
+    return totals if totals.revenue is None else totals._replace(revenue=float(totals.revenue))

@@ -11,6 +11,7 @@ that a row with a note stays, with the report's columns set to null.
 import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 from functools import reduce
 from typing import NamedTuple, Protocol
 from uuid import uuid4
@@ -28,6 +29,7 @@ _LEDGER_COLUMNS = (
     "row_count BIGINT NOT NULL, PRIMARY KEY (published_table, receipt_no)"
 )
 _ROW_NUMBER = "wardledger_row"
+_REVENUE = "revenue"
 
 
 class Delivery(NamedTuple):
@@ -39,6 +41,14 @@ class Delivery(NamedTuple):
     received: int
 
 
+class Totals(NamedTuple):
+    """A published table's rows, those of them with a note, and the sum of `revenue` if it has such values."""
+
+    row_count: int = 0
+    note_count: int = 0
+    revenue: float | Decimal | None = None
+
+
 class PublishedTable(Protocol):
     def received(self, spark: SparkSession) -> list[str]:
         """The names of all loads that were ever delivered, oldest first."""
@@ -49,6 +59,9 @@ class PublishedTable(Protocol):
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows as users see them."""
 
+    def totals(self, spark: SparkSession, report_columns: Sequence[str]) -> Totals:
+        """Control totals of those rows, computed where they are stored."""
+
 
 def deliver(target: TargetTable, published: PublishedTable, resend: bool = False) -> int:
     """Give a published table what it lacks of the target, and return the number of rows sent.
@@ -64,12 +77,6 @@ def deliver(target: TargetTable, published: PublishedTable, resend: bool = False
     return sum(lacking.values())
 
 
-def has_note(published: DataFrame, report_columns: Sequence[str]) -> Column:
-    """Whether a published row has a value in any column but the report's."""
-    notes = ("`{}`".format(name.replace("`", "``")) for name in published.drop(*report_columns).columns)
-    return reduce(operator.or_, map(F.isnotnull, notes), F.lit(False))
-
-
 @dataclass(frozen=True)
 class PublishedFolder:
     """A `TargetTable` of its own at `path`, whose manifest is the ledger."""
@@ -84,7 +91,7 @@ class PublishedFolder:
         receipt = LoadId(" ".join(delivery.loads), table.version() + 1)
         stored = table.read() if table.exists() else rows
         if delivery.replaces:
-            notes = stored.where(has_note(stored, rows.columns)).drop(*rows.columns)
+            notes = stored.where(_has_note(stored, rows.columns)).drop(*rows.columns)
             table.replace(rows.unionByName(notes, allowMissingColumns=True), receipt)
         else:
             table.append(stored.limit(0).unionByName(rows, allowMissingColumns=True), receipt)
@@ -92,6 +99,11 @@ class PublishedFolder:
     def read(self, spark: SparkSession) -> DataFrame:
         return TargetTable(spark, self.path).read()
 
+    def totals(self, spark: SparkSession, report_columns: Sequence[str]) -> Totals:
+        rows = self.read(spark)
+        sums = [F.sum(_REVENUE)] if _REVENUE in rows.columns else []
+        return Totals(*rows.agg(F.count("*"), F.count_if(_has_note(rows, report_columns)), *sums).first())
+
 
 @dataclass(frozen=True)
 class PublishedRelation:
@@ -133,6 +145,13 @@ class PublishedRelation:
     def read(self, spark: SparkSession) -> DataFrame:
         return self.database.read_relation(spark, self.relation)
 
+    def totals(self, spark: SparkSession, report_columns: Sequence[str]) -> Totals:
+        rows = self.read(spark)
+        noted = f"CASE WHEN NOT ({_lacks(rows.drop(*report_columns).columns)}) THEN 1 END"
+        sums = [f"SUM({quoted(_REVENUE)}) AS revenue"] if _REVENUE in rows.columns else []
+        figures = ", ".join(["COUNT(*) AS row_count", f"COUNT({noted}) AS note_count", *sums])
+        return Totals(*self.database.read_relation(spark, f"(SELECT {figures} FROM {self.relation}) totals").first())
+
     def _enter_in_ledger(self, session: Transaction, delivery: Delivery) -> None:
         """This comes first: of two runs that deliver at once, the second fails here, on the ledger's key."""
         entry = f"INSERT INTO {self._beside(self.ledger)} (published_table, receipt_no, load_name, row_count)"
@@ -140,8 +159,7 @@ class PublishedRelation:
             session.execute(f"{entry} VALUES (?, ?, ?, ?)", self.relation, number, *load)
 
     def _clear(self, session: Transaction, columns: list[str], notes: list[str]) -> None:
-        unnoted = " AND ".join(f"{quoted(note)} IS NULL" for note in notes) or "1 = 1"
-        session.execute(f"DELETE FROM {self.relation} WHERE {unnoted}")
+        session.execute(f"DELETE FROM {self.relation} WHERE {_lacks(notes)}")
         if notes:
             blanks = ", ".join(f"{quoted(column)} = NULL" for column in columns)
             session.execute(f"UPDATE {self.relation} SET {blanks}")
@@ -158,3 +176,14 @@ class PublishedRelation:
     def _beside(self, name: str) -> str:
         schema, dot, _ = self.relation.rpartition(".")
         return f"{schema}{dot}{name}"
+
+
+def _has_note(published: DataFrame, report_columns: Sequence[str]) -> Column:
+    """Whether a published row has a value in any column but the report's."""
+    notes = ("`{}`".format(name.replace("`", "``")) for name in published.drop(*report_columns).columns)
+    return reduce(operator.or_, map(F.isnotnull, notes), F.lit(False))
+
+
+def _lacks(notes: Sequence[str]) -> str:
+    """The opposite of `_has_note`, in a database's SQL."""
+    return " AND ".join(f"{quoted(note)} IS NULL" for note in notes) or "1 = 1"
