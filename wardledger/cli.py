@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from datetime import date
 
 from wardledger.catalog import find_queries
@@ -16,7 +17,7 @@ from wardledger.periods import BATCH_DAYS, Period
 from wardledger.session import build_session
 from wardledger.sinks.spreadsheet import BATCH_ROWS, export_target
 from wardledger.sinks.target import TargetTable
-from wardledger.sources.tables import open_tables
+from wardledger.sources.tables import Tables, open_tables
 
 
 def _run(args: argparse.Namespace) -> int:
@@ -44,17 +45,16 @@ def _exit_code(outcomes: Sequence[RunOutcome], config: Config, names: Sequence[s
 
 def _close_month(args: argparse.Namespace) -> None:
     """Append last month's revenue to a target in date batches, resuming where an earlier run stopped."""
-    spark = build_session()
-    tables = open_tables(spark, read_config(args.config).source)
-    batches = close_month(tables, TargetTable(spark, args.target), args.run_day, args.batch_days)
+    with _source(args) as tables:
+        batches = close_month(tables, TargetTable(tables.spark, args.target), args.run_day, args.batch_days)
     print(f"loaded {len(batches)} batches")
 
 
 def _restate(args: argparse.Namespace) -> None:
     """Log the rows in which a published revenue report differs from today's sources, and show where they are."""
-    spark = build_session()
-    tables = open_tables(spark, read_config(args.config).source)
-    restate_revenue(tables, TargetTable(spark, args.target).read(), Period(*args.period), args.change_log).show()
+    with _source(args) as tables:
+        published = TargetTable(tables.spark, args.target).read()
+        restate_revenue(tables, published, Period(*args.period), args.change_log).show()
 
 
 def _snapshot(args: argparse.Namespace) -> None:
@@ -76,12 +76,17 @@ def _query(args: argparse.Namespace) -> None:
     options = {name: value for name, value in given.items() if value}
     if unknown := options.keys() - inspect.signature(query).parameters.keys():
         raise SystemExit(f"{args.name} takes no {' or '.join(sorted(unknown))}")
-    spark = build_session()
-    result = query(spark, read_config(args.config).source, **options)
-    if args.target:
-        print(f"loaded {TargetTable(spark, args.target).replace(result)} rows")
-    else:
-        result.show()
+    with _source(args) as tables:
+        result = query(tables.spark, tables, **options)
+        if args.target:
+            print(f"loaded {TargetTable(tables.spark, args.target).replace(result)} rows")
+        else:
+            result.show()
+
+
+def _source(args: argparse.Namespace) -> AbstractContextManager[Tables]:
+    """The configured tables as they are when the command starts."""
+    return open_tables(build_session(), read_config(args.config).source).frozen()
 
 
 def _list(args: argparse.Namespace) -> None:

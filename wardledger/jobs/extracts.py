@@ -21,7 +21,7 @@ from wardledger.sinks.editions import new_edition
 from wardledger.sinks.loads import publish
 from wardledger.sources.buckets import BUCKETED_TABLES, write_buckets
 from wardledger.sources.schemas import DAY, SCHEMAS, TEXT, TIME
-from wardledger.sources.tables import Source, open_tables, scan_date_batched, scan_table
+from wardledger.sources.tables import Source, open_tables, scan_date_batched
 from wardledger.storage import Folder, intermediate_scope, output_path
 
 _PREVIEWED_STRATEGIES = (TODAY_ONLY, MONTH_TO_DATE, PREVIOUS_MONTH, None, "weekly")
@@ -38,8 +38,7 @@ def take_snapshot(spark: SparkSession, source: Source, root: str, buckets: int |
             if not buckets or name not in BUCKETED_TABLES:
                 tables.read(name).write.parquet(f"{edition.draft}/{name}.parquet")
         if buckets:
-            whole = {name: scan_table(spark, tables.database or tables, name) for name in BUCKETED_TABLES}
-            write_buckets(whole, Folder(spark, edition.draft), buckets)
+            write_buckets({name: tables[name] for name in BUCKETED_TABLES}, Folder(spark, edition.draft), buckets)
     return edition.path
 
 

@@ -83,7 +83,7 @@ def _selected_bills(tables: Tables, period: Period | None) -> DataFrame:
 def selected_ids(tables: Tables, period: Period) -> DataFrame:
     """The encounters approved in the period or pending, the unregistered ones that bills name, and the retail id.
 
-    Telling an unregistered id takes the ids of all history. They are all that the report shuffles of it.
+    Telling an unregistered id takes a shuffle of the ids of all history, though with nothing but one flag.
     """
     approval_day = real_day("approved_at")
     known = tables.encounters.select("encounter_id", (~in_period(approval_day, period)).alias("other_period"))

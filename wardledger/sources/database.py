@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field, replace
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,8 +57,8 @@ class Database:
     def frozen(self, spark: SparkSession) -> Iterator[Database]:
         """This database as it is now, for all requests and retries in the block. Its rows must be stored there.
 
-        Only PostgreSQL can share a snapshot. Elsewhere each request sees its own moment, so a read is divided by ids
-        alone: correcting a time then cannot move a row into a slice that was fetched already, or will be again.
+        Only PostgreSQL can share a snapshot. Elsewhere each request sees its own moment, so `read` slices by ids alone,
+        and correcting a time cannot move a row from one slice to another. Between date batches it still can.
         """
         if self.snapshot or not (self.share_snapshot and self.url.startswith(_SHARES_SNAPSHOTS)):
             yield self
@@ -192,5 +192,7 @@ def quoted(column: str) -> str:
     return '"{}"'.format(column.replace('"', '""'))
 
 
-def _literal(value: int | datetime) -> str:
-    return _INSTANT.format(value) if isinstance(value, datetime) else str(value)
+def _literal(value: int | date) -> str:
+    if isinstance(value, date):
+        return _INSTANT.format(value if isinstance(value, datetime) else f"{value} 00:00:00")
+    return str(value)

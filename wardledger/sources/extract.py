@@ -49,8 +49,11 @@ class Extract:
         """
         [key], ids = ids.columns, with_known_size(ids.distinct())
         near = self.rows(name, covering_ranges(ids)[key] if among is None else among)
-        near = materialize(near) if self.source.database else near
-        return join_parent(near if fits_broadcast(ids) else prefilter(ids)(near, key), ids, key, "left_semi")
+        if self.source.database:
+            near = materialize(near)
+        elif not fits_broadcast(ids):
+            near = prefilter(ids)(near, key)
+        return join_parent(near, ids, key, "left_semi")
 
     def orphans(self, name: str, missing: MissingFrom) -> DataFrame:
         """Exactly the rows whose id is missing from the other table."""
