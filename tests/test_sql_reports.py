@@ -10,15 +10,9 @@ from tests.compare import assert_matches_sql, assert_same_rows, plan_of
 from tests.pretend_database import PretendDatabase
 from tests.sessions import session_settings
 from wardledger import Period, open_tables
-from wardledger.plans.custom import (
-    CHARGES_BY_DIAGNOSIS,
-    VISITS_BY_ROOM,
-    custom_sql_report,
-    read_scope,
-    sql_file_report,
-    sql_report,
-)
+from wardledger.plans.custom import CHARGES_BY_DIAGNOSIS, VISITS_BY_ROOM, custom_sql_report, sql_file_report, sql_report
 from wardledger.sources.database import Database
+from wardledger.sources.scope import read_scope
 from wardledger.storage import materialize
 
 DAY = Period(date(2025, 12, 3), date(2025, 12, 3))
@@ -74,13 +68,50 @@ def test_a_scope_narrows_joined_tables_and_changes_no_row(spark, data_dir, odd_f
         assert sent.count() < exports[request["relation"]].count() / (1 if tables == "odd" else 100)
 
 
+@pytest.mark.parametrize("from_database", [False, True])
+def test_scopes_add_up_follow_other_names_and_take_in_unset_times(spark, odd_folder, monkeypatch, from_database):
+    scoped = """
+        -- scope: encounters by approved_at or unset
+        -- Scope: service_lines  by  encounters.encounter_id
+        -- scope: charts by service_lines.chart_id
+        -- scope: charts by encounters.exam_chart_id
+        -- scope: appointments by charts.chart_id
+        -- scope: appointments by created_at
+        SELECT * FROM appointments
+    """
+    spelled_out = f"""
+        WITH visits AS (
+            FROM encounters WHERE coalesce(approved_at::DATE IN ('{DAY.start}', '0001-01-01', '2001-01-01'), true)
+        ),
+        named AS (
+            SELECT chart_id FROM service_lines SEMI JOIN visits USING (encounter_id)
+            UNION SELECT exam_chart_id FROM visits
+        )
+        FROM appointments WHERE created_at::DATE = '{DAY.start}'
+            OR chart_id IN (SELECT chart_id FROM charts SEMI JOIN named USING (chart_id))
+    """
+    exports = open_tables(spark, odd_folder)
+    PretendDatabase(spark, monkeypatch, exports)
+    report = sql_report(open_tables(spark, DATABASE) if from_database else exports, DAY, scoped)
+    assert 0 < assert_matches_sql(report, spelled_out, odd_folder) < exports.appointments.count()
+
+
 @pytest.mark.parametrize(
     "scope",
-    ["encounters", "visits by admitted_at", "encounters by phone", "charts by service_lines.chart_id"],
+    [
+        "charts",
+        "visits by admitted_at",
+        "treatments by exam_request",
+        "charts by service_lines.chart_id",
+        "charts by encounters.patient_id",
+        "receptions by receptions.encounter_id",
+        "encounters by approved_at",
+    ],
 )
 def test_a_scope_that_cannot_be_followed_is_an_error(scope):
+    earlier = "-- scope: encounters by admitted_at\n-- scope: receptions by encounters.encounter_id"
     with pytest.raises(ValueError, match=scope):
-        read_scope(f"-- scope: {scope}\nSELECT 1", DAY)
+        read_scope(f"{earlier}\n-- scope: {scope}\nSELECT 1", DAY)
 
 
 def test_a_report_is_stored_while_its_snapshot_lasts_and_leaves_no_view(spark, hospital, monkeypatch, tmp_path):

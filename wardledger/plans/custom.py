@@ -1,29 +1,23 @@
 """Reports written as Spark SQL files, so that adding one needs no code."""
 
 import re
-from collections.abc import Mapping
 from contextlib import ExitStack
 from pathlib import Path
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType
 
 from wardledger.defaults import LAST_CLOSED_DAY
-from wardledger.operators.joins import rows_with_keys
 from wardledger.periods import PREVIOUS_MONTH, Period, resolve_period
 from wardledger.sinks.loads import publish
-from wardledger.sources.conditions import FoundIn
-from wardledger.sources.ranges import Between
-from wardledger.sources.schemas import ID, SCHEMAS, TIME
+from wardledger.sources.schemas import SCHEMAS
+from wardledger.sources.scope import read_scope, scoped_views
 from wardledger.sources.tables import Source, Tables, open_tables
 
 VISITS_BY_ROOM = Path(__file__).parent / "custom_reports" / "visits_by_room.sql"
 CHARGES_BY_DIAGNOSIS = VISITS_BY_ROOM.with_name("charges_by_diagnosis.sql")
 
 _LAST_FULL_MONTH = resolve_period(PREVIOUS_MONTH, LAST_CLOSED_DAY)
-_SCOPE_LINE = re.compile(r"^[ \t]*--[ \t]*scope:(.*)", re.IGNORECASE | re.MULTILINE)
-_SCOPE = re.compile(r"(\w+)\s+by\s+(?:(\w+)\.)?(\w+)")
 # A session has one set of view names, which a report needs only while its text is analysed.
 _VIEW_NAMES = Lock()
 
@@ -32,16 +26,11 @@ def sql_report(tables: Tables, period: Period, sql: str) -> DataFrame:
     """Run a query over the source tables, which it names as they are declared.
 
     `:period_start` and `:period_end` are bound as dates wherever they occur. No table is copied ahead: Spark asks
-    the source for the columns that the query uses, and passes on its filters. Store the result within
-    `Tables.frozen` to have all of it from one snapshot of a database.
-
-    A filter on one table says nothing about those that are joined to it. So comment lines may narrow tables to the
-    period, by a time of their own or by an id that they share with a table narrowed before:
-
-        -- scope: encounters by admitted_at
-        -- scope: service_lines by encounters.encounter_id
+    the source for the columns that the query uses, and passes on its filters. Tables that are only joined to the
+    period's rows are narrowed by the comments of `sources.scope`. Store the result within `Tables.frozen` to have all
+    of it from one snapshot of a database.
     """
-    views = _scoped_views(tables, read_scope(sql, period))
+    views = scoped_views(tables, read_scope(sql, period))
     for name in SCHEMAS.keys() & set(re.findall(r"\w+", sql.lower())) - views.keys():
         views[name] = tables.view(name)
     with _VIEW_NAMES, ExitStack() as registered:
@@ -51,35 +40,6 @@ def sql_report(tables: Tables, period: Period, sql: str) -> DataFrame:
         return tables.spark.sql(sql, args={"period_start": period.start, "period_end": period.end})
 
 
-def read_scope(sql: str, period: Period) -> dict[str, Between | FoundIn]:
-    """The rows that the scope lines of a text leave of each table that they name."""
-    scope = {}
-    for line in _SCOPE_LINE.findall(sql):
-        parts = _SCOPE.fullmatch(line.strip().lower())
-        name, other, column = parts.groups() if parts else (None, None, None)
-        if other is None and name not in scope and _type_of(name, column) == TIME:
-            scope[name] = Between(column, period.start, period.end)
-        elif other in scope and name not in scope and _type_of(name, column) == _type_of(other, column) == ID:
-            scope[name] = FoundIn(column, other, [scope[other]])
-        else:
-            raise ValueError(f"the scope {line.strip()!r} needs a new table and its time, or an id of an earlier one")
-    return scope
-
-
-def _type_of(table: str | None, column: str | None) -> DataType | None:
-    return SCHEMAS[table][column].dataType if table in SCHEMAS and column in SCHEMAS[table].names else None
-
-
-def _scoped_views(tables: Tables, scope: Mapping[str, Between | FoundIn]) -> dict[str, DataFrame]:
-    """A database follows the ids by itself. Files are cut to ranges of them at the scan, and then exactly."""
-    views = {}
-    for name, wanted in scope.items():
-        views[name] = tables.read(name, [wanted])
-        if isinstance(wanted, FoundIn) and not tables.database:
-            views[name] = rows_with_keys(views[name], views[wanted.table].select(wanted.column))
-    return views
-
-
 def sql_file_report(tables: Tables, period: Period, sql_file: str | Path) -> DataFrame:
     return sql_report(tables, period, Path(sql_file).read_text(encoding="utf-8-sig"))
 

@@ -15,7 +15,7 @@ from wardledger.functions.dates import in_period, is_real
 from wardledger.operators.joins import semi_join
 from wardledger.plans.clinical import prescribed_drugs
 from wardledger.plans.pharmacy import bill_encounter, cashed_bills, is_retail
-from wardledger.sources.conditions import Both, Condition, FoundIn, IsNull, MissingFrom
+from wardledger.sources.conditions import Both, Condition, FoundIn, IsNull, MissingFrom, is_unset
 from wardledger.sources.extract import Columns, Extract
 from wardledger.sources.literals import literal_rows
 from wardledger.sources.ranges import Between, covering_ranges
@@ -25,7 +25,7 @@ from wardledger.storage import materialize
 # Retail sales share the encounter id 0, and are described by whatever other tables hold under it.
 _RETAIL = Between("encounter_id", rules.NO_ID, rules.NO_ID)
 _UNREGISTERED = MissingFrom("encounter_id", "encounters")
-_PENDING = (IsNull("approved_at"), *(Between("approved_at", day, day) for day in rules.PLACEHOLDER_DAYS))
+_PENDING = is_unset("approved_at")
 _NOT_HANDED_OUT = (IsNull("finished_at"), Between("finished_at", rules.UNSET_DAY, rules.UNSET_DAY))
 _IN_DIGESTIVE_ROOM = tuple(
     Between(column, room, room)

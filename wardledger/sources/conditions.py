@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wardledger.rules import PLACEHOLDER_DAYS
 from wardledger.sources.ranges import Between, in_ranges
 
 
@@ -25,11 +26,12 @@ class Both(NamedTuple):
 
 
 class FoundIn(NamedTuple):
-    """The id occurs, under the same name, among the `wanted` rows of another table."""
+    """The id occurs among the `wanted` rows of another table: in its column `theirs`, or else under the same name."""
 
     column: str
     table: str
     wanted: Sequence[Condition]
+    theirs: str | None = None
 
 
 class MissingFrom(NamedTuple):
@@ -42,6 +44,11 @@ class MissingFrom(NamedTuple):
 Condition = Between | IsNull | Both | FoundIn | MissingFrom
 
 
+def is_unset(time: str) -> tuple[Condition, ...]:
+    """The time is null or a placeholder."""
+    return IsNull(time), *(Between(time, day, day) for day in PLACEHOLDER_DAYS)
+
+
 def may_meet(conditions: Sequence[Condition]) -> Column:
     """A filter for a scan of files. A scan cannot look into another table, so such a condition passes every row."""
 

@@ -125,9 +125,9 @@ class Database:
                 return f"{self._quoted(table, column)} IS NULL"
             case Both(first, second):
                 return f"(({self._any_of(table, first)}) AND ({self._any_of(table, second)}))"
-            case FoundIn(column, other, wanted):
+            case FoundIn(column, other, wanted, theirs):
                 rows = f"{self._relation(other)} WHERE {self._any_of(other, wanted)}"
-                return f"{self._quoted(table, column)} IN (SELECT {self._quoted(other, column)} FROM {rows})"
+                return f"{self._quoted(table, column)} IN (SELECT {self._quoted(other, theirs or column)} FROM {rows})"
             case MissingFrom(column, other):
                 own, theirs = (f"{self._relation(name)}.{self._quoted(name, column)}" for name in (table, other))
                 unmatched = f"NOT EXISTS (SELECT 1 FROM {self._relation(other)} WHERE {theirs} = {own})"
