@@ -259,7 +259,8 @@ def revenue_daily_append(
     Appending removes nothing, so a day that is run twice is there twice.
     """
     tables = open_tables(spark, source)
-    job = ReportJob("revenue_detail", revenue_report, output_path(spark, "daily_revenue", target), TODAY_ONLY, APPEND)
+    path, staging = output_path(spark, "daily_revenue", target), Staging(REPORT_NEEDS["revenue_detail"])
+    job = ReportJob("revenue_detail", revenue_report, path, TODAY_ONLY, APPEND, stage=staging)
     for run_day in run_days:
         run_report(tables, job, run_day)
     return TargetTable(spark, job.target).read()
