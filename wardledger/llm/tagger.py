@@ -29,13 +29,13 @@ class Tagger(NamedTuple):
 
     def decode(self, symbols: np.ndarray) -> np.ndarray:
         """The likeliest tags of each window."""
-        return viterbi(self._scores(self._hidden_states(symbols)), self.transitions)
+        return viterbi(self._scores(symbols), self.transitions)
 
     def loss_and_gradient(self, symbols: np.ndarray, tags: np.ndarray) -> tuple[float, "Tagger"]:
         """The negative log-likelihood of the tags per window, and its gradient by backpropagation through time."""
         steps = []
-        hidden = self._hidden_states(symbols, steps)
-        loss, d_scores, d_transitions = _crf_loss(self._scores(hidden), self.transitions, tags)
+        loss, d_scores, d_transitions = _crf_loss(self._scores(symbols, steps), self.transitions, tags)
+        hidden = np.array([_split(gates)[2] * cell for _, gates, _, cell in steps])
         d_emitted = np.stack([d_scores, d_scores[::-1]], axis=1)
         d_hidden = self.emissions.swapaxes(1, 2) @ d_emitted
 
@@ -57,27 +57,31 @@ class Tagger(NamedTuple):
         d_emissions = (d_emitted @ hidden.swapaxes(2, 3)).sum(axis=0)
         return loss, Tagger(d_embeddings, d_gates, d_emissions, d_scores.sum(axis=(0, 2)), d_transitions)
 
-    def _hidden_states(self, symbols: np.ndarray, steps: list | None = None) -> np.ndarray:
-        """Run both directions side by side, the second on reversed time. Training notes each step in `steps`."""
-        length, batch = symbols.shape
-        embedded = self.embeddings.take(symbols, axis=1)
-        state = np.zeros((2, _EMBEDDING + _HIDDEN + 1, batch), self.gates.dtype)
+    def _scores(self, symbols: np.ndarray, steps: list | None = None) -> np.ndarray:
+        """Run both directions side by side, the second on reversed time. Training notes each step in `steps`.
+
+        Every step works in the same few arrays, which so stay in the processor's cache.
+        """
+        (length, batch), kind = symbols.shape, self.gates.dtype
+        state, gates, cell = (np.zeros((2, size, batch), kind) for size in (self.gates.shape[2], 4 * _HIDDEN, _HIDDEN))
         state[:, -1] = 1
-        cell, hidden = np.zeros((2, _HIDDEN, batch), state.dtype), np.empty((length, 2, _HIDDEN, batch), state.dtype)
-        for time in range(length):
-            state[0, :_EMBEDDING], state[1, :_EMBEDDING] = embedded[:, time], embedded[:, -1 - time]
-            gates = self.gates @ state
-            admit, keep, show, news = _split(gates.clip(0, 1, out=gates))
-            cell_before, cell = cell, (keep * cell + admit * (news - 0.5)).clip(-1, 1)
+        hidden, (admit, keep, show, news) = state[:, _EMBEDDING:-1], _split(gates)
+        scores = np.tile(self.bias[:, None], (length, 1, batch))
+        for times in zip(range(length), reversed(range(length))):
+            for direction, time in enumerate(times):
+                self.embeddings.take(symbols[time], axis=1, out=state[direction, :_EMBEDDING], mode="clip")
+            np.matmul(self.gates, state, out=gates).clip(0, 1, out=gates)
+            if steps is not None:
+                steps.append([state.copy(), gates.copy(), cell.copy()])
+            news -= 0.5
+            news *= admit
+            cell *= keep
+            cell += news
+            np.multiply(show, cell.clip(-1, 1, out=cell), out=hidden)
             if steps is not None:
-                steps.append((state.copy(), gates, cell_before, cell))
-            state[:, _EMBEDDING:-1] = np.multiply(show, cell, out=hidden[time])
-        return hidden
-
-    def _scores(self, hidden: np.ndarray) -> np.ndarray:
-        scores = self.emissions[0] @ hidden[:, 0]
-        scores += (self.emissions[1] @ hidden[:, 1])[::-1]
-        scores += self.bias[:, None]
+                steps[-1].append(cell.copy())
+            for time, emitted in zip(times, self.emissions @ hidden):
+                scores[time] += emitted
         return scores
 
 
