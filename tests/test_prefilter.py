@@ -10,6 +10,7 @@ from tests.compare import answer, assert_matches_sql, plan_of, shuffles_of
 from tests.made_up import UNSET
 from tests.sessions import session_settings
 from wardledger import Period, open_tables
+from wardledger.operators.id_sets import except_ids
 from wardledger.operators.prefilter import BLOOM_FILTER_BYTES, BloomFilter, prefilter
 from wardledger.plans.payment import payment_report, selected_ids
 from wardledger.sources.literals import literal_rows
@@ -55,6 +56,20 @@ def test_a_filter_of_odd_ids_stays_within_its_size(spark, values):
     assert [row.id for row in narrow.where(bloom.may_hold("id")).collect()] == values[3:4]
 
 
+@pytest.mark.parametrize("excluded", [[], [None, -64, 0, 0, 63, 99, 2**63 - 1]])
+def test_packed_ids_come_back_exactly(spark, excluded):
+    held = [None, -(2**63), -65, -64, -1, 0, 1, 1, 63, 64, 10**15, 2**63 - 1]
+    ids, others = (literal_rows(spark, [(value,) for value in values], "bill_id long") for values in (held, excluded))
+    assert sorted(row.bill_id for row in except_ids(ids, others).collect()) == sorted({*held} - {None, *excluded})
+
+
+def test_ids_in_sequence_are_shuffled_by_the_word(spark):
+    every = spark.range(ROWS, numPartitions=5)
+    remaining = except_ids(every, every.where(F.col("id") % EVERY > 0))
+    assert sorted(row.id for row in remaining.collect()) == list(range(0, ROWS, EVERY))
+    assert [rows for _, rows in shuffles_of(remaining)] == [2 * ROWS / 64]
+
+
 def test_payments_select_by_approval_and_keep_the_bills_without_an_encounter(spark, hospital):
     approvals = {0: "2025-02-05", 1: DAY, 2: "2025-02-05", 3: None, 4: UNSET}
     source = hospital(
@@ -90,3 +105,11 @@ def test_encounters_that_slip_through_change_no_payment(spark, odd_folder, monke
     monkeypatch.setattr(BloomFilter, "may_hold", leaky)
     report = payment_report(open_tables(spark, odd_folder), Period(DAY, DAY), OPEN_END)
     assert assert_matches_sql(report, PAYMENTS_OF_DAY, odd_folder)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_ids_that_outgrow_the_filter_change_no_payment_and_leave_no_history_in_the_report(spark, odd_folder):
+    with session_settings(spark, {BLOOM_FILTER_BYTES: "0", "spark.sql.maxMetadataStringLength": "1000"}):
+        report = payment_report(open_tables(spark, odd_folder), Period(DAY, DAY), OPEN_END)
+        assert not re.search("(encounters|service_lines|receptions|pharmacy_bills).parquet", plan_of(report))
+    assert assert_matches_sql(report, PAYMENTS_OF_DAY, odd_folder)

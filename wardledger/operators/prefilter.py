@@ -30,12 +30,21 @@ def prefilter(ids: DataFrame) -> Prefilter:
     It shuffles nothing, and lets the same keys pass in every table. Ids that can be broadcast are matched exactly,
     and more are put in a Bloom filter. If they would swamp the largest filter allowed, all rows are kept.
     """
+    return scan_filter(ids) or keep_all
+
+
+def keep_all(rows: DataFrame, key: ColumnOrName) -> DataFrame:
+    return rows
+
+
+def scan_filter(ids: DataFrame) -> Prefilter | None:
+    """The `prefilter` of the ids, or None if it would keep all rows."""
     ids = ids.toDF("_wanted")
     if fits_broadcast(ids):
         return lambda rows, key: rows.join(F.broadcast(ids), as_column(key) == F.col("_wanted"), "left_semi")
     count, most_bits = ids.count(), 8 * int(ids.sparkSession.conf.get(BLOOM_FILTER_BYTES, str(_DEFAULT_BYTES)))
     if most_bits < max(_FEWEST_BITS_PER_ID * count, 64 * _WORDS_PER_PAGE):
-        return lambda rows, key: rows
+        return None
     bloom = BloomFilter(ids, count, min(_BITS_PER_ID * count, most_bits))
     return lambda rows, key: rows.where(bloom.may_hold(key))
 

@@ -5,6 +5,7 @@ specialties and treat both placeholder days as "not yet". All amounts are exact.
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,8 @@ from wardledger.functions import labels
 from wardledger.functions.dates import in_period, null_sentinels, on_unset_day, real_day, to_day
 from wardledger.functions.money import FINE_MONEY, is_charged, line_net, sale_amount
 from wardledger.operators.calendar import filter_window_or_pending
-from wardledger.operators.prefilter import Prefilter, prefilter
+from wardledger.operators.id_sets import except_ids
+from wardledger.operators.prefilter import Prefilter, keep_all, prefilter, scan_filter
 from wardledger.operators.skew import fits_broadcast, join_parent, with_known_size
 from wardledger.periods import Period
 from wardledger.plans.attribution import (
@@ -28,11 +30,13 @@ from wardledger.plans.attribution import (
     with_sales_owner,
 )
 from wardledger.plans.encounters import PAYMENT_PRIORITY, classify_specialty, mark_digestive
+from wardledger.plans.needs import REPORT_NEEDS
 from wardledger.plans.pharmacy import bill_values, cashed_bills, cashed_bills_with_encounters, is_retail, sale_columns
 from wardledger.plans.services import billable_lines
 from wardledger.plans.staging import open_for_report
 from wardledger.rules import SPECIALTY_RULES, SpecialtyRules
 from wardledger.sinks.loads import publish
+from wardledger.sources.buckets import BUCKETED_TABLES
 from wardledger.sources.tables import Source, Tables, open_tables
 from wardledger.storage import materialize
 
@@ -83,14 +87,11 @@ def _selected_bills(tables: Tables, period: Period | None) -> DataFrame:
 def selected_ids(tables: Tables, period: Period) -> DataFrame:
     """The encounters approved in the period or pending, the unregistered ones that bills name, and the retail id.
 
-    Telling an unregistered id takes a shuffle of the ids of all history, though with nothing but one flag.
+    Telling an unregistered id takes the ids of all history, which are shuffled as single bits.
     """
-    approval_day = real_day("approved_at")
-    known = tables.encounters.select("encounter_id", (~in_period(approval_day, period)).alias("other_period"))
-    billed = cashed_bills(tables.pharmacy_bills).select(_account().alias("encounter_id"))
-    by_id = known.unionByName(billed, allowMissingColumns=True).groupBy("encounter_id")
-    judged = by_id.agg(F.bool_or("other_period").alias("other_period"))
-    return materialize(judged.where(is_retail() | ~F.col("other_period").eqNullSafe(True)).select("encounter_id"))
+    named = tables.encounters.select("encounter_id").union(cashed_bills(tables.pharmacy_bills).select(_account()))
+    of_other_periods = tables.encounters.where(~in_period(real_day("approved_at"), period) & ~is_retail())
+    return materialize(except_ids(named, of_other_periods.select("encounter_id")))
 
 
 def selected_activity(tables: Tables, keep: Prefilter) -> Tables:
@@ -99,10 +100,26 @@ def selected_activity(tables: Tables, keep: Prefilter) -> Tables:
     Pending encounters are of any age, so no ranges of ids would single them out. Another encounter that slips
     through does so in all four tables, and is then dropped by its approval day.
     """
-    kept = {name: keep(tables[name], "encounter_id") for name in ("encounters", "service_lines", "receptions")}
+    kept = {name: keep(tables[name], "encounter_id") for name in BUCKETED_TABLES}
     return tables.replacing(**kept, pharmacy_bills=keep(tables.pharmacy_bills, _account()))
 
 
+def stored_activity(tables: Tables, ids: DataFrame) -> Tables:
+    """Cut the tables by joins, where the `selected_ids` are too many for a filter, and store the report's columns.
+
+    History then passes one shuffle instead of each of the report's. From a bucketed snapshot, only its bills do.
+    """
+    columns = REPORT_NEEDS["payment_approval"].columns
+
+    def selected(name: str, part: Tables) -> DataFrame:
+        return join_parent(part[name].select(columns[name]), ids, "encounter_id", "left_semi")
+
+    bills = tables.pharmacy_bills.select(*columns["pharmacy_bills"], _account().alias("account"))
+    kept = {name: tables.by_encounter(partial(selected, name)) for name in BUCKETED_TABLES}
+    kept["pharmacy_bills"] = join_parent(bills, ids.toDF("account"), "account", "left_semi").drop("account")
+    return tables.replacing(**{name: materialize(rows) for name, rows in kept.items()})
+
+
 def _account() -> Column:
     """A bill that names no encounter is pending for good, and is kept along with the retail sales."""
     return F.coalesce("encounter_id", F.lit(rules.NO_ID))
@@ -205,7 +222,9 @@ def payment_report(
     bills are dropped where they are scanned, so a short period shuffles little more than its own.
     """
     tables.prefetch(*LEDGER_TABLES)
-    keep = prefilter(selected_ids(tables, period))
+    ids = selected_ids(tables, period)
+    if not (keep := scan_filter(ids)):
+        tables, keep = stored_activity(tables, ids), keep_all
 
     def services_of(part: Tables) -> DataFrame:
         return _service_totals(selected_activity(part, keep), period, specialty_rules)
