@@ -192,5 +192,42 @@ def test_a_database_is_asked_for_one_batch_per_request(spark, database, requests
     assert len(requests[-1]["predicates"]) == 2
 
 
+@pytest.mark.parametrize(
+    ("changes", "reads"),
+    [
+        ({}, 1),
+        ({7: "2025-01-02"}, 1),
+        ({1: "2025-01-06"}, 2),
+        ({6: "2025-01-01"}, 2),
+        ({None: "2025-01-06"}, 2),
+        ({1: "2025-01-06", 6: "2025-01-01"}, 2),
+    ],
+    ids=["none", "new row", "would come twice", "would be lost", "without an id", "counts unchanged"],
+)
+def test_without_a_snapshot_a_row_that_moves_between_date_batches_comes_once(spark, monkeypatch, changes, reads):
+    def checkins(times: dict) -> DataFrame:
+        return frame(spark, "receptions", [{"encounter_id": key, "received_at": time} for key, time in times.items()])
+
+    def change_before_second_batch(request: str) -> None:
+        if ">= {ts '2025-01-04" in request:
+            database.relations["receptions"] = checkins(times | changes)
+
+    times, week = {key: date(2025, 1, key or 2) for key in (None, *range(1, 7))}, (date(2025, 1, 1), date(2025, 1, 6))
+    database = PretendDatabase(spark, monkeypatch, {"receptions": checkins(times)})
+    database.before = change_before_second_batch
+    rows = scan_date_batched(spark, Database("jdbc:made-up"), "receptions", "received_at", Period(*week), batch_days=3)
+    assert_same_rows(rows.select("encounter_id").collect(), [(key,) for key in times])
+    assert rows.columns[:2] == SCHEMAS["receptions"].names and not any(name.startswith("_") for name in rows.columns)
+    assert len(database.asked) == reads and len(database.asked[0]["predicates"]) == 2
+
+
+@pytest.mark.parametrize("starts", [[], [date(2025, 1, 2), date(2025, 1, 7)]])
+def test_control_totals_need_neither_rows_nor_ids(spark, hospital, monkeypatch, starts):
+    asked = pretend_database(spark, monkeypatch, hospital(sales_assignments=[{"valid_from": day} for day in starts]))
+    week = Period(date(2025, 1, 1), date(2025, 1, 7))
+    rows = scan_date_batched(spark, Database("jdbc:made-up"), "sales_assignments", "valid_from", week)
+    assert sorted(row.valid_from for row in rows.collect()) == starts and len(asked) == 1
+
+
 def test_credentials_stay_out_of_logs(database):
     assert "made-up" not in repr(database)

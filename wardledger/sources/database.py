@@ -58,7 +58,7 @@ class Database:
         """This database as it is now, for all requests and retries in the block. Its rows must be stored there.
 
         Only PostgreSQL can share a snapshot. Elsewhere each request sees its own moment, so `read` slices by ids alone,
-        and correcting a time cannot move a row from one slice to another. Between date batches it still can.
+        and correcting a time cannot move a row from one slice to another. Date batches need `ControlTotals`.
         """
         if self.snapshot or not (self.share_snapshot and self.url.startswith(_SHARES_SNAPSHOTS)):
             yield self
@@ -96,6 +96,18 @@ class Database:
         ]
         return self._fetch(spark, table, ranges or ["1 = 0"])
 
+    def high_water_mark(self, spark: SparkSession, table: str) -> int:
+        """The highest leading id that a table has now, or 0 without any."""
+        highest = f"(SELECT MAX({self._id_or_zero(table)}) AS highest FROM {self._relation(table)}) mark"
+        return int(self.read_relation(spark, highest).first()[0] or 0)
+
+    def daily_totals(self, spark: SparkSession, table: str, days: Between, highest_id: int) -> DataFrame:
+        """Each day with its number of rows and the sum of their leading ids, in one request. Higher ids are skipped."""
+        key, day = self._id_or_zero(table), f"CAST({self._quoted(table, days.column)} AS DATE)"
+        rows = f"{self._relation(table)} WHERE {self._test(table, days)} AND ({key} IS NULL OR {key} <= {highest_id})"
+        totals = f"{day} AS on_day, COUNT(*) AS row_count, CAST(SUM({key}) AS DECIMAL(28)) AS id_sum"
+        return self.read_relation(spark, f"(SELECT {totals} FROM {rows} GROUP BY {day}) totals")
+
     def read_distinct(self, spark: SparkSession, table: str, columns: Sequence[str]) -> DataFrame:
         """The different values of some columns, found by the database. They come in one request, so must be few."""
         names = ", ".join(self._quoted(table, column) for column in columns)
@@ -138,7 +150,10 @@ class Database:
         """The column by which a table is sliced, if it has a suitable one."""
         if self.snapshot and table in _DIVIDED_BY_TIME:
             return _DIVIDED_BY_TIME[table]
-        return SCHEMAS[table][0].name if SCHEMAS[table][0].dataType == ID else None
+        return leading_id(table)
+
+    def _id_or_zero(self, table: str) -> str:
+        return self._quoted(table, column) if (column := leading_id(table)) else "0"
 
     def _slices(self, table: str, starts: set[int | datetime]) -> list[str]:
         """Tests that divide a table at the given values of its divider. The first also takes the nulls."""
@@ -187,6 +202,11 @@ class Database:
         return options
 
 
+def leading_id(table: str) -> str | None:
+    """A table's first column, if that is an id."""
+    return SCHEMAS[table][0].name if SCHEMAS[table][0].dataType == ID else None
+
+
 def quoted(column: str) -> str:
     """A column's name as standard SQL writes it, whatever its case and characters."""
     return '"{}"'.format(column.replace('"', '""'))

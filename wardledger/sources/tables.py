@@ -6,19 +6,20 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from wardledger.operators.calendar import assign_date_batch
 from wardledger.periods import BATCH_DAYS, Period
-from wardledger.sources.buckets import read_buckets
+from wardledger.sources.buckets import BUCKETED_TABLES, read_buckets
 from wardledger.sources.conditions import Condition, may_meet
+from wardledger.sources.control_totals import CONTROL, ControlTotals
 from wardledger.sources.database import Database
 from wardledger.sources.ranges import Between, in_ranges
 from wardledger.sources.schemas import SCHEMAS, MissingColumnsError, conform_columns, schema_of
-from wardledger.storage import Folder, materialize
+from wardledger.storage import Folder, materialize, release
 
 
 class Tables:
@@ -64,6 +65,15 @@ class Tables:
         """The database that these tables come straight from, if they do."""
         return self._source if isinstance(self._source, Database) else None
 
+    @property
+    def is_bucketed(self) -> bool:
+        """Whether these tables are a bucketed snapshot, whole or `narrowed`."""
+        return bool(self._bucket_parts)
+
+    @cached_property
+    def _bucket_parts(self) -> list[dict[str, DataFrame]]:
+        return read_buckets(Folder(self.spark, self._source)) if isinstance(self._source, str) else []
+
     @contextmanager
     def frozen(self) -> Iterator[Tables]:
         """These tables as they are now, however a database changes during the block. See `Database.frozen`."""
@@ -93,8 +103,8 @@ class Tables:
         In a bucketed snapshot it runs once on the ordinary encounters, whose rows then meet without a shuffle, and
         once on the few crowded ones.
         """
-        parts = read_buckets(Folder(self.spark, self._source)) if isinstance(self._source, str) else []
-        return reduce(DataFrame.unionByName, map(compute, [self.replacing(**part) for part in parts] or [self]))
+        parts = [self.replacing(**part) for part in self._bucket_parts]
+        return reduce(DataFrame.unionByName, map(compute, parts or [self]))
 
     def prefetch(self, *names: str) -> None:
         """Open several tables side by side, as listing their files is mostly waiting.
@@ -112,6 +122,8 @@ class Tables:
         """These tables with some swapped for given rows, such as the lines of one micro-batch."""
         tables = Tables(self.spark, self)
         tables._opened.update(frames)
+        if frames.keys().isdisjoint(BUCKETED_TABLES):
+            tables._bucket_parts = self._bucket_parts
         return tables
 
     def part(self, name: str, ranges: Sequence[Between]) -> DataFrame:
@@ -133,8 +145,13 @@ class Tables:
         return materialize(conform_columns(values, schema_of(name, columns)))
 
     def narrowed(self, ranges: Sequence[Between], *names: str) -> Tables:
-        """These tables with each named one swapped for its `part` in the ranges."""
-        return self.replacing(**{name: self.part(name, ranges) for name in names})
+        """These tables with each named one swapped for its `part` in the ranges. Buckets stay buckets."""
+        tables = self.replacing(**{name: self.part(name, ranges) for name in names})
+        tables._bucket_parts = [
+            {name: rows.where(in_ranges(ranges)) if name in names else rows for name, rows in part.items()}
+            for part in self._bucket_parts
+        ]
+        return tables
 
 
 # A folder of `<table>.parquet` exports, a database, DataFrames by table name, or opened tables.
@@ -174,12 +191,26 @@ def scan_date_batched(
     """Read a period of a table, with each row's batch, or just some `columns` of that.
 
     A database is asked for one batch at a time, all from one snapshot, and the rows are copied to the shared folder.
+    Without a snapshot, the copy is checked by `ControlTotals`. If it fails, the period is read again in slices by id,
+    between which a corrected time cannot move a row.
     """
+
+    def batched(rows: DataFrame, *more: Column) -> DataFrame:
+        return assign_date_batch(rows, date_column, period, batch_days).select(*columns, *more)
+
     with open_tables(spark, source).frozen() as tables:
-        if not tables.database:
-            return assign_date_batch(tables[name], date_column, period, batch_days).select(*columns)
-        rows = _declared(tables.database.read_batches(spark, name, date_column, period.batches(batch_days)), name)
-        return materialize(assign_date_batch(rows, date_column, period, batch_days).select(*columns))
+        if not (database := tables.database):
+            return batched(tables[name])
+        batches, days = period.batches(batch_days), Between(date_column, period.start, period.end)
+        totals = None if database.snapshot or len(batches) < 2 else ControlTotals(spark, database, name, days)
+        rows = _declared(database.read_batches(spark, name, date_column, batches), name)
+        if not totals:
+            return materialize(batched(rows))
+        copy = materialize(batched(rows, totals.column()))
+        if totals.agree_with(copy):
+            return copy.drop(CONTROL)
+        release(copy)
+        return materialize(batched(tables.read(name, [days])))
 
 
 def _declared(stored: DataFrame, name: str) -> DataFrame:
