@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_same_rows, shuffles_of
 from tests.sessions import session_settings
-from wardledger import open_tables
+from wardledger import Period, open_tables
 from wardledger.defaults import REPORTING_YEAR
 from wardledger.jobs.extracts import take_snapshot
 from wardledger.operators.skew import HOT_KEY_ROWS
-from wardledger.plans.payment import payment_report
+from wardledger.plans.payment import payment_report, selected_ids, stored_activity
+from wardledger.plans.revenue import revenue_report, service_ledger
 from wardledger.sources.buckets import BUCKETED_TABLES, read_buckets
 from wardledger.sql_texts import SqlTexts
 from wardledger.steps.matching import line_patients
@@ -56,6 +57,44 @@ def test_payments_are_the_same_and_ordinary_lines_are_summed_where_they_lie(spar
     assert partial_sums <= crowded["service_lines"].count()
 
 
+def test_without_a_filter_other_periods_lines_are_dropped_where_they_lie(spark, snapshot, monkeypatch):
+    tables, day = open_tables(spark, snapshot), date(2025, 12, 3)
+    ids = selected_ids(tables, Period(day, day))
+    monkeypatch.setattr("wardledger.plans.payment.materialize", lambda rows: rows)
+    with session_settings(spark, ACCOUNT_IS_HOT):
+        lines = stored_activity(tables, ids).service_lines
+        shuffled = sum(rows for columns, rows in shuffles_of(lines) if "total" in columns)
+    _, crowded = read_buckets(Folder(spark, snapshot))
+    assert shuffled == crowded["service_lines"].count()
+    assert len(lines.collect()) == tables.service_lines.join(ids, "encounter_id").count()
+
+
+def test_revenue_is_the_same_from_buckets(spark, exports, snapshot):
+    report = revenue_report(open_tables(spark, snapshot), REPORTING_YEAR)
+    assert assert_matches_sql(report, SqlTexts().statement("revenue_detail"), exports)
+
+
+def test_a_periods_ordinary_revenue_lines_meet_their_encounters_without_a_shuffle(spark, exports, snapshot):
+    march = Period(date(2025, 3, 1), date(2025, 3, 31))
+    admitted = f"admission_day BETWEEN '{march.start}' AND '{march.end}'"
+    with session_settings(spark, ACCOUNT_IS_HOT):
+        ledger = service_ledger(spark, snapshot, march)
+        assert assert_matches_sql(ledger, f"FROM ({SqlTexts().statement('service_ledger')}) WHERE {admitted}", exports)
+        shuffles = shuffles_of(ledger)
+    _, crowded = read_buckets(Folder(spark, snapshot))
+    for name, own, other in (("service_lines", "total", "patient_name"), ("encounters", "patient_name", "total")):
+        unjoined = [rows for columns, rows in shuffles if own in columns and not columns & {other, "_salt"}]
+        assert max(unjoined, default=0) <= crowded[name].count()
+
+
+def test_swapping_a_bucketed_table_gives_up_the_buckets(spark, snapshot):
+    tables = open_tables(spark, snapshot)
+    assert tables.replacing(charts=tables.charts.limit(0)).is_bucketed
+    without_lines = tables.replacing(service_lines=tables.service_lines.limit(0))
+    assert without_lines.by_encounter(lambda part: part.service_lines).isEmpty()
+    assert tables.narrowed([], "receptions").by_encounter(lambda part: part.receptions).isEmpty()
+
+
 def test_the_snapshot_reads_as_plain_tables_and_leaves_nothing_in_the_catalog(spark, exports, snapshot):
     ordinary, _ = read_buckets(Folder(spark, snapshot))
     for name in BUCKETED_TABLES:

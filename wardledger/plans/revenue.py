@@ -106,11 +106,7 @@ FULL_REPORT = RevenueOptions()
 BY_TREATING_DOCTOR = RevenueOptions(credit_treating_doctor=True)
 
 
-def _service_entries(tables: Tables, period: Period | None, options: RevenueOptions) -> DataFrame:
-    """Everything known per encounter, and per chart, is gathered first; the lines meet each once.
-
-    They meet their encounter last, so that the patient's texts pass through no other join.
-    """
+def _with_encounters(lines: DataFrame, tables: Tables, period: Period | None, options: RevenueOptions) -> DataFrame:
     encounters = filter_date_window(tables.encounters, "admitted_at", period)
     checkins = daily_counts(tables.receptions, "encounter_id", "received_at", "_checkins_by_day")
     encounters = encounters.join(broadcast_if_small(checkins), "encounter_id", "left")
@@ -118,7 +114,15 @@ def _service_entries(tables: Tables, period: Period | None, options: RevenueOpti
     if options.wants(["specialty"]):
         encounters = mark_specialties(encounters, tables.service_lines, options.specialty_rules, tables.encounters)
         per_encounter.append(classify_specialty(SERVICE_PRIORITY, options.specialty_rules).alias("specialty"))
+    return of_real_patients(lines, tables, encounters.select(*per_encounter))
+
 
+def _service_entries(tables: Tables, period: Period | None, options: RevenueOptions) -> DataFrame:
+    """Everything known per encounter, and per chart, is gathered first; the lines meet each once.
+
+    They meet their encounter last, so that the patient's texts pass through no other join. In a bucketed snapshot they
+    meet it first, while that still takes no shuffle.
+    """
     per_chart, performer = None, "performer_id"
     if options.wants(CREDIT_COLUMNS):
         per_chart = first_treatments(tables.treatments).select(
@@ -130,8 +134,13 @@ def _service_entries(tables: Tables, period: Period | None, options: RevenueOpti
         )
         performer = "treating_doctor_id" if options.credit_treating_doctor else performer
 
-    lines = allocate_discount(on_billed_charts(tables.service_lines.where(is_charged()), tables, per_chart), tables)
-    lines = of_real_patients(lines, tables, encounters.select(*per_encounter))
+    def billed(lines: DataFrame) -> DataFrame:
+        return allocate_discount(on_billed_charts(lines.where(is_charged()), tables, per_chart), tables)
+
+    if tables.is_bucketed:
+        lines = billed(tables.by_encounter(lambda part: _with_encounters(part.service_lines, part, period, options)))
+    else:
+        lines = _with_encounters(billed(tables.service_lines), tables, period, options)
     return lines.withColumn("checkins", count_on_day("_checkins_by_day", "performed_at")).withColumns(
         {
             "from_pharmacy": F.lit(False),
