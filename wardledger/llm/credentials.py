@@ -7,7 +7,9 @@ counted over the whole corpus. No credential is ever shuffled or stored, only it
 Everything here is made of built-in DataFrame functions.
 """
 
-from collections.abc import Callable
+import codecs
+import operator
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +24,7 @@ LIVE, EXAMPLE, PLACEHOLDER = "live", "example", "placeholder"
 # What people write where a credential would stand.
 _PLACEHOLDER_WORDS = "(?i)example|sample|dummy|placeholder|redacted|change_?me|your[_-]|password|x{5}|0{8}|123456"
 _FEWEST_DIFFERENT_CHARACTERS = 4
+_MARKER = "<SECRET>"
 
 
 @dataclass(frozen=True)
@@ -99,6 +102,30 @@ def find_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
     return joined.withColumn("secrets", F.coalesce(F.col(facts)["secrets"], F.array())).drop(key, facts)
 
 
+def mask_secrets(docs: DataFrame, ownership: Ownership = Ownership(), verdicts: Sequence[str] = (LIVE,)) -> DataFrame:
+    """Like `find_secrets`, and add `masked`: the text with <SECRET> for each secret that has one of the `verdicts`.
+
+    By default manuals so keep their examples. Secrets that overlap share one marker, and a null text becomes empty.
+    """
+    hidden = F.filter("secrets", lambda secret: secret.verdict.isin(*verdicts))
+    masked = let(hidden, lambda spans: F.when(F.size(spans) > 0, _masked(whole_text(), spans)).otherwise(whole_text()))
+    return find_secrets(docs, ownership).withColumn("masked", masked)
+
+
+def live_credentials(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFrame:
+    """What each owner should revoke: one row per `owner` and `digest` of a live value, never the value itself.
+
+    `repositories` counts that owner's which hold it, `first_repository` is the least of their names, and `owners` is
+    over 1 if others have it too. Repeated rows add nothing, and a corpus without live values gives no rows.
+    """
+    places = stored(_occurrences(docs, ownership).select("digest", "looks_live", "owner", "repository").distinct())
+    live = stored(_judged(_spread(places), ownership).where(F.col("verdict") == LIVE).select("digest", "owners"))
+    per_owner = join_parent(places, live, "digest", "inner").groupBy("owner", "digest", "owners")
+    listed = stored(per_owner.agg(F.count("*").alias("repositories"), F.min("repository").alias("first_repository")))
+    release(places, live)
+    return listed
+
+
 def count_owners(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFrame:
     """One row per different candidate value: its SHA-256 `digest`, its `repositories` and `owners`, and a `verdict`.
 
@@ -152,12 +179,31 @@ def _candidates(text: Column, number: int, kind: Kind) -> Column:
     return let(F.regexp_extract_all(text, F.lit(kind.pattern), 0), place)
 
 
-def _running_totals(values: Column, count: Column) -> Column:
+def _masked(text: Column, spans: Column) -> Column:
+    """Pieces are cut from UTF-32, where a position is found at once. In UTF-8 each cut would count from the start."""
+
+    def joined(wide: Column, covered: Column) -> Column:
+        def piece(start: Column, end: Column) -> Column:
+            # The decoder swallows a leading byte order mark, which must not be one of the text's own.
+            marked = F.concat(F.lit(codecs.BOM_UTF32_BE), F.substring(wide, 4 * start + 1, 4 * (end - start)))
+            return F.decode(marked, "UTF-32")
+
+        def up_to_marker(span: Column, at: Column) -> Column:
+            done = F.coalesce(F.get(covered, at - 1), F.lit(0))
+            return F.when(span.start >= done, F.concat(piece(done, span.start), F.lit(_MARKER)))
+
+        return F.concat(F.array_join(F.transform(spans, up_to_marker), ""), piece(F.array_max(covered), F.length(text)))
+
+    farthest_ends = _running_totals(spans["end"], F.size(spans), F.greatest)
+    return let(F.encode(text, "UTF-32"), lambda wide: let(farthest_ends, lambda covered: joined(wide, covered)))
+
+
+def _running_totals(values: Column, count: Column, add: Callable[[Column, Column], Column] = operator.add) -> Column:
     """Each pass doubles the reach of the sums. Appending them one by one would take time quadratic in their number."""
 
     def widen(sums: Column, level: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), level)
-        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+        return F.transform(sums, lambda own, at: add(own, F.coalesce(F.get(sums, at - reach), F.lit(0))))
 
     return F.aggregate(F.sequence(F.lit(0), F.length(F.bin(count)) - 1), values, widen)
 
