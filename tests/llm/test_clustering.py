@@ -11,7 +11,14 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
-from wardledger.llm.clustering import KMeans, choose_pivots, cluster_vectors, nearest_centroids, pivot_distances
+from wardledger.llm.clustering import (
+    KMeans,
+    assign_vectors,
+    choose_pivots,
+    cluster_vectors,
+    nearest_centroids,
+    pivot_distances,
+)
 from wardledger.llm.frames import read_table
 from wardledger.llm.queries import vector_clusters
 from wardledger.sources.literals import literal_rows
@@ -97,6 +104,23 @@ def test_distances_that_would_overflow_are_refused(spark):
         cluster_vectors(table(spark, [(1, [1e30]), (2, [-1e30])]), KMeans(dimensions=1))
 
 
+def test_later_vectors_join_their_nearest_stored_centroid(spark):
+    grid, how = np.random.default_rng(2).integers(-5, 5, (207, 3)), KMeans(dimensions=3, scale=1, pivots=2)
+    points, fixed = grid[7:], grid[:7]
+    centroids = literal_rows(spark, [*enumerate(fixed.tolist())][::-1], "cluster int, centroid array<long>")
+    vectors = table(spark, [*enumerate(points.astype(float).tolist()), (900, None), (901, [math.nan] * 3)])
+    expected = list(zip(range(len(points)), *all_distances(points, fixed)))
+    assert sorted(assign_vectors(vectors, centroids, how).collect()) == expected
+    assert assign_vectors(table(spark, []), centroids, how).collect() == []
+
+
+@pytest.mark.parametrize("rows", [[], [(1, [4])], [(0, [4, 4])], [(0, None)], [(0, [1]), (1, [2]), (2, [3])]])
+def test_centroids_of_other_settings_are_refused(spark, rows):
+    centroids = literal_rows(spark, rows, "cluster int, centroid array<long>")
+    with pytest.raises(ValueError, match="expected 1 to 2 centroids"):
+        assign_vectors(table(spark, [(1, [1.0])]), centroids, KMeans(clusters=2, dimensions=1))
+
+
 def test_the_report_on_sample_embeddings(spark, sf_dir):
     members, centroids = by_lloyd(read_table(spark, sf_dir, "embeddings")["vec_id", "embedding"].collect(), KMeans())
     inertias = Counter()

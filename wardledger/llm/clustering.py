@@ -66,10 +66,7 @@ def cluster_vectors(vectors: DataFrame, settings: KMeans = KMeans()) -> Clusteri
     rows each count and are each returned. With fewer vectors than clusters there are as many centroids as vectors, so
     an empty table gives two empty ones. Other columns are ignored.
     """
-    if min(settings.clusters, settings.pivots, settings.dimensions) < 1:
-        raise ValueError("clusters, pivots and dimensions must be positive")
-    usable = vectors.where((F.size("embedding") == settings.dimensions) & is_finite("embedding"))
-    points = usable.select(F.col("vec_id").cast("long"), quantized("embedding", settings.scale)).toDF("vec_id", "point")
+    points = _points(vectors, settings)
     centroids = _first_centroids(points, settings)
     pivots = choose_pivots(centroids, settings.pivots)
     table = _pivot_table(points, pivots)
@@ -85,6 +82,26 @@ def cluster_vectors(vectors: DataFrame, settings: KMeans = KMeans()) -> Clusteri
     return Clustering(members, stored(listed.join(totals, "cluster", "left").fillna(0)))
 
 
+def assign_vectors(vectors: DataFrame, centroids: DataFrame, settings: KMeans = KMeans()) -> DataFrame:
+    """The `members` rows of later vectors, for the unchanged `centroids` of a clustering with the same settings.
+
+    Vectors take part as in `cluster_vectors`, and an empty table gives no rows. Centroids that cannot come from such a
+    clustering, or none at all, are an error.
+    """
+    points = _points(vectors, settings)
+    listed = centroids.select("cluster", "centroid").orderBy("cluster").take(settings.clusters + 1)
+    shapes = [(number, settings.dimensions) for number in range(min(len(listed), settings.clusters))]
+    if not listed or [(number, len(centroid or ())) for number, centroid in listed] != shapes:
+        raise ValueError(f"expected 1 to {settings.clusters} centroids of {settings.dimensions} dimensions, from 0 on")
+    measure(points.select("point").union(centroids.select("centroid")))
+    fixed = np.array([centroid for _, centroid in listed], np.int64)
+    pivots = choose_pivots(fixed, settings.pivots)
+    table = _pivot_table(points, pivots)
+    members = _members(fixed, table, pivots)
+    release(table)
+    return members
+
+
 def choose_pivots(candidates: np.ndarray, count: int) -> np.ndarray:
     """Up to `count` candidates that lie far apart: each has the largest sum of distances to those before it."""
     chosen, remoteness = [], np.zeros(len(candidates))
@@ -129,6 +146,13 @@ def nearest_centroids(
     return Assignment(cluster, distance, measured)
 
 
+def _points(vectors: DataFrame, settings: KMeans) -> DataFrame:
+    if min(settings.clusters, settings.pivots, settings.dimensions) < 1:
+        raise ValueError("clusters, pivots and dimensions must be positive")
+    usable = vectors.where((F.size("embedding") == settings.dimensions) & is_finite("embedding"))
+    return usable.select(F.col("vec_id").cast("long"), quantized("embedding", settings.scale)).toDF("vec_id", "point")
+
+
 def _first_centroids(points: DataFrame, settings: KMeans) -> np.ndarray:
     """Only hashes below a cut-off are sorted, so that not every partition offers a full set of its own."""
     count, _, _ = measure(points)
