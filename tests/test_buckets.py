@@ -85,6 +85,13 @@ def test_a_periods_ordinary_revenue_lines_meet_their_encounters_without_a_shuffl
     for name, own, other in (("service_lines", "total", "patient_name"), ("encounters", "patient_name", "total")):
         unjoined = [rows for columns, rows in shuffles if own in columns and not columns & {other, "_salt"}]
         assert max(unjoined, default=0) <= crowded[name].count()
+    assert sum({"patient_amount", "patient_name"} <= columns for columns, _ in shuffles) == 1
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_lines_with_null_and_hot_charts_and_invoices_earn_the_same_from_buckets(spark, odd_folder, tmp_path):
+    ledger = service_ledger(spark, take_snapshot(spark, odd_folder, str(tmp_path), BUCKETS))
+    assert assert_matches_sql(ledger, SqlTexts().statement("service_ledger"), odd_folder)
 
 
 def test_swapping_a_bucketed_table_gives_up_the_buckets(spark, snapshot):

@@ -1,7 +1,7 @@
 """The ways in which reports attach one large table to another. All go through `join_parent`."""
 
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import reduce
 
@@ -30,6 +30,19 @@ def rows_with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
     return semi_join(near, keys, keys.columns).select(*stored.columns)
 
 
+def join_through_keys(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], describe: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Like `describe(rows)` for joins that read only `keys`, but wide rows are shuffled once instead of once per join.
+
+    The joins run on the different combinations of keys in the `stored` table behind the rows, nulls included.
+    """
+    combination = {"_digest": F.xxhash64(*keys), "_combination": F.struct(*keys)}
+    described = describe(stored.select(*keys).distinct()).withColumns(combination).drop(*keys)
+    rows, stored = rows.withColumns(combination), stored.withColumns(combination)
+    return join_parent(rows, described, list(combination), "inner", keys_from=stored).drop(*combination)
+
+
 def anti_join_window(rows: DataFrame, events: DataFrame, key: str, time: str, period: Period) -> DataFrame:
     """Keep the rows, one per key, that have no event on a day of the period."""
     return rows.join(filter_date_window(events, time, period).select(key).distinct(), key, "left_anti")

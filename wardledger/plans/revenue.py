@@ -18,7 +18,7 @@ from wardledger.functions import labels
 from wardledger.functions.dates import on_unset_day, to_day
 from wardledger.functions.money import is_charged
 from wardledger.operators.calendar import filter_date_window
-from wardledger.operators.joins import count_on_day, daily_counts
+from wardledger.operators.joins import count_on_day, daily_counts, join_through_keys
 from wardledger.operators.lookups import lookup_entry, lookup_roles, referrers
 from wardledger.operators.range_bounds import Bounds, range_bounds, repartition_by_bounds
 from wardledger.operators.skew import broadcast_if_small, fits_broadcast, has_hot_key
@@ -47,7 +47,13 @@ from wardledger.plans.pharmacy import (
     lines_of_bills,
     sale_columns,
 )
-from wardledger.plans.services import AMOUNT_COLUMNS, allocate_discount, of_real_patients, on_billed_charts
+from wardledger.plans.services import (
+    AMOUNT_COLUMNS,
+    deduct_discount,
+    of_real_patients,
+    on_billed_charts,
+    with_invoice_terms,
+)
 from wardledger.plans.staging import open_for_report
 from wardledger.plans.treatments import CREDIT_COLUMNS, CREDIT_IDS, CREDIT_NAMES, first_treatments, propagate_first
 from wardledger.rules import SPECIALTY_RULES, SpecialtyRules
@@ -121,7 +127,7 @@ def _service_entries(tables: Tables, period: Period | None, options: RevenueOpti
     """Everything known per encounter, and per chart, is gathered first; the lines meet each once.
 
     They meet their encounter last, so that the patient's texts pass through no other join. In a bucketed snapshot they
-    meet it first, while that still takes no shuffle.
+    meet it first, which takes no shuffle there, and then their chart and invoice together.
     """
     per_chart, performer = None, "performer_id"
     if options.wants(CREDIT_COLUMNS):
@@ -134,13 +140,16 @@ def _service_entries(tables: Tables, period: Period | None, options: RevenueOpti
         )
         performer = "treating_doctor_id" if options.credit_treating_doctor else performer
 
-    def billed(lines: DataFrame) -> DataFrame:
-        return allocate_discount(on_billed_charts(lines.where(is_charged()), tables, per_chart), tables)
+    def with_terms(lines: DataFrame) -> DataFrame:
+        return with_invoice_terms(on_billed_charts(lines, tables, per_chart), tables)
 
+    charged = tables.service_lines.where(is_charged())
     if tables.is_bucketed:
-        lines = billed(tables.by_encounter(lambda part: _with_encounters(part.service_lines, part, period, options)))
+        lines = tables.by_encounter(lambda part: _with_encounters(part.service_lines, part, period, options))
+        lines = join_through_keys(lines.where(is_charged()), charged, ("chart_id", "invoice_id"), with_terms)
+        lines = deduct_discount(lines)
     else:
-        lines = _with_encounters(billed(tables.service_lines), tables, period, options)
+        lines = _with_encounters(deduct_discount(with_terms(charged)), tables, period, options)
     return lines.withColumn("checkins", count_on_day("_checkins_by_day", "performed_at")).withColumns(
         {
             "from_pharmacy": F.lit(False),

@@ -74,17 +74,24 @@ def on_billed_charts(lines: DataFrame, tables: Tables, chart_details: DataFrame
     return lines.where(F.isnull("chart_excluded")).drop("chart_excluded")
 
 
+def with_invoice_terms(lines: DataFrame, tables: Tables) -> DataFrame:
+    """Add the `invoice_total` and `invoice_discount` of a valid invoice. Only those with a discount join."""
+    discounted = tables.invoices.where(is_valid_invoice() & (F.col("invoice_discount") != 0))
+    terms = with_known_size(discounted.select("invoice_id", "invoice_total", "invoice_discount"))
+    return join_parent(lines, terms, "invoice_id", keys_from=tables.service_lines)
+
+
 def with_discount_share(lines: DataFrame, tables: Tables) -> DataFrame:
     """Add `share`: the invoice's discount times the line's part of what the patient was invoiced.
 
-    It is 0 without a valid invoice or where the proportion is undefined. Only invoices that have a
-    discount take part in the join.
+    It is 0 without a valid invoice or where the proportion is undefined.
     """
-    discounted = tables.invoices.where(is_valid_invoice() & (F.col("invoice_discount") != 0))
-    terms = with_known_size(discounted.select("invoice_id", "invoice_total", "invoice_discount"))
+    return _with_share(with_invoice_terms(lines, tables))
+
+
+def _with_share(lines: DataFrame) -> DataFrame:
     share = ratio("patient_amount", "invoice_total") * F.col("invoice_discount").cast("double")
-    joined = join_parent(lines, terms, "invoice_id", keys_from=tables.service_lines)
-    return joined.withColumn("share", or_zero(share, "double")).drop("invoice_total", "invoice_discount")
+    return lines.withColumn("share", or_zero(share, "double")).drop("invoice_total", "invoice_discount")
 
 
 def service_amounts(lines: DataFrame) -> DataFrame:
@@ -94,9 +101,14 @@ def service_amounts(lines: DataFrame) -> DataFrame:
 
 def allocate_discount(lines: DataFrame, tables: Tables) -> DataFrame:
     """The `AMOUNT_COLUMNS` as doubles, with the discount `share` taken off revenue and self-pay."""
+    return deduct_discount(with_invoice_terms(lines, tables))
+
+
+def deduct_discount(lines: DataFrame) -> DataFrame:
+    """`allocate_discount` for lines that have their invoice's terms already."""
     amounts = {name: F.col(name).cast("double") for name in AMOUNT_COLUMNS}
     reduced = {name: amounts[name] - F.col("share") for name in ("revenue", "self_pay")}
-    return service_amounts(with_discount_share(lines, tables)).withColumns(amounts | reduced)
+    return service_amounts(_with_share(lines)).withColumns(amounts | reduced)
 
 
 def invoice_discount_allocation(spark: SparkSession, source: Source) -> DataFrame:
