@@ -2,23 +2,23 @@
 
 Both the positives of an anchor and the negatives of a positive are the best few rows in a window of scores. A
 threshold join finds those in the window's upper part, where it can prune most. The threshold is then lowered, for the
-windows that are not full yet, until it reaches their lower end. The result is exact.
+windows that are not full yet, until it reaches their lower end. The result is exact. Positives are looked for only
+in the blocks that hold the anchor's label.
 """
 
-import math
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from wardledger.llm.batches import offsets_of, ranges, ranks_in_runs
+from wardledger.llm.block_grid import BlockGrid, lanes_by
 from wardledger.llm.frames import stored
 from wardledger.llm.lattice import as_matrix, is_finite, measure, norm, quantized
 from wardledger.llm.prefix_index import Pairs, PrefixIndex, least_ratio
-from wardledger.operators.skew import shuffle_partitions
 from wardledger.sources.literals import literal_rows
 from wardledger.storage import release
 
@@ -61,7 +61,7 @@ def mine_hard_negatives(vectors: DataFrame, is_anchor: Column, mining: Mining =
     anchors, rows = stored(points.where("is_anchor").drop("is_anchor")), _contenders(points.drop("is_anchor"), mining)
     release(points)
     count, width, longest = measure(rows)
-    search = _Search(anchors, rows, math.ceil(count / mining.block_rows), width, mining)
+    search = _Search(anchors, rows, count, width, mining)
 
     unbounded = anchors.select(
         F.col("vec_id").alias("anchor_id"),
@@ -107,14 +107,11 @@ def _contenders(points: DataFrame, mining: Mining) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Search:
-    """Threshold joins of `anchors` with all `rows`, which are dealt into `row_blocks` by their ids.
-
-    Labels and vectors play no part in the dealing, so neither a common label nor a dense cluster crowds a task.
-    """
+    """Threshold joins of `anchors` with all `rows`, of which there are `count`."""
 
     anchors: DataFrame
     rows: DataFrame
-    row_blocks: int
+    count: int
     width: int
     mining: Mining
 
@@ -123,42 +120,30 @@ class _Search:
 
         What a join finds for a window is the beginning of its final answer, so the joins' results only need merging.
         """
+        block_rows = self.mining.block_rows
+        grid = BlockGrid(self.rows, lanes_by("label", self.count, block_rows) if same_label else F.lit(0), block_rows)
         found = [literal_rows(self.rows.sparkSession, [], f"{_FOUND}, rank int")]
         for remaining in reversed(range(self.mining.steps)):
-            anchors = windows.select("anchor_id").distinct().count()
-            if not anchors:
-                break
             threshold = F.expr(f"low + (high - low) DIV {self.mining.steps} * {remaining}")
-            found.append(stored(self._join(windows.withColumn("low", threshold), anchors, size, same_label)))
+            if not (cells := grid.cells(self._asking(windows.withColumn("low", threshold)))):
+                break
+            found.append(stored(_best(cells, self.width, size, same_label)))
             windows = windows.join(found[-1].where(F.col("rank") == size), ["anchor_id", "window"], "left_anti")
         merged = stored(reduce(DataFrame.union, found).distinct())
         release(*found)
         return merged
 
-    def _join(self, windows: DataFrame, anchors: int, size: int, same_label: bool) -> DataFrame:
-        """Each block of anchors meets each block of rows. An anchor is scored once for all its windows."""
-        width, row_blocks, anchor_blocks = self.width, self.row_blocks, math.ceil(anchors / self.mining.block_rows)
+    def _asking(self, windows: DataFrame) -> DataFrame:
+        """The anchors with their `windows`, so that each is scored once for all of them."""
         per_anchor = windows.groupBy(F.col("anchor_id").alias("vec_id"))
-        asked = per_anchor.agg(F.collect_list(F.struct("window", "low", "high")).alias("windows"))
-        asked = self.anchors.join(asked, "vec_id")
-        grid = _dealt(self.rows, ("row_block", row_blocks), ("anchor_block", anchor_blocks)).unionByName(
-            _dealt(asked, ("anchor_block", anchor_blocks), ("row_block", row_blocks)), allowMissingColumns=True
-        )
-        # The work is in the comparing, so the tasks must not be merged for being small in bytes.
-        tasks = min(row_blocks * anchor_blocks, shuffle_partitions(grid.sparkSession))
-        task = (F.col("anchor_block") * row_blocks + F.col("row_block")) % tasks
-        blocks = grid.withColumn("task", task.cast("int")).repartitionById(tasks, "task")
-        best = blocks.groupBy("task", "row_block", "anchor_block").applyInArrow(
-            lambda block: best_in_block(block, width, size, same_label), _FOUND
-        )
-        rank = F.row_number().over(Window.partitionBy("anchor_id", "window").orderBy(F.desc("score"), "vec_id"))
-        return best.withColumn("rank", rank).where(F.col("rank") <= size)
-
-
-def _dealt(rows: DataFrame, own: tuple[str, int], other: tuple[str, int]) -> DataFrame:
-    """Put each row in one block of its `own` side and copy it for each of the `other`. A side is a name and count."""
-    placed = rows.withColumn(own[0], F.pmod(F.xxhash64("vec_id"), F.lit(own[1])))
-    return placed.withColumn(other[0], F.explode(F.sequence(F.lit(0), F.lit(other[1] - 1).cast("long"))))
+        listed = per_anchor.agg(F.collect_list(F.struct("window", "low", "high")).alias("windows"))
+        return self.anchors.join(listed, "vec_id")
+
+
+def _best(cells: GroupedData, width: int, size: int, same_label: bool) -> DataFrame:
+    best = cells.applyInArrow(lambda block: best_in_block(block, width, size, same_label), _FOUND)
+    rank = F.row_number().over(Window.partitionBy("anchor_id", "window").orderBy(F.desc("score"), "vec_id"))
+    return best.withColumn("rank", rank).where(F.col("rank") <= size)
 
 
 def best_in_block(block: pa.Table, width: int, size: int, same_label: bool) -> pa.Table:
@@ -179,10 +164,12 @@ def best_in_block(block: pa.Table, width: int, size: int, same_label: bool) -> p
         ordered = pairs.where(np.lexsort((row_ids[pairs.row], -pairs.score, pairs.query)))
         return ordered.where(ranks_in_runs(ordered.query) < size)
 
-    best = [Pairs(*np.zeros((3, 0), np.int64))]
-    for pairs in index.search(queries, lowest, np.maximum.reduceat(highs, firsts)):
+    def is_eligible(pairs: Pairs) -> np.ndarray:
         of_wanted_label = (anchor_labels[pairs.query] == row_labels[pairs.row]) == same_label
-        anchor, row, score = pairs.where(of_wanted_label & (anchor_ids[pairs.query] != row_ids[pairs.row]))
+        return of_wanted_label & (anchor_ids[pairs.query] != row_ids[pairs.row])
+
+    best = [Pairs(*np.zeros((3, 0), np.int64))]
+    for anchor, row, score in index.search(queries, lowest, np.maximum.reduceat(highs, firsts), is_eligible):
         tried = Pairs(ranges(firsts[anchor], counts[anchor]), row.repeat(counts[anchor]), score.repeat(counts[anchor]))
         best.append(leading(tried.where((lows[tried.query] <= tried.score) & (tried.score <= highs[tried.query]))))
     window, row, score = leading(*best)

@@ -5,7 +5,7 @@ any query's threshold. Partial scores are accumulated over the posting lists. By
 norms of what remains of the two vectors bound the rest of a score, and only pairs within that bound are finished.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -48,11 +48,21 @@ class PrefixIndex:
             rows = (reachable & (indexed == dimensions)).nonzero()[0]
             self.segments.append(Segment(rows, self._vectors[rows, :dimensions].T))
 
-    def search(self, queries: np.ndarray, lowest: np.ndarray, highest: np.ndarray) -> Iterator[Pairs]:
-        """All pairs whose exact score is from the query's `lowest` to its `highest`, in batches of bounded size."""
+    def search(
+        self,
+        queries: np.ndarray,
+        lowest: np.ndarray,
+        highest: np.ndarray,
+        is_eligible: Callable[[Pairs], np.ndarray] | None = None,
+    ) -> Iterator[Pairs]:
+        """All pairs whose exact score is from the query's `lowest` to its `highest`, in batches of bounded size.
+
+        Candidates that fail `is_eligible` are left out before their scores are finished.
+        """
         candidates, queries = self.candidates(queries, lowest), queries[:, self._order]
         remaining = suffix_norms(queries)
         for pairs, done in candidates:
+            pairs = pairs.where(is_eligible(pairs)) if is_eligible else pairs
             while True:
                 margin = np.ceil(remaining[pairs.query, done] * self._remaining[pairs.row, done]).astype(np.int64)
                 may_reach = pairs.score + margin >= lowest[pairs.query]
