@@ -25,13 +25,17 @@ LIVE, EXAMPLE, PLACEHOLDER = "live", "example", "placeholder"
 _PLACEHOLDER_WORDS = "(?i)example|sample|dummy|placeholder|redacted|change_?me|your[_-]|password|x{5}|0{8}|123456"
 _FEWEST_DIFFERENT_CHARACTERS = 4
 _MARKER = "<SECRET>"
+# A key in the text form of RFC 7468. Inside a JSON or source string, its line breaks are escaped.
+_PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----([A-Za-z0-9+/=\s\\]{40,}+)-----END [A-Z ]{0,20}PRIVATE KEY-----"
+_LINE_WRAP = r"\s|\\++[rn]?"
 
 
 @dataclass(frozen=True)
 class Kind:
     """A kind of candidate: the leftmost matches of `pattern` that do not overlap, if it `accepts` their value.
 
-    The value is the match's `group`. A `certain` kind is reported wherever it occurs, any other only if it is live.
+    The value is the match's `group`, in a `spelling` that all its copies share. A `certain` kind is reported wherever
+    it occurs, any other only if it is live.
     """
 
     name: str
@@ -39,6 +43,7 @@ class Kind:
     group: int = 0
     accepts: Callable[[Column], Column] = F.isnotnull
     certain: bool = False
+    spelling: Callable[[Column], Column] = lambda value: value
 
 
 def _is_random(value: Column) -> Column:
@@ -59,6 +64,8 @@ KINDS = (
     Kind("hex", "[0-9a-f]{24,}", certain=True),
     Kind("url", r"://[^\s:/@]*+:([^\s/@<>{}$]{6,}+)@", group=1),
     Kind("bearer", "Bearer ++([A-Za-z0-9._~+/-]{16,}+=*)", group=1),
+    Kind("private_key", _PRIVATE_KEY, group=1, spelling=lambda value: F.regexp_replace(value, _LINE_WRAP, "")),
+    Kind("web_token", r"(?<![\w-])eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{16,}+"),
     Kind("opaque", "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{24,}+=*", accepts=_is_random),
 )
 
@@ -76,18 +83,19 @@ class Ownership:
     example_owners: int = 3
 
 
-def find_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFrame:
+def find_secrets(docs: DataFrame, ownership: Ownership = Ownership(), earlier: DataFrame | None = None) -> DataFrame:
     """Add `secrets`: the candidates in `text` that are of a certain kind or live, by start and then as in `KINDS`.
 
     Each has its `kind`, `start` and `end` (code points, end exclusive), the numbers of `repositories` and `owners` that
-    hold its value anywhere in the corpus, and the `verdict` of `count_owners`.
+    hold its value anywhere in the corpus, and the `verdict` of `count_owners`. If `docs` are only the latest crawl, pass
+    the `sightings` of the `earlier` ones: they are then judged as part of the whole, which is not read again.
 
     Texts of any length are read whole, and a null or empty one has no secrets. Repeated rows each get the same result
     and add nothing to the counts. An empty table stays empty. Other columns are carried along, except for `secrets`.
     """
     occurrences = stored(_occurrences(docs, ownership))
     # Most values occur once, and so need not take part in the join.
-    shared = stored(_spread(occurrences).where(F.col("repositories") > 1).drop("looks_live"))
+    shared = stored(_spread(_places(occurrences, earlier)).where(F.col("repositories") > 1).drop("looks_live"))
     counted = join_parent(occurrences, shared, "digest").fillna(1, ["repositories", "owners"])
     certain = [number for number, kind in enumerate(KINDS) if kind.certain]
     reported = _judged(counted, ownership).where(F.col("number").isin(certain) | (F.col("verdict") == LIVE))
@@ -102,14 +110,27 @@ def find_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
     return joined.withColumn("secrets", F.coalesce(F.col(facts)["secrets"], F.array())).drop(key, facts)
 
 
-def mask_secrets(docs: DataFrame, ownership: Ownership = Ownership(), verdicts: Sequence[str] = (LIVE,)) -> DataFrame:
+def mask_secrets(
+    docs: DataFrame,
+    ownership: Ownership = Ownership(),
+    verdicts: Sequence[str] = (LIVE,),
+    earlier: DataFrame | None = None,
+) -> DataFrame:
     """Like `find_secrets`, and add `masked`: the text with <SECRET> for each secret that has one of the `verdicts`.
 
     By default manuals so keep their examples. Secrets that overlap share one marker, and a null text becomes empty.
     """
     hidden = F.filter("secrets", lambda secret: secret.verdict.isin(*verdicts))
     masked = let(hidden, lambda spans: F.when(F.size(spans) > 0, _masked(whole_text(), spans)).otherwise(whole_text()))
-    return find_secrets(docs, ownership).withColumn("masked", masked)
+    return find_secrets(docs, ownership, earlier).withColumn("masked", masked)
+
+
+def sightings(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFrame:
+    """One row per `digest` of a candidate value, `owner` and `repository`, to keep for judging later crawls.
+
+    Those of several crawls can simply be appended to one table, where a repeated row counts once.
+    """
+    return _places(_occurrences(docs, ownership))
 
 
 def live_credentials(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFrame:
@@ -118,7 +139,7 @@ def live_credentials(docs: DataFrame, ownership: Ownership = Ownership()) -> Dat
     `repositories` counts that owner's which hold it, `first_repository` is the least of their names, and `owners` is
     over 1 if others have it too. Repeated rows add nothing, and a corpus without live values gives no rows.
     """
-    places = stored(_occurrences(docs, ownership).select("digest", "looks_live", "owner", "repository").distinct())
+    places = stored(sightings(docs, ownership))
     live = stored(_judged(_spread(places), ownership).where(F.col("verdict") == LIVE).select("digest", "owners"))
     per_owner = join_parent(places, live, "digest", "inner").groupBy("owner", "digest", "owners")
     listed = stored(per_owner.agg(F.count("*").alias("repositories"), F.min("repository").alias("first_repository")))
@@ -131,7 +152,7 @@ def count_owners(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
 
     A value that is widely copied is an `EXAMPLE`. Any other is `LIVE`, unless it reads as a `PLACEHOLDER`.
     """
-    return _judged(_spread(_occurrences(docs, ownership)), ownership).drop("looks_live")
+    return _judged(_spread(sightings(docs, ownership)), ownership).drop("looks_live")
 
 
 def _occurrences(docs: DataFrame, ownership: Ownership) -> DataFrame:
@@ -141,10 +162,15 @@ def _occurrences(docs: DataFrame, ownership: Ownership) -> DataFrame:
     return texts.toDF("key", "repository", "owner", "text").select("key", "repository", "owner", F.inline(candidates))
 
 
-def _spread(occurrences: DataFrame) -> DataFrame:
+def _places(occurrences: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    places = occurrences.select("digest", "looks_live", "owner", "repository")
+    return (places if earlier is None else places.union(earlier.select(places.columns))).distinct()
+
+
+def _spread(places: DataFrame) -> DataFrame:
     """Count in steps, so that the repositories and owners of a value that is everywhere never meet in one task."""
     value = "digest", "looks_live"
-    per_owner = occurrences.select(*value, "owner", "repository").distinct().groupBy(*value, "owner").count()
+    per_owner = places.groupBy(*value, "owner").count()
     return per_owner.groupBy(*value).agg(F.sum("count").alias("repositories"), F.count("*").alias("owners"))
 
 
@@ -168,7 +194,8 @@ def _candidates(text: Column, number: int, kind: Kind) -> Column:
             }
             return F.when(kind.accepts(value), F.struct(*(field.alias(name) for name, field in fields.items())))
 
-        return let(F.regexp_extract(match, kind.pattern, kind.group) if kind.group else match, with_value)
+        written = F.regexp_extract(match, kind.pattern, kind.group) if kind.group else match
+        return let(kind.spelling(written), with_value)
 
     def place(matches: Column) -> Column:
         gaps = F.slice(F.split(text, kind.pattern), 1, F.size(matches))
