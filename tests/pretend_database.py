@@ -152,6 +152,8 @@ class _Statement:
                     keys = relations[name].select(*database.keys[name].split(", ")).collect()
                     if len(set(keys)) < len(keys):
                         raise OSError(f"duplicate key in {name}")
+            case "MERGE INTO":
+                relations[name], added = self._merge(before, rest)
             case _:
                 raise NotImplementedError(self.sql)
         self.connection.changed.add(name)
@@ -160,5 +162,17 @@ class _Statement:
     def close(self) -> None:
         pass
 
+    def _merge(self, before: DataFrame, clauses: str) -> tuple[DataFrame, int]:
+        form = r"published USING \((.*)\) incoming ON (.*) WHEN MATCHED .* SET (.*) WHEN NOT .* \((.*)\) VALUES \((.*)\)"
+        source, condition, changes, columns, values = re.fullmatch(form, clauses).groups()
+        published, matches = before.alias("published"), F.expr(condition)
+        incoming = self.connection.database.kept(self._select(source)).alias("incoming")
+        cells = {name: f"published.`{name}`" for name in before.columns} | dict(re.findall(r"`(\w+)` = ([^,]+)", changes))
+        updated = published.join(incoming, matches).selectExpr(*cells.values()).toDF(*cells)
+        inserted = incoming.join(published, matches, "left_anti").selectExpr(*values.split(", "))
+        changed = updated.unionByName(inserted.toDF(*re.findall("`(.*?)`", columns)), allowMissingColumns=True)
+        after = published.join(incoming, matches, "left_anti").union(changed)
+        return self.connection.database.kept(after), changed.count()
+
     def _select(self, sql: str) -> DataFrame:
         return self.connection.database.select(sql, self.connection.relations.__getitem__)

@@ -1,5 +1,6 @@
 """Published tables get each load once, wholly or not at all, and keep their notes. Rows and faults are made up."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -47,7 +48,7 @@ def ids(spark, published) -> list:
 
 def write_notes(spark, published, database, **notes) -> None:
     annotated = published.read(spark).withColumns(notes)
-    if published is RELATION:
+    if isinstance(published, PublishedRelation):
         database.relations[RELATION.relation] = database.kept(annotated)
     else:
         TargetTable(spark, published.path).replace(annotated)
@@ -80,6 +81,34 @@ def test_notes_stay_in_place_on_append_and_outlive_overwrites(spark, target, pub
     assert published.totals(spark, ["id", "revenue"]) == (3, 3, None)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_with_keys_a_note_follows_its_row_unless_that_is_in_doubt(spark, target, published, database):
+    def refresh(*keys: int | None) -> list:
+        target.replace(lines(spark, *keys).withColumn("revenue", F.lit(9.0)))
+        assert deliver(target, published) == len(keys)
+        return published.read(spark).collect()
+
+    published = replace(published, note_keys=["id"])
+    target.append(lines(spark, 3, 4, 5, None))
+    deliver(target, published)
+    write_notes(spark, published, database, **{"Dr. note": F.expr("if(id = 5, NULL, concat_ws(' ', 'on', id))")})
+    noted_twice_or_unknown = [(1, None, "on 1"), (1, None, "on 1"), (None, None, "on")]
+    assert_same_rows(
+        refresh(1, 2, *[3] * 60, 6, None),
+        [(key, 9.0, None) for key in (1, *[3] * 60, 6, None)]
+        + [(2, 9.0, "on 2"), (3, None, "on 3"), (4, None, "on 4"), *noted_twice_or_unknown],
+    )
+    assert_same_rows(refresh(3, 4), [(2, None, "on 2"), (3, 9.0, "on 3"), (4, 9.0, "on 4"), *noted_twice_or_unknown])
+    assert not any("Dr. note" in sql for sql in database.statements if not sql.startswith("DELETE"))
+
+
+@pytest.mark.parametrize("keys", [["patient"], ["id", "revenue"]])
+def test_keys_must_be_some_of_the_reports_columns(spark, target, published, keys):
+    with pytest.raises(ValueError, match=keys[-1]):
+        deliver(target, replace(published, note_keys=keys))
+    assert published.received(spark) == []
+
+
 @pytest.mark.parametrize("replaces", [False, True])
 def test_a_delivery_that_fails_while_writing_changes_nothing(spark, target, published, replaces):
     deliver(target, published)
@@ -145,13 +174,13 @@ def test_rows_that_a_retried_task_staged_twice_arrive_once_and_missing_ones_are_
     assert deliver(target, RELATION) == 3 and ids(spark, RELATION) == [1, 1, 2]
 
 
-def test_of_two_runs_that_read_the_same_ledger_only_one_delivers(spark, target, database):
-    deliver(target, RELATION)
+def test_of_two_runs_that_read_the_same_ledger_only_one_delivers(spark, target, published):
+    deliver(target, published)
     delivery = Delivery(lines(spark, 3), {"next": 1}, replaces=False, received=1)
-    RELATION.receive(delivery)
-    with pytest.raises(OSError, match="duplicate key"):
-        RELATION.receive(delivery)
-    assert ids(spark, RELATION) == [1, 1, 2, 3]
+    published.receive(delivery)
+    with pytest.raises(OSError, match="duplicate key" if published is RELATION else "another run"):
+        published.receive(delivery)
+    assert ids(spark, published) == [1, 1, 2, 3]
 
 
 def test_a_relation_without_a_ledger_is_taken_over_and_then_sent_only_new_rows_in_batches(spark, target, database):
@@ -197,6 +226,20 @@ def test_the_daily_schedule_appends_each_days_visits(spark, hospital, database,
         assert describe_deliveries(spark, outcomes).collect() == [("custom_sql_report", "ok", 1, day.day, 0, None)]
 
 
+def test_settings_name_the_keys_of_notes_as_a_list_and_for_a_published_table(tmp_path):
+    (tmp_path / "reports.toml").write_text(
+        """
+        source_folder = "unused"
+        reports.patient_followup = { target = "a", copy_to = "b", note_keys = ["encounter_id"] }
+        reports.payment_approval = { target = "c", copy_to = "d", note_keys = "encounter_id" }
+        reports.revenue_detail = { target = "e", note_keys = ["encounter_id"] }
+        """
+    )
+    config = read_config(tmp_path / "reports.toml")
+    assert [job.copy_to for job in config.jobs] == [PublishedFolder("b", ("encounter_id",))]
+    assert config.skipped == ["payment_approval", "revenue_detail"]
+
+
 def test_settings_name_a_folder_or_a_relation_and_the_command_line_delivers(spark, database, tmp_path, capsys):
     (tmp_path / "day.sql").write_text("SELECT :period_end AS day")
     (tmp_path / "reports.toml").write_text(

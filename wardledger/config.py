@@ -3,6 +3,7 @@
 import logging
 import os
 import tomllib
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
@@ -68,12 +69,15 @@ def _job(
     report: str | None = None,
     sql_file: str | None = None,
     copy_to: str | dict | None = None,
+    note_keys: Sequence[str] = (),
     stage_to: str | None = None,
     batch_days: int = BATCH_DAYS,
     **options: object,
 ) -> ReportJob:
+    if note_keys and (isinstance(note_keys, str) or not copy_to):
+        raise ConfigError("note_keys is a list of columns, and needs copy_to")
     if copy_to:
-        options["copy_to"] = _published_table(copy_to, options.get("batch_rows", BATCH_ROWS))
+        options["copy_to"] = _published_table(copy_to, options.get("batch_rows", BATCH_ROWS), tuple(note_keys))
     if sql_file and stage_to:
         raise ConfigError("only the built-in reports can be staged")
     if sql_file:
@@ -84,12 +88,13 @@ def _job(
     return ReportJob(name, reports[report or name], stage=staging, **options)
 
 
-def _published_table(setting: str | dict, batch_rows: int) -> PublishedTable:
+def _published_table(setting: str | dict, batch_rows: int, note_keys: Sequence[str]) -> PublishedTable:
     if isinstance(setting, str):
-        return PublishedFolder(setting)
+        return PublishedFolder(setting, note_keys)
     names = {key: setting[key] for key in ("relation", "ledger") if key in setting}
     database = _database({key: value for key, value in setting.items() if key not in names})
-    return PublishedRelation(database, batch_rows=batch_rows if batch_rows > 0 else BATCH_ROWS, **names)
+    batch_rows = batch_rows if batch_rows > 0 else BATCH_ROWS
+    return PublishedRelation(database, batch_rows=batch_rows, note_keys=note_keys, **names)
 
 
 def _database(settings: dict) -> Database:

@@ -5,24 +5,25 @@ rows and its ledger entries appear together or not at all. So a failed delivery
 the next, and one that is repeated adds nothing.
 
 Columns that the target lacks are notes. An append leaves the published rows alone. An overwrite removes them, except
-that a row with a note stays, with the report's columns set to null.
+that a row with a note stays, with the report's columns set to null. With `note_keys`, notes stay beside their rows
+instead, as `sinks.notes` describes.
 """
 
-import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
-from functools import reduce
 from typing import NamedTuple, Protocol
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardledger.sinks.notes import carry_notes, has_note, lacks_note, merge_statement, refreshed_columns
 from wardledger.sinks.spreadsheet import BATCH_ROWS
 from wardledger.sinks.target import LoadId, TargetTable
 from wardledger.sources.database import Database, quoted
 from wardledger.sources.transactions import Transaction
+from wardledger.storage import intermediate_scope
 
 _LEDGER_COLUMNS = (
     "published_table VARCHAR(255) NOT NULL, receipt_no INTEGER NOT NULL, load_name VARCHAR(64) NOT NULL, "
@@ -82,6 +83,7 @@ class PublishedFolder:
     """A `TargetTable` of its own at `path`, whose manifest is the ledger."""
 
     path: str
+    note_keys: Sequence[str] = ()
 
     def received(self, spark: SparkSession) -> list[str]:
         return [name for delivery in TargetTable(spark, self.path).applied() for name in delivery.name.split()]
@@ -89,10 +91,12 @@ class PublishedFolder:
     def receive(self, delivery: Delivery) -> None:
         rows, table = delivery.rows, TargetTable(delivery.rows.sparkSession, self.path)
         receipt = LoadId(" ".join(delivery.loads), table.version() + 1)
+        if len(self.received(table.spark)) != delivery.received:
+            raise FileExistsError(f"another run has delivered to {self.path} meanwhile")
         stored = table.read() if table.exists() else rows
         if delivery.replaces:
-            notes = stored.where(_has_note(stored, rows.columns)).drop(*rows.columns)
-            table.replace(rows.unionByName(notes, allowMissingColumns=True), receipt)
+            with intermediate_scope():
+                table.replace(carry_notes(rows, stored, self.note_keys), receipt)
         else:
             table.append(stored.limit(0).unionByName(rows, allowMissingColumns=True), receipt)
 
@@ -102,7 +106,7 @@ class PublishedFolder:
     def totals(self, spark: SparkSession, report_columns: Sequence[str]) -> Totals:
         rows = self.read(spark)
         sums = [F.sum(_REVENUE)] if _REVENUE in rows.columns else []
-        return Totals(*rows.agg(F.count("*"), F.count_if(_has_note(rows, report_columns)), *sums).first())
+        return Totals(*rows.agg(F.count("*"), F.count_if(has_note(rows, report_columns)), *sums).first())
 
 
 @dataclass(frozen=True)
@@ -110,13 +114,15 @@ class PublishedRelation:
     """A table in a database, which is created if need be and otherwise keeps its types, indexes and grants.
 
     The executors fill a staging table, `batch_rows` per statement, and one transaction then moves its rows over. Both
-    that table and the `ledger`, which relations can share, are in the relation's schema.
+    that table and the `ledger`, which relations can share, are in the relation's schema. `note_keys` need a database
+    that has `MERGE`, such as PostgreSQL 15.
     """
 
     database: Database
     relation: str
     batch_rows: int = BATCH_ROWS
     ledger: str = "report_deliveries"
+    note_keys: Sequence[str] = ()
 
     def received(self, spark: SparkSession) -> list[str]:
         ledger = self._beside(self.ledger)
@@ -147,7 +153,7 @@ class PublishedRelation:
 
     def totals(self, spark: SparkSession, report_columns: Sequence[str]) -> Totals:
         rows = self.read(spark)
-        noted = f"CASE WHEN NOT ({_lacks(rows.drop(*report_columns).columns)}) THEN 1 END"
+        noted = f"CASE WHEN NOT ({lacks_note(rows.drop(*report_columns).columns)}) THEN 1 END"
         sums = [f"SUM({quoted(_REVENUE)}) AS revenue"] if _REVENUE in rows.columns else []
         figures = ", ".join(["COUNT(*) AS row_count", f"COUNT({noted}) AS note_count", *sums])
         return Totals(*self.database.read_relation(spark, f"(SELECT {figures} FROM {self.relation}) totals").first())
@@ -159,9 +165,9 @@ class PublishedRelation:
             session.execute(f"{entry} VALUES (?, ?, ?, ?)", self.relation, number, *load)
 
     def _clear(self, session: Transaction, columns: list[str], notes: list[str]) -> None:
-        session.execute(f"DELETE FROM {self.relation} WHERE {_lacks(notes)}")
+        blanks = ", ".join(f"{quoted(column)} = NULL" for column in refreshed_columns(columns, self.note_keys))
+        session.execute(f"DELETE FROM {self.relation} WHERE {lacks_note(notes)}")
         if notes:
-            blanks = ", ".join(f"{quoted(column)} = NULL" for column in columns)
             session.execute(f"UPDATE {self.relation} SET {blanks}")
 
     def _move_over(self, session: Transaction, staging: str, delivery: Delivery) -> None:
@@ -169,21 +175,13 @@ class PublishedRelation:
         expected, columns = sum(delivery.loads.values()), ", ".join(map(quoted, delivery.rows.columns))
         [staged] = session.texts(f"SELECT COUNT(*) FROM {staging}")
         source = staging if int(staged) == expected else f"(SELECT DISTINCT * FROM {staging}) once_each"
-        moved = session.execute(f"INSERT INTO {self.relation} ({columns}) SELECT {columns} FROM {source}")
+        if delivery.replaces and self.note_keys:
+            moved = session.execute(merge_statement(self.relation, source, delivery.rows.columns, self.note_keys))
+        else:
+            moved = session.execute(f"INSERT INTO {self.relation} ({columns}) SELECT {columns} FROM {source}")
         if moved != expected:
             raise OSError(f"{moved} rows instead of {expected} arrived for {self.relation}")
 
     def _beside(self, name: str) -> str:
         schema, dot, _ = self.relation.rpartition(".")
         return f"{schema}{dot}{name}"
-
-
-def _has_note(published: DataFrame, report_columns: Sequence[str]) -> Column:
-    """Whether a published row has a value in any column but the report's."""
-    notes = ("`{}`".format(name.replace("`", "``")) for name in published.drop(*report_columns).columns)
-    return reduce(operator.or_, map(F.isnotnull, notes), F.lit(False))
-
-
-def _lacks(notes: Sequence[str]) -> str:
-    """The opposite of `_has_note`, in a database's SQL."""
-    return " AND ".join(f"{quoted(note)} IS NULL" for note in notes) or "1 = 1"
