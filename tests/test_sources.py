@@ -135,6 +135,28 @@ def test_the_tables_of_a_snapshot_are_all_of_the_same_moment(spark, hospital, mo
     assert [connection.is_open for connection in database.connections] == [False]
 
 
+def test_without_a_snapshot_what_is_registered_during_the_read_is_in_no_table(spark, hospital, monkeypatch, tmp_path):
+    def registered(*keys: int) -> dict[str, DataFrame]:
+        return hospital(
+            encounters=[{"encounter_id": key} for key in keys],
+            service_lines=[{"encounter_id": key} for key in (None, *keys)],
+            receptions=[{"encounter_id": 99}],
+            pharmacy_bills=[{"bill_id": key, "encounter_id": key} for key in keys],
+            pharmacy_lines=[{"bill_id": key} for key in keys[1:]],
+        )
+
+    def admit_once_encounters_are_read(request: str) -> None:
+        if database.asked:
+            database.relations |= later
+
+    earlier, later = registered(1), registered(1, 2)
+    database = PretendDatabase(spark, monkeypatch, earlier)
+    database.before = admit_once_encounters_are_read
+    snapshot = open_tables(spark, take_snapshot(spark, Database("jdbc:made-up"), str(tmp_path)))
+    for name in ("encounters", "service_lines", "receptions", "pharmacy_bills", "pharmacy_lines"):
+        assert_same_rows(snapshot[name].collect(), earlier[name].collect())
+
+
 def test_a_snapshot_is_taken_up_before_the_users_own_first_statement(spark, hospital, monkeypatch):
     asked = pretend_database(spark, monkeypatch, hospital())
     scan_table(spark, Database(POSTGRES, {"sessionInitStatement": "SET search_path = clinic"}), "exams")

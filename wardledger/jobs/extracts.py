@@ -33,7 +33,8 @@ def take_snapshot(spark: SparkSession, source: Source, root: str, buckets: int |
     It can serve as a source. With a number of `buckets` it is laid out for `Tables.by_encounter`: the service lines
     are shuffled once now, instead of by every query that brings them to their encounters.
     """
-    with new_edition(spark, root) as edition, intermediate_scope(), open_tables(spark, source).frozen() as tables:
+    with new_edition(spark, root) as edition, intermediate_scope(), open_tables(spark, source).frozen() as frozen:
+        tables = frozen.up_to_now(SCHEMAS)
         for name in SCHEMAS:
             if not buckets or name not in BUCKETED_TABLES:
                 tables.read(name).write.parquet(f"{edition.draft}/{name}.parquet")

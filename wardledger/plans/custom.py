@@ -30,8 +30,10 @@ def sql_report(tables: Tables, period: Period, sql: str) -> DataFrame:
     period's rows are narrowed by the comments of `sources.scope`. Store the result within `Tables.frozen` to have all
     of it from one snapshot of a database.
     """
+    named = SCHEMAS.keys() & set(re.findall(r"\w+", sql.lower()))
+    tables = tables.up_to_now(named)
     views = scoped_views(tables, read_scope(sql, period))
-    for name in SCHEMAS.keys() & set(re.findall(r"\w+", sql.lower())) - views.keys():
+    for name in named - views.keys():
         views[name] = tables.view(name)
     with _VIEW_NAMES, ExitStack() as registered:
         for name, rows in views.items():

@@ -19,7 +19,8 @@ class Staging:
     """The `stage` of a `ReportJob`: each run writes what the report needs as a new edition under `root`.
 
     Without a `root` only a database is staged, and its extract is not kept beyond the application. Files are read
-    where they are. All of an extract comes from one snapshot of the database, which is given up when it is written.
+    where they are. All of an extract comes from one snapshot of the database, which is given up when it is written,
+    or else from below one set of high-water marks.
     """
 
     needs: Needs
@@ -31,7 +32,8 @@ class Staging:
             return source
         root = self.root or scratch_folder(source.spark)
         with new_edition(source.spark, root) as edition, intermediate_scope(), source.frozen() as frozen:
-            self.needs.stage(Extract(frozen, self.needs.columns, period, self.batch_days, edition.draft))
+            marked = frozen.up_to_now(self.needs.columns)
+            self.needs.stage(Extract(marked, self.needs.columns, period, self.batch_days, edition.draft))
         return open_extract(source.spark, edition.path, self.needs.columns)
 
     def row_counts(self, spark: SparkSession) -> DataFrame:

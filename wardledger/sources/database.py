@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field, replace
 from datetime import date, datetime, timedelta
@@ -21,6 +21,8 @@ _INSTANT = "{{ts '{}'}}"
 _LAST_PLACEHOLDER = datetime.combine(max(PLACEHOLDER_DAYS), datetime.max.time())
 # One standing account can hold much of these tables, so they are divided by a time instead of their leading id.
 _DIVIDED_BY_TIME = {"service_lines": "performed_at", "receptions": "received_at", "appointments": "created_at"}
+# Ids that are issued in sequence and that a row keeps for good. A table is marked by the first of them that it has.
+_LASTING_IDS = ("bill_id", "encounter_id")
 
 # How PostgreSQL lets several connections share what one of them sees.
 _SHARES_SNAPSHOTS = "jdbc:postgresql:"
@@ -48,6 +50,8 @@ class Database:
     share_snapshot: bool = True
     # The name of the snapshot that all requests read; see `frozen`.
     snapshot: str | None = None
+    # The highest lasting id that is read of each table; see `marked`.
+    marks: Mapping[str, int] = field(default_factory=dict)
 
     def __post_init__(self):
         if min(self.rows_per_request, self.connections) < 1:
@@ -68,6 +72,22 @@ class Database:
             [snapshot] = session.texts(_EXPORT_SNAPSHOT)
             yield replace(self, snapshot=snapshot)
 
+    def marked(self, spark: SparkSession, tables: Iterable[str]) -> Database:
+        """This database without the encounters and bills that it registers from now on. A snapshot needs no marks.
+
+        One statement finds the highest id in each of the tables. An admission or sale during a long read is so left
+        out of all of them, instead of showing in just those that are read after it. Changes to older ones still show.
+        """
+        names = sorted(name for name in tables if _lasting_id(name) and name not in self.marks)
+        if self.snapshot or not names:
+            return self
+        highest = " UNION ALL ".join(
+            f"SELECT {at} AS place, MAX({self._quoted(name, _lasting_id(name))}) AS highest FROM {self._relation(name)}"
+            for at, name in enumerate(names)
+        )
+        found = self.read_relation(spark, f"({highest}) marks").collect()
+        return replace(self, marks={**self.marks, **{names[int(at)]: int(mark or NO_ID) for at, mark in found}})
+
     def transaction(self, spark: SparkSession) -> AbstractContextManager[Transaction]:
         return transaction(spark, self.url, self.properties)
 
@@ -104,7 +124,8 @@ class Database:
     def daily_totals(self, spark: SparkSession, table: str, days: Between, highest_id: int) -> DataFrame:
         """Each day with its number of rows and the sum of their leading ids, in one request. Higher ids are skipped."""
         key, day = self._id_or_zero(table), f"CAST({self._quoted(table, days.column)} AS DATE)"
-        rows = f"{self._relation(table)} WHERE {self._test(table, days)} AND ({key} IS NULL OR {key} <= {highest_id})"
+        wanted = f"{self._test(table, days)} AND ({key} IS NULL OR {key} <= {highest_id})"
+        rows = f"{self._relation(table)} WHERE {self._below_mark(table, wanted)}"
         totals = f"{day} AS on_day, COUNT(*) AS row_count, CAST(SUM({key}) AS DECIMAL(28)) AS id_sum"
         return self.read_relation(spark, f"(SELECT {totals} FROM {rows} GROUP BY {day}) totals")
 
@@ -184,10 +205,17 @@ class Database:
         return {highest - (highest - lowest) * step // self.connections for step in range(1, self.connections)}
 
     def _fetch(self, spark: SparkSession, table: str, predicates: list[str]) -> DataFrame:
+        predicates = [self._below_mark(table, predicate) for predicate in predicates]
         rows = spark.read.jdbc(self.url, self._relation(table), predicates=predicates, properties=self._options())
         declared = {stored: name for name, stored in self.columns.get(table, {}).items()}
         return rows.toDF(*(declared.get(name, name) for name in rows.columns)).coalesce(self.connections)
 
+    def _below_mark(self, table: str, wanted: str) -> str:
+        if table not in self.marks:
+            return wanted
+        key = self._quoted(table, _lasting_id(table))
+        return f"({wanted}) AND ({key} IS NULL OR {key} <= {self.marks[table]})"
+
     def _relation(self, table: str) -> str:
         return self.relations.get(table, table)
 
@@ -212,6 +240,10 @@ def quoted(column: str) -> str:
     return '"{}"'.format(column.replace('"', '""'))
 
 
+def _lasting_id(table: str) -> str | None:
+    return next((column for column in _LASTING_IDS if column in SCHEMAS[table].names), None)
+
+
 def _literal(value: int | date) -> str:
     if isinstance(value, date):
         return _INSTANT.format(value if isinstance(value, datetime) else f"{value} 00:00:00")

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,6 +47,8 @@ class Tables:
         self._source = source
         self._in_database = source._in_database if isinstance(source, Tables) else isinstance(source, Database)
         self._opened: dict[str, DataFrame] = {}
+        # Whether these are the ordinary encounters of `by_encounter`, which a join by their id alone does not shuffle.
+        self.in_buckets = isinstance(source, Tables) and source.in_buckets
         # Copies must last as long as these tables, not just for the scope in which they are first used.
         self._origin = copy_context()
 
@@ -83,6 +85,11 @@ class Tables:
         with self.database.frozen(self.spark) as database:
             yield self if database is self.database else Tables(self.spark, database)
 
+    def up_to_now(self, names: Iterable[str]) -> Tables:
+        """These tables without what a database registers in the named ones from now on. See `Database.marked`."""
+        database = self.database and self.database.marked(self.spark, names)
+        return self if database is self.database else Tables(self.spark, database)
+
     def view(self, name: str) -> DataFrame:
         """A table of which nothing is copied ahead, so that a query's own filters and columns reach a database."""
         if name in self._opened or not self._in_database:
@@ -98,13 +105,16 @@ class Tables:
         return self[name] if wanted is None else self[name].where(may_meet(wanted))
 
     def by_encounter(self, compute: Callable[[Tables], DataFrame]) -> DataFrame:
-        """Apply a computation in which each encounter, with its service lines and receptions, stands alone.
+        """Apply a computation in which each encounter, with its service lines, receptions and bills, stands alone.
 
         In a bucketed snapshot it runs once on the ordinary encounters, whose rows then meet without a shuffle, and
         once on the few crowded ones.
         """
-        parts = [self.replacing(**part) for part in self._bucket_parts]
-        return reduce(DataFrame.unionByName, map(compute, parts or [self]))
+        if not self.is_bucketed:
+            return compute(self)
+        ordinary, crowded = (self.replacing(**part) for part in self._bucket_parts)
+        ordinary.in_buckets = True
+        return compute(ordinary).unionByName(compute(crowded))
 
     def prefetch(self, *names: str) -> None:
         """Open several tables side by side, as listing their files is mostly waiting.
