@@ -12,7 +12,7 @@ from wardledger.defaults import REPORTING_YEAR
 from wardledger.jobs.extracts import take_snapshot
 from wardledger.operators.skew import HOT_KEY_ROWS
 from wardledger.plans.payment import payment_report, selected_ids, stored_activity
-from wardledger.plans.revenue import revenue_report, service_ledger
+from wardledger.plans.revenue import pharmacy_ledger, revenue_report, service_ledger
 from wardledger.sources.buckets import BUCKETED_TABLES, read_buckets
 from wardledger.sql_texts import SqlTexts
 from wardledger.steps.matching import line_patients
@@ -62,10 +62,12 @@ def test_without_a_filter_other_periods_lines_are_dropped_where_they_lie(spark,
     ids = selected_ids(tables, Period(day, day))
     monkeypatch.setattr("wardledger.plans.payment.materialize", lambda rows: rows)
     with session_settings(spark, ACCOUNT_IS_HOT):
-        lines = stored_activity(tables, ids).service_lines
+        activity = stored_activity(tables, ids)
+        lines = activity.service_lines
         shuffled = sum(rows for columns, rows in shuffles_of(lines) if "total" in columns)
+        shuffled_bills = sum(rows for columns, rows in shuffles_of(activity.pharmacy_bills) if "bill_id" in columns)
     _, crowded = read_buckets(Folder(spark, snapshot))
-    assert shuffled == crowded["service_lines"].count()
+    assert (shuffled, shuffled_bills) == (crowded["service_lines"].count(), crowded["pharmacy_bills"].count())
     assert len(lines.collect()) == tables.service_lines.join(ids, "encounter_id").count()
 
 
@@ -88,10 +90,26 @@ def test_a_periods_ordinary_revenue_lines_meet_their_encounters_without_a_shuffl
     assert sum({"patient_amount", "patient_name"} <= columns for columns, _ in shuffles) == 1
 
 
+def test_ordinary_bills_meet_their_encounters_checkins_and_specialties_without_a_shuffle(spark, exports, snapshot):
+    with session_settings(spark, ACCOUNT_IS_HOT):
+        ledger = pharmacy_ledger(spark, snapshot)
+        assert assert_matches_sql(ledger, SqlTexts().statement("pharmacy_ledger"), exports)
+        shuffles = shuffles_of(ledger)
+    ordinary, crowded = (part["pharmacy_bills"] for part in read_buckets(Folder(spark, snapshot)))
+    assert ordinary.where("encounter_id = 0").isEmpty()
+    assert max(rows for columns, rows in shuffles if "cashed_at" in columns) <= crowded.count() < ordinary.count() / 2
+
+
 @pytest.mark.usefixtures("as_if_large")
-def test_lines_with_null_and_hot_charts_and_invoices_earn_the_same_from_buckets(spark, odd_folder, tmp_path):
-    ledger = service_ledger(spark, take_snapshot(spark, odd_folder, str(tmp_path), BUCKETS))
-    assert assert_matches_sql(ledger, SqlTexts().statement("service_ledger"), odd_folder)
+def test_lines_and_bills_with_null_and_hot_references_earn_the_same_from_buckets(spark, odd_folder, tmp_path):
+    bucketed = take_snapshot(spark, odd_folder, str(tmp_path), BUCKETS)
+    for ledger in (service_ledger, pharmacy_ledger):
+        assert assert_matches_sql(ledger(spark, bucketed), SqlTexts().statement(ledger.__name__), odd_folder)
+
+
+def test_a_snapshot_with_fewer_bucketed_tables_is_read_as_plain(spark, tmp_path):
+    (tmp_path / "_buckets.json").write_text('{"buckets": 4}')
+    assert not open_tables(spark, str(tmp_path)).is_bucketed
 
 
 def test_swapping_a_bucketed_table_gives_up_the_buckets(spark, snapshot):

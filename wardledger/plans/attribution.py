@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.functions.text import fill_default
-from wardledger.operators.joins import join_effective_dated, join_same_day
+from wardledger.operators.joins import count_on_day, daily_counts, join_effective_dated, join_same_day
 from wardledger.operators.lookups import lookup_referral
-from wardledger.operators.skew import has_hot_key, repeat_rows
+from wardledger.operators.skew import has_hot_key, join_parent, repeat_rows
 from wardledger.sources.tables import Tables
 
 # What both the revenue and the payment report read.
@@ -33,6 +33,10 @@ OWNER_KEYS = ("referrer_code", "referrer_group")
 
 def count_checkins(rows: DataFrame, tables: Tables, time: str, keys_from: DataFrame) -> DataFrame:
     """Add `checkins`: the encounter's number of receptions on the day of `time`."""
+    if tables.in_buckets:
+        by_day = daily_counts(tables.receptions, "encounter_id", "received_at", "checkins")
+        joined = join_parent(rows, by_day, "encounter_id", keys_from=keys_from)
+        return joined.withColumn("checkins", count_on_day("checkins", time))
     return join_same_day(rows, tables.receptions, "encounter_id", time, "received_at", "checkins", keys_from)
 
 

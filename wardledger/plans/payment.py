@@ -100,23 +100,23 @@ def selected_activity(tables: Tables, keep: Prefilter) -> Tables:
     Pending encounters are of any age, so no ranges of ids would single them out. Another encounter that slips
     through does so in all four tables, and is then dropped by its approval day.
     """
-    kept = {name: keep(tables[name], "encounter_id") for name in BUCKETED_TABLES}
-    return tables.replacing(**kept, pharmacy_bills=keep(tables.pharmacy_bills, _account()))
+    keys = dict.fromkeys(BUCKETED_TABLES, "encounter_id") | {"pharmacy_bills": _account()}
+    return tables.replacing(**{name: keep(tables[name], key) for name, key in keys.items()})
 
 
 def stored_activity(tables: Tables, ids: DataFrame) -> Tables:
     """Cut the tables by joins, where the `selected_ids` are too many for a filter, and store the report's columns.
 
-    History then passes one shuffle instead of each of the report's. From a bucketed snapshot, only its bills do.
+    History then passes one shuffle instead of each of the report's. From a bucketed snapshot, only crowded ids do.
     """
     columns = REPORT_NEEDS["payment_approval"].columns
 
     def selected(name: str, part: Tables) -> DataFrame:
         return join_parent(part[name].select(columns[name]), ids, "encounter_id", "left_semi")
 
-    bills = tables.pharmacy_bills.select(*columns["pharmacy_bills"], _account().alias("account"))
+    without_encounter = tables.pharmacy_bills.where(F.isnull("encounter_id")).select(columns["pharmacy_bills"])
     kept = {name: tables.by_encounter(partial(selected, name)) for name in BUCKETED_TABLES}
-    kept["pharmacy_bills"] = join_parent(bills, ids.toDF("account"), "account", "left_semi").drop("account")
+    kept["pharmacy_bills"] = kept["pharmacy_bills"].unionByName(without_encounter)
     return tables.replacing(**{name: materialize(rows) for name, rows in kept.items()})
 
 
@@ -229,8 +229,11 @@ def payment_report(
     def services_of(part: Tables) -> DataFrame:
         return _service_totals(selected_activity(part, keep), period, specialty_rules)
 
+    def bills_of(part: Tables) -> DataFrame:
+        return _described_bills(selected_activity(part, keep), period, specialty_rules)
+
     def sales() -> DataFrame:
-        return _pharmacy_totals(tables, _described_bills(selected_activity(tables, keep), period, specialty_rules))
+        return _pharmacy_totals(tables, tables.by_encounter(bills_of))
 
     services, pharmacy = side_by_side(tables.spark, lambda: tables.by_encounter(services_of), sales)
     entries = weigh_by_checkins(services.unionByName(pharmacy), _AMOUNTS)

@@ -21,7 +21,7 @@ from wardledger.operators.calendar import filter_date_window
 from wardledger.operators.joins import count_on_day, daily_counts, join_through_keys
 from wardledger.operators.lookups import lookup_entry, lookup_roles, referrers
 from wardledger.operators.range_bounds import Bounds, range_bounds, repartition_by_bounds
-from wardledger.operators.skew import broadcast_if_small, fits_broadcast, has_hot_key
+from wardledger.operators.skew import broadcast_if_small, fits_broadcast, has_hot_key, join_parent
 from wardledger.periods import Period
 from wardledger.plans.attribution import (
     LEDGER_TABLES,
@@ -175,9 +175,10 @@ def _with_service_groups(lines: DataFrame, lookups: DataFrame) -> DataFrame:
     return lines.withColumns(subgroups | {"group_code": F.coalesce(drug, "group_code")})
 
 
-def _pharmacy_entries(tables: Tables, period: Period | None, options: RevenueOptions) -> DataFrame:
+def _described_bills(
+    tables: Tables, period: Period | None, options: RevenueOptions, credits: DataFrame | None = None
+) -> DataFrame:
     stored = tables.pharmacy_bills
-    credits = propagate_first(tables.treatments) if options.wants(CREDIT_COLUMNS) else None
     bills = filter_date_window(cashed_bills_with_encounters(tables, credits), "admission_day", period)
     bills = count_checkins(bills, tables, "cashed_at", keys_from=stored)
     closed_at = F.when(on_unset_day("cashed_at"), F.col("finished_at")).otherwise(F.col("cashed_at"))
@@ -189,14 +190,27 @@ def _pharmacy_entries(tables: Tables, period: Period | None, options: RevenueOpt
         labels.paid_status("approved_flag").alias("paid_status"),
         "checkins",
         "referrer_id",
+        "treatment_id",
     ]
     if options.wants(["specialty"]):
         bills = mark_specialties(bills, tables.service_lines, options.specialty_rules, keys_from=stored)
         per_bill.append(classify_specialty(PHARMACY_PRIORITY, options.specialty_rules).alias("specialty"))
     if credits is not None:
         per_bill.extend(CREDIT_IDS)
+    return bills.select(*per_bill)
+
+
+def _pharmacy_entries(tables: Tables, period: Period | None, options: RevenueOptions) -> DataFrame:
+    """Bills meet their treatment while they are narrow. In a bucketed snapshot they meet their encounter first."""
+    credits = propagate_first(tables.treatments) if options.wants(CREDIT_COLUMNS) else None
+    if tables.is_bucketed and credits is not None:
+        bills = tables.by_encounter(lambda part: _described_bills(part, period, options))
+        credits = credits.select("treatment_id", *CREDIT_IDS)
+        bills = join_parent(bills, credits, "treatment_id", keys_from=tables.pharmacy_bills)
+    else:
+        bills = tables.by_encounter(lambda part: _described_bills(part, period, options, credits))
 
-    lines = lines_of_bills(tables.pharmacy_lines, bills.select(*per_bill))
+    lines = lines_of_bills(tables.pharmacy_lines, bills.drop("treatment_id"))
     return pharmacy_amounts(lines).withColumns(
         {
             "from_pharmacy": F.lit(True),

@@ -1,8 +1,9 @@
-"""Snapshots in which encounters, their service lines and their receptions are already partitioned alike.
+"""Snapshots in which encounters and their service lines, receptions and pharmacy bills are already partitioned alike.
 
 Each of these tables has two parts. The ordinary encounters are bucketed and sorted by id, so that Spark joins and
-groups them without a shuffle. A standing account would fill a bucket that no second task could help with, so the
-crowded encounters stay spread over files as they came. A reader that knows nothing of this sees one plain table.
+groups them without a shuffle. A standing account, or the id that all retail sales share, would fill a bucket that no
+second task could help with, so such crowded encounters stay spread over files as they came. A reader that knows
+nothing of this sees one plain table.
 """
 
 import json
@@ -17,7 +18,7 @@ from wardledger.operators.skew import hot_keys
 from wardledger.sources.schemas import SCHEMAS
 from wardledger.storage import Folder
 
-BUCKETED_TABLES = ("encounters", "service_lines", "receptions")
+BUCKETED_TABLES = ("encounters", "service_lines", "receptions", "pharmacy_bills")
 
 _KEY = "encounter_id"
 _LAYOUT = "_buckets.json"
@@ -34,19 +35,23 @@ def write_buckets(tables: Mapping[str, DataFrame], folder: Folder, buckets: int)
         with _catalog_entry(folder.spark) as entry:
             writer = one_file_each.write.bucketBy(buckets, _KEY).sortBy(_KEY)
             writer.saveAsTable(entry, "parquet", path=_path(folder, name, _ORDINARY))
-    folder.publish_text(_LAYOUT, json.dumps({"buckets": buckets}))
+    folder.publish_text(_LAYOUT, json.dumps({"buckets": buckets, "tables": BUCKETED_TABLES}))
 
 
 def read_buckets(folder: Folder) -> list[dict[str, DataFrame]]:
-    """The `BUCKETED_TABLES` of the ordinary encounters and those of the crowded ones. A plain folder has neither."""
-    if not folder.holds(_LAYOUT):
+    """The `BUCKETED_TABLES` of the ordinary encounters and those of the crowded ones.
+
+    A folder in which these tables are not all bucketed has neither, and is read as plain tables.
+    """
+    layout = json.loads(folder.read_text(_LAYOUT)) if folder.holds(_LAYOUT) else {}
+    if tuple(layout.get("tables", ())) != BUCKETED_TABLES:
         return []
-    spark, buckets = folder.spark, int(json.loads(folder.read_text(_LAYOUT))["buckets"])
+    spark, buckets = folder.spark, int(layout["buckets"])
 
     def ordinary(name: str) -> DataFrame:
-        layout = f"CLUSTERED BY ({_KEY}) SORTED BY ({_KEY}) INTO {buckets} BUCKETS"
+        clustering = f"CLUSTERED BY ({_KEY}) SORTED BY ({_KEY}) INTO {buckets} BUCKETS"
         with _catalog_entry(spark) as entry:
-            declaration = f"CREATE TABLE {entry} ({SCHEMAS[name].toDDL()}) USING parquet {layout} LOCATION :path"
+            declaration = f"CREATE TABLE {entry} ({SCHEMAS[name].toDDL()}) USING parquet {clustering} LOCATION :path"
             spark.sql(declaration, args={"path": _path(folder, name, _ORDINARY)})
             return spark.table(entry)
 
