@@ -87,8 +87,8 @@ def find_secrets(docs: DataFrame, ownership: Ownership = Ownership(), earlier: D
     """Add `secrets`: the candidates in `text` that are of a certain kind or live, by start and then as in `KINDS`.
 
     Each has its `kind`, `start` and `end` (code points, end exclusive), the numbers of `repositories` and `owners` that
-    hold its value anywhere in the corpus, and the `verdict` of `count_owners`. If `docs` are only the latest crawl, pass
-    the `sightings` of the `earlier` ones: they are then judged as part of the whole, which is not read again.
+    hold its value anywhere in the corpus, and the `verdict` of `count_owners`. If `docs` are only the latest crawl,
+    pass the `sightings` of the `earlier` ones: they are then judged as part of the whole, which is not read again.
 
     Texts of any length are read whole, and a null or empty one has no secrets. Repeated rows each get the same result
     and add nothing to the counts. An empty table stays empty. Other columns are carried along, except for `secrets`.
