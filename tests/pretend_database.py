@@ -163,11 +163,13 @@ class _Statement:
         pass
 
     def _merge(self, before: DataFrame, clauses: str) -> tuple[DataFrame, int]:
-        form = r"published USING \((.*)\) incoming ON (.*) WHEN MATCHED .* SET (.*) WHEN NOT .* \((.*)\) VALUES \((.*)\)"
+        actions = r"WHEN MATCHED THEN UPDATE SET (.*) WHEN NOT MATCHED THEN INSERT \((.*)\) VALUES \((.*)\)"
+        form = rf"published USING \((.*)\) incoming ON (.*) {actions}"
         source, condition, changes, columns, values = re.fullmatch(form, clauses).groups()
         published, matches = before.alias("published"), F.expr(condition)
         incoming = self.connection.database.kept(self._select(source)).alias("incoming")
-        cells = {name: f"published.`{name}`" for name in before.columns} | dict(re.findall(r"`(\w+)` = ([^,]+)", changes))
+        cells = {name: f"published.`{name}`" for name in before.columns}
+        cells |= dict(re.findall(r"`(\w+)` = ([^,]+)", changes))
         updated = published.join(incoming, matches).selectExpr(*cells.values()).toDF(*cells)
         inserted = incoming.join(published, matches, "left_anti").selectExpr(*values.split(", "))
         changed = updated.unionByName(inserted.toDF(*re.findall("`(.*?)`", columns)), allowMissingColumns=True)
