@@ -1,7 +1,8 @@
 """The session that tests run on."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -38,3 +39,17 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
+    """Spark's metrics for each stage that `work` runs."""
+    context, tag = spark.sparkContext, uuid4().hex
+    context.addJobTag(tag)
+    try:
+        work()
+    finally:
+        context.removeJobTag(tag)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, context._jsc.sc().statusTracker().getJobIdsForTag(tag))
+    store = context._jsc.sc().statusStore()
+    return [store.lastStageAttempt(stage) for stage in {stage for job in jobs for stage in job.stageIds}]

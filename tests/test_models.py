@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import answer, assert_same_rows
+from tests.sessions import stages_of
 from wardledger import open_tables
 from wardledger.models.bill_review import unusual_bill_review
 from wardledger.models.diagnoses import suggest_diagnosis_code
@@ -182,6 +183,24 @@ def test_the_rarest_of_very_many_words_decides_a_code(spark, hospital):
     assert sorted(suggest_diagnosis_code(spark, source).collect()) == [(3, None, "B"), (4, None, "A")]
 
 
+def test_a_word_that_goes_with_every_code_shuffles_no_row_per_case_and_code(spark, hospital, monkeypatch):
+    # The reasons are made up: one word that all share, and one for each of 200 codes.
+    words = list(map("".join, product("abcdefghijklmno", repeat=2)))[:200]
+    keys, found = range(2200), []
+    coded = {key: f"C{key:03}" for key in range(200)}
+    source = hospital(
+        encounters=[
+            {"encounter_id": key, "exam_chart_id": key, "main_icd10": coded.get(key), "admitted_at": "2025-01-01"}
+            for key in keys
+        ],
+        exams=[{"chart_id": key, "visit_reason": f"đau {words[key % 200]}" if key != 2199 else "đau"} for key in keys],
+    )
+    monkeypatch.setattr("wardledger.models.diagnoses._WORDS_PER_BLOCK", 1000, raising=False)
+    stages = stages_of(spark, lambda: found.extend(suggest_diagnosis_code(spark, source).collect()))
+    assert sorted(found) == [*((key, None, coded[key % 200]) for key in keys[200:-1]), (2199, None, "C000")]
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 20 * len(keys)
+
+
 def test_bills_under_a_wrong_diagnosis_rank_high(spark, history):
     tables = open_tables(spark, history)
     [(commonest,)] = answer(history, "visits", "SELECT mode(main_icd10) FROM visits")

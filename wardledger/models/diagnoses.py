@@ -1,7 +1,11 @@
 """Suggesting a diagnosis code from the reason for the visit. Uncoded encounters drop off the call list."""
 
+import math
 from datetime import date
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +20,10 @@ from wardledger.storage import materialize
 
 _WORD = r"[\p{L}\p{M}]+"
 _SMOOTHING = 0.1
-# Decimals add up alike in any order, so that ties do not depend on the partitioning.
-_EXACT_SUM = "decimal(18, 12)"
+# Gains are whole numbers of these units, which add up alike in any order, so ties do not depend on the partitioning.
+_GAIN_DIGITS = 12
+_GAIN_UNITS = 10**_GAIN_DIGITS
+_WORDS_PER_BLOCK = 100_000
 
 
 def chart_words(exams: DataFrame) -> DataFrame:
@@ -54,28 +60,55 @@ def _word_evidence(training: DataFrame, words: DataFrame, priors: DataFrame) ->
     """Logarithms for each `word` and `code` that went together.
 
     `prior` is the code's frequency, `unseen` the likelihood of a word that never went with it, and `gain`
-    how much likelier this word is than that.
+    how much likelier this word is than that, in `_GAIN_UNITS`.
     """
     per_chart = training.groupBy("chart_id", "code").count()
     uses = join_parent(words, per_chart, "chart_id", "inner").dropna(subset="word")
     counts = materialize(uses.groupBy("word", "code").agg(F.sum("count").alias("count")))
     vocabulary = counts.select("word").distinct().count()
     codes = counts.groupBy("code").agg(F.sum("count").alias("words")).join(priors, "code")
+    gain = F.log1p(F.col("count") / _SMOOTHING).cast(f"decimal(18, {_GAIN_DIGITS})")
     evidence = join_parent(counts, with_known_size(codes), "code").select(
         "word",
         "code",
         F.log("cases").alias("prior"),
         F.log(_SMOOTHING / (F.col("words") + _SMOOTHING * vocabulary)).alias("unseen"),
-        F.log1p(F.col("count") / _SMOOTHING).cast(_EXACT_SUM).alias("gain"),
+        (gain * _GAIN_UNITS).cast("long").alias("gain"),
     )
     return materialize(evidence)
 
 
 def _likeliest_codes(words: DataFrame, evidence: DataFrame) -> DataFrame:
-    """Each chart's `likeliest` code among those that went with any of its words; the smallest of equals."""
-    known = semi_join(words, evidence, ["word"]).groupBy("chart_id").agg(F.count("*").alias("known"))
-    matched = join_parent(words, evidence, "word", "inner")
-    gains = matched.groupBy("chart_id", "code", "prior", "unseen").agg(F.sum("gain").alias("gain"))
-    score = F.col("prior") + F.col("known") * F.col("unseen") + F.col("gain")
-    best = first_per_group(gains.join(known, "chart_id"), ["chart_id"], [score.desc(), "code"])
-    return best.select("chart_id", F.col("code").alias("likeliest"))
+    """Each chart's `likeliest` code among those that went with any of its words; the smallest of equals.
+
+    A common word goes with nearly every code, so a row per chart and code would dwarf the input. Instead the charts
+    are dealt into blocks of bounded size, and each block is sent the evidence for its own words once.
+    """
+
+    def score_block(uses: pa.Table, model: pa.Table) -> pa.Table:
+        codes = model.group_by(["code", "prior", "unseen"], use_threads=False).aggregate([]).sort_by("code")
+        prior, unseen = codes["prior"].to_numpy(), codes["unseen"].to_numpy()
+        placed = model.append_column("place", pc.index_in(model["code"], codes["code"]))
+        lists = placed.group_by("word", use_threads=False).aggregate([("place", "list"), ("gain", "list")])
+        by_word = {
+            word.as_py(): (places.values.to_numpy(), gains.values.to_numpy())
+            for word, places, gains in zip(lists["word"], lists["place_list"], lists["gain_list"])
+        }
+        known = uses.filter(pc.is_in(uses["used"], lists["word"]))
+        charts = known.group_by("chart_id", use_threads=False).aggregate([("used", "list")])
+
+        best = np.empty(len(charts), np.int64)
+        for number, own_words in enumerate(charts["used_list"].to_pylist()):
+            gain = np.zeros(len(codes), np.int64)
+            for places, gains in map(by_word.get, own_words):
+                gain[places] += gains
+            best[number] = np.where(gain > 0, prior + len(own_words) * unseen + gain / _GAIN_UNITS, -np.inf).argmax()
+        return pa.table({"chart_id": charts["chart_id"], "likeliest": codes["code"].take(best)})
+
+    words = materialize(words.dropna(subset="word"))
+    blocks = max(math.ceil(words.count() / _WORDS_PER_BLOCK), 1)
+    block = F.pmod(F.xxhash64("chart_id"), F.lit(blocks))
+    needed = words.select(block.alias("block"), "word").distinct().join(evidence, "word")
+    dealt = words.select(block.alias("block"), "chart_id", F.col("word").alias("used"))
+    together = dealt.groupBy("block").cogroup(needed.groupBy("block"))
+    return together.applyInArrow(score_block, "chart_id long, likeliest string")
