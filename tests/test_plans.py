@@ -12,6 +12,8 @@ from wardledger.analytics.revenue import sales_owner_monthly_revenue
 from wardledger.defaults import REPORTING_YEAR, SCHEDULED_RUN_DAY
 from wardledger.jobs.runner import DEFAULT_REPORTS, built_in_reports
 from wardledger.operators.prefilter import prefilter
+from wardledger.operators.range_bounds import range_bounds
+from wardledger.operators.skew import HOT_KEY_ROWS, source_bytes
 from wardledger.periods import Period, resolve_period
 from wardledger.plans import followup, revenue
 from wardledger.plans.narrowing import narrow_for_revenue
@@ -147,3 +149,28 @@ def test_the_payment_report_sums_only_the_lines_of_approved_and_pending_encounte
 
 def test_first_treatments_are_thinned_before_the_shuffle(spark, odd_folder):
     assert re.search(r"row_number\(\), 1, Partial", plan_of(first_treatment_per_chart(spark, odd_folder)))
+
+
+def assert_lines_are_shuffled_once(spark, folder: str, options: revenue.RevenueOptions) -> None:
+    """With only the code lists small enough to broadcast, the report keeps its rows and its order."""
+    tables = open_tables(spark, folder)
+    expected = revenue.revenue_report(tables, REPORTING_YEAR, options).collect()
+    limit = max(2 * source_bytes(tables.lookups), source_bytes(tables.sales_assignments))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(limit), HOT_KEY_ROWS: "300"}):
+        report = revenue.revenue_report(open_tables(spark, folder), REPORTING_YEAR, options)
+        [of_lines] = [step for step in steps(plan_of(report), "Exchange") if "discount_reason#" in step]
+        rows = report.collect()
+    assert not re.search("(patient_name|phone|address)#", of_lines)
+    assert_same_rows(rows, expected)
+    order = [[(value is None, value) for value in (row.encounter_id, row.service_day)] for row in rows]
+    assert order == sorted(order)
+
+
+def test_revenue_lines_are_shuffled_once_for_all_their_joins_and_their_order(spark, odd_folder):
+    assert_lines_are_shuffled_once(spark, odd_folder, revenue.FULL_REPORT)
+
+
+def test_ranges_stay_small_however_few_shuffle_partitions_there_are(spark):
+    rows = 40_000_000
+    bounds = range_bounds(spark, rows, lambda share: spark.range(0, rows, round(1 / share)).selectExpr("array(id)"))
+    assert len(bounds) == 99

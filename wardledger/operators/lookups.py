@@ -4,12 +4,13 @@ The code lists are broadcast while their measured size allows it. Beyond that th
 shuffle joins of two unaggregated inputs, whose skew adaptive execution splits.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardledger.operators.skew import broadcast_if_small
+from wardledger.operators.skew import broadcast_if_small, fits_broadcast
+from wardledger.storage import materialize
 
 
 def lookup_entry(rows: DataFrame, lookups: DataFrame, kind: str, id_column: str, **outputs: str) -> DataFrame:
@@ -35,3 +36,18 @@ def referrers(lookups: DataFrame) -> DataFrame:
 def lookup_referral(rows: DataFrame, lookups: DataFrame) -> DataFrame:
     """Add `referrer_code`, `referrer_name` and `referrer_group` for the rows' `referrer_id`."""
     return rows.join(broadcast_if_small(referrers(lookups)), "referrer_id", "left")
+
+
+def abbreviate(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """Swap columns that repeat a catalogue for one number, so that a shuffle carries less.
+
+    Returns the rows and a function that puts the columns back. If their different values are too many to broadcast,
+    the rows stay as they are.
+    """
+    catalogue = materialize(rows.select(*columns).distinct().withColumn("_entry", F.monotonically_increasing_id()))
+    if not fits_broadcast(catalogue):
+        return rows, lambda short: short
+    listed = {column: f"_listed_{column}" for column in columns}
+    equal = [F.col(column).eqNullSafe(F.col(name)) for column, name in listed.items()]
+    numbered = rows.join(F.broadcast(catalogue.withColumnsRenamed(listed)), equal).drop(*columns, *listed.values())
+    return numbered, lambda short: short.join(F.broadcast(catalogue), "_entry", "left").drop("_entry")

@@ -6,25 +6,33 @@ joins that make the rows wide, a sample of those few stored columns does as well
 
 import json
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.operators.skew import hot_key_rows, shuffle_partitions
 
+RANGE = "_range"
+
 _SAMPLED_PER_RANGE = 100
 _MOST_SAMPLED = 1_000_000
 # A range is worth a task of its own from this share of the rows that would overload one.
 _RANGES_PER_HOT_KEY = 4
+# A task can sort about this many wide rows without spilling.
+_MOST_ROWS_PER_RANGE = 400_000
 
 # The first key of every range but the first. A key is an array of integers without nulls.
 Bounds = list[list[int]]
 
 
 def range_bounds(spark: SparkSession, count: int, sampled_keys: Callable[[float], DataFrame]) -> Bounds:
-    """Even ranges for `count` rows, at most one per shuffle partition. `sampled_keys` gives a share of their keys."""
+    """Even ranges for `count` rows. `sampled_keys` gives a share of their keys.
+
+    There are no more ranges than shuffle partitions, unless they would then be too large to sort in memory.
+    """
     ranges = min(shuffle_partitions(spark), 1 + math.ceil(_RANGES_PER_HOT_KEY * count / hot_key_rows(spark)))
+    ranges = max(ranges, math.ceil(count / _MOST_ROWS_PER_RANGE))
     if ranges < 2:
         return []
     fraction = min(_SAMPLED_PER_RANGE * ranges, _MOST_SAMPLED, count) / count
@@ -34,6 +42,27 @@ def range_bounds(spark: SparkSession, count: int, sampled_keys: Callable[[float]
 
 def repartition_by_bounds(rows: DataFrame, key: Column, bounds: Bounds) -> DataFrame:
     """One partition per range, in their order. Whatever the bounds are, they only decide how even that is."""
+    return rows.repartitionById(len(bounds) + 1, range_of(key, bounds))
+
+
+def into_ranges(rows: DataFrame, bounds: Bounds) -> DataFrame:
+    """Like `repartition_by_bounds`, for rows that have their `range_of` in the column `RANGE`."""
+    return rows.repartitionById(len(bounds) + 1, F.col(RANGE))
+
+
+def join_in_ranges(
+    rows: DataFrame, parent: DataFrame, keys: Sequence[str], span: tuple[Column, Column], bounds: Bounds
+) -> DataFrame:
+    """A left join that leaves the result of `into_ranges` where it is. There must be at least one bound.
+
+    A parent row is sent to all ranges of its `span`: the lowest and the highest range key that its rows can have.
+    """
+    copied = parent.withColumn(RANGE, F.explode(F.sequence(*(range_of(end, bounds) for end in span))))
+    return rows.join(into_ranges(copied, bounds).hint("merge"), [keys[0], RANGE, *keys[1:]], "left")
+
+
+def range_of(key: Column, bounds: Bounds) -> Column:
+    """The number of the range that holds the key, from 0."""
     listed = F.from_json(F.lit(json.dumps(bounds)), "array<array<bigint>>")
     steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(len(bounds).bit_length() or 1))))
 
@@ -43,4 +72,4 @@ def repartition_by_bounds(rows: DataFrame, key: Column, bounds: Bounds) -> DataF
 
         return F.aggregate(steps, F.lit(0), advance)
 
-    return rows.repartitionById(len(bounds) + 1, F.transform(F.array(key), binary_search)[0])
+    return F.transform(F.array(key), binary_search)[0]

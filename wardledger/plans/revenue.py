@@ -19,8 +19,16 @@ from wardledger.functions.dates import on_unset_day, to_day
 from wardledger.functions.money import is_charged
 from wardledger.operators.calendar import filter_date_window
 from wardledger.operators.joins import count_on_day, daily_counts, join_through_keys
-from wardledger.operators.lookups import lookup_entry, lookup_roles, referrers
-from wardledger.operators.range_bounds import Bounds, range_bounds, repartition_by_bounds
+from wardledger.operators.lookups import abbreviate, lookup_entry, lookup_roles, referrers
+from wardledger.operators.range_bounds import (
+    RANGE,
+    Bounds,
+    into_ranges,
+    join_in_ranges,
+    range_bounds,
+    range_of,
+    repartition_by_bounds,
+)
 from wardledger.operators.skew import broadcast_if_small, fits_broadcast, has_hot_key, join_parent
 from wardledger.periods import Period
 from wardledger.plans.attribution import (
@@ -35,6 +43,7 @@ from wardledger.plans.encounters import (
     PHARMACY_PRIORITY,
     SERVICE_PRIORITY,
     classify_specialty,
+    is_test_patient,
     mark_specialties,
     patient_columns,
     profile_columns,
@@ -59,6 +68,7 @@ from wardledger.plans.treatments import CREDIT_COLUMNS, CREDIT_IDS, CREDIT_NAMES
 from wardledger.rules import SPECIALTY_RULES, SpecialtyRules
 from wardledger.sinks.loads import publish
 from wardledger.sources.tables import Source, Tables, open_tables
+from wardledger.storage import materialize
 
 _GROUP_COLUMNS = ("subgroup_code", "subgroup_name", "group_code")
 _LINE_COLUMNS = (
@@ -91,6 +101,10 @@ _LINE_COLUMNS = (
 LEDGER_COLUMNS = (*_LINE_COLUMNS, "referrer_code")
 REVENUE_COLUMNS = (*_LINE_COLUMNS, "sales_owner")
 
+_PERSONAL_TEXTS = ("patient_code", "patient_name", "phone")
+_PLACE_NAMES = ("ward_name", "district_name", "province_name")
+_SERVICE_CATALOGUE = ("service_code", "service_name", "group_id", "subgroup_id", "payer_code")
+
 
 @dataclass(frozen=True)
 class RevenueOptions:
@@ -112,7 +126,7 @@ FULL_REPORT = RevenueOptions()
 BY_TREATING_DOCTOR = RevenueOptions(credit_treating_doctor=True)
 
 
-def _with_encounters(lines: DataFrame, tables: Tables, period: Period | None, options: RevenueOptions) -> DataFrame:
+def _described_encounters(tables: Tables, period: Period | None, options: RevenueOptions) -> DataFrame:
     encounters = filter_date_window(tables.encounters, "admitted_at", period)
     checkins = daily_counts(tables.receptions, "encounter_id", "received_at", "_checkins_by_day")
     encounters = encounters.join(broadcast_if_small(checkins), "encounter_id", "left")
@@ -120,16 +134,16 @@ def _with_encounters(lines: DataFrame, tables: Tables, period: Period | None, op
     if options.wants(["specialty"]):
         encounters = mark_specialties(encounters, tables.service_lines, options.specialty_rules, tables.encounters)
         per_encounter.append(classify_specialty(SERVICE_PRIORITY, options.specialty_rules).alias("specialty"))
-    return of_real_patients(lines, tables, encounters.select(*per_encounter))
+    return encounters.select(*per_encounter)
 
 
-def _service_entries(tables: Tables, period: Period | None, options: RevenueOptions) -> DataFrame:
-    """Everything known per encounter, and per chart, is gathered first; the lines meet each once.
+def _with_encounters(lines: DataFrame, tables: Tables, period: Period | None, options: RevenueOptions) -> DataFrame:
+    return of_real_patients(lines, tables, _described_encounters(tables, period, options))
 
-    They meet their encounter last, so that the patient's texts pass through no other join. In a bucketed snapshot they
-    meet it first, which takes no shuffle there, and then their chart and invoice together.
-    """
-    per_chart, performer = None, "performer_id"
+
+def _with_terms(lines: DataFrame, tables: Tables, options: RevenueOptions) -> DataFrame:
+    """Drop the lines of excluded charts, and add each chart's credits and each invoice's discount terms."""
+    per_chart = None
     if options.wants(CREDIT_COLUMNS):
         per_chart = first_treatments(tables.treatments).select(
             "chart_id",
@@ -138,11 +152,16 @@ def _service_entries(tables: Tables, period: Period | None, options: RevenueOpti
             "ordering_doctor_id",
             F.col("performing_doctor_id").alias("treating_doctor_id"),
         )
-        performer = "treating_doctor_id" if options.credit_treating_doctor else performer
+    return with_invoice_terms(on_billed_charts(lines, tables, per_chart), tables)
 
-    def with_terms(lines: DataFrame) -> DataFrame:
-        return with_invoice_terms(on_billed_charts(lines, tables, per_chart), tables)
 
+def _service_entries(tables: Tables, period: Period | None, options: RevenueOptions) -> DataFrame:
+    """Everything known per encounter, and per chart, is gathered first; the lines meet each once.
+
+    They meet their encounter last, so that the patient's texts pass through no other join. In a bucketed snapshot they
+    meet it first, which takes no shuffle there, and then their chart and invoice together.
+    """
+    with_terms = partial(_with_terms, tables=tables, options=options)
     charged = tables.service_lines.where(is_charged())
     if tables.is_bucketed:
         lines = tables.by_encounter(lambda part: _with_encounters(part.service_lines, part, period, options))
@@ -150,13 +169,17 @@ def _service_entries(tables: Tables, period: Period | None, options: RevenueOpti
         lines = deduct_discount(lines)
     else:
         lines = _with_encounters(deduct_discount(with_terms(charged)), tables, period, options)
-    return lines.withColumn("checkins", count_on_day("_checkins_by_day", "performed_at")).withColumns(
+    return _as_service_entries(lines.withColumn("service_day", to_day("performed_at")), options)
+
+
+def _as_service_entries(lines: DataFrame, options: RevenueOptions) -> DataFrame:
+    by_treatment = options.credit_treating_doctor and options.wants(CREDIT_COLUMNS)
+    return lines.withColumn("checkins", count_on_day("_checkins_by_day", "service_day")).withColumns(
         {
             "from_pharmacy": F.lit(False),
-            "service_day": to_day("performed_at"),
             "item_class": labels.item_class(),
             "visit_kind": labels.classify_visit("checkins", retail=F.lit(False)),
-            "performing_doctor_id": F.col(performer),
+            "performing_doctor_id": F.col("treating_doctor_id" if by_treatment else "performer_id"),
             "item_code": F.col("service_code"),
             "item_name": F.col("service_name"),
             "line_payer": labels.line_payer(),
@@ -254,6 +277,63 @@ def _entries(tables: Tables, period: Period | None, options: RevenueOptions) ->
     return services.unionByName(pharmacy, allowMissingColumns=True)
 
 
+def _joining_bounds(tables: Tables) -> Bounds | None:
+    """The `ledger_bounds`, unless buckets or broadcasts already spare the lines a shuffle for each join."""
+    if tables.is_bucketed or all(map(fits_broadcast, (tables.service_lines, tables.encounters, tables.treatments))):
+        return None
+    return ledger_bounds(tables)
+
+
+def _entries_in_ranges(tables: Tables, period: Period | None, options: RevenueOptions, bounds: Bounds) -> DataFrame:
+    """The `_entries`, with one partition for each range of the ledger's order.
+
+    The lines are shuffled just once, straight into their ranges, and what their charts, invoices and encounters say
+    is sent after them. So a patient's texts travel once per encounter instead of once per line.
+    """
+    lines = tables.service_lines.where(is_charged() & F.isnotnull("encounter_id"))
+    lines = lines.withColumn("service_day", to_day("performed_at"))
+    # Retail sales are listed under no encounter, so they must take the texts of their id along.
+    retail_texts = {name: F.when(is_retail(), F.col(name)) for name in (*_PERSONAL_TEXTS, *_PLACE_NAMES)}
+    textless = tables.replacing(encounters=tables.encounters.withColumns(retail_texts))
+    (lines, spell_out), terms, encounters, sales = side_by_side(
+        tables.spark,
+        partial(abbreviate, lines.withColumn("_item", F.hash("service_code")), _SERVICE_CATALOGUE),
+        partial(_terms_of_links, lines, tables, options),
+        partial(_described_encounters, textless, period, options),
+        partial(_pharmacy_entries, textless, period, options),
+    )
+    sold = sales.drop("encounter_id", "service_day", "bill_id", "retail", "amount").columns
+    packed = F.hash("item_code").alias("_item"), F.struct(*sold).alias("_sale")
+    sales = sales.select("encounter_id", "service_day", *packed)
+    both = lines.unionByName(sales, allowMissingColumns=True).withColumn("_origin", F.spark_partition_id())
+    rows = into_ranges(both.withColumn(RANGE, range_of(_ledger_key(F.hash("_item", "_origin")), bounds)), bounds)
+
+    links = {"_links": F.struct("chart_id", "invoice_id")}
+    days = _ledger_key(F.lit(-(2**31)), "_first_day"), _ledger_key(F.lit(2**31), "_last_day")
+    terms = terms.withColumns(links | {"_billed": F.lit(True)}).drop("chart_id", "invoice_id")
+    rows = join_in_ranges(rows.withColumns(links), terms, ["encounter_id", "_links"], days, bounds)
+
+    texts = (*_PERSONAL_TEXTS, "address")
+    patients = filter_date_window(tables.encounters, "admitted_at", period).select(*profile_columns())
+    for parent in (encounters.drop(*texts), patients.select("encounter_id", *texts, F.lit(True).alias("_admitted"))):
+        rows = join_in_ranges(rows, parent, ["encounter_id"], _encounter_span(), bounds)
+
+    is_sale = F.isnotnull("_sale")
+    rows = spell_out(rows.where(is_sale | (F.col("_billed") & ~is_test_patient())))
+    own = dict.fromkeys(sold, is_sale) | dict.fromkeys(texts, F.isnull("_admitted"))
+    return _as_service_entries(deduct_discount(rows), options).withColumns(
+        {name: F.when(brought, F.col("_sale")[name]).otherwise(F.col(name)) for name, brought in own.items()}
+    )
+
+
+def _terms_of_links(lines: DataFrame, tables: Tables, options: RevenueOptions) -> DataFrame:
+    """`_with_terms` for each encounter, chart and invoice that lines name together, with the span of their days."""
+    last_day = F.when(F.every(F.isnotnull("service_day")), F.max("service_day"))
+    span = F.min("service_day").alias("_first_day"), last_day.alias("_last_day")
+    links = materialize(lines.groupBy("encounter_id", "chart_id", "invoice_id").agg(*span))
+    return _with_terms(links, tables.replacing(service_lines=links), options)
+
+
 def union_ledgers(tables: Tables, period: Period | None, options: RevenueOptions) -> DataFrame:
     """Service and pharmacy entries in one table, not yet repeated for check-ins or sales owners."""
     return _named(_entries(_needed(tables, period, options), period, options), tables, options)
@@ -262,7 +342,9 @@ def union_ledgers(tables: Tables, period: Period | None, options: RevenueOptions
 def revenue_rows(tables: Tables, period: Period | None, options: RevenueOptions = FULL_REPORT) -> DataFrame:
     """The rows of the revenue report in no particular order."""
     tables = _needed(tables, period, options)
-    entries = once_per_checkin(_entries(tables, period, options), tables)
+    bounds = _joining_bounds(tables)
+    entries = _entries_in_ranges(tables, period, options, bounds) if bounds else _entries(tables, period, options)
+    entries = once_per_checkin(entries, tables)
     return with_sales_owner(_named(entries, tables, options), tables).select(*options.columns)
 
 
@@ -286,7 +368,7 @@ def sort_ledger(
     The item and the input partition only break ties. They split the rows of one huge account and day over several
     tasks. `widen` adds columns after the shuffle, which then does not carry them. It must not move the rows.
     """
-    order = [F.asc_nulls_last("encounter_id"), F.asc_nulls_last("service_day"), "item_code", "_origin"]
+    order = [*_ledger_order(), "_origin"]
     rows = rows.withColumn("_origin", F.spark_partition_id())
     if bounds is None:
         in_ranges = rows.repartitionByRange(*order)
@@ -313,10 +395,19 @@ def ledger_bounds(tables: Tables) -> Bounds | None:
     return range_bounds(tables.spark, services.select().union(sales.select()).count(), sampled_keys)
 
 
-def _ledger_key(tie_break: Column) -> Column:
+def _ledger_order() -> list[Column]:
+    return [F.asc_nulls_last("encounter_id"), F.asc_nulls_last("service_day"), F.asc("item_code")]
+
+
+def _encounter_span() -> tuple[Column, Column]:
+    """Arrays that sort just before and just after every `_ledger_key` of an encounter."""
+    return F.array(F.lit(0), "encounter_id"), F.array(F.lit(0), "encounter_id", F.lit(2))
+
+
+def _ledger_key(tie_break: Column, day: str = "service_day") -> Column:
     """The ledger's order as an array of integers."""
     parts = []
-    for value in (F.col("encounter_id"), F.unix_date("service_day")):
+    for value in (F.col("encounter_id"), F.unix_date(day)):
         parts += [value.isNull(), F.coalesce(value, F.lit(0))]
     return F.array(*(part.cast("long") for part in (*parts, tie_break)))
 
@@ -324,15 +415,21 @@ def _ledger_key(tie_break: Column) -> Column:
 def revenue_report(tables: Tables, period: Period, options: RevenueOptions = FULL_REPORT) -> DataFrame:
     """The revenue report of a period, ordered and ready to load."""
     tables = _needed(tables, period, options)
-    steps = partial(_entries, tables, period, options), partial(ledger_bounds, tables)
-    entries, bounds = side_by_side(tables.spark, *steps)
-    entries = once_per_checkin(entries, tables)
+    names_in_place = fits_broadcast(referrers(tables.lookups)) and fits_broadcast(tables.sales_assignments)
 
     def with_names(rows: DataFrame) -> DataFrame:
         return with_sales_owner(_named(rows, tables, options), tables)
 
-    if fits_broadcast(referrers(tables.lookups)) and fits_broadcast(tables.sales_assignments):
-        return sort_ledger(entries, bounds, with_names).select(*options.columns)
+    if bounds := _joining_bounds(tables):
+        entries = once_per_checkin(_entries_in_ranges(tables, period, options, bounds), tables)
+        if names_in_place:
+            return with_names(entries).sortWithinPartitions(*_ledger_order()).select(*options.columns)
+    else:
+        steps = partial(_entries, tables, period, options), partial(ledger_bounds, tables)
+        entries, bounds = side_by_side(tables.spark, *steps)
+        entries = once_per_checkin(entries, tables)
+        if names_in_place:
+            return sort_ledger(entries, bounds, with_names).select(*options.columns)
     return sort_ledger(with_names(entries), bounds).select(*options.columns)
 
 
