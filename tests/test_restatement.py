@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
+from tests.sessions import stages_of
 from wardledger import Period, open_tables
 from wardledger.jobs.restatement import ADDED, REMOVED, changed_rows, restate_revenue
 from wardledger.plans.revenue import REVENUE_COLUMNS, revenue_detail
@@ -40,3 +41,23 @@ def test_unchanged_sources_restate_nothing_whatever_notes_are_kept(spark, odd_fo
     notes = spark.range(2).select(F.lit("checked").alias("note"))
     published = revenue_detail(spark, odd_folder, YEAR).unionByName(notes, allowMissingColumns=True)
     assert restate_revenue(open_tables(spark, odd_folder), published, YEAR).isEmpty()
+
+
+def test_checksums_notice_moved_nulls_swapped_values_and_pairs_of_copies(spark, as_if_large):
+    old = [(1, "a", None), (2, "a", "b"), (2, "c", "d"), (3, "ab", ""), (None, "a", "a"), (4, "same", None)]
+    new = [(1, None, "a"), (2, "a", "d"), (2, "c", "b"), (3, "a", "b"), *[(None, "a", "a")] * 3, (4, "same", None)]
+    editions = (literal_rows(spark, rows, "key long, left string, right string") for rows in (old, new))
+    changes = changed_rows(*editions, ["key"]).collect()
+    for change, expected in ((ADDED, Counter(new) - Counter(old)), (REMOVED, Counter(old) - Counter(new))):
+        assert {row[2:]: row.copies for row in changes if row.change == change} == expected
+
+
+def test_the_rows_of_unchanged_encounters_are_not_shuffled(spark, monkeypatch):
+    visits = {"encounter_id": F.expr("id div 100"), "service_day": F.expr("id % 2")}
+    values = dict.fromkeys(REVENUE_COLUMNS, F.col("id")) | visits
+    old, new = (spark.range(rows).withColumns(values).drop("id") for rows in (10_000, 9_999))
+    monkeypatch.setattr("wardledger.jobs.restatement.revenue_rows", lambda tables, period: new)
+    summary = []
+    stages = stages_of(spark, lambda: summary.extend(restate_revenue(None, old, YEAR).collect()))
+    assert summary == [(99, 9_999, 0, 1, 0.0, 9_999.0)]
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 1000

@@ -1,13 +1,17 @@
 """What a refresh changes in a revenue report that was already published."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.functions.money import sum_or_zero
+from wardledger.operators.prefilter import prefilter
 from wardledger.periods import Period
 from wardledger.plans.revenue import REVENUE_COLUMNS, revenue_rows
 from wardledger.sinks.loads import publish
 from wardledger.sources.tables import Tables
+from wardledger.storage import intermediate_scope, materialize
 
 ADDED = "added"
 REMOVED = "removed"
@@ -19,8 +23,10 @@ def restate_revenue(tables: Tables, published: DataFrame, period: Period, change
     The `changed_rows` replace those of the target `change_log`. The published report is left as it is, and notes
     that staff keep beside its columns are no changes.
     """
-    changes = changed_rows(published.select(*REVENUE_COLUMNS).dropna(how="all"), revenue_rows(tables, period))
-    logged = publish(changes, "revenue_changes", change_log)
+    old = published.select(*REVENUE_COLUMNS).dropna(how="all")
+    with intermediate_scope():
+        changes = changed_rows(old, materialize(revenue_rows(tables, period)), ["encounter_id", "service_day"])
+        logged = publish(changes, "revenue_changes", change_log)
 
     def totals(name: str, value: Column, data_type: str) -> list[Column]:
         return [
@@ -33,14 +39,30 @@ def restate_revenue(tables: Tables, published: DataFrame, period: Period, change
     )
 
 
-def changed_rows(old: DataFrame, new: DataFrame) -> DataFrame:
+def changed_rows(old: DataFrame, new: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """Each row that the editions hold unequally often, with its `change` and the number of `copies` that changed.
 
     Rows are compared exactly, nulls being equal. One shuffle finds both directions. It is keyed by whole rows, so
     a huge account spreads over all tasks, and copies are counted before it.
+
+    For stored editions, name some columns as `groups`. A first pass then takes a 128-bit checksum of each group, and
+    the groups that have the same one in both editions stay out of that shuffle.
     """
     signed = old.withColumn("_gain", F.lit(-1)).unionByName(new.withColumn("_gain", F.lit(1)))
+    if groups:
+        group = F.xxhash64(*groups)
+        signed = prefilter(_unequal_groups(signed, group, new.columns))(signed, group)
     gain = F.col("_gain")
     unequal = signed.groupBy(*new.columns).agg(F.sum(gain).alias("_gain")).where(gain != 0)
     change = F.when(gain > 0, ADDED).otherwise(REMOVED)
     return unequal.select(change.alias("change"), F.abs(gain).alias("copies"), *new.columns)
+
+
+def _unequal_groups(signed: DataFrame, group: Column, columns: Sequence[str]) -> DataFrame:
+    """The groups in which the hashes of the rows, weighed by `_gain`, do not cancel out."""
+    # A hash skips nulls, so it is told where they are.
+    content = [*columns, *map(F.isnull, columns)]
+    hashes = {name: F.xxhash64(F.lit(name), *content).cast("decimal(20, 0)") for name in ("_first", "_second")}
+    sums = (F.sum(F.col(name) * F.col("_gain")).alias(name) for name in hashes)
+    balances = signed.withColumns(hashes).groupBy(group.alias("_group")).agg(*sums)
+    return materialize(balances.where((F.col("_first") != 0) | (F.col("_second") != 0)).select("_group"))
