@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from tests.compare import assert_same_rows, plan_of
-from tests.sessions import session_settings
+from tests.sessions import session_settings, stages_of
 from wardledger import open_tables
 from wardledger.analytics.revenue import sales_owner_monthly_revenue
 from wardledger.defaults import REPORTING_YEAR, SCHEDULED_RUN_DAY
@@ -174,3 +174,18 @@ def test_ranges_stay_small_however_few_shuffle_partitions_there_are(spark):
     rows = 40_000_000
     bounds = range_bounds(spark, rows, lambda share: spark.range(0, rows, round(1 / share)).selectExpr("array(id)"))
     assert len(bounds) == 99
+
+
+@pytest.mark.parametrize("name", ["revenue_detail", "revenue_by_treating_doctor"])
+def test_a_short_period_reads_the_lines_of_history_once(spark, odd_folder, name):
+    tables, day, rows = open_tables(spark, odd_folder), date(2025, 12, 3), []
+    build, history = built_in_reports()[name], spark.range(10_000, 110_000).toDF("encounter_id")
+    expected = build(tables, Period(day, day)).collect()
+    grown = tables.replacing(
+        service_lines=tables.service_lines.unionByName(history, allowMissingColumns=True),
+        encounters=tables.encounters.unionByName(spark.range(1000, 2000).toDF("encounter_id"), True),
+    )
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "500k"}):
+        stages = stages_of(spark, lambda: rows.extend(build(grown, Period(day, day)).collect()))
+    assert rows and sum(stage.inputRecords() for stage in stages) < 200_000
+    assert_same_rows(rows, expected)

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardledger.background import side_by_side
 from wardledger.defaults import DAILY_RUN_DAYS, REPORTING_YEAR, SCHEDULED_RUN_DAY
 from wardledger.periods import TODAY_ONLY, Period, resolve_period
 from wardledger.plans.followup import EXAMPLE_LINKS, ResultLinks, followup_report
@@ -152,6 +153,20 @@ def run_reports(
     return [_attempt(spark, job, run_day, load) for job in _named(jobs, names)]
 
 
+def run_reports_together(
+    spark: SparkSession, source: Source, jobs: Sequence[ReportJob], run_day: date
+) -> list[RunOutcome]:
+    """Like `run_reports`, but all at once, so that the many small steps of one report leave no cores idle.
+
+    The jobs must not depend on each other. A database would have to serve them all at the same time.
+    """
+    places = [place for job in jobs for place in (job.target, job.export_to, job.copy_to) if place]
+    if any(places.count(place) > 1 for place in places):
+        raise ValueError("reports that write to the same place cannot run together")
+    load = partial(_load, open_tables(spark, source))
+    return side_by_side(spark, *(partial(_attempt, spark, job, run_day, load) for job in jobs)) if jobs else []
+
+
 def deliver_reports(
     spark: SparkSession,
     jobs: Sequence[ReportJob],

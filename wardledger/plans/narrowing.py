@@ -6,17 +6,23 @@ ids wanted from it. That loses no wanted row, whatever the ids are. And since id
 sequence, a short period has narrow ranges: scans skip most files, and a database sends little else.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from wardledger import rules
+from wardledger.background import side_by_side
 from wardledger.operators.joins import semi_join
+from wardledger.operators.skew import fits_broadcast
 from wardledger.periods import Period
 from wardledger.sources.ranges import Between, covering_ranges
 from wardledger.sources.tables import Tables
+from wardledger.storage import materialize
 
 _NO_ENCOUNTER = Between("encounter_id", rules.NO_ID, rules.NO_ID)
+# Up to this share of all encounters, a copy of their rows costs less than scanning history again and again.
+_SHARE_WORTH_STORING = 0.25
 
 
 def narrow_to_admissions(tables: Tables, period: Period, *names: str) -> Tables:
@@ -24,16 +30,26 @@ def narrow_to_admissions(tables: Tables, period: Period, *names: str) -> Tables:
     return tables.narrowed([*_admitted_in(tables, period), _NO_ENCOUNTER], *names)
 
 
-def narrow_for_revenue(tables: Tables, period: Period | None, with_treatments: bool = True) -> Tables:
+def narrow_for_revenue(
+    tables: Tables,
+    period: Period | None,
+    with_treatments: bool = True,
+    columns: Mapping[str, Sequence[str]] | None = None,
+) -> Tables:
     """Keep what the encounters admitted in the period, and the retail sales of the period, refer to.
 
     An encounter keeps all its lines and a chart all its treatments, of whatever date.
+
+    Given the `columns` that are read of each table, a short period of large files is stored. A report samples and scans
+    its tables several times, and files that are not in the order of their ids would be read whole each time.
     """
     if period is None:
         return tables
     admitted = _admitted_in(tables, period)
-    tables = tables.narrowed([*admitted, _NO_ENCOUNTER], "encounters", "service_lines", "receptions")
+    whole, tables = tables, tables.narrowed([*admitted, _NO_ENCOUNTER], "encounters", "service_lines", "receptions")
     tables = tables.narrowed([*admitted, _days("billed_at", period)], "pharmacy_bills")
+    if store := columns and _is_worth_storing(tables, whole):
+        tables = _stored(tables, columns, "service_lines", "encounters", "receptions", "pharmacy_bills")
 
     lines, bills = tables.service_lines, tables.pharmacy_bills
     named = covering_ranges(lines.select("chart_id", "invoice_id"), bills.select("bill_id", "treatment_id"))
@@ -42,7 +58,20 @@ def narrow_for_revenue(tables: Tables, period: Period | None, with_treatments: b
     if with_treatments:
         prescribing = covering_ranges(tables.part("treatments", named["treatment_id"]).select("chart_id"))
         parts["treatments"] = tables.part("treatments", named["chart_id"] + prescribing["chart_id"])
-    return tables.replacing(**parts)
+    tables = tables.replacing(**parts)
+    return _stored(tables, columns, *parts) if store else tables
+
+
+def _is_worth_storing(part: Tables, whole: Tables) -> bool:
+    """A database's parts are copies already, and a copy of buckets would lose them."""
+    if whole.in_database or whole.is_bucketed or fits_broadcast(part.service_lines):
+        return False
+    return part.encounters.count() <= _SHARE_WORTH_STORING * whole.encounters.count()
+
+
+def _stored(tables: Tables, columns: Mapping[str, Sequence[str]], *names: str) -> Tables:
+    copies = side_by_side(tables.spark, *(partial(materialize, tables[name].select(*columns[name])) for name in names))
+    return tables.replacing(**dict(zip(names, copies)))
 
 
 def narrow_for_followup(tables: Tables, period: Period) -> Tables:

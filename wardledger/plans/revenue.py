@@ -49,6 +49,7 @@ from wardledger.plans.encounters import (
     profile_columns,
 )
 from wardledger.plans.narrowing import narrow_for_revenue
+from wardledger.plans.needs import REPORT_NEEDS
 from wardledger.plans.pharmacy import (
     bill_encounter,
     cashed_bills_with_encounters,
@@ -268,7 +269,8 @@ def _listed(entries: DataFrame, tables: Tables, options: RevenueOptions) -> Data
 
 def _needed(tables: Tables, period: Period | None, options: RevenueOptions) -> Tables:
     tables.prefetch(*LEDGER_TABLES, "invoices", "treatments")
-    return narrow_for_revenue(tables, period, with_treatments=options.wants(CREDIT_COLUMNS))
+    columns = REPORT_NEEDS["revenue_detail"].columns
+    return narrow_for_revenue(tables, period, with_treatments=options.wants(CREDIT_COLUMNS), columns=columns)
 
 
 def _entries(tables: Tables, period: Period | None, options: RevenueOptions) -> DataFrame:

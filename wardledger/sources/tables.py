@@ -45,7 +45,7 @@ class Tables:
     def __init__(self, spark: SparkSession, source: Source):
         self.spark = spark
         self._source = source
-        self._in_database = source._in_database if isinstance(source, Tables) else isinstance(source, Database)
+        self.in_database = source.in_database if isinstance(source, Tables) else isinstance(source, Database)
         self._opened: dict[str, DataFrame] = {}
         # Whether these are the ordinary encounters of `by_encounter`, which a join by their id alone does not shuffle.
         self.in_buckets = isinstance(source, Tables) and source.in_buckets
@@ -92,7 +92,7 @@ class Tables:
 
     def view(self, name: str) -> DataFrame:
         """A table of which nothing is copied ahead, so that a query's own filters and columns reach a database."""
-        if name in self._opened or not self._in_database:
+        if name in self._opened or not self.in_database:
             return self[name]
         if isinstance(self._source, Tables):
             return self._source.view(name)
@@ -122,7 +122,7 @@ class Tables:
         A table that cannot be opened raises its error when it is used. A database is left alone, since
         the job may want only parts of its tables.
         """
-        if self._in_database:
+        if self.in_database:
             return
         with ThreadPoolExecutor() as pool:
             for name in set(names) - self._opened.keys():
@@ -138,7 +138,7 @@ class Tables:
 
     def part(self, name: str, ranges: Sequence[Between]) -> DataFrame:
         """The rows of a table that lie in any of the ranges. A database is asked for no others."""
-        if name in self._opened or not self._in_database:
+        if name in self._opened or not self.in_database:
             return self[name].where(in_ranges(ranges))
         if isinstance(self._source, Tables):
             return self._source.part(name, ranges)
@@ -147,7 +147,7 @@ class Tables:
 
     def distinct(self, name: str, *columns: str) -> DataFrame:
         """The different values of some columns of a table, such as a catalogue's names. A database sends no more."""
-        if name in self._opened or not self._in_database:
+        if name in self._opened or not self.in_database:
             return self[name].select(*columns).distinct()
         if isinstance(self._source, Tables):
             return self._source.distinct(name, *columns)
