@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tests.sessions import stages_of
 from wardledger.sinks.editions import latest_edition, superseded_editions
 from wardledger.sinks.spreadsheet import describe_chunks, export_chunked, export_csv, export_target, read_csv
 from wardledger.sinks.target import TargetTable
@@ -77,3 +78,16 @@ def test_a_target_is_exported_in_the_order_of_its_loads(spark, tmp_path):
     files = records(export_target(target, str(tmp_path / "export"), 15))
     expected = [[str(number), "0001-01-01"] for number in (*range(69, 49, -1), *range(19, -1, -1))]
     assert [record for file in files for record in file[1:]] == expected
+
+
+def test_a_target_is_shuffled_once_for_its_chunks_and_they_are_parsed_once(spark, tmp_path):
+    target, digests = TargetTable(spark, str(tmp_path / "target")), 10
+    text = F.concat(*(F.sha2(F.format_string(f"{part} %d", "id"), 512) for part in range(digests)))
+    target.replace(spark.range(2000).select("id", text.alias("text")))
+    root = str(tmp_path / "export")
+    writing = stages_of(spark, lambda: export_target(target, root, 100))
+    assert sum(stage.shuffleWriteBytes() for stage in writing) < 1.5 * 2000 * 128 * digests
+
+    files = read_csv(spark, latest_edition(spark, root), target.read().schema)
+    reading = stages_of(spark, lambda: describe_chunks(files, ["id"]).collect())
+    assert sum(stage.inputRecords() for stage in reading) < 1.5 * 2000

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.defaults import HANDOVER_RUN_DAYS, REPORTING_YEAR
-from wardledger.jobs.runner import APPEND, ReportJob, default_jobs, raise_failures, run_reports
+from wardledger.jobs.runner import APPEND, ReportJob, default_jobs, raise_failures, run_reports_together
 from wardledger.operators.skew import join_parent
 from wardledger.periods import PREVIOUS_MONTH, Period
 from wardledger.plans.followup import EXAMPLE_LINKS, ResultLinks, call_order, followup_rows
@@ -92,7 +92,7 @@ def report_sheet_handover(
     )
     jobs = [replace(revenue, period_strategy=PREVIOUS_MONTH, load_strategy=APPEND), *others]
     tables = open_tables(spark, source)
-    raise_failures([outcome for run_day in run_days for outcome in run_reports(spark, tables, jobs, run_day)])
+    raise_failures([outcome for run_day in run_days for outcome in run_reports_together(spark, tables, jobs, run_day)])
 
     chunks = literal_rows(spark, [], _CHUNK_COLUMNS)
     for job in jobs:

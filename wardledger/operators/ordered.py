@@ -92,6 +92,26 @@ def number_rows(rows: DataFrame, order_by: Sequence[ColumnOrName], name: str) ->
     return number_in_slices(with_range_slices(rows, order_by), [], order_by, name)
 
 
+def repartition_in_runs(stored: DataFrame, key: str, run_rows: int) -> DataFrame:
+    """Cut a stored table, in the order of a unique `key`, into partitions of exactly `run_rows` but for the last.
+
+    Only the keys are sorted to find where each run starts, so the other columns are read and shuffled once.
+    """
+    place = {SLICE: F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    keys = materialize(stored.select(key).orderBy(key).withColumns(place))
+    places, passed = [], 0
+    for _, first, count in sorted(keys.groupBy(SLICE).agg(F.min("_place"), F.count("*")).collect()):
+        places += range(first + -passed % run_rows, first + count, run_rows)
+        passed += count
+    starts = materialize(keys.where(F.col("_place").isin(places)).agg(F.sort_array(F.collect_list(key)).alias(key)))
+
+    rows, run = stored.withColumn("_run", F.lit(0)), F.col("_run")
+    for step in (1 << bit for bit in reversed(range(len(places).bit_length()))):
+        reached = F.get(starts.scalar(), run + step) <= F.col(key)
+        rows = rows.withColumn("_run", F.when(reached, run + step).otherwise(run))
+    return rows.repartitionById(max(len(places), 1), run).drop("_run")
+
+
 def latest_at_or_before(probes: DataFrame, events: DataFrame, keys: Sequence[str], time: str, name: str) -> DataFrame:
     """Give each probe the last event of its keys that is not later; see `earliest_after`."""
     return _asof(probes, events, keys, time, name, forward=False)

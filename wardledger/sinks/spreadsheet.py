@@ -10,11 +10,11 @@ from pyspark.sql import types as T
 
 from wardledger.functions.columns import ColumnOrName
 from wardledger.functions.dates import format_day
-from wardledger.operators.ordered import SLICE, number_in_slices, with_range_slices
+from wardledger.operators.ordered import SLICE, number_in_slices, repartition_in_runs, with_range_slices
 from wardledger.operators.skew import shuffle_partitions
 from wardledger.sinks.editions import new_edition
 from wardledger.sinks.target import TargetTable
-from wardledger.storage import intermediate_scope
+from wardledger.storage import intermediate_scope, materialize
 
 BATCH_ROWS = 1000
 
@@ -75,8 +75,7 @@ def write_chunks(
         total = sliced.count()
         if not total:
             return
-        chunk_rows = batch_rows if batch_rows > 0 else total
-        task_rows = chunk_rows * _files_per_task(math.ceil(total / chunk_rows), shuffle_partitions(rows.sparkSession))
+        chunk_rows, task_rows = _chunk_and_task_rows(rows.sparkSession, total, batch_rows)
         task = F.floor((F.col("_position") - 1) / task_rows).cast("int")
         ordered = (
             number_in_slices(sliced, [], order_by, "_position")
@@ -84,14 +83,33 @@ def write_chunks(
             .sortWithinPartitions("_position")
             .drop("_position", *omit)
         )
-        dates_to_text(ordered).write.options(**_DIALECT, maxRecordsPerFile=chunk_rows).mode("append").csv(folder)
+        _write_files(ordered, folder, chunk_rows)
 
 
 def write_stored_chunks(stored: DataFrame, folder: str, order_by: Sequence[str], batch_rows: int) -> None:
-    """Apply `write_chunks` to a Parquet table. Nulls come last, and ties stay in the order of its files."""
-    origin = {"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
-    order = [*map(F.asc_nulls_last, order_by), *origin]
-    write_chunks(stored.withColumns(origin), folder, order, batch_rows, omit=list(origin))
+    """Like `write_chunks` for a Parquet table, whose rows are shuffled only once.
+
+    Nulls come last, and ties stay in the order of its files.
+    """
+    total = stored.count()
+    if not total:
+        return
+    chunk_rows, task_rows = _chunk_and_task_rows(stored.sparkSession, total, batch_rows)
+    parts = [part for name in order_by for part in (F.isnull(name), F.col(name))]
+    parts += [F.col("_metadata.file_path"), F.col("_metadata.row_index")]
+    keyed = stored.withColumn("_order", F.struct(*(part.alias(f"_{place}") for place, part in enumerate(parts))))
+    with intermediate_scope():
+        ordered = repartition_in_runs(keyed, "_order", task_rows).sortWithinPartitions("_order")
+        _write_files(ordered.drop("_order"), folder, chunk_rows)
+
+
+def _write_files(ordered: DataFrame, folder: str, chunk_rows: int) -> None:
+    dates_to_text(ordered).write.options(**_DIALECT, maxRecordsPerFile=chunk_rows).mode("append").csv(folder)
+
+
+def _chunk_and_task_rows(spark: SparkSession, total: int, batch_rows: int) -> tuple[int, int]:
+    chunk_rows = batch_rows if batch_rows > 0 else total
+    return chunk_rows, chunk_rows * _files_per_task(math.ceil(total / chunk_rows), shuffle_partitions(spark))
 
 
 def _files_per_task(chunks: int, tasks: int) -> int:
@@ -117,6 +135,7 @@ def describe_chunks(files: DataFrame, columns: Sequence[str]) -> DataFrame:
         for end, pick in (("first", F.min_by), ("last", F.max_by))
         for column in columns
     ]
-    chunks = records.groupBy("file_path").agg(F.count("*").alias("row_count"), *ends)
+    # Numbering reads its input twice, which must not parse the files again.
+    chunks = materialize(records.groupBy("file_path").agg(F.count("*").alias("row_count"), *ends))
     by_task = chunks.withColumn(SLICE, F.regexp_extract("file_path", _PATH_UP_TO_TASK, 0))
     return number_in_slices(by_task, [], ["file_path"], "chunk_no").select("chunk_no", *chunks.columns[1:])
