@@ -4,6 +4,7 @@ from collections.abc import Callable, Mapping
 from contextlib import contextmanager
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from wardledger import build_session
@@ -51,5 +52,13 @@ def stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
         context.removeJobTag(tag)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, context._jsc.sc().statusTracker().getJobIdsForTag(tag))
-    store = context._jsc.sc().statusStore()
-    return [store.lastStageAttempt(stage) for stage in {stage for job in jobs for stage in job.stageIds}]
+    store, stages = context._jsc.sc().statusStore(), []
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        try:
+            stages.append(store.lastStageAttempt(stage))
+        except Py4JJavaError as error:
+            # A long session forgets skipped stages first, and those did no work.
+            if "No stage with id" not in str(error):
+                raise
+    assert stages
+    return stages
