@@ -170,6 +170,10 @@ def test_revenue_lines_are_shuffled_once_for_all_their_joins_and_their_order(spa
     assert_lines_are_shuffled_once(spark, odd_folder, revenue.FULL_REPORT)
 
 
+def test_crediting_the_treating_doctor_takes_no_further_shuffle_of_the_lines(spark, odd_folder):
+    assert_lines_are_shuffled_once(spark, odd_folder, revenue.BY_TREATING_DOCTOR)
+
+
 def test_ranges_stay_small_however_few_shuffle_partitions_there_are(spark):
     rows = 40_000_000
     bounds = range_bounds(spark, rows, lambda share: spark.range(0, rows, round(1 / share)).selectExpr("array(id)"))
