@@ -174,6 +174,15 @@ def test_crediting_the_treating_doctor_takes_no_further_shuffle_of_the_lines(spa
     assert_lines_are_shuffled_once(spark, odd_folder, revenue.BY_TREATING_DOCTOR)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_encounters_are_shuffled_once_for_services_and_sales_together(spark, odd_folder):
+    with session_settings(spark, {HOT_KEY_ROWS: "300"}):
+        plan = plan_of(revenue.revenue_rows(open_tables(spark, odd_folder), REPORTING_YEAR, revenue.BY_TREATING_DOCTOR))
+    [of_encounters] = [step for step in steps(plan, "Exchange") if "gender_code#" in step]
+    assert "shufflepartitionidpassthrough" in of_encounters
+    assert len(scans(plan, "encounters")) == len(scans(plan, "receptions")) == 1
+
+
 def test_ranges_stay_small_however_few_shuffle_partitions_there_are(spark):
     rows = 40_000_000
     bounds = range_bounds(spark, rows, lambda share: spark.range(0, rows, round(1 / share)).selectExpr("array(id)"))

@@ -3,8 +3,11 @@
 from dataclasses import replace
 from datetime import date
 
-from tests.compare import assert_same_rows
+import pytest
+
+from tests.compare import assert_same_rows, plan_of
 from tests.made_up import UNSET
+from tests.sessions import LARGE_TABLE_SETTINGS, session_settings
 from wardledger import Period, open_tables
 from wardledger.plans.encounters import encounter_profile, encounter_specialty
 from wardledger.plans.pharmacy import cashed_pharmacy_lines
@@ -190,3 +193,27 @@ def test_the_target_is_written_in_order(spark, odd_folder, tmp_path):
     )
     keys = [(row.encounter_id is None, row.encounter_id or 0, row.service_day or date.max) for row in written]
     assert keys == sorted(keys)
+
+
+@pytest.mark.parametrize(("period", "count"), [(None, 21), (Period(date(2025, 3, 1), date(2025, 4, 1)), 9)])
+def test_sales_of_large_tables_keep_what_is_known_of_retail_and_missing_encounters(spark, hospital, period, count):
+    # The names are made up for the test. Encounter 4 is missing, and 0 and 3 were admitted before the period.
+    ids, earlier = [-1, 0, 2, 3, 4, None], {"admitted_at": "2024-01-01"}
+    changes = {-1: {"approved_flag": 1}, 0: earlier | {"gender_code": 2}, 2: {"patient_name": "A TEST"}, 3: earlier}
+    bills = [BILL | {"encounter_id": key, "billed_at": day} for key in ids for day in ("2025-04-01", "2025-04-02")]
+    surgery = LINE | {"service_code": SPECIALTY_RULES.surgery_codes[0], "payer_code": 3, "referrer_id": 2}
+    stay = ENCOUNTER | {"encounter_type": 2, "payer_code": 1, "referrer_id": 1, "ward_name": "East"}
+    source = hospital(
+        encounters=[stay | change | {"encounter_id": key} for key, change in changes.items()],
+        service_lines=[surgery | {"encounter_id": key} for key in ids] * 3,
+        receptions=[{"encounter_id": key, "received_at": "2025-04-02"} for key in ids],
+        pharmacy_bills=[bill | {"bill_id": key} for key, bill in enumerate(bills)],
+        pharmacy_lines=[{"bill_id": key, "price": key, "quantity": 1} for key in range(len(bills))],
+        lookups=[{"kind": "referrer", "entry_id": key, "entry_name": f"Clinic {key}"} for key in (1, 2)],
+    )
+    expected = revenue_rows(open_tables(spark, source), period).collect()
+    with session_settings(spark, LARGE_TABLE_SETTINGS):
+        in_ranges = revenue_rows(open_tables(spark, source), period)
+        assert "shufflepartitionidpassthrough" in plan_of(in_ranges)
+        assert_same_rows(in_ranges.collect(), expected)
+    assert len(expected) == count

@@ -17,6 +17,8 @@ from wardledger.operators.skew import join_parent, with_known_size
 from wardledger.periods import Period
 from wardledger.sources.ranges import covering_ranges, in_ranges
 
+LeftJoin = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 def semi_join(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep the rows whose keys occur in `other`."""
@@ -49,15 +51,21 @@ def anti_join_window(rows: DataFrame, events: DataFrame, key: str, time: str, pe
 
 
 def mark_exists(
-    rows: DataFrame, evidence: DataFrame, key: str, flags: Mapping[str, Column], keys_from: DataFrame | None = None
+    rows: DataFrame,
+    evidence: DataFrame,
+    key: str,
+    flags: Mapping[str, Column],
+    keys_from: DataFrame | None = None,
+    join: LeftJoin | None = None,
 ) -> DataFrame:
     """Add one flag per test: whether any evidence row of the key passes it.
 
-    All tests share one scan, and rows that pass none are dropped at that scan.
+    All tests share one scan, and rows that pass none are dropped at that scan. Rows that are already spread, and
+    must stay where they are, bring their own `join` on the key.
     """
     relevant = evidence.where(reduce(operator.or_, flags.values()))
     found = relevant.groupBy(key).agg(*(F.bool_or(test).alias(flag) for flag, test in flags.items()))
-    marked = join_parent(rows, found, key, keys_from=keys_from)
+    marked = join(rows, found) if join else join_parent(rows, found, key, keys_from=keys_from)
     return marked.withColumns({flag: F.coalesce(flag, F.lit(False)) for flag in flags})
 
 

@@ -9,7 +9,7 @@ from wardledger import rules
 from wardledger.functions import labels
 from wardledger.functions.dates import day_literal, is_real, on_unset_day, to_day
 from wardledger.functions.text import address_compact
-from wardledger.operators.joins import mark_exists
+from wardledger.operators.joins import LeftJoin, mark_exists
 from wardledger.rules import SPECIALTY_RULES, SpecialtyRules
 from wardledger.sources.tables import Source, open_tables
 
@@ -92,7 +92,11 @@ def mark_digestive(
 
 
 def mark_specialties(
-    rows: DataFrame, service_lines: DataFrame, specialty_rules: SpecialtyRules, keys_from: DataFrame | None = None
+    rows: DataFrame,
+    service_lines: DataFrame,
+    specialty_rules: SpecialtyRules,
+    keys_from: DataFrame | None = None,
+    join: LeftJoin | None = None,
 ) -> DataFrame:
     """Add the flags that `classify_specialty` reads. Every line is evidence, billable or not, of any date."""
     flags = {
@@ -100,7 +104,7 @@ def mark_specialties(
         "has_surgical_unit": F.col("subgroup_id") == specialty_rules.surgical_unit_subgroup,
         "has_digestive": _in_digestive_room(specialty_rules),
     }
-    return mark_exists(rows, service_lines, "encounter_id", flags, keys_from)
+    return mark_exists(rows, service_lines, "encounter_id", flags, keys_from, join)
 
 
 def _in_digestive_room(specialty_rules: SpecialtyRules) -> Column:

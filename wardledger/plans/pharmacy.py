@@ -30,19 +30,32 @@ def bill_encounter() -> Column:
     return null_sentinels("encounter_id", [rules.NO_ID])
 
 
+def bill_admission_day(billed_at: str = "billed_at") -> Column:
+    return to_day(F.when(F.col("encounter_id") != rules.NO_ID, F.col("admitted_at")).otherwise(F.col(billed_at)))
+
+
+def bill_care_type() -> Column:
+    return F.when(is_retail(), rules.OUTPATIENT).otherwise(labels.care_type())
+
+
+def cashed_bills_with_treatments(tables: Tables, treatment_details: DataFrame | None) -> DataFrame:
+    """Cashed bills without their own rooms, and with any `treatment_details`, which have one row per treatment."""
+    stored = tables.pharmacy_bills
+    bills = cashed_bills(stored).drop("room_id", "performing_room_id")
+    if treatment_details is None:
+        return bills
+    return join_parent(bills, treatment_details, "treatment_id", keys_from=stored)
+
+
 def cashed_bills_with_encounters(tables: Tables, treatment_details: DataFrame | None = None) -> DataFrame:
     """Cashed bills with their encounter's columns and the `admission_day` they are reported under.
 
     That is the encounter's admission day, or the bill's own day if it names no encounter.
     `treatment_details`, one row per treatment, is attached before the bills are widened.
     """
-    stored = tables.pharmacy_bills
-    bills = cashed_bills(stored).drop("room_id", "performing_room_id")
-    if treatment_details is not None:
-        bills = join_parent(bills, treatment_details, "treatment_id", keys_from=stored)
-    bills = join_parent(bills, tables.encounters, "encounter_id", keys_from=stored)
-    admitted_at = F.when(F.col("encounter_id") != rules.NO_ID, F.col("admitted_at")).otherwise(F.col("billed_at"))
-    return bills.withColumn("admission_day", to_day(admitted_at))
+    bills = cashed_bills_with_treatments(tables, treatment_details)
+    bills = join_parent(bills, tables.encounters, "encounter_id", keys_from=tables.pharmacy_bills)
+    return bills.withColumn("admission_day", bill_admission_day())
 
 
 def sale_columns() -> list[Column | str]:
@@ -53,7 +66,7 @@ def sale_columns() -> list[Column | str]:
         bill_encounter().alias("encounter_id"),
         "admission_day",
         to_day("billed_at").alias("service_day"),
-        F.when(is_retail(), rules.OUTPATIENT).otherwise(labels.care_type()).alias("care_type"),
+        bill_care_type().alias("care_type"),
     ]
 
 

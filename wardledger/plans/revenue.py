@@ -15,7 +15,8 @@ from wardledger import rules
 from wardledger.background import side_by_side
 from wardledger.defaults import REPORTING_YEAR
 from wardledger.functions import labels
-from wardledger.functions.dates import on_unset_day, to_day
+from wardledger.functions.columns import ColumnOrName, as_column
+from wardledger.functions.dates import in_period, on_unset_day, to_day
 from wardledger.functions.money import is_charged
 from wardledger.operators.calendar import filter_date_window
 from wardledger.operators.joins import count_on_day, daily_counts, join_through_keys
@@ -47,12 +48,16 @@ from wardledger.plans.encounters import (
     mark_specialties,
     patient_columns,
     profile_columns,
+    settlement_date,
 )
 from wardledger.plans.narrowing import narrow_for_revenue
 from wardledger.plans.needs import REPORT_NEEDS
 from wardledger.plans.pharmacy import (
+    bill_admission_day,
+    bill_care_type,
     bill_encounter,
     cashed_bills_with_encounters,
+    cashed_bills_with_treatments,
     is_retail,
     lines_of_bills,
     sale_columns,
@@ -104,6 +109,8 @@ REVENUE_COLUMNS = (*_LINE_COLUMNS, "sales_owner")
 
 _PERSONAL_TEXTS = ("patient_code", "patient_name", "phone")
 _PLACE_NAMES = ("ward_name", "district_name", "province_name")
+_PATIENT_FIELDS = ("payer_code", "birth_year", "gender_code", *_PERSONAL_TEXTS, *_PLACE_NAMES)
+_ENCOUNTER_CODES = ("encounter_type", "paid_flag", "approved_flag")
 _SERVICE_CATALOGUE = ("service_code", "service_name", "group_id", "subgroup_id", "payer_code")
 
 
@@ -199,17 +206,20 @@ def _with_service_groups(lines: DataFrame, lookups: DataFrame) -> DataFrame:
     return lines.withColumns(subgroups | {"group_code": F.coalesce(drug, "group_code")})
 
 
+def _bill_closing_day() -> Column:
+    return to_day(F.when(on_unset_day("cashed_at"), F.col("finished_at")).otherwise(F.col("cashed_at")))
+
+
 def _described_bills(
     tables: Tables, period: Period | None, options: RevenueOptions, credits: DataFrame | None = None
 ) -> DataFrame:
     stored = tables.pharmacy_bills
     bills = filter_date_window(cashed_bills_with_encounters(tables, credits), "admission_day", period)
     bills = count_checkins(bills, tables, "cashed_at", keys_from=stored)
-    closed_at = F.when(on_unset_day("cashed_at"), F.col("finished_at")).otherwise(F.col("cashed_at"))
     per_bill = [
         *sale_columns(),
         *patient_columns(),
-        to_day(closed_at).alias("discharge_day"),
+        _bill_closing_day().alias("discharge_day"),
         labels.classify_visit("checkins", is_retail()).alias("visit_kind"),
         labels.paid_status("approved_flag").alias("paid_status"),
         "checkins",
@@ -234,7 +244,10 @@ def _pharmacy_entries(tables: Tables, period: Period | None, options: RevenueOpt
     else:
         bills = tables.by_encounter(lambda part: _described_bills(part, period, options, credits))
 
-    lines = lines_of_bills(tables.pharmacy_lines, bills.drop("treatment_id"))
+    return _as_pharmacy_entries(lines_of_bills(tables.pharmacy_lines, bills.drop("treatment_id")))
+
+
+def _as_pharmacy_entries(lines: DataFrame) -> DataFrame:
     return pharmacy_amounts(lines).withColumns(
         {
             "from_pharmacy": F.lit(True),
@@ -290,42 +303,101 @@ def _entries_in_ranges(tables: Tables, period: Period | None, options: RevenueOp
     """The `_entries`, with one partition for each range of the ledger's order.
 
     The lines are shuffled just once, straight into their ranges, and what their charts, invoices and encounters say
-    is sent after them. So a patient's texts travel once per encounter instead of once per line.
+    is sent after them. So an encounter travels once, for all its service lines and pharmacy sales together.
     """
     lines = tables.service_lines.where(is_charged() & F.isnotnull("encounter_id"))
     lines = lines.withColumn("service_day", to_day("performed_at"))
-    # Retail sales are listed under no encounter, so they must take the texts of their id along.
-    retail_texts = {name: F.when(is_retail(), F.col(name)) for name in (*_PERSONAL_TEXTS, *_PLACE_NAMES)}
-    textless = tables.replacing(encounters=tables.encounters.withColumns(retail_texts))
-    (lines, spell_out), terms, encounters, sales = side_by_side(
+    (lines, spell_out), terms, sales = side_by_side(
         tables.spark,
         partial(abbreviate, lines.withColumn("_item", F.hash("service_code")), _SERVICE_CATALOGUE),
         partial(_terms_of_links, lines, tables, options),
-        partial(_described_encounters, textless, period, options),
-        partial(_pharmacy_entries, textless, period, options),
+        partial(_sales_before_encounters, tables, options),
     )
-    sold = sales.drop("encounter_id", "service_day", "bill_id", "retail", "amount").columns
-    packed = F.hash("item_code").alias("_item"), F.struct(*sold).alias("_sale")
+    sold = sales.drop("encounter_id", "service_day", "bill_id", "cashed_day", "amount").columns
+    packed = F.hash("item_code").alias("_item"), F.struct(*sold, "cashed_day").alias("_sale")
     sales = sales.select("encounter_id", "service_day", *packed)
     both = lines.unionByName(sales, allowMissingColumns=True).withColumn("_origin", F.spark_partition_id())
-    rows = into_ranges(both.withColumn(RANGE, range_of(_ledger_key(F.hash("_item", "_origin")), bounds)), bounds)
+    is_sale = F.isnotnull("_sale")
+    listed_under = F.when(is_sale, bill_encounter()).otherwise(F.col("encounter_id"))
+    key = _ledger_key(F.hash("_item", "_origin"), encounter=listed_under)
+    rows = into_ranges(both.withColumn(RANGE, range_of(key, bounds)), bounds)
 
     links = {"_links": F.struct("chart_id", "invoice_id")}
     days = _ledger_key(F.lit(-(2**31)), "_first_day"), _ledger_key(F.lit(2**31), "_last_day")
     terms = terms.withColumns(links | {"_billed": F.lit(True)}).drop("chart_id", "invoice_id")
     rows = join_in_ranges(rows.withColumns(links), terms, ["encounter_id", "_links"], days, bounds)
+    rows = _with_encounters_in_ranges(rows, tables, period, options, bounds)
+    rows = spell_out(rows.where(is_sale | (F.col("_billed") & ~is_test_patient())))
 
-    texts = (*_PERSONAL_TEXTS, "address")
-    patients = filter_date_window(tables.encounters, "admitted_at", period).select(*profile_columns())
-    for parent in (encounters.drop(*texts), patients.select("encounter_id", *texts, F.lit(True).alias("_admitted"))):
-        rows = join_in_ranges(rows, parent, ["encounter_id"], _encounter_span(), bounds)
+    of_sales = {name: F.col("_sale")[name] for name in sold} | _encounter_of_sale(options)
+    entries = _as_service_entries(deduct_discount(rows), options).withColumns(
+        {name: F.when(is_sale, value).otherwise(F.col(name)) for name, value in of_sales.items()}
+    )
+    return filter_date_window(entries, "admission_day", period)
 
-    is_sale = F.isnotnull("_sale")
-    rows = spell_out(rows.where(is_sale | (F.col("_billed") & ~is_test_patient())))
-    own = dict.fromkeys(sold, is_sale) | dict.fromkeys(texts, F.isnull("_admitted"))
-    return _as_service_entries(deduct_discount(rows), options).withColumns(
-        {name: F.when(brought, F.col("_sale")[name]).otherwise(F.col(name)) for name, brought in own.items()}
+
+def _sales_before_encounters(tables: Tables, options: RevenueOptions) -> DataFrame:
+    """The part of the `_pharmacy_entries` that needs no encounter. A retail sale still has its id 0."""
+    credits = propagate_first(tables.treatments) if options.wants(CREDIT_COLUMNS) else None
+    bills = cashed_bills_with_treatments(tables, credits).select(
+        "bill_id",
+        "encounter_id",
+        to_day("billed_at").alias("service_day"),
+        to_day("cashed_at").alias("cashed_day"),
+        _bill_closing_day().alias("discharge_day"),
+        *(() if credits is None else CREDIT_IDS),
     )
+    return _as_pharmacy_entries(lines_of_bills(tables.pharmacy_lines, bills))
+
+
+def _with_encounters_in_ranges(
+    rows: DataFrame, tables: Tables, period: Period | None, options: RevenueOptions, bounds: Bounds
+) -> DataFrame:
+    """Add the columns of `_described_encounters`, and those that `_encounter_of_sale` reads, without moving the rows.
+
+    Specialties and check-ins are sent apart from the encounters, since a bill can name an id that has no encounter.
+    """
+    join = partial(join_in_ranges, keys=["encounter_id"], span=_encounter_span(), bounds=bounds)
+    encounters = tables.encounters
+    if period is not None:
+        encounters = encounters.where(in_period("admitted_at", period) | is_retail())
+    encounters = encounters.select(
+        "encounter_id",
+        to_day("admitted_at").alias("admitted_at"),
+        settlement_date().alias("discharge_day"),
+        F.col("referrer_id").alias("_encounter_referrer_id"),
+        *_ENCOUNTER_CODES,
+        *_PATIENT_FIELDS,
+    )
+    described = {
+        "admission_day": F.col("admitted_at"),
+        "care_type": labels.care_type(),
+        "paid_status": labels.paid_status("paid_flag"),
+    }
+    if options.wants(["specialty"]):
+        rows = mark_specialties(rows, tables.service_lines, options.specialty_rules, join=join)
+        described["specialty"] = classify_specialty(SERVICE_PRIORITY, options.specialty_rules)
+    rows = join(rows.withColumnRenamed("payer_code", "_line_payer_code"), encounters)
+    rows = join(rows, daily_counts(tables.receptions, "encounter_id", "received_at", "_checkins_by_day"))
+    rows = rows.select(*rows.drop(*_PATIENT_FIELDS).columns, *patient_columns())
+    return rows.withColumnRenamed("_line_payer_code", "payer_code").withColumns(described)
+
+
+def _encounter_of_sale(options: RevenueOptions) -> dict[str, Column]:
+    """The columns in which a sale shows its encounter otherwise than a service line does."""
+    checkins = count_on_day("_checkins_by_day", "_sale.cashed_day")
+    columns = {
+        "encounter_id": bill_encounter(),
+        "admission_day": bill_admission_day("service_day"),
+        "care_type": bill_care_type(),
+        "paid_status": labels.paid_status("approved_flag"),
+        "referrer_id": F.col("_encounter_referrer_id"),
+        "checkins": checkins,
+        "visit_kind": labels.classify_visit(checkins, is_retail()),
+    }
+    if options.wants(["specialty"]):
+        columns["specialty"] = classify_specialty(PHARMACY_PRIORITY, options.specialty_rules)
+    return columns
 
 
 def _terms_of_links(lines: DataFrame, tables: Tables, options: RevenueOptions) -> DataFrame:
@@ -402,14 +474,15 @@ def _ledger_order() -> list[Column]:
 
 
 def _encounter_span() -> tuple[Column, Column]:
-    """Arrays that sort just before and just after every `_ledger_key` of an encounter."""
-    return F.array(F.lit(0), "encounter_id"), F.array(F.lit(0), "encounter_id", F.lit(2))
+    """Arrays that sort before and after every `_ledger_key` of an encounter. Id 0 reaches to the last retail sale."""
+    after = F.when(is_retail(), F.array(F.lit(2))).otherwise(F.array(F.lit(0), "encounter_id", F.lit(2)))
+    return F.array(F.lit(0), "encounter_id"), after
 
 
-def _ledger_key(tie_break: Column, day: str = "service_day") -> Column:
+def _ledger_key(tie_break: Column, day: str = "service_day", encounter: ColumnOrName = "encounter_id") -> Column:
     """The ledger's order as an array of integers."""
     parts = []
-    for value in (F.col("encounter_id"), F.unix_date(day)):
+    for value in (as_column(encounter), F.unix_date(day)):
         parts += [value.isNull(), F.coalesce(value, F.lit(0))]
     return F.array(*(part.cast("long") for part in (*parts, tie_break)))
 
